@@ -1,0 +1,42 @@
+"""Delivered CSV archives of cleaned records as typed rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tendermill.operators.normalize import TEXT_READERS, curate
+from tendermill.schemas import TEXT, Dataset
+
+# A field is quoted, with inner quotes doubled, or runs to the next comma. Spark's own reader would guess at
+# a line with an unclosed quote instead of refusing it.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+
+
+def csv_lines(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The non-empty lines after each file's header, with the ``reason`` to reject a line, if there is one."""
+    archives = files.where((F.col("file_format") == "csv") & (F.col("dataset") == dataset.name))
+    lines = archives.select("file_id", F.posexplode(F.split("body", r"\r?\n")).alias("pos", "line"))
+    line = F.col("line")
+    reason = (
+        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(dataset.cleaned) - 1}}}\z"), None)
+        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count")
+        .otherwise("broken_quotes")
+    )
+    records = lines.where("pos > 0 AND line != ''")
+    return records.select("file_id", F.expr("pos + 1 AS line_no"), "line", reason.alias("reason"))
+
+
+def csv_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """The accepted lines in the dataset's cleaned columns; missing marks and unreadable values are null."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_FIELD})"))
+    split = lines.where("reason IS NULL").select("file_id", "line_no", cells.alias("cells"))
+
+    def unquoted(cell: str) -> str:
+        return f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+
+    texts = [f"{unquoted(f'cells[{place}]')} AS {name}" for place, name in enumerate(dataset.cleaned.names)]
+    typed = {
+        field.name: TEXT_READERS[field.dataType](F.col(field.name))
+        for field in dataset.cleaned
+        if field.dataType != TEXT
+    }
+    return curate(split.selectExpr("file_id", "line_no", *texts).withColumns(typed))
