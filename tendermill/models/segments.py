@@ -38,7 +38,7 @@ def _with_points(vendors: DataFrame) -> DataFrame:
         *[f"array(round(avg({trait}), 9), round(stddev_pop({trait}), 9))" for trait in _TRAITS.values()]
     ).first()
     coordinates = [
-        (F.expr(trait) - mean) / deviation if deviation else F.lit(0.0)
+        F.coalesce(F.try_divide(F.expr(trait) - mean, F.lit(deviation)), F.lit(0.0))
         for trait, (mean, deviation) in zip(_TRAITS.values(), moments)
     ]
     return vendors.withColumn("point", F.array(*coordinates))

@@ -75,9 +75,10 @@ def frequent_vendors(cleaned: DataFrame, share: float = FREQUENT_SHARE) -> DataF
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .agg(F.expr(f"approx_top_k_accumulate(vendor_name, {counters}) AS sketch"), F.expr("count(*) AS rows"))
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS total_rows"
-    ).where("total_rows > 0")
+    # All sketches fall into one group. Without any grouping, Spark fails on a partition that has no sketch.
+    merged = partial.groupBy(F.expr("rows > 0")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total_rows")
+    )
     estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {counters})) AS (vendor_name, estimated_rows)", "total_rows"
     )
