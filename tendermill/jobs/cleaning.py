@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators import quality
-from tendermill.operators.normalize import clean, normalize
-from tendermill.operators.reports import side_by_side
 from tendermill.operators.shaping import stack
-from tendermill.schemas import TIME, Dataset, names_of_type
+from tendermill.schemas import Dataset
 from tendermill.sources.flat_files import FORMATS, write_flat, write_flat_unless_empty
 from tendermill.workspace import materialize, materialize_all, run_together
 
-SAMPLE_IDS = 5
-
 
 @dataclass(frozen=True)
 class RawTable:
@@ -31,6 +27,10 @@ class RawTable:
     order: Sequence[str] = ("seq",)
     malformed: DataFrame | None = None
 
+    def tallied(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The normalized rows, as ``quality.normalize_with_tallies`` gives them."""
+        return quality.normalize_with_tallies(self.rows, self.dataset, columns, self.order)
+
 
 def time_stamp(moment: datetime | None) -> str:
     """The ``generated_at`` of a report: the given time, or else now in UTC, as ISO text to the second."""
@@ -44,75 +44,38 @@ def write_cleaned(normalized: DataFrame, dataset: Dataset, folder: str, formats:
     run_together(rows.sparkSession, writes)
 
 
-def _counted(rows: DataFrame, name: str) -> DataFrame:
-    return rows.selectExpr(f"count(*) AS {name}")
-
-
-def _dataset_section(table: RawTable, normalized: DataFrame, warnings: DataFrame) -> DataFrame:
-    name, fields = table.dataset.name, table.dataset.cleaned.names
-    nulls = materialize(quality.null_counts(clean(table.rows, table.dataset, fields), fields))
-    figures = [
-        nulls.selectExpr("max(rows) AS records"),
-        _counted(normalized, "output_count"),
-        _counted(warnings.where(F.col("dataset") == name), "normalization_warnings"),
-    ]
-    inputs = ["records AS input_count"]
-    if table.malformed is not None:
-        figures.append(_counted(table.malformed, "malformed_rows"))
-        inputs = ["records + malformed_rows AS input_count", "malformed_rows"]
-    counts = side_by_side(*figures).selectExpr(
-        *inputs, "output_count", "records - output_count AS duplicates_removed", "normalization_warnings"
-    )
-    missing = nulls.where("nulls > 0").selectExpr(
-        "'missing_field_counts' AS metric", "field_name AS label", "nulls AS value"
-    )
-    return stack([counts.unpivot([], None, "metric", "value"), missing]).withColumn("section", F.lit(name))
-
-
-def _integrity_finding(metric: str, rows: DataFrame) -> DataFrame:
-    smallest = rows.select("bid_id").dropna().distinct().orderBy("bid_id").limit(SAMPLE_IDS)
-    figures = side_by_side(_counted(rows, "value"), smallest.selectExpr("sort_array(collect_list(bid_id)) AS ids"))
-    return figures.selectExpr("'integrity' AS section", f"'{metric}' AS metric", "value", "ids AS sample_ids")
-
-
 def write_quality_report(
-    raw: Sequence[RawTable], normalized: Sequence[DataFrame], folder: str, generated_at: datetime | None = None
+    raw: Sequence[RawTable], tallied: Sequence[DataFrame], folder: str, generated_at: datetime | None = None
 ) -> DataFrame:
     """Write and return the quality report, with every date warning and inconsistent winner beside it.
 
     Its rows are ``section, metric, label, value``; the integrity rows also list their smallest bid ids.
     """
-    listings, results, evaluations = normalized
-    spark = listings.sparkSession
-    dated = [table for table in raw if names_of_type(table.dataset.cleaned, TIME)]
-    # Before any result has been crawled, a listing without one is nothing to report.
-    has_results = results.agg(F.count("bid_id") > 0).scalar()
-    warnings, disputed, orphans, unresolved = materialize_all(
+    dated = [table for table in raw if table.dataset.dates]
+    warnings, findings = materialize_all(
         [
             stack(quality.date_warnings(table.rows, table.dataset, table.order) for table in dated),
-            quality.inconsistent_winners(evaluations, results).select("bid_id", "vendor_name", "winner_name"),
-            quality.orphan_evaluations(evaluations.select("bid_id"), results),
-            quality.listings_without_results(listings.select("bid_id"), results).where(has_results),
+            quality.integrity_findings(*tallied),
         ]
     )
-    sections = run_together(
-        spark, [partial(_dataset_section, table, kept, warnings) for table, kept in zip(raw, normalized)]
-    )
-    findings = [
-        _integrity_finding("orphan_vendor_evaluations", orphans),
-        _integrity_finding("inconsistent_awarded_vendors", disputed),
-        _integrity_finding("listings_without_results", unresolved),
+    sections = [
+        quality.dataset_section(rows, table.dataset, warnings, table.malformed) for table, rows in zip(raw, tallied)
     ]
-    rows = stack(sections + findings).fillna("", ["label"]).select("section", "metric", "label", "value", "sample_ids")
-    report = materialize(rows.withColumn("generated_at", F.lit(time_stamp(generated_at))).hint("rebalance"))
-    outputs = {"data_quality_report": report, "date_warnings": warnings, "inconsistent_winners": disputed}
-    run_together(spark, [partial(write_flat, table, folder, name, "json") for name, table in outputs.items()])
+    figures = stack([*sections, quality.integrity_section(findings)])
+    report = materialize(figures.withColumn("generated_at", F.lit(time_stamp(generated_at))).hint("rebalance"))
+    outputs = {
+        "data_quality_report": report,
+        "date_warnings": warnings,
+        "inconsistent_winners": findings.where(F.col("metric") == quality.DISPUTED).drop("metric"),
+    }
+    writes = [partial(write_flat, rows, folder, name, "json") for name, rows in outputs.items()]
+    run_together(report.sparkSession, writes)
     return report
 
 
 def clean_tables(raw: Sequence[RawTable], folder: str, generated_at: datetime | None = None) -> DataFrame:
     """Write the cleaned tables and their quality report, replacing earlier ones, and return the report."""
-    normalized = materialize_all(normalize(table.rows, table.dataset, order=table.order) for table in raw)
-    writes = [partial(write_cleaned, rows, table.dataset, folder) for table, rows in zip(raw, normalized)]
-    reporting = partial(write_quality_report, raw, normalized, folder, generated_at)
-    return run_together(normalized[0].sparkSession, [reporting, *writes])[0]
+    tallied = materialize_all(table.tallied() for table in raw)
+    writes = [partial(write_cleaned, rows, table.dataset, folder) for table, rows in zip(raw, tallied)]
+    reporting = partial(write_quality_report, raw, tallied, folder, generated_at)
+    return run_together(tallied[0].sparkSession, [reporting, *writes])[0]

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tendermill.operators import records
 from tendermill.operators.cards import CARD_ORDER, card_listings, cardless_pages, with_detail_pages
-from tendermill.operators.dedup import new_records, with_merge_action
+from tendermill.operators.dedup import new_records, with_merge_action, with_seq_after
 from tendermill.operators.details import page_evaluations, page_results
-from tendermill.operators.ordered import with_seq_after
 from tendermill.operators.shaping import stack
 from tendermill.schemas import (
     DATASETS,
@@ -105,37 +104,46 @@ def ingest_pages(store: RawStore, batch_id: int, pages: DataFrame, synonyms: Dat
 
     The detail page may come in this batch or in any later one.
     """
-
-    def append(dataset: Dataset, rows: DataFrame) -> None:
-        table = store.tables[dataset.name]
-        numbered = with_seq_after(rows, table.read(before=batch_id), _PAGE_ROW.names)
-        table.write(batch_id, numbered.withColumnRenamed("captured_at", "scraped_at"))
-
-    def append_valid(dataset: Dataset, judged: DataFrame) -> DataFrame:
-        judged = materialize(judged)
-        stored = store.tables[dataset.name].read(before=batch_id)
-        append(dataset, new_records(judged.where("is_valid"), stored, dataset.key, _PAGE_ROW.names))
-        return _quarantined(judged.where("NOT is_valid"), dataset.name)
+    stored = {dataset: store.tables[dataset.name].read(before=batch_id) for dataset in EXTRACTED_DATASETS}
 
     listing_pages = materialize(parse_pages(pages_of_kind(pages, "listing"), CARDS))
-    cards = materialize(new_cards(listing_pages, store.tables[LISTINGS.name].read(before=batch_id)))
+    cards = materialize(new_cards(listing_pages, stored[LISTINGS]))
     open_links = stack([cards.select(*_AWAITED_LINK.names).dropna(), store.awaited_links(batch_id)])
-    links = with_detail_pages(open_links, pages)
+    links = materialize(with_detail_pages(open_links, pages))
     details = materialize(linked_detail_pages(pages, links))
-
-    # Cards never show a bid's value.
-    listings = cards.selectExpr("*", "card_no AS row_no", "bid_id AS bid_number", "'0.0' AS bid_value")
-    _, *invalid = run_together(
+    results, evaluations = run_together(
         store.spark,
         [
-            lambda: append(LISTINGS, listings),
-            lambda: append_valid(RESULTS, page_results(details).withColumn("row_no", F.lit(1))),
-            lambda: append_valid(MEASURED_EVALUATIONS, page_evaluations(details, synonyms)),
+            lambda: materialize(page_results(details).withColumn("row_no", F.lit(1))),
+            lambda: materialize(page_evaluations(details, synonyms)),
         ],
     )
-    failed_pages = _quarantined(cardless_pages(listing_pages).withColumn("row_no", F.lit(0)), "portal_pages")
-    known, origin = store.quarantine.read(before=batch_id), ["dataset", *_PAGE_ROW.names]
-    store.quarantine.write(batch_id, stack([failed_pages, *invalid]).join(known, origin, "left_anti"))
+
+    def append(dataset: Dataset, rows: DataFrame) -> None:
+        numbered = with_seq_after(rows, stored[dataset], _PAGE_ROW.names)
+        store.tables[dataset.name].write(batch_id, numbered.withColumnRenamed("captured_at", "scraped_at"))
+
+    def append_valid(dataset: Dataset, judged: DataFrame) -> None:
+        append(dataset, new_records(judged.where("is_valid"), stored[dataset], dataset.key, _PAGE_ROW.names))
+
+    def quarantine() -> None:
+        rejected = [
+            _quarantined(cardless_pages(listing_pages).withColumn("row_no", F.lit(0)), "portal_pages"),
+            _quarantined(results.where("NOT is_valid"), RESULTS.name),
+            _quarantined(evaluations.where("NOT is_valid"), MEASURED_EVALUATIONS.name),
+        ]
+        known = store.quarantine.read(before=batch_id)
+        store.quarantine.write(batch_id, stack(rejected).join(known, ["dataset", *_PAGE_ROW.names], "left_anti"))
+
+    # Cards never show a bid's value.
+    listings = cards.selectExpr("*", "card_no AS row_no", "bid_id AS bid_number", "'0.0' AS bid_value")
+    writes = [
+        partial(append, LISTINGS, listings),
+        partial(append_valid, RESULTS, results),
+        partial(append_valid, MEASURED_EVALUATIONS, evaluations),
+        quarantine,
+    ]
+    run_together(store.spark, writes)
     store.progress.write(batch_id, links.where("link_state = 'not_captured'"))
 
 

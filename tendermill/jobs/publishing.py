@@ -10,7 +10,7 @@ from tendermill.jobs.cleaning import time_stamp
 from tendermill.operators.normalize import curate
 from tendermill.operators.pricing import FLAG_INPUTS, with_bid_flags, with_flag_count
 from tendermill.operators.reports import master_report
-from tendermill.operators.shaping import stack
+from tendermill.operators.shaping import labels, stack
 from tendermill.schemas import ANOMALY_FLAGS, LISTINGS, MEASURED_EVALUATIONS, PRICE_MEASURES, RESULTS, Dataset
 from tendermill.sources.flat_files import read_flat, write_flat
 from tendermill.workspace import materialize, run_together
@@ -59,7 +59,7 @@ def _notes(report: DataFrame) -> DataFrame:
         for section in REPORT_NAMES
         if section not in filled or (section in _NEED_EVALUATIONS and not evaluation_rows)
     ]
-    sections = report.sparkSession.range(1).select(F.explode(F.lit(empty).cast("array<string>")).alias("section"))
+    sections = labels(report.sparkSession, "section", empty)
     return sections.selectExpr("*", "'note' AS metric", "'' AS label", f"'{NO_DATA_NOTE}' AS value_text")
 
 

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,6 @@ from tendermill.workspace import materialize
 # Models learn from bids that closed before this day and score the others.
 TRAINING_CUTOFF = date(2025, 7, 1)
 
-# The solver holds a square matrix of the features, and in return needs only a handful of passes.
-VOCABULARY_SIZE = 2000
-
 # Tasks add up in any order, so the last digits of a fit are noise. They are cut off for repeatable scores.
 _SCORE_PLACES = 6
 
@@ -29,13 +26,15 @@ _SCORE_PLACES = 6
 class ModelSpec:
     """How ``label`` is learned from numeric columns and, optionally, a list of ``terms``.
 
-    ``shrinkage`` is the weight of the evidence, in examples, that a feature has no effect.
+    ``shrinkage`` is the weight of the evidence, in examples, that a feature has no effect. The vocabulary is
+    kept small because the solver holds a square matrix of the features; in return it needs only a few passes.
     """
 
     family: str
     numbers: Sequence[str]
     shrinkage: float
     uses_terms: bool = False
+    vocabulary_size: int = 1000
 
 
 def is_training(cutoff: date) -> Column:
@@ -43,27 +42,32 @@ def is_training(cutoff: date) -> Column:
     return F.to_date("end_date") < cutoff
 
 
+def _encoders(examples: DataFrame, spec: ModelSpec) -> list[Transformer]:
+    if not spec.uses_terms:
+        return [VectorAssembler(inputCols=list(spec.numbers), outputCol="features")]
+    # Spark's own vocabulary fit breaks ties at its size limit by chance.
+    counted = examples.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    vocabulary = [row.term for row in counted.orderBy(F.desc("count"), "term").take(spec.vocabulary_size)]
+    return [
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="term_vector", binary=True),
+        VectorAssembler(inputCols=[*spec.numbers, "term_vector"], outputCol="features"),
+    ]
+
+
 def _fit(training: DataFrame, spec: ModelSpec) -> PipelineModel:
     # Two faint, featureless examples keep the fit defined when the history is empty or all of one kind.
     neutral = training.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         "double(id) AS label", "0.001D AS weight", "array('') AS terms", *[f"0D AS {name}" for name in spec.numbers]
     )
-    inputs = [*spec.numbers, "terms"] if spec.uses_terms else list(spec.numbers)
-    examples = stack([training.selectExpr("label", "1D AS weight", *inputs), neutral]).persist()
+    examples = stack([training.withColumn("weight", F.lit(1.0)), neutral])
+    encoders = _encoders(examples, spec)
+    vectors = PipelineModel(encoders).transform(examples).select("label", "weight", "features").persist()
     try:
-        regression = GeneralizedLinearRegression(
-            family=spec.family, weightCol="weight", regParam=spec.shrinkage / examples.count(), tol=1e-3
-        )
-        if spec.uses_terms:
-            encoders = [
-                CountVectorizer(inputCol="terms", outputCol="term_vector", vocabSize=VOCABULARY_SIZE, binary=True),
-                VectorAssembler(inputCols=[*spec.numbers, "term_vector"], outputCol="features"),
-            ]
-        else:
-            encoders = [VectorAssembler(inputCols=inputs, outputCol="features")]
-        return Pipeline(stages=[*encoders, regression]).fit(examples)
+        penalty = spec.shrinkage / vectors.count()
+        regression = GeneralizedLinearRegression(family=spec.family, weightCol="weight", regParam=penalty, tol=0.01)
+        return PipelineModel([*encoders, regression.fit(vectors)])
     finally:
-        examples.unpersist()
+        vectors.unpersist()
 
 
 def _quality(scored: DataFrame, training: DataFrame, spec: ModelSpec) -> DataFrame:

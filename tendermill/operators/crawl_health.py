@@ -43,10 +43,10 @@ def run_metrics(listing_pages: DataFrame, new_cards: DataFrame, evaluations: Dat
 def _matches(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """One row per element and selector that it meets. The catalogue's size was checked when it was read."""
     attributes = pages.select("page_id", "page_kind", "captured_at", F.inline("attributes"))
-    is_met = r"""CASE match_kind
+    is_met = r"""contains(value, attr_value) AND CASE match_kind
         WHEN 'equals' THEN value = attr_value
         WHEN 'word' THEN array_contains(regexp_extract_all(value, r'\S+', 0), attr_value)
-        WHEN 'contains' THEN contains(value, attr_value)
+        WHEN 'contains' THEN true
     END"""
     return attributes.join(F.broadcast(selectors), ["page_kind", "tag_name", "attr_name"]).where(is_met)
 

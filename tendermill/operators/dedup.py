@@ -1,41 +1,52 @@
 """Keeping one row per key. A null key is a key like any other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.joins import lookup_null_safe
+from tendermill.operators.shaping import named
 
 
-def _payload(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in rows.columns if name not in keys])
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[Column], Column],
+    columns: Sequence[str],
+    totals: Mapping[str, Column],
+) -> DataFrame:
     """Choose by aggregation, so that copies collapse before the shuffle however many there are.
 
     The row travels as one struct. Every reader of the result then needs the same shuffle, and Spark runs
     it, and the cleaning before it, only once.
     """
+    row = choose(F.struct(*[name for name in columns if name not in keys]))
     if len(keys) == 1:
-        return rows.groupBy(*keys).agg(choice.alias("_row")).select(*keys, "_row.*").select(*rows.columns)
-    # Composite keys sort faster behind their hash. Tying them to the chosen row stops a reader's filter on
-    # one of them from moving below the shuffle, where it would no longer be shared.
-    chosen = rows.groupBy(F.xxhash64(*keys), *keys).agg(choice.alias("_row"))
-    tied_keys = [F.when(F.isnotnull("_row"), chosen[key]).alias(key) for key in keys]
-    return chosen.select(*tied_keys, "_row.*").select(*rows.columns)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
-    """The whole row that comes first in ``order`` for each key."""
+        chosen = rows.groupBy(*keys).agg(*named(_row=row, **totals))
+    else:
+        # Composite keys sort faster behind their hash. Tying them to the chosen row keeps a reader's filter
+        # on one of them from moving below the shuffle, which would then no longer be shared.
+        grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(*named(_row=row, **totals))
+        chosen = grouped.withColumns({key: F.when(F.isnotnull("_row"), grouped[key]) for key in keys})
+    return chosen.select(*[name if name in keys else f"_row.{name}" for name in columns], *totals)
+
+
+def first_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("seq",),
+    columns: Sequence[str] | None = None,
+    **totals: Column,
+) -> DataFrame:
+    """For each key, ``columns`` (by default all) of its first row in ``order``, and ``totals`` of all its rows."""
     position = order[0] if len(order) == 1 else F.struct(*order)
-    return _one_per_key(rows, keys, F.min_by(_payload(rows, keys), position))
+    return _one_per_key(rows, keys, lambda row: F.min_by(row, position), columns or rows.columns, totals)
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are identical."""
-    return _one_per_key(rows, keys, F.first(_payload(rows, keys)))
+    return _one_per_key(rows, keys, F.first, rows.columns, {})
 
 
 def new_records(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -54,3 +65,12 @@ def with_merge_action(
     first = F.col("_first")
     action = F.when(first.isNull(), "already_stored").when(first == position, "inserted").otherwise("repeat")
     return lookup_null_safe(incoming, unknown, keys, "left").withColumn("action", action).drop("_first")
+
+
+def with_seq_after(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give rows a ``seq`` above all stored ones that rises, with gaps, along their unique ``order``.
+
+    A retried task sorts the same rows into the same places, and so gives them the same numbers.
+    """
+    first_seq = stored.agg(F.zeroifnull(F.max("seq")) + 1).scalar()
+    return rows.orderBy(*order).withColumn("seq", first_seq + F.monotonically_increasing_id())

@@ -15,7 +15,7 @@ ITERATIONS = 20
 # its links grow with the sum of the two instead of their product.
 DIRECT_LINK_LIMIT = 4
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_HOPS_PER_CHECKPOINT = 5
 
 # Graph nodes are "vendor:NAME", "bid:ID" and this one, which holds the part of a score that every vendor gets.
 _BASE = "base"
@@ -55,6 +55,13 @@ def _links(contests: DataFrame, vendors: DataFrame, vendor_count: int, damping:
     return by_sender.agg(F.sum("weight").alias("weight"))
 
 
+def _relay_links(contests: DataFrame, links: DataFrame) -> DataFrame:
+    """The second hop of an iteration: a relay hands what it got to each winner, and other nodes keep theirs."""
+    handing = contests.where("won AND relay IS NOT NULL").selectExpr("relay AS node", "node AS target")
+    reached = links.where((F.col("node") == _BASE) & ~F.col("target").startswith("bid:"))
+    return stack([handing, reached.selectExpr("target AS node", "target")]).withColumn("weight", F.lit(1.0))
+
+
 def _rivals_beaten(contests: DataFrame) -> DataFrame:
     """Distinct losers per winner. Its largest crowded bid is counted whole, and only the others are listed."""
     losses = contests.where("NOT won").selectExpr("bid_id", "relay", "node AS rival")
@@ -84,18 +91,15 @@ def dominance_scores(
     vendors = materialize(contests.groupBy("node").agg(*named(defeats=defeats, has_won=F.bool_or("won"))))
     vendor_count = max(vendors.count(), 1)
     links = materialize(_links(contests, vendors, vendor_count, damping))
-    relayed = contests.where("won AND relay IS NOT NULL").selectExpr("relay AS node", "node AS winner")
-    relayed = None if relayed.isEmpty() else materialize(relayed)
-
-    def summed(rows: DataFrame, node: str, value: str) -> DataFrame:
-        return rows.groupBy(F.expr(f"{node} AS node")).agg(F.expr(f"sum({value}) AS value"))
-
-    state = quotes.sparkSession.range(1).select(*named(node=F.lit(_BASE), value=F.lit(1 / vendor_count)))
-    for done in range(1, iterations + 1):
-        state = summed(lookup(links, state, "node"), "target", "value * weight")
-        if relayed is not None:
-            state = summed(stack([state, lookup(relayed, state, "node")]), "coalesce(winner, node)", "value")
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations or relayed is not None:
+    has_relays = not contests.where("relay IS NOT NULL").isEmpty()
+    hops = [links, materialize(_relay_links(contests, links))] if has_relays else [links]
+
+    # All scores start equal, so in the first hop only the base has anything to send.
+    state = links.where(F.col("node") == _BASE).selectExpr("target AS node", f"weight / {vendor_count} AS value")
+    for number, hop in enumerate((hops * iterations)[1:], 2):
+        received = lookup(hop, state, "node").groupBy(F.expr("target AS node"))
+        state = received.agg(F.expr("sum(value * weight) AS value"))
+        if number % _HOPS_PER_CHECKPOINT == 0:
             state = materialize(state)
 
     base = state.where(F.col("node") == _BASE).agg(F.sum("value")).scalar()

@@ -56,15 +56,19 @@ def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame
     return unsplit.withColumns(dict(zip(_HIERARCHY, split_hierarchy(F.col("department"))))).select(*columns)
 
 
+def kept_columns(dataset: Dataset, columns: Sequence[str] | None, order: Sequence[str]) -> list[str]:
+    """The order and key columns, then ``columns``, where None stands for all cleaned columns."""
+    return list(dict.fromkeys([*order, *dataset.key, *(dataset.cleaned.names if columns is None else columns)]))
+
+
 def normalize(
     raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """The first cleaned row per record key: order and key columns, then ``columns`` (by default all).
+    """The first cleaned row per record key, with its ``kept_columns``.
 
     Rows are chosen whole, so naming only the needed columns is what keeps the others out of the scan.
     """
-    wanted = dict.fromkeys([*order, *dataset.key, *(dataset.cleaned.names if columns is None else columns)])
-    return first_per_key(clean(raw, dataset, list(wanted)), dataset.key, order)
+    return first_per_key(clean(raw, dataset, kept_columns(dataset, columns, order)), dataset.key, order)
 
 
 def curate(normalized: DataFrame) -> DataFrame:

@@ -90,13 +90,6 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return OrderedRows(materialize(sliced), keys, order)
 
 
-def with_seq_after(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number rows in ``order`` with a ``seq`` that continues after the highest one stored."""
-    first_seq = stored.agg(F.zeroifnull(F.max("seq")) + 1).scalar()
-    counted = ordered(rows, [], order).with_preceding(seq=sum_of(F.lit(1))).rows
-    return counted.withColumn("seq", F.col("seq") + first_seq)
-
-
 def with_run_numbers(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,47 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.dates import is_unreadable_date
 from tendermill.functions.numbers import total
 from tendermill.functions.text import strip
+from tendermill.operators.dedup import first_per_key
 from tendermill.operators.joins import lookup
-from tendermill.operators.shaping import named, stack
-from tendermill.schemas import TIME, Dataset, names_of_type
+from tendermill.operators.normalize import clean, kept_columns
+from tendermill.operators.shaping import labels, named, side_by_side, stack
+from tendermill.schemas import Dataset
+
+ORPHANED = "orphan_vendor_evaluations"
+DISPUTED = "inconsistent_awarded_vendors"
+UNRESOLVED = "listings_without_results"
+
+SAMPLE_IDS = 5
 
 
 def date_warnings(raw: DataFrame, dataset: Dataset, position: Sequence[str] = ("seq",)) -> DataFrame:
     """One row per raw date that no known form can read, with the ``position`` columns of its record."""
-    dates = raw.unpivot(list(position), names_of_type(dataset.cleaned, TIME), "field_name", "raw_text")
+    dates = raw.unpivot(list(position), dataset.dates, "field_name", "raw_text")
     text = F.col("raw_text")
     return dates.where(is_unreadable_date(text)).select(
         F.lit(dataset.name).alias("dataset"), *position, "field_name", strip(text).alias("raw_text")
     )
 
 
-def null_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per field, even for an empty table: ``field_name``, ``rows`` and ``nulls``."""
-    counted = rows.selectExpr("count(*) AS rows", *[f"count_if({name} IS NULL) AS {name}" for name in fields])
-    return counted.unpivot("rows", list(fields), "field_name", "nulls")
+def normalize_with_tallies(
+    raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None, order: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """Like ``normalize``, counting in the same pass each key's ``input_rows`` and their ``input_nulls`` by field."""
+    fields = dataset.cleaned.names
+    nulls = F.expr(f"struct({', '.join(f'count_if({name} IS NULL) AS {name}' for name in fields)})")
+    cleaned, kept = clean(raw, dataset, [*order, *fields]), kept_columns(dataset, columns, order)
+    return first_per_key(cleaned, dataset.key, order, kept, input_rows=F.count("*"), input_nulls=nulls)
 
 
-def profile(cleaned: DataFrame, normalized: DataFrame, dataset: Dataset) -> DataFrame:
+def profile(tallied: DataFrame, dataset: Dataset) -> DataFrame:
     """Per cleaned column: rows and nulls before and after deduplication, and exact distinct values."""
     fields = dataset.cleaned.names
-    before = null_counts(cleaned, fields).selectExpr("field_name", "rows AS input_rows", "nulls AS input_nulls")
-    texts = normalized.selectExpr(*[f"string({name}) AS {name}" for name in fields])
-    value_counts = texts.unpivot([], fields, "field_name", "value").groupBy("field_name", "value").count()
-    after = value_counts.selectExpr(
-        "field_name",
-        "count AS output_rows",
-        "if(value IS NULL, count, 0) AS output_nulls",
-        "if(value IS NULL, 0, 1) AS distinct_values",
+    cells = ", ".join(f"'{name}', string({name}), input_nulls.{name}" for name in fields)
+    values = (
+        tallied.selectExpr("input_rows", f"stack({len(fields)}, {cells}) AS (field_name, value, nulls)")
+        .groupBy("field_name", "value")
+        .agg(*named(input_rows=F.sum("input_rows"), input_nulls=F.sum("nulls"), output_rows=F.count("*")))
+    )
+    every_field = stack([labels(tallied.sparkSession, "field_name", fields), values])
+    counted = every_field.groupBy(F.lit(dataset.name).alias("dataset"), "field_name").agg(
+        *[total(name).alias(name) for name in ("input_rows", "input_nulls", "output_rows")],
+        total(F.expr("if(value IS NULL, output_rows, 0)")).alias("output_nulls"),
+        F.count("value").alias("distinct_values"),
     )
-    counts = ("input_rows", "input_nulls", "output_rows", "output_nulls", "distinct_values")
-    summed = stack([before, after]).groupBy("field_name").agg(*[total(name).alias(name) for name in counts])
-    return summed.select(F.lit(dataset.name).alias("dataset"), "*", F.expr("output_rows > 0 AS table_is_valid"))
+    return counted.withColumn("table_is_valid", F.col("output_rows") > 0)
 
 
 def orphan_evaluations(evaluations: DataFrame, results: DataFrame) -> DataFrame:
@@ -62,6 +75,62 @@ def listings_without_results(listings: DataFrame, results: DataFrame) -> DataFra
     return listings.where("bid_id IS NOT NULL").join(results.select("bid_id"), "bid_id", "left_anti")
 
 
+def integrity_findings(listings: DataFrame, results: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """The rows of all three cross-checks, each with its ``metric`` and ``bid_id``."""
+    # Before any result has been crawled, a listing without one is nothing to report.
+    has_results = results.agg(F.count("bid_id") > 0).scalar()
+    checks = {
+        ORPHANED: orphan_evaluations(evaluations.select("bid_id"), results),
+        DISPUTED: inconsistent_winners(evaluations, results).select("bid_id", "vendor_name", "winner_name"),
+        UNRESOLVED: listings_without_results(listings.select("bid_id"), results).where(has_results),
+    }
+    return stack(rows.withColumn("metric", F.lit(metric)) for metric, rows in checks.items())
+
+
+def integrity_section(findings: DataFrame) -> DataFrame:
+    """A report row per cross-check: the number of its findings and their smallest bid ids."""
+    place = F.row_number().over(Window.partitionBy("metric").orderBy("bid_id"))
+    ids = findings.select("metric", "bid_id").dropna().distinct()
+    parts = [
+        labels(findings.sparkSession, "metric", (ORPHANED, DISPUTED, UNRESOLVED)),
+        findings.groupBy("metric").count(),
+        ids.withColumn("place", place).where(F.col("place") <= SAMPLE_IDS),
+    ]
+    samples = F.sort_array(F.collect_list("bid_id"))
+    checks = stack(parts).groupBy("metric").agg(*named(value=total("count"), sample_ids=samples))
+    return checks.selectExpr("'integrity' AS section", "metric", "'' AS label", "value", "sample_ids")
+
+
+def dataset_section(
+    tallied: DataFrame, dataset: Dataset, warnings: DataFrame, malformed: DataFrame | None = None
+) -> DataFrame:
+    """A dataset's report rows: what came in and was kept, its date warnings, and nulls per field that has any."""
+    fields = dataset.cleaned.names
+    counters = [
+        tallied.selectExpr(
+            "zeroifnull(sum(input_rows)) AS records",
+            "count(*) AS output_count",
+            *[f"sum(input_nulls.{name}) AS {name}" for name in fields],
+        ),
+        warnings.where(F.col("dataset") == dataset.name).selectExpr("count(*) AS warnings"),
+    ]
+    metrics = {
+        "input_count": "records",
+        "output_count": "output_count",
+        "duplicates_removed": "records - output_count",
+        "normalization_warnings": "warnings",
+    }
+    if malformed is not None:
+        counters.append(malformed.selectExpr("count(*) AS malformed"))
+        metrics |= {"input_count": "records + malformed", "malformed_rows": "malformed"}
+    cells = [f"'{metric}', '', {value}" for metric, value in metrics.items()]
+    cells += [f"'missing_field_counts', '{name}', {name}" for name in fields]
+    rows = side_by_side(*counters).selectExpr(
+        f"'{dataset.name}' AS section", f"stack({len(cells)}, {', '.join(cells)}) AS (metric, label, value)"
+    )
+    return rows.where("label = '' OR value > 0")
+
+
 def conflicting_repeats(cleaned: DataFrame) -> DataFrame:
     """Vendor entries that came again with another price, rank or award, with their first and last copy."""
     keyed = cleaned.where("bid_id IS NOT NULL AND vendor_name IS NOT NULL")

@@ -11,7 +11,7 @@ from tendermill.functions.numbers import parse_amount, total
 from tendermill.functions.text import parse_flag
 from tendermill.operators.joins import lookup
 from tendermill.operators.shaping import named, stack
-from tendermill.schemas import DATASETS, FLAG, MONEY, TEXT, TEXTS, TIME, Dataset, names_of_type, struct
+from tendermill.schemas import DATASETS, FLAG, MONEY, TEXT, TEXTS, Dataset, struct
 from tendermill.sources.json_files import JSON_KINDS
 from tendermill.workspace import materialize
 
@@ -37,7 +37,7 @@ def _typed_list(text: Column, element: StructType) -> Column:
 @cache
 def _raw_column(dataset: Dataset, name: str) -> Column:
     kind, scalar = dataset.record[name].dataType, _field(name, "string", "number", "boolean")
-    if name in names_of_type(dataset.cleaned, TIME):
+    if name in dataset.dates:
         # A list or object in place of a date is kept, so that it is reported as an unreadable date.
         return _field(name, *JSON_KINDS)
     if kind == MONEY:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.numbers import percent, rounded_mean, total
 from tendermill.operators.pricing import DEFAULT_LIMITS, AnomalyLimits, priced_quote
 from tendermill.operators.ranking import highest_totals, most_frequent
-from tendermill.operators.shaping import named, stack
+from tendermill.operators.shaping import named, side_by_side, stack
 from tendermill.schemas import ANOMALY_FLAGS, TEXT, names_of_type
 
 TOP_VENDORS = 15
@@ -53,12 +53,6 @@ def as_metrics(figures: DataFrame) -> DataFrame:
     return figures.selectExpr(long_form, "'' AS label")
 
 
-def side_by_side(*figures: DataFrame) -> DataFrame:
-    """One row with the columns of several tables of at most one row each."""
-    stacked = stack(figures)
-    return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns])
-
-
 def _section(*parts: DataFrame) -> DataFrame:
     return stack(parts).selectExpr("metric", "label", "rank", "double(value) AS value")
 

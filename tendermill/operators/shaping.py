@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
@@ -18,6 +18,18 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def side_by_side(*figures: DataFrame) -> DataFrame:
+    """One row with the columns of several tables of at most one row each."""
+    stacked = stack(figures)
+    return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns])
+
+
+def labels(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """One row per value. Stacked under data before grouping, it gives a row to groups that have no data."""
+    texts = F.lit(list(values)).cast("array<string>")
+    return spark.range(0, 1, numPartitions=1).select(F.explode(texts).alias(name))
+
+
 def conform(rows: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFrame:
     """The schema's columns in its order and types, null where absent, and optionally the others after them."""
     present = {field.name: field.dataType for field in rows.schema}

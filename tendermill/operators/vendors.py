@@ -84,12 +84,12 @@ def seller_class_outcomes(raw_results: DataFrame) -> DataFrame:
     results = first_per_key(lists.where("bid_id IS NOT NULL"), ["bid_id"])
     # All mentions of a seller in a result, as one list: technical entries, then quotes, then the winner.
     names = F.concat("technical_sellers.seller_name", F.coalesce("quoting", F.array()), F.array("winner_name"))
-    mentions = results.select(
-        "bid_id",
-        F.size("technical_sellers").alias("entries"),
-        (F.size(names) - 1).alias("winner_pos"),
-        F.posexplode(F.arrays_zip(names.alias("name"), F.col("technical_sellers").alias("entry"))),
-    ).withColumn("seller", F.lower(clean_text(F.col("col.name"))))
+    zipped = F.arrays_zip(names.alias("name"), F.col("technical_sellers").alias("entry"))
+    mentions = (
+        results.withColumns({"entries": F.size("technical_sellers"), "winner_pos": F.size(names) - 1})
+        .select("bid_id", "entries", "winner_pos", F.posexplode(zipped))
+        .withColumn("seller", F.lower(clean_text(F.col("col.name"))))
+    )
     sellers = mentions.groupBy("bid_id", "seller").agg(
         F.expr("max_by(col.entry, CASE WHEN pos < entries THEN pos END) AS entry"),
         F.expr("bool_or(pos >= entries AND pos < winner_pos) AS quoted"),

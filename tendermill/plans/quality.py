@@ -19,8 +19,8 @@ def data_quality_report(
     """Write the quality report with its details, and return its counts in long form."""
     checked_columns = {LISTINGS: (), RESULTS: ("winner_name",), EVALUATIONS: ("awarded_flag",)}
     raw = [RawTable(dataset, read_table(spark, data_dir, dataset.name)) for dataset in DATASETS]
-    kept = materialize_all(normalized(spark, data_dir, dataset, *checked_columns[dataset]) for dataset in DATASETS)
-    report = write_quality_report(raw, kept, output_dir or new_folder(spark, "quality"), generated_at)
+    tallied = materialize_all(table.tallied(checked_columns[table.dataset]) for table in raw)
+    report = write_quality_report(raw, tallied, output_dir or new_folder(spark, "quality"), generated_at)
     return report.select("section", "metric", "label", "value")
 
 
@@ -35,11 +35,7 @@ def date_parse_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls before and after deduplication, and distinct values, of every column of the cleaned tables."""
     return stack(
-        quality.profile(
-            cleaned(spark, data_dir, dataset, *dataset.cleaned.names),
-            normalized(spark, data_dir, dataset, *dataset.cleaned.names),
-            dataset,
-        )
+        quality.profile(quality.normalize_with_tallies(read_table(spark, data_dir, dataset.name), dataset), dataset)
         for dataset in DATASETS
     )
 

@@ -1,14 +1,14 @@
 """The data quality checks in SQL."""
 
 from tendermill.plans.sql.shared import date, statement, strip
-from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, TIME, names_of_type
+from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
 
 _RELATIONS = {LISTINGS: "listings", RESULTS: "results", EVALUATIONS: "evaluations"}
 
 _RAW_DATES = " UNION ALL ".join(
     f"SELECT '{dataset.name}' AS dataset, seq, '{name}' AS field_name, {strip(name)} AS raw_text FROM {dataset.name}"
     for dataset in _RELATIONS
-    for name in names_of_type(dataset.cleaned, TIME)
+    for name in dataset.dates
 )
 
 DATE_PARSE_WARNINGS = f"""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tendermill.jobs.cleaning import RawTable, clean_tables, write_cleaned
 from tendermill.jobs.ingest import RawStore, ingest_pages, merge_files
 from tendermill.jobs.publishing import load_report_inputs, publish
-from tendermill.operators import records
+from tendermill.operators import quality, records
 from tendermill.operators.normalize import normalize
-from tendermill.operators.reports import mean_spread, side_by_side
-from tendermill.operators.shaping import with_doubles
+from tendermill.operators.reports import mean_spread
+from tendermill.operators.shaping import side_by_side, with_doubles
 from tendermill.schemas import (
     DATASETS,
     EVALUATIONS,
@@ -28,9 +28,9 @@ from tendermill.workspace import materialize, new_folder, run_together
 
 # The dataset against which each integrity check counts its findings.
 _FINDING_OWNERS = {
-    "listings_without_results": LISTINGS.name,
-    "inconsistent_awarded_vendors": RESULTS.name,
-    "orphan_vendor_evaluations": EVALUATIONS.name,
+    quality.UNRESOLVED: LISTINGS.name,
+    quality.DISPUTED: RESULTS.name,
+    quality.ORPHANED: EVALUATIONS.name,
 }
 
 
@@ -122,7 +122,7 @@ def pages_to_reports(
             *figures("total_bids_analyzed", "total_results_available", "total_vendor_evaluation_rows"),
             *figures("total_unique_vendors", "total_awarded_contracts"),
         ),
-        quality_report.selectExpr(*figures("orphan_vendor_evaluations")),
+        quality_report.selectExpr(*figures(quality.ORPHANED)),
         measured.agg(mean_spread()),
         report.selectExpr(
             *figures("total_anomaly_flags"),

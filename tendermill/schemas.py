@@ -79,6 +79,11 @@ class Dataset:
         """The raw table: every record with its place and time of arrival."""
         return struct(ARRIVAL, self.record)
 
+    @property
+    def dates(self) -> list[str]:
+        """The fields that hold dates."""
+        return names_of_type(self.cleaned, TIME)
+
 
 LISTINGS = Dataset(
     name="bid_listings",

@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-from tendermill.schemas import DATASETS, EVALUATIONS, FLAG, LISTINGS, LONG, MONEY, TEXT, TIME, names_of_type
+from tendermill.schemas import DATASETS, EVALUATIONS, FLAG, LISTINGS, LONG, MONEY, TEXT, TIME
 from tests.brute_force.values import amount, clean, count, firsts, moment, only, table, unmarked, with_floats
 
 
@@ -142,7 +142,7 @@ def normalize_raw_files(data_dir):
     rows = []
     for dataset, output, found in zip(DATASETS, kept, findings):
         inputs, records = len(elements(data_dir, dataset)), [record for _, record in objects(data_dir, dataset)]
-        dates = [record.get(name) for record in records for name in names_of_type(dataset.cleaned, TIME)]
+        dates = [record.get(name) for record in records for name in dataset.dates]
         rows.append(
             {"dataset": dataset.name, "input_count": inputs, "malformed_rows": inputs - len(records)}
             | {"duplicates_removed": len(records) - len(output), "output_count": len(output)}
