@@ -1,4 +1,4 @@
-"""The command line: list the plans, or run one on a folder of tables."""
+"""The command line: list the plans, run one on a folder of tables, or import a crawler's files."""
 
 import argparse
 import inspect
@@ -7,11 +7,13 @@ from datetime import datetime
 
 from tendermill.plans import TOPICS, all_plans, plans_of
 from tendermill.session import build_session
+from tendermill.sources.handovers import read_handed_over_files
 from tendermill.sources.tables import write_table
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tendermill", description=__doc__)
+    parser.add_argument("--master", help="a Spark master URL, if spark-submit does not give one")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every plan and what it does")
     run = commands.add_parser("run", help="run one plan")
@@ -19,7 +21,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder for the result and whatever else the plan writes")
     run.add_argument("--generated-at", type=datetime.fromisoformat, help="the time stamp of written reports")
-    run.add_argument("--master", help="a Spark master URL, if spark-submit does not give one")
+    files = commands.add_parser("import-files", help="store a folder of JSON and CSV files as export_files")
+    files.add_argument("--input", required=True, help="the folder that holds the files")
+    files.add_argument("--output", required=True, help="the folder of tables to write export_files to")
     return parser
 
 
@@ -45,5 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         _list_plans()
-    else:
+    elif arguments.command == "run":
         _run_plan(arguments)
+    else:
+        files = read_handed_over_files(build_session(arguments.master), arguments.input)
+        write_table(files, arguments.output, "export_files").groupBy("dataset", "file_format").count().show()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.dates import month_of
-from tendermill.functions.numbers import percent, total
+from tendermill.functions.numbers import percent, rounded_mean, total
 from tendermill.operators.ordered import with_run_numbers
 from tendermill.operators.reports import FLAG_COUNTERS, anomaly_figures
 from tendermill.operators.shaping import named
@@ -22,6 +22,7 @@ OFFICE = ("organisation", "office")
 MIN_RUN_LENGTH = 3
 BURST_GAP = timedelta(hours=168)
 TRAILING_MONTHS = 3
+SHORT_NOTICE = timedelta(days=5)
 
 
 def _known(level: str) -> Column:
@@ -146,6 +147,22 @@ def risk_scorecard(listings: DataFrame, bids: DataFrame) -> DataFrame:
     return figures.select("ministry", "month", "bid_count", *FLAG_COUNTERS, *verdict)
 
 
+def notice_effects(listings: DataFrame, bids: DataFrame, short_notice: timedelta = SHORT_NOTICE) -> DataFrame:
+    """Per department: evaluated bids that were open for less than ``short_notice``, and the quotes they drew."""
+    is_short, quotes = F.col("end_date") - F.col("start_date") < short_notice, F.col("vendor_count")
+    return (
+        bids.join(listings.where("start_date <= end_date"), "bid_id")
+        .groupBy(_known("ministry"), _known("department"))
+        .agg(
+            F.count("*").alias("bid_count"),
+            F.count_if(is_short).alias("short_notice_bids"),
+            percent(F.count_if(is_short), F.count("*")).alias("short_notice_pct"),
+            rounded_mean(F.when(is_short, quotes)).alias("avg_quotes_short_notice"),
+            rounded_mean(F.when(~is_short, quotes)).alias("avg_quotes_otherwise"),
+        )
+    )
+
+
 def winning_streaks(results: DataFrame, min_wins: int = MIN_RUN_LENGTH) -> DataFrame:
     """Unbroken runs of an office's awards, by end date, that all go to one vendor."""
     order = ("end_date", "seq")

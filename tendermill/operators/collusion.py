@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.functions.numbers import percent, rounded_mean
 from tendermill.operators.components import connected_components
 from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.ordered import with_run_numbers
 from tendermill.operators.pairs import both_ways, frequent_pairs
 from tendermill.operators.shaping import named
 from tendermill.workspace import materialize
@@ -12,6 +14,12 @@ from tendermill.workspace import materialize
 MIN_SHARED_BIDS = 3
 MIN_EQUAL_PRICE_BIDS = 2
 
+# Two vendors take turns only if the win has changed sides at least this often.
+MIN_TURNS = 3
+
+# A vendor that never wins looks like cover if one rival beat it at least this often, in most of its quotes.
+MIN_COVER_LOSSES = 3
+
 
 def co_bidders(quotes: DataFrame, min_shared: int = MIN_SHARED_BIDS) -> DataFrame:
     """Pairs of vendors that quote in the same bids: how often, who wins, and how alike their prices are."""
@@ -48,6 +56,55 @@ def price_rings(quotes: DataFrame, min_bids: int = MIN_EQUAL_PRICE_BIDS) -> Data
     )
 
 
+def _defeats(quotes: DataFrame) -> DataFrame:
+    """Each losing quote of a bid with a single winner, with that ``winner`` and its ``winning_price``."""
+    winners = (
+        quotes.where("won")
+        .groupBy("bid_id")
+        .agg(*named(winners=F.count("*"), winner=F.min("vendor_name"), winning_price=F.min("quoted_price")))
+    )
+    return lookup(quotes.where("NOT won"), winners.where("winners = 1"), "bid_id")
+
+
+def rotating_winners(quotes: DataFrame, listings: DataFrame, min_turns: int = MIN_TURNS) -> DataFrame:
+    """Pairs of vendors that beat each other by turns, over their *duels*: bids that one won against the other."""
+    pair = ["vendor_a", "vendor_b"]
+    closing = listings.select("bid_id", "end_date").dropna()
+    duels = lookup(_defeats(quotes), closing, "bid_id").selectExpr(
+        "least(vendor_name, winner) AS vendor_a",
+        "greatest(vendor_name, winner) AS vendor_b",
+        "end_date",
+        "bid_id",
+        "winner < vendor_name AS a_won",
+    )
+    runs = with_run_numbers(duels, pair, ["end_date", "bid_id"], "a_won", lambda before, now: before == now)
+    records = runs.groupBy(*pair).agg(
+        F.count("*").alias("duels"),
+        F.count_if("a_won").alias("wins_a"),
+        F.count_if(~F.col("a_won")).alias("wins_b"),
+        F.max("run_no").alias("turns"),
+        percent(F.max("run_no"), F.count("*") - 1).alias("turn_pct"),
+    )
+    return records.where(F.col("turns") >= min_turns)
+
+
+def cover_bidders(quotes: DataFrame, min_losses: int = MIN_COVER_LOSSES) -> DataFrame:
+    """Vendors that never win and lose most of their quotes to one rival, with their mean margin above it."""
+    margin = percent(F.expr("quoted_price - winning_price"), F.col("winning_price"), places=2)
+    losses = (
+        _defeats(quotes)
+        .withColumn("margin_pct", margin)
+        .groupBy("vendor_name", "winner")
+        .agg(*named(losses=F.count("*"), avg_margin_pct=rounded_mean(F.col("margin_pct"))))
+        .where(F.col("losses") >= min_losses)
+    )
+    records = quotes.groupBy("vendor_name").agg(*named(quote_count=F.count("*"), has_won=F.bool_or("won")))
+    suspects = lookup(losses, records.where("NOT has_won"), "vendor_name")
+    return suspects.where("2 * losses > quote_count").selectExpr(
+        "vendor_name", "winner AS favoured_vendor", "quote_count", "losses", "avg_margin_pct"
+    )
+
+
 def shared_contacts(evaluations: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per bid, the contact addresses that several of its vendors hold; vendors are names in lower case.
 

@@ -40,6 +40,25 @@ def run_metrics(listing_pages: DataFrame, new_cards: DataFrame, evaluations: Dat
     )
 
 
+def links_to_recrawl(cards: DataFrame, pages: DataFrame, results: DataFrame) -> DataFrame:
+    """The result links of which no capture, earlier or later than their cards, has given a valid result."""
+    addresses = pages.where("page_kind = 'detail'").selectExpr("page_id", "url AS result_url").distinct()
+    captures = addresses.join(results.select("page_id", "is_valid", "errors"), "page_id")
+    listed = cards.where("result_url IS NOT NULL").select("result_url", "captured_at")
+    links = (
+        stack([listed, captures])
+        .groupBy("result_url")
+        .agg(
+            F.count("captured_at").alias("times_listed"),
+            F.min("captured_at").alias("first_listed"),
+            F.count("page_id").alias("times_captured"),
+            F.coalesce(F.max_by("errors", "page_id"), F.lit(["not_captured"])).alias("errors"),
+            F.count_if("is_valid").alias("successes"),
+        )
+    )
+    return links.where("times_listed > 0 AND successes = 0").drop("successes")
+
+
 def _matches(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """One row per element and selector that it meets. The catalogue's size was checked when it was read."""
     attributes = pages.select("page_id", "page_kind", "captured_at", F.inline("attributes"))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.functions.numbers import percent
 from tendermill.functions.text import EMAIL_PATTERN, MISSING_MARKS, clean_text, null_if_in
 from tendermill.operators.components import connected_components
 from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.reports import vendor_totals
 from tendermill.operators.shaping import named, stack
 from tendermill.workspace import materialize
 
@@ -45,46 +47,57 @@ def registration_clusters(profiles: DataFrame) -> DataFrame:
     ).drop("cluster", "vendor_id")
 
 
-def _forms_one_edit_apart(forms: DataFrame) -> DataFrame:
-    """Candidate pairs ``form_a, form_b`` of form ids, by deleting each code point of each form in turn.
+def _with_forms(names: DataFrame, min_length: int) -> DataFrame:
+    """Add to distinct names their ``form``, null if too short, and as ``form_id`` the lowest ``seq`` with that form."""
+    form = F.regexp_replace(F.lower("vendor_name"), r"[^\p{L}\p{M}\p{Nd}]+", "")
+    formed = materialize(names.withColumn("form", F.when(F.length(form) >= min_length, form)))
+    identified = with_group_totals(formed, ["form"], form_id=F.min("seq"))
+    return materialize(identified.withColumn("form_id", F.coalesce("form_id", "seq")))
+
+
+def _forms_one_edit_apart(names: DataFrame) -> DataFrame:
+    """The pairs ``a < b`` of form ids whose forms are one edit apart, by deleting each code point in turn.
 
-    Two forms that agree after a deletion at the same place differ by a replacement, and one that becomes
-    another differs by an insertion. Apart from hash collisions every candidate is a true pair, so the work
-    follows the size of the answer.
+    Two forms that agree after a deletion at the same place differ by a replacement, and one that becomes another
+    differs by an insertion. Apart from hash collisions every candidate is a true pair, so the work follows the size
+    of the answer.
     """
-    deletions = forms.selectExpr("form_id", "form", "explode(sequence(1, length(form))) AS place").selectExpr(
-        "form_id", "place", "xxhash64(overlay(form, '', place, 1)) AS rest"
-    )
-    replaced = lookup(
-        deletions.toDF("form_a", "place", "rest"), deletions.toDF("form_b", "place", "rest"), ["rest", "place"]
-    ).where("form_a < form_b")
-    wholes = forms.selectExpr("form_id AS form_b", "xxhash64(form) AS rest")
-    inserted = lookup(deletions.toDF("form_a", "place", "rest"), wholes, "rest")
-    in_order = ("least(form_a, form_b) AS form_a", "greatest(form_a, form_b) AS form_b")
-    return stack([replaced, inserted]).selectExpr(*in_order).distinct()
+    forms = names.where("seq = form_id AND form IS NOT NULL").select("form_id", "form")
+    places = forms.selectExpr("*", "explode(sequence(1, length(form))) AS place")
+    deletions = places.selectExpr("form_id AS a", "place", "xxhash64(overlay(form, '', place, 1)) AS rest")
+    replaced = lookup(deletions, deletions.withColumnRenamed("a", "b"), ["rest", "place"]).where("a < b")
+    inserted = lookup(deletions, forms.selectExpr("form_id AS b", "xxhash64(form) AS rest"), "rest")
+    pairs = stack([replaced, inserted]).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    for side in ("a", "b"):
+        pairs = lookup(pairs, forms.toDF(side, f"form_{side}"), side)
+    return pairs.where("levenshtein(form_a, form_b, 1) = 1").select("a", "b")
 
 
 def name_variants(cleaned: DataFrame, min_length: int = MIN_FORM_LENGTH) -> DataFrame:
     """Pairs of vendor names whose forms (lower-case letters, marks and digits) are at most one edit apart."""
-    form = F.regexp_replace(F.lower("vendor_name"), r"[^\p{L}\p{M}\p{Nd}]+", "")
-    counted = cleaned.groupBy("vendor_name").agg(*named(rows=F.count("*"), seq=F.min("seq")))
-    long_enough = counted.withColumn("form", form).where(F.length("form") >= min_length)
-    names = materialize(with_group_totals(long_enough, ["form"], form_id=F.min("seq"), spellings=F.count("rows")))
-
-    forms = names.where("seq = form_id")
-    respelled = forms.where("spellings > 1").selectExpr("form_id AS form_a", "form_id AS form_b")
-    pairs = stack([respelled, _forms_one_edit_apart(forms)])
+    names = _with_forms(cleaned.groupBy("vendor_name").agg(*named(rows=F.count("*"), seq=F.min("seq"))), min_length)
+    respelled = names.where("seq != form_id").selectExpr("form_id AS a", "form_id AS b").distinct()
+    pairs = stack([respelled, _forms_one_edit_apart(names)])
     for side in ("a", "b"):
-        spelled = names.selectExpr(f"form_id AS form_{side}", f"struct(vendor_name, form, rows) AS {side}")
-        pairs = lookup(pairs, spelled, f"form_{side}")
-    return (
-        pairs.where("form_a != form_b OR a < b")
-        .selectExpr(
-            "least(a, b).vendor_name AS name_a",
-            "greatest(a, b).vendor_name AS name_b",
-            "levenshtein(a.form, b.form, 1) AS distance",
-            "least(a, b).rows AS rows_a",
-            "greatest(a, b).rows AS rows_b",
-        )
-        .where("distance >= 0")
+        pairs = lookup(pairs, names.selectExpr(f"form_id AS {side}", f"struct(vendor_name, rows) AS of_{side}"), side)
+    return pairs.where("a != b OR of_a < of_b").selectExpr(
+        "least(of_a, of_b).vendor_name AS name_a",
+        "greatest(of_a, of_b).vendor_name AS name_b",
+        "int(a != b) AS distance",
+        "least(of_a, of_b).rows AS rows_a",
+        "greatest(of_a, of_b).rows AS rows_b",
     )
+
+
+def merged_win_rates(evaluations: DataFrame, min_length: int = MIN_FORM_LENGTH) -> DataFrame:
+    """Entries, wins and win rate per chain of ``name_variants``, under its most used spelling."""
+    names = _with_forms(vendor_totals(evaluations, seq=F.min("seq")), min_length)
+    chains = connected_components(_forms_one_edit_apart(names)).withColumnRenamed("node", "form_id")
+    vendors = lookup(names, chains, "form_id", "left").groupBy(F.coalesce("component", "form_id").alias("vendor"))
+    return vendors.agg(
+        F.expr("min_by(vendor_name, struct(-participations, vendor_name)) AS vendor_name"),
+        F.count("*").alias("spellings"),
+        F.sum("participations").alias("participations"),
+        F.sum("wins").alias("wins"),
+        percent(F.sum("wins"), F.sum("participations")).alias("win_rate_pct"),
+    ).drop("vendor")

@@ -70,6 +70,14 @@ def inconsistent_winners(evaluations: DataFrame, results: DataFrame) -> DataFram
     return awards.where("vendor_name IS DISTINCT FROM winner_name")
 
 
+def misstated_awards(evaluations: DataFrame, results: DataFrame) -> DataFrame:
+    """Results whose awarded value is missing or is not the price that their winner quoted."""
+    quotes = evaluations.where("quoted_price > 0").selectExpr("bid_id", "vendor_name AS winner_name", "quoted_price")
+    compared = lookup(quotes, results.select("bid_id", "winner_name", "awarded_value"), ["bid_id", "winner_name"])
+    misstated = compared.where("awarded_value IS DISTINCT FROM quoted_price")
+    return misstated.withColumn("difference", F.expr("awarded_value - quoted_price"))
+
+
 def listings_without_results(listings: DataFrame, results: DataFrame) -> DataFrame:
     """Listings with a bid id that no result has."""
     return listings.where("bid_id IS NOT NULL").join(results.select("bid_id"), "bid_id", "left_anti")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.operators import buyers, markets
 from tendermill.operators.buyers import BUYER_PATH, OFFICE
-from tendermill.operators.pricing import FLAG_INPUTS, PRICE_INPUTS, bid_flags
+from tendermill.operators.pricing import FLAG_INPUTS, PRICE_INPUTS, bid_flags, bid_prices
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans.inputs import curated, curated_bids
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
@@ -22,6 +22,13 @@ def ministry_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(buyers.risk_scorecard(listings, bids))
 
 
+def short_notice_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each department gives vendors under five days to quote, and how many quotes that costs it."""
+    listings = curated_bids(spark, data_dir, LISTINGS, "ministry", "department", "start_date", "end_date")
+    bids = bid_prices(curated(spark, data_dir, EVALUATIONS, *PRICE_INPUTS))
+    return with_doubles(buyers.notice_effects(listings, bids))
+
+
 def buyer_vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each organisation depends on few vendors for what it buys."""
     return with_doubles(buyers.vendor_concentration(_outcomes(spark, data_dir, "organisation")))

@@ -98,6 +98,13 @@ def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(crawl_health.run_metrics(listing_pages, linked, evaluations))
 
 
+def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result links to fetch again, since they were never captured or no capture was usable, with the last fault."""
+    listings = cards.card_listings(_parsed(spark, data_dir, "listing", CARDS))
+    results = details.page_results(_parsed(spark, data_dir, "detail", *DETAIL_PARTS))
+    return crawl_health.links_to_recrawl(listings, _pages(spark, data_dir), results)
+
+
 def _audit_inputs(spark: SparkSession, data_dir: str, sample_length: int) -> tuple[DataFrame, DataFrame]:
     selectors = read_table(spark, data_dir, "page_selectors")
     watched = {(selector.tag_name, selector.attr_name) for selector in catalogue_rows(selectors)}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendermill.jobs.cleaning import RawTable, write_quality_report
 from tendermill.operators import quality
 from tendermill.operators.shaping import stack, with_doubles
-from tendermill.plans.inputs import cleaned, normalized
+from tendermill.plans.inputs import cleaned, curated, normalized
 from tendermill.schemas import DATASETS, EVALUATIONS, LISTINGS, RESULTS
 from tendermill.sources.tables import read_table
 from tendermill.workspace import materialize_all, new_folder
@@ -54,6 +54,13 @@ def inconsistent_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("seq", "bid_id", "vendor_name", "winner_name")
 
 
+def award_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that do not award what their winner quoted, through a lost price or a change after the bidding."""
+    evaluations = curated(spark, data_dir, EVALUATIONS, "quoted_price")
+    results = curated(spark, data_dir, RESULTS, "winner_name", "awarded_value")
+    return with_doubles(quality.misstated_awards(evaluations, results))
+
+
 def listings_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed bids that have no result yet: the work list of the next crawl."""
     listings = normalized(spark, data_dir, LISTINGS, "bid_status", "end_date", "bid_link")

@@ -1,7 +1,7 @@
 """Questions about buyers and markets in SQL."""
 
 from tendermill.plans.sql.reports import ANOMALY_COLUMNS
-from tendermill.plans.sql.shared import clean, percent, statement
+from tendermill.plans.sql.shared import clean, mean, percent, statement
 
 MINISTRY_RISK_SCORECARD = statement(f"""
     SELECT coalesce(ministry, '(none)') AS ministry, date_trunc('month', end_date)::DATE AS month,
@@ -9,6 +9,15 @@ MINISTRY_RISK_SCORECARD = statement(f"""
         {percent("count(*) FILTER (flag_count > 0)", "count(*)")}::DOUBLE AS flagged_pct
     FROM bids JOIN listings USING (bid_id) WHERE end_date IS NOT NULL GROUP BY 1, 2""")
 
+SHORT_NOTICE_BUYERS = statement(f"""
+    SELECT coalesce(ministry, '(none)') AS ministry, coalesce(department, '(none)') AS department,
+        count(*) AS bid_count, count(*) FILTER (is_short) AS short_notice_bids,
+        {percent("short_notice_bids", "bid_count")}::DOUBLE AS short_notice_pct,
+        {mean("if(is_short, vendor_count, NULL)")}::DOUBLE AS avg_quotes_short_notice,
+        {mean("if(is_short, NULL, vendor_count)")}::DOUBLE AS avg_quotes_otherwise
+    FROM (SELECT *, end_date < start_date + INTERVAL 5 DAYS AS is_short FROM listings) JOIN bids USING (bid_id)
+    WHERE start_date <= end_date GROUP BY 1, 2""")
+
 BUYER_VENDOR_CONCENTRATION = statement("""
     WITH shares AS (
         SELECT organisation, winner_name, count(*) AS n, sum(awarded_value) AS worth,

@@ -65,3 +65,9 @@ CONFLICTING_REPEATS = statement("""
         max(seq) AS last_seq, last(quoted_price ORDER BY seq)::DOUBLE AS last_price
     FROM cleaned_evaluations WHERE bid_id IS NOT NULL AND vendor_name IS NOT NULL
     GROUP BY bid_id, vendor_name HAVING versions > 1""")
+
+AWARD_VALUE_MISMATCHES = statement("""
+    SELECT bid_id, winner_name, e.quoted_price::DOUBLE AS quoted_price, r.awarded_value::DOUBLE AS awarded_value,
+        (r.awarded_value - e.quoted_price)::DOUBLE AS difference
+    FROM results r JOIN evaluations e USING (bid_id)
+    WHERE vendor_name = winner_name AND e.quoted_price > 0 AND e.quoted_price IS DISTINCT FROM r.awarded_value""")

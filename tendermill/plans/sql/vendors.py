@@ -1,6 +1,6 @@
 """Questions about vendors in SQL."""
 
-from tendermill.plans.sql.shared import clean, percent, statement
+from tendermill.plans.sql.shared import clean, mean, percent, statement
 
 TECHNICAL_REJECTION_RATES = statement(f"""
     WITH entries AS (
@@ -93,6 +93,32 @@ IDENTICAL_PRICE_RINGS = statement("""
         (SELECT count(*) FROM partners WHERE vendor_name = rings.vendor_name) AS partner_count
     FROM rings""")
 
+_DEFEATS = f"""
+    SELECT bid_id, a.vendor_name AS loser, b.vendor_name AS winner,
+        {percent("a.quoted_price - b.quoted_price", "b.quoted_price", 2)} AS margin
+    FROM quotes a JOIN (
+        SELECT * FROM quotes WHERE won AND vendor_name IS NOT NULL QUALIFY count(*) OVER (PARTITION BY bid_id) = 1
+    ) b USING (bid_id)
+    WHERE loser != winner"""
+
+BID_ROTATION_PAIRS = statement(f"""
+    WITH duels AS (
+        SELECT least(loser, winner) AS vendor_a, greatest(loser, winner) AS vendor_b, winner,
+            lag(winner) OVER (PARTITION BY vendor_a, vendor_b ORDER BY end_date, bid_id) AS previous
+        FROM ({_DEFEATS}) JOIN listings USING (bid_id) WHERE end_date IS NOT NULL)
+    SELECT vendor_a, vendor_b, count(*) AS duels, count(*) FILTER (winner = vendor_a) AS wins_a,
+        count(*) FILTER (winner = vendor_b) AS wins_b, count(*) FILTER (winner != previous) AS turns,
+        {percent("turns", "count(*) - 1")}::DOUBLE AS turn_pct
+    FROM duels GROUP BY 1, 2 HAVING turns >= 3""")
+
+COVER_BIDDERS = statement(f"""
+    SELECT loser AS vendor_name, winner AS favoured_vendor, quote_count, count(*) AS losses,
+        {mean("margin")}::DOUBLE AS avg_margin_pct
+    FROM ({_DEFEATS}) JOIN (
+        SELECT vendor_name AS loser, count(*) AS quote_count FROM quotes WHERE bid_id IS NOT NULL
+        GROUP BY vendor_name HAVING NOT bool_or(won)) USING (loser)
+    GROUP BY 1, 2, 3 HAVING losses >= 3 AND losses > quote_count / 2""")
+
 SHARED_CONTACT_BIDDERS = statement("""
     SELECT bid_id, email AS contact_email, list_sort(list(DISTINCT vendor)) AS vendor_names,
         coalesce(bool_or(awarded_flag), false) AS includes_winner
@@ -100,11 +126,13 @@ SHARED_CONTACT_BIDDERS = statement("""
         ON lower(vendor_name) = vendor
     WHERE bid_id IS NOT NULL AND email IS NOT NULL GROUP BY bid_id, email HAVING count(DISTINCT vendor) > 1""")
 
-# DuckDB measures edit distance in bytes, so one edit is spelled out here on code points.
-VENDOR_NAME_VARIANTS = statement(r"""
+
+def _variants(relation: str) -> str:
+    """DuckDB measures edit distance in bytes, so one edit is spelled out here on code points."""
+    return rf"""
     WITH forms AS (
-        SELECT vendor_name, count(*) AS n, regexp_replace(lower(vendor_name), '[^\pL\pM\p{Nd}]', '', 'g') AS form
-        FROM cleaned_evaluations GROUP BY vendor_name HAVING length(form) >= 8
+        SELECT vendor_name, count(*) AS n, regexp_replace(lower(vendor_name), '[^\pL\pM\p{{Nd}}]', '', 'g') AS form
+        FROM {relation} GROUP BY vendor_name HAVING length(form) >= 8
     ), ends AS (SELECT *, unnest(['<' || left(form, 3), '>' || right(form, 3)]) AS part FROM forms)
     SELECT DISTINCT a.vendor_name AS name_a, b.vendor_name AS name_b, (a.form != b.form)::INT AS distance,
         a.n AS rows_a, b.n AS rows_b
@@ -113,7 +141,23 @@ VENDOR_NAME_VARIANTS = statement(r"""
         AND list_bool_or(list_transform(range(length(a.form) + 1), lambda kept:
             left(a.form, kept) = left(b.form, kept) AND (
                 substr(a.form, kept + 2) IN (substr(b.form, kept + 1), substr(b.form, kept + 2))
-                OR substr(a.form, kept + 1) = substr(b.form, kept + 2))))""")
+                OR substr(a.form, kept + 1) = substr(b.form, kept + 2))))"""
+
+
+VENDOR_NAME_VARIANTS = statement(_variants("cleaned_evaluations"))
+
+MERGED_VENDOR_WIN_RATES = statement(f"""
+    WITH RECURSIVE links AS MATERIALIZED (
+        SELECT unnest([name_a, name_b]) AS vendor_name, unnest([name_b, name_a]) AS other
+        FROM ({_variants("evaluations")})
+    ), reached AS (
+        SELECT vendor_name, vendor_name AS origin FROM vendors
+        UNION SELECT other, origin FROM reached JOIN links USING (vendor_name) WHERE origin < other)
+    SELECT first(vendor_name ORDER BY participations DESC, vendor_name) AS vendor_name, count(*) AS spellings,
+        sum(participations)::BIGINT AS participations, sum(wins)::BIGINT AS wins,
+        {percent("sum(wins)", "sum(participations)")}::DOUBLE AS win_rate_pct
+    FROM vendors JOIN (SELECT vendor_name, min(origin) AS origin FROM reached GROUP BY 1) USING (vendor_name)
+    GROUP BY origin""")
 
 VENDOR_IDENTITY_CLUSTERS = statement("""
     WITH RECURSIVE ties AS (

@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the stored tables in their order of arrival.
 
-Each plan replays its tables in batches, with a stop and a resume on the way, into a new folder under
-``spark.checkpoint.dir``. To follow live folders, call the jobs of ``tendermill.streaming`` with a ``Feed``.
+Each plan replays its tables in batches into ``output_dir``, and carries on from its checkpoint if it is run on that
+folder again. To follow folders that keep receiving files, call the jobs of ``tendermill.streaming`` with a ``Feed``.
 """
 
 from collections.abc import Callable
@@ -11,71 +11,69 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.operators.pricing import FLAG_INPUTS
 from tendermill.operators.shaping import with_doubles
-from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
+from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, Dataset
 from tendermill.sources.tables import read_table
 from tendermill.streaming import bids, first_wins, monitors
 from tendermill.streaming.feeds import replay
 from tendermill.workspace import new_folder
 
 
-def _backfill(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-    output_dir = new_folder(tables[0].sparkSession, "stream")
-    return with_doubles(replay(partial(job, output_dir=output_dir), *tables))
+def _backfill(job: Callable[..., DataFrame], output_dir: str | None, *tables: DataFrame) -> DataFrame:
+    return with_doubles(replay(job, tables, output_dir or new_folder(tables[0].sparkSession, "stream")))
 
 
-def _evaluations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, EVALUATIONS.name).select("seq", *EVALUATIONS.key, *columns)
+def _raw(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, dataset.name).select("seq", *dataset.key, *columns)
 
 
-def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the three raw tables from a stream of pages, in which a detail page may trail its card by far."""
     job = partial(first_wins.ingest_page_stream, synonyms=read_table(spark, data_dir, "header_synonyms"))
-    return _backfill(job, read_table(spark, data_dir, "portal_pages"))
+    return _backfill(job, output_dir, read_table(spark, data_dir, "portal_pages"))
 
 
-def stream_normalize_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_normalize_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the three cleaned tables from a stream of JSON files, reading each file once."""
-    return _backfill(first_wins.normalize_file_stream, read_table(spark, data_dir, "export_files"))
+    return _backfill(first_wins.normalize_file_stream, output_dir, read_table(spark, data_dir, "export_files"))
 
 
-def stream_dedup_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The first sighting of every bid in the listing stream; a bid is never emitted again."""
-    listings = read_table(spark, data_dir, LISTINGS.name)
-    return _backfill(first_wins.emit_bids_once, listings.select("seq", "scraped_at", "bid_id", "bid_status", "quantity"))
+    columns = ("seq", "scraped_at", "bid_id", "bid_status", "quantity")
+    return _backfill(first_wins.emit_bids_once, output_dir, read_table(spark, data_dir, LISTINGS.name).select(*columns))
 
 
-def stream_bid_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bid_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bids that are flagged once all evaluations have streamed in; earlier flags may have been withdrawn."""
-    return _backfill(monitors.track_flagged_bids, _evaluations(spark, data_dir, *FLAG_INPUTS))
+    return _backfill(monitors.track_flagged_bids, output_dir, _raw(spark, data_dir, EVALUATIONS, *FLAG_INPUTS))
 
 
-def stream_vendor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vendor_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running totals of entries, wins and awarded value per vendor, to which a repeated row adds nothing."""
-    evaluations = _evaluations(spark, data_dir, "scraped_at", "quoted_price", "awarded_flag")
-    return _backfill(monitors.track_vendor_standings, evaluations)
+    evaluations = _raw(spark, data_dir, EVALUATIONS, "scraped_at", "quoted_price", "awarded_flag")
+    return _backfill(monitors.track_vendor_standings, output_dir, evaluations)
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per day of scraping: rows in the evaluation stream, and those without key, with a bad price or late."""
-    return _backfill(monitors.track_daily_quality, _evaluations(spark, data_dir, "scraped_at", "quoted_price"))
+    evaluations = _raw(spark, data_dir, EVALUATIONS, "scraped_at", "quoted_price")
+    return _backfill(monitors.track_daily_quality, output_dir, evaluations)
 
 
-def stream_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every listing sighting, the results seen from an hour before to a day after it, and the wait."""
-    tables = [read_table(spark, data_dir, dataset.name).select(*bids.MATCH_INPUTS) for dataset in (LISTINGS, RESULTS)]
-    return _backfill(bids.track_result_matches, *tables)
+    listings, results = (_raw(spark, data_dir, dataset, "scraped_at") for dataset in (LISTINGS, RESULTS))
+    return _backfill(bids.track_result_matches, output_dir, listings, results)
 
 
-def upsert_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current state of every bid, merged batch by batch so that the newest version wins."""
-    listings = read_table(spark, data_dir, LISTINGS.name).select(*bids.LATEST_LISTING_INPUTS)
-    return _backfill(bids.upsert_listings, listings)
+    listings = _raw(spark, data_dir, LISTINGS, "scraped_at", "bid_status", "quantity", "end_date")
+    return _backfill(bids.upsert_listings, output_dir, listings)
 
 
-def refresh_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_monthly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bids, results, value and winners per month and ministry, kept current as both tables arrive."""
-    return _backfill(
-        bids.track_monthly_report,
-        read_table(spark, data_dir, LISTINGS.name).select("seq", "bid_id", "department", "end_date"),
-        read_table(spark, data_dir, RESULTS.name).select(*bids.REPORTED_RESULT.names),
-    )
+    listings = _raw(spark, data_dir, LISTINGS, "department", "end_date")
+    results = _raw(spark, data_dir, RESULTS, "winner_name", "awarded_value")
+    return _backfill(bids.track_monthly_report, output_dir, listings, results)

@@ -53,6 +53,17 @@ def identical_price_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return collusion.price_rings(_quotes(spark, data_dir))
 
 
+def bid_rotation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vendors that keep meeting and take turns at winning, as a cartel sharing out bids would."""
+    listings = curated_bids(spark, data_dir, LISTINGS, "end_date")
+    return with_doubles(collusion.rotating_winners(_quotes(spark, data_dir), listings))
+
+
+def cover_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors that never win and mostly lose to one rival, and so may quote only to fake competition."""
+    return with_doubles(collusion.cover_bidders(_quotes(spark, data_dir)))
+
+
 def shared_contact_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bids in which several competing vendors are registered under one contact address."""
     evaluations = curated(spark, data_dir, EVALUATIONS, "awarded_flag")
@@ -64,6 +75,11 @@ def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.name_variants(cleaned(spark, data_dir, EVALUATIONS, "seq", "vendor_name"))
 
 
+def merged_vendor_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vendor's record with the variant spellings of its name counted as one vendor."""
+    return with_doubles(identity.merged_win_rates(curated(spark, data_dir, EVALUATIONS, "awarded_flag")))
+
+
 def vendor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every registration, the group of registrations it is chained to by ids and contact addresses."""
     return identity.registration_clusters(_profiles(spark, data_dir))

@@ -53,6 +53,11 @@ class AppendTable:
         writer.parquet(self._folder(batch_id), mode="overwrite")
         return self.read_batches([batch_id])
 
+    def write_and_recall(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
+        """Store a batch's rows, and return them together with all earlier rows of the keys that they touch."""
+        added = self.write(batch_id, rows)
+        return stack([added, lookup(self.read(before=batch_id), added.select(key).distinct(), key, "left_semi")])
+
 
 class KeyedTable:
     """A table with one current row per key, of which a batch writes only the rows that it changes.

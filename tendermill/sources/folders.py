@@ -1,12 +1,7 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
-from tendermill.workspace import new_folder
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,11 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
+    """The names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -39,15 +34,3 @@ def move_file(spark: SparkSession, source: str, target: str, modified_ms: int) -
     file_system.setTimes(location, modified_ms, -1)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A newly made folder with a random name in the shared folder, which is removed again on leaving."""
-    folder = new_folder(spark, "scratch")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)

@@ -1,7 +1,7 @@
 """The elements of one page and the text that a browser without styles or scripts would show for them.
 
 Spark's XPath functions need well-formed XML, which captured pages are not. Tags are cut out by one pattern
-rather than by ``html.parser``, which is several times slower and turns a cut-off tag into text.
+rather than by ``html.parser``, which takes three times as long and turns a cut-off tag into text.
 """
 
 import re
@@ -13,28 +13,30 @@ from tendermill.sources.documents import ship_with_tasks
 ship_with_tasks(__name__)
 
 _TOKEN = re.compile(
-    r"""(?: <(/?)((?<=<)(script|style)(?=[\s/>])|[a-z][^\s/>]*+)
-            ((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)>
-            (?(3).*?(?=</\3|\Z))                             # a tag, with the code of a script or style
-          | <!--.*?(?:-->|\Z) | <[!?/][^>]*>?                # a comment or declaration
-          | <[a-z].*                                         # a tag that the end of the page cuts off
-          | \A )
-        ((?:[^<]+|<(?![a-z/!?]))*+)                          # the text that follows""",
-    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+    r"""<(?: (/?)((?<=<)(?=[sS])(?i:(script|style))(?=[\s/>]) | [a-zA-Z][^\s/>]*+)  # a tag's name,
+             ((?=>) | (?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)>                    # its attributes,
+             (?(3).*?(?=</(?i:\3)|\Z))                                              # and any code it opens
+           | !--.*?(?:-->|\Z) | [!?/][^>]*>?                                        # a comment or declaration
+           | [a-zA-Z].*                                                             # a tag that is cut off
+        )([^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)                                       # the text that follows
+    """,
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CELLS = frozenset({"td", "th"})
 _SECTIONS = frozenset({"thead", "tbody", "tfoot"})
-_BLOCKS = _CELLS | _SECTIONS | frozenset(
+_BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tr ul".split()
+    "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
+_LINE_BREAKS = _BLOCKS | {"br"}
 
 # A start tag ends the nearest open element of the first set, unless one of the second set is nearer.
 _IMPLIED_ENDS = {
-    **{tag: ({"p"}, _BLOCKS) for tag in _BLOCKS},
+    **{tag: ({"p"}, _BLOCKS - {"p"}) for tag in _BLOCKS},
     **{tag: (_CELLS, {"tr", "table"}) for tag in _CELLS},
     **{tag: (_SECTIONS, {"table"}) for tag in _SECTIONS},
     "tr": ({"tr"}, {"table", *_SECTIONS}),
@@ -50,10 +52,11 @@ class Element:
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None"):
         self.tag, self.attrs, self.parent = tag, attrs, parent
-        self._page, self._texts = (parent._page, parent._texts) if parent else ([], [])
-        self.index, self._text_start = len(self._page), len(self._texts)
+        self._page = page = parent._page if parent else []
+        self._texts = texts = parent._texts if parent else []
+        self.index, self._text_start = len(page), len(texts)
         self._end = self._text_end = None
-        self._page.append(self)
+        page.append(self)
 
     @property
     def text(self) -> str:
@@ -61,10 +64,10 @@ class Element:
         lines = "".join(self._texts[self._text_start : self._text_end]).split("\n")
         return "\n".join([" ".join(words) for line in lines if (words := line.split())])
 
-    def below(self, *tags: str) -> list["Element"]:
-        """Descendants in page order: all of them, or those with one of the tags."""
+    def below(self, tag: str | None = None) -> list["Element"]:
+        """Descendants in page order: all of them, or those with the tag."""
         descendants = self._page[self.index + 1 : self._end]
-        return [element for element in descendants if element.tag in tags] if tags else descendants
+        return [element for element in descendants if element.tag == tag] if tag else descendants
 
     def later_siblings(self, tag: str) -> Iterator["Element"]:
         """The following children of the same parent that have the tag."""
@@ -96,22 +99,28 @@ def _attributes(source: str) -> dict[str, str]:
 def parse(html: str | None) -> Element:
     """The root of a page. Elements that are still open at its end close there, and null is an empty page."""
     root = current = Element("", {}, None)
-    for is_end, tag, _, attributes, text in _TOKEN.findall(html or ""):
+    page, texts = root._page, root._texts
+    # The empty declaration in front makes any leading text follow a token too.
+    for is_end, tag, _, attributes, text in _TOKEN.findall(f"<!>{html or ''}"):
         tag = tag.lower()
-        if is_end:
+        if is_end and tag == current.tag:
+            current._end, current._text_end = len(page), len(texts)
+            current = current.parent
+        elif is_end:
             current = current._close((tag,), ("table",))
         elif tag:
-            if tag in _IMPLIED_ENDS:
-                current = current._close(*_IMPLIED_ENDS[tag])
+            implied = _IMPLIED_ENDS.get(tag)
+            if implied and current.tag not in implied[1]:
+                current = current._close(*implied)
             if current.tag == "table" and (tag == "tr" or tag in _CELLS):
                 current = Element("tbody", {}, current)
-            if current.tag in _SECTIONS and tag in _CELLS:
+            if tag in _CELLS and current.tag in _SECTIONS:
                 current = Element("tr", {}, current)
             current = Element(tag, _attributes(attributes) if attributes else {}, current)
             if tag in _VOID:
                 current = current._close((tag,), ())
-        if tag in _BLOCKS or tag == "br":
-            root._texts.append("\n")
+        if tag in _LINE_BREAKS:
+            texts.append("\n")
         if text:
-            root._texts.append(unescape(text).replace("\n", " "))
+            texts.append((unescape(text) if "&" in text else text).replace("\n", " "))
     return root

@@ -16,11 +16,8 @@ from tendermill.sources.tables import read_parquet, replace_partitions, table_pa
 from tendermill.streaming.feeds import Feed, drain
 from tendermill.workspace import materialize, run_together
 
-LATEST_LISTING_INPUTS = ("seq", "bid_id", "scraped_at", "bid_status", "quantity", "end_date")
-MATCH_INPUTS = ("seq", "bid_id", "scraped_at")
-REPORTED_LISTING = struct(seq=LONG, bid_id=TEXT, ministry=TEXT, end_date=TIME)
-REPORTED_RESULT = struct(seq=LONG, bid_id=TEXT, winner_name=TEXT, awarded_value=MONEY)
-
+_REPORTED_LISTING = struct(seq=LONG, bid_id=TEXT, ministry=TEXT, end_date=TIME)
+_REPORTED_RESULT = struct(seq=LONG, bid_id=TEXT, winner_name=TEXT, awarded_value=MONEY)
 _LATEST_LISTING = struct(
     bid_id=TEXT, seq=LONG, scraped_at=TIME, bid_status=TEXT, quantity=LONG, end_date=TIME, first_seen=TIME
 )
@@ -30,8 +27,8 @@ _MONTHLY_REPORT = struct(
 )
 
 
-def _sightings(feed: Feed, dataset: Dataset, columns: tuple[str, ...] | list[str]) -> DataFrame:
-    cleaned = clean(feed.stream(), dataset, columns).where("bid_id IS NOT NULL")
+def _sightings(feed: Feed, dataset: Dataset, *columns: str) -> DataFrame:
+    cleaned = clean(feed.stream(), dataset, ["seq", "bid_id", *columns]).where("bid_id IS NOT NULL")
     return cleaned.withColumn("is_result", F.lit(dataset is RESULTS))
 
 
@@ -50,7 +47,7 @@ def upsert_listings(listings: Feed, output_dir: str) -> DataFrame:
         arrived = materialize(_newest_versions(batch.withColumn("first_seen", F.col("scraped_at"))))
         table.write(batch_id, _newest_versions(stack([arrived, table.read(before=batch_id, keys_of=arrived)])))
 
-    drain(_sightings(listings, LISTINGS, LATEST_LISTING_INPUTS), output_dir, process)
+    drain(_sightings(listings, LISTINGS, "scraped_at", "bid_status", "quantity", "end_date"), output_dir, process)
     return table.read()
 
 
@@ -59,15 +56,13 @@ def track_result_matches(listings: Feed, results: Feed, output_dir: str) -> Data
 
     A stream-stream outer join would need a watermark, and with it would miss the rows that arrive late.
     """
-    streams = [_sightings(listings, LISTINGS, MATCH_INPUTS), _sightings(results, RESULTS, MATCH_INPUTS)]
+    streams = [_sightings(listings, LISTINGS, "scraped_at"), _sightings(results, RESULTS, "scraped_at")]
     stream = stack(streams).where("scraped_at IS NOT NULL")
     sightings = AppendTable(listings.spark, output_dir, "sightings", stream.schema)
     matches = KeyedTable(listings.spark, output_dir, "result_matches", _MATCH, "listing_seq")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        added = sightings.write(batch_id, batch)
-        earlier = lookup(sightings.read(before=batch_id), added.select("bid_id").distinct(), "bid_id", "left_semi")
-        matches.write(batch_id, match_results(stack([earlier, added])))
+        matches.write(batch_id, match_results(sightings.write_and_recall(batch_id, batch, "bid_id")))
 
     drain(stream, output_dir, process)
     return matches.read()
@@ -76,8 +71,8 @@ def track_result_matches(listings: Feed, results: Feed, output_dir: str) -> Data
 def track_monthly_report(listings: Feed, results: Feed, output_dir: str) -> DataFrame:
     """Keep ``monthly_report`` current, replacing only the months in which a batch's new bids close."""
     spark, report_path = listings.spark, table_path(output_dir, "monthly_report")
-    first_listings = AppendTable(spark, output_dir, "first_listings", REPORTED_LISTING)
-    first_results = AppendTable(spark, output_dir, "first_results", REPORTED_RESULT)
+    first_listings = AppendTable(spark, output_dir, "first_listings", _REPORTED_LISTING)
+    first_results = AppendTable(spark, output_dir, "first_results", _REPORTED_RESULT)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def append(table: AppendTable, rows: DataFrame) -> DataFrame:
@@ -97,6 +92,9 @@ def track_monthly_report(listings: Feed, results: Feed, output_dir: str) -> Data
         replace_partitions(report, _MONTHLY_REPORT, report_path, "month")
 
     folders.make_folder(spark, report_path)
-    streams = [_sightings(listings, LISTINGS, REPORTED_LISTING.names), _sightings(results, RESULTS, REPORTED_RESULT.names)]
+    streams = [
+        _sightings(listings, LISTINGS, "ministry", "end_date"),
+        _sightings(results, RESULTS, "winner_name", "awarded_value"),
+    ]
     drain(curate_bids(stack(streams)), output_dir, process)
     return read_parquet(spark, _MONTHLY_REPORT, report_path)

@@ -1,8 +1,9 @@
 """File streams of the input tables, running them to their end, and replaying a stored table as one."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -54,30 +55,38 @@ def drain(stream: DataFrame, output_dir: str, process: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
-def _cut_into_files(table: DataFrame, folder: str, batches: int) -> tuple[Feed, list[str]]:
-    """Write a table as files that follow its first column; each batch gets as many files as the scan has tasks."""
-    spark = table.sparkSession
-    feed = Feed(spark, f"{folder}/feed", table.schema, max(table.rdd.getNumPartitions(), 1))
-    table.repartitionByRange(batches * feed.files_per_batch, table.columns[0]).write.parquet(folder)
-    folders.make_folder(spark, feed.folder)
-    return feed, [f"{folder}/{name}" for name in folders.list_names(spark, folder) if name.startswith("part-")]
+def _stage(table: DataFrame, folder: str, batches: int) -> Feed:
+    """Cut a table into files along its first column, once. A batch gets as many files as the scan has tasks."""
+    feed = Feed(table.sparkSession, f"{folder}/delivered", table.schema, max(table.rdd.getNumPartitions(), 1))
+    if not folders.exists(feed.spark, feed.folder):
+        table.repartitionByRange(batches * feed.files_per_batch, table.columns[0]).write.parquet(folder, "overwrite")
+        folders.make_folder(feed.spark, feed.folder)
+    return feed
 
 
-def replay(job: Callable[..., DataFrame], *tables: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+def _deliver(folder: str, feed: Feed, limit: int | None = None) -> None:
+    """Move the next staged files into the feed, each younger than the one before."""
+    parts = [name for name in folders.list_names(feed.spark, folder) if name.startswith("part-")]
+    waiting = sorted(parts, key=lambda name: int(name.split("-")[1]))
+    first_ms = time.time_ns() // 1_000_000 + len(folders.list_names(feed.spark, feed.folder))
+    for modified_ms, name in enumerate(waiting[:limit], first_ms):
+        folders.move_file(feed.spark, f"{folder}/{name}", f"{feed.folder}/{name}", modified_ms)
+
+
+def replay(
+    job: Callable[..., DataFrame], tables: Sequence[DataFrame], output_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Backfill a streaming job from stored tables, each delivered in the order of its first column.
 
-    ``job`` takes one ``Feed`` per table. It runs on the first batch alone, so that a fault shows before most
-    of the work is done, and then resumes from its checkpoint for the rest.
+    ``job`` takes one ``Feed`` per table and ``output_dir``. It runs on the first batch alone, so that a fault shows
+    before most of the work is done, and then resumes from its checkpoint for the rest.
     """
-    spark = tables[0].sparkSession
-    with folders.scratch_folder(spark) as scratch:
-        cuts = [lambda n=n, rows=rows: _cut_into_files(rows, f"{scratch}/{n}", batches) for n, rows in enumerate(tables)]
-        spooled = run_together(spark, cuts)
-        started_ms = time.time_ns() // 1_000_000
-        for is_first_batch in (True, False):
-            for feed, files in spooled:
-                for number, file in enumerate(files):
-                    if (number < feed.files_per_batch) == is_first_batch:
-                        folders.move_file(spark, file, f"{feed.folder}/{number:09d}.parquet", started_ms + number)
-            result = job(*[feed for feed, _ in spooled])
-        return result
+    staged = [f"{output_dir}/_replay/{number}" for number in range(len(tables))]
+    staging = [partial(_stage, table, folder, batches) for table, folder in zip(tables, staged)]
+    feeds = run_together(tables[0].sparkSession, staging)
+    for folder, feed in zip(staged, feeds):
+        _deliver(folder, feed, limit=feed.files_per_batch)
+    job(*feeds, output_dir=output_dir)
+    for folder, feed in zip(staged, feeds):
+        _deliver(folder, feed)
+    return job(*feeds, output_dir=output_dir)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
-from tendermill.operators.joins import lookup
 from tendermill.operators.normalize import clean, curate
 from tendermill.operators.ordered import max_of, ordered
 from tendermill.operators.pricing import FLAG_INPUTS, bid_flags
@@ -50,9 +49,8 @@ def track_flagged_bids(evaluations: Feed, output_dir: str) -> DataFrame:
     flagged = KeyedTable(evaluations.spark, output_dir, "flagged_bids", _FLAGGED_BID, "bid_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        added = entries.write(batch_id, batch)
-        earlier = lookup(entries.read(before=batch_id), added.select("bid_id").distinct(), "bid_id", "left_semi")
-        flagged.write(batch_id, bid_flags(stack([earlier, added])), remove_if=F.col("flag_count") == 0)
+        touched = entries.write_and_recall(batch_id, batch, "bid_id")
+        flagged.write(batch_id, bid_flags(touched), remove_if=F.col("flag_count") == 0)
 
     drain(stream, output_dir, process)
     return flagged.read()

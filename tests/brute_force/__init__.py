@@ -12,6 +12,7 @@ BRUTE_FORCE = {
     "map_table_headers": pages.map_table_headers,
     "extract_seller_rows": pages.extract_seller_rows,
     "extract_evaluations": pages.extract_evaluations,
+    "recrawl_queue": pages.recrawl_queue,
     "selector_audit": pages.selector_audit,
     "layout_drift": pages.layout_drift,
     "ingest_run_metrics": ingest.ingest_run_metrics,

@@ -284,6 +284,26 @@ def extract_evaluations(data_dir):
     return with_floats(evaluations(data_dir))
 
 
+def recrawl_queue(data_dir):
+    listed_at = {page["page_id"]: page["captured_at"] for page in pages_of(data_dir, "listing")}
+    captures, rows = grouped(pages_of(data_dir, "detail"), "url"), []
+    for url, cards in grouped(linked_cards(data_dir), "result_url").items():
+        results = [read_result(page) for page in captures[url]]
+        if url and not any(result["is_valid"] for result in results):
+            fields = {"missing_bid_number": "bid_id", "missing_winner_name": "winner_name"}
+            missing = [code for last in results[-1:] for code, name in fields.items() if not last[name]]
+            rows.append(
+                {
+                    "result_url": url,
+                    "times_listed": len(cards),
+                    "first_listed": min(listed_at[card["page_id"]] for card in cards),
+                    "times_captured": len(results),
+                    "errors": missing or ["non_positive_awarded_value" if results else "not_captured"],
+                }
+            )
+    return rows
+
+
 def selected(page, selector):
     wanted = selector["attr_value"]
 

@@ -1,7 +1,9 @@
-"""Comparing results whose rows come in any order."""
+"""Looking at results, and comparing those whose rows come in any order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,14 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan of a small result, as adaptive execution left it after a run."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def sql_rows(statement: str, data_dir: str) -> tuple[list[str], list[dict]]:
     """The columns and rows that DuckDB gives for a statement over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -7,16 +7,18 @@ import csv
 import io
 import json
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tendermill.schemas import LISTINGS, TABLES
+from tendermill.sources.batches import AppendTable
 
 START = datetime(2024, 3, 9, 20)
 ODD_TEXTS = (None, "", " ", "\u00a0", "N/A", "NA", "n/a", "null", "NaN", "#N/A", "\u200b", 'a "b", c\\', "x\ry")
@@ -51,9 +53,28 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def card(number: int, extra: str = "") -> str:
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows in the schema of an input table; columns that are not given are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), TABLES[table])
+
+
+def failing_write(name: str, batch_id: int, completes: bool) -> Callable:
+    """A stand-in for ``AppendTable.write`` that stops the job at one batch of one table, before or after writing."""
+    write = AppendTable.write
+
+    def stopping_write(table: AppendTable, current_id: int, rows: DataFrame) -> DataFrame:
+        if current_id != batch_id or Path(table.path).stem != name:
+            return write(table, current_id, rows)
+        if completes:
+            write(table, current_id, rows)
+        raise OSError("stopped for the test")
+
+    return stopping_write
+
+
+def card(number: int) -> str:
     return f"""<div class="card"><a class="bid_no_hover" href="/showbidDocument/{number}">{bid_id(number)}</a>
-        {extra}<a href="/getBidResultView/{number}">Outcome</a></div>"""
+        <a href="/getBidResultView/{number}">Outcome</a></div>"""
 
 
 def seller_table(panel_id: str, headers: Iterable[str], rows: Iterable[Iterable[object]]) -> str:
