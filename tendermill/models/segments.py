@@ -57,10 +57,8 @@ def with_segments(behaviour: DataFrame, segments: int = SEGMENTS, restarts: int
         return vendors.withColumn("segment", F.lit(0))
     partitions = point_count // _POINTS_PER_PARTITION + 1
     points = materialize(distinct.repartition(partitions, "point").sortWithinPartitions("point"))
-    starts = [
-        KMeans(k=segments, seed=seed, featuresCol="point", weightCol="count", predictionCol="segment", maxIter=100, tol=0.01)
-        for seed in range(restarts)
-    ]
+    columns = {"featuresCol": "point", "weightCol": "count", "predictionCol": "segment"}
+    starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, **columns) for seed in range(restarts)]
     models = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(vendors)
 

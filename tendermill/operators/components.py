@@ -21,7 +21,7 @@ from tendermill.workspace import materialize
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Per partition, each node with the ``centre`` of its local component: the node with the lowest draw."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_into_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = list(batches)
         if not held:
             return
@@ -43,7 +43,7 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
 
     draws = {f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     node_type = edges.schema["a"].dataType
-    return edges.withColumns(draws).mapInPandas(contract, struct(node=node_type, centre=node_type, draw=LONG))
+    return edges.withColumns(draws).mapInPandas(merge_into_stars, struct(node=node_type, centre=node_type, draw=LONG))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def match_results(sightings: DataFrame, lead: timedelta = RESULT_LEAD, wait: tim
         return F.struct(*named(moment=moment, phase=F.lit(phase)))
 
     period = F.array(event(seen - lead, _OPENS), event(seen + wait, _CLOSES))
-    events = sightings.select("*", F.inline(F.when(F.col("is_result"), F.array(event(seen, _RESULT))).otherwise(period)))
+    arrival = F.array(event(seen, _RESULT))
+    events = sightings.select("*", F.inline(F.when(F.col("is_result"), arrival).otherwise(period)))
     latest_first = ordered(events, ["bid_id"], [F.desc("moment"), F.desc("phase"), "seq"]).with_preceding(
         later_results=sum_of(F.col("is_result").cast("int")),
         next_result=min_of(F.when(F.col("is_result"), F.struct("scraped_at", "seq"))),

@@ -1,9 +1,9 @@
 """Pairs of members that share several groups, found without pairing up everybody in a large group.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two members that share k groups still meet
-somewhere if each sets its k - 1 largest groups aside. Candidates come from the remaining groups, and what was
-set aside is then looked up for those candidates alone. The result is exact, and the largest group of all
-yields no candidates however many members it has.
+This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two members that share k groups still meet somewhere
+if each sets its k - 1 largest groups aside. Candidates come from the remaining groups, and what was set aside is then
+looked up for those candidates alone. The result is exact, and the k - 1 largest groups of all yield no candidates
+however many members they have.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,54 +12,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
-from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.joins import lookup
 from tendermill.workspace import materialize
 
 # Up to this size, pairing a group's members is cheaper than looking the group up afterwards.
 SMALL_GROUP = 16
 
 # The candidates of a larger group are produced in blocks of this many members, spread over the tasks.
-BLOCK_SIZE = 64
+BLOCK_SIZE = 128
 
 PairMeasure = Callable[[Column, Column], Column]
 
 
-def _set_aside(sized: DataFrame, min_shared: int, small_group: int) -> DataFrame:
-    """Members with enough groups, the large ones they set ``aside``, and the ``cut`` below which they pair."""
-    largest_first = Window.partitionBy("member").orderBy(F.desc("size"), F.desc("group"))
-    place = F.col("place")
-    largest = sized.withColumn("place", F.row_number().over(largest_first)).where(place <= min_shared)
-    is_aside = (place < min_shared) & (F.col("size") > small_group)
-    return (
-        largest.groupBy("member")
+def _entries(memberships: DataFrame, min_shared: int, small_group: int) -> DataFrame:
+    """The memberships that can matter, with their member's ``cut`` and the ``spare`` groups it has set aside.
+
+    Groups are ranked by size. A member's cut is the rank of its k-th largest, and what lies above it ``is_aside``.
+    """
+    rank = F.shiftleft(F.count("*"), 24) + F.pmod(F.xxhash64("group"), F.lit(1 << 24))
+    groups = memberships.groupBy("group").agg(F.count("*").alias("size"), rank.alias("rank"))
+    entry = F.struct(*[name for name in memberships.columns if name != "group"]).alias("entry")
+    ranked = materialize(lookup(memberships.select("group", "member", entry), groups.where("size > 1"), "group"))
+
+    place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("rank")))
+    is_large = F.col("size") > small_group
+    members = (
+        ranked.select("member", "rank", "size", place.alias("place"))
+        .where(F.col("place") <= min_shared)
+        .groupBy("member")
         .agg(
-            F.collect_list(F.when(is_aside, F.struct("group", "entry"))).alias("aside"),
-            F.max(F.when(place == min_shared, F.struct("size", "group", "member"))).alias("cut"),
+            F.max(F.when(F.col("place") == min_shared, F.col("rank"))).alias("cut"),
+            F.count_if(is_large & (F.col("place") < min_shared)).alias("spare"),
         )
-        .where("cut IS NOT NULL")
     )
+    entries = lookup(ranked, members.where("cut IS NOT NULL"), "member")
+    return materialize(entries.withColumn("is_aside", is_large & (F.col("rank") > F.col("cut"))))
 
 
 def _meetings(entries: DataFrame) -> DataFrame:
-    """Pairs of entries in a group, where ``a`` has the lower cut: whatever else they share, it set aside."""
+    """Pairs of entries in a group, where ``a`` has the lower cut: whatever else they share, it has set aside."""
     blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lower = entries.select(
-        "group",
-        F.pmod(F.xxhash64("member"), blocks).alias("block"),
-        F.col("entry").alias("a"),
-        F.col("cut").alias("cut_a"),
-        F.size("aside").alias("spare"),
-    )
-    upper = entries.select(
-        "group",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("entry").alias("b"),
-        F.col("cut").alias("cut_b"),
-    )
+    own_block, every_block = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     # The join multiplies its rows, so its tasks must not be merged on account of their small input.
-    lower, upper = (side.repartition(tasks, "group", "block") for side in (lower, upper))
-    return lower.join(upper, ["group", "block"]).where("cut_a < cut_b")
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(name: str, block: Column, *carried: str) -> DataFrame:
+        columns = ("group", "block", f"member AS member_{name}", f"cut AS cut_{name}", f"entry AS {name}", *carried)
+        return entries.withColumn("block", block).selectExpr(*columns).repartition(tasks, "group", "block")
+
+    joined = side("a", own_block, "spare").join(side("b", every_block), ["group", "block"])
+    return joined.where("cut_a < cut_b OR (cut_a = cut_b AND member_a < member_b)")
 
 
 def frequent_pairs(
@@ -70,30 +72,24 @@ def frequent_pairs(
 ) -> DataFrame:
     """Every pair ``member_a, member_b`` with at least ``min_shared`` groups in common, once, in either order.
 
-    ``memberships`` has one row per non-null ``group`` and ``member``. The result counts the ``shared`` groups
-    and sums each of ``measures`` over them; a measure receives the two members' rows as structs.
+    ``memberships`` has one row per non-null ``group`` and ``member``. The result counts the ``shared`` groups and sums
+    each of ``measures`` over them; a measure receives the two members' rows as structs.
     """
     measures = {"shared": lambda a, b: F.lit(1), **(measures or {})}
-    entry = F.struct(*[name for name in memberships.columns if name != "group"]).alias("entry")
-    counted = with_group_totals(memberships.select("group", "member", entry), ["group"], size=F.count("*"))
-    sized = materialize(counted.where("size > 1"))
-    members = _set_aside(sized, min_shared, small_group)
-    pairing = lookup(sized, members, "member").where("NOT array_contains(aside.group, group)")
-
+    entries = _entries(memberships, min_shared, small_group)
     a, b = F.col("a"), F.col("b")
     candidates = (
-        _meetings(pairing)
-        .groupBy(a["member"].alias("member_a"), b["member"].alias("member_b"), "spare")
+        _meetings(entries.where("NOT is_aside"))
+        .groupBy("member_a", "member_b", "spare")
         .agg(*[F.sum(measure(a, b)).alias(name) for name, measure in measures.items()])
         .where(F.col("shared") + F.col("spare") >= min_shared)
     )
 
-    asides = members.select("member", F.inline("aside")).toDF("member_a", "group", "a")
-    large = sized.where(F.col("size") > small_group).selectExpr("group", "member AS member_b", "entry AS b")
-    probed = lookup(lookup(candidates, asides, "member_a", "left"), large, ["group", "member_b"], "left")
+    set_aside = entries.where("is_aside").selectExpr("member AS member_a", "group", "entry AS a")
+    large = entries.where(F.col("size") > small_group).selectExpr("member AS member_b", "group", "entry AS b")
+    probed = lookup(lookup(candidates, set_aside, "member_a", "left"), large, ["group", "member_b"], "left")
     completed = [
-        (F.first(name) + total(F.when(b.isNotNull(), measure(a, b)))).alias(name)
-        for name, measure in measures.items()
+        (F.first(name) + total(F.when(b.isNotNull(), measure(a, b)))).alias(name) for name, measure in measures.items()
     ]
     return probed.groupBy("member_a", "member_b").agg(*completed).where(F.col("shared") >= min_shared)
 

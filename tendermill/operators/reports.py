@@ -219,8 +219,9 @@ def dashboard(listings: DataFrame, evaluations: DataFrame, bids: DataFrame) -> D
         return F.array_sort(entries).getField("label").alias(metric)
 
     totals = ("total_vendor_evaluation_rows", "total_unique_vendors", "total_awarded_contracts")
+    # Counted by ministry, the listings share the scan of the lists; a plain count would prune its way to a second one.
     return side_by_side(
-        _row_count(listings, "total_bids_analyzed"),
+        listings.groupBy("ministry").count().agg(total("count").alias("total_bids_analyzed")),
         evaluation_totals(evaluations).select(*totals),
         anomaly_figures(bids).select("total_anomaly_flags", "anomaly_risk_level"),
         leaders.agg(*[labels_of(metric) for metric in (*vendor_lists, *listing_lists)]),

@@ -14,7 +14,7 @@ from tendermill.operators.shaping import with_doubles
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, Dataset
 from tendermill.sources.tables import read_table
 from tendermill.streaming import bids, first_wins, monitors
-from tendermill.streaming.feeds import replay
+from tendermill.streaming.backfill import replay
 from tendermill.workspace import new_folder
 
 

@@ -28,9 +28,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def move_file(spark: SparkSession, source: str, target: str, modified_ms: int) -> None:
-    """Move a file, giving it the modification time by which file streams order their input."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
     file_system, location = _locate(spark, source)
-    file_system.setTimes(location, modified_ms, -1)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")

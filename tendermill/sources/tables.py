@@ -64,7 +64,12 @@ def catalogue_rows(catalogue: DataFrame, limit: int = CATALOGUE_ROW_LIMIT) -> li
     return rows
 
 
+def scan_tasks(scan: DataFrame) -> int:
+    """The number of tasks in which Spark reads a table that has not been shuffled."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is costly to parse. Large scans already do and are not moved."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if 2 * documents.rdd.getNumPartitions() <= cores else documents
+    return documents.repartition(cores) if 2 * scan_tasks(documents) <= cores else documents

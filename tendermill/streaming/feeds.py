@@ -1,18 +1,11 @@
-"""File streams of the input tables, running them to their end, and replaying a stored table as one."""
+"""File streams of the input tables, and running them to their current end."""
 
-import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tendermill.sources import folders
-from tendermill.workspace import run_together
-
-REPLAY_BATCHES = 3
-
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +26,7 @@ class Feed:
     def stream(self) -> DataFrame:
         """The rows of all files, present and future, in bounded batches."""
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
 
 def drain(stream: DataFrame, output_dir: str, process: Callable[[DataFrame, int], None]) -> None:
@@ -53,40 +46,3 @@ def drain(stream: DataFrame, output_dir: str, process: Callable[[DataFrame, int]
         for name in unset:
             settings.unset(name)
     query.awaitTermination()
-
-
-def _stage(table: DataFrame, folder: str, batches: int) -> Feed:
-    """Cut a table into files along its first column, once. A batch gets as many files as the scan has tasks."""
-    feed = Feed(table.sparkSession, f"{folder}/delivered", table.schema, max(table.rdd.getNumPartitions(), 1))
-    if not folders.exists(feed.spark, feed.folder):
-        table.repartitionByRange(batches * feed.files_per_batch, table.columns[0]).write.parquet(folder, "overwrite")
-        folders.make_folder(feed.spark, feed.folder)
-    return feed
-
-
-def _deliver(folder: str, feed: Feed, limit: int | None = None) -> None:
-    """Move the next staged files into the feed, each younger than the one before."""
-    parts = [name for name in folders.list_names(feed.spark, folder) if name.startswith("part-")]
-    waiting = sorted(parts, key=lambda name: int(name.split("-")[1]))
-    first_ms = time.time_ns() // 1_000_000 + len(folders.list_names(feed.spark, feed.folder))
-    for modified_ms, name in enumerate(waiting[:limit], first_ms):
-        folders.move_file(feed.spark, f"{folder}/{name}", f"{feed.folder}/{name}", modified_ms)
-
-
-def replay(
-    job: Callable[..., DataFrame], tables: Sequence[DataFrame], output_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Backfill a streaming job from stored tables, each delivered in the order of its first column.
-
-    ``job`` takes one ``Feed`` per table and ``output_dir``. It runs on the first batch alone, so that a fault shows
-    before most of the work is done, and then resumes from its checkpoint for the rest.
-    """
-    staged = [f"{output_dir}/_replay/{number}" for number in range(len(tables))]
-    staging = [partial(_stage, table, folder, batches) for table, folder in zip(tables, staged)]
-    feeds = run_together(tables[0].sparkSession, staging)
-    for folder, feed in zip(staged, feeds):
-        _deliver(folder, feed, limit=feed.files_per_batch)
-    job(*feeds, output_dir=output_dir)
-    for folder, feed in zip(staged, feeds):
-        _deliver(folder, feed)
-    return job(*feeds, output_dir=output_dir)

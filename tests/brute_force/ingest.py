@@ -78,7 +78,7 @@ def pages_to_reports(data_dir):
 
     listings, results, entries = (curated(*stored) for stored in ingested(data_dir, into_stored=False).items())
     resolved = {result["bid_id"] for result in results} - {None}
-    flags = len({(row["bid_id"], flag) for row in entries for flag in ANOMALY_FLAGS.names if row[flag] and row["bid_id"]})
+    flags = sum(len({row["bid_id"] for row in entries if row[flag]} - {None}) for flag in ANOMALY_FLAGS.names)
     wins = Counter(row["vendor_name"] for row in entries if row["awarded_flag"] and row["vendor_name"])
     spread = Fraction(sum(row["price_spread_pct"] for row in entries), len(entries) or 1)
     return [

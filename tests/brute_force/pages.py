@@ -42,8 +42,9 @@ def pieces(text, separator):
 
 def read_category(card):
     for label in labels(card, "Items"):
-        anchor = label.parent.first("a")
-        return (anchor["data-content"] or anchor.text() if anchor else label.parent.text().replace("Items:", "")).strip()
+        if anchor := label.parent.first("a"):
+            return (anchor["data-content"] or anchor.text()).strip()
+        return label.parent.text().replace("Items:", "").strip()
     return "N/A"
 
 
@@ -54,7 +55,7 @@ def read_card(card):
     siblings = [label.parent.next_sibling("div") for label in labels(card, "Department Name And Address")]
     column = text_of(card.first("div.col-md-5")).replace("Department Name And Address:", "").strip()
     department = text_of(next(filter(None, siblings), None), column).replace("\n", " / ")
-    status = card.first("p[class*=pull-right]")
+    status, badge = card.first("p[class*=pull-right]"), card.first("span.text-success")
     return {
         "bid_id": text_of(anchor),
         "bid_link": urljoin(ORIGIN, anchor["href"]) if anchor else "N/A",
@@ -64,7 +65,7 @@ def read_card(card):
         "department": department,
         "buyer_name": "N/A" if department == "N/A" else ["N/A", *pieces(department, "/")][-1],
         **{name: text_of(card.first(f"span.{name}", f"span[class*={name}]")) for name in ("start_date", "end_date")},
-        "bid_status": status.text().replace("Status:", "").strip() if status else text_of(card.first("span.text-success")),
+        "bid_status": status.text().replace("Status:", "").strip() if status else text_of(badge),
         "result_url": urljoin(ORIGIN, result["href"]) if result else None,
     }
 
@@ -217,7 +218,8 @@ def seller_rows(data_dir):
     for page in pages_of(data_dir, "detail"):
         for panel in PANELS:
             fields = [header["field_name"] for header in headers[page["page_id"]] if header["panel"] == panel]
-            filled = [{name: text for name, text in zip(fields, cells) if text} for cells in body_rows(page["root"], panel)]
+            texts = body_rows(page["root"], panel)
+            filled = [{name: text for name, text in zip(fields, cells) if text} for cells in texts]
             for row_pos, cells in enumerate([row for row in filled if row.get("seller_name", "N/A") != "N/A"], 1):
                 if panel == "technical":
                     own = {name: cells.get(name, "N/A") for name in technical_fields}

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tendermill.session import build_session
-from tests.made_up import awkward_tables, write_tables
+from tests.awkward import awkward_tables
+from tests.made_up import write_tables
 
 
 @pytest.fixture(scope="session")

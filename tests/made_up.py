@@ -1,15 +1,7 @@
-"""Small tables that are made up for the tests, with deliberately corrupted text and crowded keys.
+"""Building blocks for the rows, pages and failures that tests make up."""
 
-One bid, vendor, office, category, capture, link and address each hold about a third of their table's rows.
-"""
-
-import csv
-import io
-import json
-import random
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
-from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,27 +9,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tendermill.schemas import LISTINGS, TABLES
+from tendermill.schemas import TABLES
 from tendermill.sources.batches import AppendTable
 
 START = datetime(2024, 3, 9, 20)
-ODD_TEXTS = (None, "", " ", "\u00a0", "N/A", "NA", "n/a", "null", "NaN", "#N/A", "\u200b", 'a "b", c\\', "x\ry")
-ODD_DATES = (
-    *(None, "", "N/A", "NA", "soon", "31-02-2025", "07/03/2025", "1-1-2025 13:00 PM", "2025-13-01T00:00:00"),
-    *("10-3-2024 2:30 AM", " 7-3-2025  12:05:09 am ", "2025-3-7T1:2:3", "2025-03-07T10:00:00.5+05:30"),
-)
-ODD_NUMBERS = (
-    *(None, "", "N/A", "0", "-12.9", "1,200", " 7 ", "12 pcs", "5.", ".5", "1e3", "1e15", "nan", "１２", "1d"),
-    *("₹ 1,23,456.50", "Rs. 500", "Rs 500", "INR 75", "` 2.675", "1.005"),
-)
-VENDORS = (
-    *(f"{stem} Traders" for stem in ("Alder", "Birch", "Cedar", "Damson", "Elder", "Fir", "Gorse", "Hazel")),
-    *("ALDER TRADERS", "Alder Trader", "Alder-Traders", "Élder Traders", "Short", "Shirt"),
-    *(f"Works number {number}" for number in range(30)),
-)
-ITEMS = ("Brass gasket", "brass  GASKET", "Ｌａｄｌｅ", "½ size easel", "N/A", "", *(f"part {n}" for n in range(25)))
-RANKS = ("L1", "L1", "L2", "L2", "L3", "L10", "l1", "L0", "L1\nconfirmed", " L1 ", "L1234567890", "N/A", "", None)
-STATUSES = ("Qualified", "Qualified", "QUALIFIED", "Disqualified", "Not Qualified", "Rejected", "", None)
 
 
 def bid_id(number: int) -> str:
@@ -116,228 +91,3 @@ def synonyms() -> list[dict]:
         for fragment in fragments.split()
     ]
     return [row | {"synonym_id": len(rows) - place} for place, row in enumerate(rows)]
-
-
-def selectors() -> list[dict]:
-    rows = [
-        ("listing", "card", 1, "div", "class", "word", "card"),
-        ("listing", "card", 2, "div", "class", "contains", "card"),
-        ("listing", "card", 2, "div", "class", "resembles", "card"),
-        ("listing", "next", 4, "a", "rel", "equals", "next"),
-        ("listing", "next", 4, "a", "class", "word", "next"),
-        ("detail", "panel", 1, "div", "id", "equals", "collapsethree"),
-        ("detail", "panel", 2, "div", "id", "contains", "collapse"),
-        ("archive", "title", 1, "h1", "id", "equals", "top"),
-    ]
-    return [dict(zip(TABLES["page_selectors"].names, (place, *row))) for place, row in enumerate(rows)]
-
-
-class _Inventor(random.Random):
-    """Draws the rows of ``awkward_tables``."""
-
-    def crowded(self, values):
-        return values[0] if self.random() < 1 / 3 else self.choice(values)
-
-    def either(self, usual, odd, share=0.15):
-        return self.choice(odd) if self.random() < share else usual
-
-    def noisy(self, text):
-        wide = "".join(chr(ord(char) + 0xFEE0) if "!" <= char <= "~" else char for char in text)
-        return self.either(self.either(text, (f" {text}\t", f"\n{text}\r\nbadge", wide)), ODD_TEXTS, 0.08)
-
-    def bid(self, bids=90):
-        return self.noisy(bid_id(self.crowded(range(bids))))
-
-    def vendor(self):
-        return self.noisy(self.crowded(self.choice((VENDORS[:6], VENDORS))))
-
-    def day(self):
-        return self.either(f"{START + timedelta(days=self.choice((0, 7, 14, 22, 180, 181, 500))):%d-%m-%Y %H:%M}", ODD_DATES)
-
-    def price(self):
-        return self.either(self.choice(("100", "100", "100.01", "150.5", "200", "200.01", "9000")), ODD_NUMBERS, 0.25)
-
-    def flag(self, share):
-        return self.either(self.random() < share, (None,), 0.05)
-
-    def some(self, make, most):
-        return self.either([make() for _ in range(self.randrange(most))], (None,), 0.05)
-
-    def listing(self):
-        items = self.some(lambda: self.either(self.choice(ITEMS), (None,), 0.05), self.choice((3, 5, 40)))
-        departments = ("Ministry of Salt / Pans", "Ministry of Salt / NA", "Ropeways", " / Stores", "A / B / C")
-        return {
-            **{"bid_id": self.bid(), "bid_number": self.bid(), "bid_link": self.noisy("https://portal.example")},
-            "item_category": self.noisy(self.crowded(ITEMS[:4] + ("long " * 12 + "a", "long " * 12 + "b"))),
-            **{"items": items, "department": self.noisy(self.crowded(departments)), "buyer_name": self.noisy("Pans")},
-            **{"quantity": self.either("3", ODD_NUMBERS, 0.3), "bid_value": self.price()},
-            **{"start_date": self.day(), "end_date": self.day(), "bid_status": self.noisy("Bid Award")},
-        }
-
-    def result(self):
-        def entry():
-            kind = self.choice(("MSE", "mse", "MII", "N/A", None))
-            return self.either({"seller_name": self.vendor(), "mse_mii_status": kind, "status": self.choice(STATUSES)}, (None,))
-
-        return {
-            **{"bid_id": self.bid(), "bid_number": self.bid(), "bid_status": self.noisy("Bid Award")},
-            **{name: self.day() for name in ("start_date", "end_date", "opening_date")},
-            **{level: self.noisy(self.crowded(("North", "South"))) for level in ("ministry", "department", "organisation")},
-            "office": self.noisy("Head Depot"),
-            "technical_sellers": self.some(entry, 6),
-            "financial_sellers": self.some(lambda: {"s_no": 1, "seller_name": self.vendor(), "total_price": 1.5}, 4),
-            **{"winner_name": self.noisy(self.crowded(VENDORS[:2])), "awarded_value": self.price()},
-        }
-
-    def evaluation(self):
-        prices = ("100", "100", "100.01", "150.5", "200", "200.01", "0", "-5", "0.01")
-        return {
-            **{"bid_id": self.bid(), "vendor_name": self.vendor(), "vendor_rank": self.choice(RANKS)},
-            "quoted_price": self.either(Decimal(self.choice(prices)), (None, Decimal("99999999999999.99")), 0.04),
-            **{"technically_qualified": self.flag(0.8), "financially_qualified": self.flag(0.8)},
-            **{"bid_status": self.noisy("Bid Award"), "remarks": self.choice(STATUSES), "awarded_flag": self.flag(0.3)},
-            "evaluation_round": self.noisy(self.choice(("Both", "Technical", "Financial"))),
-        }
-
-    def profile(self):
-        email = self.either(f"desk{self.crowded(range(120))}@mail.example", ("DESK1@MAIL.EXAMPLE", "desk@mail", "@a.b"))
-        vendor_id = self.noisy(f"V{self.randrange(120)}")
-        return {"vendor_id": vendor_id, "vendor_name": self.vendor(), "contact_email": self.noisy(email)}
-
-    def arrivals(self, make, count):
-        hours = (0, 0, 1, 23, 24, 25, -1, -30, 900)
-        times = (START + timedelta(hours=self.choice(hours), microseconds=self.choice((0, 0, 1))) for _ in range(count))
-        rows = [make() | {"seq": 7 * place, "scraped_at": self.either(at, (None,), 0.05)} for place, at in enumerate(times)]
-        return self.sample(rows, count)
-
-    def with_copies(self, rows):
-        return self.sample(repeated := rows + rows[:1] * (len(rows) // 2) + rows[::9], len(repeated))
-
-    def seller_rows(self, **cells):
-        def row(row_pos):
-            shared = {"capture_id": self.crowded(range(40)), "row_pos": row_pos, "bid_id": self.bid()}
-            return shared | {"seller_name": self.vendor()} | {name: self.choice(texts) for name, texts in cells.items()}
-
-        return self.with_copies([row(row_pos) for row_pos in range(1, 160)])
-
-    def card(self):
-        number, origin = self.crowded(range(40)), self.choice(("/", "", "//bids.portal.example/"))
-        address = "<div><strong>Department Name And Address:</strong></div>"
-        places = (
-            (
-                f'<a class="bid_no_hover" href="{origin}showbidDocument/{number}">{bid_id(self.randrange(200))}</a>',
-                f"<A HREF='/showBidDocument/{number}'> <b>{bid_id(self.randrange(200))}</b></A>",
-                self.choice(('<a class="x bid_no_hover"></a>', "")),
-            ),
-            (
-                '<div><strong>Items:</strong> <a data-content=" 12&quot; bolt, nut,, &lt;a> ">12...</a></div>',
-                '<div><strong>Items:</strong><a data-content="">Ladle</a></div>',
-                "<div><strong>Items:</strong>&nbsp;Brass  gasket</div>",
-                "",
-            ),
-            [f"<div><strong>Quantity:</strong> {text}</div>" for text in ("1,200", "2.5", "none", "9" * 19)],
-            (
-                f'<div class="col-md-5">{address}<div><p>Ministry of Salt</p>Pans<br> / </div></div>',
-                f'<div class="col-md-5">{address}Ropeways<br>Stores</div>',
-                "",
-            ),
-            ('<span class="start_date">7-3-2025 4:05 PM</span>', '<span class="bid_end_date_v2"> soon </span>'),
-            ('<p class="pull-right-sm">Status: <i>Bid Award</i></p>', '<span class="text-success">Open</span>', ""),
-            (f'<a href="{origin}getBidResultView/{number}">See</a>',) * 4 + ('<a href="/getSinglePacketResultView/1"></a>', ""),
-        )
-        return "".join(map(self.choice, places))
-
-    def listing_page(self):
-        layout = self.choice(("card", "bid_card wide", "tender-card-v2", "block_bid", "other"))
-        cards = "\n".join(f'<div class="{layout}">{self.card()}</div>' for _ in range(self.randrange(8)))
-        number = self.choice((*range(9), "x", "1234567890"))
-        parts = (
-            ("<title>Bid Listing</title>", "<title>bids</title>", ""),
-            ('<header><img src="crest.png"></header>', '<img src="logo.png">', '<a class="logo"></a>'),
-            ('<form id="filter_section"></form>', '<div class="side-filters"></div>', ""),
-            ("""<script>let old = '<div class="card">';</script><!-- <div class="card"> -->""", ""),
-            (cards,),
-            (f'<span class="current">{number}</span>', f'<ul><li class="active"><a>Page {number}</a></li></ul>'),
-            ('<a class="next"></a>', '<ul><li class="next disabled"><a></a></li></ul>', "<a>Next</a>", '<a rel="next"></a>', ""),
-        )
-        return "".join(map(self.choice, parts))
-
-    def detail_page(self):
-        def table(panel_id, headers, *cells):
-            def row(place):
-                values = (self.either(place, ("1.", "9" * 19)), self.vendor(), *(make() for make in cells))
-                return [str(value or "").replace("\n", "<br>") for value in values][: self.either(5, (0, 3, 4))]
-
-            return table_or_none(seller_table(panel_id, self.choice(headers).split(), map(row, range(self.randrange(7)))))
-
-        def table_or_none(markup):
-            return self.either(markup, ("", markup.replace("<th>", "<td>").replace("</th>", "</td>")), 0.2)
-
-        bid = bid_id(self.randrange(70, 130))
-        headings = (
-            f'<div class="x block_bid_no"><b>No.</b><span><b>{self.either(bid, ("N/A", "", "draft"), 0.4)}</b></span></div>',
-            f'<a href="#collapseOne">1. BID DETAILS - {self.either(bid, ("", "old/7"), 0.3)}</a>',
-            f'<h4 class="panel-title"><a>{bid}</a></h4>',
-        )
-        facts = "<p><strong>Bid Status:</strong> <i>now</i> <span>Bid Award</span></p><p><strong>Office</strong><span></span></p>"
-        technical = ("S.No. Seller Date MSE Status", "# VENDOR EMD-Status Notes Result")
-        financial = ("S.No. Seller Item Price Rank",) * 3 + ("Item-Name Seller-Name L1-Price Rank", "")
-        markup = (
-            "".join(self.sample(headings, self.randrange(4)))
-            + self.either(facts, ("",))
-            + table("collapseTwo", technical, self.day, lambda: "MSE", lambda: self.choice(STATUSES))
-            + table("collapseThree", financial, lambda: "bolt", self.price, lambda: self.choice(RANKS))
-        )
-        return self.either(markup, (markup.rpartition("\n")[0],))
-
-    def pages(self):
-        def one(page_id):
-            link = None if self.random() < 0.35 else self.crowded(range(30))
-            html = self.listing_page() if link is None else self.detail_page()
-            return page(page_id, self.either(html, (None, ""), 0.06), link, run_id=self.crowded(range(3)))
-
-        return self.with_copies([one(page_id) for page_id in range(150)])
-
-    def json_body(self, make):
-        strays = ("12.50", "1e2", "-0", "0.0", "2", "true", "null", '["x"]', '{"a": 1}', '" YES "', '"2"', '"\\u00e9"', '[1, null]')
-
-        def element():
-            fields = [(name, self.either(json.dumps(value, default=float), strays)) for name, value in make().items()]
-            fields += self.sample([("bid_id", f'"{bid_id(500)}"'), ("retry", "1"), ("Bid_Id", '"x"'), ("", "0")], self.either(0, (1, 2)))
-            kept = [f'"{name}": {text}' for name, text in fields if self.random() > 0.05]
-            return self.either(f"{{{', '.join(kept)}}}", ("null", "3", '"{}"', "[{}]", "{}"), 0.1)
-
-        body = f"[{', '.join(element() for _ in range(self.randrange(25)))}]"
-        return self.either(body, (None, "", body[:-2], f"{body} []", "[NaN]", '{"records": []}', " [ ] "), 0.3)
-
-    def csv_body(self):
-        lines = io.StringIO()
-        writer = csv.writer(lines, lineterminator=self.choice(("\n", "\r\n")), quoting=self.choice((0, csv.QUOTE_ALL)))
-        writer.writerow(LISTINGS.cleaned.names)
-        texts = (*ODD_TEXTS[:-1], *ODD_DATES, *ODD_NUMBERS, "12.0")
-        for _ in range(self.randrange(15)):
-            writer.writerow(self.choices(texts, k=self.either(13, (0, 12, 14))))
-        return self.choice(("", "\ufeff")) + lines.getvalue() + self.choice(("", "," * 12 + '"open', '12" pipe' + "," * 12))
-
-    def files(self):
-        makers = {"bid_listings": self.listing, "bid_results": self.result, "vendor_evaluations": self.evaluation}
-        rows = [(name, "json", self.json_body(make)) for name, make in [*makers.items()] * 9 + [("notes", self.profile)]]
-        rows += [(name, "csv", self.csv_body()) for name in ["bid_listings"] * 8 + ["bid_results"]]
-        return [dict(zip(TABLES["export_files"].names, (3 * place, START, *row))) for place, row in enumerate(rows)]
-
-
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all input tables."""
-    invent = _Inventor(seed)
-    return {
-        "bid_listings": invent.arrivals(invent.listing, 240),
-        "bid_results": invent.arrivals(invent.result, 240),
-        "vendor_evaluations": invent.arrivals(invent.evaluation, 900),
-        "vendor_profiles": invent.arrivals(invent.profile, 150),
-        "technical_rows": invent.seller_rows(tech_status=STATUSES),
-        "financial_rows": invent.seller_rows(price_text=ODD_NUMBERS, rank_text=RANKS),
-        "portal_pages": invent.pages(),
-        "export_files": invent.files(),
-        "header_synonyms": synonyms(),
-        "page_selectors": selectors(),
-    }

@@ -95,7 +95,8 @@ def test_dominance_passes_through_a_huge_bid_without_linking_everybody(quotes):
 
 
 def test_item_demand_counts_a_huge_list_without_pairing_it_up(spark):
-    sets = spark.range(2).selectExpr("id AS set_id", "1L AS bids", f"if(id = 0, sequence(1, {HUGE}), array(5, 6)) items")
+    items = f"if(id = 0, sequence(1, {HUGE}), array(5, 6)) AS items"
+    sets = spark.range(2).selectExpr("id AS set_id", "1L AS bids", items)
     companions = markets.item_demand(sets).groupBy("top_companion", "companion_bids").count()
     assert sorted(map(tuple, companions.collect())) == [(1, 1, HUGE - 3), (2, 1, 1), (5, 2, 1), (6, 2, 1)]
 

@@ -169,7 +169,10 @@ def test_a_report_without_summary_or_time_stamp_is_refused(spark, row):
 
 
 def test_validation_stores_whole_rows_on_their_side(spark, tmp_path):
-    profiles = [{"seq": 1, "vendor_id": "V", "vendor_name": "Acme", "contact_email": "odd"}, {"seq": 2, "vendor_id": "W"}]
+    profiles = [
+        {"seq": 1, "vendor_id": "V", "vendor_name": "Acme", "contact_email": "odd"},
+        {"seq": 2, "vendor_id": "W"},
+    ]
     cleaning.validate_vendor_profiles(spark, write_tables(tmp_path / "in", vendor_profiles=profiles), str(tmp_path))
     table = tmp_path / "validated_vendor_profiles.parquet"
     assert stored(spark, table / "verdict=accepted", "vendor_id", "warnings") == [("V", ["odd_contact_email"])]

@@ -70,8 +70,12 @@ def test_award_estimates_halve_the_error_of_the_median(spark, stored_dir, tmp_pa
 
 
 def test_win_chances_do_not_depend_on_the_outcomes_they_foretell(spark, tmp_path):
-    listings = spark.range(60).selectExpr("string(id) AS bid_id", "timestamp_ntz'2025-01-01' + id * INTERVAL 1 DAY end_date")
-    entries = spark.range(180).selectExpr("string(id div 3) AS bid_id", "string(id % 7) AS vendor_name", "id % 3 AS place")
+    listings = spark.range(60).selectExpr(
+        "string(id) AS bid_id", "timestamp_ntz'2025-01-01' + id * INTERVAL 1 DAY AS end_date"
+    )
+    entries = spark.range(180).selectExpr(
+        "string(id div 3) AS bid_id", "string(id % 7) AS vendor_name", "id % 3 AS place"
+    )
 
     def chances(later_winner):
         won = F.col("place") == F.when(F.col("bid_id").cast("int") < 31, 0).otherwise(later_winner)
@@ -100,7 +104,8 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, stored_dir,
 
 
 def test_a_planted_oddity_is_the_top_outlier_and_is_explained(spark, tmp_path):
-    prices = {(bid, vendor): 100 + vendor * (5 + bid % 7) for bid in range(100) for vendor in range(4)} | {(42, 3): 9000}
+    prices = {(bid, vendor): 100 + vendor * (5 + bid % 7) for bid in range(100) for vendor in range(4)}
+    prices[42, 3] = 9000
     evaluations = [
         {"seq": seq, "bid_id": str(bid), "vendor_name": str(vendor)}
         | {"quoted_price": Decimal(price), "financially_qualified": True}

@@ -82,7 +82,8 @@ def test_a_keyed_table_follows_changes_and_removals_across_snapshots(spark, tmp_
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_flat_files_read_back_unchanged(spark, tmp_path, file_format):
     # Made up to be hard on a writer: separators, quotes, escapes, control characters and a header's own words.
-    texts = ["a,b", '"', '""x', "c:\\", '\\"', "x\ry", "\x01pad\x1f", "a\x00b", "#1", "\ufeffé😀", "text", "w" * 2_000_000]
+    texts = ["a,b", '"', '""x', "c:\\", '\\"', "x\ry", "\x01pad\x1f", "a\x00b", "#1", "\ufeffé😀", "text"]
+    texts.append("long" * 500_000)
     rows = [(text, Decimal("-0.05"), datetime(2025, 3, 9, 2, 30)) for text in texts] + [(None, None, None)]
     schema = struct(text=TEXT, amount=MONEY, moment=TIME)
     write_flat(spark.createDataFrame(rows, schema), str(tmp_path), "table", file_format)

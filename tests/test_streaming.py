@@ -45,7 +45,8 @@ def shown(rows, *columns):
 def test_a_bid_is_emitted_once_as_its_lowest_seq_whatever_the_order_in_its_batch(spark, tmp_path):
     inbox, out = Inbox(spark, tmp_path, "bid_listings"), str(tmp_path / "out")
     first_wins.emit_bids_once(inbox.deliver({"seq": 3, "bid_id": "A"}, {"seq": 1, "bid_id": "A"}, {"seq": 2}), out)
-    emitted = first_wins.emit_bids_once(inbox.deliver({"seq": 4, "bid_id": "A"}, {"seq": 5}, {"seq": 6, "bid_id": "a"}), out)
+    inbox.deliver({"seq": 4, "bid_id": "A"}, {"seq": 5}, {"seq": 6, "bid_id": "a"})
+    emitted = first_wins.emit_bids_once(inbox.feed, out)
     assert shown(emitted, "seq", "bid_id") == [(1, "A"), (2, None), (6, "a")]
 
 
@@ -108,7 +109,8 @@ def test_a_late_result_rewrites_only_the_month_of_its_listing(spark, tmp_path):
     def files_of(month):
         return set(tmp_path.glob(f"monthly_report.parquet/month=2025-{month}-01/*.parquet"))
 
-    listings.deliver({"seq": 1, "bid_id": "A", "end_date": "5-1-2025"}, {"seq": 2, "bid_id": "B", "end_date": "5-2-2025"})
+    listings.deliver({"seq": 1, "bid_id": "A", "end_date": "5-1-2025"})
+    listings.deliver({"seq": 2, "bid_id": "B", "end_date": "5-2-2025"})
     bids.track_monthly_report(listings.feed, results.feed, str(tmp_path))
     january, february = files_of("01"), files_of("02")
     results.deliver({"seq": 1, "bid_id": "A", "awarded_value": "7"})
