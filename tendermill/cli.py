@@ -8,7 +8,7 @@ from datetime import datetime
 from tendermill.plans import TOPICS, all_plans, plans_of
 from tendermill.session import build_session
 from tendermill.sources.handovers import read_handed_over_files
-from tendermill.sources.tables import write_table
+from tendermill.sources.tables import table_path, write_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -23,7 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--generated-at", type=datetime.fromisoformat, help="the time stamp of written reports")
     files = commands.add_parser("import-files", help="store a folder of JSON and CSV files as export_files")
     files.add_argument("--input", required=True, help="the folder that holds the files")
-    files.add_argument("--output", required=True, help="the folder of tables to write export_files to")
+    files.add_argument("--output", required=True, help="a folder of tables that has no export_files yet")
     return parser
 
 
@@ -53,4 +53,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run_plan(arguments)
     else:
         files = read_handed_over_files(build_session(arguments.master), arguments.input)
-        write_table(files, arguments.output, "export_files").groupBy("dataset", "file_format").count().show()
+        files.write.parquet(table_path(arguments.output, "export_files"), mode="errorifexists")

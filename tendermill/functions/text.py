@@ -13,8 +13,8 @@ NULL_SPELLINGS = ("", "N/A", "NA", "na", "null", "None")
 
 # Texts that CSV tools read as null, and that reports therefore treat as null too.
 MISSING_MARKS = (
-    *("", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 # Lower-case words that stand for a boolean.

@@ -40,7 +40,7 @@ def time_stamp(moment: datetime | None) -> str:
 def write_cleaned(normalized: DataFrame, dataset: Dataset, folder: str, formats: Sequence[str] = FORMATS) -> None:
     """Write the cleaned columns of materialized rows in their fixed order; an empty table gives no files."""
     rows = normalized.select(*dataset.cleaned.names)
-    writes = [partial(write_flat_unless_empty, rows, folder, dataset.name, kind) for kind in formats]
+    writes = [partial(write_flat_unless_empty, rows, folder, dataset.cleaned_name, kind) for kind in formats]
     run_together(rows.sparkSession, writes)
 
 

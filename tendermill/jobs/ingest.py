@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermill.functions.text import BID_ID_PATTERN
 from tendermill.operators import records
 from tendermill.operators.cards import CARD_ORDER, card_listings, cardless_pages, with_detail_pages
 from tendermill.operators.dedup import new_records, with_merge_action, with_seq_after
@@ -29,7 +30,7 @@ from tendermill.schemas import (
 )
 from tendermill.sources.batches import AppendTable
 from tendermill.sources.json_files import json_elements
-from tendermill.sources.pages import CARDS, DETAIL_PARTS, pages_of_kind, parse_pages
+from tendermill.sources.pages import DETAIL_PARTS, PORTAL_ORIGIN, cards_part, pages_of_kind, parse_pages
 from tendermill.workspace import materialize, run_together
 
 _PAGE_ROW = struct(page_id=LONG, row_no=INT)
@@ -99,14 +100,21 @@ def _quarantined(rows: DataFrame, dataset: str) -> DataFrame:
     return rows.selectExpr(f"'{dataset}' AS dataset", *_PAGE_ROW.names, "errors", record)
 
 
-def ingest_pages(store: RawStore, batch_id: int, pages: DataFrame, synonyms: DataFrame) -> None:
+def ingest_pages(
+    store: RawStore,
+    batch_id: int,
+    pages: DataFrame,
+    synonyms: DataFrame,
+    origin: str = PORTAL_ORIGIN,
+    id_pattern: str = BID_ID_PATTERN,
+) -> None:
     """Add a listing for every new card, and the valid result and evaluations of its detail page.
 
     The detail page may come in this batch or in any later one.
     """
     stored = {dataset: store.tables[dataset.name].read(before=batch_id) for dataset in EXTRACTED_DATASETS}
 
-    listing_pages = materialize(parse_pages(pages_of_kind(pages, "listing"), CARDS))
+    listing_pages = materialize(parse_pages(pages_of_kind(pages, "listing"), cards_part(origin)))
     cards = materialize(new_cards(listing_pages, stored[LISTINGS]))
     open_links = stack([cards.select(*_AWAITED_LINK.names).dropna(), store.awaited_links(batch_id)])
     links = materialize(with_detail_pages(open_links, pages))
@@ -114,8 +122,8 @@ def ingest_pages(store: RawStore, batch_id: int, pages: DataFrame, synonyms: Dat
     results, evaluations = run_together(
         store.spark,
         [
-            lambda: materialize(page_results(details).withColumn("row_no", F.lit(1))),
-            lambda: materialize(page_evaluations(details, synonyms)),
+            lambda: materialize(page_results(details, id_pattern).withColumn("row_no", F.lit(1))),
+            lambda: materialize(page_evaluations(details, synonyms, id_pattern)),
         ],
     )
 

@@ -36,7 +36,7 @@ def load_report_inputs(spark: SparkSession, folder: str, evaluations: Dataset) -
     """
 
     def load(dataset: Dataset, *columns: str) -> DataFrame:
-        rows = read_flat(spark, dataset.cleaned, folder, dataset.name, "csv")
+        rows = read_flat(spark, dataset.cleaned, folder, dataset.cleaned_name, "csv")
         return materialize(curate(rows.select(*dataset.key, *columns)))
 
     def load_measured() -> DataFrame:

@@ -1,6 +1,6 @@
 """Delivered CSV archives of cleaned records as typed rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.normalize import TEXT_READERS, curate
@@ -25,18 +25,19 @@ def csv_lines(files: DataFrame, dataset: Dataset) -> DataFrame:
     return records.select("file_id", F.expr("pos + 1 AS line_no"), "line", reason.alias("reason"))
 
 
+def _unquoted(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
 def csv_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The accepted lines in the dataset's cleaned columns; missing marks and unreadable values are null."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_FIELD})"))
     split = lines.where("reason IS NULL").select("file_id", "line_no", cells.alias("cells"))
-
-    def unquoted(cell: str) -> str:
-        return f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
-
-    texts = [f"{unquoted(f'cells[{place}]')} AS {name}" for place, name in enumerate(dataset.cleaned.names)]
+    texts = [_unquoted(split["cells"][place]).alias(name) for place, name in enumerate(dataset.cleaned.names)]
     typed = {
         field.name: TEXT_READERS[field.dataType](F.col(field.name))
         for field in dataset.cleaned
         if field.dataType != TEXT
     }
-    return curate(split.selectExpr("file_id", "line_no", *texts).withColumns(typed))
+    return curate(split.select("file_id", "line_no", *texts).withColumns(typed))

@@ -47,11 +47,11 @@ def bid_facts(listings: DataFrame, results: DataFrame, bids: DataFrame) -> DataF
     """One wide row per awarded listing with its result and the measures of ``pricing.bid_flags``, if any."""
     joined = awarded_listings(listings).join(results, "bid_id", "left").join(bids, "bid_id", "left")
     return joined.select(
-        *("bid_id", "ministry", "department", "item_category", "quantity", "end_date"),
+        "bid_id", "ministry", "department", "item_category", "quantity", "end_date",
         month_of("end_date").alias("end_month"),
-        *("organisation", "winner_name", "awarded_value"),
+        "organisation", "winner_name", "awarded_value",
         F.zeroifnull("participant_count").alias("participant_count"),
-        *("l1_price", "price_spread_pct", "flag_count"),
+        "l1_price", "price_spread_pct", "flag_count",
     )
 
 

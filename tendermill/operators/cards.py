@@ -92,6 +92,6 @@ def page_batches(states: DataFrame, max_pages: int = PAGES_PER_BATCH) -> DataFra
     )
     batch_no = F.when(~is_skipped, F.floor(F.col("pages_taken") / max_pages) + 1).cast("int")
     return walked.rows.select(
-        *("page_id", "run_id", "page_no"),
+        "page_id", "run_id", "page_no",
         *named(resume_page=F.zeroifnull("resume_page"), is_skipped=is_skipped, batch_no=batch_no),
     )

@@ -1,11 +1,11 @@
 """Whether crawling still works: figures per run, and how the catalogued selectors fare on the pages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.dates import month_of
 from tendermill.functions.numbers import percent, rounded_ratio, total
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import broadcast_catalogue, lookup
 from tendermill.operators.pricing import with_flag_count
 from tendermill.operators.shaping import named, stack
 
@@ -34,7 +34,7 @@ def run_metrics(listing_pages: DataFrame, new_cards: DataFrame, evaluations: Dat
     runs = counts.groupBy("run_id").agg(*[total(name).alias(name) for name in counts.columns[1:]])
     success = rounded_ratio(F.col("new_bids"), F.expr("new_bids + failures"), factor=100)
     return runs.select(
-        *("run_id", "listing_pages", "new_bids", F.expr("cards - new_bids AS duplicates_skipped"), "failures"),
+        "run_id", "listing_pages", "new_bids", F.expr("cards - new_bids AS duplicates_skipped"), "failures",
         *gains,
         F.coalesce(success, F.lit(100)).alias("success_pct"),
     )
@@ -60,20 +60,25 @@ def links_to_recrawl(cards: DataFrame, pages: DataFrame, results: DataFrame) ->
 
 
 def _matches(pages: DataFrame, selectors: DataFrame) -> DataFrame:
-    """One row per element and selector that it meets. The catalogue's size was checked when it was read."""
+    """One row per element and selector that it meets."""
     attributes = pages.select("page_id", "page_kind", "captured_at", F.inline("attributes"))
     is_met = r"""contains(value, attr_value) AND CASE match_kind
         WHEN 'equals' THEN value = attr_value
         WHEN 'word' THEN array_contains(regexp_extract_all(value, r'\S+', 0), attr_value)
         WHEN 'contains' THEN true
     END"""
-    return attributes.join(F.broadcast(selectors), ["page_kind", "tag_name", "attr_name"]).where(is_met)
+    return attributes.join(broadcast_catalogue(selectors), ["page_kind", "tag_name", "attr_name"]).where(is_met)
+
+
+def _page_count() -> Column:
+    """Aggregate: all pages. Counting a parsed column shares the parse, which ``count(*)`` would run again."""
+    return F.count("attributes")
 
 
 def selector_hits(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """Per selector: the pages it was tried on, the pages and elements it matched, and its first matches."""
     matches = _matches(pages, selectors)
-    tested = pages.groupBy("page_kind").agg(F.count("attributes").alias("pages_tested"))
+    tested = pages.groupBy("page_kind").agg(_page_count().alias("pages_tested"))
     counted = matches.groupBy("selector_id").agg(
         *named(pages_matched=F.count_distinct("page_id"), match_count=F.count("*"))
     )
@@ -105,13 +110,13 @@ def layout_drift(pages: DataFrame, selectors: DataFrame) -> DataFrame:
         .groupBy(*_TARGET, "month")
         .agg(*named(first_choice_pages=F.count_if("first_choice"), matched=F.count("*")))
     )
-    tested = pages.groupBy("page_kind", month).agg(F.count("attributes").alias("pages"))
-    targets = tested.join(F.broadcast(selectors.select(*_TARGET).distinct()), "page_kind")
+    tested = pages.groupBy("page_kind", month).agg(_page_count().alias("pages"))
+    targets = tested.join(selectors.select(*_TARGET).distinct(), "page_kind")
     return (
         targets.join(found, [*_TARGET, "month"], "left")
         .fillna(0)
         .select(
-            *(*_TARGET, "month", "pages", "first_choice_pages"),
+            *_TARGET, "month", "pages", "first_choice_pages",
             F.expr("matched - first_choice_pages AS fallback_pages"),
             F.expr("pages - matched AS unmatched_pages"),
             percent(F.expr("pages - first_choice_pages"), F.col("pages")).alias("drift_pct"),

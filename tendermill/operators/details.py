@@ -14,10 +14,10 @@ from tendermill.functions.numbers import parse_quote, parse_result_price
 from tendermill.functions.text import ABSENT, BID_ID_PATTERN, first_line, null_if_in, or_absent, strip, without
 from tendermill.operators import pricing
 from tendermill.operators.evaluation import choose_winner, merge_sellers, says_qualified
+from tendermill.operators.joins import catalogue_rows
 from tendermill.operators.shaping import named
 from tendermill.operators.validate import judge_evaluations, judge_results
 from tendermill.schemas import MEASURED_EVALUATIONS
-from tendermill.sources.tables import catalogue_rows
 
 # The words by which a detail page labels each fact, and the heading that precedes its bid id.
 FACT_LABELS = {

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tendermill.operators.shaping import named
 
+CATALOGUE_ROW_LIMIT = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join rows, which may crowd on one key, to a table that has few rows per key.
@@ -31,3 +33,17 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put aggregates of each row's group on the row; unlike a window, no task holds a whole group."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, "left")
+
+
+def catalogue_rows(catalogue: DataFrame, limit: int = CATALOGUE_ROW_LIMIT) -> list[Row]:
+    """All rows of a hand-kept settings table, which is refused if it is too large to ship to every task."""
+    rows = catalogue.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"a catalogue of {', '.join(catalogue.columns)} may hold at most {limit} rows")
+    return rows
+
+
+def broadcast_catalogue(catalogue: DataFrame) -> DataFrame:
+    """A settings table marked for broadcast, once its size has been checked."""
+    catalogue_rows(catalogue)
+    return F.broadcast(catalogue)

@@ -36,7 +36,7 @@ def category_competition(listings: DataFrame, evaluations: DataFrame) -> DataFra
         figures.join(vendors, "category")
         .join(gaps, "category", "left")
         .select(
-            *("category", "bid_count", "distinct_vendors", "avg_vendor_count", "single_vendor_bids"),
+            "category", "bid_count", "distinct_vendors", "avg_vendor_count", "single_vendor_bids",
             "avg_spread_pct",
             F.col("median").alias("median_l1_l2_pct"),
         )
@@ -55,7 +55,7 @@ def unit_price_outliers(
     )
     usual = medians(prices, ["category"], "unit_price").where(F.col("value_count") >= min_peers)
     compared = lookup(prices, usual, "category").selectExpr(
-        *("bid_id", "category", "unit_price"),
+        "bid_id", "category", "unit_price",
         "median AS median_unit_price",
         "value_count AS peer_count",
         "unit_price / median AS price_ratio",

@@ -12,10 +12,10 @@ from tendermill.functions.text import parse_flag
 from tendermill.operators.joins import lookup
 from tendermill.operators.shaping import named, stack
 from tendermill.schemas import DATASETS, FLAG, MONEY, TEXT, TEXTS, Dataset, struct
-from tendermill.sources.json_files import JSON_KINDS
 from tendermill.workspace import materialize
 
 POSITION = ("file_id", "record_no")
+JSON_KINDS = ("null", "string", "number", "boolean", "array", "object")
 
 
 def _field(name: str, *kinds: str) -> Column:

@@ -23,7 +23,7 @@ _WITNESS_TEXT = {LISTINGS: "item_category", RESULTS: "winner_name", EVALUATIONS:
 
 def _store_normalized(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset) -> DataFrame:
     rows = normalize(read_table(spark, data_dir, dataset.name), dataset)
-    return with_doubles(write_table(rows, output_dir or new_folder(spark, "cleaned"), f"cleaned_{dataset.name}"))
+    return with_doubles(write_table(rows, output_dir or new_folder(spark, "cleaned"), dataset.cleaned_name))
 
 
 def normalize_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def export_cleaned_tables(spark: SparkSession, data_dir: str, output_dir: str |
         write_cleaned(materialize(normalize(read_table(spark, data_dir, dataset.name), dataset)), dataset, folder)
 
     def control_totals(dataset: Dataset, file_format: str) -> DataFrame:
-        rows = curate(read_flat(spark, dataset.cleaned, folder, dataset.name, file_format))
+        rows = curate(read_flat(spark, dataset.cleaned, folder, dataset.cleaned_name, file_format))
         null_cells = F.expr(" + ".join(f"int({name} IS NULL)" for name in rows.columns))
         return rows.agg(
             *named(dataset=F.lit(dataset.name), file_format=F.lit(file_format)),

@@ -22,8 +22,8 @@ def merge_evaluation_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "technical_rows"), read_table(spark, data_dir, "financial_rows")
     )
     merged = evaluation.merge_sellers(sellers, "capture_id").select(
-        *("capture_id", "financially_qualified", "row_pos", "bid_id", "vendor_name", "vendor_rank"),
-        *("quoted_price", "technically_qualified", "remarks", "evaluation_round", "awarded_flag"),
+        "capture_id", "financially_qualified", "row_pos", "bid_id", "vendor_name", "vendor_rank",
+        "quoted_price", "technically_qualified", "remarks", "evaluation_round", "awarded_flag",
     )
     return with_doubles(merged)
 

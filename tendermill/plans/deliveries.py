@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.operators import records
+from tendermill.operators.archives import csv_lines, csv_records
 from tendermill.operators.normalize import clean
 from tendermill.operators.records import POSITION
 from tendermill.operators.shaping import with_doubles
 from tendermill.schemas import EVALUATIONS, LISTINGS
-from tendermill.sources.csv_files import csv_lines, csv_records
 from tendermill.sources.json_files import json_elements
 from tendermill.sources.tables import read_table, write_table
 from tendermill.workspace import materialize, new_folder, run_together

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.jobs.ingest import linked_detail_pages, new_cards
 from tendermill.operators import cards, crawl_health, details
+from tendermill.operators.joins import catalogue_rows
 from tendermill.operators.shaping import with_doubles
 from tendermill.schemas import LISTINGS
 from tendermill.sources.pages import (
@@ -18,7 +19,7 @@ from tendermill.sources.pages import (
     pages_of_kind,
     parse_pages,
 )
-from tendermill.sources.tables import catalogue_rows, read_table, spread, write_table
+from tendermill.sources.tables import read_table, spread, write_table
 from tendermill.workspace import materialize, new_folder
 
 

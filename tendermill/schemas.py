@@ -79,6 +79,11 @@ class Dataset:
         """The raw table: every record with its place and time of arrival."""
         return struct(ARRIVAL, self.record)
 
+    @property
+    def cleaned_name(self) -> str:
+        """The name of the cleaned table, which can lie beside the raw one without replacing it."""
+        return f"cleaned_{self.name}"
+
     @property
     def dates(self) -> list[str]:
         """The fields that hold dates."""

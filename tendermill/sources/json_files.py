@@ -18,7 +18,6 @@ ship_with_tasks(__name__)
 
 # Numbers are decoded to bytes, which keeps their spelling and tells them from strings.
 _KINDS = {type(None): "null", str: "string", bytes: "number", bool: "boolean", list: "array", dict: "object"}
-JSON_KINDS = tuple(_KINDS.values())
 
 _FILE = struct(file_id=LONG, dataset=TEXT, written_at=TIME)
 _VALUE = struct(kind=TEXT, text=TEXT)

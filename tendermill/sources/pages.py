@@ -52,12 +52,12 @@ def _text(places: Iterable[Element]) -> str | None:
     return next((place.text for place in places), None)
 
 
-def _link(anchors: list[Element]) -> str | None:
+def _link(anchors: list[Element], origin: str) -> str | None:
     if not anchors:
         return None
     href = anchors[0].attrs.get("href", "")
     try:
-        return urljoin(PORTAL_ORIGIN, href)
+        return urljoin(origin, href)
     except ValueError:
         return href
 
@@ -71,7 +71,7 @@ def _cards(page: Element) -> list[Element]:
     )
 
 
-def _card_places(card: Element) -> dict[str, str | None]:
+def _card_places(card: Element, origin: str) -> dict[str, str | None]:
     labels = [(label.text, label.parent) for label in card.below("strong")]
 
     def around(words: str) -> list[Element]:
@@ -85,8 +85,8 @@ def _card_places(card: Element) -> dict[str, str | None]:
     addresses = (div for head in around("Department Name And Address") for div in head.later_siblings("div"))
     return {
         "bid_id": _text(anchors),
-        "bid_link": _link(anchors),
-        "result_url": _link(_containing(card, "a", "href", *RESULT_LINKS)),
+        "bid_link": _link(anchors, origin),
+        "result_url": _link(_containing(card, "a", "href", *RESULT_LINKS), origin),
         "items_tooltip": item_anchors[0].attrs.get("data-content") if item_anchors else None,
         "items_anchor": _text(item_anchors),
         "items_line": _text(around("Items")),
@@ -147,7 +147,12 @@ def _panels(page: Element) -> list[tuple]:
     return tables
 
 
-_CARD = struct(**dict.fromkeys(_card_places(parse("")), TEXT))
+def cards_part(origin: str = PORTAL_ORIGIN) -> PagePart:
+    """The places of every card on a listing page, with links resolved against ``origin``."""
+    card = struct(**dict.fromkeys(_card_places(parse(""), origin), TEXT))
+    return PagePart("cards", ArrayType(card), lambda page: [_card_places(found, origin) for found in _cards(page)])
+
+
 _CONTROLS = struct(
     title=TEXT,
     current_page=TEXT,
@@ -158,7 +163,7 @@ _CONTROLS = struct(
     has_filters=FLAG,
 )
 
-CARDS = PagePart("cards", ArrayType(_CARD), lambda page: [_card_places(card) for card in _cards(page)])
+CARDS = cards_part()
 CONTROLS = PagePart("controls", _CONTROLS, _controls)
 ID_PLACES = PagePart("id_places", TEXTS, _id_places)
 LABELLED = PagePart("labelled", ArrayType(struct(label=TEXT, value=TEXT)), _labelled_values)

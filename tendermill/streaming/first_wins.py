@@ -55,7 +55,7 @@ def normalize_file_stream(files: Feed, output_dir: str) -> DataFrame:
     """Feed the three cleaned tables from delivered JSON files, and return a row for every stored record."""
     spark = files.spark
     tables = {
-        dataset: AppendTable(spark, output_dir, f"cleaned_{dataset.name}", struct(_FILE_POSITION, dataset.cleaned))
+        dataset: AppendTable(spark, output_dir, dataset.cleaned_name, struct(_FILE_POSITION, dataset.cleaned))
         for dataset in DATASETS
     }
     quarantine = AppendTable(spark, output_dir, "quarantined_records", _REJECTED)

@@ -15,18 +15,18 @@ from tests.made_up import START, bid_id, page, seller_table, synonyms
 
 ODD_TEXTS = (None, "", " ", "\u00a0", "N/A", "NA", "n/a", "null", "NaN", "#N/A", "\u200b", 'a "b", c\\', "x\ry")
 ODD_DATES = (
-    *(None, "", "N/A", "NA", "soon", "31-02-2025", "07/03/2025", "1-1-2025 13:00 PM", "2025-13-01T00:00:00"),
-    *("10-3-2024 2:30 AM", " 7-3-2025  12:05:09 am ", "2025-3-7T1:2:3", "2025-03-07T10:00:00.5+05:30"),
+    None, "", "N/A", "NA", "soon", "31-02-2025", "07/03/2025", "1-1-2025 13:00 PM", "2025-13-01T00:00:00",
+    "10-3-2024 2:30 AM", " 7-3-2025  12:05:09 am ", "2025-3-7T1:2:3", "2025-03-07T10:00:00.5+05:30",
 )
 ODD_NUMBERS = (
-    *(None, "", "N/A", "0", "-12.9", "1,200", " 7 ", "12 pcs", "5.", ".5", "1e3", "1e15", "nan", "１２", "1d"),
-    *("₹ 1,23,456.50", "Rs. 500", "Rs 500", "INR 75", "` 2.675", "1.005"),
+    None, "", "N/A", "0", "-12.9", "1,200", " 7 ", "12 pcs", "5.", ".5", "1e3", "1e15", "nan", "１２", "1d",
+    "₹ 1,23,456.50", "Rs. 500", "Rs 500", "INR 75", "` 2.675", "1.005",
 )
 ODD_JSON = ("12.50", "1e2", "-0", "0.0", "2", "true", "null", '["x", null]', '{"a": 1}', '" YES "', '"2"', '"\\u00e9"')
 PRICES = ("100", "100", "100.01", "150.5", "200", "200.01", "9000")
 VENDORS = (
     *(f"{stem} Traders" for stem in ("Alder", "Birch", "Cedar", "Damson", "Elder", "Fir", "Gorse", "Hazel")),
-    *("ALDER TRADERS", "Alder Trader", "Alder-Traders", "Élder Traders", "Short", "Shirt"),
+    "ALDER TRADERS", "Alder Trader", "Alder-Traders", "Élder Traders", "Short", "Shirt",
     *(f"Works number {number}" for number in range(30)),
 )
 ITEMS = ("Brass gasket", "brass  GASKET", "Ｌａｄｌｅ", "½ size easel", "N/A", "", *(f"part {n}" for n in range(25)))

@@ -13,8 +13,8 @@ REGULAR_ID = re.compile("TND/[0-9]{4}/[A-Z]/[0-9]+")
 CARDS = ("div.card", "div.bid_card", "div[class*=card]", "div.block_bid")
 PANELS = {"technical": "div[id=collapseTwo]", "financial": "div[id=collapseThree]"}
 FACTS = (
-    *("Bid Status", "Bid Validity", "Bid Start Date", "Bid End Date", "Bid Opening Date"),
-    *("Contract Duration", "Ministry", "Department", "Organisation", "Office"),
+    "Bid Status", "Bid Validity", "Bid Start Date", "Bid End Date", "Bid Opening Date",
+    "Contract Duration", "Ministry", "Department", "Organisation", "Office",
 )
 
 

@@ -76,11 +76,11 @@ def test_the_end_to_end_job_writes_every_stage_and_repeats_itself(spark, crawl_d
     out, runs = tmp_path / "out", []
     for _ in range(2):
         headlines = rows_of(stages.pages_to_reports(spark, crawl_dir, str(out), NOON))
-        runs.append((headlines, {folder.name: sorted(map(str, json_rows(folder))) for folder in out.glob("*/*.json")}))
+        runs.append((headlines, {folder.stem: sorted(map(str, json_rows(folder))) for folder in out.glob("*/*.json")}))
     assert runs[0] == runs[1]
     assert (headlines[0]["total_bids_analyzed"], headlines[0]["top_winner"]) == (4, "Acme")
-    assert {f"{name}.json" for name in (*REPORT_NAMES.values(), "bid_results", "data_quality_report")} < set(runs[0][1])
-    assert csv_rows(out / "cleaned" / "vendor_evaluations.csv")[0]["anomaly_single_vendor"] == "true"
+    assert {*REPORT_NAMES.values(), "cleaned_bid_results", "data_quality_report"} < set(runs[0][1])
+    assert csv_rows(out / "cleaned" / "cleaned_vendor_evaluations.csv")[0]["anomaly_single_vendor"] == "true"
 
 
 @pytest.fixture
@@ -109,9 +109,10 @@ def test_merged_records_follow_the_stored_ones_and_are_merged_once(spark, files_
 def test_cleaning_files_writes_tables_and_details_but_nothing_for_an_empty_table(spark, files_dir, tmp_path):
     out = tmp_path / "out"
     stages.normalize_raw_files(spark, files_dir, str(out), NOON)
-    assert sorted(row["bid_id"] for row in csv_rows(out / "bid_listings.csv")) == ["A", "B", "C"]
-    assert [(row["awarded_value"], row["office"]) for row in json_rows(out / "bid_results.json")] == [(1.5, None)]
-    assert not list(out.glob("vendor_evaluations.*"))
+    assert sorted(row["bid_id"] for row in csv_rows(out / "cleaned_bid_listings.csv")) == ["A", "B", "C"]
+    [result] = json_rows(out / "cleaned_bid_results.json")
+    assert (result["awarded_value"], result["office"]) == (1.5, None)
+    assert not list(out.glob("cleaned_vendor_evaluations.*"))
     assert [(row["record_no"], row["raw_text"]) for row in json_rows(out / "date_warnings.json")] == [(3, "soon")]
 
 
