@@ -66,7 +66,7 @@ def write_quality_report(
     outputs = {
         "data_quality_report": report,
         "date_warnings": warnings,
-        "inconsistent_winners": findings.where(F.col("metric") == quality.DISPUTED).drop("metric"),
+        "inconsistent_winners": findings.where(F.col("metric") == quality.DISPUTED).drop("metric", "count"),
     }
     writes = [partial(write_flat, rows, folder, name, "json") for name, rows in outputs.items()]
     run_together(report.sparkSession, writes)

@@ -63,11 +63,16 @@ def _forms_one_edit_apart(names: DataFrame) -> DataFrame:
     of the answer.
     """
     forms = names.where("seq = form_id AND form IS NOT NULL").select("form_id", "form")
-    places = forms.selectExpr("*", "explode(sequence(1, length(form))) AS place")
-    deletions = places.selectExpr("form_id AS a", "place", "xxhash64(overlay(form, '', place, 1)) AS rest")
-    replaced = lookup(deletions, deletions.withColumnRenamed("a", "b"), ["rest", "place"]).where("a < b")
-    inserted = lookup(deletions, forms.selectExpr("form_id AS b", "xxhash64(form) AS rest"), "rest")
-    pairs = stack([replaced, inserted]).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    # Place 0 deletes nothing and so stands for the whole form.
+    deletions = forms.selectExpr("*", "explode(sequence(0, length(form))) AS place").selectExpr(
+        "form_id", "place", "xxhash64(left(form, place - 1) || substr(form, place + 1))"
+    )
+    pairs = (
+        lookup(deletions.toDF("a", "place_a", "rest"), deletions.toDF("b", "place_b", "rest"), "rest")
+        .where("a < b AND (place_a = place_b OR least(place_a, place_b) = 0)")
+        .select("a", "b")
+        .distinct()
+    )
     for side in ("a", "b"):
         pairs = lookup(pairs, forms.toDF(side, f"form_{side}"), side)
     return pairs.where("levenshtein(form_a, form_b, 1) = 1").select("a", "b")

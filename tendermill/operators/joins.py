@@ -13,12 +13,12 @@ CATALOGUE_ROW_LIMIT = 10_000
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join rows, which may crowd on one key, to a table that has few rows per key.
 
-    Adaptive execution splits a crowded partition only if both sides come straight from a shuffle, and a
-    table that was just aggregated by the key does not. Leading the join key with its own hash gives both
-    sides that shuffle. It also lets the sort compare numbers instead of ids that all start alike.
+    Adaptive execution splits a crowded partition only if both sides come straight from a shuffle and nothing
+    afterwards counts on that shuffle. So the join key is led by a hash of the key and the table's column names, which
+    no neighbouring aggregation or join shares. It also lets the sort compare numbers instead of ids that start alike.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(F.lit(" ".join(table.columns)), *keys)
     joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
     return joined.drop("_hash")
 

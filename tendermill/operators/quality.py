@@ -84,15 +84,15 @@ def listings_without_results(listings: DataFrame, results: DataFrame) -> DataFra
 
 
 def integrity_findings(listings: DataFrame, results: DataFrame, evaluations: DataFrame) -> DataFrame:
-    """The rows of all three cross-checks, each with its ``metric`` and ``bid_id``."""
+    """What the three cross-checks find: their ``metric``, a ``bid_id`` and the ``count`` of rows concerned."""
     # Before any result has been crawled, a listing without one is nothing to report.
     has_results = results.agg(F.count("bid_id") > 0).scalar()
     checks = {
-        ORPHANED: orphan_evaluations(evaluations.select("bid_id"), results),
+        ORPHANED: orphan_evaluations(evaluations.groupBy("bid_id").count(), results),
         DISPUTED: inconsistent_winners(evaluations, results).select("bid_id", "vendor_name", "winner_name"),
         UNRESOLVED: listings_without_results(listings.select("bid_id"), results).where(has_results),
     }
-    return stack(rows.withColumn("metric", F.lit(metric)) for metric, rows in checks.items())
+    return stack(rows.withColumn("metric", F.lit(metric)) for metric, rows in checks.items()).fillna(1, ["count"])
 
 
 def integrity_section(findings: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def integrity_section(findings: DataFrame) -> DataFrame:
     ids = findings.select("metric", "bid_id").dropna().distinct()
     parts = [
         labels(findings.sparkSession, "metric", (ORPHANED, DISPUTED, UNRESOLVED)),
-        findings.groupBy("metric").count(),
+        findings.select("metric", "count"),
         ids.withColumn("place", place).where(F.col("place") <= SAMPLE_IDS),
     ]
     samples = F.sort_array(F.collect_list("bid_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tendermill.operators import collusion, markets
 from tendermill.operators.components import connected_components
 from tendermill.operators.dominance import dominance_scores
-from tendermill.operators.joins import with_group_totals
+from tendermill.operators.joins import lookup, with_group_totals
 from tendermill.operators.matching import match_results
 from tendermill.operators.ordered import max_of, medians, ordered, sum_of
 from tendermill.operators.pairs import frequent_pairs
@@ -27,7 +27,7 @@ def crowded_rows(spark, count):
     return spark.range(count).selectExpr("id", key, "pmod(hash(id), 1000) AS value")
 
 
-def test_group_totals_split_a_crowded_key_over_tasks(spark, configure):
+def test_each_of_two_joins_on_a_crowded_key_splits_it_over_tasks(spark, configure):
     configure(
         {
             "spark.sql.shuffle.partitions": 16,
@@ -37,7 +37,8 @@ def test_group_totals_split_a_crowded_key_over_tasks(spark, configure):
         }
     )
     totalled = with_group_totals(crowded_rows(spark, 30_000), ["key"], size=F.count("*"))
-    assert "skew=true" in executed_plan(totalled)
+    joined_again = lookup(totalled, spark.range(600).toDF("key"), "key")
+    assert executed_plan(joined_again).count("SortMergeJoin(skew=true)") == 2
     assert totalled.where("key = 0").first()["size"] == 15_000
 
 
