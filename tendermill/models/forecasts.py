@@ -23,14 +23,18 @@ _WINNER = ModelSpec("binomial", ("log_strength", "log_rival_strength", "log_fiel
 
 
 def listing_features(listings: DataFrame) -> DataFrame:
-    """Per listing with an end date: the words of its lead item, its buyer, its size and how long it is open."""
+    """Per listing with an end date: the words of its category, its buyer, its size and how long it is open.
+
+    The words of the first item count a second time as terms of their own, since that item leads the purchase.
+    """
     buyer = F.expr("array('ministry:' || ministry, 'department:' || department)")
-    lead_item = F.substring_index(F.coalesce("item_category", F.lit("")), ",", 1)
+    category = F.coalesce("item_category", F.lit(""))
+    lead_words = F.transform(words_of(F.substring_index(category, ",", 1)), lambda word: F.concat(F.lit("lead:"), word))
     # Spark's logarithm is null wherever it is undefined.
     log_quantity = F.log("quantity")
     log_days_open = F.log1p(days_between(F.col("start_date"), F.col("end_date")))
     features = named(
-        terms=F.concat(words_of(lead_item), F.array_compact(buyer)),
+        terms=F.concat(words_of(category), lead_words, F.array_compact(buyer)),
         log_quantity=F.zeroifnull(log_quantity),
         has_no_quantity=log_quantity.isNull().cast("double"),
         log_items=F.log1p("items_count"),
@@ -67,20 +71,20 @@ def win_chances(listings: DataFrame, evaluations: DataFrame, folder: str, cutoff
     A vendor's strength is its wins before the cutoff over the wins that drawing lots would have given it.
     A training row's own outcome is left out of that, or the model would learn to read the answer from it.
     """
-    entries = lookup(
-        evaluations.where("vendor_name IS NOT NULL"), listings.where("end_date IS NOT NULL").drop("seq"), "bid_id"
-    ).selectExpr("bid_id", "vendor_name", "end_date", "double(awarded_flag <=> true) AS label")
-    is_known = is_training(cutoff).cast("double")
-    history = materialize(
-        with_group_totals(entries, ["bid_id"], field=F.count("label")).withColumns(
-            {"known_win": is_known * F.col("label"), "due_win": is_known / F.col("field")}
-        )
+    entries = evaluations.where("vendor_name IS NOT NULL").selectExpr(
+        "bid_id", "vendor_name", "double(awarded_flag <=> true) AS label"
     )
+    fields = entries.groupBy("bid_id").agg(F.count("*").alias("field"))
+    bids = fields.join(listings.select("bid_id", "end_date").dropna(), "bid_id")
+    is_known = is_training(cutoff).cast("double")
+    shares = {"known_win": is_known * F.col("label"), "due_win": is_known / F.col("field")}
+    history = materialize(lookup(entries, bids, "bid_id").withColumns(shares))
     records = with_group_totals(history, ["vendor_name"], wins=F.sum("known_win"), due=F.sum("due_win"))
     strength = F.expr(f"(wins - known_win + {STRENGTH_PRIOR}) / (due - due_win + {STRENGTH_PRIOR})")
     rated = with_group_totals(records.withColumn("strength", strength), ["bid_id"], whole=F.sum("strength"))
     examples = rated.selectExpr(
         *entries.columns,
+        "end_date",
         "ln(strength) AS log_strength",
         "if(field = 1, 0D, ln((whole - strength) / (field - 1))) AS log_rival_strength",
         "if(field = 1, 0D, ln(field - 1)) AS log_field",

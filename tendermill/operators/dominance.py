@@ -11,11 +11,11 @@ from tendermill.workspace import materialize
 DAMPING = 0.85
 ITERATIONS = 20
 
-# A bid with more than this many winners and as many losers passes scores through a node of its own, so that
-# its links grow with the sum of the two instead of their product.
-DIRECT_LINK_LIMIT = 4
+# A bid that would need more links than this passes scores through a node of its own, if that saves any: its links
+# then grow with the sum of its winners and losers instead of their product.
+DIRECT_LINK_LIMIT = 10_000
 
-_HOPS_PER_CHECKPOINT = 5
+_HOPS_PER_CHECKPOINT = 10
 
 # Graph nodes are "vendor:NAME", "bid:ID" and this one, which holds the part of a score that every vendor gets.
 _BASE = "base"
@@ -24,7 +24,7 @@ _BASE = "base"
 def _contests(quotes: DataFrame, direct_link_limit: int) -> DataFrame:
     """The quotes of bids with both winners and losers; ``relay`` names the node of a crowded bid."""
     sides = with_group_totals(quotes, ["bid_id"], winners=F.count_if("won"), losers=F.count_if(~F.col("won")))
-    is_crowded = F.least("winners", "losers") > direct_link_limit
+    is_crowded = F.expr(f"double(winners) * losers > greatest({direct_link_limit}, winners + losers)")
     return sides.where("winners > 0 AND losers > 0").select(
         "bid_id",
         "won",

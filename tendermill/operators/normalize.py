@@ -39,8 +39,8 @@ def _without_marks(name: str) -> Column:
     return null_if_in(F.col(name), MISSING_MARKS)
 
 
-def _cleaned_column(dataset: Dataset, name: str) -> Column | str:
-    if name in _COUNTED_LISTS:
+def _cleaned_column(raw: DataFrame, dataset: Dataset, name: str) -> Column | str:
+    if name in _COUNTED_LISTS and name not in raw.columns:
         return list_length(F.col(_COUNTED_LISTS[name])).alias(name)
     if name in names_of_type(dataset.record, TEXT):
         return _read_text(name, dataset.cleaned[name].dataType)
@@ -50,9 +50,9 @@ def _cleaned_column(dataset: Dataset, name: str) -> Column | str:
 def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
     """The named columns of every raw row, cleaned; those that need no cleaning pass through."""
     if dataset is not LISTINGS or not set(_HIERARCHY) & set(columns):
-        return raw.select(*[_cleaned_column(dataset, name) for name in columns])
+        return raw.select(*[_cleaned_column(raw, dataset, name) for name in columns])
     sources = [name for name in columns if name not in _HIERARCHY] + ["department"]
-    unsplit = raw.select(*[_cleaned_column(dataset, name) for name in sources])
+    unsplit = raw.select(*[_cleaned_column(raw, dataset, name) for name in sources])
     return unsplit.withColumns(dict(zip(_HIERARCHY, split_hierarchy(F.col("department"))))).select(*columns)
 
 

@@ -119,13 +119,14 @@ def bid_prices(evaluations: DataFrame, **extra: Column) -> DataFrame:
     return with_price_measures(bids.agg(*named(**price_tallies(), **extra)))
 
 
-def bid_flags(evaluations: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS) -> DataFrame:
-    """One row per bid with its ``participant_count``, price measures, anomaly flags and ``flag_count``."""
+def bid_flags(evaluations: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS, **extra: Column) -> DataFrame:
+    """Like ``bid_prices``, with each bid's ``participant_count``, anomaly flags and ``flag_count`` as well."""
     measured = bid_prices(
         evaluations,
         participant_count=F.count("*"),
         distinct_prices=F.count_distinct(priced_quote()),
         has_winning_rank=has_winning_rank(),
+        **extra,
     )
     return with_flag_count(with_anomaly_flags(measured, limits))
 

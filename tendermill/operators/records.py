@@ -57,9 +57,14 @@ def objects(elements: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Data
 
 
 def raw_records(elements: DataFrame, dataset: Dataset) -> DataFrame:
-    """A dataset's objects with the columns of its raw table added; a value of the wrong shape is null."""
+    """A dataset's objects with the columns of its raw table added; a value of the wrong shape is null.
+
+    Every list also gets its ``_count``, so that cleaning, which wants no more, need not read the entries.
+    """
     columns = {name: _raw_column(dataset, name) for name in dataset.record.names}
-    return objects(elements, [dataset]).withColumns(columns)
+    lists = [field.name for field in dataset.record if isinstance(field.dataType, ArrayType)]
+    counts = {f"{name}_count": F.zeroifnull(F.json_array_length(_field(name, "array"))).cast("long") for name in lists}
+    return objects(elements, [dataset]).withColumns(columns | counts)
 
 
 def with_string_keys(records: DataFrame, dataset: Dataset) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.functions.numbers import percent, rounded_mean, total
-from tendermill.operators.pricing import DEFAULT_LIMITS, AnomalyLimits, priced_quote
+from tendermill.functions.numbers import percent, rounded_mean, rounded_ratio, total
+from tendermill.operators.pricing import DEFAULT_LIMITS, AnomalyLimits, bid_flags, priced_quote
 from tendermill.operators.ranking import highest_totals, most_frequent
 from tendermill.operators.shaping import named, side_by_side, stack
 from tendermill.schemas import ANOMALY_FLAGS, TEXT, names_of_type
@@ -116,10 +116,14 @@ def vendor_section(measured: DataFrame) -> DataFrame:
     return _section(leaders.where("value > 0"), as_metrics(measured.where("awarded_flag").agg(mean_award)))
 
 
+def _finalists() -> Column:
+    """Aggregate: the named vendors that reach a bid's price round, whatever they quote; null if no row does."""
+    return F.sum(F.when(F.col("financially_qualified"), F.isnotnull("vendor_name").cast("int")))
+
+
 def competition_figures(evaluations: DataFrame) -> DataFrame:
-    """One row on the number of named vendors that reach a bid's price round, whatever they quote."""
-    finalists = evaluations.where("financially_qualified AND bid_id IS NOT NULL")
-    per_bid = finalists.groupBy("bid_id").agg(F.count("vendor_name").alias("vendors"))
+    """One row with the mean, highest and lowest number of finalists per bid."""
+    per_bid = evaluations.where("bid_id IS NOT NULL").groupBy("bid_id").agg(_finalists().alias("vendors"))
     return per_bid.agg(
         rounded_mean(F.col("vendors")).alias("avg_competition_per_bid"),
         F.max("vendors").alias("max_competition_per_bid"),
@@ -207,7 +211,7 @@ def master_report(listings: DataFrame, results: DataFrame, measured: DataFrame)
     return report.select("section", "metric", "label", "rank", "value", "value_text")
 
 
-def dashboard(listings: DataFrame, evaluations: DataFrame, bids: DataFrame) -> DataFrame:
+def dashboard(listings: DataFrame, evaluations: DataFrame) -> DataFrame:
     """One row with the dashboard's totals, its risk level and four top-ten lists of labels."""
     vendor_lists = {"top_winners": "wins", "top_participants": "participations"}
     listing_lists = {"top_ministries": F.col("ministry"), "top_categories": category_label()}
@@ -223,30 +227,38 @@ def dashboard(listings: DataFrame, evaluations: DataFrame, bids: DataFrame) -> D
     return side_by_side(
         listings.groupBy("ministry").count().agg(total("count").alias("total_bids_analyzed")),
         evaluation_totals(evaluations).select(*totals),
-        anomaly_figures(bids).select("total_anomaly_flags", "anomaly_risk_level"),
+        anomaly_figures(bid_flags(evaluations)).select("total_anomaly_flags", "anomaly_risk_level"),
         leaders.agg(*[labels_of(metric) for metric in (*vendor_lists, *listing_lists)]),
     )
 
 
-def executive_findings(
-    listings: DataFrame, evaluations: DataFrame, measured: DataFrame, bids: DataFrame
-) -> DataFrame:
-    """Leading vendors and ministry, and verdicts; a missing figure takes the unfavourable verdict."""
-    vendor_lists = {"top_winner": "wins", "top_participant": "participations"}
-    vendors = highest_totals(vendor_totals(evaluations), "vendor_name", vendor_lists, TOP_FINDINGS)
-    ministry = most_frequent(listings, {"top_ministry": F.col("ministry")}, 1)
-    leaders = stack([vendors.where("value > 0"), ministry]).selectExpr(
-        "metric AS finding", "rank", "label AS subject", "double(value) AS value"
+def _verdicts(evaluations: DataFrame) -> DataFrame:
+    """Competition, pricing and risk, from one pass over the bids. A missing figure takes the unfavourable verdict."""
+    spread_by_rows = rounded_ratio(F.expr("sum(price_spread_pct * participant_count)"), F.sum("participant_count"))
+    bids = bid_flags(evaluations, finalists=_finalists())
+    figures = side_by_side(
+        anomaly_figures(bids, rivals=rounded_mean(F.col("finalists")), spread=F.zeroifnull(spread_by_rows)),
+        evaluations.agg(F.count(priced_quote()).alias("quotes")),
     )
 
     def judged(finding: str, value: Column, verdict: Column) -> Column:
         return F.struct(*named(finding=F.lit(finding), rank=F.lit(1), value=value.cast("double"), verdict=verdict))
 
-    rivals, spread = F.col("avg_competition_per_bid"), F.col("avg_price_spread_pct")
+    rivals, spread = F.col("rivals"), F.when(F.col("quotes") > 0, F.col("spread"))
     verdicts = F.array(
         judged("competition", rivals, F.when(rivals >= HEALTHY_COMPETITION, "healthy").otherwise("low")),
         judged("pricing", spread, F.when(spread < COMPETITIVE_SPREAD_PCT, "competitive").otherwise("abnormal")),
         judged("risk", F.col("total_anomaly_flags"), F.col("anomaly_risk_level")),
     )
-    figures = side_by_side(competition_figures(evaluations), pricing_figures(measured), anomaly_figures(bids))
-    return stack([leaders, figures.select(F.inline(verdicts))])
+    return figures.select(F.inline(verdicts))
+
+
+def executive_findings(listings: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """The leading vendors and ministry, and three verdicts on the market."""
+    vendor_lists = {"top_winner": "wins", "top_participant": "participations"}
+    vendors = highest_totals(vendor_totals(evaluations), "vendor_name", vendor_lists, TOP_FINDINGS)
+    ministry = most_frequent(listings, {"top_ministry": F.col("ministry")}, 1)
+    leaders = stack([vendors.where("value > 0"), ministry]).selectExpr(
+        "metric AS finding", "rank", "label AS subject", "double(value) AS value"
+    )
+    return stack([leaders, _verdicts(evaluations)])

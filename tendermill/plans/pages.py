@@ -108,7 +108,7 @@ def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audit_inputs(spark: SparkSession, data_dir: str, sample_length: int) -> tuple[DataFrame, DataFrame]:
     selectors = read_table(spark, data_dir, "page_selectors")
-    watched = {(selector.tag_name, selector.attr_name) for selector in catalogue_rows(selectors)}
+    watched = catalogue_rows(selectors.select("tag_name", "attr_name", "attr_value"))
     return parse_pages(spread(_pages(spark, data_dir)), attributes_part(watched, sample_length)), selectors
 
 

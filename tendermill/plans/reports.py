@@ -63,11 +63,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that feeds a dashboard: totals, risk level and four top-ten lists."""
     listings = curated(spark, data_dir, LISTINGS, "ministry", "item_category")
     evaluations = curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS, "awarded_flag")
-    return reports.dashboard(listings, evaluations, bid_flags(evaluations))
+    return reports.dashboard(listings, evaluations)
 
 
 def executive_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a briefing says: the leading vendors and ministry, and whether the market looks sound."""
     listings = curated(spark, data_dir, LISTINGS, "ministry")
     evaluations = curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS, "awarded_flag")
-    return reports.executive_findings(listings, evaluations, with_bid_prices(evaluations), bid_flags(evaluations))
+    return reports.executive_findings(listings, evaluations)

@@ -66,11 +66,10 @@ def normalize_raw_files(
     elements = materialize(json_elements(read_table(spark, data_dir, "export_files")))
 
     def raw_table(dataset: Dataset) -> RawTable:
-        rows = records.raw_records(elements, dataset).select(*records.POSITION, *dataset.record.names)
         malformed = elements.where(F.col("dataset") == dataset.name).where("kind != 'object'")
-        return RawTable(dataset, materialize(rows), records.POSITION, malformed)
+        return RawTable(dataset, records.raw_records(elements, dataset), records.POSITION, malformed)
 
-    raw = run_together(spark, [partial(raw_table, dataset) for dataset in DATASETS])
+    raw = [raw_table(dataset) for dataset in DATASETS]
     report = clean_tables(raw, output_dir or new_folder(spark, "cleaned"), generated_at)
     counts = {
         **{name: name for name in ("input_count", "malformed_rows", "duplicates_removed", "output_count")},

@@ -28,20 +28,27 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _number(spelling: bytes) -> int | float:
+    return int(spelling) if spelling.isdigit() else float(spelling)
+
+
+_NESTED = json.JSONEncoder(default=_number, check_circular=False)
+
+
 def _describe(value: object) -> tuple[str, str | bytes | None]:
     kind = _KINDS[type(value)]
     if kind == "string":
         # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-        return kind, value.encode(errors="replace")
+        return kind, value.encode("utf-8", "replace")
     if kind in ("array", "object"):
-        return kind, json.dumps(value, default=json.loads)
+        return kind, _NESTED.encode(value)
     return kind, str(value) if kind == "boolean" else value
 
 
 def _element(value: object) -> tuple:
     if not isinstance(value, dict):
         return *_describe(value), None
-    return "object", None, [(name.encode(errors="replace"), _describe(held)) for name, held in value.items()]
+    return "object", None, [(name.encode("utf-8", "replace"), _describe(held)) for name, held in value.items()]
 
 
 def _split(body: str | None) -> tuple[str, list[tuple]]:

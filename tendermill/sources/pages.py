@@ -4,7 +4,8 @@ Python only finds the places of a page, in each of the portal's known layouts. R
 what stands there is left to Spark, in ``operators.cards`` and ``operators.details``.
 """
 
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import urljoin
 
@@ -171,15 +172,18 @@ PANELS = PagePart("panels", ArrayType(struct(panel=TEXT, headers=TEXTS, rows=Arr
 DETAIL_PARTS = (ID_PLACES, LABELLED, PANELS)
 
 
-def attributes_part(watched: Collection[tuple[str, str]], sample_length: int = 0) -> PagePart:
-    """The values of the watched ``(tag, attribute)`` pairs on a page, with a sample of each element's text."""
+def attributes_part(watched: Iterable[tuple[str, str, str]], sample_length: int = 0) -> PagePart:
+    """The attributes on a page that fit a watched ``(tag, attribute, fragment)``, with a sample of their text."""
+    fragments = defaultdict(list)
+    for tag, attribute, fragment in watched:
+        fragments[tag, attribute].append(fragment)
 
     def read(page: Element) -> list[tuple]:
         return [
             (element.index, element.tag, name, value, element.text[:sample_length] if sample_length else "")
             for element in page.below()
             for name, value in element.attrs.items()
-            if (element.tag, name) in watched
+            if any(fragment in value for fragment in fragments.get((element.tag, name), ()))
         ]
 
     found = struct(element_no=INT, tag_name=TEXT, attr_name=TEXT, value=TEXT, sample=TEXT)

@@ -28,13 +28,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     batch touches, and the key is new if no earlier batch has stamped it. There is no watermark on purpose:
     a key that expired would be let in again.
     """
-    row = F.struct(*[name for name in stream.columns if name not in keys])
-    seen = (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min_by(row, "seq").alias("row"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return seen.where("is_new").select(*keys, "row.*").select(*stream.columns)
+    first_values = [F.min_by(name, "seq").alias(name) for name in stream.columns if name not in keys]
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(*first_values, is_new)
+    return seen.where("is_new").select(*stream.columns)
 
 
 def emit_bids_once(listings: Feed, output_dir: str) -> DataFrame:

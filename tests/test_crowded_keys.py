@@ -95,6 +95,13 @@ def test_dominance_passes_through_a_huge_bid_without_linking_everybody(quotes):
     assert (whole, vendors, most_beaten) == (pytest.approx(1), HUGE, HUGE // 2)
 
 
+def test_relaying_scores_through_bids_changes_nothing(spark):
+    entries = spark.range(400).selectExpr("string(id % 23) AS bid_id", "string(pmod(hash(id), 60)) AS vendor_name")
+    quotes = entries.distinct().withColumn("won", F.expr("hash(bid_id, vendor_name) % 5 = 0"))
+    direct, relayed = (dominance_scores(quotes, iterations=3, direct_link_limit=limit) for limit in (1000, 0))
+    assert_same_rows(relayed, rows_of(direct))
+
+
 def test_item_demand_counts_a_huge_list_without_pairing_it_up(spark):
     items = f"if(id = 0, sequence(1, {HUGE}), array(5, 6)) AS items"
     sets = spark.range(2).selectExpr("id AS set_id", "1L AS bids", items)
