@@ -17,24 +17,24 @@ from tendermill.workspace import materialize
 STRENGTH_PRIOR = 2.0
 
 _LISTING_NUMBERS = ("log_quantity", "has_no_quantity", "log_items", "log_days_open", "has_no_start")
-_PARTICIPATION = ModelSpec("binomial", _LISTING_NUMBERS, shrinkage=4.0, uses_terms=True)
-_AWARD_VALUE = ModelSpec("gaussian", _LISTING_NUMBERS, shrinkage=1.0, uses_terms=True)
+_PARTICIPATION = ModelSpec("binomial", _LISTING_NUMBERS, shrinkage=4.0, uses_text=True)
+_AWARD_VALUE = ModelSpec("gaussian", _LISTING_NUMBERS, shrinkage=1.0, uses_text=True)
 _WINNER = ModelSpec("binomial", ("log_strength", "log_rival_strength", "log_field", "is_alone"), shrinkage=1.0)
 
 
 def listing_features(listings: DataFrame) -> DataFrame:
-    """Per listing with an end date: the words of its category, its buyer, its size and how long it is open.
+    """Per listing with an end date: its size, how long it is open, and all ``words`` of its category.
 
-    The words of the first item count a second time as terms of their own, since that item leads the purchase.
+    Its ``terms`` are its buyer and the words of the item that leads the purchase.
     """
     buyer = F.expr("array('ministry:' || ministry, 'department:' || department)")
     category = F.coalesce("item_category", F.lit(""))
-    lead_words = F.transform(words_of(F.substring_index(category, ",", 1)), lambda word: F.concat(F.lit("lead:"), word))
     # Spark's logarithm is null wherever it is undefined.
     log_quantity = F.log("quantity")
     log_days_open = F.log1p(days_between(F.col("start_date"), F.col("end_date")))
     features = named(
-        terms=F.concat(words_of(category), lead_words, F.array_compact(buyer)),
+        words=words_of(category),
+        terms=F.concat(words_of(F.substring_index(category, ",", 1)), F.array_compact(buyer)),
         log_quantity=F.zeroifnull(log_quantity),
         has_no_quantity=log_quantity.isNull().cast("double"),
         log_items=F.log1p("items_count"),

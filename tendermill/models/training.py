@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.shaping import stack
+from tendermill.operators.shaping import named, stack
 from tendermill.sources.flat_files import write_flat
 from tendermill.workspace import materialize
 
@@ -24,8 +25,9 @@ _SCORE_PLACES = 6
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """How ``label`` is learned from numeric columns and, optionally, a list of ``terms``.
+    """How ``label`` is learned from numeric columns and, optionally, two lists of texts.
 
+    Each of the ``terms`` has an effect of its own; ``words`` count by their share, so a long text weighs no more.
     ``shrinkage`` is the weight of the evidence, in examples, that a feature has no effect. The vocabulary is
     kept small because the solver holds a square matrix of the features; in return it needs only a few passes.
     """
@@ -33,8 +35,9 @@ class ModelSpec:
     family: str
     numbers: Sequence[str]
     shrinkage: float
-    uses_terms: bool = False
+    uses_text: bool = False
     vocabulary_size: int = 1000
+    word_buckets: int = 128
 
 
 def is_training(cutoff: date) -> Column:
@@ -43,25 +46,35 @@ def is_training(cutoff: date) -> Column:
 
 
 def _encoders(examples: DataFrame, spec: ModelSpec) -> list[Transformer]:
-    if not spec.uses_terms:
+    if not spec.uses_text:
         return [VectorAssembler(inputCols=list(spec.numbers), outputCol="features")]
     # Spark's own vocabulary fit breaks ties at its size limit by chance.
     counted = examples.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counted.orderBy(F.desc("count"), "term").take(spec.vocabulary_size)]
+    vocabulary = [row.term for row in counted.orderBy(F.desc("count"), "term").take(spec.vocabulary_size)] or [""]
     return [
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="term_vector", binary=True),
-        VectorAssembler(inputCols=[*spec.numbers, "term_vector"], outputCol="features"),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=spec.word_buckets),
+        Normalizer(inputCol="word_counts", outputCol="word_shares", p=1.0),
+        VectorAssembler(inputCols=[*spec.numbers, "term_vector", "word_shares"], outputCol="features"),
     ]
 
 
-def _fit(training: DataFrame, spec: ModelSpec) -> PipelineModel:
-    # Two faint, featureless examples keep the fit defined when the history is empty or all of one kind.
-    neutral = training.sparkSession.range(0, 2, numPartitions=1).selectExpr(
-        "double(id) AS label", "0.001D AS weight", "array('') AS terms", *[f"0D AS {name}" for name in spec.numbers]
+def _with_prior(vectors: DataFrame) -> DataFrame:
+    """Weighted examples, with a faint one of each label that has a trace of every feature.
+
+    They keep the equations solvable when the history is empty, all of one kind, or constant in some feature.
+    """
+    size = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+    faint = F.lit(0.001)
+    prior = vectors.sparkSession.range(0, 2, numPartitions=1).select(
+        *named(label=F.col("id").cast("double"), weight=faint, features=array_to_vector(F.array_repeat(faint, size)))
     )
-    examples = stack([training.withColumn("weight", F.lit(1.0)), neutral])
-    encoders = _encoders(examples, spec)
-    vectors = PipelineModel(encoders).transform(examples).select("label", "weight", "features").persist()
+    return stack([vectors.selectExpr("label", "1D AS weight", "features"), prior])
+
+
+def _fit(training: DataFrame, spec: ModelSpec) -> PipelineModel:
+    encoders = _encoders(training, spec)
+    vectors = _with_prior(PipelineModel(encoders).transform(training)).persist()
     try:
         penalty = spec.shrinkage / vectors.count()
         regression = GeneralizedLinearRegression(family=spec.family, weightCol="weight", regParam=penalty, tol=0.01)
@@ -93,7 +106,7 @@ def train_and_score(examples: DataFrame, spec: ModelSpec, folder: str, cutoff: d
     training, model_path = examples.where(is_training(cutoff)), f"{folder}/model"
     _fit(training, spec).write().overwrite().save(model_path)
     predicted = PipelineModel.load(model_path).transform(examples.where(~is_training(cutoff)))
-    kept = [name for name in examples.columns if name not in (*spec.numbers, "terms")]
+    kept = [name for name in examples.columns if name not in (*spec.numbers, "terms", "words")]
     scored = materialize(predicted.select(*kept, F.round("prediction", _SCORE_PLACES).alias("prediction")))
     write_flat(_quality(scored, training, spec), folder, "quality", "json")
     return scored

@@ -7,8 +7,8 @@ from tendermill.functions.numbers import percent, rounded_mean
 from tendermill.operators.components import connected_components
 from tendermill.operators.joins import lookup, with_group_totals
 from tendermill.operators.ordered import with_run_numbers
-from tendermill.operators.pairs import both_ways, frequent_pairs
-from tendermill.operators.shaping import named
+from tendermill.operators.pairs import both_ways, frequent_pairs, twin_classes
+from tendermill.operators.shaping import named, stack
 from tendermill.workspace import materialize
 
 MIN_SHARED_BIDS = 3
@@ -46,14 +46,24 @@ def co_bidders(quotes: DataFrame, min_shared: int = MIN_SHARED_BIDS) -> DataFram
 
 def price_rings(quotes: DataFrame, min_bids: int = MIN_EQUAL_PRICE_BIDS) -> DataFrame:
     """Vendors that repeatedly quote the same price as a partner, with the ring that such ties form."""
-    memberships = quotes.selectExpr("struct(bid_id, quoted_price) AS group", "vendor_name AS member")
-    partners = materialize(frequent_pairs(memberships, min_bids))
-    rings = connected_components(partners.selectExpr("member_a AS a", "member_b AS b"))
-    partner_counts = both_ways(partners).groupBy("member").count().toDF("node", "partner_count")
-    described = with_group_totals(rings, ["component"], ring_id=F.min("node"), ring_size=F.count("*"))
-    return described.join(partner_counts, "node").selectExpr(
-        "node AS vendor_name", "ring_id", "ring_size", "partner_count"
+    prices = quotes.selectExpr("struct(bid_id, quoted_price) AS group", "vendor_name AS member")
+    ties = materialize(lookup(prices, prices.groupBy("group").count().where("count > 1"), "group", "left_semi"))
+    vendors = materialize(twin_classes(ties).where(F.col("groups") >= min_bids))
+    leaders = vendors.where("member = leader").select("member", "twins")
+
+    # Twins are each other's partners, which is noted as a link from their leader to itself.
+    pairs = both_ways(frequent_pairs(lookup(ties, leaders, "member", "left_semi"), min_bids))
+    links = materialize(stack([pairs, leaders.where("twins > 1").selectExpr("member", "member AS partner")]))
+    partner_counts = (
+        lookup(links, leaders.withColumnRenamed("member", "partner"), "partner")
+        .groupBy("member")
+        .agg(F.expr("sum(twins - int(member = partner)) AS partner_count"))
     )
+    rings = connected_components(links.selectExpr("member AS a", "partner AS b")).withColumnRenamed("node", "member")
+    classes = materialize(rings.join(leaders, "member").join(partner_counts, "member"))
+    described = with_group_totals(classes, ["component"], ring_id=F.min("member"), ring_size=F.sum("twins"))
+    in_rings = lookup(vendors.selectExpr("member AS vendor_name", "leader AS member"), described, "member")
+    return in_rings.select("vendor_name", "ring_id", "ring_size", "partner_count")
 
 
 def _defeats(quotes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What is bought, at what price and against how much competition."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
@@ -8,7 +8,7 @@ from tendermill.functions.text import clean_text
 from tendermill.operators.dedup import first_per_key
 from tendermill.operators.joins import lookup
 from tendermill.operators.ordered import medians
-from tendermill.operators.pairs import both_ways, frequent_pairs
+from tendermill.operators.pairs import both_ways, frequent_pairs, twin_classes
 from tendermill.operators.pricing import bid_pricing, is_priced
 from tendermill.operators.reports import category_label
 from tendermill.operators.shaping import named, stack
@@ -73,28 +73,36 @@ def item_sets(raw_listings: DataFrame) -> DataFrame:
     return sets.groupBy("items").agg(*named(set_id=F.min("seq"), bids=F.count("*")))
 
 
+def _best_companion() -> Column:
+    """Aggregate: the ``partner`` with most bids ``together``, ties going to the smallest."""
+    return F.min(F.when(F.isnotnull("partner"), F.struct(F.negative("together"), "partner", "together"))).alias("best")
+
+
 def item_demand(sets: DataFrame) -> DataFrame:
     """Per item: its bids, those for it alone, and the item most often bought with it.
 
-    Only items that share two or more distinct sets need counting. Among those that share just one with an
-    item, none can beat that set's first other item, so a long list never has to be paired up in full.
+    That companion is a twin, which is in exactly the same sets; or it shares two or more distinct sets with the item;
+    or it shares one, and then cannot beat that set's first other item. So no long list is paired up in full.
     """
     entries = materialize(
         sets.selectExpr(
             "set_id", "bids", "get(items, 0) AS first", "get(items, 1) AS second", "explode(items) AS member"
         ).selectExpr("set_id AS group", "member", "bids", "if(member = first, second, first) AS partner")
     )
-    recurring = frequent_pairs(entries.drop("partner"), 2, {"together": lambda a, b: a["bids"]})
-    candidates = stack([entries.withColumn("together", F.col("bids")), both_ways(recurring)])
-    preference = F.when(F.isnotnull("partner"), F.struct(F.negative("together"), "partner", "together"))
-    return (
-        candidates.groupBy(F.col("member").alias("item_name"))
-        .agg(
-            F.sum("bids").alias("bid_count"),
-            total(F.when(F.isnull("partner"), F.col("bids"))).alias("sole_item_bids"),
-            F.min(preference).alias("best"),
-        )
-        .selectExpr(
-            "* EXCEPT (best)", "best.partner AS top_companion", "zeroifnull(best.together) AS companion_bids"
-        )
-    )
+    items = materialize(twin_classes(entries, together=F.sum("bids")))
+    twins = items.where("member != leader").selectExpr("member AS member_a", "leader AS member_b", "together")
+
+    of_leaders = lookup(entries.drop("partner"), items.where("member = leader"), "member", "left_semi")
+    recurring = both_ways(frequent_pairs(of_leaders, 2, {"together": lambda a, b: a["bids"]}))
+    per_class = recurring.groupBy(F.col("member").alias("leader")).agg(_best_companion())
+    candidates = [
+        both_ways(twins),
+        lookup(items, per_class, "leader").select("member", "best.partner", "best.together"),
+        entries.withColumn("together", F.col("bids")),
+    ]
+    demand = stack(candidates).groupBy(F.col("member").alias("item_name"))
+    return demand.agg(
+        F.sum("bids").alias("bid_count"),
+        total(F.when(F.isnull("partner"), F.col("bids"))).alias("sole_item_bids"),
+        _best_companion(),
+    ).selectExpr("* EXCEPT (best)", "best.partner AS top_companion", "zeroifnull(best.together) AS companion_bids")

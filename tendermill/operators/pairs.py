@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.shaping import named
 from tendermill.workspace import materialize
 
 # Up to this size, pairing a group's members is cheaper than looking the group up afterwards.
@@ -94,6 +95,17 @@ def frequent_pairs(
     return probed.groupBy("member_a", "member_b").agg(*completed).where(F.col("shared") >= min_shared)
 
 
+def twin_classes(memberships: DataFrame, **totals: Column) -> DataFrame:
+    """Per member: its number of ``groups``, any ``totals``, and the class of members with exactly the same groups.
+
+    A class has ``twins`` members, of which the smallest is its ``leader``. Pairing only leaders keeps a crowd that
+    moves through several groups together from being paired up. Sets of groups are compared by a 128-bit digest.
+    """
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)])
+    members = materialize(memberships.groupBy("member").agg(*named(digest=digest, groups=F.count("*"), **totals)))
+    return with_group_totals(members, ["digest"], leader=F.min("member"), twins=F.count("*")).drop("digest")
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair from both ends, as ``member`` and ``partner``, with its other columns."""
     ends = "stack(2, member_a, member_b, member_b, member_a) AS (member, partner)"

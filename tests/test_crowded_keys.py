@@ -102,11 +102,17 @@ def test_relaying_scores_through_bids_changes_nothing(spark):
     assert_same_rows(relayed, rows_of(direct))
 
 
-def test_item_demand_counts_a_huge_list_without_pairing_it_up(spark):
-    items = f"if(id = 0, sequence(1, {HUGE}), array(5, 6)) AS items"
-    sets = spark.range(2).selectExpr("id AS set_id", "1L AS bids", items)
+def test_a_huge_crowd_that_ties_twice_forms_a_ring_without_being_paired_up(quotes):
+    twice = quotes.union(quotes.where("bid_id = 'big'").withColumn("bid_id", F.lit("bigger")))
+    rings = collusion.price_rings(twice).groupBy("ring_id", "ring_size", "partner_count").count()
+    assert [tuple(row) for row in rings.collect()] == [("0", HUGE, HUGE - 1, HUGE)]
+
+
+def test_item_demand_counts_huge_overlapping_lists_without_pairing_them_up(spark):
+    items = f"array(sequence(1, {HUGE}), sequence(2, {HUGE}), array(5, 6))[id] AS items"
+    sets = spark.range(3).selectExpr("id AS set_id", "1L AS bids", items)
     companions = markets.item_demand(sets).groupBy("top_companion", "companion_bids").count()
-    assert sorted(map(tuple, companions.collect())) == [(1, 1, HUGE - 3), (2, 1, 1), (5, 2, 1), (6, 2, 1)]
+    assert sorted(map(tuple, companions.collect())) == [(2, 1, 1), (2, 2, HUGE - 4), (3, 2, 1), (5, 3, 1), (6, 3, 1)]
 
 
 def test_a_busy_vendor_with_very_many_addresses_multiplies_nothing(spark):

@@ -69,6 +69,12 @@ def test_award_estimates_halve_the_error_of_the_median(spark, stored_dir, tmp_pa
     assert reported_quality(tmp_path)["mean_absolute_error"] == pytest.approx(error)
 
 
+def test_scores_do_not_depend_on_partitioning(spark, awkward_dir, configure):
+    scores = rows_of(learning.low_participation_model(spark, awkward_dir))
+    configure({"spark.sql.shuffle.partitions": 5})
+    assert_same_rows(learning.low_participation_model(spark, awkward_dir), scores)
+
+
 def test_win_chances_do_not_depend_on_the_outcomes_they_foretell(spark, tmp_path):
     listings = spark.range(60).selectExpr(
         "string(id) AS bid_id", "timestamp_ntz'2025-01-01' + id * INTERVAL 1 DAY AS end_date"
