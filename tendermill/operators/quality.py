@@ -12,7 +12,7 @@ from tendermill.operators.dedup import first_per_key
 from tendermill.operators.joins import lookup
 from tendermill.operators.normalize import clean, kept_columns
 from tendermill.operators.shaping import labels, named, side_by_side, stack
-from tendermill.schemas import Dataset
+from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, Dataset
 
 ORPHANED = "orphan_vendor_evaluations"
 DISPUTED = "inconsistent_awarded_vendors"
@@ -139,6 +139,18 @@ def dataset_section(
     return rows.where("label = '' OR value > 0")
 
 
+def counts_by_dataset(report: DataFrame) -> DataFrame:
+    """A quality report as one row per dataset, in which each cross-check counts against the table it questions."""
+    questioned = {UNRESOLVED: LISTINGS.name, DISPUTED: RESULTS.name, ORPHANED: EVALUATIONS.name}
+    cells = report.selectExpr(
+        "if(section = 'integrity', metric, section) AS dataset",
+        "if(section = 'integrity', 'integrity_findings', metric) AS metric",
+        "value",
+    ).replace({**questioned, "normalization_warnings": "date_warnings"})
+    counts = ["input_count", "malformed_rows", "duplicates_removed", "output_count"]
+    return cells.groupBy("dataset").pivot("metric", [*counts, "date_warnings", "integrity_findings"]).sum("value")
+
+
 def conflicting_repeats(cleaned: DataFrame) -> DataFrame:
     """Vendor entries that came again with another price, rank or award, with their first and last copy."""
     keyed = cleaned.where("bid_id IS NOT NULL AND vendor_name IS NOT NULL")

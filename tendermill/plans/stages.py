@@ -13,26 +13,11 @@ from tendermill.operators import quality, records
 from tendermill.operators.normalize import normalize
 from tendermill.operators.reports import mean_spread
 from tendermill.operators.shaping import side_by_side, with_doubles
-from tendermill.schemas import (
-    DATASETS,
-    EVALUATIONS,
-    EXTRACTED_DATASETS,
-    LISTINGS,
-    MEASURED_EVALUATIONS,
-    RESULTS,
-    Dataset,
-)
+from tendermill.schemas import DATASETS, EVALUATIONS, EXTRACTED_DATASETS, MEASURED_EVALUATIONS, Dataset
 from tendermill.sources.json_files import json_elements
 from tendermill.sources.tables import read_table, read_table_if_present
 from tendermill.workspace import materialize, new_folder, run_together
 
-# The dataset against which each integrity check counts its findings.
-_FINDING_OWNERS = {
-    quality.UNRESOLVED: LISTINGS.name,
-    quality.DISPUTED: RESULTS.name,
-    quality.ORPHANED: EVALUATIONS.name,
-}
-
 
 def _copy_of_stored_tables(spark: SparkSession, data_dir: str, output_dir: str | None) -> RawStore:
     store = RawStore(spark, output_dir or new_folder(spark, "raw"))
@@ -40,23 +25,24 @@ def _copy_of_stored_tables(spark: SparkSession, data_dir: str, output_dir: str |
     return store
 
 
-def _ingest_all_pages(store: RawStore, data_dir: str) -> int:
-    batch_id = store.next_batch()
-    pages, synonyms = (read_table(store.spark, data_dir, name) for name in ("portal_pages", "header_synonyms"))
-    ingest_pages(store, batch_id, pages, synonyms)
-    return batch_id
+def _crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "portal_pages"), read_table(spark, data_dir, "header_synonyms")
 
 
 def ingest_captured_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow a copy of the three raw tables by the new bids on the captured pages; return what was added."""
+    pages, synonyms = _crawl(spark, data_dir)
     store = _copy_of_stored_tables(spark, data_dir, output_dir)
-    return store.page_records([_ingest_all_pages(store, data_dir)])
+    batch_id = store.next_batch()
+    ingest_pages(store, batch_id, pages, synonyms)
+    return store.page_records([batch_id])
 
 
 def append_new_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow a copy of the three raw tables by the new records of the JSON files; return each record's fate."""
+    files = read_table(spark, data_dir, "export_files")
     store = _copy_of_stored_tables(spark, data_dir, output_dir)
-    return merge_files(store, store.next_batch(), read_table(spark, data_dir, "export_files"))
+    return merge_files(store, store.next_batch(), files)
 
 
 def normalize_raw_files(
@@ -70,18 +56,7 @@ def normalize_raw_files(
         return RawTable(dataset, records.raw_records(elements, dataset), records.POSITION, malformed)
 
     raw = [raw_table(dataset) for dataset in DATASETS]
-    report = clean_tables(raw, output_dir or new_folder(spark, "cleaned"), generated_at)
-    counts = {
-        **{name: name for name in ("input_count", "malformed_rows", "duplicates_removed", "output_count")},
-        "normalization_warnings": "date_warnings",
-        "integrity": "integrity_findings",
-    }
-    by_dataset = report.selectExpr(
-        "if(section = 'integrity', metric, section) AS dataset",
-        "if(section = 'integrity', section, metric) AS metric",
-        "value",
-    ).replace(_FINDING_OWNERS, subset=["dataset"])
-    return by_dataset.groupBy("dataset").pivot("metric", list(counts)).sum("value").withColumnsRenamed(counts)
+    return quality.counts_by_dataset(clean_tables(raw, output_dir or new_folder(spark, "cleaned"), generated_at))
 
 
 def publish_reports(
@@ -99,34 +74,36 @@ def publish_reports(
     return publish(*inputs, f"{folder}/reports", generated_at).drop("rank")
 
 
+def _headlines(report: DataFrame, quality_report: DataFrame, measured: DataFrame) -> DataFrame:
+    def counts(*metrics: str) -> list[str]:
+        return [f"bigint(max(value) FILTER (WHERE metric = '{metric}')) AS {metric}" for metric in metrics]
+
+    return side_by_side(
+        report.selectExpr(
+            *counts("total_bids_analyzed", "total_results_available", "total_vendor_evaluation_rows"),
+            *counts("total_unique_vendors", "total_awarded_contracts"),
+        ),
+        quality_report.selectExpr(*counts(quality.ORPHANED)),
+        measured.agg(mean_spread()),
+        report.selectExpr(
+            *counts("total_anomaly_flags"),
+            "max(value_text) FILTER (WHERE metric = 'anomaly_risk_level') AS anomaly_risk_level",
+            "max(label) FILTER (WHERE metric = 'top_winning_vendors' AND rank = 1) AS top_winner",
+        ),
+    )
+
+
 def pages_to_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, generated_at: datetime | None = None
 ) -> DataFrame:
     """Ingest, clean and publish in turn, each stage from the last one's files; return the headline figures."""
     folder = output_dir or new_folder(spark, "run")
     store = RawStore(spark, f"{folder}/raw")
-    _ingest_all_pages(store, data_dir)
+    ingest_pages(store, store.next_batch(), *_crawl(spark, data_dir))
 
     raw = [RawTable(dataset, store.tables[dataset.name].read()) for dataset in EXTRACTED_DATASETS]
     quality_report = clean_tables(raw, f"{folder}/cleaned", generated_at)
 
     listings, results, measured = load_report_inputs(spark, f"{folder}/cleaned", MEASURED_EVALUATIONS)
     report = publish(listings, results, measured, f"{folder}/reports", generated_at)
-
-    def figures(*metrics: str) -> list[str]:
-        return [f"bigint(max(value) FILTER (WHERE metric = '{metric}')) AS {metric}" for metric in metrics]
-
-    headlines = side_by_side(
-        report.selectExpr(
-            *figures("total_bids_analyzed", "total_results_available", "total_vendor_evaluation_rows"),
-            *figures("total_unique_vendors", "total_awarded_contracts"),
-        ),
-        quality_report.selectExpr(*figures(quality.ORPHANED)),
-        measured.agg(mean_spread()),
-        report.selectExpr(
-            *figures("total_anomaly_flags"),
-            "max(value_text) FILTER (WHERE metric = 'anomaly_risk_level') AS anomaly_risk_level",
-            "max(label) FILTER (WHERE metric = 'top_winning_vendors' AND rank = 1) AS top_winner",
-        ),
-    )
-    return with_doubles(headlines)
+    return with_doubles(_headlines(report, quality_report, measured))

@@ -4,6 +4,7 @@ Every batch owns one folder. It reads only the folders of earlier batches and re
 running it again changes nothing. Readers pass over a folder that has no success marker yet.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,9 @@ from tendermill.schemas import FLAG, LONG, struct
 from tendermill.sources import folders
 from tendermill.sources.tables import read_parquet, table_path
 
-BATCHES_PER_SNAPSHOT = 10
+logger = logging.getLogger(__name__)
 
-_PREFIX = "batch="
+BATCHES_PER_SNAPSHOT = 10
 
 
 class AppendTable:
@@ -29,12 +30,11 @@ class AppendTable:
         self.spark, self.path, self.schema = spark, table_path(folder, name), schema
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch_id}"
+        return f"{self.path}/batch={batch_id}"
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in order, optionally only those before a given one."""
-        names = folders.list_names(self.spark, self.path)
-        found = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        found = folders.numbered(self.spark, self.path, "batch")
         if found and not folders.exists(self.spark, f"{self._folder(found[-1])}/_SUCCESS"):
             found.pop()
         return [batch_id for batch_id in found if before is None or batch_id < before]
@@ -49,6 +49,9 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows in place of whatever an earlier attempt left, and return them as stored."""
+        if any(finished > batch_id for finished in self.batch_ids()):
+            raise ValueError(f"{self.path} is past batch {batch_id}; it belongs to another job or a lost checkpoint")
+        logger.info("writing %s", self._folder(batch_id))
         writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_id), mode="overwrite")
         return self.read_batches([batch_id])

@@ -1,11 +1,15 @@
 """UTF-8 CSV and JSON Lines for outside tools, written so that they read back unchanged."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tendermill.sources import folders
 from tendermill.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 FORMATS = ("csv", "json")
 
 _ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
@@ -25,8 +29,10 @@ def flat_path(folder: str, name: str, file_format: str) -> str:
 
 def write_flat(rows: DataFrame, folder: str, name: str, file_format: str) -> None:
     """Write rows as CSV with a header or as JSON with null fields kept, replacing the last version."""
+    path = flat_path(folder, name, file_format)
+    logger.info("writing %s", path)
     writer = rows.write.options(timestampNTZFormat=_ISO_SECONDS, **_WRITE_OPTIONS[file_format])
-    writer.save(flat_path(folder, name, file_format), format=file_format, mode="overwrite")
+    writer.save(path, format=file_format, mode="overwrite")
 
 
 def write_flat_unless_empty(rows: DataFrame, folder: str, name: str, file_format: str) -> None:

@@ -14,12 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if the folder is missing."""
+def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers of the subfolders called ``name=NUMBER``, in order; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    parts = [entry.getPath().getName().partition("=") for entry in entries]
+    return sorted(int(number) for prefix, _, number in parts if prefix == name)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

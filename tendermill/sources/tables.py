@@ -1,5 +1,6 @@
 """Parquet tables, read with their declared schemas."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tendermill.operators.shaping import conform
 from tendermill.schemas import TABLES
 from tendermill.sources import folders
 
+logger = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder of tables; it may be one file or a folder of files."""
@@ -37,6 +40,7 @@ def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> Data
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as the table ``name``, replacing its last version, and return the stored table."""
     path = table_path(folder, name)
+    logger.info("writing %s", path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return read_parquet(rows.sparkSession, rows.schema, path)
@@ -44,6 +48,7 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
 
 def replace_partitions(rows: DataFrame, schema: StructType, path: str, partition_by: str) -> None:
     """Replace those partitions of a stored table for which there are rows, and leave the others untouched."""
+    logger.info("updating %s", path)
     writer = conform(rows, schema).hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 

@@ -18,14 +18,13 @@ SCAN_TASKS_PER_BATCH = 10_000
 
 def _stage(table: DataFrame, folder: str, batches: int) -> Feed:
     """Cut a table along its first column into deliveries of similar size, once and without a shuffle."""
-    # A scan task writes at most one file per delivery, so the stream never cuts a delivery in two.
-    feed = Feed(table.sparkSession, f"{folder}/feed", table.schema, files_per_batch=max(scan_tasks(table), 1))
+    # A delivery bounds its batch. Its files are in no order, so the stream must not cut it again.
+    feed = Feed(table.sparkSession, f"{folder}/feed", table.schema, files_per_batch=None)
     if not folders.exists(feed.spark, feed.folder):
         order = table.columns[0]
         cuts = table.approxQuantile(order, [number / batches for number in range(1, batches)], 0.1 / batches)
         delivery = sum(((F.col(order) > math.floor(cut)).cast("int") for cut in cuts), F.lit(0))
-        writer = table.withColumn("delivery", delivery).write.option("maxRecordsPerFile", 0)
-        writer.parquet(folder, mode="overwrite", partitionBy="delivery")
+        table.withColumn("delivery", delivery).write.parquet(folder, mode="overwrite", partitionBy="delivery")
         folders.make_folder(feed.spark, feed.folder)
     return feed
 
@@ -40,10 +39,12 @@ def replay(job: Callable[..., DataFrame], tables: Sequence[DataFrame], output_di
     batches = max(MIN_BATCHES, math.ceil(sum(map(scan_tasks, tables)) / SCAN_TASKS_PER_BATCH))
     staged = [f"{output_dir}/_replay/{number}" for number in range(len(tables))]
     feeds = run_together(spark, [partial(_stage, table, folder, batches) for table, folder in zip(tables, staged)])
-    for delivery in range(batches):
+
+    places = [*staged, *[feed.folder for feed in feeds]]
+    deliveries = {number for place in places for number in folders.numbered(spark, place, "delivery")}
+    for name in [f"delivery={number}" for number in sorted(deliveries) or [0]]:
         for folder, feed in zip(staged, feeds):
-            waiting = f"{folder}/delivery={delivery}"
-            if folders.exists(spark, waiting):
-                folders.move(spark, waiting, f"{feed.folder}/{delivery}")
+            if folders.exists(spark, f"{folder}/{name}"):
+                folders.move(spark, f"{folder}/{name}", f"{feed.folder}/{name}")
         result = job(*feeds, output_dir=output_dir)
     return result

@@ -22,11 +22,13 @@ class Feed:
     spark: SparkSession
     folder: str
     schema: StructType
-    files_per_batch: int = 1000
+    files_per_batch: int | None = 1000
 
     def stream(self) -> DataFrame:
-        """The rows of all files, present and future, in bounded batches."""
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        """The rows of all files, present and future, at most ``files_per_batch`` at a time."""
+        reader = self.spark.readStream.schema(self.schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tendermill import cli
 from tendermill.jobs.publishing import NO_DATA_NOTE, REPORT_NAMES, check_report
@@ -72,6 +73,12 @@ def test_ingest_survives_a_stop_and_later_completes_a_bid(spark, crawl_dir, tmp_
     ]
 
 
+def test_a_mistyped_input_folder_does_not_start_an_empty_store(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stages.ingest_captured_pages(spark, str(tmp_path / "typo"), str(tmp_path / "out"))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_the_end_to_end_job_writes_every_stage_and_repeats_itself(spark, crawl_dir, tmp_path):
     out, runs = tmp_path / "out", []
     for _ in range(2):

@@ -8,13 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tendermill.operators.joins import catalogue_rows
 from tendermill.operators.shaping import conform
 from tendermill.schemas import LONG, MONEY, TEXT, TIME, struct
 from tendermill.sources.batches import AppendTable, KeyedTable
 from tendermill.sources.flat_files import FORMATS, read_flat, write_flat, write_flat_unless_empty
 from tendermill.sources.handovers import read_handed_over_files
 from tendermill.sources.json_files import json_elements
-from tendermill.sources.tables import catalogue_rows
 from tendermill.workspace import new_folder, run_together, shared_folder
 from tests.made_up import frame
 
@@ -68,6 +68,13 @@ def test_a_half_written_batch_is_invisible_and_its_replay_replaces_it(spark, tmp
     assert contents(table.read(before=1)) == [("a", 1)]
 
 
+def test_a_job_that_lost_its_checkpoint_cannot_overwrite_history(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "log", PAIR)
+    table.write(1, pairs(spark, a=1))
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.write(0, pairs(spark, b=2))
+
+
 def test_a_keyed_table_follows_changes_and_removals_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "state", PAIR, "key", batches_per_snapshot=2)
     expected = {}
