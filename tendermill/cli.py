@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from tendermill.plans import TOPICS, all_plans, plans_of
@@ -28,11 +28,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_plans() -> None:
+def _plan_list() -> Iterator[str]:
     for topic in TOPICS:
-        print(topic)
+        yield topic
         for name, plan in plans_of(topic).items():
-            print(f"  {name}: {inspect.getdoc(plan).splitlines()[0]}")
+            yield f"  {name}: {inspect.getdoc(plan).splitlines()[0]}"
 
 
 def _run_plan(arguments: argparse.Namespace) -> None:
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tendermill").setLevel(logging.INFO)
     if arguments.command == "list":
-        _list_plans()
+        print("\n".join(_plan_list()))
     elif arguments.command == "run":
         _run_plan(arguments)
     else:
