@@ -93,6 +93,8 @@ def dominance_scores(
     links = materialize(_links(contests, vendors, vendor_count, damping))
     has_relays = not contests.where("relay IS NOT NULL").isEmpty()
     hops = [links, materialize(_relay_links(contests, links))] if has_relays else [links]
+    # Spark infers this filter for all hops but the last. Given to all, it lets them share one shuffle of the links.
+    hops = [hop.where("target IS NOT NULL") for hop in hops]
 
     # All scores start equal, so in the first hop only the base has anything to send.
     state = links.where(F.col("node") == _BASE).selectExpr("target AS node", f"weight / {vendor_count} AS value")

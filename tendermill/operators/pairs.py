@@ -35,6 +35,7 @@ def _entries(memberships: DataFrame, min_shared: int, small_group: int) -> DataF
     entry = F.struct(*[name for name in memberships.columns if name != "group"]).alias("entry")
     ranked = materialize(lookup(memberships.select("group", "member", entry), groups.where("size > 1"), "group"))
 
+    # The limit on the row number is applied before the shuffle, so a busy member sends k rows per task.
     place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("rank")))
     is_large = F.col("size") > small_group
     members = (

@@ -97,6 +97,7 @@ def integrity_findings(listings: DataFrame, results: DataFrame, evaluations: Dat
 
 def integrity_section(findings: DataFrame) -> DataFrame:
     """A report row per cross-check: the number of its findings and their smallest bid ids."""
+    # The limit on the row number is applied before the shuffle, so each task sends only its smallest ids.
     place = F.row_number().over(Window.partitionBy("metric").orderBy("bid_id"))
     ids = findings.select("metric", "bid_id").dropna().distinct()
     parts = [

@@ -94,6 +94,38 @@ def test_a_detail_page_counts_batches_after_its_card_even_across_a_half_written_
     assert shown(spark.read.parquet(str(tmp_path / "quarantine.parquet")), "page_id") == [(3,)]
 
 
+def test_later_files_add_only_new_keys_and_a_replay_doubles_nothing(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, "export_files")
+
+    def listings_file(file_id, body):
+        return {"file_id": file_id, "dataset": "bid_listings", "file_format": "json", "body": body}
+
+    first_wins.normalize_file_stream(inbox.deliver(listings_file(1, '[{"bid_id": "A"}]')), str(tmp_path))
+    inbox.deliver(listings_file(2, '[{"bid_id": " A "}, null, {"bid_id": "B"}]'), listings_file(3, None))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(AppendTable, "write", failing_write("cleaned_bid_listings", batch_id=1, completes=True))
+        first_wins.normalize_file_stream(inbox.feed, str(tmp_path))
+    stored = first_wins.normalize_file_stream(inbox.feed, str(tmp_path))
+    assert shown(stored, "file_id", "bid_id") == [(1, "A"), (2, "B")]
+    rejected = spark.read.parquet(str(tmp_path / "quarantined_records.parquet"))
+    assert shown(rejected, "file_id", "reason") == [(2, "not_object"), (3, "missing")]
+
+
+def test_a_result_that_arrives_late_revises_its_listings_match(spark, tmp_path):
+    listings, results = Inbox(spark, tmp_path, "bid_listings"), Inbox(spark, tmp_path, "bid_results")
+
+    def seen(seq, **delay):
+        return {"seq": seq, "bid_id": "B", "scraped_at": START + timedelta(**delay)}
+
+    def after(*rows):
+        matches = bids.track_result_matches(listings.feed, results.deliver(*rows), str(tmp_path))
+        return shown(matches, "match_count", "result_seq", "wait_seconds")
+
+    listings.deliver(seen(1))
+    assert after(seen(1, days=90), seen(2, hours=24, microseconds=1)) == [(0, None, None)]
+    assert after(seen(3, hours=24), seen(4, hours=-1)) == [(2, 4, -3600)]
+
+
 def test_an_old_or_repeated_version_never_replaces_a_newer_one(spark, tmp_path):
     inbox, out = Inbox(spark, tmp_path, "bid_listings"), str(tmp_path / "out")
     newer = {"seq": 1, "bid_id": "B", "scraped_at": START, "quantity": "2"}
