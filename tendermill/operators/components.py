@@ -18,14 +18,10 @@ from tendermill.schemas import LONG, struct
 from tendermill.workspace import materialize
 
 
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Per partition, each node with the ``centre`` of its local component: the node with the lowest draw."""
+def _local_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """Per stretch of edges, each node with the ``centre`` of its local component: the node with the lowest draw."""
 
-    def merge_into_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = list(batches)
-        if not held:
-            return
-        part = pd.concat(held)
+    def stars_of(part: pd.DataFrame) -> pd.DataFrame:
         draws = np.concatenate([part["draw_a"], part["draw_b"]])
         by_draw = np.argsort(draws)
         codes = np.empty_like(by_draw)
@@ -39,18 +35,31 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
             while (centre != centre[centre]).any():
                 centre = centre[centre]
-        yield pd.DataFrame({"node": nodes, "centre": nodes[centre], "draw": node_draws[centre]})
+        return pd.DataFrame({"node": nodes, "centre": nodes[centre], "draw": node_draws[centre]})
+
+    def merge_into_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield stars_of(pd.concat(held))
+                held = []
+        if held:
+            yield stars_of(pd.concat(held))
 
     draws = {f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     node_type = edges.schema["a"].dataType
     return edges.withColumns(draws).mapInPandas(merge_into_stars, struct(node=node_type, centre=node_type, draw=LONG))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For every end of the non-null edges ``a, b``: ``node`` and ``component``, one of the nodes it reaches."""
+def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
+    """For every end of the non-null edges ``a, b``: ``node`` and ``component``, one of the nodes it reaches.
+
+    A task holds about ``edges_at_once`` edges in memory, however large its partition is.
+    """
     levels = []
     for seed in count():
-        stars = materialize(_local_stars(edges.select("a", "b").distinct().hint("rebalance", "a"), seed))
+        stars = materialize(_local_stars(edges.select("a", "b").distinct().hint("rebalance", "a"), seed, edges_at_once))
         homes = stars.groupBy("node").agg(F.min(F.struct("draw", "centre"))["centre"].alias("component"))
         levels.append(homes)
         ties = lookup(stars, homes, "node").where("centre != component")

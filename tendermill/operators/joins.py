@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tendermill.operators.shaping import named
 
 CATALOGUE_ROW_LIMIT = 10_000
+BROADCAST_KEY_LIMIT = 250_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,3 +48,8 @@ def broadcast_catalogue(catalogue: DataFrame) -> DataFrame:
     """A settings table marked for broadcast, once its size has been checked."""
     catalogue_rows(catalogue)
     return F.broadcast(catalogue)
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """A stored table of fixed-width keys, marked for broadcast if it is short; a longer one is joined by shuffle."""
+    return F.broadcast(keys) if keys.count() <= limit else keys
