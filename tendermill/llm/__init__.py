@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Document operators take a DataFrame with ``doc_id`` and ``text``; any other columns may be present. A null text counts as
-an empty one, and an empty table gives an empty result. Operators that add columns replace those of the same name.
+Document operators take a DataFrame with ``doc_id`` and ``text``; any other columns may be present. A null text counts
+as an empty one, and an empty table gives an empty result. Operators that add columns replace those of the same name.
 """
 
 from tendermill.sources.documents import ship_with_tasks

@@ -20,15 +20,19 @@ def readable_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def document_key(docs: DataFrame) -> Column:
-    """A 128-bit key that is never null and that two rows share only if they agree in ``doc_id`` and ``text``."""
-    return F.struct(F.xxhash64(docs["doc_id"]).alias("id_hash"), F.xxhash64(docs["text"]).alias("text_hash"))
+def document_key() -> Column:
+    """The column ``key``: 128 bits, never null, that two rows share only if they agree in ``doc_id`` and ``text``."""
+    return F.struct(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def keyed_records(docs: DataFrame) -> DataFrame:
+    """Each row's ``key``, and the row as the struct ``record``, inside which no column's name can clash."""
+    return docs.select(document_key(), F.struct("*").alias("record"))
 
 
 def filter_by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The documents whose key is (``semi``) or is not (``anti``) in the column ``key`` of a stored table."""
-    keys = broadcast_if_few(listed.select("key"))
-    return docs.join(keys, document_key(docs) == keys["key"], how)
+    """The documents whose key is (``semi``) or is not (``anti``) in a stored table."""
+    return keyed_records(docs).join(broadcast_if_few(listed.select("key")), "key", how).select("record.*")
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -39,13 +43,16 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
-def map_texts(start_task: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
-    """One value per ``text``. Each task calls ``start_task`` once for the function that it applies to its slices."""
+def map_texts(
+    start_task: Callable[[], Callable[..., pa.Array]], result_type: str, text: str = "text", *others: str
+) -> Column:
+    """One value per text. A task calls ``start_task`` once, for the function to apply to slices of the columns."""
 
-    def map_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def map_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = start_task()
-        for texts in batches:
-            for part in slices(texts):
-                yield function(texts[part])
+        for batch in batches:
+            columns = batch if others else (batch,)
+            for part in slices(columns[0]):
+                yield function(*(column[part] for column in columns))
 
-    return F.arrow_udf(map_slices, result_type)(readable_text())
+    return F.arrow_udf(map_slices, result_type)(readable_text(text), *others)

@@ -54,7 +54,8 @@ def _minimize(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Accelerated projected gradient descent over the weights, the first threshold and the gaps to the later ones."""
     size = len(weights)
-    curvature = np.concatenate([np.bincount(features.columns, features.values**2 * shares[features.rows], size), np.ones(len(cuts))])
+    squares = np.bincount(features.columns, features.values**2 * shares[features.rows], size)
+    curvature = np.concatenate([squares, np.ones(len(cuts))])
     floor = np.concatenate([np.zeros(size), [-np.inf], np.full(len(cuts) - 1, 1e-3)])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -95,7 +96,7 @@ def fit_ordinal(
     active, scores = np.zeros(0, np.intp), np.zeros(len(grades))
     while len(cuts):
         by_score = _loss(scores, cuts, grades, shares)[1]
-        slopes = sum((block.transposed_times(by_score, column_count) for block in blocks), np.full(column_count, penalty))
+        slopes = penalty + sum(block.transposed_times(by_score, column_count) for block in blocks)
         wanted = np.setdiff1d(np.flatnonzero(slopes < -0.01 * penalty), active)
         if not len(wanted):
             break

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.llm.corpus import map_texts
@@ -158,11 +158,14 @@ class _Format(NamedTuple):
 
 def _number(value: str, lead: str = "") -> re.Pattern:
     """A pattern for a value that is not just a part of a longer word or number; a time of day may follow it."""
-    return re.compile(rf"(?=[\d+(])(?<![^\W_])(?<!\d[./-]){lead}(?P<value>{value})(?:(?=T\d\d)|(?![^\W_]|[./-]\d))", re.A)
+    before, after = r"(?=[\d+(])(?<![^\W_])(?<!\d[./-])", r"(?:(?=T\d\d)|(?![^\W_]|[./-]\d))"
+    return re.compile(f"{before}{lead}(?P<value>{value}){after}", re.A)
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _ASSIGNED = r"""(?i:token|passw(?:or)?d|secret|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
+_IBAN = r"\b(?P<country>[A-Z]{2})(?P<value>\d\d(?: ?[A-Z\d]{4}){2,7} ?[A-Z\d]{1,4})\b"
+_IP_ADDRESS = r"(?=\d)(?<![^\W_])(?<!\d\.)(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?![^\W_]|\.\d)"
 _KEY_PREFIX = r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|[sr]k_live_)"
 
 # In order of precedence, where matches overlap.
@@ -170,10 +173,10 @@ _FORMATS = (
     _Format("secret", re.compile(rf"{_ASSIGNED}(?=[\w/+-]{{0,511}}\d)(?P<value>[\w/+-]{{8,512}})", re.A), _secret),
     _Format("secret", re.compile(rf"{_KEY_PREFIX}(?P<value>[\w-]{{16,512}})", re.A), _secret),
     _Format("email", re.compile(r"(?<!\w)(?P<value>\w[\w.%+-]{0,63}+)@(?P<host>(?:[\w-]{1,63}\.){1,9}\w{2,})"), _email),
-    _Format("iban", re.compile(r"\b(?P<country>[A-Z]{2})(?P<value>\d\d(?: ?[A-Z\d]{4}){2,7} ?[A-Z\d]{1,4})\b", re.A), _iban),
+    _Format("iban", re.compile(_IBAN, re.A), _iban),
     _Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     _Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
-    _Format("ip", re.compile(r"(?=\d)(?<![^\W_])(?<!\d\.)(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?![^\W_]|\.\d)", re.A), _ip),
+    _Format("ip", re.compile(_IP_ADDRESS, re.A), _ip),
     _Format("date", _number(rf"{_YEAR}(?P<mark>[/-]){_MONTH}(?P=mark){_DAY}"), _date),
     _Format("date", _number(rf"{_MONTH}(?P<either_order>/){_DAY}/{_YEAR}"), _date),
     _Format("date", _number(rf"{_DAY}(?P<either_order>[.-]){_MONTH}(?P=either_order){_YEAR}"), _date),
@@ -200,7 +203,7 @@ def _rewrite(cycle: KeyedCycle, text: str) -> dict | None:
     return {"text": "".join(parts) + text[copied:], **counts} if edits else None
 
 
-def _move_values(docs: DataFrame, key: bytes, step: int) -> DataFrame:
+def _moved(key: bytes, step: int) -> dict[str, Column]:
     if not key:
         raise ValueError("pseudonyms need a key")
     cycle = KeyedCycle(key, step)
@@ -214,7 +217,12 @@ def _move_values(docs: DataFrame, key: bytes, step: int) -> DataFrame:
 
     found = map_texts(lambda: rewrite_all, ", ".join(["text string", *(f"{kind} long" for kind in KINDS)]))
     counts = F.struct(*(F.zeroifnull(found[kind]).alias(kind) for kind in KINDS))
-    return docs.withColumns({"text": F.coalesce(found["text"], "text"), "replaced": counts})
+    return {"text": F.coalesce(found["text"], "text"), "replaced": counts}
+
+
+def pseudonymized_text(key: bytes) -> Column:
+    """Just the text that ``pseudonymize`` gives."""
+    return _moved(key, 1)["text"]
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
@@ -228,9 +236,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     Rows are treated one by one and in full, so null ids and repeated rows pass through. A text without such values,
     also a null or empty one, is returned as it is, with counts of 0.
     """
-    return _move_values(docs, key, 1)
+    return docs.withColumns(_moved(key, 1))
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Undo ``pseudonymize`` with the same key. A date returns as the same day, but maybe padded or shortened anew."""
-    return _move_values(docs, key, -1)
+    return docs.withColumns(_moved(key, -1))

@@ -30,7 +30,7 @@ from tendermill.operators.joins import lookup
 from tendermill.workspace import stage
 
 SYMBOLS = b"#*$%&|<>"
-SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Bengali", "Thai", "Hangul", "Hiragana", "Han")
+SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Thai Hangul Hiragana Han".split()
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
@@ -101,7 +101,8 @@ def _text_measures(vocabularies: Sequence[Vocabulary]) -> Column:
 
         return measure
 
-    return map_texts(start_task, ", ".join([f"{name} long" for name in COUNTS] + [f"{name} double" for name in MEASURES]))
+    fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in MEASURES]
+    return map_texts(start_task, ", ".join(fields))
 
 
 def _main_script() -> Column:
@@ -110,7 +111,9 @@ def _main_script() -> Column:
     return F.greatest(*counted, F.struct(F.lit(0.5), F.lit("Other")))["col2"]
 
 
-def measure_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()) -> DataFrame:
+def measure_quality(
+    docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Per row: ``doc_id``, ``language``, the base counts with ``base_failed``, and the three fertility measures.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words in windows of
@@ -158,7 +161,9 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     return judged.select(*measured.columns, "outside_bands", kept.alias("kept"))
 
 
-def judge_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Measure all documents, fit the bands on them and apply those; ``measure_quality`` tells what odd rows give."""
     measured = stage(measure_quality(docs, vocabularies, rules), "quality-measures")
     return apply_bands(measured, stage(fit_bands(measured, rules), "quality-bands"))

@@ -5,8 +5,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.llm import packing, pseudonyms, quality, sharding, token_counts, toxicity
+from tendermill.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    quotations,
+    sharding,
+    substrings,
+    token_counts,
+    toxicity,
+)
 from tendermill.llm.vocabularies import MULTILINGUAL_BPE, PIECE_BPE, WORD_BPE, read_vocabulary
+from tendermill.llm.words import WHITESPACE
 from tendermill.operators.shaping import named
 from tendermill.sources.tables import spread, table_path
 from tendermill.workspace import new_folder
@@ -17,6 +29,7 @@ TOKEN_LIMIT = 2048
 SHARDS = 24
 SHUFFLE_SEED = 1
 RECORD_HEADER_BYTES = 8
+REPEAT_WORDS = 35
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 
@@ -78,6 +91,18 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select("doc_id", *digest, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses with all passages that occur twice, and a digest of the words that stay."""
+    cleaned = substrings.remove_repeated_passages(_documents(spark, data_dir), REPEAT_WORDS)
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{WHITESPACE}]{{2,}}|[\\x09-\\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether a benchmark item has leaked into it, and which one most fully."""
+    return decontamination.contamination(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark"))
+
+
 def toxicity_severities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity and whether it is toxic, by a model fitted on the labelled ones."""
     docs = _documents(spark, data_dir)
@@ -96,3 +121,14 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rewritten = pseudonyms.pseudonymize(_documents(spark, data_dir), pseudonym_key(spark))
     counts = {f"n_{kind}": F.col("replaced")[kind] for kind in pseudonyms.KINDS}
     return rewritten.select("doc_id", "text", *named(n_replaced=sum(counts.values()), **counts))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a chat transcript in reply order, without the passages that its messages quote."""
+    return quotations.format_conversations(quotations.thread_messages(read_input(spark, data_dir, "conversations")))
+
+
+def word_pair_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by the word pairs that texts have in common."""
+    rules = near_duplicates.LinkRules(shingle_words=2)
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), rules)

@@ -1,7 +1,7 @@
 """A seeded random order of a corpus, cut into shards, by a two-pass external shuffle in built-in functions only.
 
-The first pass scatters the rows into buckets by a seeded hash. The second loads one bucket per task and permutes it with
-Spark's ``shuffle``, a Fisher-Yates shuffle. The buckets in turn are then a uniformly random order of the whole.
+The first pass scatters the rows into buckets by a seeded hash. The second loads one bucket per task and permutes it
+with Spark's ``shuffle``, a Fisher-Yates shuffle. The buckets in turn are then a uniformly random order of the whole.
 """
 
 import math

@@ -176,7 +176,7 @@ class _PrefixCounter:
                 yield count
 
     def _read_on(self, reading: _Reading, normalized: str) -> tuple[int, _Reading]:
-        """The count after some more text, and a reading whose tail is no longer than later text can still split anew."""
+        """The count after some more text, and a reading whose tail is just what later text may still split anew."""
         count, rows, tail = reading.finished, reading.rows, reading.tail + normalized
         reading = _Reading(count, rows, tail[:-1] if tail.endswith("  ") else tail)
         for start, stop in self._spans(tail):

@@ -42,7 +42,8 @@ def _term_features(terms: Words) -> Lists:
         stems = pc.utf8_slice_codeunits(terms.spellings, 0, length).dictionary_encode()
         hashes.append(Words(stems.dictionary, terms.codes).spelling_hashes(seed=length)[stems.indices.to_numpy()])
     present = lengths[:, None] >= (0, *STEM_LENGTHS)
-    return Lists.of_lengths((np.stack(hashes, axis=1)[present] >> 64 - FEATURE_BITS).astype(np.int32), present.sum(axis=1))
+    features = np.stack(hashes, axis=1)[present] >> 64 - FEATURE_BITS
+    return Lists.of_lengths(features.astype(np.int32), present.sum(axis=1))
 
 
 def _feature_values(terms: Words, term_features: Lists) -> SparseRows:
@@ -122,7 +123,7 @@ def _prediction(model: ToxicityModel) -> Column:
 
 
 def with_severity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
-    """Add ``expected_severity``, the median ``predicted_grade``, and ``toxic`` for a severity of ``toxic_from`` or more.
+    """Add ``expected_severity``, the median ``predicted_grade``, and ``toxic`` from a severity of ``toxic_from``.
 
     Rows are scored one by one on their whole text, so null ids and repeated rows pass through. A null or empty text
     gets the lowest severity that the model gives.

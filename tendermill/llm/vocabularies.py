@@ -27,7 +27,7 @@ _STRINGS_AT_ONCE = 512
 
 
 def byte_symbols() -> list[str]:
-    """The characters that spell bytes 0 to 255 in a byte-level vocabulary: printable ones themselves, others from 256."""
+    """How a byte-level vocabulary spells bytes 0 to 255: printable ones as themselves, the others from U+0100 on."""
     stand_ins = iter(range(256, 512))
     return [chr(byte if byte != 0x20 and chr(byte).isprintable() else next(stand_ins)) for byte in range(256)]
 
@@ -107,9 +107,10 @@ class _RankEncoder(Encoder):
 
     def __init__(self, content: bytes) -> None:
         super().__init__()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        self._ranks = ranks
-        self._encoding = tiktoken.Encoding("ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def encode(self, strings: list[str]) -> list[list[int]]:
         return [self._encoding.encode_ordinary(string) for string in strings]
