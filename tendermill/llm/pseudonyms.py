@@ -191,9 +191,12 @@ def _rewrite(cycle: KeyedCycle, text: str) -> dict | None:
     """The text with its values replaced, and how many there were of each kind; None if it has none."""
     taken, edits, counts = bytearray(len(text)), [], Counter()
     for kind, pattern, replace in _FORMATS:
-        for found in pattern.finditer(text):
+        searched = 0
+        while found := pattern.search(text, searched):
+            # A valid value may begin inside a match that is not.
+            searched = found.start() + 1
             if 1 not in taken[found.start() : found.end()] and (pseudonym := replace(cycle, found)):
-                taken[found.start() : found.end()] = b"\1" * len(found[0])
+                taken[found.start() : found.end()], searched = b"\1" * len(found[0]), found.end()
                 edits.append((*found.span("value"), pseudonym))
                 counts[kind] += 1
     parts, copied = [], 0

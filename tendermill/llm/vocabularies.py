@@ -2,7 +2,6 @@
 
 import base64
 import os
-from collections.abc import Callable
 from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
