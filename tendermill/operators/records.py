@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tendermill.functions.numbers import parse_amount, total
+from tendermill.functions.numbers import list_length, parse_amount, total
 from tendermill.functions.text import parse_flag
 from tendermill.operators.joins import lookup
 from tendermill.operators.shaping import named, stack
-from tendermill.schemas import DATASETS, FLAG, MONEY, TEXT, TEXTS, Dataset, struct
+from tendermill.schemas import DATASETS, FLAG, MONEY, TEXTS, Dataset
 from tendermill.workspace import materialize
 
 POSITION = ("file_id", "record_no")
@@ -24,14 +24,19 @@ def _field(name: str, *kinds: str) -> Column:
     return F.expr(f"CASE WHEN fields['{name}'].kind IN ({wanted}) THEN fields['{name}'].text END")
 
 
-def _typed_list(text: Column, element: StructType) -> Column:
-    """Entries are read one by one, so that a stray value spoils neither the list nor its length."""
-    as_texts = struct(**dict.fromkeys(element.names, TEXT))
-    entries = F.transform(F.from_json(text, TEXTS), lambda entry: F.from_json(entry, as_texts))
-    return F.transform(
-        entries,
-        lambda entry: F.struct(*[entry[part.name].try_cast(part.dataType).alias(part.name) for part in element]),
-    )
+def _entries(name: str) -> Column:
+    """The entries of a record's field; null unless it is an array."""
+    return F.col("fields")[name]["entries"]
+
+
+def _typed_list(entries: Column, element: StructType) -> Column:
+    """Entries are read one by one, so that a stray value, which gives null, spoils neither the list nor its length."""
+
+    def typed(fields: Column) -> Column:
+        parts = [fields[part.name].try_cast(part.dataType).alias(part.name) for part in element]
+        return F.when(fields.isNotNull(), F.struct(*parts))
+
+    return F.transform(entries["fields"], typed)
 
 
 @cache
@@ -45,9 +50,9 @@ def _raw_column(dataset: Dataset, name: str) -> Column:
     if kind == FLAG:
         return F.coalesce(_field(name, "number").rlike(r"\A[^eE]*[1-9]"), parse_flag(scalar))
     if kind == TEXTS:
-        return F.from_json(_field(name, "array"), kind)
+        return _entries(name)["text"]
     if isinstance(kind, ArrayType):
-        return _typed_list(_field(name, "array"), kind.elementType)
+        return _typed_list(_entries(name), kind.elementType)
     return scalar
 
 
@@ -63,7 +68,7 @@ def raw_records(elements: DataFrame, dataset: Dataset) -> DataFrame:
     """
     columns = {name: _raw_column(dataset, name) for name in dataset.record.names}
     lists = [field.name for field in dataset.record if isinstance(field.dataType, ArrayType)]
-    counts = {f"{name}_count": F.zeroifnull(F.json_array_length(_field(name, "array"))).cast("long") for name in lists}
+    counts = {f"{name}_count": list_length(_entries(name)) for name in lists}
     return objects(elements, [dataset]).withColumns(columns | counts)
 
 

@@ -35,9 +35,21 @@ def write_flat(rows: DataFrame, folder: str, name: str, file_format: str) -> Non
     writer.save(path, format=file_format, mode="overwrite")
 
 
+def write_empty_flat(spark: SparkSession, folder: str, name: str, file_format: str) -> None:
+    """Write a table without rows: no files at all, but if there is a last version, it is replaced like any other."""
+    path = flat_path(folder, name, file_format)
+    if folders.exists(spark, path):
+        # Only a partitioned write gives no part file for no rows.
+        writer = spark.range(0).selectExpr("id", "id AS part").write.option("partitionOverwriteMode", "static")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.save(path, format=file_format, mode="overwrite", partitionBy="part")
+
+
 def write_flat_unless_empty(rows: DataFrame, folder: str, name: str, file_format: str) -> None:
-    """Like ``write_flat``, but an empty table is written only to replace the rows of an earlier version."""
-    if folders.exists(rows.sparkSession, flat_path(folder, name, file_format)) or not rows.isEmpty():
+    """Like ``write_flat``, but an empty table gives no files. The rows are computed once more to find that out."""
+    if rows.isEmpty():
+        write_empty_flat(rows.sparkSession, folder, name, file_format)
+    else:
         write_flat(rows, folder, name, file_format)
 
 

@@ -5,10 +5,11 @@ names and ignore text after the first value. All typing happens in Spark, in ``o
 """
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType
 
 from tendermill.schemas import INT, LONG, TEXT, TIME, struct
 from tendermill.sources.documents import read_documents, ship_with_tasks
@@ -20,44 +21,90 @@ ship_with_tasks(__name__)
 _KINDS = {type(None): "null", str: "string", bytes: "number", bool: "boolean", list: "array", dict: "object"}
 
 _FILE = struct(file_id=LONG, dataset=TEXT, written_at=TIME)
-_VALUE = struct(kind=TEXT, text=TEXT)
-_ELEMENT = struct(_FILE, struct(file_state=TEXT, record_no=INT), _VALUE, fields=MapType(TEXT, _VALUE))
+_ENTRY = struct(text=TEXT, fields=MapType(TEXT, TEXT))
+_VALUE = struct(kind=TEXT, text=TEXT, entries=ArrayType(_ENTRY))
+_ELEMENT = struct(_FILE, file_state=TEXT, record_no=INT, kind=TEXT, text=TEXT, fields=MapType(TEXT, _VALUE))
+
+# Python's parser recurses, so deeper nesting than it can follow is parsed this many levels at a time.
+_LEVELS_AT_ONCE = 100
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _number(spelling: bytes) -> int | float:
-    return int(spelling) if spelling.isdigit() else float(spelling)
+def _parse(text: str) -> object:
+    return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+
+
+def _with_deep_values_quoted(body: str) -> str:
+    """The body with each value below ``_LEVELS_AT_ONCE`` levels as a list of its source, once that proves valid."""
+    depth, copied, layers = 0, 0, [(0, [])]
+    for token in _STRING_OR_BRACKET.finditer(body):
+        opens, closes = token[0] in "[{", token[0] in "]}"
+        depth -= closes
+        if opens and depth > 0 and depth % _LEVELS_AT_ONCE == 0:
+            layers[-1][1].append(body[copied : token.start()])
+            layers.append((copied := token.start(), []))
+        elif closes and depth > 0 and depth % _LEVELS_AT_ONCE == 0:
+            start, parts = layers.pop()
+            _parse("".join(parts) + body[copied : token.end()])
+            copied = token.end()
+            layers[-1][1].append("[]" if len(layers) > 1 else json.dumps([body[start:copied]]))
+        depth += opens
+    if depth:
+        raise ValueError("brackets do not pair up")
+    return "".join(layers[0][1]) + body[copied:]
+
+
+def _source(value: object) -> str:
+    """A value as JSON again, with its numbers as they were spelled."""
+    if isinstance(value, str):
+        return json.encoder.encode_basestring_ascii(value)
+    if isinstance(value, list):
+        return f"[{', '.join([_source(held) for held in value])}]"
+    if isinstance(value, dict):
+        return "{" + ", ".join([f"{_source(name)}: {_source(held)}" for name, held in value.items()]) + "}"
+    return value.decode() if isinstance(value, bytes) else json.dumps(value)
+
+
+def _text(value: object) -> str | bytes | None:
+    if isinstance(value, str):
+        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+        return value.encode("utf-8", "replace")
+    if isinstance(value, (list, dict)):
+        return _source(value)
+    return str(value) if isinstance(value, bool) else value
 
 
-_NESTED = json.JSONEncoder(default=_number, check_circular=False)
+def _fields(value: object, describe: Callable[[object], object]) -> list[tuple] | None:
+    return [(_text(name), describe(held)) for name, held in value.items()] if isinstance(value, dict) else None
 
 
-def _describe(value: object) -> tuple[str, str | bytes | None]:
-    kind = _KINDS[type(value)]
-    if kind == "string":
-        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-        return kind, value.encode("utf-8", "replace")
-    if kind in ("array", "object"):
-        return kind, _NESTED.encode(value)
-    return kind, str(value) if kind == "boolean" else value
+def _field(value: object) -> tuple:
+    entries = [(_text(held), _fields(held, _text)) for held in value] if isinstance(value, list) else None
+    return _KINDS[type(value)], _text(value), entries
 
 
-def _element(value: object) -> tuple:
-    if not isinstance(value, dict):
-        return *_describe(value), None
-    return "object", None, [(name.encode("utf-8", "replace"), _describe(held)) for name, held in value.items()]
+def _elements(value: object) -> tuple[str, list[tuple]]:
+    if not isinstance(value, list):
+        return "not_array", []
+    return "ok", [
+        (_KINDS[type(held)], None if isinstance(held, dict) else _text(held), _fields(held, _field)) for held in value
+    ]
 
 
 def _split(body: str | None) -> tuple[str, list[tuple]]:
+    """A file's state, which depends on its syntax alone, and its elements."""
     if body is None:
         return "missing", []
     try:
-        value = json.loads(body, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
-        return ("ok", [_element(held) for held in value]) if isinstance(value, list) else ("not_array", [])
-    except (ValueError, RecursionError):
+        try:
+            return _elements(_parse(body))
+        except RecursionError:
+            return _elements(_parse(_with_deep_values_quoted(body)))
+    except ValueError:
         return "malformed", []
 
 
@@ -73,8 +120,9 @@ def _read_files(files: Iterator[tuple]) -> Iterator[tuple]:
 def json_elements(files: DataFrame) -> DataFrame:
     """One row per array element of the JSON files, and one without a ``record_no`` per file that has none.
 
-    ``file_state`` is ok, missing, malformed or not_array. An object has its top-level ``fields``, each with
-    its JSON ``kind`` and ``text``; any other element has its own ``kind`` and ``text``.
+    ``file_state`` is ok, missing, malformed or not_array. An object has its top-level ``fields``, each with its JSON
+    ``kind`` and ``text``, and for an array the ``entries`` with their own text and fields. Any other element has just
+    a ``kind`` and ``text``.
     """
     bodies = spread(files.where("file_format = 'json'").select(*_FILE.names, "body"))
     return read_documents(bodies, _read_files, _ELEMENT)

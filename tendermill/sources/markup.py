@@ -13,12 +13,13 @@ from tendermill.sources.documents import ship_with_tasks
 ship_with_tasks(__name__)
 
 _TOKEN = re.compile(
-    r"""<(?: (/?)((?<=<)(?=[sS])(?i:(script|style))(?=[\s/>]) | [a-zA-Z][^\s/>]*+)  # a tag's name,
-             ((?=>) | (?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)>                    # its attributes,
-             (?(3).*?(?=</(?i:\3)|\Z))                                              # and any code it opens
-           | !--.*?(?:-->|\Z) | [!?/][^>]*>?                                        # a comment or declaration
-           | [a-zA-Z].*                                                             # a tag that is cut off
-        )([^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)                                       # the text that follows
+    r"""<(?: (/?)((?<=<)(?=[sStT])(?i:(script|style|textarea|title))(?=[\s/>])
+                  | [a-zA-Z][^\s/>]*+)                            # a tag's name,
+             ((?=>) | (?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)>  # its attributes,
+             (?(3)(.*?)(?=</(?i:\3)|\Z))                          # and any content that is no markup
+           | !--.*?(?:-->|\Z) | [!?/][^>]*>?                      # a comment or declaration
+           | [a-zA-Z].*                                           # a tag that is cut off
+        )([^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)                     # the text that follows
     """,
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
@@ -33,6 +34,9 @@ _BLOCKS = frozenset(
     "thead tr ul".split()
 )
 _LINE_BREAKS = _BLOCKS | {"br"}
+_CODE = frozenset({"script", "style"})
+# While a block inside them is open, the end tags of these wait for it to close. Other inline end tags are then lost.
+_ENDED_LATER = frozenset("a b em font form i small strong u".split())
 
 # A start tag ends the nearest open element of the first set, unless one of the second set is nearer.
 _IMPLIED_ENDS = {
@@ -45,6 +49,10 @@ _IMPLIED_ENDS = {
 }
 
 
+def _rendered(pieces: list[str]) -> str:
+    return "\n".join([" ".join(words) for line in "".join(pieces).split("\n") if (words := line.split())])
+
+
 class Element:
     """A node of a page. Its descendants and its text are ranges of two lists that the whole page shares."""
 
@@ -61,8 +69,16 @@ class Element:
     @property
     def text(self) -> str:
         """The non-empty lines shown, each with its white space collapsed."""
-        lines = "".join(self._texts[self._text_start : self._text_end]).split("\n")
-        return "\n".join([" ".join(words) for line in lines if (words := line.split())])
+        return _rendered(self._texts[self._text_start : self._text_end])
+
+    def leading_text(self, length: int) -> str:
+        """The first characters of ``text``, for which little more than those is rendered."""
+        end, pieces = len(self._texts) if self._text_end is None else self._text_end, length + 1
+        while True:
+            shown = _rendered(self._texts[self._text_start : min(self._text_start + pieces, end)])
+            if len(shown) >= length or self._text_start + pieces >= end:
+                return shown[:length]
+            pieces *= 2
 
     def below(self, tag: str | None = None) -> list["Element"]:
         """Descendants in page order: all of them, or those with the tag."""
@@ -77,14 +93,20 @@ class Element:
                 yield self._page[position]
             position = self._page[position]._end
 
-    def _close(self, tags: Collection[str], limits: Collection[str]) -> "Element":
-        """End the nearest open element with one of the tags, and return the element that is open now."""
-        target = self
-        while target.tag not in tags:
-            if target.parent is None or target.tag in limits:
-                return self
-            target = target.parent
+    def _nearest(self, tags: Collection[str], limits: Collection[str]) -> "Element | None":
+        """The nearest open element with one of the tags, unless one of the limits is nearer."""
         element = self
+        while element.tag not in tags:
+            if element.parent is None or element.tag in limits:
+                return None
+            element = element.parent
+        return element
+
+    def _close(self, tags: Collection[str], limits: Collection[str]) -> "Element":
+        """End the ``_nearest`` element, and return the element that is open now."""
+        element, target = self, self._nearest(tags, limits)
+        if target is None:
+            return self
         while element is not target.parent:
             element._end, element._text_end = len(self._page), len(self._texts)
             element = element.parent
@@ -99,15 +121,17 @@ def _attributes(source: str) -> dict[str, str]:
 def parse(html: str | None) -> Element:
     """The root of a page. Elements that are still open at its end close there, and null is an empty page."""
     root = current = Element("", {}, None)
-    page, texts = root._page, root._texts
+    page, texts, overdue = root._page, root._texts, set()
     # The empty declaration in front makes any leading text follow a token too.
-    for is_end, tag, _, attributes, text in _TOKEN.findall(f"<!>{html or ''}"):
-        tag = tag.lower()
+    for is_end, tag, _, attributes, content, text in _TOKEN.findall(f"<!>{html or ''}"):
+        tag, before = tag.lower(), current
         if is_end and tag == current.tag:
             current._end, current._text_end = len(page), len(texts)
             current = current.parent
         elif is_end:
-            current = current._close((tag,), ("table",))
+            current = current._close((tag,), ("table",) if tag in _BLOCKS and tag != "form" else _BLOCKS)
+            if current is before and tag in _ENDED_LATER:
+                overdue.add(current._nearest((tag,), ("table",)))
         elif tag:
             implied = _IMPLIED_ENDS.get(tag)
             if implied and current.tag not in implied[1]:
@@ -119,8 +143,13 @@ def parse(html: str | None) -> Element:
             current = Element(tag, _attributes(attributes) if attributes else {}, current)
             if tag in _VOID:
                 current = current._close((tag,), ())
-        if tag in _LINE_BREAKS:
+        while overdue and current in overdue:
+            current = current._close((current.tag,), ())
+        # An end tag that closes nothing breaks no line, but a browser makes an empty element for these two.
+        if tag in _LINE_BREAKS and (not is_end or current is not before or tag in ("p", "br")):
             texts.append("\n")
+        if content and tag not in _CODE:
+            text = content + text
         if text:
             texts.append((unescape(text) if "&" in text else text).replace("\n", " "))
     return root

@@ -4,7 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tendermill.plans.pages import extract_listings
 from tendermill.sources.markup import parse
+from tests.made_up import page, write_tables
 
 
 @pytest.mark.parametrize(
@@ -18,6 +20,8 @@ from tendermill.sources.markup import parse
         ("1 < 2 <3", "1 < 2 <3"),
         ('<a title="a > b">c</a><a href="cut off', "c"),
         ("<table><tr><td>a<td>b</table>c</span>", "a\nb\nc"),
+        ("TND</li>/1</p>2</br>3", "TND/1\n2\n3"),
+        ("<title>a<b>&amp;</title><textarea><p>b</TEXTAREA>c", "a<b>&<p>bc"),
     ],
 )
 def test_rendered_text(html, shown):
@@ -42,8 +46,32 @@ def test_a_stray_end_tag_does_not_leave_its_table():
 
 
 def test_later_siblings_pass_over_nested_and_outer_elements():
-    page = parse("<p><span>0</span><b>x</b><i><span>1</span></i><span>2</span><p><span>3</span>")
-    assert [span.text for span in page.below("b")[0].later_siblings("span")] == ["2"]
+    root = parse("<p><span>0</span><b>x</b><i><span>1</span></i><span>2</span><p><span>3</span>")
+    assert [span.text for span in root.below("b")[0].later_siblings("span")] == ["2"]
+
+
+def test_a_link_that_ends_inside_its_block_does_not_swallow_what_follows():
+    assert parse("<a><div>one</a></div>two").below("a")[0].text == "one"
+
+
+def test_leading_text_is_the_start_of_the_whole():
+    root = parse("<p> </p>" * 200 + "<p>a <b>b</b>c</p>" * 200)
+    assert [root.leading_text(length) for length in (1, 50, 5000)] == [root.text[:1], root.text[:50], root.text]
+
+
+def test_cards_survive_misplaced_end_tags_and_markup_in_a_text_area(spark, tmp_path):
+    def anchor(text):
+        return f'<a class="bid_no_hover">{text}</a>'
+
+    pages = [
+        f'<span><div class="card"></span>{anchor("A")}</div>',
+        f'<form><div class="card"></form>{anchor("B")}</div><div class="card">{anchor("C")}</div>',
+        f'<textarea><div class="card"></div></textarea><div class="bid_card">{anchor("D")}</div>',
+        f'<div class="card">{anchor("TND</li>/1")}</div>',
+    ]
+    data_dir = write_tables(tmp_path, portal_pages=[page(page_id, html) for page_id, html in enumerate(pages)])
+    listings = extract_listings(spark, data_dir).orderBy("page_id", "card_no")
+    assert [row.bid_id for row in listings.collect()] == ["A", "B", "C", "D", "TND/1"]
 
 
 def test_deep_nesting_needs_no_recursion():
