@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import percent, rounded_mean
 from tendermill.operators.components import connected_components
-from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.joins import lookup, pair_up, with_group_totals
 from tendermill.operators.ordered import with_run_numbers
-from tendermill.operators.pairs import both_ways, frequent_pairs, twin_classes
+from tendermill.operators.pairs import both_ways, find_overlaps, frequent_pairs, twin_classes
 from tendermill.operators.shaping import named, stack
 from tendermill.workspace import materialize
 
 MIN_SHARED_BIDS = 3
 MIN_EQUAL_PRICE_BIDS = 2
 
-# Two vendors take turns only if the win has changed sides at least this often.
-MIN_TURNS = 3
+FEW_ADDRESSES = 32
+
+# Two vendors take turns if each has this share of their wins, and the win changes sides this many standard deviations
+# more often than it would in a random order. About one honest pair in a thousand gets there, none in under 12 duels.
+MIN_WIN_PCT = 35
+MIN_TURN_SCORE = 3.0
 
 # A vendor that never wins looks like cover if one rival beat it at least this often, in most of its quotes.
 MIN_COVER_LOSSES = 3
@@ -46,24 +50,25 @@ def co_bidders(quotes: DataFrame, min_shared: int = MIN_SHARED_BIDS) -> DataFram
 
 def price_rings(quotes: DataFrame, min_bids: int = MIN_EQUAL_PRICE_BIDS) -> DataFrame:
     """Vendors that repeatedly quote the same price as a partner, with the ring that such ties form."""
-    prices = quotes.selectExpr("struct(bid_id, quoted_price) AS group", "vendor_name AS member")
-    ties = materialize(lookup(prices, prices.groupBy("group").count().where("count > 1"), "group", "left_semi"))
-    vendors = materialize(twin_classes(ties).where(F.col("groups") >= min_bids))
-    leaders = vendors.where("member = leader").select("member", "twins")
-
-    # Twins are each other's partners, which is noted as a link from their leader to itself.
-    pairs = both_ways(frequent_pairs(lookup(ties, leaders, "member", "left_semi"), min_bids))
-    links = materialize(stack([pairs, leaders.where("twins > 1").selectExpr("member", "member AS partner")]))
-    partner_counts = (
-        lookup(links, leaders.withColumnRenamed("member", "partner"), "partner")
-        .groupBy("member")
-        .agg(F.expr("sum(twins - int(member = partner)) AS partner_count"))
+    prices = materialize(quotes.selectExpr("struct(bid_id, quoted_price) AS group", "vendor_name AS member"))
+    pairs, classes, class_pairs, _ = find_overlaps(prices, min_bids)
+    direct = both_ways(pairs.where(F.col("shared_crowds") < min_bids)).selectExpr("member", "partner", "1L AS partners")
+
+    # Whole classes are partners through their common crowds. Links between leaders, and to them, stand for that.
+    between = both_ways(class_pairs).select("member", "partner").distinct()
+    class_counts = (
+        lookup(between, classes.selectExpr("member AS partner", "twins"), "partner")
+        .groupBy(F.col("member").alias("leader"))
+        .agg(F.expr("sum(twins - int(member = partner)) AS partners"))
     )
-    rings = connected_components(links.selectExpr("member AS a", "partner AS b")).withColumnRenamed("node", "member")
-    classes = materialize(rings.join(leaders, "member").join(partner_counts, "member"))
-    described = with_group_totals(classes, ["component"], ring_id=F.min("member"), ring_size=F.sum("twins"))
-    in_rings = lookup(vendors.selectExpr("member AS vendor_name", "leader AS member"), described, "member")
-    return in_rings.select("vendor_name", "ring_id", "ring_size", "partner_count")
+    in_classes = lookup(classes, class_counts.where("partners > 0"), "leader")
+    to_leaders = in_classes.selectExpr("member", "leader AS partner", "partners")
+    links = materialize(stack([direct, to_leaders, between.where("member != partner")]))
+
+    rings = connected_components(links.selectExpr("member AS a", "partner AS b"))
+    counts = links.groupBy(F.col("member").alias("node")).agg(F.sum("partners").alias("partner_count"))
+    described = with_group_totals(rings, ["component"], ring_id=F.min("node"), ring_size=F.count("*"))
+    return described.join(counts, "node").selectExpr("node AS vendor_name", "ring_id", "ring_size", "partner_count")
 
 
 def _defeats(quotes: DataFrame) -> DataFrame:
@@ -76,8 +81,14 @@ def _defeats(quotes: DataFrame) -> DataFrame:
     return lookup(quotes.where("NOT won"), winners.where("winners = 1"), "bid_id")
 
 
-def rotating_winners(quotes: DataFrame, listings: DataFrame, min_turns: int = MIN_TURNS) -> DataFrame:
-    """Pairs of vendors that beat each other by turns, over their *duels*: bids that one won against the other."""
+def rotating_winners(
+    quotes: DataFrame, listings: DataFrame, min_score: float = MIN_TURN_SCORE, min_win_pct: int = MIN_WIN_PCT
+) -> DataFrame:
+    """Pairs of vendors that beat each other by turns, over their *duels*: bids that one won against the other.
+
+    ``turn_score`` is the Wald-Wolfowitz runs test: how far the changes of winner exceed the ``expected_turns`` of the
+    same wins in a random order. Unlike a plain count of turns, it does not rise just because two vendors meet often.
+    """
     pair = ["vendor_a", "vendor_b"]
     closing = listings.select("bid_id", "end_date").dropna()
     duels = lookup(_defeats(quotes), closing, "bid_id").selectExpr(
@@ -95,7 +106,12 @@ def rotating_winners(quotes: DataFrame, listings: DataFrame, min_turns: int = MI
         F.max("run_no").alias("turns"),
         percent(F.max("run_no"), F.count("*") - 1).alias("turn_pct"),
     )
-    return records.where(F.col("turns") >= min_turns)
+    expected = F.expr("2D * wins_a * wins_b / duels")
+    variance = F.try_divide(expected * (expected - 1), F.col("duels") - 1)
+    score = F.try_divide(F.col("turns") - expected, F.sqrt(variance))
+    is_balanced = 100 * F.least("wins_a", "wins_b") >= min_win_pct * F.col("duels")
+    rotating = records.where(is_balanced & (score >= min_score))
+    return rotating.withColumns({"expected_turns": expected, "turn_score": score})
 
 
 def cover_bidders(quotes: DataFrame, min_losses: int = MIN_COVER_LOSSES) -> DataFrame:
@@ -115,33 +131,58 @@ def cover_bidders(quotes: DataFrame, min_losses: int = MIN_COVER_LOSSES) -> Data
     )
 
 
-def shared_contacts(evaluations: DataFrame, profiles: DataFrame) -> DataFrame:
+def _holders(listed: DataFrame, key: str, name: str) -> DataFrame:
+    return listed.groupBy(key, "contact_email").agg(F.collect_list(F.struct("vendor", "won")).alias(name))
+
+
+def _rich_holders(rich: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """For the vendors with many addresses, once per ``lineup`` of them that some bid has.
+
+    Returns each bid's lineup and its ``richest`` vendor, the holders of each address among the lineup's ``others``, and
+    the addresses that the lineup holds twice. The richest vendor's own addresses are only ever looked up.
+    """
+    classes = twin_classes(rich.selectExpr("bid_id AS member", "struct(vendor, won) AS group"))
+    richest = rich.groupBy("bid_id").agg(F.expr("max_by(struct(vendor, won), struct(count, vendor)) AS richest"))
+    bids = materialize(classes.selectExpr("member AS bid_id", "leader AS lineup").join(richest, "bid_id"))
+    listed = lookup(rich, bids.where("bid_id = lineup"), "bid_id").where("vendor != richest.vendor")
+    holdings = pair_up(listed.selectExpr("struct(lineup, richest) AS bid", "vendor", "won"), addresses, "vendor")
+    others = materialize(_holders(holdings, "bid", "others").select("bid.*", "contact_email", "others"))
+    doubled = _with_richest_holder(others, addresses).where("size(others) + size(by_richest) > 1")
+    return bids, others.drop("richest"), doubled.select("lineup", "contact_email")
+
+
+def _with_richest_holder(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add ``by_richest``, a list of the ``richest`` vendor if it holds the address, else an empty one."""
+    asked, held = rows.withColumn("vendor", F.col("richest.vendor")), addresses.withColumn("is_held", F.lit(True))
+    probed = lookup(asked, held, ["vendor", "contact_email"], "left")
+    return probed.selectExpr(*rows.columns, "if(is_held, array(richest), array()) AS by_richest")
+
+
+def shared_contacts(evaluations: DataFrame, profiles: DataFrame, few_addresses: int = FEW_ADDRESSES) -> DataFrame:
     """Per bid, the contact addresses that several of its vendors hold; vendors are names in lower case.
 
-    An address that two vendors of a bid share is also held by one that is not the bid's vendor with most
-    addresses. That vendor is only looked up, so a busy name with very many addresses multiplies nothing.
+    Up to ``few_addresses``, a vendor's addresses are listed in each of its bids. Vendors with more are dealt with once
+    for all bids that have the same of them, so busy names with very many addresses multiply nothing.
     """
-    held = profiles.selectExpr("lower(vendor_name) AS vendor", "contact_email").dropna().distinct()
+    entries = evaluations.where("bid_id IS NOT NULL").groupBy("bid_id", F.lower("vendor_name").alias("vendor"))
+    bidders = materialize(entries.agg(F.expr("bool_or(awarded_flag <=> true) AS won")))
+    registered = profiles.selectExpr("lower(vendor_name) AS vendor", "contact_email").dropna().distinct()
+    held = lookup(registered, bidders.select("vendor").distinct(), "vendor", "left_semi")
     counted = with_group_totals(held, ["contact_email"], holders=F.count("*"))
     addresses = materialize(counted.where("holders > 1").drop("holders"))
 
-    bidders = (
-        evaluations.where("bid_id IS NOT NULL")
-        .groupBy("bid_id", F.lower("vendor_name").alias("vendor"))
-        .agg(F.expr("bool_or(awarded_flag <=> true) AS won"))
-    )
-    suspects = lookup(bidders, addresses.groupBy("vendor").count(), "vendor")
-    with_richest = with_group_totals(suspects, ["bid_id"], richest=F.max(F.struct("count", "vendor", "won")))
-    others = (
-        lookup(with_richest.where("vendor != richest.vendor"), addresses, "vendor")
-        .groupBy("bid_id", "contact_email", "richest")
-        .agg(*named(vendors=F.collect_list("vendor"), won=F.bool_or("won")))
-        .withColumn("vendor", F.col("richest.vendor"))
-    )
-    probed = lookup(others, addresses.withColumn("holds_it", F.lit(True)), ["vendor", "contact_email"], "left")
-    return probed.selectExpr(
+    has_many, address_counts = F.col("count") > few_addresses, addresses.groupBy("vendor").count()
+    modest = lookup(bidders, address_counts.where(~has_many), "vendor")
+    found = _holders(lookup(modest, addresses, "vendor"), "bid_id", "holders")
+    if not address_counts.where(has_many).isEmpty():
+        bids, others, doubled = _rich_holders(lookup(bidders, address_counts.where(has_many), "vendor"), addresses)
+        among_rich = pair_up(bids.drop("richest"), doubled, "lineup").drop("lineup")
+        asked = lookup(found.join(among_rich, ["bid_id", "contact_email"], "full"), bids, "bid_id", "left")
+        answered = _with_richest_holder(lookup(asked, others, ["lineup", "contact_email"], "left"), addresses)
+        found = answered.withColumn("holders", F.expr("flatten(array_compact(array(holders, others, by_richest)))"))
+    return found.where("size(holders) > 1").selectExpr(
         "bid_id",
         "contact_email",
-        "sort_array(if(holds_it, array_append(vendors, vendor), vendors)) AS vendor_names",
-        "won OR if(holds_it, richest.won, false) AS includes_winner",
-    ).where("size(vendor_names) > 1")
+        "sort_array(holders.vendor) AS vendor_names",
+        "array_contains(holders.won, true) AS includes_winner",
+    )

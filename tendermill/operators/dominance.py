@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
-from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.joins import lookup, pair_up, with_group_totals
+from tendermill.operators.pairs import twin_classes
 from tendermill.operators.shaping import named, stack
 from tendermill.workspace import materialize
 
@@ -62,21 +63,47 @@ def _relay_links(contests: DataFrame, links: DataFrame) -> DataFrame:
     return stack([handing, reached.selectExpr("target AS node", "target")]).withColumn("weight", F.lit(1.0))
 
 
-def _rivals_beaten(contests: DataFrame) -> DataFrame:
-    """Distinct losers per winner. Its largest crowded bid is counted whole, and only the others are listed."""
-    losses = contests.where("NOT won").selectExpr("bid_id", "relay", "node AS rival")
-    wins = contests.where("won")
-    largest = (
-        wins.where("relay IS NOT NULL")
-        .groupBy("node")
-        .agg(F.max(F.struct("losers", "relay")).alias("largest"))
-        .selectExpr("node", "largest.relay AS counted", "largest.losers AS rivals")
+def _crowd_rivals(crowded: DataFrame, direct: DataFrame) -> DataFrame:
+    """Numbers of ``rivals`` per winning ``node`` that add up to its distinct losers, those of ``direct`` included.
+
+    Winners of just the same crowded bids form a class, and so do such losers. A class of winners counts its largest
+    bid whole, and lists only the classes of losers that its other bids add.
+    """
+
+    def classed(entries: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        classes = materialize(twin_classes(entries.selectExpr("relay AS group", "node AS member")))
+        leading = lookup(entries, classes.where("member = leader").selectExpr("member AS node", "twins"), "node")
+        return classes.selectExpr(f"member AS {name}", f"leader AS {name}_class"), materialize(leading)
+
+    winner_classes, wins = classed(crowded.where("won"), "node")
+    loser_classes, losses = classed(crowded.where("NOT won"), "rival")
+    wins = with_group_totals(wins, ["node"], largest=F.max(F.struct("losers", "relay"))).selectExpr(
+        "node AS node_class", "relay", "largest.relay AS counted", "largest.losers AS rivals"
     )
-    other_wins = lookup(wins, largest, "node", "left").where("relay IS NULL OR relay != counted")
-    listed = lookup(losses.drop("relay"), other_wins, "bid_id").select("node", "counted", "rival").distinct()
-    counted = losses.where("relay IS NOT NULL").selectExpr("relay AS counted", "rival")
-    further = lookup(listed, counted, ["counted", "rival"], "left_anti").selectExpr("node", "1L AS rivals")
-    return stack([largest, further]).groupBy("node").agg(F.sum("rivals").alias("rivals_beaten"))
+    largest = wins.where("relay = counted")
+    losses = losses.selectExpr("relay", "node AS rival_class", "twins AS rivals")
+
+    def beyond_largest(rows: DataFrame) -> DataFrame:
+        return lookup(rows, losses.selectExpr("relay AS counted", "rival_class"), ["counted", "rival_class"], "anti")
+
+    listed = pair_up(wins.where("relay != counted").drop("rivals"), losses, "relay").drop("relay").distinct()
+    further = materialize(beyond_largest(listed))
+    per_class = stack([largest, further]).groupBy("node_class").agg(F.sum("rivals").alias("rivals"))
+
+    winners = lookup(winner_classes, largest.select("node_class", "counted"), "node_class")
+    classed_direct = lookup(lookup(direct, winners, "node", "left"), loser_classes, "rival", "left")
+    only_direct = lookup(beyond_largest(classed_direct), further, ["node_class", "rival_class"], "anti")
+    return stack([lookup(winner_classes, per_class, "node_class"), only_direct])
+
+
+def _rivals_beaten(contests: DataFrame, has_relays: bool) -> DataFrame:
+    """Distinct losers per winner."""
+    losses = contests.where("relay IS NULL AND NOT won").selectExpr("bid_id", "node AS rival")
+    wins = contests.where("relay IS NULL AND won").select("bid_id", "node")
+    beaten = lookup(losses, wins, "bid_id").selectExpr("node", "rival", "1L AS rivals").distinct()
+    if has_relays:
+        beaten = _crowd_rivals(contests.where("relay IS NOT NULL"), beaten)
+    return beaten.groupBy("node").agg(F.sum("rivals").alias("rivals_beaten"))
 
 
 def dominance_scores(
@@ -107,7 +134,7 @@ def dominance_scores(
     base = state.where(F.col("node") == _BASE).agg(F.sum("value")).scalar()
     return (
         vendors.join(state, "node", "left")
-        .join(_rivals_beaten(contests), "node", "left")
+        .join(_rivals_beaten(contests, has_relays), "node", "left")
         .select(
             F.regexp_replace("node", r"\Avendor:", "").alias("vendor_name"),
             (base + F.zeroifnull("value")).alias("score"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.numbers import percent
 from tendermill.functions.text import EMAIL_PATTERN, MISSING_MARKS, clean_text, null_if_in
 from tendermill.operators.components import connected_components
-from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.joins import lookup, pair_up, with_group_totals
 from tendermill.operators.reports import vendor_totals
 from tendermill.operators.shaping import named, stack
 from tendermill.workspace import materialize
@@ -83,9 +83,9 @@ def name_variants(cleaned: DataFrame, min_length: int = MIN_FORM_LENGTH) -> Data
     names = _with_forms(cleaned.groupBy("vendor_name").agg(*named(rows=F.count("*"), seq=F.min("seq"))), min_length)
     respelled = names.where("seq != form_id").selectExpr("form_id AS a", "form_id AS b").distinct()
     pairs = stack([respelled, _forms_one_edit_apart(names)])
-    for side in ("a", "b"):
-        pairs = lookup(pairs, names.selectExpr(f"form_id AS {side}", f"struct(vendor_name, rows) AS of_{side}"), side)
-    return pairs.where("a != b OR of_a < of_b").selectExpr(
+    of_a, of_b = (names.selectExpr(f"form_id AS {side}", f"struct(vendor_name, rows) AS of_{side}") for side in "ab")
+    spelled = pair_up(materialize(lookup(pairs, of_a, "a")), of_b, "b")
+    return spelled.where("a != b OR of_a < of_b").selectExpr(
         "least(of_a, of_b).vendor_name AS name_a",
         "greatest(of_a, of_b).vendor_name AS name_b",
         "int(a != b) AS distance",

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tendermill.operators.shaping import named
+from tendermill.operators.shaping import named, stack
 
 CATALOGUE_ROW_LIMIT = 10_000
 BROADCAST_KEY_LIMIT = 250_000
+BLOCK_ROWS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +32,24 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
     return lookup(rows.withColumn("_key", key), keyed_table, "_key", how).drop("_key")
 
 
+def pair_up(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Inner equi-join of two tables that may both crowd on one key.
+
+    Such a join multiplies small inputs, which adaptive execution does not notice. So each key's rows are dealt into
+    blocks on both sides, and the pairs of blocks are spread over all tasks.
+    """
+    sides = stack([left.selectExpr(on, "true AS _left"), right.selectExpr(on, "true AS _right")])
+    blocks = sides.groupBy(on).agg(*[F.ceil(F.count(side) / BLOCK_ROWS).alias(side) for side in ("_left", "_right")])
+    cell, tasks = [on, "_left", "_right"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        places = {own: F.pmod(F.xxhash64(*rows.columns), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        placed = lookup(rows, blocks.where("_left > 0 AND _right > 0"), on).select(*rows.columns, *named(**places))
+        return placed.repartition(tasks, *cell)
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), cell).drop("_left", "_right")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put aggregates of each row's group on the row; unlike a window, no task holds a whole group."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, "left")

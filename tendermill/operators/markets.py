@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
 from tendermill.functions.text import clean_text
+from tendermill.operators.buyers import UNKNOWN_BUYER
 from tendermill.operators.dedup import first_per_key
 from tendermill.operators.joins import lookup
 from tendermill.operators.ordered import medians
-from tendermill.operators.pairs import both_ways, frequent_pairs, twin_classes
+from tendermill.operators.pairs import both_ways, find_overlaps
 from tendermill.operators.pricing import bid_pricing, is_priced
 from tendermill.operators.reports import category_label
-from tendermill.operators.shaping import named, stack
+from tendermill.operators.shaping import labels, named, stack
 from tendermill.workspace import materialize
 
 # A unit price stands out beyond this multiple of the median of at least this many bids, either way.
 OUTLIER_FACTOR = 5
 MIN_PEERS = 5
 
+ALL_BUYERS = "(all)"
+
 
 def category_competition(listings: DataFrame, evaluations: DataFrame) -> DataFrame:
     """Vendors, spread and the runner-up's gap per category; every bid with a priced quote weighs the same."""
@@ -63,6 +66,32 @@ def unit_price_outliers(
     return compared.where(~F.col("price_ratio").between(1 / factor, factor))
 
 
+def price_effects(listings: DataFrame, bids: DataFrame) -> DataFrame:
+    """Per ministry and in total: how the logarithm of the lowest unit price moves with that of the number of quotes.
+
+    Every category has an intercept of its own, so only bids for the same thing are compared. That regression needs
+    nothing but each category's centred sums of squares and products, which add up in any order and any number of tasks.
+    """
+    scopes = f"stack(2, false, coalesce(ministry, '{UNKNOWN_BUYER}'), true, '{ALL_BUYERS}') AS (is_total, ministry)"
+    bought = listings.where("item_category IS NOT NULL AND quantity > 0").join(bids.where("vendor_count > 0"), "bid_id")
+    observed = bought.selectExpr(
+        scopes, "lower(item_category) AS category", "ln(vendor_count) AS x", "ln(double(l1_price) / quantity) AS y"
+    )
+    categories = observed.groupBy("is_total", "ministry", "category").agg(
+        *named(bids=F.count("*"), varies=F.min("x") < F.max("x")),
+        *named(xx=F.regr_sxx("y", "x"), xy=F.regr_sxy("y", "x"), yy=F.regr_syy("y", "x")),
+    )
+    always = labels(listings.sparkSession, "ministry", [ALL_BUYERS]).withColumn("is_total", F.lit(True))
+    slope = F.when(F.bool_or("varies"), F.try_divide(F.sum("xy"), F.sum("xx")))
+    freedom = total("bids") - F.count("category") - 1
+    residual = F.greatest(F.sum("yy") - slope * F.sum("xy"), F.lit(0.0))
+    error = F.when(slope.isNotNull() & (freedom > 0), F.sqrt(F.try_divide(residual, freedom * F.sum("xx"))))
+    return stack([categories, always]).groupBy("is_total", "ministry").agg(
+        *named(bid_count=total("bids"), category_count=F.count("category")),
+        *named(slope=slope, std_error=error, doubling_pct=100 * (F.pow(2, slope) - 1)),
+    )
+
+
 def item_sets(raw_listings: DataFrame) -> DataFrame:
     """Each distinct sorted set of lower-case ``items``, with the number of ``bids`` for it and an id."""
     keyed = raw_listings.select("seq", clean_text(F.col("bid_id")).alias("bid_id"), "items")
@@ -81,23 +110,23 @@ def _best_companion() -> Column:
 def item_demand(sets: DataFrame) -> DataFrame:
     """Per item: its bids, those for it alone, and the item most often bought with it.
 
-    That companion is a twin, which is in exactly the same sets; or it shares two or more distinct sets with the item;
-    or it shares one, and then cannot beat that set's first other item. So no long list is paired up in full.
+    That companion shares two or more distinct sets with the item, or it shares one and then cannot beat that set's
+    first other item. Of the items that are in just the same long lists, only the first can be the companion on the
+    strength of those lists alone.
     """
     entries = materialize(
         sets.selectExpr(
             "set_id", "bids", "get(items, 0) AS first", "get(items, 1) AS second", "explode(items) AS member"
         ).selectExpr("set_id AS group", "member", "bids", "if(member = first, second, first) AS partner")
     )
-    items = materialize(twin_classes(entries, together=F.sum("bids")))
-    twins = items.where("member != leader").selectExpr("member AS member_a", "leader AS member_b", "together")
-
-    of_leaders = lookup(entries.drop("partner"), items.where("member = leader"), "member", "left_semi")
-    recurring = both_ways(frequent_pairs(of_leaders, 2, {"together": lambda a, b: a["bids"]}))
-    per_class = recurring.groupBy(F.col("member").alias("leader")).agg(_best_companion())
+    pairs, classes, class_pairs, _ = find_overlaps(entries.drop("partner"), 2, {"together": lambda a, b: a["bids"]})
+    between = both_ways(class_pairs.where("member_a != member_b")).groupBy(F.col("member").alias("leader"))
+    within = class_pairs.where("member_a = member_b").selectExpr("member_a AS leader", "together")
+    twins = lookup(classes.where("member != leader"), within, "leader")
     candidates = [
-        both_ways(twins),
-        lookup(items, per_class, "leader").select("member", "best.partner", "best.together"),
+        both_ways(pairs.select("member_a", "member_b", "together")),
+        both_ways(twins.selectExpr("member AS member_a", "leader AS member_b", "together")),
+        lookup(classes, between.agg(_best_companion()), "leader").select("member", "best.partner", "best.together"),
         entries.withColumn("together", F.col("bids")),
     ]
     demand = stack(candidates).groupBy(F.col("member").alias("item_name"))

@@ -1,113 +1,180 @@
-"""Pairs of members that share several groups, found without pairing up everybody in a large group.
+"""Pairs of members that share k or more groups, found without pairing up everybody in a large group.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two members that share k groups still meet somewhere
-if each sets its k - 1 largest groups aside. Candidates come from the remaining groups, and what was set aside is then
-looked up for those candidates alone. The result is exact, and the k - 1 largest groups of all yield no candidates
-however many members they have.
+Ordinary groups go through prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): two members that share k groups still
+meet somewhere if each sets its k - 1 largest aside, and what was set aside is looked up for those that met.
+
+A *crowd*, a very large group, is never paired up. Members that are in just the same crowds form a class, and classes
+meet under each set of k of their crowds, where all that meet do share k. Only a class in so many crowds that its sets
+cannot be listed meets the other classes of each crowd.
 """
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
-from tendermill.operators.joins import lookup, with_group_totals
-from tendermill.operators.shaping import named
+from tendermill.operators.joins import lookup, pair_up, with_group_totals
+from tendermill.operators.shaping import named, stack
 from tendermill.workspace import materialize
 
-# Up to this size, pairing a group's members is cheaper than looking the group up afterwards.
-SMALL_GROUP = 16
-
-# The candidates of a larger group are produced in blocks of this many members, spread over the tasks.
-BLOCK_SIZE = 128
+# A class in more crowds than this has too many sets of them to list.
+_LISTED_CROWDS = 8
 
 PairMeasure = Callable[[Column, Column], Column]
 
 
-def _entries(memberships: DataFrame, min_shared: int, small_group: int) -> DataFrame:
-    """The memberships that can matter, with their member's ``cut`` and the ``spare`` groups it has set aside.
+class GroupSizes(NamedTuple):
+    """A group up to ``small`` is cheaper to pair than to look up, and one above ``crowd`` is a crowd.
+
+    They choose how pairs are found, never which.
+    """
+
+    small: int = 16
+    crowd: int = 128
+
+
+class Overlaps(NamedTuple):
+    """Who shares k groups with whom, in a form that stays small when whole crowds do.
+
+    ``pairs`` (``member_a``, ``member_b``, ``shared_crowds`` and the measures) are those with a common group that is no
+    crowd. ``classes`` gives the members of k or more crowds their ``leader`` and number of ``twins``. ``class_pairs``
+    are the leaders with k common crowds, each also with itself, measured over those crowds alone.
+    """
+
+    pairs: DataFrame
+    classes: DataFrame
+    class_pairs: DataFrame
+    crowd_entries: DataFrame
+
+
+def twin_classes(memberships: DataFrame) -> DataFrame:
+    """Per ``member``, the class of those with exactly the same groups: its smallest as ``leader``, and its ``twins``.
+
+    Sets of groups are compared by a 128-bit digest.
+    """
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)])
+    members = memberships.groupBy("member").agg(digest.alias("digest"))
+    return with_group_totals(members, ["digest"], leader=F.min("member"), twins=F.count("*")).drop("digest")
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair from both ends, as ``member`` and ``partner``, with its other columns."""
+    ends = "stack(2, member_a, member_b, member_b, member_a) AS (member, partner)"
+    return pairs.selectExpr(ends, "* EXCEPT (member_a, member_b)")
+
 
-    Groups are ranked by size. A member's cut is the rank of its k-th largest, and what lies above it ``is_aside``.
+def _entries(memberships: DataFrame, min_shared: int, sizes: GroupSizes) -> DataFrame:
+    """The memberships that can matter, with their member's ``cut``, its ``crowds`` and the groups it can ``spare``.
+
+    Groups are ranked by size, and a member's cut is the rank of its k-th largest. It sets aside what lies above that,
+    unless it is small, and all crowds.
     """
     rank = F.shiftleft(F.count("*"), 24) + F.pmod(F.xxhash64("group"), F.lit(1 << 24))
-    groups = memberships.groupBy("group").agg(F.count("*").alias("size"), rank.alias("rank"))
+    kinds = named(is_large=F.count("*") > sizes.small, is_crowd=F.count("*") > max(sizes))
+    groups = memberships.groupBy("group").agg(*named(size=F.count("*"), rank=rank), *kinds)
     entry = F.struct(*[name for name in memberships.columns if name != "group"]).alias("entry")
     ranked = materialize(lookup(memberships.select("group", "member", entry), groups.where("size > 1"), "group"))
 
     # The limit on the row number is applied before the shuffle, so a busy member sends k rows per task.
     place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("rank")))
-    is_large = F.col("size") > small_group
-    members = (
-        ranked.select("member", "rank", "size", place.alias("place"))
-        .where(F.col("place") <= min_shared)
-        .groupBy("member")
-        .agg(
-            F.max(F.when(F.col("place") == min_shared, F.col("rank"))).alias("cut"),
-            F.count_if(is_large & (F.col("place") < min_shared)).alias("spare"),
-        )
+    largest = ranked.select("member", "rank", "is_large", place.alias("place")).where(F.col("place") <= min_shared)
+    figures = named(
+        cut=F.max(F.when(F.col("place") == min_shared, F.col("rank"))),
+        crowds=F.count("is_crowd"),
+        spare=F.greatest(F.count("is_crowd"), F.count_if(F.col("is_large") & (F.col("place") < min_shared))),
     )
+    members = stack([largest, ranked.where("is_crowd").select("member", "is_crowd")]).groupBy("member").agg(*figures)
     entries = lookup(ranked, members.where("cut IS NOT NULL"), "member")
-    return materialize(entries.withColumn("is_aside", is_large & (F.col("rank") > F.col("cut"))))
-
-
-def _meetings(entries: DataFrame) -> DataFrame:
-    """Pairs of entries in a group, where ``a`` has the lower cut: whatever else they share, it has set aside."""
-    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    own_block, every_block = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    # The join multiplies its rows, so its tasks must not be merged on account of their small input.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(entries.withColumn("is_aside", F.expr("is_crowd OR is_large AND rank > cut")))
 
-    def side(name: str, block: Column, *carried: str) -> DataFrame:
-        columns = ("group", "block", f"member AS member_{name}", f"cut AS cut_{name}", f"entry AS {name}", *carried)
-        return entries.withColumn("block", block).selectExpr(*columns).repartition(tasks, "group", "block")
 
-    joined = side("a", own_block, "spare").join(side("b", every_block), ["group", "block"])
-    return joined.where("cut_a < cut_b OR (cut_a = cut_b AND member_a < member_b)")
+def _side(entries: DataFrame, name: str, *carried: str) -> DataFrame:
+    return entries.selectExpr("group", f"member AS member_{name}", f"entry AS {name}", *carried)
 
 
-def frequent_pairs(
-    memberships: DataFrame,
-    min_shared: int,
-    measures: Mapping[str, PairMeasure] | None = None,
-    small_group: int = SMALL_GROUP,
-) -> DataFrame:
-    """Every pair ``member_a, member_b`` with at least ``min_shared`` groups in common, once, in either order.
-
-    ``memberships`` has one row per non-null ``group`` and ``member``. The result counts the ``shared`` groups and sums
-    each of ``measures`` over them; a measure receives the two members' rows as structs.
-    """
-    measures = {"shared": lambda a, b: F.lit(1), **(measures or {})}
-    entries = _entries(memberships, min_shared, small_group)
-    a, b = F.col("a"), F.col("b")
+def _pairs_that_meet(entries: DataFrame, min_shared: int, measures: Mapping[str, PairMeasure]) -> DataFrame:
+    """Of two members that meet, ``a`` has the lower cut: whatever else they share, it has set aside."""
+    # The join multiplies its rows, so its tasks must not be merged on account of their small input.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    present, a, b = entries.where("NOT is_aside").repartition(tasks, "group"), F.col("a"), F.col("b")
     candidates = (
-        _meetings(entries.where("NOT is_aside"))
+        _side(present, "a", "cut AS cut_a", "spare")
+        .join(_side(present, "b", "cut AS cut_b"), "group")
+        .where("cut_a < cut_b OR (cut_a = cut_b AND member_a < member_b)")
         .groupBy("member_a", "member_b", "spare")
         .agg(*[F.sum(measure(a, b)).alias(name) for name, measure in measures.items()])
         .where(F.col("shared") + F.col("spare") >= min_shared)
     )
+    with_aside = lookup(candidates, _side(entries.where("is_aside"), "a"), "member_a", "left")
+    probed = lookup(with_aside, _side(entries.where("is_large"), "b", "is_crowd"), ["group", "member_b"], "left")
+    sums = {name: F.first(name) + total(F.when(b.isNotNull(), measure(a, b))) for name, measure in measures.items()}
+    pairs = probed.groupBy("member_a", "member_b").agg(*named(**sums, shared_crowds=F.count_if("is_crowd")))
+    return pairs.where(F.col("shared") >= min_shared)
+
+
+def _class_candidates(leading: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs of leaders that may share k crowds, the one in fewer crowds first."""
+    is_listed, member = F.col("crowds") <= _LISTED_CROWDS, F.struct("crowds", "member").alias("side")
+    lists = leading.where(is_listed).groupBy(member).agg(F.expr("sort_array(collect_list(xxhash64(group))) AS hashes"))
+    choices = f"filter(sequence(1, shiftleft(1, size(hashes)) - 1), bits -> bit_count(bits) = {min_shared})"
+    chosen = "xxhash64(filter(hashes, (crowd, place) -> getbit(bits, place) = 1))"
+    sets = lists.selectExpr("side", f"explode(transform({choices}, bits -> {chosen})) AS venue")
+    singles = leading.where("rank <= cut").select(member, F.xxhash64("group").alias("venue"), "crowds")
+    visitors, hosts = (stack([sets, rows.drop("crowds")]) for rows in (singles.where(~is_listed), singles))
+    met = pair_up(visitors.withColumnRenamed("side", "a"), hosts.withColumnRenamed("side", "b"), "venue")
+    return met.selectExpr("least(a, b).member AS member_a", "greatest(a, b).member AS member_b").distinct()
+
+
+def _over_crowds(pairs: DataFrame, crowd_entries: DataFrame, measures: Mapping[str, PairMeasure]) -> DataFrame:
+    of_a = lookup(pairs, _side(crowd_entries, "a"), "member_a")
+    shared = lookup(of_a, _side(crowd_entries, "b"), ["group", "member_b"]).groupBy("member_a", "member_b")
+    return shared.agg(*[F.sum(measure(F.col("a"), F.col("b"))).alias(name) for name, measure in measures.items()])
+
 
-    set_aside = entries.where("is_aside").selectExpr("member AS member_a", "group", "entry AS a")
-    large = entries.where(F.col("size") > small_group).selectExpr("member AS member_b", "group", "entry AS b")
-    probed = lookup(lookup(candidates, set_aside, "member_a", "left"), large, ["group", "member_b"], "left")
-    completed = [
-        (F.first(name) + total(F.when(b.isNotNull(), measure(a, b)))).alias(name) for name, measure in measures.items()
-    ]
-    return probed.groupBy("member_a", "member_b").agg(*completed).where(F.col("shared") >= min_shared)
+def _with_count(measures: Mapping[str, PairMeasure] | None) -> dict[str, PairMeasure]:
+    return {"shared": lambda a, b: F.lit(1), **(measures or {})}
 
 
-def twin_classes(memberships: DataFrame, **totals: Column) -> DataFrame:
-    """Per member: its number of ``groups``, any ``totals``, and the class of members with exactly the same groups.
+def find_overlaps(
+    memberships: DataFrame,
+    min_shared: int,
+    measures: Mapping[str, PairMeasure] | None = None,
+    sizes: GroupSizes = GroupSizes(),
+) -> Overlaps:
+    """All members with at least ``min_shared`` groups in common; a pair is listed once, in either order.
 
-    A class has ``twins`` members, of which the smallest is its ``leader``. Pairing only leaders keeps a crowd that
-    moves through several groups together from being paired up. Sets of groups are compared by a 128-bit digest.
+    ``memberships`` has one row per non-null ``group`` and ``member``. Pairs count their ``shared`` groups and sum each
+    of ``measures`` over them; a measure receives the two members' rows as structs.
     """
-    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)])
-    members = materialize(memberships.groupBy("member").agg(*named(digest=digest, groups=F.count("*"), **totals)))
-    return with_group_totals(members, ["digest"], leader=F.min("member"), twins=F.count("*")).drop("digest")
+    measures, entries = _with_count(measures), _entries(memberships, min_shared, sizes)
+    pairs = _pairs_that_meet(entries, min_shared, measures)
+    crowded = entries.where(F.col("is_crowd") & (F.col("crowds") >= min_shared))
+    if crowded.isEmpty():
+        # Tables that the optimizer knows to be empty cost their readers nothing.
+        nobody = crowded.limit(0)
+        return Overlaps(pairs, twin_classes(nobody), pairs.drop("shared_crowds").limit(0), nobody)
+    classes = materialize(twin_classes(crowded))
+    leading = materialize(lookup(crowded, classes.where("member = leader"), "member", "left_semi"))
+    class_pairs = _over_crowds(_class_candidates(leading, min_shared), leading, measures)
+    return Overlaps(pairs, classes, materialize(class_pairs.where(F.col("shared") >= min_shared)), crowded)
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair from both ends, as ``member`` and ``partner``, with its other columns."""
-    ends = "stack(2, member_a, member_b, member_b, member_a) AS (member, partner)"
-    return pairs.selectExpr(ends, "* EXCEPT (member_a, member_b)")
+def frequent_pairs(
+    memberships: DataFrame,
+    min_shared: int,
+    measures: Mapping[str, PairMeasure] | None = None,
+    sizes: GroupSizes = GroupSizes(),
+) -> DataFrame:
+    """The result of ``find_overlaps`` spelled out as one row per pair ``member_a, member_b``."""
+    pairs, classes, class_pairs, crowd_entries = find_overlaps(memberships, min_shared, measures, sizes)
+    expanded = class_pairs.selectExpr("member_a AS leader_a", "member_b AS leader_b")
+    for side in ("a", "b"):
+        members = classes.selectExpr(f"leader AS leader_{side}", f"member AS member_{side}")
+        expanded = pair_up(expanded, members, f"leader_{side}")
+    distinct = expanded.where("leader_a != leader_b OR member_a < member_b")
+    found = stack([pairs.drop("shared_crowds"), _over_crowds(distinct, crowd_entries, _with_count(measures))])
+    # A pair that also meets outside the crowds is found twice, and there with its full count.
+    ends = F.least("member_a", "member_b"), F.greatest("member_a", "member_b")
+    return found.groupBy(*ends).agg(F.max_by(F.struct(*found.columns), "shared").alias("pair")).select("pair.*")

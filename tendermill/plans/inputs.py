@@ -1,10 +1,12 @@
 """The stored tables as queries read them: only the named columns, with ``seq`` and the record key."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tendermill.operators.normalize import clean, curate, curate_bids, normalize
-from tendermill.schemas import Dataset
-from tendermill.sources.tables import read_table
+from tendermill.operators.normalize import clean, curate, curate_bids, kept_columns, normalize
+from tendermill.operators.shaping import stack
+from tendermill.schemas import LONG, RECURRING_TABLES, Dataset, struct
+from tendermill.sources.tables import has_table, read_parquet, read_table, read_table_if_present, table_path
 
 
 def cleaned(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
@@ -13,7 +15,13 @@ def cleaned(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str)
 
 
 def normalized(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
-    """The first cleaned row of every record key."""
+    """The first cleaned row of every record key.
+
+    A folder without the raw table may hold those rows ready, as the ``normalize_*`` plans store them.
+    """
+    if not has_table(spark, data_dir, dataset.name) and has_table(spark, data_dir, dataset.cleaned_name):
+        stored = read_parquet(spark, struct(dataset.cleaned, seq=LONG), table_path(data_dir, dataset.cleaned_name))
+        return stored.select(*kept_columns(dataset, columns, ["seq"]))
     return normalize(read_table(spark, data_dir, dataset.name), dataset, columns)
 
 
@@ -25,3 +33,10 @@ def curated(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str)
 def curated_bids(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
     """Curated rows that have a bid id."""
     return curate_bids(normalized(spark, data_dir, dataset, *columns))
+
+
+def combined_bids(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
+    """Like ``curated_bids``, with the recurring purchases as well if the folder has them."""
+    parts = read_table(spark, data_dir, dataset.name), read_table_if_present(spark, data_dir, RECURRING_TABLES[dataset])
+    raw = stack(rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts))
+    return curate_bids(normalize(raw, dataset, columns, order=("part", "seq")))

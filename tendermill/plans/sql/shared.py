@@ -190,3 +190,11 @@ def statement(query: str) -> str:
             needed.insert(0, f"{name} AS MATERIALIZED ({definition})")
             text = f"{text} {definition}"
     return f"WITH {', '.join(needed)} SELECT * FROM ({query})" if needed else query
+
+
+def with_recurring(complete_statement: str) -> str:
+    """The statement over all listings and evaluations, with those of recurring purchases after the others."""
+    for table, recurring in (("bid_listings", "recurring_listings"), ("vendor_evaluations", "recurring_evaluations")):
+        parts = [f"SELECT * REPLACE ([{part}, seq] AS seq) FROM {name}" for part, name in enumerate((table, recurring))]
+        complete_statement = complete_statement.replace(f"FROM {table}", f"FROM ({' UNION ALL BY NAME '.join(parts)})")
+    return complete_statement

@@ -1,6 +1,6 @@
 """Questions about vendors in SQL."""
 
-from tendermill.plans.sql.shared import clean, mean, percent, statement
+from tendermill.plans.sql.shared import clean, mean, percent, statement, with_recurring
 
 TECHNICAL_REJECTION_RATES = statement(f"""
     WITH entries AS (
@@ -101,23 +101,25 @@ _DEFEATS = f"""
     ) b USING (bid_id)
     WHERE loser != winner"""
 
-BID_ROTATION_PAIRS = statement(f"""
+BID_ROTATION_PAIRS = with_recurring(statement(f"""
     WITH duels AS (
         SELECT least(loser, winner) AS vendor_a, greatest(loser, winner) AS vendor_b, winner,
             lag(winner) OVER (PARTITION BY vendor_a, vendor_b ORDER BY end_date, bid_id) AS previous
         FROM ({_DEFEATS}) JOIN listings USING (bid_id) WHERE end_date IS NOT NULL)
     SELECT vendor_a, vendor_b, count(*) AS duels, count(*) FILTER (winner = vendor_a) AS wins_a,
         count(*) FILTER (winner = vendor_b) AS wins_b, count(*) FILTER (winner != previous) AS turns,
-        {percent("turns", "count(*) - 1")}::DOUBLE AS turn_pct
-    FROM duels GROUP BY 1, 2 HAVING turns >= 3""")
+        {percent("turns", "count(*) - 1")}::DOUBLE AS turn_pct, 2 * wins_a * wins_b / count(*) AS expected_turns,
+        (turns - expected_turns) * count(*) * sqrt(count(*) - 1)
+            / nullif(sqrt(2 * wins_a * wins_b * (2 * wins_a * wins_b - count(*))), 0) AS turn_score
+    FROM duels GROUP BY 1, 2 HAVING turn_score >= 3 AND least(wins_a, wins_b) >= 0.35 * count(*)"""))
 
-COVER_BIDDERS = statement(f"""
+COVER_BIDDERS = with_recurring(statement(f"""
     SELECT loser AS vendor_name, winner AS favoured_vendor, quote_count, count(*) AS losses,
         {mean("margin")}::DOUBLE AS avg_margin_pct
     FROM ({_DEFEATS}) JOIN (
         SELECT vendor_name AS loser, count(*) AS quote_count FROM quotes WHERE bid_id IS NOT NULL
         GROUP BY vendor_name HAVING NOT bool_or(won)) USING (loser)
-    GROUP BY 1, 2, 3 HAVING losses >= 3 AND losses > quote_count / 2""")
+    GROUP BY 1, 2, 3 HAVING losses >= 3 AND losses > quote_count / 2"""))
 
 SHARED_CONTACT_BIDDERS = statement("""
     SELECT bid_id, email AS contact_email, list_sort(list(DISTINCT vendor)) AS vendor_names,

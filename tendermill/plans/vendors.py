@@ -6,7 +6,7 @@ from tendermill.operators import collusion, identity, vendors
 from tendermill.operators.dominance import dominance_scores
 from tendermill.operators.pricing import PRICE_INPUTS, named_quotes
 from tendermill.operators.shaping import with_doubles
-from tendermill.plans.inputs import cleaned, curated, curated_bids
+from tendermill.plans.inputs import cleaned, combined_bids, curated, curated_bids
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
 from tendermill.sources.tables import read_table
 
@@ -15,6 +15,10 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_quotes(curated(spark, data_dir, EVALUATIONS, *PRICE_INPUTS, "awarded_flag"))
 
 
+def _all_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return named_quotes(combined_bids(spark, data_dir, EVALUATIONS, *PRICE_INPUTS, "awarded_flag"))
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.clean_profiles(read_table(spark, data_dir, "vendor_profiles"))
 
@@ -54,14 +58,14 @@ def identical_price_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bid_rotation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of vendors that keep meeting and take turns at winning, as a cartel sharing out bids would."""
-    listings = curated_bids(spark, data_dir, LISTINGS, "end_date")
-    return with_doubles(collusion.rotating_winners(_quotes(spark, data_dir), listings))
+    """Pairs of vendors that take turns at winning far more regularly than chance allows, as a cartel would."""
+    listings = combined_bids(spark, data_dir, LISTINGS, "end_date")
+    return with_doubles(collusion.rotating_winners(_all_quotes(spark, data_dir), listings))
 
 
 def cover_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors that never win and mostly lose to one rival, and so may quote only to fake competition."""
-    return with_doubles(collusion.cover_bidders(_quotes(spark, data_dir)))
+    return with_doubles(collusion.cover_bidders(_all_quotes(spark, data_dir)))
 
 
 def shared_contact_bidders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,24 +187,29 @@ EVALUATIONS = Dataset(
     cleaned=_EVALUATION,
 )
 
-# Evaluations taken from a page keep the measures and flags that were worked out on that page.
+# Evaluations taken from a page keep the measures and flags that were worked out on that page. Those can differ
+# between the pages of one bid, so the cleaned rows also keep their order.
 _MEASURED_EVALUATION = struct(_EVALUATION, PRICE_MEASURES, ANOMALY_FLAGS)
 MEASURED_EVALUATIONS = Dataset(
     name=EVALUATIONS.name,
     key=EVALUATIONS.key,
     amount=EVALUATIONS.amount,
     record=_MEASURED_EVALUATION,
-    cleaned=_MEASURED_EVALUATION,
+    cleaned=struct(_MEASURED_EVALUATION, seq=LONG),
 )
 
 DATASETS = (LISTINGS, RESULTS, EVALUATIONS)
 EXTRACTED_DATASETS = (LISTINGS, RESULTS, MEASURED_EVALUATIONS)
 
+# The optional tables of purchases that an office tenders again and again. Their rows come after those of the dataset.
+RECURRING_TABLES = {LISTINGS: "recurring_listings", EVALUATIONS: "recurring_evaluations"}
+
 _SELLER_ROW = struct(capture_id=LONG, row_pos=INT, bid_id=TEXT, seller_name=TEXT)
 
 # The input tables. The first column of each gives its order of arrival.
 TABLES = {
     **{dataset.name: dataset.stored for dataset in DATASETS},
+    **{name: dataset.stored for dataset, name in RECURRING_TABLES.items()},
     "vendor_profiles": struct(ARRIVAL, vendor_id=TEXT, vendor_name=TEXT, contact_email=TEXT),
     "technical_rows": struct(_SELLER_ROW, participated_on=TEXT, mse_mii_status=TEXT, tech_status=TEXT),
     "financial_rows": struct(_SELLER_ROW, offered_item=TEXT, price_text=TEXT, rank_text=TEXT),

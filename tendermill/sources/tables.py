@@ -31,10 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder of tables holds one of that name."""
+    return folders.exists(spark, table_path(folder, name))
+
+
 def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but a missing table is empty."""
-    is_present = folders.exists(spark, table_path(data_dir, name))
-    return read_table(spark, data_dir, name) if is_present else empty_table(spark, TABLES[name])
+    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else empty_table(spark, TABLES[name])
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -46,11 +50,11 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
-def replace_partitions(rows: DataFrame, schema: StructType, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, schema: StructType, path: str, *partition_by: str) -> None:
     """Replace those partitions of a stored table for which there are rows, and leave the others untouched."""
     logger.info("updating %s", path)
-    writer = conform(rows, schema).hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = conform(rows, schema).hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -65,6 +69,6 @@ def scan_tasks(scan: DataFrame) -> int:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly to parse. Large scans already do and are not moved."""
+    """Give every core a share of a scan that is costly to parse. Large scans already do, and streams stay too."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if 2 * scan_tasks(documents) <= cores else documents
+    return documents if documents.isStreaming or 2 * scan_tasks(documents) > cores else documents.repartition(cores)

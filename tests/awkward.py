@@ -187,7 +187,7 @@ def cartel():
     return [
         {"bid_id": bid_id(number), "vendor_name": name, "quoted_price": Decimal(number + place)}
         | {"financially_qualified": True, "awarded_flag": place == number % 2}
-        for number in range(300, 306)
+        for number in range(300, 314)
         for place, name in enumerate(["Even", "Odd", "Cover"][: 3 - number % 2])
     ]
 
@@ -292,14 +292,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = Values(seed)
     cartel_listings = [{"bid_id": entry["bid_id"], "end_date": "1-1-2025"} for entry in cartel()]
     return {
-        "bid_listings": arrivals(draw, [listing(draw) for _ in range(240)] + cartel_listings),
+        "bid_listings": arrivals(draw, [listing(draw) for _ in range(240)] + cartel_listings[:15]),
         "bid_results": arrivals(draw, [result(draw) for _ in range(240)]),
-        "vendor_evaluations": arrivals(draw, [evaluation(draw) for _ in range(900)] + cartel()),
+        "vendor_evaluations": arrivals(draw, [evaluation(draw) for _ in range(900)] + cartel()[:15]),
         "vendor_profiles": arrivals(draw, [profile(draw) for _ in range(150)]),
         "technical_rows": seller_rows(draw, tech_status=draw.status),
         "financial_rows": seller_rows(draw, price_text=lambda: draw.choice(ODD_NUMBERS), rank_text=draw.rank),
         "portal_pages": draw.with_copies([captured_page(draw, page_id) for page_id in range(150)]),
         "export_files": export_files(draw),
+        "recurring_listings": arrivals(draw, [listing(draw) for _ in range(20)] + cartel_listings),
+        "recurring_evaluations": arrivals(draw, [evaluation(draw) for _ in range(60)] + cartel()),
         "header_synonyms": synonyms(),
         "page_selectors": [dict(zip(TABLES["page_selectors"].names, (n, *row))) for n, row in enumerate(SELECTORS)],
     }

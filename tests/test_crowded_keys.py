@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tendermill.operators import collusion, markets
 from tendermill.operators.components import connected_components
 from tendermill.operators.dominance import dominance_scores
-from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.joins import lookup, pair_up, with_group_totals
 from tendermill.operators.matching import match_results
 from tendermill.operators.ordered import max_of, medians, ordered, sum_of
-from tendermill.operators.pairs import frequent_pairs
+from tendermill.operators.pairs import GroupSizes, frequent_pairs
 from tests.comparing import assert_same_rows, executed_plan, rows_of
 
 # Pairing up a group of this size would give billions of rows, and the test would not end.
@@ -58,22 +58,31 @@ def test_medians_are_exact(spark):
     assert_same_rows(medians(rows, ["key"], "value"), rows_of(expected))
 
 
-@pytest.mark.parametrize(("min_shared", "small_group"), [(1, 0), (2, 0), (3, 0), (3, 16), (4, 1000)])
-def test_frequent_pairs_equal_those_found_by_pairing_everybody(spark, min_shared, small_group):
+def test_a_join_that_multiplies_one_key_is_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 8})
+    sides = [spark.range(2000).selectExpr("int(id = 0) AS key", f"id AS {name}") for name in "ab"]
+    per_task = [rows for _, rows in pair_up(*sides, "key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1999**2 + 1 and max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize(
+    ("min_shared", "sizes"), [(1, (0, 128)), (2, (0, 2)), (3, (0, 1000)), (3, (16, 19)), (4, (1000, 1000))]
+)
+def test_frequent_pairs_equal_those_found_by_pairing_everybody(spark, min_shared, sizes):
     draw = random.Random(min_shared)
     groups = [sorted(draw.sample(range(150), size)) for size in (150, 140, 70, 70, 20, 17, 16, 1, *[5] * 60)]
     expected = Counter(pair for members in groups for pair in combinations(members, 2))
     memberships = [(group, member) for group, members in enumerate(groups) for member in members]
     rows = spark.createDataFrame(memberships, "group int, member int")
-    pairs = frequent_pairs(rows, min_shared, small_group=small_group).collect()
+    pairs = frequent_pairs(rows, min_shared, sizes=GroupSizes(*sizes)).collect()
     found = sorted((min(a, b), max(a, b), shared) for a, b, shared in pairs)
     assert found == sorted((*pair, shared) for pair, shared in expected.items() if shared >= min_shared)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, configure):
-    configure({"spark.sql.shuffle.partitions": 2})
+    configure({"spark.sql.shuffle.partitions": 2, "spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     edges = [(node, node + 1) for node in range(400)] + [(1000, 1000 + leaf) for leaf in range(400)] + [(2000, 2000)]
-    components = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    components = connected_components(spark.createDataFrame(edges, "a long, b long"), edges_at_once=300)
     spans = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert sorted(map(tuple, spans.collect())) == [(0, 400, 401), (1000, 1399, 400), (2000, 2000, 1)]
 
@@ -123,6 +132,58 @@ def test_a_busy_vendor_with_very_many_addresses_multiplies_nothing(spark):
     assert tuple(shared.agg(F.count("*"), F.bool_and(is_own_pair)).first()) == (HUGE, True)
 
 
+def test_long_lists_whose_items_are_also_bought_alone_and_in_twos_are_not_paired_up(spark):
+    everything = f"array_append(sequence(1L, {HUGE}), {HUGE} + 1 + id) AS items"
+    lists = spark.range(2).selectExpr("-1 - id AS set_id", everything)
+    alone = spark.range(1, HUGE + 1).selectExpr("id AS set_id", "array(id) AS items")
+    twos = spark.range(1001, HUGE, 2).selectExpr(f"{HUGE} + id AS set_id", "array(id, id + 1) AS items")
+    demand = markets.item_demand(lists.union(alone).union(twos).withColumn("bids", F.lit(1)))
+    companion = F.expr("if(companion_bids = 3, abs(top_companion - item_name), top_companion)")
+    outcomes = sorted(map(tuple, demand.groupBy("companion_bids", companion).count().collect()))
+    assert outcomes == [(1, 1, 2), (2, 1, 999), (2, 2, 1), (3, 1, HUGE - 1000)]
+
+
+def test_a_crowd_that_ties_twice_and_in_twos_elsewhere_is_not_paired_up(spark):
+    bids = "explode(array('big', 'bigger', string(id div 2))) AS bid_id"
+    quotes = spark.range(HUGE).selectExpr(bids, "string(id) AS vendor_name", "1 AS quoted_price")
+    rings = collusion.price_rings(quotes).groupBy("ring_id", "ring_size", "partner_count").count()
+    assert [tuple(row) for row in rings.collect()] == [("0", HUGE, HUGE - 1, HUGE)]
+
+
+def test_crowds_that_cross_like_a_grid_are_not_paired_up(spark):
+    bids = "array('x' || id % 2, 'y' || id div 2 % 2, 'z' || id div 4 % 2, 'w' || id div 8 % 200, 'v' || id div 1600)"
+    memberships = spark.range(HUGE + 1).selectExpr("id AS member", f"id % {HUGE} AS id")
+    pairs = frequent_pairs(memberships.selectExpr("member", f"explode({bids}) AS group"), 5)
+    assert [(min(a, b), max(a, b), shared) for a, b, shared in pairs.collect()] == [(0, HUGE, 5)]
+
+
+def test_rivals_of_two_huge_bids_are_counted_without_listing_them(spark):
+    outcomes = "stack(3, 'a', id % 2 = 0, 'b', id % 4 < 2, string(id div 4), id % 4 = 3) AS (bid_id, won)"
+    scores = dominance_scores(spark.range(HUGE).selectExpr("string(id) AS vendor_name", outcomes), iterations=1)
+    beaten = scores.groupBy(F.expr("int(vendor_name) % 4"), "rivals_beaten").count()
+    expected = [3 * HUGE // 4, HUGE // 2, HUGE // 2, 3]
+    assert sorted(map(tuple, beaten.collect())) == [(kind, rivals, HUGE // 4) for kind, rivals in enumerate(expected)]
+
+
+def test_two_busy_vendors_with_very_many_addresses_each_multiply_nothing(spark):
+    vendors = "stack(4, 'left', 'l' || id, 'right', 'r' || id, 'a' || id, 'l' || id, 'b' || id, 'r' || id)"
+    rows = spark.range(HUGE).selectExpr("string(id) AS bid_id", f"{vendors} AS (vendor_name, contact_email)")
+    profiles = rows.drop("bid_id").union(spark.sql("VALUES ('left', 'both'), ('right', 'both')"))
+    shared = collusion.shared_contacts(rows.withColumn("awarded_flag", F.lit(False)), profiles)
+    kinds = shared.groupBy(F.expr("left(contact_email, 1)"), F.col("vendor_names")[1]).count()
+    assert sorted(map(tuple, kinds.collect())) == [("b", "right", HUGE), ("l", "left", HUGE), ("r", "right", HUGE)]
+
+
+def test_dealing_with_rich_vendors_apart_changes_nothing(spark):
+    def drawn(name, choices):
+        return f"string(pmod(hash(id, '{name}'), {choices})) AS {name}"
+
+    entries = spark.range(300).selectExpr(drawn("bid_id", 70), drawn("vendor_name", 20), "id % 5 = 0 AS awarded_flag")
+    profiles = spark.range(70).selectExpr(drawn("vendor_name", 22), drawn("contact_email", 15))
+    listed, apart = (collusion.shared_contacts(entries, profiles, few_addresses=few) for few in (100, 2))
+    assert_same_rows(apart, rows_of(listed))
+
+
 def test_very_many_sightings_of_one_bid_are_matched_without_pairing_them(spark):
     sightings = spark.range(HUGE).selectExpr(
         "id AS seq", "'B' AS bid_id", "timestamp_ntz'2025-01-01' AS scraped_at", "id % 2 = 1 AS is_result"
