@@ -1,8 +1,9 @@
 """Product families learned from free-text categories, without a catalogue.
 
-A short item name ends in the noun that says what the thing is: "heavy duty *spanner*". Words that mostly stand
-in that place are product nouns. A long description, such as that of a maintenance service, then belongs to
-the best-attested product noun anywhere in it, and a list of items to the family that most of them are in.
+An item name ends in the noun that says what the thing is: "heavy duty *spanner*". Words that mostly stand in that
+place are product nouns. Every item is evidence, but the longer it is, the likelier it is a description and not a name,
+and the less it weighs. So a maintenance service belongs to a well-attested product noun anywhere in its text rather
+than to its last word, and a list of items to the family that most of them are in.
 """
 
 from pyspark.sql import DataFrame
@@ -13,22 +14,25 @@ from tendermill.operators.joins import lookup, with_group_totals
 from tendermill.operators.shaping import named
 from tendermill.workspace import materialize
 
-MAX_NAME_WORDS = 4
 UNKNOWN_FAMILY = "(other)"
 
+# What a product noun's best evidence still counts where it is not an item's last word.
+MID_TEXT_SHARE = 0.2
+
 
 def _phrase_families(phrases: DataFrame) -> DataFrame:
     """The ``family`` of each distinct list of ``words`` that holds a product noun."""
-    uses = phrases.select(
-        "phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")
-    ).withColumns({"is_name": F.col("length") <= MAX_NAME_WORDS, "is_last": F.expr("place = length - 1")})
+    # Decimal weights add up to the same in any order.
+    uses = phrases.selectExpr(
+        "phrase_id", "size(words) AS length", "posexplode(words) AS (place, word)"
+    ).selectExpr("*", "cast(1 / length AS decimal(13, 12)) AS weight", "place = length - 1 AS is_last")
+    ending = F.when(F.col("is_last"), F.col("weight"))
     nouns = (
-        uses.where("is_name")
-        .groupBy("word")
-        .agg(*named(names_ended=F.count_if("is_last"), names=F.count("*")))
-        .where("2 * names_ended > names")
+        uses.groupBy("word")
+        .agg(*named(best_evidence=F.max(ending), evidence=F.sum(ending), all_uses=F.sum("weight")))
+        .where("2 * evidence > all_uses")
     )
-    preference = F.expr("struct(is_name AND is_last, names_ended, place)")
+    preference = F.struct(F.coalesce(ending, MID_TEXT_SHARE * F.col("best_evidence")), "evidence", "place")
     return lookup(uses, nouns, "word").groupBy("phrase_id").agg(F.max_by("word", preference).alias("family"))
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.dates import days_between
 from tendermill.functions.text import words_of
-from tendermill.models.training import TRAINING_CUTOFF, ModelSpec, is_training, train_and_score
+from tendermill.models.training import TRAINING_CUTOFF, ModelSpec, hashed_terms, is_training, train_and_score
 from tendermill.operators.joins import lookup, with_group_totals
-from tendermill.operators.pricing import DEFAULT_LIMITS, bid_prices
+from tendermill.operators.pricing import bid_prices
 from tendermill.operators.shaping import named
+from tendermill.settings import DEFAULTS
 from tendermill.workspace import materialize
 
 # A vendor's strength is pulled toward the average as if it had been due, and taken, this many more wins.
@@ -23,18 +24,17 @@ _WINNER = ModelSpec("binomial", ("log_strength", "log_rival_strength", "log_fiel
 
 
 def listing_features(listings: DataFrame) -> DataFrame:
-    """Per listing with an end date: its size, how long it is open, and all ``words`` of its category.
+    """Per listing with an end date: its size, how long it is open, and its ``terms``.
 
-    Its ``terms`` are its buyer and the words of the item that leads the purchase.
+    Every item of the category gives its words and the buyer as terms, so a word counts by the share of items with it.
     """
-    buyer = F.expr("array('ministry:' || ministry, 'department:' || department)")
-    category = F.coalesce("item_category", F.lit(""))
+    buyer = F.expr("array('ministry:' || ifnull(ministry, ''), 'department:' || ifnull(department, ''))")
+    items = F.split(F.coalesce("item_category", F.lit("")), ",")
     # Spark's logarithm is null wherever it is undefined.
     log_quantity = F.log("quantity")
     log_days_open = F.log1p(days_between(F.col("start_date"), F.col("end_date")))
     features = named(
-        words=words_of(category),
-        terms=F.concat(words_of(F.substring_index(category, ",", 1)), F.array_compact(buyer)),
+        terms=hashed_terms(F.flatten(F.transform(items, lambda item: F.array_union(words_of(item), buyer)))),
         log_quantity=F.zeroifnull(log_quantity),
         has_no_quantity=log_quantity.isNull().cast("double"),
         log_items=F.log1p("items_count"),
@@ -48,7 +48,7 @@ def participation_risks(
     listings: DataFrame, evaluations: DataFrame, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Per bid from ``cutoff`` on: whether it drew too few quotes, and the chance of that by its listing."""
-    is_low = F.col("vendor_count") < DEFAULT_LIMITS.min_quotes
+    is_low = F.col("vendor_count") < DEFAULTS.limits.min_quotes
     quoted = bid_prices(evaluations).where("vendor_count > 0")
     examples = listing_features(listings).join(quoted.select("bid_id", is_low.cast("double").alias("label")), "bid_id")
     scored = train_and_score(examples, _PARTICIPATION, folder, cutoff)

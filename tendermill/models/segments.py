@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.models.training import in_fixed_layout
 from tendermill.operators.reports import vendor_totals
 from tendermill.workspace import materialize, run_together
 
@@ -13,7 +14,6 @@ SEGMENTS = 5
 MIN_PARTICIPATIONS = 5
 RESTARTS = 4
 
-_POINTS_PER_PARTITION = 500_000
 _TRAITS = {
     "log_participations": "ln(participations)",
     "financial_share": "financial_share",
@@ -52,11 +52,9 @@ def with_segments(behaviour: DataFrame, segments: int = SEGMENTS, restarts: int
     """
     vendors = _with_points(materialize(behaviour))
     distinct = materialize(vendors.groupBy("point").count())
-    point_count = distinct.count()
-    if point_count < 2:
+    if distinct.count() < 2:
         return vendors.withColumn("segment", F.lit(0))
-    partitions = point_count // _POINTS_PER_PARTITION + 1
-    points = materialize(distinct.repartition(partitions, "point").sortWithinPartitions("point"))
+    points = in_fixed_layout(distinct, ["point"])
     columns = {"featuresCol": "point", "weightCol": "count", "predictionCol": "segment"}
     starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, **columns) for seed in range(restarts)]
     models = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])

@@ -1,43 +1,53 @@
 """Fitting a generalized linear model on older bids, saving it, and scoring newer ones with the saved copy."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.shaping import named, stack
+from tendermill.operators.shaping import stack
 from tendermill.sources.flat_files import write_flat
 from tendermill.workspace import materialize
 
 # Models learn from bids that closed before this day and score the others.
 TRAINING_CUTOFF = date(2025, 7, 1)
 
-# Tasks add up in any order, so the last digits of a fit are noise. They are cut off for repeatable scores.
+TERM_SPACE = 1 << 20
+
+# Tasks add up in any order, so the last digits of features and fits are noise. They are cut off for repeatable scores.
 _SCORE_PLACES = 6
 
 
+_MIN_PARTITIONS = 4
+_ROWS_PER_PARTITION = 500_000
+
+
 @dataclass(frozen=True)
 class ModelSpec:
-    """How ``label`` is learned from numeric columns and, optionally, two lists of texts.
+    """How ``label`` is learned from numeric columns and, with ``uses_text``, from the ``hashed_terms`` in ``terms``.
 
-    Each of the ``terms`` has an effect of its own; ``words`` count by their share, so a long text weighs no more.
-    ``shrinkage`` is the weight of the evidence, in examples, that a feature has no effect. The vocabulary is
-    kept small because the solver holds a square matrix of the features; in return it needs only a few passes.
+    Every term has an effect of its own, in proportion to its count over that of the list's most frequent term.
+    ``shrinkage`` is the weight of the evidence, in examples, that a feature has no effect.
     """
 
     family: str
     numbers: Sequence[str]
     shrinkage: float
     uses_text: bool = False
-    vocabulary_size: int = 1000
-    word_buckets: int = 128
+
+
+def hashed_terms(texts: Column) -> Column:
+    """Texts as names from a set of ``TERM_SPACE``. That bounds a model's size without leaving any text out."""
+    return F.transform(texts, lambda text: F.pmod(F.xxhash64(text), TERM_SPACE).cast("string"))
 
 
 def is_training(cutoff: date) -> Column:
@@ -45,42 +55,40 @@ def is_training(cutoff: date) -> Column:
     return F.to_date("end_date") < cutoff
 
 
+def in_fixed_layout(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in partitions and an order that depend on the rows alone, so that a fit goes alike on any cluster."""
+    partitions = _MIN_PARTITIONS + stored.count() // _ROWS_PER_PARTITION
+    return materialize(stored.repartition(partitions, *keys).sortWithinPartitions(*keys))
+
+
 def _encoders(examples: DataFrame, spec: ModelSpec) -> list[Transformer]:
     if not spec.uses_text:
         return [VectorAssembler(inputCols=list(spec.numbers), outputCol="features")]
-    # Spark's own vocabulary fit breaks ties at its size limit by chance.
-    counted = examples.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counted.orderBy(F.desc("count"), "term").take(spec.vocabulary_size)] or [""]
+    # Only the names in use get a coefficient, which keeps the solver's vectors short while there are few.
+    in_use = sorted(term for (term,) in examples.select(F.explode("terms")).distinct().collect())
     return [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="term_vector", binary=True),
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=spec.word_buckets),
-        Normalizer(inputCol="word_counts", outputCol="word_shares", p=1.0),
-        VectorAssembler(inputCols=[*spec.numbers, "term_vector", "word_shares"], outputCol="features"),
+        CountVectorizerModel.from_vocabulary(in_use or [""], inputCol="terms", outputCol="term_counts"),
+        Normalizer(inputCol="term_counts", outputCol="term_shares", p=math.inf),
+        VectorAssembler(inputCols=[*spec.numbers, "term_shares"], outputCol="features"),
     ]
 
 
 def _with_prior(vectors: DataFrame) -> DataFrame:
-    """Weighted examples, with a faint one of each label that has a trace of every feature.
-
-    They keep the equations solvable when the history is empty, all of one kind, or constant in some feature.
-    """
+    """Weighted examples, and a faint blank one of each label, so that an empty or one-sided history can be fitted."""
     size = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
-    faint = F.lit(0.001)
-    prior = vectors.sparkSession.range(0, 2, numPartitions=1).select(
-        *named(label=F.col("id").cast("double"), weight=faint, features=array_to_vector(F.array_repeat(faint, size)))
-    )
-    return stack([vectors.selectExpr("label", "1D AS weight", "features"), prior])
+    prior = vectors.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0.001D AS weight")
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), size))
+    return stack([vectors.selectExpr("label", "1D AS weight", "features"), prior.withColumn("features", blank)])
 
 
 def _fit(training: DataFrame, spec: ModelSpec) -> PipelineModel:
-    encoders = _encoders(training, spec)
-    vectors = _with_prior(PipelineModel(encoders).transform(training)).persist()
-    try:
-        penalty = spec.shrinkage / vectors.count()
-        regression = GeneralizedLinearRegression(family=spec.family, weightCol="weight", regParam=penalty, tol=0.01)
-        return PipelineModel([*encoders, regression.fit(vectors)])
-    finally:
-        vectors.unpersist()
+    """Fit by L-BFGS on sparse vectors, at a cost that follows the terms in the examples rather than their variety."""
+    encoders, inputs = _encoders(training, spec), ["label", *spec.numbers, *(["terms"] if spec.uses_text else [])]
+    vectors = _with_prior(PipelineModel(encoders).transform(in_fixed_layout(training.select(*inputs), inputs)))
+    settings = {"weightCol": "weight", "standardization": False, "regParam": spec.shrinkage / (training.count() + 1)}
+    if spec.family == "binomial":
+        return PipelineModel([*encoders, LogisticRegression(**settings).fit(vectors)])
+    return PipelineModel([*encoders, LinearRegression(solver="l-bfgs", **settings).fit(vectors)])
 
 
 def _quality(scored: DataFrame, training: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -102,11 +110,12 @@ def _quality(scored: DataFrame, training: DataFrame, spec: ModelSpec) -> DataFra
 
 def train_and_score(examples: DataFrame, spec: ModelSpec, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The examples from ``cutoff`` on with a ``prediction``; the model and its quality go to ``folder``."""
-    examples = materialize(examples)
+    examples = materialize(examples.withColumns({name: F.round(name, _SCORE_PLACES) for name in spec.numbers}))
     training, model_path = examples.where(is_training(cutoff)), f"{folder}/model"
     _fit(training, spec).write().overwrite().save(model_path)
     predicted = PipelineModel.load(model_path).transform(examples.where(~is_training(cutoff)))
-    kept = [name for name in examples.columns if name not in (*spec.numbers, "terms", "words")]
-    scored = materialize(predicted.select(*kept, F.round("prediction", _SCORE_PLACES).alias("prediction")))
+    kept = [name for name in examples.columns if name not in (*spec.numbers, "terms")]
+    prediction = vector_to_array(F.col("probability"))[1] if spec.family == "binomial" else F.col("prediction")
+    scored = materialize(predicted.select(*kept, F.round(prediction, _SCORE_PLACES).alias("prediction")))
     write_flat(_quality(scored, training, spec), folder, "quality", "json")
     return scored
