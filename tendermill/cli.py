@@ -1,17 +1,36 @@
-"""The command line: list the plans, run one on a folder of tables, or import a crawler's files."""
+"""The command line: list and run plans, publish from cleaned tables, report several portals or import files."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from pathlib import Path
 
+from tendermill.jobs.portals import Portal, report_portals
+from tendermill.jobs.publishing import publish_cleaned
 from tendermill.plans import TOPICS, all_plans, plans_of
 from tendermill.session import build_session
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.handovers import read_handed_over_files
 from tendermill.sources.tables import table_path, write_table
 
 
+def _json(argument: str) -> dict | list:
+    """JSON that is given either as it is or as the name of a file."""
+    return json.loads(argument if argument.lstrip().startswith(("{", "[")) else Path(argument).read_text())
+
+
+def _settings(argument: str) -> Settings:
+    return Settings.from_mapping(_json(argument))
+
+
+def _portals(argument: str) -> list[Portal]:
+    listed = _json(argument)
+    return [Portal(one["name"], one["input"], Settings.from_mapping(one.get("settings", {}))) for one in listed]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tendermill", description=__doc__)
     parser.add_argument("--master", help="a Spark master URL, if spark-submit does not give one")
@@ -21,10 +40,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--input", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder for the result and whatever else the plan writes")
-    run.add_argument("--generated-at", type=datetime.fromisoformat, help="the time stamp of written reports")
+    run.add_argument("--follow", action="store_true", help="let a streaming plan take in its tables' new files")
+    publish = commands.add_parser("publish", help="publish all reports from a folder of cleaned CSV tables")
+    publish.add_argument("--input", required=True, help="the folder of cleaned tables, which is only read")
+    publish.add_argument("--output", required=True, help="the folder for the reports")
+    portals = commands.add_parser("portals", help="ingest, clean and report several portals, each by its own rules")
+    portals.add_argument("portals", type=_portals, help="a JSON list of name, input and settings, or a file with it")
+    portals.add_argument("--output", required=True, help="the folder that gets a subfolder per portal")
     files = commands.add_parser("import-files", help="store a folder of JSON and CSV files as export_files")
     files.add_argument("--input", required=True, help="the folder that holds the files")
     files.add_argument("--output", required=True, help="a folder of tables that has no export_files yet")
+    for command in (run, publish):
+        command.add_argument("--settings", type=_settings, default=DEFAULTS, help="a JSON object, or a file with it")
+    for command in (run, publish, portals):
+        command.add_argument("--generated-at", type=datetime.fromisoformat, help="the time stamp of written reports")
     return parser
 
 
@@ -37,8 +66,10 @@ def _plan_list() -> Iterator[str]:
 
 def _run_plan(arguments: argparse.Namespace) -> None:
     plan = all_plans()[arguments.plan]
-    offered = {"output_dir": arguments.output, "generated_at": arguments.generated_at}
+    offered = vars(arguments) | {"output_dir": arguments.output}
     options = {name: value for name, value in offered.items() if name in inspect.signature(plan).parameters}
+    if arguments.follow and not (arguments.output and "follow" in options):
+        raise SystemExit("--follow needs a streaming plan, and --output for its checkpoint")
     result = plan(build_session(arguments.master), arguments.input, **options)
     if arguments.output:
         result = write_table(result, f"{arguments.output}/results", arguments.plan)
@@ -54,6 +85,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(_plan_list()))
     elif arguments.command == "run":
         _run_plan(arguments)
+    elif arguments.command == "publish":
+        spark = build_session(arguments.master)
+        publish_cleaned(spark, arguments.input, arguments.output, arguments.generated_at, arguments.settings).show()
+    elif arguments.command == "portals":
+        spark = build_session(arguments.master)
+        report_portals(spark, arguments.portals, arguments.output, arguments.generated_at).show(vertical=True)
     else:
         files = read_handed_over_files(build_session(arguments.master), arguments.input)
         files.write.parquet(table_path(arguments.output, "export_files"), mode="errorifexists")

@@ -3,6 +3,8 @@
 Money stays decimal until a result leaves the library, so sums do not depend on the order of rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -37,10 +39,11 @@ def _parse_decimal(text: Column, kind: DecimalType) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_NUMBER), bounded)
 
 
-def parse_amount(text: Column) -> Column:
-    """An amount without its currency marks, commas and white space, half-up to 2 places; else null."""
+def parse_amount(text: Column, places: int = MONEY.scale) -> Column:
+    """An amount without its currency marks, commas and white space, half-up to ``places``; else null."""
+    kind = DecimalType(MONEY.precision - MONEY.scale + places, places)
     bare = without(F.regexp_replace(text, rf"(?U)[{CURRENCY_SIGNS},\s]", ""), *CURRENCY_WORDS)
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY)).otherwise(_parse_decimal(bare, MONEY))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(kind)).otherwise(_parse_decimal(bare, kind))
 
 
 def parse_quote(text: Column) -> Column:
@@ -48,9 +51,10 @@ def parse_quote(text: Column) -> Column:
     return F.coalesce(parse_amount(text), F.lit(0))
 
 
-def parse_result_price(text: Column) -> Column:
-    """A price cell by the narrower rule of results: unrounded, and 0 if any other mark is present."""
-    return F.coalesce(parse_number(strip(without(text, *RESULT_PRICE_MARKS))), F.lit(0.0))
+def parse_result_price(text: Column, marks: Sequence[str] | None = RESULT_PRICE_MARKS) -> Column:
+    """A price cell by the narrower rule of results: unrounded, and 0 with any other mark. None reads it as a quote."""
+    price = parse_amount(text) if marks is None else parse_number(strip(without(text, *marks)))
+    return F.coalesce(price.cast("double"), F.lit(0.0))
 
 
 def parse_count(text: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tendermill.operators import quality
 from tendermill.operators.shaping import stack
 from tendermill.schemas import Dataset
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.flat_files import FORMATS, write_flat, write_flat_unless_empty
 from tendermill.workspace import materialize, materialize_all, run_together
 
@@ -27,9 +28,9 @@ class RawTable:
     order: Sequence[str] = ("seq",)
     malformed: DataFrame | None = None
 
-    def tallied(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def tallied(self, columns: Sequence[str] | None = None, settings: Settings = DEFAULTS) -> DataFrame:
         """The normalized rows, as ``quality.normalize_with_tallies`` gives them."""
-        return quality.normalize_with_tallies(self.rows, self.dataset, columns, self.order)
+        return quality.normalize_with_tallies(self.rows, self.dataset, columns, self.order, settings.amount_places)
 
 
 def time_stamp(moment: datetime | None) -> str:
@@ -73,9 +74,11 @@ def write_quality_report(
     return report
 
 
-def clean_tables(raw: Sequence[RawTable], folder: str, generated_at: datetime | None = None) -> DataFrame:
+def clean_tables(
+    raw: Sequence[RawTable], folder: str, generated_at: datetime | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the cleaned tables and their quality report, replacing earlier ones, and return the report."""
-    tallied = materialize_all(table.tallied() for table in raw)
+    tallied = materialize_all(table.tallied(settings=settings) for table in raw)
     writes = [partial(write_cleaned, rows, table.dataset, folder) for table, rows in zip(raw, tallied)]
     reporting = partial(write_quality_report, raw, tallied, folder, generated_at)
     return run_together(tallied[0].sparkSession, [reporting, *writes])[0]

@@ -3,13 +3,12 @@
 Both merges are insert-only. Stored rows win, then the first new record of each key; keys compare as raw text.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.functions.text import BID_ID_PATTERN
 from tendermill.operators import records
 from tendermill.operators.cards import CARD_ORDER, card_listings, cardless_pages, with_detail_pages
 from tendermill.operators.dedup import new_records, with_merge_action, with_seq_after
@@ -28,13 +27,16 @@ from tendermill.schemas import (
     Dataset,
     struct,
 )
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.batches import AppendTable
 from tendermill.sources.json_files import json_elements
-from tendermill.sources.pages import DETAIL_PARTS, PORTAL_ORIGIN, cards_part, pages_of_kind, parse_pages
-from tendermill.workspace import materialize, run_together
+from tendermill.sources.pages import DETAIL_PARTS, cards_part, pages_of_kind, parse_pages
+from tendermill.workspace import materialize, materialize_all, run_together
 
-_PAGE_ROW = struct(page_id=LONG, row_no=INT)
-_QUARANTINED = struct(struct(dataset=TEXT), _PAGE_ROW, errors=TEXTS, record=TEXT)
+PAGE_ROW = struct(page_id=LONG, row_no=INT)
+
+_PAGES = "portal_pages"
+_QUARANTINED = struct(struct(dataset=TEXT), PAGE_ROW, errors=TEXTS, record=TEXT)
 _AWAITED_LINK = struct(result_url=TEXT, page_id=LONG)
 
 
@@ -48,7 +50,7 @@ class RawStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = {
-            dataset.name: AppendTable(spark, folder, dataset.name, struct(dataset.stored, _PAGE_ROW))
+            dataset.name: AppendTable(spark, folder, dataset.name, struct(dataset.stored, PAGE_ROW))
             for dataset in EXTRACTED_DATASETS
         }
         self.quarantine = AppendTable(spark, folder, "quarantine", _QUARANTINED)
@@ -60,7 +62,7 @@ class RawStore:
 
     def awaited_links(self, batch_id: int) -> DataFrame:
         """The result links that had no detail page when the batch began."""
-        return self.progress.read_batches(self.progress.batch_ids(before=batch_id)[-1:])
+        return self.progress.read_batches(range(batch_id)[-1:])
 
     def seed(self, stored: Iterable[DataFrame]) -> None:
         """Start a new store from unchanged copies of the three tables; one that has begun is left alone."""
@@ -69,18 +71,23 @@ class RawStore:
             run_together(self.spark, [partial(table.write, 0, rows) for table, rows in copies])
             self.progress.write(0, self.awaited_links(0))
 
-    def page_records(self, batch_ids: list[int]) -> DataFrame:
-        """One row per record that these batches took from pages: its table, origin, key and amount."""
+    def append(self, batch_id: int, name: str, rows: DataFrame, order: Sequence[str] = tuple(PAGE_ROW.names)) -> None:
+        """Add new records to one of the tables, with a ``seq`` that goes on along their order."""
+        table = self.tables[name]
+        table.write(batch_id, with_seq_after(rows, table.read_latest(before=batch_id), order))
+
+    def page_records(self, batch_id: int | None = None) -> DataFrame:
+        """One row per record, of all batches or of one that read pages: its table, origin, key and amount."""
         details = {
-            LISTINGS: (),
-            RESULTS: ("winner_name AS vendor_name", "double(awarded_value) AS amount"),
-            MEASURED_EVALUATIONS: ("vendor_name", "double(quoted_price) AS amount"),
+            LISTINGS.name: (),
+            RESULTS.name: ("winner_name AS vendor_name", "double(awarded_value) AS amount"),
+            MEASURED_EVALUATIONS.name: ("vendor_name", "double(quoted_price) AS amount"),
         }
         return stack(
-            self.tables[dataset.name]
-            .read_batches(batch_ids)
-            .selectExpr(f"'{dataset.name}' AS dataset", *_PAGE_ROW.names, "bid_id", *columns)
-            for dataset, columns in details.items()
+            table.read_batches(table.batch_ids() if batch_id is None else [batch_id]).selectExpr(
+                f"'{name}' AS dataset", *PAGE_ROW.names, "bid_id", *details[name]
+            )
+            for name, table in self.tables.items()
         )
 
 
@@ -97,76 +104,78 @@ def linked_detail_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def _quarantined(rows: DataFrame, dataset: str) -> DataFrame:
     record = "to_json(struct(* EXCEPT (errors))) AS record"
-    return rows.selectExpr(f"'{dataset}' AS dataset", *_PAGE_ROW.names, "errors", record)
+    return rows.selectExpr(f"'{dataset}' AS dataset", *PAGE_ROW.names, "errors", record)
 
 
-def ingest_pages(
+def listing_records(cards: DataFrame) -> DataFrame:
+    """Cards with all fields of a raw listing. They never show a bid's value."""
+    fields = {"bid_number": F.col("bid_id"), "bid_value": F.lit("0.0"), "quantity": F.col("quantity").cast("string")}
+    return cards.withColumns(fields | {"row_no": F.col("card_no"), "scraped_at": F.col("captured_at")})
+
+
+def record_cards(
     store: RawStore,
     batch_id: int,
+    cards: DataFrame,
+    cardless: DataFrame,
     pages: DataFrame,
     synonyms: DataFrame,
-    origin: str = PORTAL_ORIGIN,
-    id_pattern: str = BID_ID_PATTERN,
+    settings: Settings,
+    keepers: Mapping[Dataset, Callable[[DataFrame], object]],
 ) -> None:
-    """Add a listing for every new card, and the valid result and evaluations of its detail page.
+    """Finish a batch, given its new cards and new cardless pages.
 
-    The detail page may come in this batch or in any later one.
+    The cards become listings. Their links, and those still awaited, are followed into ``pages``. The valid results and
+    evaluations found there go to ``keepers``, and the others to the quarantine.
     """
-    stored = {dataset: store.tables[dataset.name].read(before=batch_id) for dataset in EXTRACTED_DATASETS}
-
-    listing_pages = materialize(parse_pages(pages_of_kind(pages, "listing"), cards_part(origin)))
-    cards = materialize(new_cards(listing_pages, stored[LISTINGS]))
     open_links = stack([cards.select(*_AWAITED_LINK.names).dropna(), store.awaited_links(batch_id)])
     links = materialize(with_detail_pages(open_links, pages))
     details = materialize(linked_detail_pages(pages, links))
-    results, evaluations = run_together(
-        store.spark,
-        [
-            lambda: materialize(page_results(details, id_pattern).withColumn("row_no", F.lit(1))),
-            lambda: materialize(page_evaluations(details, synonyms, id_pattern)),
-        ],
-    )
-
-    def append(dataset: Dataset, rows: DataFrame) -> None:
-        numbered = with_seq_after(rows, stored[dataset], _PAGE_ROW.names)
-        store.tables[dataset.name].write(batch_id, numbered.withColumnRenamed("captured_at", "scraped_at"))
-
-    def append_valid(dataset: Dataset, judged: DataFrame) -> None:
-        append(dataset, new_records(judged.where("is_valid"), stored[dataset], dataset.key, _PAGE_ROW.names))
-
-    def quarantine() -> None:
-        rejected = [
-            _quarantined(cardless_pages(listing_pages).withColumn("row_no", F.lit(0)), "portal_pages"),
-            _quarantined(results.where("NOT is_valid"), RESULTS.name),
-            _quarantined(evaluations.where("NOT is_valid"), MEASURED_EVALUATIONS.name),
-        ]
-        known = store.quarantine.read(before=batch_id)
-        store.quarantine.write(batch_id, stack(rejected).join(known, ["dataset", *_PAGE_ROW.names], "left_anti"))
-
-    # Cards never show a bid's value.
-    listings = cards.selectExpr("*", "card_no AS row_no", "bid_id AS bid_number", "'0.0' AS bid_value")
-    writes = [
-        partial(append, LISTINGS, listings),
-        partial(append_valid, RESULTS, results),
-        partial(append_valid, MEASURED_EVALUATIONS, evaluations),
-        quarantine,
-    ]
-    run_together(store.spark, writes)
+    found = {
+        RESULTS: page_results(details, settings).withColumn("row_no", F.lit(1)),
+        MEASURED_EVALUATIONS: page_evaluations(details, synonyms, settings),
+    }
+    rejected = [_quarantined(cardless.withColumn("row_no", F.lit(0)), _PAGES)]
+    writes = [partial(store.append, batch_id, LISTINGS.name, listing_records(cards))]
+    for dataset, judged in zip(found, materialize_all(found.values())):
+        rejected.append(_quarantined(judged.where("NOT is_valid"), dataset.name))
+        valid = judged.where("is_valid").withColumnRenamed("captured_at", "scraped_at")
+        writes.append(partial(keepers[dataset], valid))
+    run_together(store.spark, [*writes, partial(store.quarantine.write, batch_id, stack(rejected))])
     store.progress.write(batch_id, links.where("link_state = 'not_captured'"))
 
 
+def ingest_pages(
+    store: RawStore, batch_id: int, pages: DataFrame, synonyms: DataFrame, settings: Settings = DEFAULTS
+) -> None:
+    """Add a listing for every new card, and the valid result and evaluations of its detail page.
+
+    The detail page may come in this batch or in any later one.
+    """
+
+    def keep_new(dataset: Dataset, rows: DataFrame) -> None:
+        stored = store.tables[dataset.name].read(before=batch_id)
+        store.append(batch_id, dataset.name, new_records(rows, stored, dataset.key, PAGE_ROW.names))
+
+    listing_pages = materialize(parse_pages(pages_of_kind(pages, "listing"), cards_part(settings.origin)))
+    cards = materialize(new_cards(listing_pages, store.tables[LISTINGS.name].read(before=batch_id)))
+    known_failures = store.quarantine.read(before=batch_id).where(F.col("dataset") == _PAGES)
+    cardless = cardless_pages(listing_pages).join(known_failures, "page_id", "left_anti")
+    keepers = {dataset: partial(keep_new, dataset) for dataset in (RESULTS, MEASURED_EVALUATIONS)}
+    record_cards(store, batch_id, cards, cardless, pages, synonyms, settings, keepers)
+
+
 def merge_files(store: RawStore, batch_id: int, files: DataFrame) -> DataFrame:
     """Add the new records of delivered JSON files, and return the ``action`` taken on every record."""
     elements = materialize(records.objects(json_elements(files)))
 
     def merge(dataset: Dataset) -> DataFrame:
-        table = store.tables[dataset.name]
-        stored = table.read(before=batch_id)
+        stored = store.tables[dataset.name].read(before=batch_id)
         incoming = records.with_string_keys(records.raw_records(elements, dataset), dataset).selectExpr(
             *records.POSITION, "dataset", "written_at AS scraped_at", *dataset.record.names
         )
         decided = materialize(with_merge_action(incoming, stored, dataset.key, records.POSITION))
-        table.write(batch_id, with_seq_after(decided.where("action = 'inserted'"), stored, records.POSITION))
+        store.append(batch_id, dataset.name, decided.where("action = 'inserted'"), records.POSITION)
         return decided.select(*records.POSITION, "dataset", *dataset.key, "action")
 
     actions = stack(run_together(store.spark, [partial(merge, dataset) for dataset in DATASETS]))

@@ -11,9 +11,18 @@ from tendermill.operators.normalize import curate
 from tendermill.operators.pricing import FLAG_INPUTS, with_bid_flags, with_flag_count
 from tendermill.operators.reports import master_report
 from tendermill.operators.shaping import labels, stack
-from tendermill.schemas import ANOMALY_FLAGS, LISTINGS, MEASURED_EVALUATIONS, PRICE_MEASURES, RESULTS, Dataset
+from tendermill.schemas import (
+    ANOMALY_FLAGS,
+    EVALUATIONS,
+    LISTINGS,
+    MEASURED_EVALUATIONS,
+    PRICE_MEASURES,
+    RESULTS,
+    Dataset,
+)
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.flat_files import read_flat, write_flat
-from tendermill.workspace import materialize, run_together
+from tendermill.workspace import materialize, materialize_all, run_together
 
 REPORT_NAMES = {
     "vendor": "vendor_report",
@@ -29,24 +38,27 @@ NO_DATA_NOTE = "There is no data for this section."
 _NEED_EVALUATIONS = ("vendor", "anomalies")
 
 
-def load_report_inputs(spark: SparkSession, folder: str, evaluations: Dataset) -> list[DataFrame]:
-    """Curated listings, results and measured evaluations from cleaned CSV, each parsed once.
+def load_report_inputs(
+    spark: SparkSession, folder: str, evaluations: Dataset, settings: Settings = DEFAULTS
+) -> list[DataFrame]:
+    """Curated listings, results and measured evaluations from cleaned CSV.
 
-    Evaluations that were stored with their measures keep them; for others they are computed.
+    Evaluations that were stored with their measures keep them; for others they are computed. Those two tables are
+    checkpointed, since several sections read them, while the results are only counted.
     """
 
     def load(dataset: Dataset, *columns: str) -> DataFrame:
         rows = read_flat(spark, dataset.cleaned, folder, dataset.cleaned_name, "csv")
-        return materialize(curate(rows.select(*dataset.key, *columns)))
+        return curate(rows.select(*dataset.key, *columns))
 
-    def load_measured() -> DataFrame:
-        columns = (*FLAG_INPUTS, "awarded_flag")
-        if evaluations is MEASURED_EVALUATIONS:
-            return with_flag_count(load(evaluations, *columns, *PRICE_MEASURES.names, *ANOMALY_FLAGS.names))
-        return materialize(with_bid_flags(load(evaluations, *columns)))
-
-    load_listings = partial(load, LISTINGS, "ministry", "department", "item_category", "quantity")
-    return run_together(spark, [load_listings, partial(load, RESULTS), load_measured])
+    if evaluations is MEASURED_EVALUATIONS:
+        stored = ("seq", "technically_qualified", *PRICE_MEASURES.names, *ANOMALY_FLAGS.names)
+        measured = with_flag_count(load(evaluations, *FLAG_INPUTS, "awarded_flag", *stored))
+    else:
+        measured = with_bid_flags(load(evaluations, *FLAG_INPUTS, "awarded_flag"), settings.limits)
+    listings = load(LISTINGS, "ministry", "department", "item_category", "quantity")
+    listings, measured = materialize_all([listings, measured])
+    return [listings, load(RESULTS), measured]
 
 
 def _notes(report: DataFrame) -> DataFrame:
@@ -84,11 +96,13 @@ def publish(
     measured: DataFrame,
     folder: str,
     generated_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write the master report, and each of five sections as JSON and CSV; return the report's figures."""
     spark, stamp = listings.sparkSession, time_stamp(generated_at)
     in_order = ("section", "metric", "rank", "label")
-    report = materialize(master_report(listings, results, measured).hint("rebalance").sortWithinPartitions(*in_order))
+    figures = master_report(listings, results, measured, settings)
+    report = materialize(figures.hint("rebalance").sortWithinPartitions(*in_order))
     written = stack([report, _notes(report)]).withColumn("generated_at", F.lit(stamp))
 
     writes = [partial(write_flat, written, folder, MASTER_REPORT, "json")]
@@ -99,3 +113,15 @@ def publish(
     run_together(spark, writes)
     check_report(read_flat(spark, written.schema, folder, MASTER_REPORT, "json"), stamp)
     return report
+
+
+def publish_cleaned(
+    spark: SparkSession,
+    cleaned_dir: str,
+    output_dir: str,
+    generated_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish all reports from the cleaned CSV tables of a folder, which is only read; return the master report."""
+    inputs = load_report_inputs(spark, cleaned_dir, EVALUATIONS, settings)
+    return publish(*inputs, output_dir, generated_at, settings).drop("rank")

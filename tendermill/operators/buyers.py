@@ -11,6 +11,7 @@ from tendermill.functions.numbers import percent, rounded_mean, total
 from tendermill.operators.ordered import with_run_numbers
 from tendermill.operators.reports import FLAG_COUNTERS, anomaly_figures
 from tendermill.operators.shaping import named
+from tendermill.settings import DEFAULTS
 
 AWARDED_STATUSES = ("Bid Award",)
 UNKNOWN_BUYER = "(none)"
@@ -114,32 +115,30 @@ def monthly_trend(results: DataFrame) -> DataFrame:
     return months.withColumns({"change_pct": change, "trailing_value": trailing})
 
 
-def closing_months(listings: DataFrame) -> DataFrame:
-    """``bid_id, month, ministry`` of the listings that have an end date."""
+def closing_months(listings: DataFrame, *carried: str) -> DataFrame:
+    """``bid_id, month, ministry`` and any ``carried`` columns of the listings that have an end date."""
     dated = listings.where("end_date IS NOT NULL")
-    return dated.select("bid_id", month_of("end_date").alias("month"), _known("ministry"))
+    return dated.select("bid_id", month_of("end_date").alias("month"), _known("ministry"), *carried)
 
 
-def monthly_report(months: DataFrame, results: DataFrame) -> DataFrame:
-    """Bids, results, awarded value and distinct winners per month and ministry of ``closing_months``."""
-    outcomes = results.selectExpr("bid_id", "winner_name", "awarded_value", "true AS has_result")
-    return (
-        months.join(outcomes, "bid_id", "left")
-        .groupBy("month", "ministry")
-        .agg(
-            F.count("*").alias("bid_count"),
-            F.count("has_result").alias("result_count"),
-            _positive_total(),
-            F.count_distinct("winner_name").alias("winner_count"),
-        )
+def monthly_report(bids: DataFrame) -> DataFrame:
+    """Bids, results, value and distinct winners per month and ministry of ``closing_months`` with a ``result``."""
+    return bids.select("*", "result.*").groupBy("month", "ministry").agg(
+        F.count("*").alias("bid_count"),
+        F.count("result").alias("result_count"),
+        _positive_total(),
+        F.count_distinct("winner_name").alias("winner_count"),
     )
 
 
-def risk_scorecard(listings: DataFrame, bids: DataFrame) -> DataFrame:
+def risk_scorecard(
+    listings: DataFrame, bids: DataFrame, risk_limits: Sequence[int] = DEFAULTS.risk_limits
+) -> DataFrame:
     """The anomaly report per ministry and month, with the share of bids that carry any flag."""
     figures = anomaly_figures(
         bids.join(closing_months(listings), "bid_id"),
         by=["ministry", "month"],
+        risk_limits=risk_limits,
         bid_count=F.count("*"),
         flagged_pct=percent(F.count_if(F.col("flag_count") > 0), F.count("*")),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.joins import lookup_null_safe
+from tendermill.operators.ordered import ordered, sum_of
 from tendermill.operators.shaping import named
 
 
@@ -49,10 +50,15 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, keys, F.first, rows.columns, {})
 
 
+def _unless_stored(firsts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """With one row per key on both sides no key can crowd, so a plain join will do."""
+    key = F.struct(*keys).alias("_key")
+    return firsts.select("*", key).join(stored.select(key).distinct(), "_key", "left_anti").drop("_key")
+
+
 def new_records(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: the first incoming row of every key that is not stored yet."""
-    firsts = first_per_key(incoming, keys, order)
-    return lookup_null_safe(firsts, stored.select(*keys).distinct(), keys, "left_anti")
+    return _unless_stored(first_per_key(incoming, keys, order), stored, keys)
 
 
 def with_merge_action(
@@ -61,16 +67,14 @@ def with_merge_action(
     """Every incoming row with its fate in an insert-only merge: already_stored, inserted or repeat."""
     position = F.struct(*order)
     firsts = incoming.groupBy(*keys).agg(F.min(position).alias("_first"))
-    unknown = lookup_null_safe(firsts, stored.select(*keys).distinct(), keys, "left_anti")
+    unknown = _unless_stored(firsts, stored, keys)
     first = F.col("_first")
     action = F.when(first.isNull(), "already_stored").when(first == position, "inserted").otherwise("repeat")
     return lookup_null_safe(incoming, unknown, keys, "left").withColumn("action", action).drop("_first")
 
 
 def with_seq_after(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give rows a ``seq`` above all stored ones that rises, with gaps, along their unique ``order``.
-
-    A retried task sorts the same rows into the same places, and so gives them the same numbers.
-    """
+    """Number rows along their unique ``order``, without gaps and going on from the highest stored ``seq``."""
     first_seq = stored.agg(F.zeroifnull(F.max("seq")) + 1).scalar()
-    return rows.orderBy(*order).withColumn("seq", first_seq + F.monotonically_increasing_id())
+    numbered = ordered(rows, [], order).with_preceding(seq=sum_of(F.lit(1))).rows
+    return numbered.withColumn("seq", first_seq + F.col("seq"))

@@ -18,6 +18,7 @@ from tendermill.operators.joins import catalogue_rows
 from tendermill.operators.shaping import named
 from tendermill.operators.validate import judge_evaluations, judge_results
 from tendermill.schemas import MEASURED_EVALUATIONS
+from tendermill.settings import DEFAULTS, Settings
 
 # The words by which a detail page labels each fact, and the heading that precedes its bid id.
 FACT_LABELS = {
@@ -74,20 +75,24 @@ def _technical_seller(cells: Column) -> Column:
     return _seller(cells, participated_on=cells[2], mse_mii_status=cells[3], status=status)
 
 
-def _financial_seller(cells: Column) -> Column:
+def _financial_seller(cells: Column, price_marks: Sequence[str] | None) -> Column:
     rank = F.coalesce(first_line(F.get(cells, 4)), F.lit(ABSENT))
-    return _seller(cells, offered_item=cells[2], total_price=parse_result_price(cells[3]), rank=rank)
+    return _seller(cells, offered_item=cells[2], total_price=parse_result_price(cells[3], price_marks), rank=rank)
 
 
-def page_results(detail_pages: DataFrame, id_pattern: str = BID_ID_PATTERN) -> DataFrame:
+def page_results(detail_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One nested raw result per page, with its verdict."""
+
+    def financial_seller(cells: Column) -> Column:
+        return _financial_seller(cells, settings.result_price_marks)
+
     listed = detail_pages.select(
         "page_id",
         "captured_at",
-        _result_bid_id(id_pattern).alias("bid_id"),
+        _result_bid_id(settings.id_pattern).alias("bid_id"),
         *map(_fact, FACT_LABELS),
         F.transform(_seller_cells("technical"), _technical_seller).alias("technical_sellers"),
-        F.transform(_seller_cells("financial"), _financial_seller).alias("financial_sellers"),
+        F.transform(_seller_cells("financial"), financial_seller).alias("financial_sellers"),
     )
     sellers = F.col("financial_sellers")
     winner = choose_winner(
@@ -136,7 +141,9 @@ def header_fields(detail_pages: DataFrame, synonyms: DataFrame) -> DataFrame:
     )
 
 
-def seller_rows(detail_pages: DataFrame, synonyms: DataFrame, *carried: Column | str) -> DataFrame:
+def seller_rows(
+    detail_pages: DataFrame, synonyms: DataFrame, *carried: Column | str, strict_status: bool = False
+) -> DataFrame:
     """One row per named seller of each panel, read by header; ``carried`` adds columns of the page."""
 
     def cell(field: str, cells: Column | str = "cells") -> Column:
@@ -152,7 +159,7 @@ def seller_rows(detail_pages: DataFrame, synonyms: DataFrame, *carried: Column |
         "participated_on": F.when(is_technical, cell("participated_on")),
         "mse_mii_status": F.when(is_technical, cell("mse_mii_status")),
         "tech_status": F.when(is_technical, cell("tech_status")),
-        "technically_qualified": F.when(is_technical, says_qualified(cell("tech_status"))),
+        "technically_qualified": F.when(is_technical, says_qualified(cell("tech_status"), strict_status)),
         "offered_item": F.when(~is_technical, cell("offered_item")),
         "quoted_price": F.when(~is_technical, parse_quote(F.col("price_text"))),
         "rank": F.when(~is_technical, first_line(cell("rank"))),
@@ -167,32 +174,27 @@ def _with_page_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
 
-def page_evaluations(
-    detail_pages: DataFrame,
-    synonyms: DataFrame,
-    id_pattern: str = BID_ID_PATTERN,
-    limits: pricing.AnomalyLimits = pricing.DEFAULT_LIMITS,
-) -> DataFrame:
+def page_evaluations(detail_pages: DataFrame, synonyms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The merged, measured and judged evaluations of every page, numbered by ``row_no``.
 
     A page stands for one bid, so two captures of a bid never look like repeated prices.
     """
-    bid = (_evaluation_bid_id(id_pattern).alias("bid_id"), _fact("bid_status"), "captured_at")
+    bid = (_evaluation_bid_id(settings.id_pattern).alias("bid_id"), _fact("bid_status"), "captured_at")
     sellers = seller_rows(detail_pages, synonyms, *bid).withColumn(
         "financially_qualified", F.col("panel") == "financial"
     )
     tallied = _with_page_totals(
-        merge_sellers(sellers, "page_id", _with_page_totals),
+        merge_sellers(sellers, "page_id", _with_page_totals, settings.strict_status),
         ["page_id"],
         **pricing.price_tallies(),
         prices=F.collect_set(pricing.priced_quote()),
         has_winning_rank=pricing.has_winning_rank(),
-    ).withColumn("distinct_prices", F.size("prices"))
+    ).withColumn("has_tie", F.size("prices") < F.col("vendor_count"))
     financial_first = Window.partitionBy("page_id").orderBy(F.desc("financially_qualified"), "row_pos")
     return (
         tallied.withColumn("row_no", F.row_number().over(financial_first))
         .transform(pricing.with_price_measures)
-        .transform(pricing.with_anomaly_flags, limits)
+        .transform(pricing.with_anomaly_flags, settings.limits)
         .transform(pricing.with_quote_gaps)
         .select("page_id", "row_no", "captured_at", *MEASURED_EVALUATIONS.record.names)
         .transform(judge_evaluations)

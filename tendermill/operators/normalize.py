@@ -39,7 +39,9 @@ def _without_marks(name: str) -> Column:
     return null_if_in(F.col(name), MISSING_MARKS)
 
 
-def _cleaned_column(raw: DataFrame, dataset: Dataset, name: str) -> Column | str:
+def _cleaned_column(raw: DataFrame, dataset: Dataset, name: str, amount_places: int) -> Column | str:
+    if name == dataset.amount and amount_places != MONEY.scale:
+        return parse_amount(F.col(name).cast("string"), amount_places).cast(MONEY).alias(name)
     if name in _COUNTED_LISTS and name not in raw.columns:
         return list_length(F.col(_COUNTED_LISTS[name])).alias(name)
     if name in names_of_type(dataset.record, TEXT):
@@ -47,12 +49,12 @@ def _cleaned_column(raw: DataFrame, dataset: Dataset, name: str) -> Column | str
     return name
 
 
-def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+def clean(raw: DataFrame, dataset: Dataset, columns: Sequence[str], amount_places: int = MONEY.scale) -> DataFrame:
     """The named columns of every raw row, cleaned; those that need no cleaning pass through."""
     if dataset is not LISTINGS or not set(_HIERARCHY) & set(columns):
-        return raw.select(*[_cleaned_column(raw, dataset, name) for name in columns])
+        return raw.select(*[_cleaned_column(raw, dataset, name, amount_places) for name in columns])
     sources = [name for name in columns if name not in _HIERARCHY] + ["department"]
-    unsplit = raw.select(*[_cleaned_column(raw, dataset, name) for name in sources])
+    unsplit = raw.select(*[_cleaned_column(raw, dataset, name, amount_places) for name in sources])
     return unsplit.withColumns(dict(zip(_HIERARCHY, split_hierarchy(F.col("department"))))).select(*columns)
 
 
@@ -62,13 +64,17 @@ def kept_columns(dataset: Dataset, columns: Sequence[str] | None, order: Sequenc
 
 
 def normalize(
-    raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None, order: Sequence[str] = ("seq",)
+    raw: DataFrame,
+    dataset: Dataset,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = ("seq",),
+    amount_places: int = MONEY.scale,
 ) -> DataFrame:
     """The first cleaned row per record key, with its ``kept_columns``.
 
     Rows are chosen whole, so naming only the needed columns is what keeps the others out of the scan.
     """
-    return first_per_key(clean(raw, dataset, kept_columns(dataset, columns, order)), dataset.key, order)
+    return first_per_key(clean(raw, dataset, kept_columns(dataset, columns, order), amount_places), dataset.key, order)
 
 
 def curate(normalized: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ All measures cover *priced quotes*: rows that reached the price round with a pri
 alone; the published rank labels are only checked, never trusted.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from tendermill.operators.joins import lookup
 from tendermill.operators.ordered import value_ranks
 from tendermill.operators.shaping import named
 from tendermill.schemas import ANOMALY_FLAGS, MONEY
+from tendermill.settings import DEFAULTS, AnomalyLimits
 from tendermill.workspace import materialize
 
 WINNING_RANK = "L1"
@@ -25,17 +24,6 @@ FLAG_INPUTS = (*PRICE_INPUTS, "vendor_rank")
 BID_MEASURES = ("l1_price", "avg_quote", "price_spread_pct")
 
 
-@dataclass(frozen=True)
-class AnomalyLimits:
-    """A bid is flagged below ``min_quotes`` priced quotes and above a spread of ``max_spread_pct``."""
-
-    min_quotes: int = 3
-    max_spread_pct: int = 100
-
-
-DEFAULT_LIMITS = AnomalyLimits()
-
-
 def is_priced() -> Column:
     """Whether an evaluation is a priced quote."""
     return F.expr("financially_qualified AND quoted_price > 0")
@@ -81,13 +69,13 @@ def with_price_measures(tallied: DataFrame) -> DataFrame:
     )
 
 
-def with_anomaly_flags(measured: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Add the five flags to measured rows that also carry ``distinct_prices`` and ``has_winning_rank``."""
+def with_anomaly_flags(measured: DataFrame, limits: AnomalyLimits = DEFAULTS.limits) -> DataFrame:
+    """Add the five flags to measured rows that also carry ``has_tie`` and ``has_winning_rank``."""
     quotes = F.col("vendor_count")
     return measured.withColumns(
         {
             "anomaly_single_vendor": quotes == 1,
-            "anomaly_duplicate_price": F.col("distinct_prices") < quotes,
+            "anomaly_duplicate_price": F.col("has_tie"),
             "anomaly_missing_rank": (quotes > 0) & ~F.col("has_winning_rank"),
             "anomaly_abnormal_spread": F.col("price_spread_pct") > limits.max_spread_pct,
             "anomaly_low_participation": quotes.between(1, limits.min_quotes - 1),
@@ -119,12 +107,12 @@ def bid_prices(evaluations: DataFrame, **extra: Column) -> DataFrame:
     return with_price_measures(bids.agg(*named(**price_tallies(), **extra)))
 
 
-def bid_flags(evaluations: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS, **extra: Column) -> DataFrame:
+def bid_flags(evaluations: DataFrame, limits: AnomalyLimits = DEFAULTS.limits, **extra: Column) -> DataFrame:
     """Like ``bid_prices``, with each bid's ``participant_count``, anomaly flags and ``flag_count`` as well."""
     measured = bid_prices(
         evaluations,
         participant_count=F.count("*"),
-        distinct_prices=F.count_distinct(priced_quote()),
+        has_tie=F.count_distinct(priced_quote()) < F.count(priced_quote()),
         has_winning_rank=has_winning_rank(),
         **extra,
     )
@@ -164,7 +152,7 @@ def with_bid_prices(evaluations: DataFrame) -> DataFrame:
     return with_quote_gaps(lookup(evaluations, bids, "bid_id", "left"))
 
 
-def with_bid_flags(evaluations: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS) -> DataFrame:
+def with_bid_flags(evaluations: DataFrame, limits: AnomalyLimits = DEFAULTS.limits) -> DataFrame:
     """Like ``with_bid_prices``, with the bid's anomaly flags and ``flag_count`` as well."""
     bids = bid_flags(evaluations, limits).select("bid_id", *BID_MEASURES, *ANOMALY_FLAGS.names, "flag_count")
     return with_quote_gaps(lookup(evaluations, bids, "bid_id", "left"))

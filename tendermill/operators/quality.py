@@ -12,7 +12,7 @@ from tendermill.operators.dedup import first_per_key
 from tendermill.operators.joins import lookup
 from tendermill.operators.normalize import clean, kept_columns
 from tendermill.operators.shaping import labels, named, side_by_side, stack
-from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, Dataset
+from tendermill.schemas import EVALUATIONS, LISTINGS, MONEY, RESULTS, Dataset
 
 ORPHANED = "orphan_vendor_evaluations"
 DISPUTED = "inconsistent_awarded_vendors"
@@ -31,12 +31,17 @@ def date_warnings(raw: DataFrame, dataset: Dataset, position: Sequence[str] = ("
 
 
 def normalize_with_tallies(
-    raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None, order: Sequence[str] = ("seq",)
+    raw: DataFrame,
+    dataset: Dataset,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = ("seq",),
+    amount_places: int = MONEY.scale,
 ) -> DataFrame:
     """Like ``normalize``, counting in the same pass each key's ``input_rows`` and their ``input_nulls`` by field."""
     fields = dataset.cleaned.names
     nulls = F.expr(f"struct({', '.join(f'count_if({name} IS NULL) AS {name}' for name in fields)})")
-    cleaned, kept = clean(raw, dataset, [*order, *fields]), kept_columns(dataset, columns, order)
+    cleaned = clean(raw, dataset, kept_columns(dataset, None, order), amount_places)
+    kept = kept_columns(dataset, columns, order)
     return first_per_key(cleaned, dataset.key, order, kept, input_rows=F.count("*"), input_nulls=nulls)
 
 

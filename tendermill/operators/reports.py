@@ -10,19 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import percent, rounded_mean, rounded_ratio, total
-from tendermill.operators.pricing import DEFAULT_LIMITS, AnomalyLimits, bid_flags, priced_quote
+from tendermill.operators.pricing import bid_flags, priced_quote
 from tendermill.operators.ranking import highest_totals, most_frequent
 from tendermill.operators.shaping import named, side_by_side, stack
 from tendermill.schemas import ANOMALY_FLAGS, TEXT, names_of_type
+from tendermill.settings import DEFAULTS, Settings
 
 TOP_VENDORS = 15
 TOP_LABELS = 10
 TOP_FINDINGS = 5
 CATEGORY_LABEL_LENGTH = 60
 
-# The overall risk is MEDIUM above the first number of raised flags and HIGH above the second.
-RISK_LIMITS = (1, 5)
-
 # The executive summary is content with at least this many vendors per bid and less than this mean spread.
 HEALTHY_COMPETITION = 3
 COMPETITIVE_SPREAD_PCT = 50
@@ -146,26 +144,36 @@ def ministry_section(listings: DataFrame, evaluations: DataFrame) -> DataFrame:
     ).where("value IS NOT NULL")
 
 
-def mean_spread() -> Column:
-    """Aggregate: the mean spread over measured rows, in which a bid weighs as much as it has rows."""
+def _mean_spread() -> Column:
     return F.zeroifnull(rounded_mean(F.col("price_spread_pct"))).alias("avg_price_spread_pct")
 
 
-def pricing_figures(measured: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS) -> DataFrame:
+def spread_figure(measured: DataFrame, per_bid: bool = False) -> DataFrame:
+    """One row with the mean spread. A bid weighs as much as it has rows, or with ``per_bid`` just its first."""
+    if per_bid:
+        first = F.min_by("price_spread_pct", "seq") if "seq" in measured.columns else F.max("price_spread_pct")
+        measured = measured.where("bid_id IS NOT NULL").groupBy("bid_id").agg(first.alias("price_spread_pct"))
+    return measured.agg(_mean_spread())
+
+
+def pricing_figures(measured: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row on quotes, spreads and the runner-up's gap; none without priced quotes.
 
     ``bids_with_abnormal_spread`` counts vendor rows. The number of such bids is in ``anomaly_figures``.
     """
     price = priced_quote()
     runner_up_gap = F.when(F.col("vendor_rank") == "L2", F.col("l1_vs_vendor_pct"))
-    return measured.agg(
+    figures = measured.agg(
         rounded_mean(price).alias("avg_quoted_price_inr"),
         F.max(price).alias("max_quoted_price_inr"),
         F.min(price).alias("min_quoted_price_inr"),
-        mean_spread(),
+        _mean_spread(),
         F.zeroifnull(rounded_mean(runner_up_gap)).alias("avg_l1_vs_l2_gap_pct"),
-        F.count_if(F.col("price_spread_pct") > limits.max_spread_pct).alias("bids_with_abnormal_spread"),
+        F.count_if(F.col("price_spread_pct") > settings.limits.max_spread_pct).alias("bids_with_abnormal_spread"),
     ).where("min_quoted_price_inr IS NOT NULL")
+    if settings.spread_per_bid:
+        return figures.withColumn("avg_price_spread_pct", spread_figure(measured, per_bid=True).scalar())
+    return figures
 
 
 def flags_per_bid(measured: DataFrame) -> DataFrame:
@@ -175,7 +183,7 @@ def flags_per_bid(measured: DataFrame) -> DataFrame:
 
 
 def anomaly_figures(
-    bids: DataFrame, by: Sequence[str] = (), risk_limits: tuple[int, int] = RISK_LIMITS, **extra: Column
+    bids: DataFrame, by: Sequence[str] = (), risk_limits: Sequence[int] = DEFAULTS.risk_limits, **extra: Column
 ) -> DataFrame:
     """Bids per flag, their sum and the risk level, from one row per bid; overall or per ``by`` group."""
     counters = {counter: F.count_if(flag) for counter, flag in FLAG_COUNTERS.items()}
@@ -194,7 +202,9 @@ def category_section(listings: DataFrame) -> DataFrame:
     return _section(highest_totals(totals, "category", metrics, TOP_LABELS))
 
 
-def master_report(listings: DataFrame, results: DataFrame, measured: DataFrame) -> DataFrame:
+def master_report(
+    listings: DataFrame, results: DataFrame, measured: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All six sections in the long form ``section, metric, label, rank, value, value_text``."""
     rates = win_rates(measured).selectExpr(
         "'vendor_win_rates_pct' AS metric", "vendor_name AS label", "double(win_rate_pct) AS value"
@@ -203,15 +213,15 @@ def master_report(listings: DataFrame, results: DataFrame, measured: DataFrame)
         "summary": as_metrics(summary(listings, results, measured)),
         "vendor": stack([vendor_section(measured), rates]),
         "ministry": ministry_section(listings, measured),
-        "pricing": as_metrics(pricing_figures(measured)),
-        "anomalies": as_metrics(anomaly_figures(flags_per_bid(measured))),
+        "pricing": as_metrics(pricing_figures(measured, settings)),
+        "anomalies": as_metrics(anomaly_figures(flags_per_bid(measured), risk_limits=settings.risk_limits)),
         "category": category_section(listings),
     }
     report = stack(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     return report.select("section", "metric", "label", "rank", "value", "value_text")
 
 
-def dashboard(listings: DataFrame, evaluations: DataFrame) -> DataFrame:
+def dashboard(listings: DataFrame, evaluations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with the dashboard's totals, its risk level and four top-ten lists of labels."""
     vendor_lists = {"top_winners": "wins", "top_participants": "participations"}
     listing_lists = {"top_ministries": F.col("ministry"), "top_categories": category_label()}
@@ -223,21 +233,23 @@ def dashboard(listings: DataFrame, evaluations: DataFrame) -> DataFrame:
         return F.array_sort(entries).getField("label").alias(metric)
 
     totals = ("total_vendor_evaluation_rows", "total_unique_vendors", "total_awarded_contracts")
+    anomalies = anomaly_figures(bid_flags(evaluations, settings.limits), risk_limits=settings.risk_limits)
     # Counted by ministry, the listings share the scan of the lists; a plain count would prune its way to a second one.
     return side_by_side(
         listings.groupBy("ministry").count().agg(total("count").alias("total_bids_analyzed")),
         evaluation_totals(evaluations).select(*totals),
-        anomaly_figures(bid_flags(evaluations)).select("total_anomaly_flags", "anomaly_risk_level"),
+        anomalies.select("total_anomaly_flags", "anomaly_risk_level"),
         leaders.agg(*[labels_of(metric) for metric in (*vendor_lists, *listing_lists)]),
     )
 
 
-def _verdicts(evaluations: DataFrame) -> DataFrame:
+def _verdicts(evaluations: DataFrame, settings: Settings) -> DataFrame:
     """Competition, pricing and risk, from one pass over the bids. A missing figure takes the unfavourable verdict."""
-    spread_by_rows = rounded_ratio(F.expr("sum(price_spread_pct * participant_count)"), F.sum("participant_count"))
-    bids = bid_flags(evaluations, finalists=_finalists())
+    weight = F.lit(1) if settings.spread_per_bid else F.col("participant_count")
+    mean_spread = F.zeroifnull(rounded_ratio(F.sum(F.col("price_spread_pct") * weight), F.sum(weight)))
+    bids = bid_flags(evaluations, settings.limits, finalists=_finalists())
     figures = side_by_side(
-        anomaly_figures(bids, rivals=rounded_mean(F.col("finalists")), spread=F.zeroifnull(spread_by_rows)),
+        anomaly_figures(bids, (), settings.risk_limits, rivals=rounded_mean(F.col("finalists")), spread=mean_spread),
         evaluations.agg(F.count(priced_quote()).alias("quotes")),
     )
 
@@ -253,7 +265,7 @@ def _verdicts(evaluations: DataFrame) -> DataFrame:
     return figures.select(F.inline(verdicts))
 
 
-def executive_findings(listings: DataFrame, evaluations: DataFrame) -> DataFrame:
+def executive_findings(listings: DataFrame, evaluations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The leading vendors and ministry, and three verdicts on the market."""
     vendor_lists = {"top_winner": "wins", "top_participant": "participations"}
     vendors = highest_totals(vendor_totals(evaluations), "vendor_name", vendor_lists, TOP_FINDINGS)
@@ -261,4 +273,4 @@ def executive_findings(listings: DataFrame, evaluations: DataFrame) -> DataFrame
     leaders = stack([vendors.where("value > 0"), ministry]).selectExpr(
         "metric AS finding", "rank", "label AS subject", "double(value) AS value"
     )
-    return stack([leaders, _verdicts(evaluations)])
+    return stack([leaders, _verdicts(evaluations, settings)])

@@ -8,6 +8,7 @@ from tendermill.operators.pricing import FLAG_INPUTS, PRICE_INPUTS, bid_flags, b
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans.inputs import curated, curated_bids
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.tables import read_table
 
 
@@ -15,11 +16,11 @@ def _outcomes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return curated_bids(spark, data_dir, RESULTS, "winner_name", "awarded_value", *columns)
 
 
-def ministry_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def ministry_risk_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Anomaly counts and risk level per ministry and month, with a flagged share that compares across sizes."""
     listings = curated_bids(spark, data_dir, LISTINGS, "ministry", "end_date")
-    bids = bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS))
-    return with_doubles(buyers.risk_scorecard(listings, bids))
+    bids = bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
+    return with_doubles(buyers.risk_scorecard(listings, bids, settings.risk_limits))
 
 
 def short_notice_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,12 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def competition_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What thin competition costs: the change in the lowest unit price of a category when the quotes double."""
+    listings = curated_bids(spark, data_dir, LISTINGS, "ministry", "item_category", "quantity")
+    return markets.price_effects(listings, bid_prices(curated(spark, data_dir, EVALUATIONS, *PRICE_INPUTS)))
+
+
 def item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bids ask for each single item, and which other item they most often ask for too."""
     return markets.item_demand(markets.item_sets(read_table(spark, data_dir, LISTINGS.name)))

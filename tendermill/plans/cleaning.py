@@ -13,6 +13,7 @@ from tendermill.operators.pricing import FLAG_INPUTS, bid_flags
 from tendermill.operators.shaping import named, stack, with_doubles
 from tendermill.plans.inputs import curated
 from tendermill.schemas import DATASETS, EVALUATIONS, LISTINGS, RESULTS, Dataset
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.flat_files import FORMATS, read_flat
 from tendermill.sources.tables import read_table, write_table
 from tendermill.workspace import materialize, new_folder, run_together
@@ -21,24 +22,32 @@ from tendermill.workspace import materialize, new_folder, run_together
 _WITNESS_TEXT = {LISTINGS: "item_category", RESULTS: "winner_name", EVALUATIONS: "vendor_name"}
 
 
-def _store_normalized(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset) -> DataFrame:
-    rows = normalize(read_table(spark, data_dir, dataset.name), dataset)
+def _store_normalized(
+    spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset, settings: Settings
+) -> DataFrame:
+    rows = normalize(read_table(spark, data_dir, dataset.name), dataset, amount_places=settings.amount_places)
     return with_doubles(write_table(rows, output_dir or new_folder(spark, "cleaned"), dataset.cleaned_name))
 
 
-def normalize_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store and return the first listing of every bid, typed and with ministry and department apart."""
-    return _store_normalized(spark, data_dir, output_dir, LISTINGS)
+    return _store_normalized(spark, data_dir, output_dir, LISTINGS, settings)
 
 
-def normalize_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store and return the first result of every bid, typed and with its seller lists reduced to counts."""
-    return _store_normalized(spark, data_dir, output_dir, RESULTS)
+    return _store_normalized(spark, data_dir, output_dir, RESULTS, settings)
 
 
-def normalize_evaluations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_evaluations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store and return the first evaluation of every vendor in every bid: the fact table of all reports."""
-    return _store_normalized(spark, data_dir, output_dir, EVALUATIONS)
+    return _store_normalized(spark, data_dir, output_dir, EVALUATIONS, settings)
 
 
 def export_cleaned_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from tendermill.operators.pricing import FLAG_INPUTS, PRICE_INPUTS
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans.inputs import curated, curated_bids
 from tendermill.schemas import ANOMALY_FLAGS, EVALUATIONS, LISTINGS, PRICE_MEASURES, RESULTS
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.tables import read_table, write_table
 from tendermill.workspace import new_folder
 
@@ -16,12 +17,12 @@ def parse_quoted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(evaluation.price_readings(read_table(spark, data_dir, "financial_rows")))
 
 
-def merge_evaluation_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_evaluation_rounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Vendor evaluations from the technical and financial rows of each capture, with the award marked."""
     sellers = evaluation.captured_sellers(
         read_table(spark, data_dir, "technical_rows"), read_table(spark, data_dir, "financial_rows")
     )
-    merged = evaluation.merge_sellers(sellers, "capture_id").select(
+    merged = evaluation.merge_sellers(sellers, "capture_id", strict_status=settings.strict_status).select(
         "capture_id", "financially_qualified", "row_pos", "bid_id", "vendor_name", "vendor_rank",
         "quoted_price", "technically_qualified", "remarks", "evaluation_round", "awarded_flag",
     )
@@ -44,9 +45,9 @@ def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(measured.select("seq", "bid_id", "vendor_name", "quoted_price", *PRICE_MEASURES.names))
 
 
-def bid_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_anomaly_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per bid: whether it had one or few quotes, equal quotes, no L1 label or a spread above 100 percent."""
-    bids = pricing.bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS))
+    bids = pricing.bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
     return bids.select("bid_id", "vendor_count", *ANOMALY_FLAGS.names, "flag_count")
 
 
@@ -55,13 +56,15 @@ def rank_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(pricing.misranked_quotes(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS)))
 
 
-def awarded_bid_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def awarded_bid_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store and return one wide row per awarded bid for analysts, partitioned by the month it closed in."""
     described = ("bid_status", "ministry", "department", "item_category", "quantity", "end_date")
     facts = buyers.bid_facts(
         curated_bids(spark, data_dir, LISTINGS, *described),
         curated_bids(spark, data_dir, RESULTS, "organisation", "winner_name", "awarded_value"),
-        pricing.bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS)),
+        pricing.bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits),
     )
     # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
     by_month = facts.hint("rebalance", "end_month")

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.models import families, forecasts, outliers, segments
+from tendermill.models import families, forecasts, outliers, segments, suggestions
+from tendermill.operators.buyers import OFFICE
 from tendermill.operators.pricing import PRICE_INPUTS
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans.inputs import curated, curated_bids
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
+from tendermill.sources.flat_files import write_flat
 from tendermill.sources.tables import write_table
 from tendermill.workspace import materialize, new_folder
 
@@ -66,3 +68,13 @@ def bid_outlier_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
 def category_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product family of every free-text category, found in its whole text instead of its first words."""
     return families.category_families(curated(spark, data_dir, LISTINGS, "item_category"))
+
+
+def suggest_new_vendors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ten vendors for each office to invite, written with the share of them that later came of their own accord."""
+    folder = output_dir or new_folder(spark, "suggestions")
+    results = curated_bids(spark, data_dir, RESULTS, *OFFICE, "end_date")
+    suggested = suggestions.suggest_vendors(results, curated(spark, data_dir, EVALUATIONS))
+    stored = write_table(suggested, folder, "suggested_vendors")
+    write_flat(suggestions.hit_rate(stored), folder, "quality", "json")
+    return stored

@@ -7,8 +7,8 @@ from tendermill.operators import cards, crawl_health, details
 from tendermill.operators.joins import catalogue_rows
 from tendermill.operators.shaping import with_doubles
 from tendermill.schemas import LISTINGS
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.pages import (
-    CARDS,
     CONTROLS,
     DETAIL_PARTS,
     ID_PLACES,
@@ -16,6 +16,7 @@ from tendermill.sources.pages import (
     PANELS,
     PagePart,
     attributes_part,
+    cards_part,
     pages_of_kind,
     parse_pages,
 )
@@ -35,16 +36,18 @@ def _parsed(spark: SparkSession, data_dir: str, kind: str, *parts: PagePart) ->
     return parse_pages(pages_of_kind(_pages(spark, data_dir), kind), *parts)
 
 
-def extract_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A raw listing for every card on the listing pages; pages without cards are written to a quarantine."""
-    pages = materialize(_parsed(spark, data_dir, "listing", CARDS))
+    pages = materialize(_parsed(spark, data_dir, "listing", cards_part(settings.origin)))
     write_table(cards.cardless_pages(pages), output_dir or new_folder(spark, "extracted"), "quarantined_pages")
     return cards.card_listings(pages).drop("result_url", "run_id", "captured_at")
 
 
-def link_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_detail_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every card, the capture that its result link leads to, or why there is none."""
-    listings = cards.card_listings(_parsed(spark, data_dir, "listing", CARDS))
+    listings = cards.card_listings(_parsed(spark, data_dir, "listing", cards_part(settings.origin)))
     links = listings.select(*cards.CARD_ORDER, "bid_id", "result_url")
     return cards.with_detail_pages(links, _pages(spark, data_dir))
 
@@ -59,14 +62,14 @@ def plan_page_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.page_batches(page_metadata(spark, data_dir))
 
 
-def extract_bid_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_bid_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per detail page: its bid id and the status, dates and buyer that it labels, as they stand there."""
-    return details.bid_details(_parsed(spark, data_dir, "detail", ID_PLACES, LABELLED))
+    return details.bid_details(_parsed(spark, data_dir, "detail", ID_PLACES, LABELLED), settings.id_pattern)
 
 
-def extract_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_results(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per detail page: both seller lists, the winner, the awarded value and whether that is a valid result."""
-    return details.page_results(_parsed(spark, data_dir, "detail", *DETAIL_PARTS)).select(
+    return details.page_results(_parsed(spark, data_dir, "detail", *DETAIL_PARTS), settings).select(
         "page_id", "bid_id", "technical_sellers", "financial_sellers", "winner_name", "awarded_value", "is_valid"
     )
 
@@ -76,33 +79,33 @@ def map_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.header_fields(_parsed(spark, data_dir, "detail", PANELS), _synonyms(spark, data_dir))
 
 
-def extract_seller_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_seller_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The named rows of every technical and financial table, with their cells found through the headers."""
     pages = _parsed(spark, data_dir, "detail", PANELS)
-    return with_doubles(details.seller_rows(pages, _synonyms(spark, data_dir)))
+    return with_doubles(details.seller_rows(pages, _synonyms(spark, data_dir), strict_status=settings.strict_status))
 
 
-def extract_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_evaluations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The vendor evaluations of every detail page, with award, price gaps, anomaly flags and validity."""
     pages = _parsed(spark, data_dir, "detail", *DETAIL_PARTS)
-    evaluations = details.page_evaluations(pages, _synonyms(spark, data_dir))
+    evaluations = details.page_evaluations(pages, _synonyms(spark, data_dir), settings)
     return with_doubles(evaluations.drop("captured_at", "errors", "warnings"))
 
 
-def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_run_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each crawl run would add to the stored tables, what it saw again and where it failed."""
     pages = _pages(spark, data_dir)
-    listing_pages = materialize(_parsed(spark, data_dir, "listing", CARDS))
+    listing_pages = materialize(_parsed(spark, data_dir, "listing", cards_part(settings.origin)))
     unseen = new_cards(listing_pages, read_table(spark, data_dir, LISTINGS.name))
     linked = materialize(cards.with_detail_pages(unseen.select("page_id", "run_id", "result_url"), pages))
-    evaluations = details.page_evaluations(linked_detail_pages(pages, linked), _synonyms(spark, data_dir))
+    evaluations = details.page_evaluations(linked_detail_pages(pages, linked), _synonyms(spark, data_dir), settings)
     return with_doubles(crawl_health.run_metrics(listing_pages, linked, evaluations))
 
 
-def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def recrawl_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Result links to fetch again, since they were never captured or no capture was usable, with the last fault."""
-    listings = cards.card_listings(_parsed(spark, data_dir, "listing", CARDS))
-    results = details.page_results(_parsed(spark, data_dir, "detail", *DETAIL_PARTS))
+    listings = cards.card_listings(_parsed(spark, data_dir, "listing", cards_part(settings.origin)))
+    results = details.page_results(_parsed(spark, data_dir, "detail", *DETAIL_PARTS), settings)
     return crawl_health.links_to_recrawl(listings, _pages(spark, data_dir), results)
 
 

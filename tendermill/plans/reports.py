@@ -7,6 +7,7 @@ from tendermill.operators.pricing import FLAG_INPUTS, bid_flags, with_bid_flags,
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans.inputs import curated
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
+from tendermill.settings import DEFAULTS, Settings
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +19,10 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vendor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Top lists of vendors by entries, wins and anomaly flags, with the mean price of an award."""
     evaluations = curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS, "awarded_flag")
-    return reports.vendor_section(with_bid_flags(evaluations))
+    return reports.vendor_section(with_bid_flags(evaluations, settings.limits))
 
 
 def vendor_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +30,10 @@ def vendor_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(reports.win_rates(curated(spark, data_dir, EVALUATIONS, "awarded_flag")))
 
 
-def top_winner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_winner_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fifteen most successful vendors, and how much of that success came in flagged bids."""
     evaluations = curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS, "awarded_flag")
-    return with_doubles(reports.winner_scorecard(with_bid_flags(evaluations)))
+    return with_doubles(reports.winner_scorecard(with_bid_flags(evaluations, settings.limits)))
 
 
 def ministry_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +44,16 @@ def ministry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pricing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pricing_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row on the level of quotes and how far apart they lie; no row without priced quotes."""
     evaluations = curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS)
-    return with_doubles(reports.pricing_figures(with_bid_prices(evaluations)))
+    return with_doubles(reports.pricing_figures(with_bid_prices(evaluations), settings))
 
 
-def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with the number of bids under each anomaly flag and the resulting risk level."""
-    return reports.anomaly_figures(bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS)))
+    bids = bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
+    return reports.anomaly_figures(bids, risk_limits=settings.risk_limits)
 
 
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +61,15 @@ def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_section(curated(spark, data_dir, LISTINGS, "item_category", "quantity"))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row that feeds a dashboard: totals, risk level and four top-ten lists."""
     listings = curated(spark, data_dir, LISTINGS, "ministry", "item_category")
     evaluations = curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS, "awarded_flag")
-    return reports.dashboard(listings, evaluations)
+    return reports.dashboard(listings, evaluations, settings)
 
 
-def executive_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_findings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What a briefing says: the leading vendors and ministry, and whether the market looks sound."""
     listings = curated(spark, data_dir, LISTINGS, "ministry")
     evaluations = curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS, "awarded_flag")
-    return reports.executive_findings(listings, evaluations)
+    return reports.executive_findings(listings, evaluations, settings)

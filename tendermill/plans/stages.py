@@ -6,14 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.jobs.cleaning import RawTable, clean_tables, write_cleaned
+from tendermill.jobs.cleaning import RawTable, clean_tables
 from tendermill.jobs.ingest import RawStore, ingest_pages, merge_files
-from tendermill.jobs.publishing import load_report_inputs, publish
+from tendermill.jobs.portals import report_portal
+from tendermill.jobs.publishing import publish_cleaned
+from tendermill.jobs.register import source_records, write_register
+from tendermill.jobs.warehouse import MEASURES, load_warehouse
 from tendermill.operators import quality, records
+from tendermill.operators.buyers import BUYER_PATH
 from tendermill.operators.normalize import normalize
-from tendermill.operators.reports import mean_spread
-from tendermill.operators.shaping import side_by_side, with_doubles
-from tendermill.schemas import DATASETS, EVALUATIONS, EXTRACTED_DATASETS, MEASURED_EVALUATIONS, Dataset
+from tendermill.operators.shaping import with_doubles
+from tendermill.plans.inputs import curated, curated_bids
+from tendermill.schemas import DATASETS, EVALUATIONS, LISTINGS, RESULTS, Dataset
+from tendermill.settings import DEFAULTS, Settings
+from tendermill.sources.flat_files import write_empty_flat, write_flat
 from tendermill.sources.json_files import json_elements
 from tendermill.sources.tables import read_table, read_table_if_present
 from tendermill.workspace import materialize, new_folder, run_together
@@ -25,17 +31,15 @@ def _copy_of_stored_tables(spark: SparkSession, data_dir: str, output_dir: str |
     return store
 
 
-def _crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "portal_pages"), read_table(spark, data_dir, "header_synonyms")
-
-
-def ingest_captured_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_captured_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Grow a copy of the three raw tables by the new bids on the captured pages; return what was added."""
-    pages, synonyms = _crawl(spark, data_dir)
+    pages, synonyms = (read_table(spark, data_dir, name) for name in ("portal_pages", "header_synonyms"))
     store = _copy_of_stored_tables(spark, data_dir, output_dir)
     batch_id = store.next_batch()
-    ingest_pages(store, batch_id, pages, synonyms)
-    return store.page_records([batch_id])
+    ingest_pages(store, batch_id, pages, synonyms, settings)
+    return store.page_records(batch_id)
 
 
 def append_new_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +50,11 @@ def append_new_records(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def normalize_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, generated_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    generated_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn the JSON files into cleaned tables and a quality report; return the counts of each dataset."""
     elements = materialize(json_elements(read_table(spark, data_dir, "export_files")))
@@ -56,54 +64,73 @@ def normalize_raw_files(
         return RawTable(dataset, records.raw_records(elements, dataset), records.POSITION, malformed)
 
     raw = [raw_table(dataset) for dataset in DATASETS]
-    return quality.counts_by_dataset(clean_tables(raw, output_dir or new_folder(spark, "cleaned"), generated_at))
+    report = clean_tables(raw, output_dir or new_folder(spark, "cleaned"), generated_at, settings)
+    return quality.counts_by_dataset(report)
 
 
 def publish_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, generated_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    generated_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the cleaned tables as CSV, publish all reports from those, and return the master report."""
     folder = output_dir or new_folder(spark, "published")
 
     def store_cleaned(dataset: Dataset) -> None:
-        rows = materialize(normalize(read_table_if_present(spark, data_dir, dataset.name), dataset))
-        write_cleaned(rows, dataset, f"{folder}/cleaned", ["csv"])
+        raw, target = read_table_if_present(spark, data_dir, dataset.name), (f"{folder}/cleaned", dataset.cleaned_name)
+        if raw.isEmpty():
+            write_empty_flat(spark, *target, "csv")
+        else:
+            rows = normalize(raw, dataset, amount_places=settings.amount_places)
+            write_flat(rows.select(dataset.cleaned.names), *target, "csv")
 
     run_together(spark, [partial(store_cleaned, dataset) for dataset in DATASETS])
-    inputs = load_report_inputs(spark, f"{folder}/cleaned", EVALUATIONS)
-    return publish(*inputs, f"{folder}/reports", generated_at).drop("rank")
-
-
-def _headlines(report: DataFrame, quality_report: DataFrame, measured: DataFrame) -> DataFrame:
-    def counts(*metrics: str) -> list[str]:
-        return [f"bigint(max(value) FILTER (WHERE metric = '{metric}')) AS {metric}" for metric in metrics]
-
-    return side_by_side(
-        report.selectExpr(
-            *counts("total_bids_analyzed", "total_results_available", "total_vendor_evaluation_rows"),
-            *counts("total_unique_vendors", "total_awarded_contracts"),
-        ),
-        quality_report.selectExpr(*counts(quality.ORPHANED)),
-        measured.agg(mean_spread()),
-        report.selectExpr(
-            *counts("total_anomaly_flags"),
-            "max(value_text) FILTER (WHERE metric = 'anomaly_risk_level') AS anomaly_risk_level",
-            "max(label) FILTER (WHERE metric = 'top_winning_vendors' AND rank = 1) AS top_winner",
-        ),
-    )
+    return publish_cleaned(spark, f"{folder}/cleaned", f"{folder}/reports", generated_at, settings)
+
+
+def publish_from_cleaned_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    generated_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Clean the JSON files into a folder, publish all reports from that folder alone, and return the master report."""
+    folder = output_dir or new_folder(spark, "published")
+    normalize_raw_files(spark, data_dir, f"{folder}/cleaned", generated_at, settings)
+    return publish_cleaned(spark, f"{folder}/cleaned", f"{folder}/reports", generated_at, settings)
 
 
 def pages_to_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, generated_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    generated_at: datetime | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Ingest, clean and publish in turn, each stage from the last one's files; return the headline figures."""
-    folder = output_dir or new_folder(spark, "run")
-    store = RawStore(spark, f"{folder}/raw")
-    ingest_pages(store, store.next_batch(), *_crawl(spark, data_dir))
+    headlines = report_portal(spark, data_dir, output_dir or new_folder(spark, "run"), settings, generated_at)
+    return headlines.drop("qualified_rows")
 
-    raw = [RawTable(dataset, store.tables[dataset.name].read()) for dataset in EXTRACTED_DATASETS]
-    quality_report = clean_tables(raw, f"{folder}/cleaned", generated_at)
 
-    listings, results, measured = load_report_inputs(spark, f"{folder}/cleaned", MEASURED_EVALUATIONS)
-    report = publish(listings, results, measured, f"{folder}/reports", generated_at)
-    return with_doubles(_headlines(report, quality_report, measured))
+def consolidate_listing_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write one register of the bids in the store, JSON files, CSV archives and pages, with where each came from."""
+    tables = [read_table_if_present(spark, data_dir, name) for name in (LISTINGS.name, "export_files", "portal_pages")]
+    register = write_register(source_records(*tables, settings), output_dir or new_folder(spark, "register"))
+    described = ("ministry", "department", "item_category", "quantity", "bid_status", "end_date")
+    return register.select("bid_id", "source", "source_id", *described, "record_count", "sources", "has_conflict")
+
+
+def build_quote_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load vendor entries as facts with bid, vendor and buyer dimensions, whose keys later loads never change."""
+    facts = load_warehouse(
+        curated_bids(spark, data_dir, LISTINGS, "item_category", "end_date", "ministry", "department"),
+        curated_bids(spark, data_dir, RESULTS, "end_date", *BUYER_PATH),
+        curated(spark, data_dir, EVALUATIONS, *MEASURES),
+        output_dir or new_folder(spark, "warehouse"),
+    )
+    return with_doubles(facts)

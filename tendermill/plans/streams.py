@@ -1,79 +1,135 @@
-"""The streaming jobs, backfilled from the stored tables in their order of arrival.
+"""The streaming jobs over a folder of tables.
 
-Each plan replays its tables in batches into ``output_dir``, and carries on from its checkpoint if it is run on that
-folder again. To follow folders that keep receiving files, call the jobs of ``tendermill.streaming`` with a ``Feed``.
+A plan replays its tables in batches, in their order of arrival. With ``follow`` it copies nothing and takes each table
+as a folder that keeps receiving files. Either way it carries on from its checkpoint in ``output_dir`` when run again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermill.operators.history import STATE_COLUMNS
 from tendermill.operators.pricing import FLAG_INPUTS
 from tendermill.operators.shaping import with_doubles
-from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, Dataset
-from tendermill.sources.tables import read_table
+from tendermill.schemas import TABLES, struct
+from tendermill.settings import DEFAULTS, Settings
+from tendermill.sources.tables import read_table, table_path
 from tendermill.streaming import bids, first_wins, monitors
 from tendermill.streaming.backfill import replay
+from tendermill.streaming.feeds import Feed
 from tendermill.workspace import new_folder
 
-
-def _backfill(job: Callable[..., DataFrame], output_dir: str | None, *tables: DataFrame) -> DataFrame:
-    return with_doubles(replay(job, tables, output_dir or new_folder(tables[0].sparkSession, "stream")))
-
-
-def _raw(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, dataset.name).select("seq", *dataset.key, *columns)
-
-
-def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+_BID = ("seq", "bid_id")
+_SIGHTING = ("seq", "scraped_at", "bid_id")
+_ENTRY = (*_SIGHTING, "vendor_name", "quoted_price")
+
+
+def _run(
+    job: Callable[..., DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    follow: bool,
+    **tables: Sequence[str],
+) -> DataFrame:
+    """Run a job on the given columns of some tables."""
+    folder = output_dir or new_folder(spark, "stream")
+    if not follow:
+        stored = [read_table(spark, data_dir, table).select(*columns) for table, columns in tables.items()]
+        return with_doubles(replay(job, stored, folder))
+    feeds = [
+        Feed(spark, table_path(data_dir, table), struct([TABLES[table][name] for name in columns]))
+        for table, columns in tables.items()
+    ]
+    return with_doubles(job(*feeds, output_dir=folder))
+
+
+def stream_ingest_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Build the three raw tables from a stream of pages, in which a detail page may trail its card by far."""
-    job = partial(first_wins.ingest_page_stream, synonyms=read_table(spark, data_dir, "header_synonyms"))
-    return _backfill(job, output_dir, read_table(spark, data_dir, "portal_pages"))
-
-
-def stream_normalize_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    synonyms = read_table(spark, data_dir, "header_synonyms")
+    job = partial(first_wins.ingest_page_stream, synonyms=synonyms, settings=settings)
+    return _run(job, spark, data_dir, output_dir, follow, portal_pages=TABLES["portal_pages"].names)
+
+
+def stream_normalize_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Build the three cleaned tables from a stream of JSON files, reading each file once."""
-    return _backfill(first_wins.normalize_file_stream, output_dir, read_table(spark, data_dir, "export_files"))
+    job = partial(first_wins.normalize_file_stream, settings=settings)
+    return _run(job, spark, data_dir, output_dir, follow, export_files=TABLES["export_files"].names)
 
 
-def stream_dedup_bids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dedup_bids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """The first sighting of every bid in the listing stream; a bid is never emitted again."""
-    columns = ("seq", "scraped_at", "bid_id", "bid_status", "quantity")
-    return _backfill(first_wins.emit_bids_once, output_dir, read_table(spark, data_dir, LISTINGS.name).select(*columns))
+    columns = (*_SIGHTING, "bid_status", "quantity")
+    return _run(first_wins.emit_bids_once, spark, data_dir, output_dir, follow, bid_listings=columns)
 
 
-def stream_bid_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bid_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The bids that are flagged once all evaluations have streamed in; earlier flags may have been withdrawn."""
-    return _backfill(monitors.track_flagged_bids, output_dir, _raw(spark, data_dir, EVALUATIONS, *FLAG_INPUTS))
+    job = partial(monitors.track_flagged_bids, settings=settings)
+    return _run(job, spark, data_dir, output_dir, follow, vendor_evaluations=(*_BID, "vendor_name", *FLAG_INPUTS))
 
 
-def stream_vendor_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vendor_standings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Running totals of entries, wins and awarded value per vendor, to which a repeated row adds nothing."""
-    evaluations = _raw(spark, data_dir, EVALUATIONS, "scraped_at", "quoted_price", "awarded_flag")
-    return _backfill(monitors.track_vendor_standings, output_dir, evaluations)
+    columns = (*_ENTRY, "awarded_flag")
+    return _run(monitors.track_vendor_standings, spark, data_dir, output_dir, follow, vendor_evaluations=columns)
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Per day of scraping: rows in the evaluation stream, and those without key, with a bad price or late."""
-    evaluations = _raw(spark, data_dir, EVALUATIONS, "scraped_at", "quoted_price")
-    return _backfill(monitors.track_daily_quality, output_dir, evaluations)
+    return _run(monitors.track_daily_quality, spark, data_dir, output_dir, follow, vendor_evaluations=_ENTRY)
 
 
-def stream_match_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_match_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """For every listing sighting, the results seen from an hour before to a day after it, and the wait."""
-    listings, results = (_raw(spark, data_dir, dataset, "scraped_at") for dataset in (LISTINGS, RESULTS))
-    return _backfill(bids.track_result_matches, output_dir, listings, results)
+    tables = {"bid_listings": _SIGHTING, "bid_results": _SIGHTING}
+    return _run(bids.track_result_matches, spark, data_dir, output_dir, follow, **tables)
 
 
-def upsert_latest_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_latest_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """The current state of every bid, merged batch by batch so that the newest version wins."""
-    listings = _raw(spark, data_dir, LISTINGS, "scraped_at", "bid_status", "quantity", "end_date")
-    return _backfill(bids.upsert_listings, output_dir, listings)
+    return _run(bids.upsert_listings, spark, data_dir, output_dir, follow, bid_listings=(*_SIGHTING, *STATE_COLUMNS))
+
+
+def bid_change_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
+    """Every version of each bid with its period of validity, to trace moved deadlines and cancellations."""
+    return _run(bids.track_bid_history, spark, data_dir, output_dir, follow, bid_listings=(*_SIGHTING, *STATE_COLUMNS))
 
 
-def refresh_monthly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_monthly_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Bids, results, value and winners per month and ministry, kept current as both tables arrive."""
-    listings = _raw(spark, data_dir, LISTINGS, "department", "end_date")
-    results = _raw(spark, data_dir, RESULTS, "winner_name", "awarded_value")
-    return _backfill(bids.track_monthly_report, output_dir, listings, results)
+    tables = {"bid_listings": (*_BID, "department", "end_date"), "bid_results": (*_BID, "winner_name", "awarded_value")}
+    return _run(bids.track_monthly_report, spark, data_dir, output_dir, follow, **tables)

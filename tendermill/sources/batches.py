@@ -20,7 +20,7 @@ from tendermill.sources.tables import read_parquet, table_path
 
 logger = logging.getLogger(__name__)
 
-BATCHES_PER_SNAPSHOT = 10
+FIRST_SNAPSHOT = 16
 
 
 class AppendTable:
@@ -47,25 +47,26 @@ class AppendTable:
         """The whole table, or the table as it was before a batch."""
         return self.read_batches(self.batch_ids(before))
 
+    def read_latest(self, before: int) -> DataFrame:
+        """The rows of the last batch before a given one that added any."""
+        earlier = (self.read_batches([batch_id]) for batch_id in reversed(range(before)))
+        return next((rows for rows in earlier if not rows.isEmpty()), self.read_batches([]))
+
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows in place of whatever an earlier attempt left, and return them as stored."""
-        if any(finished > batch_id for finished in self.batch_ids()):
+        if folders.exists(self.spark, f"{self._folder(batch_id + 1)}/_SUCCESS"):
             raise ValueError(f"{self.path} is past batch {batch_id}; it belongs to another job or a lost checkpoint")
         logger.info("writing %s", self._folder(batch_id))
         writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_id), mode="overwrite")
         return self.read_batches([batch_id])
 
-    def write_and_recall(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-        """Store a batch's rows, and return them together with all earlier rows of the keys that they touch."""
-        added = self.write(batch_id, rows)
-        return stack([added, lookup(self.read(before=batch_id), added.select(key).distinct(), key, "left_semi")])
-
 
 class KeyedTable:
     """A table with one current row per key, of which a batch writes only the rows that it changes.
 
-    Every ``batches_per_snapshot``-th batch writes the whole table, which bounds what a reader has to merge.
+    From ``first_snapshot`` on, a batch whose number is a power of two writes the whole table. So readers can skip half
+    the batches or more, and all snapshots together cost no more than twice what the changes do.
     """
 
     def __init__(
@@ -74,26 +75,29 @@ class KeyedTable:
         folder: str,
         name: str,
         schema: StructType,
-        key: str,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        *keys: str,
+        first_snapshot: int = FIRST_SNAPSHOT,
     ):
-        self.schema, self.key, self.batches_per_snapshot = schema, key, batches_per_snapshot
+        self.schema, self.keys, self.first_snapshot = schema, keys, first_snapshot
         self._changes = AppendTable(spark, folder, name, struct(schema, changed_in=LONG, is_removed=FLAG))
 
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id >= self.first_snapshot and batch_id.bit_count() == 1
+
     def _changes_since_snapshot(self, before: int | None) -> DataFrame:
         finished = self._changes.batch_ids(before)
-        start = max((batch_id for batch_id in finished if batch_id % self.batches_per_snapshot == 0), default=0)
+        start = max(filter(self._is_snapshot, finished), default=0)
         return self._changes.read_batches([batch_id for batch_id in finished if batch_id >= start])
 
     def _current(self, changes: DataFrame) -> DataFrame:
-        newest = first_per_key(changes.withColumn("age", F.negative("changed_in")), [self.key], ["age"])
+        newest = first_per_key(changes.withColumn("age", F.negative("changed_in")), self.keys, ["age"])
         return newest.where("NOT is_removed")
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a batch; optionally only for the keys of another table."""
         changes = self._changes_since_snapshot(before)
         if keys_of is not None:
-            changes = lookup(changes, keys_of.select(self.key), self.key, "left_semi")
+            changes = lookup(changes, keys_of.select(*self.keys), self.keys, "left_semi")
         return self._current(changes).select(*self.schema.names)
 
     def write(self, batch_id: int, rows: DataFrame, remove_if: Column | None = None) -> None:
@@ -101,6 +105,6 @@ class KeyedTable:
         is_removed = F.lit(False) if remove_if is None else remove_if
         marked = rows.withColumns({"changed_in": F.lit(batch_id), "is_removed": is_removed})
         changes = conform(marked, self._changes.schema)
-        if batch_id and batch_id % self.batches_per_snapshot == 0:
+        if self._is_snapshot(batch_id):
             changes = self._current(stack([changes, self._changes_since_snapshot(batch_id)]))
         self._changes.write(batch_id, changes)

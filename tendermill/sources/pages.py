@@ -22,7 +22,6 @@ from tendermill.sources.tables import spread
 ship_with_tasks(__name__)
 
 # How the portal names its links and the panels of a detail page.
-PORTAL_ORIGIN = "https://bids.portal.example"
 DOCUMENT_LINKS = ("showbidDocument", "showBidDocument")
 RESULT_LINKS = ("getBidResultView", "getSinglePacketResultView")
 PANEL_IDS = {"technical": "collapseTwo", "financial": "collapseThree"}
@@ -148,7 +147,7 @@ def _panels(page: Element) -> list[tuple]:
     return tables
 
 
-def cards_part(origin: str = PORTAL_ORIGIN) -> PagePart:
+def cards_part(origin: str) -> PagePart:
     """The places of every card on a listing page, with links resolved against ``origin``."""
     card = struct(**dict.fromkeys(_card_places(parse(""), origin), TEXT))
     return PagePart("cards", ArrayType(card), lambda page: [_card_places(found, origin) for found in _cards(page)])
@@ -164,7 +163,6 @@ _CONTROLS = struct(
     has_filters=FLAG,
 )
 
-CARDS = cards_part()
 CONTROLS = PagePart("controls", _CONTROLS, _controls)
 ID_PLACES = PagePart("id_places", TEXTS, _id_places)
 LABELLED = PagePart("labelled", ArrayType(struct(label=TEXT, value=TEXT)), _labelled_values)
@@ -180,7 +178,7 @@ def attributes_part(watched: Iterable[tuple[str, str, str]], sample_length: int
 
     def read(page: Element) -> list[tuple]:
         return [
-            (element.index, element.tag, name, value, element.text[:sample_length] if sample_length else "")
+            (element.index, element.tag, name, value, element.leading_text(sample_length) if sample_length else "")
             for element in page.below()
             for name, value in element.attrs.items()
             if any(fragment in value for fragment in fragments.get((element.tag, name), ()))
@@ -195,11 +193,8 @@ def pages_of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
     return spread(pages.where(F.col("page_kind").isin(*kinds)))
 
 
-def parse_pages(pages: DataFrame, *parts: PagePart) -> DataFrame:
-    """One row per page, copies counting once, with a column for each part in place of the markup.
-
-    Pages are parsed where they are scanned, and only what was found in them is shuffled.
-    """
+def read_parts(pages: DataFrame, *parts: PagePart) -> DataFrame:
+    """Pages, also of a stream, with a column for each part in place of the markup. Some copies may remain."""
     readers = [part.read for part in parts]
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -212,4 +207,9 @@ def parse_pages(pages: DataFrame, *parts: PagePart) -> DataFrame:
 
     captured = struct(page_id=LONG, run_id=LONG, captured_at=TIME, page_kind=TEXT)
     schema = struct(captured, **{part.name: part.kind for part in parts})
-    return drop_copies(read_documents(pages.select(*captured.names, "html"), read, schema), ["page_id"])
+    return read_documents(pages.select(*captured.names, "html"), read, schema)
+
+
+def parse_pages(pages: DataFrame, *parts: PagePart) -> DataFrame:
+    """Like ``read_parts``, with copies counting once. Only what was found in the pages is shuffled."""
+    return drop_copies(read_parts(pages, *parts), ["page_id"])

@@ -1,26 +1,48 @@
 """Tables about bids that are revised as listings and results arrive."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.buyers import closing_months, monthly_report
-from tendermill.operators.dedup import new_records
+from tendermill.operators.dedup import first_per_key
+from tendermill.operators.history import STATE_COLUMNS, bid_versions
 from tendermill.operators.joins import lookup
-from tendermill.operators.matching import match_results
+from tendermill.operators.matching import RESULT_LEAD, RESULT_WAIT, match_results
 from tendermill.operators.normalize import clean, curate_bids
-from tendermill.operators.shaping import stack
-from tendermill.schemas import DAY, DOUBLE, LISTINGS, LONG, MONEY, MONEY_TOTAL, RESULTS, TEXT, TIME, Dataset, struct
+from tendermill.operators.shaping import named, stack
+from tendermill.schemas import (
+    DAY,
+    DOUBLE,
+    INT,
+    LISTINGS,
+    LONG,
+    MONEY_TOTAL,
+    RESULTS,
+    TEXT,
+    TEXTS,
+    TIME,
+    Dataset,
+    struct,
+)
 from tendermill.sources import folders
-from tendermill.sources.batches import AppendTable, KeyedTable
+from tendermill.sources.batches import KeyedTable
+from tendermill.sources.periods import PeriodTable, listed_periods, period_of
 from tendermill.sources.tables import read_parquet, replace_partitions, table_path
 from tendermill.streaming.feeds import Feed, drain
-from tendermill.workspace import materialize, run_together
+from tendermill.workspace import materialize
+
+# Sightings are stored in stretches of this many days. A busy feed does well with 1, but it cannot change later.
+PERIOD_DAYS = 14
 
-_REPORTED_LISTING = struct(seq=LONG, bid_id=TEXT, ministry=TEXT, end_date=TIME)
-_REPORTED_RESULT = struct(seq=LONG, bid_id=TEXT, winner_name=TEXT, awarded_value=MONEY)
 _LATEST_LISTING = struct(
     bid_id=TEXT, seq=LONG, scraped_at=TIME, bid_status=TEXT, quantity=LONG, end_date=TIME, first_seen=TIME
 )
+_VERSION = struct(
+    struct(bid_id=TEXT, version_no=INT, bid_status=TEXT, quantity=LONG, end_date=TIME),
+    struct(valid_from=TIME, valid_to=TIME, sightings=LONG, changed_fields=TEXTS),
+)
 _MATCH = struct(listing_seq=LONG, bid_id=TEXT, match_count=LONG, result_seq=LONG, wait_seconds=DOUBLE)
 _MONTHLY_REPORT = struct(
     month=DAY, ministry=TEXT, bid_count=LONG, result_count=LONG, total_value=MONEY_TOTAL, winner_count=LONG
@@ -32,69 +54,95 @@ def _sightings(feed: Feed, dataset: Dataset, *columns: str) -> DataFrame:
     return cleaned.withColumn("is_result", F.lit(dataset is RESULTS))
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    """One row per bid. Null sorts first inside a struct, which makes a version without a time the oldest."""
-    version = F.struct("scraped_at", "seq", "bid_status", "quantity", "end_date")
-    bids = versions.groupBy("bid_id").agg(F.max(version).alias("version"), F.min("first_seen").alias("first_seen"))
-    return bids.select("bid_id", "version.*", "first_seen")
-
-
 def upsert_listings(listings: Feed, output_dir: str) -> DataFrame:
     """Keep ``latest_listings`` at the most recently scraped version of each bid, in whatever order rows come."""
     table = KeyedTable(listings.spark, output_dir, "latest_listings", _LATEST_LISTING, "bid_id")
+    # Null sorts first inside a struct, which makes a version without a time the oldest.
+    newest = named(version=F.max(F.struct("scraped_at", "seq", *STATE_COLUMNS)), first_seen=F.min("scraped_at"))
+    bids = _sightings(listings, LISTINGS, "scraped_at", *STATE_COLUMNS).groupBy("bid_id").agg(*newest)
+    drain(bids.select("*", "version.*"), output_dir, lambda rows, batch_id: table.write(batch_id, rows))
+    return table.read()
+
+
+def track_bid_history(listings: Feed, output_dir: str, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Keep ``bid_history`` current: the bids that a batch touches get their versions anew from all their sightings.
+
+    The state store knows in which periods each bid was seen, and only those are read. A further sighting never lowers
+    a bid's number of versions, so none has to be removed.
+    """
+    stream = _sightings(listings, LISTINGS, "scraped_at", *STATE_COLUMNS).where("scraped_at IS NOT NULL")
+    sightings = PeriodTable(listings.spark, output_dir, "sightings", stream.schema)
+    history = KeyedTable(listings.spark, output_dir, "bid_history", _VERSION, "bid_id", "version_no")
+    period = period_of(F.col("scraped_at"), period_days)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_newest_versions(batch.withColumn("first_seen", F.col("scraped_at"))))
-        table.write(batch_id, _newest_versions(stack([arrived, table.read(before=batch_id, keys_of=arrived)])))
+        batch = materialize(batch)
+        touched = batch.where("periods IS NOT NULL")
+        sightings.write(batch_id, batch.where("periods IS NULL"), period)
+        stored = sightings.read(listed_periods(touched, F.col("periods")))
+        history.write(batch_id, bid_versions(lookup(stored, touched.select("bid_id"), "bid_id", "left_semi")))
 
-    drain(_sightings(listings, LISTINGS, "scraped_at", "bid_status", "quantity", "end_date"), output_dir, process)
-    return table.read()
+    drain(stack([stream, stream.groupBy("bid_id").agg(F.collect_set(period).alias("periods"))]), output_dir, process)
+    return history.read()
 
 
-def track_result_matches(listings: Feed, results: Feed, output_dir: str) -> DataFrame:
-    """Keep ``result_matches`` current: the bids that a batch touches are matched again from all their rows.
+def track_result_matches(listings: Feed, results: Feed, output_dir: str, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Keep ``result_matches`` current: a batch matches its bids again, but only in the periods around its own rows.
 
     A stream-stream outer join would need a watermark, and with it would miss the rows that arrive late.
     """
     streams = [_sightings(listings, LISTINGS, "scraped_at"), _sightings(results, RESULTS, "scraped_at")]
     stream = stack(streams).where("scraped_at IS NOT NULL")
-    sightings = AppendTable(listings.spark, output_dir, "sightings", stream.schema)
+    sightings = PeriodTable(listings.spark, output_dir, "sightings", stream.schema)
     matches = KeyedTable(listings.spark, output_dir, "result_matches", _MATCH, "listing_seq")
+    seen, start = F.col("scraped_at"), F.col("period").cast("timestamp_ntz")
+
+    def periods(first: Column, last: Column) -> Column:
+        days = F.sequence(F.to_date(first), F.to_date(last))
+        return F.array_distinct(F.transform(days, lambda day: period_of(day, period_days)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        matches.write(batch_id, match_results(sightings.write_and_recall(batch_id, batch, "bid_id")))
+        batch = materialize(batch)
+        sightings.write(batch_id, batch, period_of(seen, period_days))
+        # A row concerns the listings that it could match, and those in turn need all results that they could.
+        concerned = F.explode(periods(seen - RESULT_WAIT, seen + RESULT_LEAD)).alias("period")
+        revised = materialize(batch.select("bid_id", concerned).distinct())
+        needed = periods(start - RESULT_LEAD, start + timedelta(days=period_days) + RESULT_WAIT)
+        stored = sightings.read(listed_periods(revised, needed))
+        rows = [
+            lookup(stored.where("NOT is_result"), revised, ["bid_id", "period"], "left_semi"),
+            lookup(stored.where("is_result"), revised.select("bid_id").distinct(), "bid_id", "left_semi"),
+        ]
+        matches.write(batch_id, match_results(stack(rows).select(stream.columns)))
 
     drain(stream, output_dir, process)
     return matches.read()
 
 
 def track_monthly_report(listings: Feed, results: Feed, output_dir: str) -> DataFrame:
-    """Keep ``monthly_report`` current, replacing only the months in which a batch's new bids close."""
+    """Keep ``monthly_report`` current, reading and replacing only the months in which a batch's bids close.
+
+    The state store brings each bid's first listing and first result together, whichever comes first.
+    """
     spark, report_path = listings.spark, table_path(output_dir, "monthly_report")
-    first_listings = AppendTable(spark, output_dir, "first_listings", _REPORTED_LISTING)
-    first_results = AppendTable(spark, output_dir, "first_results", _REPORTED_RESULT)
+    streams = [
+        _sightings(listings, LISTINGS, "ministry", "end_date"),
+        _sightings(results, RESULTS, "winner_name", "awarded_value"),
+    ]
+    firsts = curate_bids(stack(streams)).groupBy("bid_id").agg(
+        F.expr("min_by(struct(ministry, end_date), if(is_result, NULL, seq)) AS listing"),
+        F.expr("min_by(struct(winner_name, awarded_value), if(is_result, seq, NULL)) AS result"),
+    )
+    stream = closing_months(firsts.select("bid_id", "listing.*", "result"), "result")
+    bids = PeriodTable(spark, output_dir, "monthly_bids", stream.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def append(table: AppendTable, rows: DataFrame) -> DataFrame:
-            arrived = rows.select(*table.schema.names)
-            return table.write(batch_id, new_records(arrived, table.read(before=batch_id), ["bid_id"], ["seq"]))
-
-        added = run_together(
-            spark,
-            [
-                lambda: append(first_listings, batch.where("NOT is_result")),
-                lambda: append(first_results, batch.where("is_result")),
-            ],
-        )
-        months = closing_months(first_listings.read(before=batch_id + 1))
-        touched = months.join(stack(added), "bid_id", "left_semi").select("month").distinct()
-        report = monthly_report(lookup(months, touched, "month", "left_semi"), first_results.read(before=batch_id + 1))
+        batch = materialize(batch)
+        bids.write(batch_id, batch, F.col("month"))
+        stored = bids.read(listed_periods(batch, F.array("month"))).withColumn("age", F.negative("batch"))
+        report = monthly_report(first_per_key(stored, ["bid_id"], ["age"]))
         replace_partitions(report, _MONTHLY_REPORT, report_path, "month")
 
     folders.make_folder(spark, report_path)
-    streams = [
-        _sightings(listings, LISTINGS, "ministry", "end_date"),
-        _sightings(results, RESULTS, "winner_name", "awarded_value"),
-    ]
-    drain(curate_bids(stack(streams)), output_dir, process)
+    drain(stream, output_dir, process)
     return read_parquet(spark, _MONTHLY_REPORT, report_path)

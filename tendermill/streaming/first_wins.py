@@ -1,75 +1,88 @@
 """Streams into insert-only tables, where the first record of a key stays for good."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.jobs.ingest import RawStore, ingest_pages
+from tendermill.jobs.ingest import PAGE_ROW, RawStore, record_cards
 from tendermill.operators import records
-from tendermill.operators.dedup import new_records
+from tendermill.operators.cards import CARD_ORDER, card_listings, cardless_pages
 from tendermill.operators.normalize import clean
 from tendermill.operators.shaping import stack
-from tendermill.schemas import DATASETS, INT, LISTINGS, LONG, TEXT, Dataset, struct
+from tendermill.schemas import DATASETS, INT, LISTINGS, LONG, MEASURED_EVALUATIONS, RESULTS, TEXT, Dataset, struct
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.batches import AppendTable
 from tendermill.sources.json_files import json_elements
-from tendermill.streaming.feeds import Feed, drain
-from tendermill.workspace import materialize, run_together
+from tendermill.sources.pages import cards_part, pages_of_kind, read_parts
+from tendermill.streaming.arrivals import Keyed, drain_first_arrivals
+from tendermill.streaming.feeds import Feed, follow
+from tendermill.workspace import run_together
 
 _FILE_POSITION = struct(file_id=LONG, record_no=INT)
 _REJECTED = struct(_FILE_POSITION, dataset=TEXT, reason=TEXT, text=TEXT)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row with the lowest ``seq`` of every key, emitted once, by the batch that first sees the key.
-
-    ``dropDuplicates`` would keep an arbitrary row of that batch. This aggregation reports each key that a
-    batch touches, and the key is new if no earlier batch has stamped it. There is no watermark on purpose:
-    a key that expired would be let in again.
-    """
-    first_values = [F.min_by(name, "seq").alias(name) for name in stream.columns if name not in keys]
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(*first_values, is_new)
-    return seen.where("is_new").select(*stream.columns)
-
-
 def emit_bids_once(listings: Feed, output_dir: str) -> DataFrame:
     """Append the first listing of every raw bid id to ``first_listings``, and return that table."""
     table = AppendTable(listings.spark, output_dir, "first_listings", listings.schema)
-    drain(first_arrivals(listings.stream(), LISTINGS.key), output_dir, lambda rows, n: table.write(n, rows))
+    drain_first_arrivals({"rows": Keyed(listings.stream(), LISTINGS.key)}, output_dir, table.write)
     return table.read()
 
 
-def ingest_page_stream(pages: Feed, synonyms: DataFrame, output_dir: str) -> DataFrame:
-    """Feed the three raw tables from captured pages, and return a row for every stored record."""
-    store = RawStore(pages.spark, output_dir)
-    drain(pages.stream(), output_dir, lambda batch, batch_id: ingest_pages(store, batch_id, batch, synonyms))
-    return store.page_records(store.progress.batch_ids())
+def ingest_page_stream(pages: Feed, synonyms: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Feed the three raw tables from captured pages, and return a row for every stored record.
+
+    A first step stores the new cards and reads their detail pages. A second keeps what is new among those readings.
+    """
+    spark, store = pages.spark, RawStore(pages.spark, output_dir)
+    readings = {
+        dataset: AppendTable(spark, output_dir, f"read_{dataset.name}", store.tables[dataset.name].schema)
+        for dataset in (RESULTS, MEASURED_EVALUATIONS)
+    }
 
+    def read_details(batch_id: int, cards: DataFrame, cardless: DataFrame, captures: DataFrame) -> None:
+        keepers = {dataset: partial(table.write, batch_id) for dataset, table in readings.items()}
+        record_cards(store, batch_id, cards, cardless, captures, synonyms, settings, keepers)
 
-def normalize_file_stream(files: Feed, output_dir: str) -> DataFrame:
+    def keep_new(batch_id: int, **found: DataFrame) -> None:
+        run_together(spark, [partial(store.append, batch_id, name, rows) for name, rows in found.items()])
+
+    stream = pages.stream()
+    listing_pages = read_parts(pages_of_kind(stream, "listing"), cards_part(settings.origin))
+    arrivals = {
+        "cards": Keyed(card_listings(listing_pages), LISTINGS.key, CARD_ORDER),
+        "cardless": Keyed(cardless_pages(listing_pages), ["page_id"], ["page_id"]),
+        "captures": Keyed(pages_of_kind(stream, "detail"), ["page_id"], ["page_id"]),
+    }
+    drain_first_arrivals(arrivals, output_dir, read_details)
+    read = {dataset.name: Keyed(follow(table), dataset.key, PAGE_ROW.names) for dataset, table in readings.items()}
+    drain_first_arrivals(read, output_dir, keep_new, "records")
+    return store.page_records()
+
+
+def normalize_file_stream(files: Feed, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the three cleaned tables from delivered JSON files, and return a row for every stored record."""
-    spark = files.spark
+    spark, stream = files.spark, files.stream()
     tables = {
-        dataset: AppendTable(spark, output_dir, dataset.cleaned_name, struct(_FILE_POSITION, dataset.cleaned))
+        dataset.name: AppendTable(spark, output_dir, dataset.cleaned_name, struct(_FILE_POSITION, dataset.cleaned))
         for dataset in DATASETS
     }
-    quarantine = AppendTable(spark, output_dir, "quarantined_records", _REJECTED)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        elements = materialize(json_elements(batch))
+    tables["rejects"] = AppendTable(spark, output_dir, "quarantined_records", _REJECTED)
 
-        def append(dataset: Dataset, table: AppendTable) -> None:
-            cleaned = clean(records.raw_records(elements, dataset), dataset, table.schema.names)
-            table.write(batch_id, new_records(cleaned, table.read(before=batch_id), dataset.key, records.POSITION))
+    def cleaned(dataset: Dataset) -> Keyed:
+        raw = records.raw_records(json_elements(stream.where(F.col("dataset") == dataset.name)), dataset)
+        rows = clean(raw, dataset, tables[dataset.name].schema.names, settings.amount_places)
+        return Keyed(rows, dataset.key, records.POSITION)
 
-        appends = [partial(append, dataset, table) for dataset, table in tables.items()]
-        run_together(spark, [*appends, partial(quarantine.write, batch_id, records.rejects(elements))])
+    def append(batch_id: int, **found: DataFrame) -> None:
+        run_together(spark, [partial(tables[name].write, batch_id, rows) for name, rows in found.items()])
 
-    drain(files.stream(), output_dir, process)
+    arrivals = {dataset.name: cleaned(dataset) for dataset in DATASETS}
+    arrivals["rejects"] = Keyed(records.rejects(json_elements(stream)), records.POSITION, records.POSITION)
+    drain_first_arrivals(arrivals, output_dir, append)
     stored = stack(
-        table.read().selectExpr("*", f"'{dataset.name}' AS dataset", f"{dataset.amount} AS amount")
-        for dataset, table in tables.items()
+        tables[dataset.name].read().selectExpr("*", f"'{dataset.name}' AS dataset", f"{dataset.amount} AS amount")
+        for dataset in DATASETS
     )
     return stored.select(*records.POSITION, "dataset", "bid_id", "vendor_name", "amount")

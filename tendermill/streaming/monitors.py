@@ -8,17 +8,36 @@ from pyspark.sql import functions as F
 from tendermill.functions.numbers import total
 from tendermill.operators.normalize import clean, curate
 from tendermill.operators.ordered import max_of, ordered
-from tendermill.operators.pricing import FLAG_INPUTS, bid_flags
-from tendermill.operators.shaping import stack
-from tendermill.schemas import ANOMALY_FLAGS, DAY, EVALUATIONS, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, struct
+from tendermill.operators.pricing import (
+    FLAG_INPUTS,
+    has_winning_rank,
+    is_priced,
+    price_tallies,
+    with_anomaly_flags,
+    with_flag_count,
+    with_price_measures,
+)
+from tendermill.operators.reports import vendor_totals
+from tendermill.operators.shaping import named, stack
+from tendermill.schemas import ANOMALY_FLAGS, DAY, EVALUATIONS, FLAG, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, struct
+from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.batches import AppendTable, KeyedTable
-from tendermill.streaming.feeds import Feed, drain
-from tendermill.streaming.first_wins import first_arrivals
+from tendermill.streaming.arrivals import Keyed, drain_first_arrivals
+from tendermill.streaming.feeds import Feed, drain, follow
 from tendermill.workspace import materialize
 
 # A row is late if it was scraped more than this before one that arrived ahead of it.
 LATE_AFTER = timedelta(hours=24)
 
+_BID_TALLY = struct(
+    bid_id=TEXT,
+    vendor_count=LONG,
+    min_quote=MONEY,
+    max_quote=MONEY,
+    quote_total=MONEY_TOTAL,
+    has_winning_rank=FLAG,
+    has_tie=FLAG,
+)
 _FLAGGED_BID = struct(struct(bid_id=TEXT, vendor_count=LONG, l1_price=MONEY), ANOMALY_FLAGS)
 _STANDING = struct(vendor_name=TEXT, participations=LONG, wins=LONG, awarded_total=MONEY_TOTAL, last_seen=TIME)
 _DAILY_QUALITY = struct(
@@ -26,48 +45,60 @@ _DAILY_QUALITY = struct(
 )
 
 
-def _curated_stream(evaluations: Feed, *columns: str) -> DataFrame:
+def _curated_stream(evaluations: Feed, output_dir: str, *columns: str) -> DataFrame:
+    """Append the first row of each bid and vendor that has arrived to ``first_entries``, and follow that table."""
     cleaned = clean(evaluations.stream(), EVALUATIONS, ["seq", *EVALUATIONS.key, *columns])
-    return curate(first_arrivals(cleaned, EVALUATIONS.key))
+    entries = AppendTable(evaluations.spark, output_dir, "first_entries", cleaned.schema)
+    drain_first_arrivals({"rows": Keyed(cleaned, EVALUATIONS.key)}, output_dir, entries.write)
+    return curate(follow(entries))
 
 
 def _add_to_totals(table: KeyedTable, batch_id: int, increments: DataFrame) -> None:
     """Add rows to a table whose columns are all sums, apart from its key and the greatest ``last_seen``."""
 
     def summed(rows: DataFrame) -> DataFrame:
-        sums = [total(name).alias(name) for name in table.schema.names if name not in (table.key, "last_seen")]
-        return rows.groupBy(table.key).agg(*sums, F.max("last_seen").alias("last_seen"))
+        sums = [total(name).alias(name) for name in table.schema.names if name not in (*table.keys, "last_seen")]
+        return rows.groupBy(*table.keys).agg(*sums, F.max("last_seen").alias("last_seen"))
 
     added = materialize(summed(increments))
     table.write(batch_id, summed(stack([added, table.read(before=batch_id, keys_of=added)])))
 
 
-def track_flagged_bids(evaluations: Feed, output_dir: str) -> DataFrame:
-    """Keep ``flagged_bids`` current: every bid that gains a row is judged again, and leaves if it is clear."""
-    stream = _curated_stream(evaluations, *FLAG_INPUTS).where("bid_id IS NOT NULL").select("bid_id", *FLAG_INPUTS)
-    entries = AppendTable(evaluations.spark, output_dir, "bid_entries", stream.schema)
-    flagged = KeyedTable(evaluations.spark, output_dir, "flagged_bids", _FLAGGED_BID, "bid_id")
+def _tally_stream(entries: DataFrame, output_dir: str) -> DataFrame:
+    """Per batch and bid, the price tallies of its new entries, and whether one repeats a price of any batch."""
+    tallies = AppendTable(entries.sparkSession, output_dir, "bid_tallies", _BID_TALLY)
+    figures = named(**price_tallies(), has_winning_rank=has_winning_rank(), has_tie=F.count_if(F.col("count") > 1) > 0)
+    price_counts = entries.where(is_priced()).groupBy("bid_id", F.col("quoted_price").alias("price")).count()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = entries.write_and_recall(batch_id, batch, "bid_id")
-        flagged.write(batch_id, bid_flags(touched), remove_if=F.col("flag_count") == 0)
+        tallies.write(batch_id, batch.groupBy("bid_id").agg(*figures))
+
+    drain(stack([entries, price_counts]), output_dir, process, "prices")
+    return follow(tallies)
+
 
-    drain(stream, output_dir, process)
+def track_flagged_bids(evaluations: Feed, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep ``flagged_bids`` current: every bid that gains a row is judged again, and leaves if it is clear.
+
+    The state store holds a few numbers per bid and a count per price, so no earlier row is ever read again.
+    """
+    flagged = KeyedTable(evaluations.spark, output_dir, "flagged_bids", _FLAGGED_BID, "bid_id")
+    entries = _curated_stream(evaluations, output_dir, *FLAG_INPUTS).where("bid_id IS NOT NULL")
+    sums = [F.sum(name).alias(name) for name in ("vendor_count", "quote_total")]
+    highs = [F.max(name).alias(name) for name in ("max_quote", "has_winning_rank", "has_tie")]
+    bids = _tally_stream(entries, output_dir).groupBy("bid_id").agg(*sums, *highs, *named(min_quote=F.min("min_quote")))
+    judged = with_flag_count(with_anomaly_flags(with_price_measures(bids), settings.limits))
+    drain(judged, output_dir, lambda rows, batch_id: flagged.write(batch_id, rows, F.col("flag_count") == 0))
     return flagged.read()
 
 
 def track_vendor_standings(evaluations: Feed, output_dir: str) -> DataFrame:
     """Keep ``vendor_standings`` current: each vendor's entries, wins, awarded total and latest sighting."""
     standings = KeyedTable(evaluations.spark, output_dir, "vendor_standings", _STANDING, "vendor_name")
-    rows = _curated_stream(evaluations, "scraped_at", "quoted_price", "awarded_flag")
-    increments = rows.where("vendor_name IS NOT NULL").selectExpr(
-        "vendor_name",
-        "1 AS participations",
-        "int(awarded_flag) AS wins",
-        "if(awarded_flag, quoted_price, NULL) AS awarded_total",
-        "scraped_at AS last_seen",
-    )
-    drain(increments, output_dir, lambda batch, batch_id: _add_to_totals(standings, batch_id, batch))
+    entries = _curated_stream(evaluations, output_dir, "scraped_at", "quoted_price", "awarded_flag")
+    awarded_total = total(F.when(F.col("awarded_flag"), F.col("quoted_price")))
+    totals = vendor_totals(entries, awarded_total=awarded_total, last_seen=F.max("scraped_at"))
+    drain(totals, output_dir, lambda rows, batch_id: standings.write(batch_id, rows))
     return standings.read()
 
 

@@ -1,6 +1,6 @@
 """Row-by-row Python versions of the plans that SQL cannot state. They share no logic with the library."""
 
-from tests.brute_force import files, ingest, pages
+from tests.brute_force import files, ingest, pages, registers
 
 BRUTE_FORCE = {
     "extract_listings": pages.extract_listings,
@@ -26,4 +26,8 @@ BRUTE_FORCE = {
     "append_new_records": files.append_new_records,
     "normalize_raw_files": files.normalize_raw_files,
     "stream_normalize_files": files.stream_normalize_files,
+    "publish_from_cleaned_folder": registers.publish_from_cleaned_folder,
+    "consolidate_listing_sources": registers.consolidate_listing_sources,
+    "build_quote_warehouse": registers.build_quote_warehouse,
+    "bid_change_history": registers.bid_change_history,
 }

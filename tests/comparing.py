@@ -2,15 +2,19 @@
 
 import io
 import math
+import tomllib
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tendermill.schemas import TABLES
 
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
+
 
 def rows_of(result: DataFrame) -> list[dict]:
     """The rows of a small result, with nested values as plain lists and dicts."""
@@ -35,6 +39,12 @@ def sql_rows(statement: str, data_dir: str) -> tuple[list[str], list[dict]]:
         return columns, [dict(zip(columns, row)) for row in cursor.fetchall()]
 
 
+def assert_promised_shape(plan: str, schema: StructType, rows: list[dict]) -> None:
+    """Fail unless a plan's result has the promised names and types, and no key twice."""
+    assert schema.simpleString() == StructType.fromDDL(SHAPES[plan]["columns"]).simpleString()
+    assert len({tuple(row[name] for name in SHAPES[plan]["key"]) for row in rows}) == len(rows)
+
+
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, (int, float))]

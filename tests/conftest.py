@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Even tiny tables stay in several partitions, as large ones would.
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # The many small state stores need not reserve disk space in advance.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         # A zone with daylight saving shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -48,6 +50,8 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture(scope="session")
 def stored_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of stored tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -9,12 +9,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tendermill import cli
-from tendermill.jobs.publishing import NO_DATA_NOTE, REPORT_NAMES, check_report
+from tendermill.jobs.publishing import NO_DATA_NOTE, REPORT_NAMES, check_report, publish_cleaned
+from tendermill.jobs.warehouse import check_star
 from tendermill.plans import cleaning, competition, deliveries, pages, quality, stages
+from tendermill.plans.reports import vendor_win_rates
 from tendermill.sources.batches import AppendTable
 from tendermill.sources.tables import read_table
-from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import bid_id, card, failing_write, outcome, page, synonyms, write_tables
+from tests.comparing import assert_same_rows, executed_plan, rows_of
+from tests.made_up import bid_id, card, failing_write, outcome, page, seller_table, synonyms, write_tables
 
 NOON = datetime(2025, 1, 2, 12)
 CRAWL = [
@@ -170,6 +172,90 @@ def test_published_files_hold_the_returned_figures_until_a_rerun_replaces_them(s
     assert [row["value_text"] for row in csv_rows(reports / "pricing_report.csv")] == [NO_DATA_NOTE]
 
 
+def test_reports_come_from_a_cleaned_folder_alone_and_leave_it_unchanged(spark, files_dir, tmp_path):
+    def contents():
+        return {path: path.read_bytes() for path in (tmp_path / "cleaned").rglob("*") if path.is_file()}
+
+    stages.normalize_raw_files(spark, files_dir, str(tmp_path / "cleaned"))
+    before = contents()
+    cli.main(["publish", "--input", str(tmp_path / "cleaned"), "--output", str(tmp_path / "reports")])
+    report = json_rows(tmp_path / "reports" / "master_report.json")
+    figures = {row["metric"]: row["value"] for row in report if row["section"] == "summary"}
+    assert (figures["total_bids_analyzed"], figures["total_results_available"]) == (3, 1)
+    assert {"vendor", "pricing", "anomalies"} <= {row["section"] for row in report if row["metric"] == "note"}
+    assert contents() == before
+
+
+def test_a_report_reuses_stored_cleaned_rows_without_cleaning_them_again(spark, awkward_dir, tmp_path):
+    cleaning.normalize_evaluations(spark, awkward_dir, str(tmp_path))
+    reused = vendor_win_rates(spark, str(tmp_path))
+    assert_same_rows(reused, rows_of(vendor_win_rates(spark, awkward_dir)))
+    assert "min_by" not in executed_plan(reused)
+
+
+def test_a_portal_is_read_and_judged_by_its_own_settings(spark, tmp_path, capsys):
+    rejected = seller_table("collapseTwo", ("Seller", "Status"), [("Acme", "Qualified"), ("Bolt", "Disqualified")])
+    crawl = [
+        page(1, card(1) + card(2)),
+        page(2, outcome(1, ("Acme", "₹100.4", "L1"), ("Bolt", "160", "L2"), ("Cog", "130", "L3")) + rejected, 1),
+        page(3, outcome(2, ("Acme", "₹5", "L1")), result_of=2),
+    ]
+    for captured in crawl:
+        captured["url"] = captured["url"].replace("bids.portal", "buy.other")
+        captured["html"] = captured["html"].replace("TND/", "RFQ-")
+    settings = {
+        "origin": "https://buy.other.example",
+        "id_pattern": "RFQ-[0-9/A-Z]+",
+        "limits": {"min_quotes": 4, "max_spread_pct": 50},
+        "risk_limits": [4, 10],
+        "strict_status": True,
+        "result_price_marks": ["₹"],
+        "amount_places": 0,
+        "spread_per_bid": True,
+    }
+    data_dir, out = write_tables(tmp_path / "in", portal_pages=crawl, header_synonyms=synonyms()), tmp_path / "out"
+    portals = [{"name": "own", "input": data_dir, "settings": settings}, {"name": "usual", "input": data_dir}]
+    cli.main(["portals", json.dumps(portals), "--output", str(out)])
+
+    def figures(portal):
+        report = json_rows(out / portal / "reports" / "master_report.json")
+        found = {row["metric"]: row["value_text"] or row["value"] for row in report}
+        metrics = ("total_results_available", "total_anomaly_flags", "anomaly_risk_level", "avg_price_spread_pct")
+        return [found.get(metric) for metric in metrics]
+
+    assert (figures("own"), figures("usual")) == ([2, 4, "LOW", 29.68], [0, 0, "LOW", None])
+    entries = csv_rows(out / "own" / "cleaned" / "cleaned_vendor_evaluations.csv")
+    passed = [(row["bid_id"], row["quoted_price"]) for row in entries if row["technically_qualified"] == "true"]
+    assert passed == [("RFQ-2025/B/1", "100.00")]
+    assert "qualified_rows" in capsys.readouterr().out
+    republished = publish_cleaned(spark, str(out / "own" / "cleaned"), str(tmp_path / "again"))
+    assert republished.where("metric = 'total_vendor_evaluation_rows'").first().value == 4
+
+
+def test_the_register_sets_records_without_a_bid_id_apart(spark, tmp_path):
+    listings = [{"seq": 1, "bid_id": "n/a"}, {"seq": 2, "bid_id": bid_id(1), "quantity": "5", "bid_value": "7"}]
+    data_dir = write_tables(tmp_path / "in", bid_listings=listings, portal_pages=[page(1, card(1))] * 2)
+    stages.consolidate_listing_sources(spark, data_dir, str(tmp_path))
+    columns = ("bid_value", "record_count", "sources", "has_conflict")
+    assert stored(spark, tmp_path / "bid_register.parquet", *columns) == [(7, 2, ["stored", "page"], True)]
+    assert stored(spark, tmp_path / "quarantined_listings.parquet", "source", "source_id") == [("stored", 1)]
+
+
+def test_warehouse_keys_outlast_further_loads(spark, tmp_path):
+    def load(*names):
+        entries = [{"seq": seq, "bid_id": name, "vendor_name": name} for seq, name in enumerate(names)]
+        tables = {"vendor_evaluations": entries, "bid_listings": [{"seq": 1, "bid_id": "Z", "department": "Works"}]}
+        facts = stages.build_quote_warehouse(spark, write_tables(tmp_path / "in", **tables), str(tmp_path / "out"))
+        return [(row.bid_key, row.vendor_key) for row in facts.orderBy("seq").collect()]
+
+    assert load("M", None) == [(1, 1), (0, 0)]
+    assert load("M", None, "A") == load("M", None, "A") == [(1, 1), (0, 0), (3, 2)]
+    assert stored(spark, tmp_path / "out" / "dim_bid.parquet", "bid_key", "bid_id")[2] == (2, "Z")
+    assert len(list(tmp_path.glob("out/vendor_keys.parquet/batch=*"))) == 3
+    with pytest.raises(ValueError, match="bid_key"):
+        check_star(spark.range(3).toDF("bid_key"), {"bid": spark.range(2).toDF("bid_key")})
+
+
 @pytest.mark.parametrize("row", [("vendor", "noon"), ("summary", "dawn"), ("summary", None)])
 def test_a_report_without_summary_or_time_stamp_is_refused(spark, row):
     with pytest.raises(ValueError, match="master report"):

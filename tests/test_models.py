@@ -1,15 +1,17 @@
 """Models are judged on rows that they did not learn from, and must not see those rows' outcomes."""
 
 import json
-from datetime import date
+from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tendermill.models import families, forecasts
-from tendermill.plans import learning, plans_of
+from tendermill.plans import buyers, learning, plans_of
 from tendermill.plans.sql.shared import statement
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.made_up import write_tables
@@ -69,6 +71,22 @@ def test_award_estimates_halve_the_error_of_the_median(spark, stored_dir, tmp_pa
     assert reported_quality(tmp_path)["mean_absolute_error"] == pytest.approx(error)
 
 
+def test_later_items_and_rare_words_among_thousands_move_an_estimate(spark, tmp_path):
+    common = ["".join(letters) for letters in product("abcdefghijk", repeat=3)] * 5
+    known = [(word, 100) for word in common]
+    known += [("bolt", 100), ("bolt, turbine", 10_000)] * 50 + [("zeppelin", 10**6)] * 4
+    asked = ["bolt", "bolt, turbine", "zeppelin"]
+    rows = [(*row, datetime(2024, 1, 1)) for row in known] + [(category, 1, datetime(2026, 1, 1)) for category in asked]
+    bids = spark.createDataFrame(rows, "item_category string, awarded_value long, end_date timestamp_ntz").selectExpr(
+        "*",
+        "item_category || ':' || monotonically_increasing_id() AS bid_id",
+        *("1 AS quantity", "1 AS items_count", "'M' AS ministry", "'D' AS department", "end_date AS start_date"),
+    )
+    estimates = forecasts.award_estimates(bids, bids, str(tmp_path)).collect()
+    plain, with_costly_second, rare = ({row.bid_id.split(":")[0]: row[-1] for row in estimates}[name] for name in asked)
+    assert plain < 200 and with_costly_second > 5000 and rare > 50_000
+
+
 def test_scores_do_not_depend_on_partitioning(spark, awkward_dir, configure):
     scores = rows_of(learning.low_participation_model(spark, awkward_dir))
     configure({"spark.sql.shuffle.partitions": 5})
@@ -123,6 +141,14 @@ def test_a_planted_oddity_is_the_top_outlier_and_is_explained(spark, tmp_path):
     assert (rows[0].bid_id, rows[0].main_trait, rows[0].main_trait_value) == ("42", "price_spread_pct", 8900)
 
 
+def test_a_bid_that_was_open_for_an_hour_is_the_top_outlier(spark, tmp_path):
+    ends = [f"{15 + bid % 7}-1-2025" for bid in range(100)]
+    ends[42] = "1-1-2025 1:0"
+    bids = [{"seq": bid, "bid_id": str(bid), "start_date": "1-1-2025", "end_date": end} for bid, end in enumerate(ends)]
+    ranked = learning.bid_outlier_scores(spark, write_tables(tmp_path, bid_listings=bids, vendor_evaluations=bids))
+    assert tuple(ranked.where("rank = 1").select("bid_id", "main_trait").first()) == ("42", "days_open")
+
+
 def test_families_follow_the_product_wherever_it_stands_in_the_text(spark):
     service = "Yearly care and on-site mending, with spares and labour included, of the {} stock in zone 1"
     expected = {
@@ -134,11 +160,51 @@ def test_families_follow_the_product_wherever_it_stands_in_the_text(spark):
         service.format("brass ladle"): "ladle",
         "coated gasket, eco ladle, brass ladle": "ladle",
         "12345": "(other)",
+        "Extra large gasket sealed marine steam turbine": "turbine",
     }
     listings = spark.createDataFrame(list(enumerate([*expected, None])), "seq long, item_category string")
     assert {row.item_category: row.family for row in families.category_families(listings).collect()} == expected
 
 
+def test_suggested_vendors_are_new_and_come_more_often_than_the_busiest_would(spark, stored_dir, tmp_path):
+    listed = """SELECT organisation || '/' || office AS buyer, vendor_name, end_date < '2025-07-01' AS trains
+        FROM evaluations JOIN results USING (bid_id) WHERE buyer || vendor_name || end_date IS NOT NULL"""
+    entries = [tuple(row.values()) for row in sql_rows(statement(listed), stored_dir)[1]]
+    known, later = ({entry[:2] for entry in entries if entry[2] is trains} for trains in (True, False))
+    uses = Counter(vendor for _, vendor, trains in entries if trains)
+    busiest, buyers = sorted(uses, key=lambda vendor: (-uses[vendor], vendor)), sorted({buyer for buyer, _ in known})
+    plain = {pair for buyer in buyers for pair in [p for p in product([buyer], busiest) if p not in known][:10]}
+
+    rows = learning.suggest_new_vendors(spark, stored_dir, str(tmp_path)).collect()
+    suggested = {(f"{row.organisation}/{row.office}", row.vendor_name): row for row in rows}
+    in_order = sorted(suggested, key=lambda pair: (pair[0], -suggested[pair].score, pair[1]))
+    assert [(pair[0], suggested[pair].rank) for pair in in_order] == list(product(buyers, range(1, 11)))
+    assert known.isdisjoint(suggested) and all(row.entered_later == (pair in later) for pair, row in suggested.items())
+    assert len(later & suggested.keys()) >= 1.8 * len(later & plain)
+    assert reported_quality(tmp_path)["entered_later_share"] == pytest.approx(len(later & suggested.keys()) / len(rows))
+
+
+@pytest.mark.parametrize("folder", ["stored_dir", "awkward_dir", "empty_dir"])
+def test_price_effects_equal_a_regression_with_a_column_per_category(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    listed = """SELECT coalesce(ministry, '(none)') AS ministry, lower(item_category) AS category,
+        ln(vendor_count) AS x, ln(l1_price::DOUBLE / quantity) AS y FROM bids JOIN listings USING (bid_id)
+        WHERE vendor_count > 0 AND quantity > 0 AND item_category IS NOT NULL"""
+    bids = sql_rows(statement(listed), data_dir)[1]
+    effects = buyers.competition_price_effect(spark, data_dir).collect()
+    assert sorted(row.ministry for row in effects) == sorted({"(all)", *(bid["ministry"] for bid in bids)})
+    for row in effects:
+        own = [bid for bid in bids if row.is_total or bid["ministry"] == row.ministry]
+        categories, expected = list({bid["category"] for bid in own}), (None, None, None)
+        if len({(bid["category"], bid["x"]) for bid in own}) > len(categories):
+            design = np.array([[bid["x"], *(bid["category"] == name for name in categories)] for bid in own])
+            (slope, *_), residual, *_ = np.linalg.lstsq(design, [bid["y"] for bid in own])
+            freedom = len(own) - len(categories) - 1
+            error = np.sqrt(residual[0] / freedom * np.linalg.inv(design.T @ design)[0, 0]) if freedom else None
+            expected = slope, error, 100 * (2**slope - 1)
+        assert row[2:] == pytest.approx((len(own), len(categories), *expected), abs=1e-6)
+
+
 @pytest.mark.parametrize("plan", plans_of("learning").values())
 def test_models_give_complete_rows_for_awkward_input_and_none_for_none(spark, awkward_dir, empty_dir, plan):
     scored = plan(spark, awkward_dir).toPandas()

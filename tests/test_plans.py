@@ -1,5 +1,6 @@
 """Every plan with a fixed result agrees with an independent statement of it, on three kinds of input."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tendermill.plans import all_plans, plans_of
 from tendermill.plans.sql import all_statements
 from tests.brute_force import BRUTE_FORCE
-from tests.comparing import assert_same_rows, rows_of, sql_rows
+from tests.comparing import assert_promised_shape, assert_same_rows, rows_of, sql_rows
 
 PLANS = all_plans()
 STATEMENTS = all_statements()
@@ -16,17 +17,18 @@ FOLDERS = ("awkward_dir", "stored_dir", "empty_dir")
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The columns and rows of the selected cases. One small plan leaves most cores idle, so several run at once."""
+    """The schema and rows of the selected cases. One small plan leaves most cores idle, so several run at once."""
 
     def run(name, data_dir):
         result = PLANS[name](spark, data_dir)
-        return result.columns, rows_of(result)
+        return result.schema, rows_of(result)
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
         for case in cases
+        if case["folder"] != "stored_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -35,17 +37,24 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_agrees_with_sql(request, outcomes, name, folder):
     expected_columns, expected_rows = sql_rows(STATEMENTS[name], request.getfixturevalue(folder))
-    columns, rows = outcomes[name, folder].result()
-    assert columns == expected_columns
+    schema, rows = outcomes[name, folder].result()
+    assert schema.names == expected_columns
     assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_plan_agrees_with_brute_force(request, outcomes, name, folder):
-    _, rows = outcomes[name, folder].result()
-    assert_same_rows(rows, BRUTE_FORCE[name](request.getfixturevalue(folder)))
+    expected_rows = BRUTE_FORCE[name](request.getfixturevalue(folder))
+    assert_same_rows(outcomes[name, folder].result()[1], expected_rows)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir"])
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_has_the_promised_columns_and_key(outcomes, name, folder):
+    assert_promised_shape(name, *outcomes[name, folder].result())
 
 
 def test_only_estimates_and_models_lack_an_exact_twin():
-    assert set(PLANS) - set(STATEMENTS) - set(BRUTE_FORCE) == {*plans_of("estimates"), *plans_of("learning")}
+    inexact = {*plans_of("estimates"), *plans_of("learning"), "competition_price_effect"}
+    assert set(PLANS) - set(STATEMENTS) - set(BRUTE_FORCE) == inexact

@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tendermill.operators import records
 from tendermill.operators.joins import catalogue_rows
 from tendermill.operators.shaping import conform
-from tendermill.schemas import LONG, MONEY, TEXT, TIME, struct
+from tendermill.schemas import LISTINGS, LONG, MONEY, RESULTS, TEXT, TIME, struct
 from tendermill.sources.batches import AppendTable, KeyedTable
 from tendermill.sources.flat_files import FORMATS, read_flat, write_flat, write_flat_unless_empty
 from tendermill.sources.handovers import read_handed_over_files
@@ -76,7 +77,7 @@ def test_a_job_that_lost_its_checkpoint_cannot_overwrite_history(spark, tmp_path
 
 
 def test_a_keyed_table_follows_changes_and_removals_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "state", PAIR, "key", batches_per_snapshot=2)
+    table = KeyedTable(spark, str(tmp_path), "state", PAIR, "key", first_snapshot=2)
     expected = {}
     for batch_id, changes in enumerate([{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": 0}, {"c": 0}, {"b": 4}]):
         table.write(batch_id, pairs(spark, **changes), remove_if=F.col("value") == 0)
@@ -105,14 +106,38 @@ def test_an_empty_table_gives_no_files_but_still_replaces_an_earlier_one(spark,
     for rows in (pairs(spark, a=1), pairs(spark)):
         write_flat_unless_empty(rows, str(tmp_path), "table", "csv")
         assert contents(read_flat(spark, PAIR, str(tmp_path), "table", "csv")) == contents(rows)
-
-
-def test_hostile_json_spoils_only_its_own_value_or_file(spark):
-    # Made up: half a surrogate pair, and nesting far deeper than any parser follows.
-    bodies = ['[{"bid_id": "a\\ud800"}]', "[" * 200_000 + "]" * 200_000]
-    files = [{"file_id": file_id, "file_format": "json", "body": body} for file_id, body in enumerate(bodies)]
-    first, second = json_elements(frame(spark, "export_files", files)).orderBy("file_id").collect()
-    assert (first.fields["bid_id"].text, second.file_state) == ("a?", "malformed")
+    assert not any(path.is_file() for path in tmp_path.rglob("*"))
+
+
+def elements_of(spark, dataset, *bodies):
+    kind = {"dataset": dataset.name, "file_format": "json"}
+    files = [kind | {"file_id": file_id, "body": body} for file_id, body in enumerate(bodies)]
+    return json_elements(frame(spark, "export_files", files)).orderBy("file_id", "record_no")
+
+
+def test_a_json_file_is_judged_by_its_syntax_alone(spark):
+    # Made up: half a surrogate pair, a number of 5,000 digits, and nesting far deeper than any parser recurses.
+    def nested(core):
+        return '[{"]": ' * 20_000 + core + "}]" * 20_000
+
+    oddities = "9" * 5000, nested("0")
+    valid = [f'[{{"bid_id": "a\\ud800"}}, {{"bid_id": "B", "items": [{odd}, 1]}}, {odd}]' for odd in oddities]
+    invalid = [f"[{nested('01')}]", f"[{nested('[}')}]", f"[{nested('0')}", "[" * 200_000]
+    elements = elements_of(spark, LISTINGS, *valid, "[" * 200_000 + "]" * 200_000, *invalid)
+    summary = records.file_summary(elements).orderBy("file_id").select("file_state", "record_count", "object_count")
+    assert list(map(tuple, summary.collect())) == [("ok", 3, 2)] * 2 + [("ok", 1, 0)] + [("malformed", 0, 0)] * 4
+    found = records.raw_records(elements, LISTINGS).collect()
+    assert [(row.bid_id, row.items_count) for row in found] == [("a?", 0), ("B", 2)] * 2
+    assert found[1]["items"] == ["9" * 5000, "1"]
+
+
+def test_nested_numbers_keep_their_spelling_and_null_entries_stay_null(spark):
+    body = '[{"items": [-5, 1.50, 1e999, "x", null, [1.0]]}]'
+    [listing] = records.raw_records(elements_of(spark, LISTINGS, body), LISTINGS).collect()
+    assert (listing["items"], listing.items_count) == (["-5", "1.50", "1e999", "x", None, "[1.0]"], 6)
+    body = '[{"financial_sellers": [{"s_no": -1, "seller_name": 1.50, "total_price": 1e3}, null]}]'
+    [result] = records.raw_records(elements_of(spark, RESULTS, body), RESULTS).collect()
+    assert result.financial_sellers == [(-1, "1.50", None, 1000.0, None), None]
 
 
 def test_handed_over_files_are_numbered_from_oldest_to_newest(spark, tmp_path):

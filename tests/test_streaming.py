@@ -1,5 +1,7 @@
 """Streams across batches, restarts and replays. Their final tables are compared with batch results elsewhere."""
 
+import json
+from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
@@ -9,14 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tendermill.plans import streams
+from tendermill.plans import plans_of, streams
+from tendermill.plans.sql import all_statements
 from tendermill.plans.sql.streams import STREAM_DAILY_QUALITY
-from tendermill.schemas import TABLES
+from tendermill.schemas import DATASETS, TABLES
 from tendermill.sources.batches import AppendTable
 from tendermill.streaming import bids, first_wins, monitors
 from tendermill.streaming.feeds import Feed
+from tests.brute_force import BRUTE_FORCE
 from tests.comparing import assert_same_rows, sql_rows
-from tests.made_up import START, card, failing_write, frame, outcome, page, synonyms
+from tests.made_up import START, bid_id, card, failing_write, frame, outcome, page, synonyms, write_tables
 
 
 class Inbox:
@@ -151,6 +155,48 @@ def test_a_late_result_rewrites_only_the_month_of_its_listing(spark, tmp_path):
     assert files_of("01").isdisjoint(january) and files_of("02") == february != set()
 
 
+def tables_of_bids(numbers, days):
+    """Rows of every streamed table for some bids, each seen and closing so many days after the start."""
+    tables = defaultdict(list)
+    for number, day in zip(numbers, days):
+        seen, position = START + timedelta(days=day), 1000 * day + 2 * number
+        row = quote(position, f"V{number % 3}", 5 + day, bid_id=bid_id(number), scraped_at=seen, awarded_flag=True)
+        for dataset in DATASETS:
+            tables[dataset.name].append(row | {"end_date": f"{seen:%Y-%m-%d}", "quantity": str(day)})
+        tables["portal_pages"].append(page(position, card(number)))
+        tables["portal_pages"].append(page(position + 1, outcome(number, ("Acme", "5", "L1")), result_of=number))
+        file = {"file_id": position, "dataset": "bid_results", "file_format": "json"}
+        tables["export_files"].append(file | {"body": json.dumps([{"bid_id": bid_id(number)}])})
+    return tables
+
+
+@pytest.mark.parametrize("name", sorted(set(plans_of("streams")) - {"stream_daily_quality"}))
+def test_a_small_batch_after_two_years_reads_none_of_the_early_files(spark, tmp_path, name):
+    inbox, out, delivered = tmp_path / "in", tmp_path / "out", defaultdict(list)
+
+    def take_in(number, **tables):
+        for table, rows in tables.items():
+            (folder := inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), folder / f"{number}.parquet")
+            delivered[table] += rows
+        return plans_of("streams")[name](spark, str(inbox), str(out), follow=True)
+
+    take_in(0, header_synonyms=synonyms(), **tables_of_bids(range(12), range(0, 600, 50)))
+    early = {path: path.read_bytes() for path in out.rglob("part-*.parquet")}
+    take_in(1, **tables_of_bids([20], [700]))
+    # Garbled for the test: whatever read one of these files would fail.
+    for path, content in early.items():
+        path.write_bytes(bytes(len(content)))
+    result = take_in(2, **tables_of_bids([20, 21], [701, 701]))
+    for path, content in early.items():
+        path.write_bytes(content)
+
+    whole = write_tables(tmp_path / "whole", **delivered)
+    expected = BRUTE_FORCE[name](whole) if name in BRUTE_FORCE else sql_rows(all_statements()[name], whole)[1]
+    assert early and expected
+    assert_same_rows(result, expected)
+
+
 def test_a_stopped_backfill_carries_on_in_the_same_folder(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(AppendTable, "write", failing_write("daily_quality", batch_id=0, completes=True))
