@@ -39,9 +39,10 @@ def parse_datetime(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST), on_24_hour_clock).when(text.rlike(_YEAR_FIRST), year_first)
 
 
-def is_unreadable_date(text: Column) -> Column:
-    """Whether the text claims to be a date that no known form can read."""
-    return parse_datetime(text).isNull() & text.isNotNull() & ~strip(text).isin(*NO_DATE_SPELLINGS)
+def is_unreadable_date(text: Column, parsed: Column | None = None) -> Column:
+    """Whether the text claims to be a date that no known form can read. ``parsed`` saves reading it again."""
+    parsed = parse_datetime(text) if parsed is None else parsed
+    return parsed.isNull() & text.isNotNull() & ~strip(text).isin(*NO_DATE_SPELLINGS)
 
 
 def month_of(moment: Column | str) -> Column:

@@ -28,9 +28,13 @@ class RawTable:
     order: Sequence[str] = ("seq",)
     malformed: DataFrame | None = None
 
-    def tallied(self, columns: Sequence[str] | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-        """The normalized rows, as ``quality.normalize_with_tallies`` gives them."""
-        return quality.normalize_with_tallies(self.rows, self.dataset, columns, self.order, settings.amount_places)
+    def examined(self, columns: Sequence[str] | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+        """The normalized rows and the date warnings, as ``quality.normalize_with_findings`` gives them."""
+        return quality.normalize_with_findings(self.rows, self.dataset, columns, self.order, settings.amount_places)
+
+
+def _normalized(examined: DataFrame) -> DataFrame:
+    return examined.where("warning IS NULL")
 
 
 def time_stamp(moment: datetime | None) -> str:
@@ -46,19 +50,16 @@ def write_cleaned(normalized: DataFrame, dataset: Dataset, folder: str, formats:
 
 
 def write_quality_report(
-    raw: Sequence[RawTable], tallied: Sequence[DataFrame], folder: str, generated_at: datetime | None = None
+    raw: Sequence[RawTable], examined: Sequence[DataFrame], folder: str, generated_at: datetime | None = None
 ) -> DataFrame:
     """Write and return the quality report, with every date warning and inconsistent winner beside it.
 
     Its rows are ``section, metric, label, value``; the integrity rows also list their smallest bid ids.
     """
-    dated = [table for table in raw if table.dataset.dates]
-    warnings, findings = materialize_all(
-        [
-            stack(quality.date_warnings(table.rows, table.dataset, table.order) for table in dated),
-            quality.integrity_findings(*tallied),
-        ]
-    )
+    tallied = [_normalized(rows) for rows in examined]
+    dated = [rows for table, rows in zip(raw, examined) if table.dataset.dates]
+    warnings = stack(rows.where("warning IS NOT NULL").select("warning.*") for rows in dated)
+    findings = materialize(quality.integrity_findings(*tallied))
     sections = [
         quality.dataset_section(rows, table.dataset, warnings, table.malformed) for table, rows in zip(raw, tallied)
     ]
@@ -78,7 +79,7 @@ def clean_tables(
     raw: Sequence[RawTable], folder: str, generated_at: datetime | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the cleaned tables and their quality report, replacing earlier ones, and return the report."""
-    tallied = materialize_all(table.tallied(settings=settings) for table in raw)
-    writes = [partial(write_cleaned, rows, table.dataset, folder) for table, rows in zip(raw, tallied)]
-    reporting = partial(write_quality_report, raw, tallied, folder, generated_at)
-    return run_together(tallied[0].sparkSession, [reporting, *writes])[0]
+    examined = materialize_all(table.examined(settings=settings) for table in raw)
+    writes = [partial(write_cleaned, _normalized(rows), table.dataset, folder) for table, rows in zip(raw, examined)]
+    reporting = partial(write_quality_report, raw, examined, folder, generated_at)
+    return run_together(examined[0].sparkSession, [reporting, *writes])[0]

@@ -16,24 +16,30 @@ from tendermill.workspace import materialize
 
 UNKNOWN_FAMILY = "(other)"
 
+# Words that join the parts of a description and that names do without. Each counts as this many more words.
+CONNECTIVES = ("and", "at", "for", "from", "in", "of", "on", "the", "to", "with")
+CONNECTIVE_LENGTH = 5
+
 # What a product noun's best evidence still counts where it is not an item's last word.
 MID_TEXT_SHARE = 0.2
 
 
 def _phrase_families(phrases: DataFrame) -> DataFrame:
-    """The ``family`` of each distinct list of ``words`` that holds a product noun."""
+    """The ``family`` of each distinct list of ``words`` that holds a product noun, and how well that is attested."""
+    connectives = F.size(F.filter("words", lambda word: word.isin(*CONNECTIVES)))
     # Decimal weights add up to the same in any order.
-    uses = phrases.selectExpr(
-        "phrase_id", "size(words) AS length", "posexplode(words) AS (place, word)"
-    ).selectExpr("*", "cast(1 / length AS decimal(13, 12)) AS weight", "place = length - 1 AS is_last")
-    ending = F.when(F.col("is_last"), F.col("weight"))
+    weight = (1 / (F.greatest(F.size("words"), F.lit(1)) + CONNECTIVE_LENGTH * connectives)).cast("decimal(13, 12)")
+    weighted = phrases.select("phrase_id", "words", *named(weight=weight, last=F.size("words") - 1))
+    uses = weighted.select("phrase_id", "weight", "last", F.posexplode("words").alias("place", "word"))
+    ending = F.when(F.col("place") == F.col("last"), F.col("weight"))
     nouns = (
         uses.groupBy("word")
         .agg(*named(best_evidence=F.max(ending), evidence=F.sum(ending), all_uses=F.sum("weight")))
         .where("2 * evidence > all_uses")
     )
     preference = F.struct(F.coalesce(ending, MID_TEXT_SHARE * F.col("best_evidence")), "evidence", "place")
-    return lookup(uses, nouns, "word").groupBy("phrase_id").agg(F.max_by("word", preference).alias("family"))
+    choice = named(family=F.max_by("word", preference), best_evidence=F.max_by("best_evidence", preference))
+    return lookup(uses, nouns, "word").groupBy("phrase_id").agg(*choice)
 
 
 def category_families(listings: DataFrame) -> DataFrame:
@@ -44,8 +50,9 @@ def category_families(listings: DataFrame) -> DataFrame:
     phrases = items.withColumn("words", words_of(F.col("item"))).withColumn("phrase_id", F.xxhash64("words"))
 
     known = lookup(phrases, _phrase_families(phrases.select("phrase_id", "words").distinct()), "phrase_id")
-    votes = known.groupBy("category_id", "family").agg(*named(items=F.count("*"), first=F.min("item_no")))
-    chosen = votes.groupBy("category_id").agg(F.expr("max_by(family, struct(items, -first)) AS family"))
+    vote = F.expr("struct(count(*), max(best_evidence), -min(item_no)) AS vote")
+    votes = known.groupBy("category_id", "family").agg(vote)
+    chosen = votes.groupBy("category_id").agg(F.expr("max_by(family, vote) AS family"))
     placed = materialize(categories.join(chosen, "category_id", "left").fillna(UNKNOWN_FAMILY, ["family"]))
     sized = with_group_totals(placed, ["family"], family_bids=F.sum("bid_count"), family_categories=F.count("*"))
     return sized.select("item_category", "family", "bid_count", "family_bids", "family_categories")

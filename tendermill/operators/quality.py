@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.dates import is_unreadable_date
@@ -12,7 +12,7 @@ from tendermill.operators.dedup import first_per_key
 from tendermill.operators.joins import lookup
 from tendermill.operators.normalize import clean, kept_columns
 from tendermill.operators.shaping import labels, named, side_by_side, stack
-from tendermill.schemas import EVALUATIONS, LISTINGS, MONEY, RESULTS, Dataset
+from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, Dataset
 
 ORPHANED = "orphan_vendor_evaluations"
 DISPUTED = "inconsistent_awarded_vendors"
@@ -30,19 +30,36 @@ def date_warnings(raw: DataFrame, dataset: Dataset, position: Sequence[str] = ("
     )
 
 
-def normalize_with_tallies(
-    raw: DataFrame,
-    dataset: Dataset,
-    columns: Sequence[str] | None = None,
-    order: Sequence[str] = ("seq",),
-    amount_places: int = MONEY.scale,
-) -> DataFrame:
+def _tallies(dataset: Dataset) -> dict[str, Column]:
+    nulls = ", ".join(f"count_if({name} IS NULL) AS {name}" for name in dataset.cleaned.names)
+    return {"input_rows": F.count("*"), "input_nulls": F.expr(f"struct({nulls})")}
+
+
+def normalize_with_tallies(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Like ``normalize``, counting in the same pass each key's ``input_rows`` and their ``input_nulls`` by field."""
-    fields = dataset.cleaned.names
-    nulls = F.expr(f"struct({', '.join(f'count_if({name} IS NULL) AS {name}' for name in fields)})")
-    cleaned = clean(raw, dataset, kept_columns(dataset, None, order), amount_places)
+    return first_per_key(clean(raw, dataset, kept_columns(dataset, None, ["seq"])), dataset.key, **_tallies(dataset))
+
+
+def normalize_with_findings(
+    raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None, order: Sequence[str], amount_places: int
+) -> DataFrame:
+    """Like ``normalize_with_tallies``, with one more row for each of the ``date_warnings``, held in ``warning``."""
+    raw_dates = {f"raw_{name}": F.col(name) for name in dataset.dates}
+    needed = [*kept_columns(dataset, None, order), *raw_dates]
+    rows, keys = clean(raw.withColumns(raw_dates), dataset, needed, amount_places), dataset.key
     kept = kept_columns(dataset, columns, order)
-    return first_per_key(cleaned, dataset.key, order, kept, input_rows=F.count("*"), input_nulls=nulls)
+
+    def warning(name: str) -> Column:
+        text = F.col(f"raw_{name}")
+        details = named(field_name=F.lit(name), raw_text=strip(text))
+        described = F.struct(F.lit(dataset.name).alias("dataset"), *order, *details)
+        return F.when(is_unreadable_date(text, F.col(name)), described)
+
+    if not dataset.dates:
+        return first_per_key(rows, keys, order, kept, **_tallies(dataset)).withColumn("warning", F.lit(None))
+    spread = rows.select("*", F.posexplode(F.array(F.lit(None), *map(warning, dataset.dates))).alias("pos", "warning"))
+    found = spread.where("pos = 0 OR warning IS NOT NULL")
+    return first_per_key(found, [*keys, "warning"], order, [*kept, "warning"], **_tallies(dataset))
 
 
 def profile(tallied: DataFrame, dataset: Dataset) -> DataFrame:

@@ -19,8 +19,8 @@ def data_quality_report(
     """Write the quality report with its details, and return its counts in long form."""
     checked_columns = {LISTINGS: (), RESULTS: ("winner_name",), EVALUATIONS: ("awarded_flag",)}
     raw = [RawTable(dataset, read_table(spark, data_dir, dataset.name)) for dataset in DATASETS]
-    tallied = materialize_all(table.tallied(checked_columns[table.dataset]) for table in raw)
-    report = write_quality_report(raw, tallied, output_dir or new_folder(spark, "quality"), generated_at)
+    examined = materialize_all(table.examined(checked_columns[table.dataset]) for table in raw)
+    report = write_quality_report(raw, examined, output_dir or new_folder(spark, "quality"), generated_at)
     return report.select("section", "metric", "label", "value")
 
 

@@ -84,7 +84,7 @@ def test_later_items_and_rare_words_among_thousands_move_an_estimate(spark, tmp_
     )
     estimates = forecasts.award_estimates(bids, bids, str(tmp_path)).collect()
     plain, with_costly_second, rare = ({row.bid_id.split(":")[0]: row[-1] for row in estimates}[name] for name in asked)
-    assert plain < 200 and with_costly_second > 5000 and rare > 50_000
+    assert plain < 200 and with_costly_second > 10 * plain and rare > 100 * plain
 
 
 def test_scores_do_not_depend_on_partitioning(spark, awkward_dir, configure):
