@@ -4,12 +4,16 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 return rows with the columns of ``documents``. An empty input gives an empty output, and texts are read in full.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.llm import decontamination, near_duplicates, packing, pseudonyms, queries, toxicity
 from tendermill.llm.vocabularies import WORD_BPE, read_vocabulary
-from tendermill.workspace import stage
+from tendermill.session import build_session
+from tendermill.sources.tables import table_path
+from tendermill.workspace import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +52,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = queries.read_input(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the last one's result.
+
+    Each result is written as a Parquet table named after its stage, and read again by the next. The tables go to a new
+    ``output_dir``, or else to the shared folder.
+    """
+    docs, folder = queries.read_input(spark, sf_dir, "documents"), output_dir or new_folder(spark, "corpus")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
+        result = step(spark, docs, sf_dir)
+        result.write.parquet(table_path(folder, name), compression="zstd")
+        docs = spark.read.schema(result.schema).parquet(table_path(folder, name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
