@@ -12,6 +12,7 @@ passage that a third of all documents share weighs no more on its bucket than a
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.llm.corpus import document_key, keyed_records, map_texts, readable_text, slices
+from tendermill.llm.corpus import document_key, map_texts, readable_text, slices
 from tendermill.llm.words import (
     Lists,
     Words,
@@ -31,11 +32,15 @@ from tendermill.llm.words import (
     split_words,
     text_bytes,
 )
+from tendermill.operators.shaping import named
 from tendermill.workspace import stage
 
 # The text whose hashes meet in one bucket. With its million or so words, four bytes give a false hit in 1 of 3,000.
 BUCKET_TEXT_BYTES = 8 << 20
 
+# The columns that travel beside those of the documents, under names that no table has.
+_KEY, _HITS, _UNCONFIRMED = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "hits", "unconfirmed"))
+
 _PLACE = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("word", "<i4")])
 _PACKETS = "bucket long, asked binary, places binary, probes binary, settled binary"
 
@@ -171,15 +176,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, bucket_text_bytes:
 
     texts = docs.select(document_key(), readable_text().alias("text"))
     hits = stage(_match_windows(texts, blocks_and_probes, 4, buckets, repeated=True), "anchor-hits")
-    anchored = keyed_records(docs).join(hits.withColumnRenamed("words", "hits"), "key", "left")
+    anchored = docs.withColumn(_KEY, document_key()).join(hits.toDF(_KEY, _HITS), _KEY, "left")
 
-    # Nearly all extensions of a hit are confirmed, so only the others are reported back.
-    hit_texts = anchored.where(F.isnotnull("hits")).select("key", readable_text("record.text").alias("text"), "hits")
-    unconfirmed = _match_windows(hit_texts, extensions, 12, buckets, repeated=False)
+    # With the id among its columns, this branch shares its shuffle of the texts with the final one. Nearly all
+    # extensions of a hit are confirmed, so only the others are reported back.
+    columns = named(key=F.col(_KEY), text=readable_text(), hits=F.col(_HITS))
+    hit_texts = anchored.where(F.isnotnull(_HITS)).select("doc_id", *columns)
+    unconfirmed = _match_windows(hit_texts, extensions, 12, buckets, repeated=False).toDF(_KEY, _UNCONFIRMED)
 
     fields = "text string, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
-    found = map_texts(lambda: cut, fields, "record.text", "hits", "words")
-    record = F.col("record").withField("text", F.when(F.isnotnull("record.text"), found["text"]))
-    for name in ("n_words", "n_removed", "removed_spans"):
-        record = record.withField(name, found[name])
-    return anchored.join(unconfirmed, "key", "left").select(record.alias("record")).select("record.*")
+    found = map_texts(lambda: cut, fields, "text", _HITS, _UNCONFIRMED)
+    added = {name: found[name] for name in ("n_words", "n_removed", "removed_spans")}
+    changes = added | {"text": F.when(F.isnotnull("text"), found["text"])}
+    return anchored.join(unconfirmed, _KEY, "left").withColumns(changes).drop(_KEY, _HITS, _UNCONFIRMED)

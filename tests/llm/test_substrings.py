@@ -1,13 +1,14 @@
 """Anchored matching removes exactly the words that a count of all windows would."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from tendermill.llm import queries, sql
 from tendermill.llm.substrings import remove_repeated_passages
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 from tests.llm.made_up import ODD_ROWS, documents, in_order, odd_documents, prose, sql_result, text_of, tuples, words_of
 
 
@@ -65,6 +66,13 @@ def test_a_passage_in_very_many_documents_is_not_paired_up(spark):
     assert tuples(remove_repeated_passages(docs, 35).groupBy("n_removed").count(), "*") == [(36, 50_000)]
 
 
+def test_the_texts_are_shuffled_only_once(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    documents(spark, [(1, "a b c d"), (2, "a b c e")]).write.parquet(str(tmp_path / "documents"))
+    cleaned = remove_repeated_passages(spark.read.parquet(str(tmp_path / "documents")), 3)
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", executed_plan(cleaned))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, []), 35).collect() == []
 
