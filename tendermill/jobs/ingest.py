@@ -31,7 +31,7 @@ from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.batches import AppendTable
 from tendermill.sources.json_files import json_elements
 from tendermill.sources.pages import DETAIL_PARTS, cards_part, pages_of_kind, parse_pages
-from tendermill.workspace import materialize, materialize_all, run_together
+from tendermill.workspace import materialize, run_together
 
 PAGE_ROW = struct(page_id=LONG, row_no=INT)
 
@@ -129,15 +129,15 @@ def record_cards(
     evaluations found there go to ``keepers``, and the others to the quarantine.
     """
     open_links = stack([cards.select(*_AWAITED_LINK.names).dropna(), store.awaited_links(batch_id)])
-    links = materialize(with_detail_pages(open_links, pages))
+    links = with_detail_pages(open_links, pages)
     details = materialize(linked_detail_pages(pages, links))
     found = {
         RESULTS: page_results(details, settings).withColumn("row_no", F.lit(1)),
-        MEASURED_EVALUATIONS: page_evaluations(details, synonyms, settings),
+        MEASURED_EVALUATIONS: materialize(page_evaluations(details, synonyms, settings)),
     }
     rejected = [_quarantined(cardless.withColumn("row_no", F.lit(0)), _PAGES)]
     writes = [partial(store.append, batch_id, LISTINGS.name, listing_records(cards))]
-    for dataset, judged in zip(found, materialize_all(found.values())):
+    for dataset, judged in found.items():
         rejected.append(_quarantined(judged.where("NOT is_valid"), dataset.name))
         valid = judged.where("is_valid").withColumnRenamed("captured_at", "scraped_at")
         writes.append(partial(keepers[dataset], valid))

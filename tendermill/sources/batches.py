@@ -48,8 +48,8 @@ class AppendTable:
         return self.read_batches(self.batch_ids(before))
 
     def read_latest(self, before: int) -> DataFrame:
-        """The rows of the last batch before a given one that added any."""
-        earlier = (self.read_batches([batch_id]) for batch_id in reversed(range(before)))
+        """The rows of the last few batches before a given one, going back far enough to find some."""
+        earlier = (self.read_batches(range(before)[-(1 << step) :]) for step in range(before.bit_length() + 1))
         return next((rows for rows in earlier if not rows.isEmpty()), self.read_batches([]))
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:

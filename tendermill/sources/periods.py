@@ -1,7 +1,6 @@
 """A table that grows by numbered batches and is partitioned by time, so a batch reads only the periods it needs."""
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ def period_of(moment: Column, days: int) -> Column:
     return F.date_sub(day, F.pmod(F.unix_date(day), days))
 
 
-def listed_periods(rows: DataFrame, periods: Column) -> list[date]:
-    """The distinct days in an array column. However many rows there are, the calendar bounds their number."""
-    return [period for (period,) in rows.select(F.explode(periods)).distinct().collect()]
+def listed_periods(rows: DataFrame, periods: Column) -> list[str]:
+    """The distinct days in an array column, as text. However many rows there are, the calendar bounds their number."""
+    return [period for (period,) in rows.select(F.explode(periods.cast("array<string>"))).distinct().collect()]
 
 
 class PeriodTable:
@@ -34,7 +33,7 @@ class PeriodTable:
         placed = rows.withColumns({"period": period, "batch": F.lit(batch_id)})
         replace_partitions(placed, self.schema, self.path, "period", "batch")
 
-    def read(self, periods: Iterable[date]) -> DataFrame:
+    def read(self, periods: Iterable[str]) -> DataFrame:
         """The rows of some periods. The folders of the others are not even listed."""
         paths = [path for period in periods if folders.exists(self.spark, path := f"{self.path}/period={period}")]
         if not paths:
