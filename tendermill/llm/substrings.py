@@ -14,6 +14,8 @@ passage that a third of all documents share weighs no more on its bucket than a
 import math
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ from tendermill.workspace import stage
 
 # The text whose hashes meet in one bucket. With its million or so words, four bytes give a false hit in 1 of 3,000.
 BUCKET_TEXT_BYTES = 8 << 20
+MAX_FAN_OUT = 4096
 
 # The columns that travel beside those of the documents, under names that no table has.
 _KEY, _HITS, _UNCONFIRMED = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "hits", "unconfirmed"))
@@ -55,6 +58,33 @@ def _number_hashes(hashes: np.ndarray) -> np.ndarray:
     return rows.dictionary_encode().indices.to_numpy()
 
 
+class _Mail(NamedTuple):
+    """What travels to the buckets: hashes that are ``asked`` about, with their ``places``; ``probes``, which are just
+    hashes; and ``settled`` places that need no answer. The first four bytes of a hash are its address.
+    """
+
+    asked: np.ndarray
+    places: np.ndarray
+    probes: np.ndarray
+    settled: np.ndarray
+
+    @classmethod
+    def of_packets(cls, packets: pa.Table, hash_bytes: int) -> "_Mail":
+        asked, places, probes, settled = (text_bytes(packets[name].combine_chunks()).values for name in cls._fields)
+        asked, probes = (hashes.view(np.uint32).reshape(-1, hash_bytes // 4) for hashes in (asked, probes))
+        return cls(asked, places.view(_PLACE), probes, settled.view(_PLACE))
+
+    def to_packets(self, buckets: int, first_bucket: int = 0, keeps_address: bool = False) -> pa.RecordBatch:
+        """A row of packed arrays per bucket. Settled places go by place, to keep off the bucket of a crowded hash."""
+        by_place = self.settled["id_hash"] + self.settled["word"]
+        addresses = self.asked[:, 0], self.asked[:, 0], self.probes[:, 0], by_place
+        targets = [(address % buckets).astype(np.min_scalar_type(buckets)) for address in addresses]
+        used = np.unique(np.concatenate(targets))
+        sent = self if keeps_address else self._replace(asked=self.asked[:, 1:], probes=self.probes[:, 1:])
+        columns = [first_bucket + used.astype(np.int64), *map(_deal, sent, targets, repeat(used))]
+        return pa.record_batch(columns, names=["bucket", *self._fields])
+
+
 def _deal(items: np.ndarray, buckets: np.ndarray, used: np.ndarray) -> pa.Array:
     """For each used bucket, the bytes of its items."""
     order = np.argsort(buckets, kind="stable")
@@ -63,48 +93,51 @@ def _deal(items: np.ndarray, buckets: np.ndarray, used: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(used), buffers)
 
 
-def _places(rows: pa.RecordBatch, codes: Lists, starts: np.ndarray) -> np.ndarray:
-    owners = np.searchsorted(codes.bounds, starts, side="right") - 1
-    key = [part.to_numpy()[owners] for part in rows["key"].flatten()]
-    return np.rec.fromarrays([*key, starts - codes.bounds[owners]], _PLACE)
+def _mail_of(rows: pa.RecordBatch, windows_of: _WindowSource, repeated: bool) -> _Mail:
+    """Each distinct hash of a slice once. What repeats within the slice is settled without asking."""
+    words = split_words(rows["text"])
+    starts, hashes, asks = windows_of(rows, words)
+
+    def places(chosen: np.ndarray) -> np.ndarray:
+        owners = np.searchsorted(words.codes.bounds, starts[chosen], side="right") - 1
+        key = [part.to_numpy()[owners] for part in rows["key"].flatten()]
+        return np.rec.fromarrays([*key, starts[chosen] - words.codes.bounds[owners]], _PLACE)
 
+    numbers, hashes = _number_hashes(hashes), hashes.view(np.uint32)
+    is_open = asks & ~is_repeated(numbers)
+    is_probe, is_settled = is_first(numbers) & ~is_open, asks & ~is_open & repeated
+    return _Mail(hashes[is_open], places(is_open), hashes[is_probe], places(is_settled))
 
-def _match_windows(rows: DataFrame, windows_of: _WindowSource, size: int, buckets: int, repeated: bool) -> DataFrame:
+
+def _match_windows(
+    rows: DataFrame, windows_of: _WindowSource, hash_bytes: int, buckets: int, repeated: bool
+) -> DataFrame:
     """Per ``key``, the first ``words`` of the asking windows whose hash does (``repeated``) or does not occur again.
 
-    The first four bytes of a hash choose its bucket, and the other ``size`` travel there in packed arrays.
+    With more than ``MAX_FAN_OUT`` buckets, a slice would have only a few hashes for each. They then travel in two hops:
+    coarsely sorted into one of several lanes, where they meet those of other slices, and from there to their bucket.
     """
+    fan_out, lanes = min(buckets, MAX_FAN_OUT), math.ceil(buckets / MAX_FAN_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[run] for batch in batches for run in slices(batch["text"])):
-            words = split_words(part["text"])
-            starts, hashes, asks = windows_of(part, words)
-            numbers, hashes = _number_hashes(hashes), hashes.view(np.uint32)
-            bucket = (hashes[:, 0] % buckets).astype(np.min_scalar_type(buckets))
-            is_open = asks & ~is_repeated(numbers)
-            is_probe = is_first(numbers) & ~is_open
-            # What repeats within the slice needs no answer, and is dealt by its place to keep off its crowded bucket.
-            settled = _places(part, words.codes, starts[asks & ~is_open & repeated])
-            anywhere = (settled["id_hash"] + settled["word"]) % buckets
-            used = np.flatnonzero(np.bincount(np.concatenate([bucket[is_open | is_probe], anywhere])))
-            packets = {
-                "bucket": used,
-                "asked": _deal(hashes[is_open, 1:], bucket[is_open], used),
-                "places": _deal(_places(part, words.codes, starts[is_open]), bucket[is_open], used),
-                "probes": _deal(hashes[is_probe, 1:], bucket[is_probe], used),
-                "settled": _deal(settled, anywhere, used),
-            }
-            yield pa.record_batch(packets)
+            lane = sum(part["key"][0].as_py().values()) % lanes
+            yield _mail_of(part, windows_of, repeated).to_packets(fan_out, lane * fan_out, keeps_address=lanes > 1)
+
+    def forward(packets: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_Mail.of_packets(packets, hash_bytes).to_packets(lanes * fan_out)])
 
     def answer(packets: pa.Table) -> pa.Table:
-        asked, places, probes, settled = (text_bytes(column.combine_chunks()).values for column in packets.columns[1:])
-        numbers = _number_hashes(np.concatenate([asked, probes]).reshape(-1, size))
-        is_wanted = is_repeated(numbers)[: len(asked) // size] == repeated
-        found = np.concatenate([places.view(_PLACE)[is_wanted], settled.view(_PLACE)])
+        mail = _Mail.of_packets(packets, hash_bytes - 4)
+        occurs_again = is_repeated(_number_hashes(np.concatenate([mail.asked, mail.probes])))[: len(mail.asked)]
+        found = np.concatenate([mail.places[occurs_again == repeated], mail.settled])
         return pa.table({name: found[name].copy() for name in _PLACE.names})
 
-    by_bucket = rows.mapInArrow(send, _PACKETS).groupBy("bucket")
-    answers = by_bucket.applyInArrow(answer, "id_hash long, text_hash long, word int")
+    # A retried task must cut the same slices, or a bucket could miss what its first attempt sent to another.
+    packets = rows.sortWithinPartitions("key").mapInArrow(send, _PACKETS)
+    if lanes > 1:
+        packets = packets.groupBy("bucket").applyInArrow(forward, _PACKETS)
+    answers = packets.groupBy("bucket").applyInArrow(answer, "id_hash long, text_hash long, word int")
     return answers.groupBy(F.struct("id_hash", "text_hash").alias("key")).agg(F.collect_set("word").alias("words"))
 
 
@@ -151,7 +184,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, bucket_text_bytes:
     exactly, whatever white space parts them, through fingerprints of at least 96 bits.
 
     A null text stays null and has no words; a text shorter than ``min_words`` loses nothing. Texts of any length are
-    searched in full. Null ids pass through, and a repeated row is one more occurrence of its text.
+    searched in full. Null ids pass through, and a repeated row is one more occurrence of its text. Columns of the
+    three added names are replaced, and an empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
@@ -175,14 +209,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, bucket_text_bytes:
         return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "removed_spans"])
 
     texts = docs.select(document_key(), readable_text().alias("text"))
-    hits = stage(_match_windows(texts, blocks_and_probes, 4, buckets, repeated=True), "anchor-hits")
+    hits = stage(_match_windows(texts, blocks_and_probes, 8, buckets, repeated=True), "anchor-hits")
     anchored = docs.withColumn(_KEY, document_key()).join(hits.toDF(_KEY, _HITS), _KEY, "left")
 
     # With the id among its columns, this branch shares its shuffle of the texts with the final one. Nearly all
     # extensions of a hit are confirmed, so only the others are reported back.
     columns = named(key=F.col(_KEY), text=readable_text(), hits=F.col(_HITS))
     hit_texts = anchored.where(F.isnotnull(_HITS)).select("doc_id", *columns)
-    unconfirmed = _match_windows(hit_texts, extensions, 12, buckets, repeated=False).toDF(_KEY, _UNCONFIRMED)
+    unconfirmed = _match_windows(hit_texts, extensions, 16, buckets, repeated=False).toDF(_KEY, _UNCONFIRMED)
 
     fields = "text string, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
     found = map_texts(lambda: cut, fields, "text", _HITS, _UNCONFIRMED)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tendermill.llm import queries, sql
+from tendermill.llm import queries, sql, substrings
 from tendermill.llm.substrings import remove_repeated_passages
 from tests.comparing import assert_same_rows, executed_plan
 from tests.llm.made_up import ODD_ROWS, documents, in_order, odd_documents, prose, sql_result, text_of, tuples, words_of
@@ -25,8 +25,9 @@ def outcome(cleaned):
     return in_order((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cleaned.collect())
 
 
-@pytest.mark.parametrize(("width", "alphabet"), [(1, 3000), (4, 9), (11, 2)])
-def test_texts_full_of_chance_repeats_lose_what_counting_finds(spark, width, alphabet):
+@pytest.mark.parametrize(("width", "alphabet", "fan_out"), [(1, 3000, 100), (4, 9, 100), (11, 2, 3)])
+def test_texts_full_of_chance_repeats_lose_what_counting_finds(spark, monkeypatch, width, alphabet, fan_out):
+    monkeypatch.setattr(substrings, "MAX_FAN_OUT", fan_out)
     draw = random.Random(width)
     rows = [(n, " ".join(str(draw.randrange(alphabet)) for _ in range(draw.randint(0, 40)))) for n in range(60)]
     cleaned = remove_repeated_passages(documents(spark, rows), width, bucket_text_bytes=300)
@@ -68,7 +69,7 @@ def test_a_passage_in_very_many_documents_is_not_paired_up(spark):
 
 def test_the_texts_are_shuffled_only_once(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    documents(spark, [(1, "a b c d"), (2, "a b c e")]).write.parquet(str(tmp_path / "documents"))
+    documents(spark, [(1, "x y a b c"), (2, "a b c e")]).write.parquet(str(tmp_path / "documents"))
     cleaned = remove_repeated_passages(spark.read.parquet(str(tmp_path / "documents")), 3)
     assert re.search(r"ReusedExchange \[doc_id#\w+, text#", executed_plan(cleaned))
 
