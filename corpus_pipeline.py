@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the last
-return rows with the columns of ``documents``. An empty input gives an empty output, and texts are read in full.
+return rows with the columns of ``documents``. Any further columns pass through them unchanged, whatever their names.
+An empty input gives an empty output, and texts of any length are read in full. Rows are told apart by id and text
+together, so a null or tied id drags no other row along. Only near-duplicate removal drops the copies of a repeated row.
 """
 
 import argparse

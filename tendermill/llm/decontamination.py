@@ -188,7 +188,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: TilingRules = Tilin
 
     A null or empty text, or one of fewer than ``min_match`` terms, matches nothing, be it a document or an item. Texts
     of any length are searched in full. Null ids pass through, a repeated document row is listed once, and items with
-    the same terms are listed once under their lowest id.
+    the same terms are listed once under their lowest id. Other columns are ignored, and if either table is empty there
+    are no leaks.
     """
     return _leaks(docs, benchmark, rules)[1].drop("key")
 

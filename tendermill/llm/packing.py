@@ -82,7 +82,8 @@ def plan_sequences(
     ids, ``sequence_id`` and ``offset`` there. Pieces are hashed into groups of about ``group_pieces``, and each group
     is packed longest first, so the plan does not depend on how the input is partitioned. No token id is shuffled.
 
-    A null or empty text is a piece of just ``end_id``. Null ids pass through, and repeated rows are all packed.
+    A null or empty text is a piece of just ``end_id``. Null ids pass through, and repeated rows are all packed. Pieces
+    of equal length go by id. Other columns are ignored, and an empty table gives no rows.
     """
     pieces = stage(_cut_pieces(docs, vocabulary, capacity, end_id, with_ids=False), "pieces")
     groups = max(1, math.ceil(pieces.count() / group_pieces))

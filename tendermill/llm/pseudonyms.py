@@ -187,23 +187,29 @@ _FORMATS = (
 )
 
 
+def _edited(text: str, edits: list[tuple[int, int, str]]) -> str:
+    parts, copied = [], 0
+    for start, stop, new in sorted(edits):
+        parts += [text[copied:start], new]
+        copied = stop
+    return "".join(parts) + text[copied:]
+
+
 def _rewrite(cycle: KeyedCycle, text: str) -> dict | None:
     """The text with its values replaced, and how many there were of each kind; None if it has none."""
-    taken, edits, counts = bytearray(len(text)), [], Counter()
+    unclaimed, edits, counts = text, [], Counter()
     for kind, pattern, replace in _FORMATS:
-        searched = 0
-        while found := pattern.search(text, searched):
+        searched, blanks = 0, []
+        while found := pattern.search(unclaimed, searched):
+            pseudonym = replace(cycle, found)
             # A valid value may begin inside a match that is not.
-            searched = found.start() + 1
-            if 1 not in taken[found.start() : found.end()] and (pseudonym := replace(cycle, found)):
-                taken[found.start() : found.end()], searched = b"\1" * len(found[0]), found.end()
+            searched = found.end() if pseudonym else found.start() + 1
+            if pseudonym:
                 edits.append((*found.span("value"), pseudonym))
+                blanks.append((*found.span(), "\n" * len(found[0])))
                 counts[kind] += 1
-    parts, copied = [], 0
-    for start, stop, pseudonym in sorted(edits):
-        parts += [text[copied:start], pseudonym]
-        copied = stop
-    return {"text": "".join(parts) + text[copied:], **counts} if edits else None
+        unclaimed = _edited(unclaimed, blanks)
+    return {"text": _edited(text, edits), **counts} if edits else None
 
 
 def _moved(key: bytes, step: int) -> dict[str, Column]:
@@ -237,7 +243,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     with dots or hyphens day first, unless that is impossible. Names and street addresses are not recognized.
 
     Rows are treated one by one and in full, so null ids and repeated rows pass through. A text without such values,
-    also a null or empty one, is returned as it is, with counts of 0.
+    also a null or empty one, is returned as it is, with counts of 0. A column named ``replaced`` is replaced, and an
+    empty table stays empty.
     """
     return docs.withColumns(_moved(key, 1))
 

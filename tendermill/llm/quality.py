@@ -121,7 +121,7 @@ def measure_quality(
     ``language`` is the column ``lang``, or the text's main script where that is null or absent.
 
     A null or empty text has counts and shares of 0 and fails the base rules. Texts of any length are measured in full.
-    Null ids and repeated rows pass through.
+    Null ids and repeated rows pass through. Other columns are ignored, and an empty table gives no rows.
     """
     stated = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     measured = docs.select(

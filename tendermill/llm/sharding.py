@@ -34,7 +34,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     one bucket of about ``bucket_bytes`` of text, in several copies, so raise it with the memory of the executors.
 
     Every row gets a place of its own, also repeated rows and those with a null id or text. A text longer than a bucket
-    makes its bucket larger. With fewer rows than shards, some shards stay empty.
+    makes its bucket larger. With fewer rows than shards, or none, shards stay empty. Columns of these two names are
+    replaced, and all others travel with their row.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

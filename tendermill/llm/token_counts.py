@@ -198,7 +198,8 @@ def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     a longer token. The vocabulary must be a byte-level BPE with word ends that drops white space.
 
     Rows are treated one by one, so null ids and repeated rows pass through. A null or empty text has an empty array.
-    A text of any length is counted in full, at four bytes per character.
+    A text of any length is counted in full, at four bytes per character. A column of that name is replaced, and an
+    empty table stays empty.
     """
     if vocabulary.suffix != ".json" or not json.loads(vocabulary.content)["model"].get("end_of_word_suffix"):
         raise ValueError("prefix counts need a BPE vocabulary with word ends, in the format of the tokenizers library")

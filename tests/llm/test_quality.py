@@ -56,7 +56,7 @@ def test_bands_are_fitted_per_script_and_a_flood_of_junk_does_not_move_them(spar
     draw, to_greek = random.Random(1), str.maketrans("abdefghiklmnoprstuvwz", "αβδεφγηικλμνοπρστυψωζ")
     rows = [(n, text_of(n, 150)) for n in range(30)] + [(n, text_of(n, 150).translate(to_greek)) for n in range(30, 50)]
     # Made up: spam with few distinct tokens, and prose in which characters were replaced by rare ones.
-    spam = " ".join(f"{number:09b}" for number in range(100))
+    spam = " ".join(f"{number:09b}".replace("0", "x.").replace("1", "z.") for number in range(100))
     garbled = " ".join(word + chr(0x13000 + draw.randrange(1000)) for word in text_of("garbled", 150).split())
     rows += [(50, garbled), *((n, spam) for n in range(100, 200))]
     judged = quality.judge_quality(documents(spark, rows), [pieces]).orderBy("doc_id").collect()
