@@ -51,9 +51,11 @@ def _areas(nodes: DataFrame) -> DataFrame:
     """``area`` and ``node``, such that any two nodes with a common index key have a common area."""
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = minhash.index_keys(nodes.select("node", "signature").repartition(partitions, "node"))
-    buckets = keys.groupBy("index_key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    pivots = buckets.where("pivot != last").drop("last")
-    meetings = stage(lookup(keys, pivots, "index_key").select("node", "pivot").distinct(), "pivots")
+    buckets = keys.groupBy("index_key").agg(*named(pivot=F.min("node"), size=F.count("*"))).where("size > 1")
+    # Like the hash that ``lookup`` adds, the flipped key lets Spark split a crowded bucket, but it widens no row.
+    flipped = F.bitwise_not("index_key").alias("bucket")
+    met = keys.select(flipped, "node").join(buckets.select(flipped, "pivot"), "bucket")
+    meetings = stage(met.select("node", "pivot").distinct(), "pivots")
     homes = meetings.groupBy("node").agg(F.min("pivot").alias("area")).withColumnRenamed("node", "pivot")
     return lookup(meetings, homes, "pivot").select("area", "node").distinct()
 
