@@ -23,7 +23,7 @@ from tendermill.llm.corpus import document_key, filter_by_key, keyed_records, re
 from tendermill.llm.words import Lists, is_repeated
 from tendermill.operators.components import connected_components
 from tendermill.operators.joins import lookup, with_group_totals
-from tendermill.operators.shaping import named
+from tendermill.operators.shaping import named, stack
 from tendermill.workspace import stage
 
 # What a text weighs in a block beside its bytes. It bounds the number of short texts that a task compares.
@@ -64,6 +64,8 @@ def _spanning_links(members: DataFrame, blocks: Column, rules: LinkRules) -> Dat
     """Send members to the listed blocks of their area, and return enough links ``a, b`` to join all that belongs."""
 
     def link_block(block: pa.Table) -> pa.Table:
+        # A retried task must report the same links, since parts of two different forests need not span anything.
+        block = block.sort_by("node")
         sets = minhash.shingle(block["text"].combine_chunks(), rules.shingle_words).sets
         set_table, sizes, shareable = sets.to_arrow(), sets.lengths, sets.totals(is_repeated(sets.values))
         signatures = block["signature"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
@@ -83,20 +85,18 @@ def _spanning_links(members: DataFrame, blocks: Column, rules: LinkRules) -> Dat
             components[np.isin(components, joined)] = components[own]
         return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
 
-    dealt = members.select("area", F.explode(blocks).alias("block"), "component", "signature", "text")
+    dealt = members.select("area", F.explode(blocks).alias("block"), "node", "component", "signature", "text")
     return dealt.groupBy("area", "block").applyInArrow(link_block, "a long, b long")
 
 
 def _undecided(members: DataFrame, rules: LinkRules) -> DataFrame:
-    """The members that have enough shingles in common with all other components of their area together for a link."""
-    shingles = members.select("area", "node", "component", F.explode_outer(minhash.shingle_hashes(rules.shingle_words)))
-    holders = shingles.groupBy("area", "col").agg(
-        (F.min("component") == F.max("component")).alias("is_private"),
-        F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("nodes"),
-    )
-    private = holders.where("is_private").select("area", F.explode("nodes").alias("node"))
-    counted = lookup(members, private.groupBy("area", "node").count(), ["area", "node"], "left")
-    shareable = F.col("n_shingles") - F.zeroifnull("count")
+    """The members whose component has enough shingles in common with all others of the area together for a link."""
+    hashes = F.explode_outer(minhash.shingle_hashes(rules.shingle_words)).alias("shingle")
+    held = members.select("area", "component", hashes).distinct()
+    holders = held.groupBy("area", "shingle").agg(*named(component=F.min("component"), holders=F.count("*")))
+    signed = stack([held.withColumn("sign", F.lit(1)), holders.where("holders = 1").withColumn("sign", F.lit(-1))])
+    counts = signed.groupBy("area", "component").agg(F.sum("sign").alias("common"))
+    counted, shareable = lookup(members, counts, ["area", "component"]), F.least("n_shingles", "common")
     hopeful = stage(counted.where(rules.is_reached(shareable, F.col("n_shingles") + shareable)), "undecided")
     sized = with_group_totals(hopeful, ["area"], smallest=F.min("n_shingles"))
     return sized.where(rules.is_reached(shareable, F.col("n_shingles") + F.col("smallest"))).select(members.columns)
@@ -167,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, rules: LinkRules = LinkRules()) -> Da
 
     A null or empty text has no shingles, is linked with nothing and is kept. Texts of any length count in full. A null
     id leads a group only if it has no other id. Of different texts under the lowest id one is kept, by their hash, and
-    the copies of a repeated row all get the same result.
+    the copies of a repeated row all get the same result. Other columns are ignored, and an empty table gives no rows.
     """
     return _judged_rows(docs, rules).drop("key")
 
