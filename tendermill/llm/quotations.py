@@ -1,7 +1,8 @@
 """Conversations in reply order, rebuilt from the passages that messages quote, in built-in functions only.
 
-A quoted line starts with one ``>`` per level of nesting. Quotes get trimmed and wrapped anew on their way, so a passage
-is matched by the hashes of its sentences and of its lines, each reduced to its letters and digits in lower case.
+A quoted line starts with one ``>`` per level of nesting. Quotes get wrapped anew on their way, so a passage is
+matched by a hash of just its letters and digits in lower case. They also get trimmed, so in conversations where that
+leaves a quote untraced, passages are matched by the hashes of their sentences and of their lines as well.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ MESSAGE_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 _MARKER = r"^[ \t>]*"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
-_ATTRIBUTION = r"(?md)^.{0,200}(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?:[ \t]*\n(?=\n?[ \t]*>)"
+_ATTRIBUTION = r"(?md)^(?=[^:\n]*+:).{0,200}(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?: *\n(?=\n?[ \t]*>)"
 _SENTENCE_ENDS = ".!?。！？"
 
 
@@ -47,29 +48,46 @@ def _passages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprints(passages: DataFrame) -> DataFrame:
-    """A hash for each sentence (``cut`` 0) and each line (``cut`` 1), with its ``share`` of the passage."""
-    ends = f"\n{_SENTENCE_ENDS}"
+def _letters(plain: Column | str) -> Column:
+    return F.regexp_replace(plain, f"[\n{_SENTENCE_ENDS}]+", "")
+
+
+def _with_sources(fingerprints: DataFrame) -> DataFrame:
+    """The quoted fingerprints with their ``source``: the first message to write one, if that is an earlier one."""
+    originals = fingerprints.where("level = 0").groupBy("conv_id", "fingerprint").agg(F.min("message").alias("source"))
+    quoted = lookup_null_safe(fingerprints.where("level > 0"), originals, ["conv_id", "fingerprint"], "left")
+    return quoted.withColumn("source", F.expr("if(source < message, source, NULL)"))
+
+
+def _traced_whole(messages: DataFrame) -> DataFrame:
+    """Every quoted passage, with a ``source`` if it is the whole of a passage there."""
+    fingerprint = F.xxhash64(_letters("plain")).alias("fingerprint")
+    hashed = stage(_passages(messages).select("message.conv_id", "message", "level", fingerprint), "passages")
+    return stage(_with_sources(hashed.where("fingerprint != xxhash64('')")), "quotes")
+
+
+def _traced_in_parts(messages: DataFrame) -> DataFrame:
+    """The quoted passages of which a ``source`` wrote enough sentences (``cut`` 0) or lines (``cut`` 1)."""
     cuts = F.array(F.split("plain", f"[{_SENTENCE_ENDS}]|\n\n"), F.split("plain", "\n"))
-    sized = passages.withColumn("size", F.length(F.translate("plain", ends, "")))
-    units = sized.select("*", F.posexplode(cuts).alias("cut", "units")).select(
-        "*", F.explode(F.array_remove(F.transform("units", lambda unit: F.translate(unit, ends, "")), "")).alias("unit")
+    sized = _passages(messages).withColumn("size", F.length(_letters("plain")))
+    parts = sized.select("*", F.posexplode(cuts).alias("cut", "parts")).select(
+        "*", F.explode(F.array_remove(F.transform("parts", _letters), "")).alias("part")
     )
-    hashed = named(fingerprint=F.xxhash64("unit"), letters=F.length("unit"))
-    return units.select("message.conv_id", "message", "passage_no", "level", "size", "cut", *hashed)
+    passage = ("message", "passage_no", "level", "size", "cut")
+    hashed = parts.select("message.conv_id", *passage, *named(fingerprint=F.xxhash64("part"), letters=F.length("part")))
+    matches = _with_sources(hashed).groupBy(*passage, "source").agg(F.sum("letters").alias("matched"))
+    return matches.where(F.col("matched") >= MIN_MATCHED_SHARE * F.col("size"))
 
 
 def _parents(messages: DataFrame) -> DataFrame:
     """For each ``message`` with a traced quote, its ``parent``: the latest source on the outermost level."""
-    written = _fingerprints(_passages(messages).where("level = 0"))
-    quoted = _fingerprints(_passages(messages.where(F.col("body").contains(">"))).where("level > 0"))
-    originals = written.groupBy("conv_id", "fingerprint").agg(F.min("message").alias("source"))
-    traced = lookup_null_safe(quoted, originals, ["conv_id", "fingerprint"], "inner").where("source < message")
-    matches = traced.groupBy("message", "passage_no", "level", "size", "cut", "source").agg(
-        F.sum("letters").alias("matched")
-    )
-    sources = matches.where(F.col("matched") >= MIN_MATCHED_SHARE * F.col("size"))
-    return sources.groupBy("message").agg(F.max(F.struct(-F.col("level"), "source"))["source"].alias("parent"))
+    quotes = _traced_whole(messages)
+    trimming = quotes.where("source IS NULL").select("conv_id").distinct()
+    if not trimming.isEmpty():
+        concerned = lookup_null_safe(messages.select("message.conv_id", "*"), trimming, ["conv_id"], "left_semi")
+        quotes = stack([quotes, _traced_in_parts(concerned)])
+    parent = F.max(F.struct(-F.col("level"), "source"))["source"]
+    return quotes.where("source IS NOT NULL").groupBy("message").agg(parent.alias("parent"))
 
 
 def _tour(tree: DataFrame) -> DataFrame:
@@ -125,7 +143,7 @@ def thread_messages(conversations: DataFrame) -> DataFrame:
 
     A null text becomes empty, as does one that is all quotes, and texts of any length are read in full. Rows with a
     null ``conv_id`` form one conversation. Repeated rows count once. Null turns come last, and tied turns are ordered
-    by a hash of their content. Other columns are dropped.
+    by a hash of their content. Other columns are dropped, and an empty table gives no rows.
     """
     messages = _messages(conversations)
     linked = messages.select("message.conv_id", "message").distinct().join(_parents(messages), "message", "left")
