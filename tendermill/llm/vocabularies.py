@@ -2,15 +2,18 @@
 
 import base64
 import os
-from itertools import batched
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tendermill.llm.words import Lists, WordMemo, Words, split_words
 
@@ -22,7 +25,13 @@ MAX_FILE_BYTES = 64 << 20
 
 # How text is split before a rank file's merges apply; the files do not say it themselves.
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_STRINGS_AT_ONCE = 512
+_STRINGS_AT_ONCE = 128
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_CLOSING_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$"
+# A vocabulary takes the shortcut for plain words only if it gives the library's ids for these.
+_SAMPLE_WORDS = ["a", "Plain", "WORDS,", _LATIN_LETTERS + _CLOSING_MARKS]
 
 
 def byte_symbols() -> list[str]:
@@ -43,7 +52,7 @@ class Encoder:
     ignores_spacing = False
 
     def __init__(self) -> None:
-        self._memo = WordMemo(lambda words: self._encode_all([self.word_prefix + word for word in words]))
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, strings: list[str]) -> list[list[int]]:
         """The library's ids for each string."""
@@ -58,6 +67,9 @@ class Encoder:
         parts = [pa.array(self.encode(list(part)), ids) for part in batched(strings, _STRINGS_AT_ONCE)]
         return pa.chunked_array(parts, ids).combine_chunks()
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        return self._encode_all([self.word_prefix + word for word in words])
+
     def word_ids(self, words: Words) -> Lists:
         """Per text, the ids of its words, each encoded on its own and only once."""
         return words.codes.expand(self._memo.lists_of(words.spellings))
@@ -69,6 +81,27 @@ class Encoder:
         return Lists.of_arrow(self._encode_all(texts.to_pylist()))
 
 
+class _PlainWordEncoder:
+    """The library's merges alone, for words that fit ``_PLAIN_WORD``: its normalizing and splitting cost twice as much.
+
+    Such a word is its letters in lower case, and then perhaps its marks. Each part's last token is a word end.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
+        self._merges = tokenizers.Tokenizer(tokenizer.model)
+        self._merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        self._ends_word = pc.ends_with(tokens, tokenizer.model.end_of_word_suffix).to_numpy(zero_copy_only=False)
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        parts = pc.binary_join_element_wise(pc.utf8_lower(letters), pc.utf8_ltrim(words, _LATIN_LETTERS), " ")
+        texts = map(" ".join, batched(parts.to_numpy(zero_copy_only=False), _STRINGS_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(self._merges.encode_batch_fast([text])[0].ids for text in texts), "i4")
+        last_parts = np.cumsum(1 + pc.not_equal(letters, words).to_numpy(zero_copy_only=False)) - 1
+        return Lists(ids, np.append(0, np.flatnonzero(self._ends_word[ids])[last_parts] + 1)).to_arrow()
+
+
 class _JsonEncoder(Encoder):
     def __init__(self, content: bytes) -> None:
         super().__init__()
@@ -79,6 +112,16 @@ class _JsonEncoder(Encoder):
         self._tokenizer.no_padding()
         self.ignores_spacing = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self.word_prefix = "" if self.ignores_spacing else " "
+        if self.ignores_spacing:
+            shortcut = _PlainWordEncoder(self._tokenizer)
+            if shortcut(pa.array(_SAMPLE_WORDS)).to_pylist() == self.encode(_SAMPLE_WORDS):
+                self._memo = WordMemo(partial(self._encode_mixed, shortcut))
+
+    def _encode_mixed(self, shortcut: _PlainWordEncoder, words: list[str]) -> pa.ListArray:
+        spellings = pa.array(words, pa.string())
+        is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lists = [self._encode_words(spellings.filter(~is_plain).to_pylist()), shortcut(spellings.filter(is_plain))]
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def encode(self, strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]

@@ -1,5 +1,7 @@
 """The array forms of texts agree with plain Python."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -72,6 +74,13 @@ def test_every_kind_of_vocabulary_gives_its_librarys_ids_and_knows_its_byte_frag
     assert [encoder.fragments()[ids].any() for ids in encoder.encode(strings)] == [False, False, True]
 
 
+def test_words_encoded_one_by_one_give_the_ids_of_the_whole_text(word_bpe, library_ids):
+    draw = random.Random(1)
+    parts = [*map(chr, range(32, 256)), *"abetAE.,! " * 30, "'s", "<|endoftext|>", "\u0301", "İ"]
+    strings = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    assert word_bpe.encoder().text_ids(pa.array(strings)).to_arrow().to_pylist() == list(map(library_ids, strings))
+
+
 def test_an_unknown_kind_of_vocabulary_is_refused(tmp_path):
     with pytest.raises(ValueError, match="none of"):
         read_vocabulary("merges.txt", str(tmp_path))
