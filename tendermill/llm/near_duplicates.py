@@ -118,8 +118,14 @@ def _remaining_links(members: DataFrame, rules: LinkRules) -> DataFrame:
     return _spanning_links(lookup(members, layouts.where(outer > 0), "area"), pairs, rules)
 
 
-def _link_components(docs: DataFrame, nodes: DataFrame, rules: LinkRules) -> DataFrame:
-    """``node`` and ``component`` for every node that has a link."""
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """Rows with each ``component`` replaced by the larger one that it has become a node of, if any."""
+    joined = lookup(rows, merges.selectExpr("node AS component", "component AS larger"), "component", "left")
+    return joined.withColumn("component", F.coalesce("larger", "component")).drop("larger")
+
+
+def _linked_nodes(docs: DataFrame, nodes: DataFrame, rules: LinkRules) -> DataFrame:
+    """The nodes, which start as a ``component`` each, with the components that their links make."""
     texts = docs.select(_digest(), readable_text().alias("text")).dropDuplicates(["digest"])
     members = with_group_totals(
         lookup(_areas(nodes), nodes, "node"), ["area"], blocks=F.ceil(F.sum("weight") / rules.block_bytes)
@@ -128,15 +134,14 @@ def _link_components(docs: DataFrame, nodes: DataFrame, rules: LinkRules) -> Dat
 
     deals = F.expr("sequence(0, if(blocks > 1, 1, 0))")
     blocks = F.transform(deals, lambda deal: F.struct(deal, F.pmod(F.xxhash64("node", deal), "blocks")))
-    labels = connected_components(_spanning_links(members.withColumn("component", F.col("node")), blocks, rules))
-
-    crowded = members.where("blocks > 1")
+    merges = connected_components(_spanning_links(members, blocks, rules))
+    nodes, crowded = _merged(nodes, merges), members.where("blocks > 1")
     if crowded.isEmpty():
-        return labels
-    labelled = lookup(crowded, labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = with_group_totals(labelled, ["area"], is_mixed=F.min("component") != F.max("component")).where("is_mixed")
-    links = stage(_remaining_links(_undecided(stage(mixed, "mixed-areas"), rules), rules), "late-links")
-    return labels if links.isEmpty() else connected_components(links.union(labels.select("component", "node")))
+        return nodes
+
+    judged = with_group_totals(_merged(crowded, merges), ["area"], is_mixed=F.min("component") != F.max("component"))
+    undecided = _undecided(stage(judged.where("is_mixed"), "mixed-areas"), rules)
+    return _merged(nodes, connected_components(_remaining_links(undecided, rules)))
 
 
 def _judged_rows(docs: DataFrame, rules: LinkRules) -> DataFrame:
@@ -149,8 +154,7 @@ def _judged_rows(docs: DataFrame, rules: LinkRules) -> DataFrame:
     distinct = rows.where("n_shingles > 0").drop("doc_id", "key").distinct()
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    labelled = nodes.join(_link_components(docs, nodes, rules), "node", "left")
-    components = labelled.select("digest", F.coalesce("component", "node").alias("component"))
+    components = _linked_nodes(docs, nodes.withColumn("component", F.col("node")), rules).select("digest", "component")
     grouped = lookup(rows.select("doc_id", "key", "digest", "n_shingles"), components, "digest", "left")
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key")
     leader = F.coalesce("leader", precedence)
