@@ -1,10 +1,10 @@
 """Expected toxicity grades from an ordinal regression on hashed terms and word stems.
 
 A feature's value is the square root of its share of the text's terms, so long and short texts compare. Weights are
-never negative: no harmless word can make up for an insult.
+never negative: harmless words can dilute an insult, but none can make up for it.
 """
 
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ FEATURE_BITS = 21
 STEM_LENGTHS = (3, 5, 7)
 MAX_GRADES = 100
 
-_BLOCK_ROWS = 2000
+_BLOCK_ROWS = 1000
 
 
 class ToxicityModel(NamedTuple):
@@ -60,19 +60,29 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([column.to_arrow() for column in lists], ["features", "values"])
 
 
-def _training_sample(docs: DataFrame, labelled: DataFrame, sizes: dict, max_rows: int, max_entries: int) -> pa.Table:
-    """The features of a hash sample that favours no grade, in the order in which the rows were drawn."""
+def _training_sample(docs: DataFrame, labelled: DataFrame, sizes: dict[int, int], max_rows: int) -> DataFrame:
+    """The features of a hash sample that favours no grade, with the ``turn`` at which each row was drawn."""
     grade_size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("grade")]
     turn = (F.abs(F.xxhash64("doc_id").cast("double")) * grade_size).alias("turn")
     chosen = labelled.select("doc_id", "grade", turn).orderBy("turn").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     one_each = texts.groupBy("turn", "grade").agg(F.max("text").alias("text"))
     found = map_texts(lambda: _feature_lists, "features array<int>, values array<float>").alias("found")
-    sample = stage(one_each.select("turn", "grade", found).select("turn", "grade", "found.*"), "toxicity-sample")
+    return stage(one_each.select("turn", "grade", found).select("turn", "grade", "found.*"), "toxicity-sample")
 
-    drawn = sorted(sample.select("turn", F.size("features")).collect())
-    fitting = sum(entries <= max_entries for entries in accumulate(size for _, size in drawn))
-    return sample.where(F.col("turn") <= drawn[max(fitting, 1) - 1].turn).toArrow()
+
+def _fetch(sample: DataFrame, max_entries: int) -> tuple[list[int], list[SparseRows]]:
+    """The grades and features of the rows that were drawn first, in blocks so that no copy of the whole is made."""
+    drawn = sorted(sample.select("turn", "grade", F.size("features").alias("size")).collect())
+    fitting = sum(entries <= max_entries for entries in accumulate(row.size for row in drawn))
+    grades, blocks = [], []
+    for part in batched(drawn[: max(fitting, 1)], _BLOCK_ROWS):
+        block = sample.where(F.col("turn").between(part[0].turn, part[-1].turn)).toArrow().sort_by("turn")
+        features, values = (Lists.of_arrow(block[name].combine_chunks()) for name in ("features", "values"))
+        rows = (len(grades) + features.owners()).astype(np.min_scalar_type(len(drawn)))
+        blocks.append(SparseRows(rows, features.values.copy(), values.values.copy()))
+        grades += block["grade"].to_pylist()
+    return grades, blocks
 
 
 def train_toxicity_model(
@@ -81,7 +91,7 @@ def train_toxicity_model(
     """Fit a model on the documents that ``labels`` (``doc_id``, ``grade``) covers; a higher grade is more severe.
 
     Spark draws and featurizes a sample of at most ``max_rows`` documents with at most ``max_entries`` feature values
-    (8 bytes each), which alone is collected. Rare grades are oversampled and weighted back to their true share.
+    (10 bytes each), which alone is collected. Rare grades are oversampled and weighted back to their true share.
     ``penalty`` is the cost of a unit of weight, measured against the loss of one sampled document.
 
     Labels with a null id or grade, or without a document, are ignored. Of several labels for an id the highest counts,
@@ -95,16 +105,11 @@ def train_toxicity_model(
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, int), np.zeros(0), np.array(list(sizes) or [0]), np.zeros(0))
 
-    sample = _training_sample(docs, labelled, sizes, max_rows, max_entries).sort_by("turn")
-    grades, ranks, sampled = np.unique(sample["grade"].to_numpy(), return_inverse=True, return_counts=True)
+    drawn_grades, blocks = _fetch(_training_sample(docs, labelled, sizes, max_rows), max_entries)
+    grades, ranks, sampled = np.unique(drawn_grades, return_inverse=True, return_counts=True)
     stands_for = (np.array([sizes[grade] for grade in grades]) / sampled)[ranks]
-    blocks = []
-    for start in range(0, len(sample), _BLOCK_ROWS):
-        (block,) = sample.slice(start, _BLOCK_ROWS).combine_chunks().to_batches()
-        features, values = Lists.of_arrow(block["features"]), Lists.of_arrow(block["values"])
-        blocks.append(SparseRows((start + features.owners()).astype(np.int32), features.values, values.values))
     shares = stands_for / stands_for.sum()
-    weights, thresholds = fit_ordinal(blocks, 1 << FEATURE_BITS, ranks, shares, penalty / len(sample))
+    weights, thresholds = fit_ordinal(blocks, 1 << FEATURE_BITS, ranks, shares, penalty / len(ranks))
     return ToxicityModel(np.flatnonzero(weights), weights[weights > 0], grades, thresholds)
 
 
@@ -126,7 +131,8 @@ def with_severity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5
     """Add ``expected_severity``, the median ``predicted_grade``, and ``toxic`` from a severity of ``toxic_from``.
 
     Rows are scored one by one on their whole text, so null ids and repeated rows pass through. A null or empty text
-    gets the lowest severity that the model gives.
+    gets the lowest severity that the model gives. Columns of these three names are replaced, and an empty table stays
+    empty.
     """
     found = _prediction(model)
     columns = {name: found[name] for name in ("expected_severity", "predicted_grade")}
