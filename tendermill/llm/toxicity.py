@@ -22,6 +22,9 @@ FEATURE_BITS = 21
 STEM_LENGTHS = (3, 5, 7)
 MAX_GRADES = 100
 
+# With grades 0 and 1, this takes a missed toxic text to cost three times as much as a clean one that is lost.
+TOXIC_FROM = 0.25
+
 _BLOCK_ROWS = 1000
 
 
@@ -127,7 +130,7 @@ def _prediction(model: ToxicityModel) -> Column:
     return map_texts(lambda: predict, "expected_severity double, predicted_grade long")
 
 
-def with_severity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
+def with_severity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Add ``expected_severity``, the median ``predicted_grade``, and ``toxic`` from a severity of ``toxic_from``.
 
     Rows are scored one by one on their whole text, so null ids and repeated rows pass through. A null or empty text
@@ -139,6 +142,6 @@ def with_severity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5
     return docs.withColumns(columns | {"toxic": found["expected_severity"] >= toxic_from})
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """The rows, unchanged, that ``with_severity`` does not call toxic."""
     return docs.where(_prediction(model)["expected_severity"] < toxic_from)
