@@ -21,6 +21,7 @@ BUYER_PATH = ("ministry", "department", "organisation", "office")
 OFFICE = ("organisation", "office")
 
 MIN_RUN_LENGTH = 3
+MIN_REPEAT_AWARDS = 5
 BURST_GAP = timedelta(hours=168)
 TRAILING_MONTHS = 3
 SHORT_NOTICE = timedelta(days=5)
@@ -195,3 +196,28 @@ def purchase_bursts(
     return bursts.where(F.col("bid_count") >= min_bids).select(
         "first_bid_id", *purchase, "first_start", "last_start", "bid_count", "winner_count", "total_value"
     )
+
+
+def purchase_histories(listings: DataFrame, quotes: DataFrame, min_awards: int = MIN_REPEAT_AWARDS) -> DataFrame:
+    """Per buyer and category that was awarded again and again: how settled its winner is and where its price goes.
+
+    A bid counts with its cheapest awarded quote. ``retention_pct`` is the share of awards that went to the winner of
+    the one before. ``yearly_log_price_change`` is the least-squares slope of the unit price's logarithm over the years,
+    which for small values is the yearly rise as a fraction; it is null if all bids closed on one day.
+    """
+    purchase, order = ("ministry", "department", "buyer_name", "category"), ("end_date", "bid_id")
+    awards_made = quotes.where("won").groupBy("bid_id").agg(F.expr("min(struct(quoted_price, vendor_name)) AS award"))
+    bought = listings.withColumn("category", F.lower("item_category")).dropna(subset=[*purchase[2:], "end_date"])
+    bids = bought.where("quantity > 0").join(awards_made, "bid_id").selectExpr(
+        *purchase, *order, "award.vendor_name AS winner", "ln(double(award.quoted_price) / quantity) AS log_price"
+    )
+    runs = with_run_numbers(bids, purchase, order, "winner", lambda previous, winner: previous == winner)
+    years, successions = F.unix_date(F.to_date("end_date")) / 365.25, F.count("*") - 1
+    slope = F.when(F.min(years) < F.max(years), F.regr_slope("log_price", years))
+    histories = runs.groupBy(*purchase).agg(
+        *named(award_count=F.count("*"), first_end=F.min("end_date"), last_end=F.max("end_date")),
+        F.count_distinct("winner").alias("winner_count"),
+        percent(successions - F.max("run_no"), successions).alias("retention_pct"),
+        F.round(slope, 6).alias("yearly_log_price_change"),
+    )
+    return histories.where(F.col("award_count") >= min_awards)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.operators import buyers, markets
 from tendermill.operators.buyers import BUYER_PATH, OFFICE
-from tendermill.operators.pricing import FLAG_INPUTS, PRICE_INPUTS, bid_flags, bid_prices
+from tendermill.operators.pricing import FLAG_INPUTS, PRICE_INPUTS, bid_flags, bid_prices, named_quotes
 from tendermill.operators.shaping import with_doubles
-from tendermill.plans.inputs import curated, curated_bids
+from tendermill.plans.inputs import combined_bids, curated, curated_bids
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
 from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.tables import read_table
@@ -56,6 +56,13 @@ def split_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(buyers.purchase_bursts(listings, _outcomes(spark, data_dir, *OFFICE)))
 
 
+def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers tender again and again, with how often the last winner keeps it and how its unit price drifts."""
+    described = ("ministry", "department", "buyer_name", "item_category", "quantity", "end_date")
+    quotes = named_quotes(combined_bids(spark, data_dir, EVALUATIONS, *PRICE_INPUTS, "awarded_flag"))
+    return with_doubles(buyers.purchase_histories(combined_bids(spark, data_dir, LISTINGS, *described), quotes))
+
+
 def category_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How contested each category is, to show where markets are thin."""
     listings = curated_bids(spark, data_dir, LISTINGS, "item_category")

@@ -30,4 +30,5 @@ BRUTE_FORCE = {
     "consolidate_listing_sources": registers.consolidate_listing_sources,
     "build_quote_warehouse": registers.build_quote_warehouse,
     "bid_change_history": registers.bid_change_history,
+    "repeat_purchases": registers.repeat_purchases,
 }

@@ -1,16 +1,18 @@
 """Jobs that gather bids from several tables or sightings, as loops over rows."""
 
 from decimal import Decimal
+from fractions import Fraction
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
+from statistics import linear_regression
 from tempfile import TemporaryDirectory
 
 from tendermill.plans.sql.reports import MASTER_REPORT
-from tendermill.plans.sql.shared import statement
+from tendermill.plans.sql.shared import statement, with_recurring
 from tendermill.schemas import DATASETS, EVALUATIONS, LISTINGS, TEXT, names_of_type
 from tests.brute_force import files, pages
-from tests.brute_force.values import clean, count, grouped, moment, only, table, unmarked
+from tests.brute_force.values import clean, count, firsts, grouped, half_up, moment, only, table, unmarked
 from tests.comparing import sql_rows
 from tests.made_up import write_tables
 
@@ -109,3 +111,25 @@ def bid_change_history(data_dir):
                 | {"changed_fields": [name for name in STATE if run[0][name] != before[name]]}
             )
     return rows
+
+
+def repeat_purchases(data_dir):
+    listed = """SELECT (ministry, department, buyer_name, lower(item_category)) AS purchase, bid_id, end_date,
+            vendor_name, ln(quoted_price::DOUBLE / quantity) AS log_price
+        FROM quotes JOIN listings USING (bid_id)
+        WHERE won AND quantity > 0 AND vendor_name || buyer_name || item_category || end_date IS NOT NULL
+        ORDER BY end_date, bid_id, quoted_price, vendor_name"""
+    awards, rows = firsts(sql_rows(with_recurring(statement(listed)), data_dir)[1], itemgetter("bid_id")), []
+    for purchase, own in grouped(awards, "purchase").items():
+        winners, prices = [row["vendor_name"] for row in own], [row["log_price"] for row in own]
+        years = [row["end_date"].toordinal() / 365.25 for row in own]
+        if len(own) >= 5:
+            slope = round(linear_regression(years, prices).slope, 6) if len(set(years)) > 1 else None
+            retention = half_up(Fraction(100 * sum(a == b for a, b in pairwise(winners)), len(own) - 1), 1)
+            rows.append(
+                dict(zip(("ministry", "department", "buyer_name", "category"), purchase))
+                | {"award_count": len(own), "first_end": own[0]["end_date"], "last_end": own[-1]["end_date"]}
+                | {"winner_count": len(set(winners)), "retention_pct": float(retention)}
+                | {"yearly_log_price_change": slope}
+            )
+    return rows

@@ -1,5 +1,6 @@
 """Screens and limits on cases that were worked out by hand, each hit beside a near miss."""
 
+import math
 import random
 from datetime import timedelta
 from decimal import Decimal
@@ -60,6 +61,20 @@ def test_cover_needs_three_losses_to_one_rival_in_most_quotes_and_no_win(result_
     assert result_of(vendors.cover_bidders, "*", vendor_evaluations=evaluations) == [("Cover", "A", 3, 3, 13.33)]
 
 
+def test_a_purchase_repeats_from_its_fifth_award_on(result_of):
+    # Every four years the same money buys half as many bolts.
+    bids = [("Bolt", *award) for award in enumerate("AABBA")] + [("Nut", *award) for award in enumerate("AAAA")]
+    listings = [
+        {"bid_id": f"{item}{n}", "item_category": item, "buyer_name": "Depot", "quantity": str(16 >> n)}
+        | {"end_date": f"1-1-{2001 + 4 * n}"}
+        for item, n, _ in bids
+    ]
+    evaluations = [entry for item, n, winner in bids for entry in entries(f"{item}{n}", winner, "C")]
+    columns = ("category", "winner_count", "retention_pct", "yearly_log_price_change")
+    found = result_of(buyers.repeat_purchases, *columns, bid_listings=listings, vendor_evaluations=evaluations)
+    assert found == [("bolt", 2, 50.0, round(math.log(2) / 4, 6))]
+
+
 def test_names_one_edit_apart_merge_but_not_two_edits_or_short_ones(result_of):
     bids = [("Alder Traders", "Short"), ("ALDER-TRADER", "Shirt"), ("Elder Graders", "Alder Traders")]
     evaluations = [entry for bid, names in enumerate(bids) for entry in entries(str(bid), *names)]
