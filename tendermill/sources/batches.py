@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendermill.operators.dedup import first_per_key
-from tendermill.operators.joins import lookup
 from tendermill.operators.shaping import conform, stack
 from tendermill.schemas import FLAG, LONG, struct
 from tendermill.sources import folders
@@ -93,12 +92,9 @@ class KeyedTable:
         newest = first_per_key(changes.withColumn("age", F.negative("changed_in")), self.keys, ["age"])
         return newest.where("NOT is_removed")
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from before a batch; optionally only for the keys of another table."""
-        changes = self._changes_since_snapshot(before)
-        if keys_of is not None:
-            changes = lookup(changes, keys_of.select(*self.keys), self.keys, "left_semi")
-        return self._current(changes).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._changes_since_snapshot(None)).select(*self.schema.names)
 
     def write(self, batch_id: int, rows: DataFrame, remove_if: Column | None = None) -> None:
         """Insert or replace ``rows`` by key; for those that meet ``remove_if``, remove the key instead."""

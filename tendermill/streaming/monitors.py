@@ -24,7 +24,6 @@ from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.batches import AppendTable, KeyedTable
 from tendermill.streaming.arrivals import Keyed, drain_first_arrivals
 from tendermill.streaming.feeds import Feed, drain, follow
-from tendermill.workspace import materialize
 
 # A row is late if it was scraped more than this before one that arrived ahead of it.
 LATE_AFTER = timedelta(hours=24)
@@ -40,9 +39,8 @@ _BID_TALLY = struct(
 )
 _FLAGGED_BID = struct(struct(bid_id=TEXT, vendor_count=LONG, l1_price=MONEY), ANOMALY_FLAGS)
 _STANDING = struct(vendor_name=TEXT, participations=LONG, wins=LONG, awarded_total=MONEY_TOTAL, last_seen=TIME)
-_DAILY_QUALITY = struct(
-    scrape_day=DAY, row_count=LONG, missing_key_rows=LONG, bad_price_rows=LONG, late_rows=LONG, last_seen=TIME
-)
+_DAILY_COUNTS = struct(row_count=LONG, missing_key_rows=LONG, bad_price_rows=LONG, late_rows=LONG)
+_DAILY_QUALITY = struct(struct(scrape_day=DAY), _DAILY_COUNTS, last_seen=TIME)
 
 
 def _curated_stream(evaluations: Feed, output_dir: str, *columns: str) -> DataFrame:
@@ -53,17 +51,6 @@ def _curated_stream(evaluations: Feed, output_dir: str, *columns: str) -> DataFr
     return curate(follow(entries))
 
 
-def _add_to_totals(table: KeyedTable, batch_id: int, increments: DataFrame) -> None:
-    """Add rows to a table whose columns are all sums, apart from its key and the greatest ``last_seen``."""
-
-    def summed(rows: DataFrame) -> DataFrame:
-        sums = [total(name).alias(name) for name in table.schema.names if name not in (*table.keys, "last_seen")]
-        return rows.groupBy(*table.keys).agg(*sums, F.max("last_seen").alias("last_seen"))
-
-    added = materialize(summed(increments))
-    table.write(batch_id, summed(stack([added, table.read(before=batch_id, keys_of=added)])))
-
-
 def _tally_stream(entries: DataFrame, output_dir: str) -> DataFrame:
     """Per batch and bid, the price tallies of its new entries, and whether one repeats a price of any batch."""
     tallies = AppendTable(entries.sparkSession, output_dir, "bid_tallies", _BID_TALLY)
@@ -103,8 +90,11 @@ def track_vendor_standings(evaluations: Feed, output_dir: str) -> DataFrame:
 
 
 def track_daily_quality(evaluations: Feed, output_dir: str, late_after: timedelta = LATE_AFTER) -> DataFrame:
-    """Keep ``daily_quality`` current: per day of scraping, all raw rows and the faulty and late ones."""
-    days = KeyedTable(evaluations.spark, output_dir, "daily_quality", _DAILY_QUALITY, "scrape_day")
+    """Keep ``daily_quality`` current: per day of scraping, all raw rows and the faulty and late ones.
+
+    The table has just a row per day, so every batch stores the whole of it and reads only the one before.
+    """
+    days = AppendTable(evaluations.spark, output_dir, "daily_quality", _DAILY_QUALITY)
     timed = evaluations.stream().where("scraped_at IS NOT NULL")
     checked = clean(timed, EVALUATIONS, ["seq", "scraped_at", *EVALUATIONS.key, "quoted_price"]).selectExpr(
         "seq",
@@ -114,11 +104,12 @@ def track_daily_quality(evaluations: Feed, output_dir: str, late_after: timedelt
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        newest_before = days.read(before=batch_id).agg(F.max("last_seen")).scalar()
+        earlier = days.read_batches(range(batch_id)[-1:])
         rows = ordered(batch, [], ["seq"]).with_preceding(newest=max_of("last_seen")).rows
-        is_late = F.greatest("newest", newest_before) - F.col("last_seen") > late_after
+        is_late = F.greatest("newest", earlier.agg(F.max("last_seen")).scalar()) - F.col("last_seen") > late_after
         counts = {"scrape_day": F.to_date("last_seen"), "row_count": F.lit(1), "late_rows": is_late.cast("int")}
-        _add_to_totals(days, batch_id, rows.withColumns(counts))
+        totals = named(**{name: total(name) for name in _DAILY_COUNTS.names}, last_seen=F.max("last_seen"))
+        days.write(batch_id, stack([rows.withColumns(counts), earlier]).groupBy("scrape_day").agg(*totals))
 
     drain(checked, output_dir, process)
-    return days.read().drop("last_seen")
+    return days.read_batches(days.batch_ids()[-1:]).drop("last_seen")

@@ -69,6 +69,13 @@ def test_a_half_written_batch_is_invisible_and_its_replay_replaces_it(spark, tmp
     assert contents(table.read(before=1)) == [("a", 1)]
 
 
+def test_the_latest_rows_are_found_behind_empty_batches(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "log", PAIR)
+    for batch_id, rows in enumerate([{"a": 1}, {"b": 2}, {}, {}, {}]):
+        table.write(batch_id, pairs(spark, **rows))
+    assert [contents(table.read_latest(before)) for before in (0, 1, 5)] == [[], [("a", 1)], [("b", 2)]]
+
+
 def test_a_job_that_lost_its_checkpoint_cannot_overwrite_history(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "log", PAIR)
     table.write(1, pairs(spark, a=1))
@@ -84,7 +91,6 @@ def test_a_keyed_table_follows_changes_and_removals_across_snapshots(spark, tmp_
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert contents(table.read()) == sorted(expected.items())
     assert all("batch=2" in file or "batch=3" in file for file in table.read().inputFiles())
-    assert contents(table.read(before=2, keys_of=pairs(spark, c=9))) == [("c", 1)]
 
 
 @pytest.mark.parametrize("file_format", FORMATS)

@@ -139,6 +139,24 @@ def test_an_old_or_repeated_version_never_replaces_a_newer_one(spark, tmp_path):
     assert shown(latest, "seq", "quantity", "first_seen") == [(1, 2, older["scraped_at"])]
 
 
+def test_a_late_sighting_splits_a_version_even_across_a_replay(spark, tmp_path, monkeypatch):
+    inbox, out = Inbox(spark, tmp_path, "bid_listings"), str(tmp_path / "out")
+
+    def seen(seq, days, quantity):
+        return {"seq": seq, "bid_id": "B", "scraped_at": START + timedelta(days), "quantity": quantity}
+
+    bids.track_bid_history(inbox.deliver(seen(1, 0, "5"), seen(2, 200, "5.0")), out)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(AppendTable, "write", failing_write("bid_history", batch_id=1, completes=False))
+        bids.track_bid_history(inbox.deliver(seen(3, 100, None)), out)
+    history = bids.track_bid_history(inbox.feed, out)
+    assert shown(history, "version_no", "quantity", "valid_to", "sightings", "changed_fields") == [
+        (1, 5, START + timedelta(100), 1, []),
+        (2, None, START + timedelta(200), 1, ["quantity"]),
+        (3, 5, None, 1, ["quantity"]),
+    ]
+
+
 def test_a_late_result_rewrites_only_the_month_of_its_listing(spark, tmp_path):
     listings, results = Inbox(spark, tmp_path, "bid_listings"), Inbox(spark, tmp_path, "bid_results")
 
@@ -170,7 +188,7 @@ def tables_of_bids(numbers, days):
     return tables
 
 
-@pytest.mark.parametrize("name", sorted(set(plans_of("streams")) - {"stream_daily_quality"}))
+@pytest.mark.parametrize("name", plans_of("streams"))
 def test_a_small_batch_after_two_years_reads_none_of_the_early_files(spark, tmp_path, name):
     inbox, out, delivered = tmp_path / "in", tmp_path / "out", defaultdict(list)
 
