@@ -5,7 +5,8 @@ Pairs are never listed, since a group of copies may hold a third of the corpus.
 1. Equal texts become one node. The nodes that share an index key meet at the lowest of them, their pivot, and pivots
    pool their buckets at their own lowest pivot. Each such area holds whole buckets, and so every candidate pair.
 2. A task confirms the candidates in an area on their full shingle sets, and reports only links that join components.
-3. An area too large for a task is dealt into blocks, twice over, which is enough to connect any dense group in it.
+3. An area too large for a task is dealt into blocks, twice over, which is enough to connect any dense group in it. Its
+   most central node joins every block, for copies that are close to their original but not to each other.
 4. If such an area still has several components, the nodes that could belong to another one are compared block by block
    with all the rest. So no candidate pair goes unexamined, however the nodes were dealt.
 """
@@ -48,16 +49,19 @@ def _digest() -> Column:
 
 
 def _areas(nodes: DataFrame) -> DataFrame:
-    """``area`` and ``node``, such that any two nodes with a common index key have a common area."""
+    """``area`` and ``node``, such that any two nodes with a common index key have a common area.
+
+    A node's ``centrality`` in an area is the summed size of its buckets there.
+    """
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = minhash.index_keys(nodes.select("node", "signature").repartition(partitions, "node"))
     buckets = keys.groupBy("index_key").agg(*named(pivot=F.min("node"), size=F.count("*"))).where("size > 1")
     # Like the hash that ``lookup`` adds, the flipped key lets Spark split a crowded bucket, but it widens no row.
     flipped = F.bitwise_not("index_key").alias("bucket")
-    met = keys.select(flipped, "node").join(buckets.select(flipped, "pivot"), "bucket")
-    meetings = stage(met.select("node", "pivot").distinct(), "pivots")
+    met = keys.select(flipped, "node").join(buckets.select(flipped, "pivot", "size"), "bucket")
+    meetings = stage(met.groupBy("node", "pivot").agg(F.sum("size").alias("size")), "pivots")
     homes = meetings.groupBy("node").agg(F.min("pivot").alias("area")).withColumnRenamed("node", "pivot")
-    return lookup(meetings, homes, "pivot").select("area", "node").distinct()
+    return lookup(meetings, homes, "pivot").groupBy("area", "node").agg(F.sum("size").alias("centrality"))
 
 
 def _spanning_links(members: DataFrame, blocks: Column, rules: LinkRules) -> DataFrame:
@@ -65,7 +69,7 @@ def _spanning_links(members: DataFrame, blocks: Column, rules: LinkRules) -> Dat
 
     def link_block(block: pa.Table) -> pa.Table:
         # A retried task must report the same links, since parts of two different forests need not span anything.
-        block = block.sort_by("node")
+        block = block.sort_by([("centrality", "descending"), ("node", "ascending")])
         sets = minhash.shingle(block["text"].combine_chunks(), rules.shingle_words).sets
         set_table, sizes, shareable = sets.to_arrow(), sets.lengths, sets.totals(is_repeated(sets.values))
         signatures = block["signature"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
@@ -85,8 +89,8 @@ def _spanning_links(members: DataFrame, blocks: Column, rules: LinkRules) -> Dat
             components[np.isin(components, joined)] = components[own]
         return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
 
-    dealt = members.select("area", F.explode(blocks).alias("block"), "node", "component", "signature", "text")
-    return dealt.groupBy("area", "block").applyInArrow(link_block, "a long, b long")
+    dealt = members.select("area", "node", "centrality", "component", "signature", "text", F.explode(blocks))
+    return dealt.groupBy("area", "col").applyInArrow(link_block, "a long, b long")
 
 
 def _undecided(members: DataFrame, rules: LinkRules) -> DataFrame:
@@ -127,13 +131,13 @@ def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
 def _linked_nodes(docs: DataFrame, nodes: DataFrame, rules: LinkRules) -> DataFrame:
     """The nodes, which start as a ``component`` each, with the components that their links make."""
     texts = docs.select(_digest(), readable_text().alias("text")).dropDuplicates(["digest"])
-    members = with_group_totals(
-        lookup(_areas(nodes), nodes, "node"), ["area"], blocks=F.ceil(F.sum("weight") / rules.block_bytes)
-    )
+    block_count, hub = F.ceil(F.sum("weight") / rules.block_bytes), F.max(F.struct("centrality", "node"))["node"]
+    members = with_group_totals(lookup(_areas(nodes), nodes, "node"), ["area"], blocks=block_count, hub=hub)
     members = stage(members.join(texts, "digest").drop("digest"), "areas")
 
     deals = F.expr("sequence(0, if(blocks > 1, 1, 0))")
-    blocks = F.transform(deals, lambda deal: F.struct(deal, F.pmod(F.xxhash64("node", deal), "blocks")))
+    drawn = F.transform(deals, lambda deal: deal * F.col("blocks") + F.pmod(F.xxhash64("node", deal), "blocks"))
+    blocks = F.when(F.col("node") == F.col("hub"), F.expr("sequence(0, blocks - 1)")).otherwise(drawn)
     merges = connected_components(_spanning_links(members, blocks, rules))
     nodes, crowded = _merged(nodes, merges), members.where("blocks > 1")
     if crowded.isEmpty():

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tendermill.llm import minhash, queries, sql
+from tendermill.llm import minhash, near_duplicates, queries, sql
 from tendermill.llm.near_duplicates import LinkRules, drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, in_order, odd_documents, prose, sql_result, text_of, tuples, words_of
@@ -77,6 +77,14 @@ def test_huge_groups_of_copies_and_of_texts_that_are_merely_alike_are_not_paired
     assert tuples(sizes, "*") == [(1, 8000), (8000, 2)]
 
 
+def test_copies_that_only_resemble_their_original_are_linked_without_comparing_all_blocks(spark, monkeypatch):
+    no_links = spark.range(0).selectExpr("id AS a", "id AS b")
+    monkeypatch.setattr(near_duplicates, "_remaining_links", lambda *_: no_links)
+    text = f"'{text_of('original', 40)}' || if(id = 1234, '', repeat(' a' || id || ' b' || id, 3)) AS text"
+    groups = near_duplicate_groups(spark.range(3000).selectExpr("id AS doc_id", text), LinkRules(block_bytes=200_000))
+    assert tuples(groups.groupBy("component_id").count(), "*") == [(0, 3000)]
+
+
 def test_odd_rows(spark):
     more = [(9, text_of("very long", 119_000)), (10, text_of("no id", 59)), (8, text_of("tied id", 59)), (11, "")]
     docs = odd_documents(spark, more)
