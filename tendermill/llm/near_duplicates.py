@@ -96,7 +96,7 @@ def _spanning_links(members: DataFrame, blocks: Column, rules: LinkRules) -> Dat
 def _undecided(members: DataFrame, rules: LinkRules) -> DataFrame:
     """The members whose component has enough shingles in common with all others of the area together for a link."""
     hashes = F.explode_outer(minhash.shingle_hashes(rules.shingle_words)).alias("shingle")
-    held = members.select("area", "component", hashes).distinct()
+    held = stage(members.select("area", "component", hashes).distinct(), "held-shingles")
     holders = held.groupBy("area", "shingle").agg(*named(component=F.min("component"), holders=F.count("*")))
     signed = stack([held.withColumn("sign", F.lit(1)), holders.where("holders = 1").withColumn("sign", F.lit(-1))])
     counts = signed.groupBy("area", "component").agg(F.sum("sign").alias("common"))
