@@ -2,13 +2,16 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tendermill.plans import all_plans
 from tendermill.session import build_session
 from tests.awkward import awkward_tables
+from tests.comparing import rows_of
 from tests.made_up import write_tables
 
 
@@ -63,3 +66,40 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _takes_outcomes(item: pytest.Item) -> bool:
+    return "outcomes" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Look at the outcomes of the plans last, when they have had time to run."""
+    items.sort(key=_takes_outcomes)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_plans_early(request) -> None:
+    if any(map(_takes_outcomes, request.session.items)):
+        request.getfixturevalue("outcomes")
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, spark) -> Iterator[dict]:
+    """The future schema and rows of the selected plans, by name and folder.
+
+    One small plan leaves most cores idle, so several run beside the other tests, in a session with its own settings.
+    """
+    session, plans = spark.newSession(), all_plans()
+
+    def run(name: str, data_dir: str) -> tuple:
+        result = plans[name](session, data_dir)
+        return result.schema, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if _takes_outcomes(item)]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in dict.fromkeys((case["name"], case["folder"]) for case in cases)
+        if folder != "stored_dir" or "TEST_DATA_DIR" in os.environ
+    }
+    pool.shutdown(cancel_futures=True)

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tendermill.schemas import TABLES
 from tendermill.sources.batches import AppendTable
+from tendermill.workspace import shared_folder
 
 START = datetime(2024, 3, 9, 20)
 
@@ -34,11 +35,14 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 
 def failing_write(name: str, batch_id: int, completes: bool) -> Callable:
-    """A stand-in for ``AppendTable.write`` that stops the job at one batch of one table, before or after writing."""
+    """A stand-in for ``AppendTable.write`` that stops the job at one batch of one table, before or after writing.
+
+    Tables in the shared folder belong to plans that run beside the test, and are spared.
+    """
     write = AppendTable.write
 
     def stopping_write(table: AppendTable, current_id: int, rows: DataFrame) -> DataFrame:
-        if current_id != batch_id or Path(table.path).stem != name:
+        if (Path(table.path).stem, current_id) != (name, batch_id) or table.path.startswith(shared_folder(table.spark)):
             return write(table, current_id, rows)
         if completes:
             write(table, current_id, rows)

@@ -1,38 +1,17 @@
 """Every plan with a fixed result agrees with an independent statement of it, on three kinds of input."""
 
-import os
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tendermill.plans import all_plans, plans_of
 from tendermill.plans.sql import all_statements
 from tests.brute_force import BRUTE_FORCE
-from tests.comparing import assert_promised_shape, assert_same_rows, rows_of, sql_rows
+from tests.comparing import assert_promised_shape, assert_same_rows, sql_rows
 
 PLANS = all_plans()
 STATEMENTS = all_statements()
 FOLDERS = ("awkward_dir", "stored_dir", "empty_dir")
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The schema and rows of the selected cases. One small plan leaves most cores idle, so several run at once."""
-
-    def run(name, data_dir):
-        result = PLANS[name](spark, data_dir)
-        return result.schema, rows_of(result)
-
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in cases
-        if case["folder"] != "stored_dir" or "TEST_DATA_DIR" in os.environ
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_agrees_with_sql(request, outcomes, name, folder):
