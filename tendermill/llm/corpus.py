@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tendermill.operators.joins import broadcast_if_few
 
 # Text that a task turns into arrays at once. The arrays take some tens of times as much memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def readable_text(column: str = "text") -> Column:
@@ -54,5 +54,7 @@ def map_texts(
             columns = batch if others else (batch,)
             for part in slices(columns[0]):
                 yield function(*(column[part] for column in columns))
+            # A worker outlives its task, and would otherwise keep the most memory that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(map_slices, result_type)(readable_text(text), *others)
