@@ -4,7 +4,8 @@ A feature's value is the square root of its share of the text's terms, so long a
 never negative: harmless words can dilute an insult, but none can make up for it.
 """
 
-from itertools import accumulate, batched
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -74,18 +75,33 @@ def _training_sample(docs: DataFrame, labelled: DataFrame, sizes: dict[int, int]
     return stage(one_each.select("turn", "grade", found).select("turn", "grade", "found.*"), "toxicity-sample")
 
 
-def _fetch(sample: DataFrame, max_entries: int) -> tuple[list[int], list[SparseRows]]:
-    """The grades and features of the rows that were drawn first, in blocks so that no copy of the whole is made."""
-    drawn = sorted(sample.select("turn", "grade", F.size("features").alias("size")).collect())
-    fitting = sum(entries <= max_entries for entries in accumulate(row.size for row in drawn))
-    grades, blocks = [], []
-    for part in batched(drawn[: max(fitting, 1)], _BLOCK_ROWS):
-        block = sample.where(F.col("turn").between(part[0].turn, part[-1].turn)).toArrow().sort_by("turn")
-        features, values = (Lists.of_arrow(block[name].combine_chunks()) for name in ("features", "values"))
-        rows = (len(grades) + features.owners()).astype(np.min_scalar_type(len(drawn)))
-        blocks.append(SparseRows(rows, features.values.copy(), values.values.copy()))
-        grades += block["grade"].to_pylist()
-    return grades, blocks
+def _first_drawn(sample: DataFrame, max_entries: int) -> DataFrame:
+    """The rows that were drawn first, as many as have ``max_entries`` feature values but at least one."""
+    drawn = sorted(sample.select("turn", F.size("features")).collect())
+    fitting = sum(entries <= max_entries for entries in accumulate(size for _, size in drawn))
+    return sample.where(F.col("turn") <= drawn[max(fitting, 1) - 1].turn)
+
+
+def _fit(sample: DataFrame, sizes: dict[int, int], penalty: float) -> ToxicityModel:
+    """Fit a bounded sample in one task, and bring back just the model."""
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn_grades, blocks = [], []
+        for block in (batch[at : at + _BLOCK_ROWS] for batch in batches for at in range(0, len(batch), _BLOCK_ROWS)):
+            features, values = Lists.of_arrow(block["features"]), Lists.of_arrow(block["values"])
+            rows = (len(drawn_grades) + features.owners()).astype(np.int32)
+            blocks.append(SparseRows(rows, features.values, values.values))
+            drawn_grades += block["grade"].to_pylist()
+        grades, ranks, sampled = np.unique(drawn_grades, return_inverse=True, return_counts=True)
+        stands_for = (np.array([sizes[grade] for grade in grades]) / sampled)[ranks]
+        shares = stands_for / stands_for.sum()
+        weights, thresholds = fit_ordinal(blocks, 1 << FEATURE_BITS, ranks, shares, penalty / len(ranks))
+        model = ToxicityModel(np.flatnonzero(weights), weights[weights > 0], grades, thresholds)
+        yield pa.record_batch({name: [part] for name, part in model._asdict().items()})
+
+    fields = "features array<long>, weights array<double>, grades array<long>, thresholds array<double>"
+    [fitted] = sample.coalesce(1).sortWithinPartitions("turn").mapInArrow(fit_all, fields).collect()
+    return ToxicityModel(*map(np.array, fitted, (int, float, int, float)))
 
 
 def train_toxicity_model(
@@ -94,7 +110,7 @@ def train_toxicity_model(
     """Fit a model on the documents that ``labels`` (``doc_id``, ``grade``) covers; a higher grade is more severe.
 
     Spark draws and featurizes a sample of at most ``max_rows`` documents with at most ``max_entries`` feature values
-    (10 bytes each), which alone is collected. Rare grades are oversampled and weighted back to their true share.
+    (12 bytes each), which one task then fits. Rare grades are oversampled and weighted back to their true share.
     ``penalty`` is the cost of a unit of weight, measured against the loss of one sampled document.
 
     Labels with a null id or grade, or without a document, are ignored. Of several labels for an id the highest counts,
@@ -108,12 +124,7 @@ def train_toxicity_model(
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, int), np.zeros(0), np.array(list(sizes) or [0]), np.zeros(0))
 
-    drawn_grades, blocks = _fetch(_training_sample(docs, labelled, sizes, max_rows), max_entries)
-    grades, ranks, sampled = np.unique(drawn_grades, return_inverse=True, return_counts=True)
-    stands_for = (np.array([sizes[grade] for grade in grades]) / sampled)[ranks]
-    shares = stands_for / stands_for.sum()
-    weights, thresholds = fit_ordinal(blocks, 1 << FEATURE_BITS, ranks, shares, penalty / len(ranks))
-    return ToxicityModel(np.flatnonzero(weights), weights[weights > 0], grades, thresholds)
+    return _fit(_first_drawn(_training_sample(docs, labelled, sizes, max_rows), max_entries), sizes, penalty)
 
 
 def _prediction(model: ToxicityModel) -> Column:
