@@ -23,6 +23,8 @@ from tendermill.llm.words import (
     is_first,
     is_repeated,
     number_rows,
+    rolling_hashes,
+    scramble,
     split_words,
     text_bytes,
 )
@@ -38,17 +40,23 @@ MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
 _REPEAT_WORDS = 3
 _ENTROPY_TOKENS = 128
 
+_SHINGLE_WORDS = 3
+_SIGNATURE_CHUNKS = 32
+_CHUNK_SYMBOLS = 4
+
 
 class QualityRules(NamedTuple):
     """When a text fails the base rules, and how wide a fitted band is.
 
-    A band reaches ``spread`` interquartile ranges from the median, and at least the measure's ``least_reach``.
+    A band reaches ``spread`` median absolute deviations from the median, and at least the measure's ``least_reach``.
+    Texts are near copies if the estimated Jaccard similarity of their word triples is ``copy_similarity`` or more.
     """
 
     min_words: int = 50
     max_repeat_pct: int = 50
     spread: float = 3.0
     least_reach: Mapping[str, float] = {"chars_per_token": 0.35, "byte_fallback_share": 0.05, "token_entropy": 0.08}
+    copy_similarity: float = 0.5
 
 
 def _base_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
@@ -85,6 +93,19 @@ def _token_entropy(ids: Lists) -> np.ndarray:
     return 1 - lost_bits / np.maximum(most_bits, 1)
 
 
+def _signatures(words: Words) -> pa.ListArray:
+    """Per text, one-byte MinHash symbols of all its word triples, with a chunk of them in each number."""
+    hashes = rolling_hashes(words.hashes(), _SHINGLE_WORDS)[words.codes.window_starts(_SHINGLE_WORDS)]
+    shingles = Lists.of_lengths(hashes.astype(np.uint32), np.maximum(words.codes.lengths - _SHINGLE_WORDS + 1, 0))
+    has_any = shingles.lengths > 0
+    minima = np.zeros((len(has_any), _SIGNATURE_CHUNKS * _CHUNK_SYMBOLS), np.uint64)
+    multipliers = scramble(np.arange(1, minima.shape[1] + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    for place, multiplier in enumerate(multipliers):
+        minima[has_any, place] = np.minimum.reduceat(shingles.values * multiplier, shingles.bounds[:-1][has_any])
+    chunks = scramble(minima).astype(np.uint8).view("<i4")
+    return Lists.of_lengths(chunks.ravel(), np.full(len(has_any), _SIGNATURE_CHUNKS)).to_arrow()
+
+
 def _text_measures(vocabularies: Sequence[Vocabulary]) -> Column:
     def start_task() -> Callable[[pa.Array], pa.Array]:
         encoders = [(encoder, encoder.fragments()) for encoder in map(Vocabulary.encoder, vocabularies)]
@@ -97,12 +118,13 @@ def _text_measures(vocabularies: Sequence[Vocabulary]) -> Column:
                 tokens = np.maximum(ids.lengths, 1)
                 fragments = ids.totals(is_fragment[ids.values])
                 fertility.append([counts["word_chars"] / tokens, fragments / tokens, _token_entropy(ids)])
-            return pa.StructArray.from_arrays([*counts.values(), *np.mean(fertility, axis=0)], COUNTS + MEASURES)
+            columns = [*counts.values(), *np.mean(fertility, axis=0), _signatures(words)]
+            return pa.StructArray.from_arrays(columns, [*COUNTS, *MEASURES, "signature"])
 
         return measure
 
     fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in MEASURES]
-    return map_texts(start_task, ", ".join(fields))
+    return map_texts(start_task, ", ".join([*fields, "signature array<int>"]))
 
 
 def _main_script() -> Column:
@@ -118,7 +140,8 @@ def measure_quality(
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words in windows of
     three that occur twice or more. Fertility is the mean over the vocabularies, with each word encoded on its own.
-    ``language`` is the column ``lang``, or the text's main script where that is null or absent.
+    ``language`` is the column ``lang``, or the text's main script where that is null or absent. The further column
+    ``signature`` is what ``fit_bands`` tells near copies by.
 
     A null or empty text has counts and shares of 0 and fails the base rules. Texts of any length are measured in full.
     Null ids and repeated rows pass through. Other columns are ignored, and an empty table gives no rows.
@@ -131,22 +154,59 @@ def measure_quality(
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
 
 
+def _without_copies(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The distinct rows, less those that are a near copy of a row of their language with a lower hash.
+
+    Rows with an equal chunk in their signatures are compared with the lowest of them only, so pairs are never listed.
+    """
+    distinct = measured.select("language", *COUNTS, *MEASURES, "signature").distinct()
+    nodes = stage(distinct.withColumn("node", F.xxhash64(*distinct.columns)), "quality-texts")
+    chunks = nodes.select("node", "language", F.posexplode("signature"))
+    keys = chunks.select("node", F.xxhash64("language", "pos", "col").alias("bucket"))
+    buckets = keys.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    met = lookup(keys, stage(buckets.drop("size"), "quality-buckets"), "bucket").where("node != pivot")
+    pivots = nodes.selectExpr("node AS pivot", "signature AS pivot_signature")
+    compared = lookup(lookup(met.select("node", "pivot").distinct(), pivots, "pivot"), nodes, "node")
+
+    def equal_symbols(own: Column, other: Column) -> Column:
+        differences = (F.shiftright(own.bitwiseXOR(other), 8 * place) for place in range(_CHUNK_SYMBOLS))
+        return sum((difference.bitwiseAND(255) == 0).cast("int") for difference in differences)
+
+    equal = F.aggregate(F.zip_with("signature", "pivot_signature", equal_symbols), F.lit(0), lambda a, b: a + b)
+    copies = compared.where(equal >= rules.copy_similarity * _SIGNATURE_CHUNKS * _CHUNK_SYMBOLS)
+    return nodes.join(copies.select("node").distinct(), "node", "anti")
+
+
+def _with_median(histogram: DataFrame, of: Column, name: str) -> DataFrame:
+    """Put on each bin the median of an expression over the counted texts of its language and measure."""
+    whole = Window.partitionBy("language", "measure")
+    ranked = histogram.withColumn("rank", F.sum("count").over(whole.orderBy(of)) / F.sum("count").over(whole))
+    return ranked.withColumn(name, F.min(F.when(F.col("rank") >= 0.5, of)).over(whole)).drop("rank")
+
+
+def _with_band(histogram: DataFrame, rules: QualityRules) -> DataFrame:
+    """Put on each bin the ``low`` and ``high`` end of the band that its language and measure give."""
+    value, median = F.col("value"), F.col("median")
+    fitted = _with_median(_with_median(histogram, value, "median"), F.abs(value - median), "deviation")
+    least_reach = F.create_map(*(F.lit(part) for entry in rules.least_reach.items() for part in entry))
+    reach = F.greatest(rules.spread * F.col("deviation"), least_reach[F.col("measure")])
+    return fitted.withColumns({"low": median - reach, "high": median + reach})
+
+
 def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per ``language``, the accepted ``bands``: a map from each measure to its ``low`` and ``high`` end.
 
-    They rest on all texts that pass the base rules, with copies counted once so that a flood of them cannot set the
-    norm. Quartiles are read from histograms in steps of 0.001, whose size does not grow with the corpus.
+    They rest on all texts that pass the base rules, with copies and near copies counted once so that a flood of them
+    cannot set the norm; a group that is only just similar enough may count several times. Unrelated junk still draws
+    the median its way, so a band is fitted again on the texts inside it. Such junk becomes the norm as it nears half of
+    a language. Medians are read from histograms in steps of 0.001, whose size does not grow with the corpus.
     """
-    distinct = measured.where(~F.col("base_failed")).drop("doc_id").distinct()
-    values = distinct.unpivot("language", list(MEASURES), "measure", "value")
+    originals = _without_copies(measured.where(~F.col("base_failed")), rules)
+    values = originals.unpivot("language", list(MEASURES), "measure", "value")
     histogram = values.groupBy("language", "measure", F.round("value", 3).alias("value")).count()
-    whole = Window.partitionBy("language", "measure")
-    ranked = histogram.withColumn("rank", F.sum("count").over(whole.orderBy("value")) / F.sum("count").over(whole))
-    lower, median, upper = (F.min(F.when(F.col("rank") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))
-    least_reach = F.create_map(*(F.lit(part) for entry in rules.least_reach.items() for part in entry))
-    reach = F.greatest(rules.spread * (upper - lower), least_reach[F.col("measure")])
-    band = F.struct((median - reach).alias("low"), (median + reach).alias("high"))
-    bands = ranked.groupBy("language", "measure").agg(band.alias("band"))
+    inside = _with_band(histogram, rules).where("value BETWEEN low AND high").select(histogram.columns)
+    band = F.struct(F.min("low").alias("low"), F.min("high").alias("high"))
+    bands = _with_band(inside, rules).groupBy("language", "measure").agg(band.alias("band"))
     return bands.groupBy("language").agg(F.map_from_entries(F.collect_list(F.struct("measure", "band"))).alias("bands"))
 
 
@@ -166,4 +226,4 @@ def judge_quality(
 ) -> DataFrame:
     """Measure all documents, fit the bands on them and apply those; ``measure_quality`` tells what odd rows give."""
     measured = stage(measure_quality(docs, vocabularies, rules), "quality-measures")
-    return apply_bands(measured, stage(fit_bands(measured, rules), "quality-bands"))
+    return apply_bands(measured.drop("signature"), stage(fit_bands(measured, rules), "quality-bands"))

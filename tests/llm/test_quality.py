@@ -69,6 +69,44 @@ def test_bands_are_fitted_per_script_and_a_flood_of_junk_does_not_move_them(spar
     assert tuples(quality.judge_quality(mislabelled, [pieces]).where("NOT kept"), "doc_id") == [(30,)]
 
 
+def junk_words(seed, length):
+    # Made up: prose with a run of symbols after every word.
+    draw = random.Random(str(seed))
+    return [word + 3 * draw.choice("#*$%&") for word in text_of(seed, length).split()]
+
+
+def near_copies(words, count):
+    """Texts that each have two of the words changed."""
+    draw = random.Random(1)
+    for copy in range(count):
+        changes = dict(zip(draw.sample(range(len(words)), 2), text_of(f"copy {copy}", 2).split()))
+        yield " ".join(changes.get(place, word) for place, word in enumerate(words))
+
+
+@pytest.mark.parametrize("length, copies", [(150, 30), (50, 600)])
+def test_a_flood_of_near_copies_is_rejected_even_as_the_majority(spark, pieces, length, copies):
+    # Made up: prose with a rare character after every word.
+    garbled = [word + chr(0x13000 + place) for place, word in enumerate(text_of("garbled", length).split())]
+    texts = [*(text_of(n, 150) for n in range(60)), *near_copies(garbled, copies)]
+    judged = quality.judge_quality(documents(spark, enumerate(texts)), [pieces]).orderBy("doc_id").collect()
+    assert [(row.base_failed, row.kept) for row in judged] == [(False, True)] * 60 + [(False, False)] * copies
+
+
+def test_unrelated_junk_in_a_third_of_a_language_is_rejected(spark, pieces):
+    texts = [text_of(n, 150) for n in range(60)] + [" ".join(junk_words(n, 150)) for n in range(60, 90)]
+    judged = quality.judge_quality(documents(spark, enumerate(texts)), [pieces]).orderBy("doc_id").collect()
+    assert [(row.base_failed, row.kept) for row in judged] == [(False, True)] * 60 + [(False, False)] * 30
+
+
+def test_near_copies_count_once_per_language_and_a_shared_footer_makes_no_copy(spark, pieces):
+    texts = [f"{text_of(n, 100)} {text_of('footer', 60)}" for n in range(50)]
+    texts += near_copies(junk_words("junk", 150), 200)
+    docs = documents(spark, enumerate(texts)).withColumn("lang", F.explode(F.lit(["de", "en"])))
+    counted = quality._without_copies(quality.measure_quality(docs, [pieces]), quality.QualityRules())
+    expected = {(language, length): count for language in ("de", "en") for length, count in ((160, 50), (150, 1))}
+    assert Counter(tuples(counted, "language", "n_words")) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark, pieces):
     assert quality.judge_quality(documents(spark, []), [pieces]).collect() == []
 
