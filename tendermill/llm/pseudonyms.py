@@ -10,6 +10,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 MONTHS = "January February March April May June July August September October November December".split()
 
 _DIGITS = "0123456789"
+_PIECE_CHARACTERS = 512
 _OCTETS = {len(str(low)): [str(n) for n in range(low, high)] for low, high in ((0, 10), (10, 100), (100, 256))}
 _MONTH_NAME = "|".join([*MONTHS, *(month[:3] for month in MONTHS)])
 
@@ -85,11 +87,27 @@ def _is_hexadecimal(value: str) -> bool:
     return not value.strip("0123456789abcdefABCDEF")
 
 
-def _secret(cycle: KeyedCycle, found: re.Match) -> str | None:
+def _secret_piece(cycle: KeyedCycle, piece: str, start: int) -> str:
+    domain = f"secret from {start}" if start else "secret"
+    if _is_hexadecimal(piece):
+        return _substitute(cycle, domain, piece, lambda digit: _DIGITS if digit in _DIGITS else _peers(digit)[:6])
+    return _substitute(cycle, domain, piece, is_valid=lambda other: not _is_hexadecimal(other))
+
+
+def _secret(cycle: KeyedCycle, value: str) -> str:
+    """Permute a value in pieces, so that the work grows only with its length. They are even, so that none is tiny."""
+    count = math.ceil(len(value) / _PIECE_CHARACTERS)
+    bounds = [len(value) * piece // count for piece in range(count + 1)]
+    return "".join(_secret_piece(cycle, value[start:stop], start) for start, stop in pairwise(bounds))
+
+
+def _assigned_secret(cycle: KeyedCycle, found: re.Match) -> str | None:
     value = found["value"]
-    if _is_hexadecimal(value):
-        return _substitute(cycle, "secret", value, lambda digit: _DIGITS if digit in _DIGITS else _peers(digit)[:6])
-    return _substitute(cycle, "secret", value, is_valid=lambda other: not _is_hexadecimal(other))
+    return _secret(cycle, value) if len(value) >= 8 and any(map(str.isdigit, value)) else None
+
+
+def _prefixed_secret(cycle: KeyedCycle, found: re.Match) -> str | None:
+    return _secret(cycle, found["value"]) if len(found["value"]) >= 16 else None
 
 
 def _email(cycle: KeyedCycle, found: re.Match) -> str | None:
@@ -162,6 +180,11 @@ def _number(value: str, lead: str = "") -> re.Pattern:
     return re.compile(f"{before}{lead}(?P<value>{value}){after}", re.A)
 
 
+def _dotted(lead: str, character: str) -> re.Pattern:
+    """A pattern for a value of any length with inner dots. The name of a next secret is not taken for a part of it."""
+    return re.compile(rf"{lead}(?P<value>{character}++(?:=*+\.++(?!{character}*?{_ASSIGNED}){character}++)*+)", re.A)
+
+
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _ASSIGNED = r"""(?i:token|passw(?:or)?d|secret|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
 _IBAN = r"\b(?P<country>[A-Z]{2})(?P<value>\d\d(?: ?[A-Z\d]{4}){2,7} ?[A-Z\d]{1,4})\b"
@@ -170,8 +193,8 @@ _KEY_PREFIX = r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|[sr]k_live_)"
 
 # In order of precedence, where matches overlap.
 _FORMATS = (
-    _Format("secret", re.compile(rf"{_ASSIGNED}(?=[\w/+-]{{0,511}}\d)(?P<value>[\w/+-]{{8,512}})", re.A), _secret),
-    _Format("secret", re.compile(rf"{_KEY_PREFIX}(?P<value>[\w-]{{16,512}})", re.A), _secret),
+    _Format("secret", _dotted(_ASSIGNED, r"[\w/+-]"), _assigned_secret),
+    _Format("secret", _dotted(_KEY_PREFIX, r"[\w-]"), _prefixed_secret),
     _Format("email", re.compile(r"(?<!\w)(?P<value>\w[\w.%+-]{0,63}+)@(?P<host>(?:[\w-]{1,63}\.){1,9}\w{2,})"), _email),
     _Format("iban", re.compile(_IBAN, re.A), _iban),
     _Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
@@ -242,6 +265,10 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     codes, mail hosts, key prefixes, separators and letter case stay. Dates with slashes are read month first and those
     with dots or hyphens day first, unless that is impossible. Names and street addresses are not recognized.
 
+    A secret is a value of 8 or more characters, one a digit, that is assigned to a name such as ``token``, or one of 16
+    or more after a known key prefix. It is replaced to its end, however long, across inner dots and any ``=`` before
+    them. It ends at any other character but ASCII letters, digits, ``_``, ``-`` and, if assigned, ``/`` and ``+``.
+
     Rows are treated one by one and in full, so null ids and repeated rows pass through. A text without such values,
     also a null or empty one, is returned as it is, with counts of 0. A column named ``replaced`` is replaced, and an
     empty table stays empty.
