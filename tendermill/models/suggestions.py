@@ -3,6 +3,10 @@
 A vendor's *market* is the set of buyers for which it is among the most typical vendors: it enters their bids often and
 few others. All buyers together form one more market. A vendor's score for a buyer is the largest share of buyers that
 it serves in any of that buyer's markets. Every entry counts toward those shares, and buyers are never paired up.
+
+A buyer belongs to the markets of its ``MARKETS_PER_BUYER`` most typical vendors only, so a candidate found just in the
+markets of its other vendors gets the all-buyers score. That choice is part of the model: a vendor that merely passed by
+says little about a buyer, and counting its market makes suggestions come true less often.
 """
 
 from datetime import date
@@ -51,7 +55,10 @@ def _rankings(dealings: DataFrame, markets: DataFrame, buyer_count: int) -> Data
 def suggest_vendors(
     results: DataFrame, evaluations: DataFrame, size: int = SUGGESTIONS, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Per buyer, the best new vendors by the bids before ``cutoff``, and whether each ``entered_later`` after all."""
+    """Per buyer, the best new vendors by the bids before ``cutoff``, and whether each ``entered_later`` after all.
+
+    Scores come from the markets of the buyer's ``MARKETS_PER_BUYER`` most typical vendors, and from that of all buyers.
+    """
     bids = results.dropna(subset=[*OFFICE, "end_date"]).select("bid_id", F.struct(*OFFICE).alias("buyer"), "end_date")
     entered = lookup(evaluations.where("vendor_name IS NOT NULL"), bids, "bid_id").groupBy("buyer", "vendor_name")
     is_early = is_training(cutoff)
