@@ -1,6 +1,6 @@
 """What all document operators share: telling rows apart, dropping them, and handing texts to tasks in small slices."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -35,12 +35,29 @@ def filter_by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return keyed_records(docs).join(broadcast_if_few(listed.select("key")), "key", how).select("record.*")
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about ``SLICE_BYTES``; a longer text ends its run."""
-    sizes = pc.binary_length(texts).to_numpy()
-    runs = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of things whose sizes add up to about ``limit``; a larger one ends its run."""
+    runs = (np.cumsum(sizes) - sizes) // limit
     starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+
+
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts of about ``SLICE_BYTES``."""
+    return portions(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+
+
+def gathered(parts: Iterable[pa.Array | pa.RecordBatch], block_bytes: int) -> Iterator[list]:
+    """Successive parts in blocks, each closed as soon as it reaches ``block_bytes``."""
+    block, size = [], 0
+    for part in parts:
+        block.append(part)
+        size += part.nbytes
+        if size >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def map_texts(

@@ -32,6 +32,12 @@ class Lists(NamedTuple):
         """``count`` lists, from the ascending list numbers of the values."""
         return cls.of_lengths(values, np.bincount(owners, minlength=count))
 
+    @classmethod
+    def of_ranges(cls, starts: np.ndarray, lengths: np.ndarray) -> "Lists":
+        """Lists of consecutive numbers."""
+        bounds = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        return cls(np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths), bounds)
+
     @classmethod
     def of_arrow(cls, lists: pa.ListArray) -> "Lists":
         """The lists of an Arrow array, in which null stands for an empty one."""
@@ -112,6 +118,12 @@ def text_bytes(texts: pa.Array) -> Lists:
     return Lists(np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def as_binary(content: Lists) -> pa.Array:
+    """The reverse of ``text_bytes``."""
+    buffers = [None, pa.py_buffer(content.bounds.astype(np.int64)), pa.py_buffer(content.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(content.lengths), buffers).cast(pa.binary())
+
+
 def is_whitespace(codes: np.ndarray) -> np.ndarray:
     """Which bytes separate words."""
     return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
