@@ -19,12 +19,13 @@ from tendermill.llm.words import Lists, WordMemo, Words, split_words
 
 WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
+BYTE_BPE = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_BPE = "byte_bpe_multi_50k.tiktoken"
 
 MAX_FILE_BYTES = 64 << 20
 
 # How text is split before a rank file's merges apply; the files do not say it themselves.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _STRINGS_AT_ONCE = 128
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -40,6 +41,11 @@ def byte_symbols() -> list[str]:
     return [chr(byte if byte != 0x20 and chr(byte).isprintable() else next(stand_ins)) for byte in range(256)]
 
 
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file, whose lines hold a token in Base64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
 def _is_fragment(token: bytes) -> bool:
     return token.decode(errors="ignore").encode() != token
 
@@ -149,9 +155,9 @@ class _RankEncoder(Encoder):
 
     def __init__(self, content: bytes) -> None:
         super().__init__()
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        self._ranks = parse_ranks(content)
         self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
     def encode(self, strings: list[str]) -> list[list[int]]:
