@@ -1,14 +1,20 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of Parquet tables."""
 
+import hashlib
 import logging
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.llm import (
+    byte_pairs,
     decontamination,
+    lexical_search,
     near_duplicates,
     packing,
+    periodic_runs,
     pseudonyms,
     quality,
     quotations,
@@ -17,8 +23,8 @@ from tendermill.llm import (
     token_counts,
     toxicity,
 )
-from tendermill.llm.vocabularies import MULTILINGUAL_BPE, PIECE_BPE, WORD_BPE, read_vocabulary
-from tendermill.llm.words import WHITESPACE
+from tendermill.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BPE, PIECE_BPE, WORD_BPE, read_vocabulary
+from tendermill.llm.words import WHITESPACE, Lists
 from tendermill.operators.shaping import named
 from tendermill.sources.tables import spread, table_path
 from tendermill.workspace import new_folder
@@ -91,11 +97,16 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select("doc_id", *digest, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _words_digest() -> Column:
+    """The SHA-256 of a text's words with one space between them."""
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{WHITESPACE}]{{2,}}|[\\x09-\\x0D]", " "))
+    return F.sha2(spaced, 256)
+
+
 def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses with all passages that occur twice, and a digest of the words that stay."""
     cleaned = substrings.remove_repeated_passages(_documents(spark, data_dir), REPEAT_WORDS)
-    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{WHITESPACE}]{{2,}}|[\\x09-\\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +143,42 @@ def word_pair_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by the word pairs that texts have in common."""
     rules = near_duplicates.LinkRules(shingle_words=2)
     return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), rules)
+
+
+def loop_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the one that repeats most often, and digests of all and of the words left."""
+
+    def tighter(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.expr(r"transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\n'))")
+    digests = named(runs_sha256=F.sha2(F.array_join(lines, ""), 256), collapsed_sha256=_words_digest())
+    figures = named(n_runs=F.size("runs").cast("long"), best=F.aggregate("runs", F.get("runs", 0), tighter))
+    return periodic_runs.collapse_runs(docs).select("doc_id", "n_dropped", *figures, *digests).selectExpr(
+        "doc_id",
+        "n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        "runs_sha256",
+        "collapsed_sha256",
+        "n_dropped",
+    )
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of their ids and of the bytes that they decode to."""
+
+    @F.arrow_udf("string")
+    def ids_digest(lists: pa.Array) -> pa.Array:
+        ids, bounds = Lists.of_arrow(lists)
+        return pa.array(hashlib.sha256(ids[start:stop].astype("<u4")).hexdigest() for start, stop in pairwise(bounds))
+
+    vocabulary = read_vocabulary(BYTE_BPE, tokenizer_dir)
+    rows = byte_pairs.decode(byte_pairs.encode(_documents(spark, data_dir), vocabulary), vocabulary)
+    digests = named(ids_sha256=ids_digest("ids"), decoded_sha256=F.sha2("decoded", 256))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that BM25 ranks highest for each benchmark item."""
+    return lexical_search.search_documents(_documents(spark, data_dir), read_input(spark, data_dir, "benchmark"))

@@ -1,6 +1,8 @@
 """DuckDB statements of the corpus queries that SQL can express, in the plain form that only suits small tables."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_TERM = r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 REPEATED_PASSAGE_REMOVALS = f"""
 WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
@@ -19,9 +21,7 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
 
 WORD_PAIR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE lowered AS (
-    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
-),
+WITH RECURSIVE lowered AS (SELECT doc_id, {_LOWERED} AS text FROM documents),
 split AS (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS words FROM lowered),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
@@ -40,3 +40,24 @@ reach AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b F
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+BENCHMARK_SEARCH_RESULTS = f"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
+),
+terms AS (SELECT doc_id, item_id, unnest(regexp_extract_all({_LOWERED}, {_TERM})) AS term FROM texts),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS all_terms FROM counts),
+lengths AS (SELECT doc_id, 50 + 50 * sum(tf) * min(documents) // min(all_terms) AS m FROM counts, corpus GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * min(documents) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY ALL
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

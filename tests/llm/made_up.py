@@ -76,8 +76,9 @@ def stored_rows(data_dir: str, table: str = "documents") -> list[dict]:
 
 
 def sql_result(statement: str, data_dir: str) -> list[dict]:
-    """What DuckDB gives for a statement over the stored documents."""
+    """What DuckDB gives for a statement over the stored documents and benchmark."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{Path(data_dir, 'documents.parquet')}'")
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{Path(data_dir, table)}.parquet'")
         cursor = connection.execute(statement)
         return [dict(zip((column[0] for column in cursor.description), row)) for row in cursor.fetchall()]
