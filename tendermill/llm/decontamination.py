@@ -2,7 +2,7 @@
 
 The longest stretches of terms that a document shares with an item are marked as tiles, in whatever order they stand,
 and the item has leaked if they cover enough of it. Tiling is only run on pairs that a join finds to share a seed, that
-is a run of as many terms as the shortest tile has.
+is a run of as many terms as the shortest tile has, or the whole of a shorter item.
 """
 
 import heapq
@@ -75,20 +75,34 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tup
         width = max(width // 2, min_match)
 
 
-def _terms_and_seeds(texts: pa.Array, width: int) -> tuple[Lists, np.ndarray, np.ndarray]:
-    """The term hashes of texts, the indexes at which seeds start, and the hashes of those seeds."""
+def _hashed_terms(texts: pa.Array) -> Lists:
     terms = split_terms(texts)
-    hashes, starts = terms.hashes(), terms.codes.window_starts(width)
-    seeds = rolling_hashes(hashes, width)[starts]
-    return Lists(hashes.view(np.int64), terms.codes.bounds), starts, seeds.view(np.int64)
+    return Lists(terms.hashes().view(np.int64), terms.codes.bounds)
+
+
+def _seeds(terms: Lists, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes at which seeds of one width start, and their hashes."""
+    starts = terms.window_starts(width)
+    return starts, rolling_hashes(terms.values.view(np.uint64), width)[starts].view(np.int64)
+
+
+def _seed_lists(terms: Lists, found: list[tuple[np.ndarray, np.ndarray]]) -> Lists:
+    """Seeds of any widths as one list per text, in the order of their starts."""
+    starts, seeds = np.concatenate([np.empty((2, 0), np.int64), *map(np.stack, found)], axis=1)
+    order = np.argsort(starts, kind="stable")
+    return Lists(seeds[order], np.searchsorted(starts[order], terms.bounds))
 
 
 def _items(benchmark: DataFrame, rules: TilingRules) -> DataFrame:
     """Each distinct sequence of terms as a numbered ``item``, with its seeds and the terms ``needed`` for a leak."""
 
     def read(texts: pa.Array) -> pa.Array:
-        terms, starts, seeds = _terms_and_seeds(texts, rules.min_match)
-        columns = [terms, Lists(seeds, np.searchsorted(starts, terms.bounds))]
+        terms, found = _hashed_terms(texts), []
+        widths = np.repeat(np.minimum(terms.lengths, rules.min_match), terms.lengths)
+        for width in np.unique(widths):
+            starts, seeds = _seeds(terms, width)
+            found.append((starts[widths[starts] == width], seeds[widths[starts] == width]))
+        columns = [terms, _seed_lists(terms, found)]
         return pa.StructArray.from_arrays([column.to_arrow() for column in columns], ["item_terms", "item_seeds"])
 
     found = map_texts(lambda: read, "item_terms array<long>, item_seeds array<long>").alias("found")
@@ -107,17 +121,21 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return words
 
 
-def _excerpt(seed_filter: np.ndarray, width: int) -> Column:
+def _excerpt(seed_filter: np.ndarray, widths: list[int]) -> Column:
     """All of a text that a tile could lie in: the seeds that pass the filter, and their terms with their places."""
 
     def read(texts: pa.Array) -> pa.Array:
-        terms, starts, seeds = _terms_and_seeds(texts, width)
-        words = seed_filter[seeds % len(seed_filter)]
-        passes = np.bitwise_and.reduce([words >> (seeds >> shift & 63) for shift in _FILTER_SHIFTS]) & 1 == 1
-        in_seed = covered(starts[passes], width, len(terms.values))
+        terms, found = _hashed_terms(texts), []
+        in_seed = np.zeros(len(terms.values), bool)
+        for width in widths:
+            starts, seeds = _seeds(terms, width)
+            words = seed_filter[seeds % len(seed_filter)]
+            passes = np.bitwise_and.reduce([words >> (seeds >> shift & 63) for shift in _FILTER_SHIFTS]) & 1 == 1
+            in_seed |= covered(starts[passes], width, len(terms.values))
+            found.append((starts[passes], seeds[passes]))
         shown = in_seed | np.roll(in_seed, 1)
         columns = [
-            Lists(seeds[passes], np.searchsorted(starts[passes], terms.bounds)),
+            _seed_lists(terms, found),
             Lists(np.where(in_seed, terms.values, _GAP), terms.bounds).where(shown),
             Lists(terms.places(), terms.bounds).where(shown),
         ]
@@ -147,7 +165,7 @@ def _telling_seeds(items: DataFrame, document_seeds: DataFrame, width: int) -> D
 def _tile_pairs(items: pa.Array, excerpts: pa.Array, places: pa.Array, min_match: int) -> pa.Array:
     tiled = []
     for item, excerpt, place in zip(items, excerpts, places):
-        tiles = greedy_tiles(item.values.to_numpy(), excerpt.values.to_numpy(), min_match)
+        tiles = greedy_tiles(item.values.to_numpy(), excerpt.values.to_numpy(), min(min_match, len(item)))
         tiled.append([(i, place[j].as_py(), length) for i, j, length in tiles])
     return pa.array(tiled, pa.list_(pa.struct(dict.fromkeys(("item_start", "text_start", "length"), pa.int64()))))
 
@@ -157,7 +175,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: TilingRules) -> tuple[D
     if rules.min_match < 1 or not 0 < rules.min_coverage <= 1:
         raise ValueError("a tile has at least one term, and coverage is a share above 0")
     items = _items(benchmark, rules)
-    excerpt = _excerpt(_seed_filter(items), rules.min_match).alias("excerpt")
+    [widths] = items.agg(F.collect_set(F.nullifzero(F.least(F.size("item_terms"), F.lit(rules.min_match))))).first()
+    excerpt = _excerpt(_seed_filter(items), sorted(widths)).alias("excerpt")
     rows = stage(docs.select(document_key(), "doc_id", excerpt), "excerpts")
     excerpts = rows.where(F.size("excerpt.seeds") > 0).select("key", "doc_id", "excerpt.*").distinct()
 
@@ -186,10 +205,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: TilingRules = Tilin
     ``coverage`` is the tiled share of the item's terms, and ``tiles`` gives their places as term numbers from 0.
     Case and punctuation are ignored. Only the excerpts that could hold a tile are shuffled, never the texts.
 
-    A null or empty text, or one of fewer than ``min_match`` terms, matches nothing, be it a document or an item. Texts
-    of any length are searched in full. Null ids pass through, a repeated document row is listed once, and items with
-    the same terms are listed once under their lowest id. Other columns are ignored, and if either table is empty there
-    are no leaks.
+    An item of fewer than ``min_match`` terms leaks into every document that holds it whole, so leave out items that
+    are just a common word. A text without terms, also a null one, matches nothing, and texts of any length are searched
+    in full. Null ids pass through, a repeated document row is listed once, and items with the same terms are listed
+    once under their lowest id. Other columns are ignored, and if either table is empty there are no leaks.
     """
     return _leaks(docs, benchmark, rules)[1].drop("key")
 

@@ -50,7 +50,7 @@ def test_all_leaks_are_found_that_tiling_every_pair_finds(spark, monkeypatch, fi
     expected = []
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            tiles = plain_tiles(item, text, 3)
+            tiles = plain_tiles(item, text, min(3, len(item)))
             if 10 * sum(length for _, _, length in tiles) >= 7 * len(item) and items.index(item) == item_id:
                 expected.append((doc_id, item_id, tiles))
     docs, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
@@ -75,6 +75,12 @@ def test_reordered_and_restyled_passages_leak_and_just_under_half_does_not(spark
     assert tuples(judged, "doc_id", "contaminated", "item_id", "coverage", "n_tiles") == leaked + clean
 
 
+def test_an_item_shorter_than_a_tile_leaks_only_as_a_whole(spark):
+    texts = ["Who painted Mona Lisa?", "Quiz: WHO painted 'Mona Lisa', and when?", "Who painted the Mona Lisa?", "Lisa"]
+    items = benchmark(spark, [(1, texts[0]), (2, text_of("longer", 30))])
+    assert tuples(find_leaks(documents(spark, enumerate(texts)), items), "doc_id", "coverage") == [(0, 1), (1, 1)]
+
+
 def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
     phrase = "'which of the following is true '"
     docs = spark.range(50_000).selectExpr("id AS doc_id", f"{phrase} || if(id = 3, repeat('q3 ', 8), id || '') AS text")
@@ -89,10 +95,11 @@ def test_odd_rows_and_odd_items(spark):
     docs = odd_documents(spark)
     judged = tuples(contamination(docs, items), "doc_id", "item_id", "n_items")
     assert len(judged) == len(ODD_ROWS)
-    assert [row for row in judged if row[2]] == [(6, 3, 1), (7, None, 1), (7, None, 1), (8, 6, 1), (None, 5, 1)]
+    leaked = [(4, 2, 1), (6, 3, 1), (7, None, 1), (7, None, 1), (8, 6, 1), (None, 5, 1)]
+    assert [row for row in judged if row[2]] == leaked
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == in_order([*ODD_ROWS[:5], (None, None), ODD_ROWS[-1]])
+    assert tuples(kept, "doc_id", "text") == in_order([*ODD_ROWS[:3], ODD_ROWS[4], (None, None), ODD_ROWS[-1]])
 
 
 def test_empty_tables(spark):
