@@ -4,6 +4,7 @@ A value that passes its format's validation is replaced by another that passes i
 values get equal pseudonyms in every document and every run with that key, and no table of values is ever built.
 """
 
+import ipaddress
 import math
 import re
 import unicodedata
@@ -27,7 +28,33 @@ KINDS = ("secret", "email", "iban", "card", "ssn", "ip", "date", "phone")
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 MONTHS = "January February March April May June July August September October November December".split()
 
+# The length of an international bank account number, and the countries whose numbers have it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The international calling codes of one and of two digits. All others have three.
+CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d"
+
 _DIGITS = "0123456789"
+_IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+_KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|[sr]k_live_)"
 _PIECE_CHARACTERS = 512
 _OCTETS = {len(str(low)): [str(n) for n in range(low, high)] for low, high in ((0, 10), (10, 100), (100, 256))}
 _MONTH_NAME = "|".join([*MONTHS, *(month[:3] for month in MONTHS)])
@@ -74,7 +101,7 @@ def passes_luhn(number: str) -> bool:
 
 def passes_mod_97(iban: str) -> bool:
     """Whether an international bank account number has the right check digits."""
-    compact = iban.replace(" ", "")
+    compact = "".join(filter(str.isalnum, iban))
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
 
 
@@ -87,11 +114,23 @@ def _is_hexadecimal(value: str) -> bool:
     return not value.strip("0123456789abcdefABCDEF")
 
 
+def _hexadecimal_peers(character: str) -> str:
+    return _DIGITS if character in _DIGITS else _peers(character)[:6]
+
+
+def _key_prefix(value: str) -> str:
+    return re.match(f"{_KEY_PREFIX}?", value)[0]
+
+
 def _secret_piece(cycle: KeyedCycle, piece: str, start: int) -> str:
     domain = f"secret from {start}" if start else "secret"
     if _is_hexadecimal(piece):
-        return _substitute(cycle, domain, piece, lambda digit: _DIGITS if digit in _DIGITS else _peers(digit)[:6])
-    return _substitute(cycle, domain, piece, is_valid=lambda other: not _is_hexadecimal(other))
+        return _substitute(cycle, domain, piece, _hexadecimal_peers)
+
+    def reads_alike(other: str) -> bool:
+        return not _is_hexadecimal(other) and _key_prefix(other) == _key_prefix(piece)
+
+    return _substitute(cycle, domain, piece, is_valid=reads_alike)
 
 
 def _secret(cycle: KeyedCycle, value: str) -> str:
@@ -102,8 +141,13 @@ def _secret(cycle: KeyedCycle, value: str) -> str:
 
 
 def _assigned_secret(cycle: KeyedCycle, found: re.Match) -> str | None:
-    value = found["value"]
-    return _secret(cycle, value) if len(value) >= 8 and any(map(str.isdigit, value)) else None
+    """A key prefix and the marks at the end are left out, so that a value gets one pseudonym wherever it stands."""
+    value, prefix = found["value"], _key_prefix(found["value"])
+    end = next((place for place in range(len(value), len(prefix), -1) if value[place - 1].isalnum()), 0)
+    is_no_word = found.groupdict().get("quote") or re.search(r"[\d!@#$%^&*]", value[:end]) or prefix
+    if len(value) < 8 or not end or not is_no_word:
+        return None
+    return prefix + _secret(cycle, value[len(prefix) : end]) + value[end:]
 
 
 def _prefixed_secret(cycle: KeyedCycle, found: re.Match) -> str | None:
@@ -133,8 +177,28 @@ def _ip(cycle: KeyedCycle, found: re.Match) -> str | None:
     return _substitute(cycle, "ip", parts, lambda part: "." if part == "." else _OCTETS[len(part)])
 
 
+def _ipv6(cycle: KeyedCycle, found: re.Match) -> str | None:
+    """Zeros that lead a group stay and no new ones come, so an address is the same however it is shortened."""
+    try:
+        ipaddress.IPv6Address(found["value"])
+    except ValueError:
+        return None
+
+    def choices_for(part: str) -> list[str]:
+        if len(part) == 1:
+            return list(_hexadecimal_peers(part))
+        return [part] if part[-1] == "0" else [part[:-1] + peer for peer in _hexadecimal_peers(part[-1]).strip("0")]
+
+    return _substitute(cycle, "ip", re.findall(r":0*[^:]?|.", f":{found['value']}"), choices_for)[1:]
+
+
+def _is_north_american(number: str) -> bool:
+    return bool(re.fullmatch(r"[2-9]\d\d[2-9]\d{6}", re.sub(r"\D", "", number)))
+
+
 def _phone(cycle: KeyedCycle, found: re.Match) -> str | None:
-    return _substitute(cycle, "phone", found["value"], is_valid=lambda other: 7 <= sum(map(str.isdigit, other)) <= 14)
+    can_be_dialled = _is_north_american(found["value"])
+    return _substitute(cycle, "phone", found["value"], is_valid=lambda new: _is_north_american(new) == can_be_dialled)
 
 
 def _date(cycle: KeyedCycle, found: re.Match) -> str | None:
@@ -167,16 +231,20 @@ def _date(cycle: KeyedCycle, found: re.Match) -> str | None:
 
 
 class _Format(NamedTuple):
-    """A pattern whose group ``value`` is replaced, and the function that validates it and gives its pseudonym."""
+    """A pattern whose group ``value`` is replaced, and the function that validates it and gives its pseudonym.
+
+    With ``ends_anywhere`` a match may have taken in the words after the value, so shorter ones are tried as well.
+    """
 
     kind: str
     pattern: re.Pattern
     replace: Callable[[KeyedCycle, re.Match], str | None]
+    ends_anywhere: bool = False
 
 
-def _number(value: str, lead: str = "") -> re.Pattern:
+def _number(value: str, lead: str = "", joiners: str = "./-") -> re.Pattern:
     """A pattern for a value that is not just a part of a longer word or number; a time of day may follow it."""
-    before, after = r"(?=[\d+(])(?<![^\W_])(?<!\d[./-])", r"(?:(?=T\d\d)|(?![^\W_]|[./-]\d))"
+    before, after = rf"(?=[\d+(])(?<![^\W_])(?<!\d[{joiners}])", rf"(?:(?=T\d\d)|(?![^\W_]|[{joiners}]\d))"
     return re.compile(f"{before}{lead}(?P<value>{value}){after}", re.A)
 
 
@@ -185,19 +253,43 @@ def _dotted(lead: str, character: str) -> re.Pattern:
     return re.compile(rf"{lead}(?P<value>{character}++(?:=*+\.++(?!{character}*?{_ASSIGNED}){character}++)*+)", re.A)
 
 
+def _iban_pattern(countries: str, shortest: int, longest: int, letters: str) -> str:
+    return rf"(?<={countries})\d\d(?:[ -]?[{letters}\d]){{{shortest - 4},{longest - 4}}}"
+
+
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_ASSIGNED = r"""(?i:token|passw(?:or)?d|secret|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
-_IBAN = r"\b(?P<country>[A-Z]{2})(?P<value>\d\d(?: ?[A-Z\d]{4}){2,7} ?[A-Z\d]{1,4})\b"
+_SECRET_NAME = r"(?i:token|passw(?:or)?d|secret|(?:api|access|secret)[_-]?key)"
+_ASSIGNED = rf"""{_SECRET_NAME}["']? ?[=:] ?"""
+_SCHEME = r"""(?i:\bbearer|authorization["']?: ?["']?(?:basic|token)) """
+_QUOTED_VALUE = r"""(?P<quote>["'])(?P<value>(?:\\.|(?!(?P=quote)).)++)(?P=quote)"""
+# A bare value runs to white space or a quote, unless a closing tag, a further parameter or a next secret comes first.
+_BARE_VALUE = rf"""(?P<value>(?:[\w-]++|(?!</|[&;,?]\w++=)[^\s"'](?![\w-]*?{_ASSIGNED}))++)"""
+_MAIL_MARKS = ".%+'’&#$~-"
+_EMAIL = rf"(?<![\w{_MAIL_MARKS}])[{_MAIL_MARKS}]*+(?P<value>\w[\w{_MAIL_MARKS}]*+)@(?P<host>(?:[\w-]++\.)+\w{{2,}})"
+_LISTED_IBAN = "|".join(
+    _iban_pattern(f"(?i:{'|'.join(countries.split())})", length, length, "A-Za-z")
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_ANY_IBAN = _iban_pattern("[A-Z]{2}", 15, 34, "A-Z")
+_IBAN = r"(?<![^\W_])(?P<country>[A-Za-z]{{2}})(?=\d\d)(?P<value>{})(?![^\W_])"
+_CARD = r"\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _IP_ADDRESS = r"(?=\d)(?<![^\W_])(?<!\d\.)(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?![^\W_]|\.\d)"
-_KEY_PREFIX = r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|[sr]k_live_)"
+_IPV6_ADDRESS = r"(?i)(?<![^\W_])(?P<value>[\da-f]{4}(?:::?[\da-f]{1,4}){1,7})(?![^\W_]|\.\d)"
+# With spaces alone between them, only the groups of a number that North America can dial are taken for one.
+_NATIONAL_PHONE = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[.-]\d{4}|[2-9]\d\d[ .-][2-9]\d\d \d{4}"
+_PHONE_ABROAD = r"\d{7,14}|\(?\d(?:\)?[ .-]?\(?\d){6,13}"
 
 # In order of precedence, where matches overlap.
 _FORMATS = (
-    _Format("secret", _dotted(_ASSIGNED, r"[\w/+-]"), _assigned_secret),
-    _Format("secret", _dotted(_KEY_PREFIX, r"[\w-]"), _prefixed_secret),
-    _Format("email", re.compile(r"(?<!\w)(?P<value>\w[\w.%+-]{0,63}+)@(?P<host>(?:[\w-]{1,63}\.){1,9}\w{2,})"), _email),
-    _Format("iban", re.compile(_IBAN, re.A), _iban),
-    _Format("card", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
+    _Format("secret", _dotted(_SCHEME, r"[\w/+~-]"), _assigned_secret),
+    _Format("secret", re.compile(_ASSIGNED + _QUOTED_VALUE), _assigned_secret),
+    _Format("secret", re.compile(rf"""{_ASSIGNED}["']?{_BARE_VALUE}"""), _assigned_secret),
+    _Format("secret", _dotted(rf"\b{_KEY_PREFIX}", r"[\w-]"), _prefixed_secret),
+    _Format("email", re.compile(_EMAIL), _email),
+    _Format("iban", re.compile(_IBAN.format(_LISTED_IBAN), re.A), _iban),
+    _Format("iban", re.compile(_IBAN.format(_ANY_IBAN), re.A), _iban, ends_anywhere=True),
+    _Format("ip", re.compile(_IPV6_ADDRESS, re.A), _ipv6),
+    _Format("card", _number(_CARD, joiners=".-"), _card),
     _Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     _Format("ip", re.compile(_IP_ADDRESS, re.A), _ip),
     _Format("date", _number(rf"{_YEAR}(?P<mark>[/-]){_MONTH}(?P=mark){_DAY}"), _date),
@@ -205,8 +297,9 @@ _FORMATS = (
     _Format("date", _number(rf"{_DAY}(?P<either_order>[.-]){_MONTH}(?P=either_order){_YEAR}"), _date),
     _Format("date", _number(rf"{_DAY} (?P<month>{_MONTH_NAME})\.? {_YEAR}"), _date),
     _Format("date", re.compile(rf"\b(?P<value>(?P<month>{_MONTH_NAME})\.? {_DAY},? {_YEAR})\b", re.A), _date),
-    _Format("phone", _number(r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", lead=r"(?:\+?1[ .-]?)?"), _phone),
-    _Format("phone", _number(r"\(?\d(?:\)?[ .-]?\(?\d){6,13}", lead=r"\+(?:\d{1,3}[ .-]|\d)"), _phone),
+    _Format("phone", _number(_NATIONAL_PHONE, lead=r"(?:\+?1[ .-]?)?"), _phone),
+    _Format("phone", _number(r"\d{10}", lead=r"\+1[ .-]?"), _phone),
+    _Format("phone", _number(_PHONE_ABROAD, lead=rf"\+(?>{CALLING_CODE})[ .-]?(?:\(0\) ?)?+"), _phone),
 )
 
 
@@ -218,13 +311,19 @@ def _edited(text: str, edits: list[tuple[int, int, str]]) -> str:
     return "".join(parts) + text[copied:]
 
 
+def _less_last_word(found: re.Match) -> re.Match | None:
+    return found.re.match(found.string, found.start(), max(found.string.rfind(" ", *found.span()), 0))
+
+
 def _rewrite(cycle: KeyedCycle, text: str) -> dict | None:
     """The text with its values replaced, and how many there were of each kind; None if it has none."""
     unclaimed, edits, counts = text, [], Counter()
-    for kind, pattern, replace in _FORMATS:
+    for kind, pattern, replace, ends_anywhere in _FORMATS:
         searched, blanks = 0, []
         while found := pattern.search(unclaimed, searched):
             pseudonym = replace(cycle, found)
+            while ends_anywhere and not pseudonym and (shorter := _less_last_word(found)):
+                found, pseudonym = shorter, replace(cycle, shorter)
             # A valid value may begin inside a match that is not.
             searched = found.end() if pseudonym else found.start() + 1
             if pseudonym:
@@ -243,7 +342,7 @@ def _moved(key: bytes, step: int) -> dict[str, Column]:
 
     def rewrite_all(texts: pa.Array) -> pa.Array:
         rows = [None] * len(texts)
-        for index in np.flatnonzero(pc.match_substring_regex(texts, rf"[0-9@]|{_KEY_PREFIX}")):
+        for index in np.flatnonzero(pc.match_substring_regex(texts, rf"[0-9@]|\b{_KEY_PREFIX}|{_ASSIGNED}")):
             rows[index] = _rewrite(cycle, texts[index].as_py())
         return pa.array([row or {} for row in rows], row_type)
 
@@ -260,14 +359,14 @@ def pseudonymized_text(key: bytes) -> Column:
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in ``text`` by pseudonyms, and add ``replaced`` with a count for each of ``KINDS``.
 
-    Card numbers must pass Luhn's check, bank accounts their mod-97 check, social security numbers and IPv4 addresses
+    Card numbers must pass Luhn's check, bank accounts their mod-97 check, social security numbers and IP addresses
     their ranges, and dates the calendar between ``FIRST_DATE`` and ``LAST_DATE``; anything else is left alone. Country
     codes, mail hosts, key prefixes, separators and letter case stay. Dates with slashes are read month first and those
     with dots or hyphens day first, unless that is impossible. Names and street addresses are not recognized.
 
-    A secret is a value of 8 or more characters, one a digit, that is assigned to a name such as ``token``, or one of 16
-    or more after a known key prefix. It is replaced to its end, however long, across inner dots and any ``=`` before
-    them. It ends at any other character but ASCII letters, digits, ``_``, ``-`` and, if assigned, ``/`` and ``+``.
+    A secret is a value of 16 or more characters after a known key prefix, or one of 8 or more that follows ``Bearer``
+    or is assigned to a name such as ``token``. The latter must be quoted or hold a digit or symbol, which tells it from
+    prose. It is replaced to its closing quote, or else to white space or the next parameter, however long it is.
 
     Rows are treated one by one and in full, so null ids and repeated rows pass through. A text without such values,
     also a null or empty one, is returned as it is, with counts of 0. A column named ``replaced`` is replaced, and an
