@@ -1,7 +1,8 @@
 """Expected toxicity grades from an ordinal regression on hashed terms and word stems.
 
 A feature's value is the square root of its share of the text's terms, so long and short texts compare. Weights are
-never negative: harmless words can dilute an insult, but none can make up for it.
+never negative: harmless words can dilute an insult, but none can make up for it. And since a text also counts as
+severe as its worst window, they can dilute it only so far.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ MAX_GRADES = 100
 # With grades 0 and 1, this takes a missed toxic text to cost three times as much as a clean one that is lost.
 TOXIC_FROM = 0.25
 
+WINDOW_TERMS = 512
+
 _BLOCK_ROWS = 1000
 
 
@@ -127,13 +130,25 @@ def train_toxicity_model(
     return _fit(_first_drawn(_training_sample(docs, labelled, sizes, max_rows), max_entries), sizes, penalty)
 
 
+def _with_windows(terms: Lists) -> tuple[Lists, np.ndarray]:
+    """The texts, then windows that cover the longer ones with an overlap of half, and the text behind each list."""
+    step, sizes = WINDOW_TERMS // 2, terms.lengths
+    windows = Lists.of_ranges(np.zeros_like(sizes), np.where(sizes > WINDOW_TERMS, (sizes - 1) // step, 0))
+    owners = windows.owners()
+    starts = terms.bounds[owners] + np.minimum(windows.values * step, sizes[owners] - WINDOW_TERMS)
+    places = Lists.of_ranges(np.append(terms.bounds[:-1], starts), np.append(sizes, np.full(len(starts), WINDOW_TERMS)))
+    return Lists(terms.values[places.values], places.bounds), np.append(np.arange(len(sizes)), owners)
+
+
 def _prediction(model: ToxicityModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         terms = split_terms(texts)
         features = _term_features(terms)
         weighted = features.where(np.isin(features.values, model.features, kind="table"))
         places = Lists(np.searchsorted(model.features, weighted.values), weighted.bounds)
-        scores = _feature_values(terms, places).times(model.weights, len(texts))
+        (stretches, owners), scores = _with_windows(terms.codes), np.zeros(len(texts))
+        values = _feature_values(Words(terms.spellings, stretches), places)
+        np.maximum.at(scores, owners, values.times(model.weights, len(owners)))
         above = exceedance(scores[:, None], model.thresholds)
         expected, median = model.grades[0] + above @ np.diff(model.grades), model.grades[(above > 0.5).sum(axis=1)]
         return pa.StructArray.from_arrays([expected, median], ["expected_severity", "predicted_grade"])
@@ -144,9 +159,9 @@ def _prediction(model: ToxicityModel) -> Column:
 def with_severity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Add ``expected_severity``, the median ``predicted_grade``, and ``toxic`` from a severity of ``toxic_from``.
 
-    Rows are scored one by one on their whole text, so null ids and repeated rows pass through. A null or empty text
-    gets the lowest severity that the model gives. Columns of these three names are replaced, and an empty table stays
-    empty.
+    Rows are scored one by one, on their whole text and on each window of ``WINDOW_TERMS``, and the highest counts.
+    So null ids and repeated rows pass through. A null or empty text gets the lowest severity that the model gives.
+    Columns of these three names are replaced, and an empty table stays empty.
     """
     found = _prediction(model)
     columns = {name: found[name] for name in ("expected_severity", "predicted_grade")}

@@ -1,15 +1,26 @@
 """The ordinal model recovers known parameters and grades documents that it never saw."""
 
+import math
 import random
+from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tendermill.llm import queries
 from tendermill.llm.ordinal import SparseRows, fit_ordinal
-from tendermill.llm.toxicity import drop_toxic, train_toxicity_model, with_severity
-from tests.llm.made_up import ODD_ROWS, documents, in_order, odd_documents, prose, tuples
+from tendermill.llm.toxicity import (
+    FEATURE_BITS,
+    WINDOW_TERMS,
+    ToxicityModel,
+    drop_toxic,
+    train_toxicity_model,
+    with_severity,
+)
+from tests.llm.made_up import ODD_ROWS, documents, in_order, odd_documents, prose, stored_rows, tuples
 
 # Invented words that stand for insults.
 INSULTS = ["grolx", "snerq", "blyth", "crovv"]
@@ -86,3 +97,42 @@ def test_stored_labels_that_were_held_out_are_predicted(spark, stored_dir):
     held_out = with_severity(docs, model).join(known.where("doc_id % 3 = 0"), "doc_id")
     flagged = dict(held_out.groupBy("grade").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] >= 0.75 and flagged[0] <= 0.02
+
+
+def plain_severity(words, model):
+    """The expected grade of the whole text or of its worst window, feature by feature."""
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    def score(stretch):
+        stems = [(word[: length or None], length) for word in stretch for length in (0, 3, 5, 7) if len(word) >= length]
+        counts = Counter(xxhash.xxh3_64_intdigest(stem.encode(), seed) >> 64 - FEATURE_BITS for stem, seed in stems)
+        return sum(weights.get(feature, 0) * math.sqrt(count / len(stretch)) for feature, count in counts.items())
+
+    starts = range(0, len(words) - WINDOW_TERMS, WINDOW_TERMS // 2)
+    worst = max(map(score, [words, words[-WINDOW_TERMS:], *(words[at : at + WINDOW_TERMS] for at in starts)]))
+    steps = zip(np.diff(model.grades), model.thresholds)
+    return model.grades[0] + sum(step / (1 + math.exp(threshold - worst)) for step, threshold in steps)
+
+
+def test_scores_agree_with_a_plain_featurizer_on_whole_texts_and_windows(spark):
+    features = np.arange(0, 1 << FEATURE_BITS, 16)
+    weights = np.random.default_rng(1).random(len(features))
+    model = ToxicityModel(features, weights, np.array([1, 2, 5]), np.array([0.5, 1.5]))
+    texts = [prose(length, length) for length in (0, 1, 40, 511, 512, 513, 768, 769, 3000)]
+    texts += [["ba"] * before + prose(1, 300) + ["ba"] * 1000 for before in (0, 700)]
+    scored = with_severity(documents(spark, enumerate(map(" ".join, texts))), model).orderBy("doc_id").collect()
+    assert [row.expected_severity for row in scored] == pytest.approx([plain_severity(one, model) for one in texts])
+
+
+def test_clean_words_neither_hide_a_toxic_text_nor_add_up_to_one(spark, stored_dir):
+    docs = queries.read_input(spark, stored_dir, "documents")
+    model = train_toxicity_model(docs, queries.toxicity_labels(spark, stored_dir))
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(stored_dir)}
+    labelled = stored_rows(stored_dir, "labels")
+    toxic, clean = ([texts[row["doc_id"]] for row in labelled if row["toxic"] == grade] for grade in (1, 0))
+    words = " ".join(clean).split()
+    tails = [" ".join(words[at : at + 2000]) for at in range(0, len(words), 2000)]
+    rows = [(1, f"{text} {tail}") for text, tail in zip(toxic, cycle(tails))] + [(0, tail) for tail in tails]
+    scored = with_severity(documents(spark, rows), model)
+    shares = dict(scored.groupBy("doc_id").agg(F.expr("avg(int(toxic))")).collect())
+    assert shares[1] >= 0.9 and shares[0] == 0
