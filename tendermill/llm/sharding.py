@@ -10,8 +10,10 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.operators.joins import broadcast_if_few
 from tendermill.operators.ordered import ordered, sum_of
 from tendermill.operators.shaping import stack
+from tendermill.workspace import stage
 
 BUCKET_BYTES = 24 << 20
 
@@ -19,12 +21,17 @@ BUCKET_BYTES = 24 << 20
 _ROW_BYTES = 128
 
 
-def _with_draws(records: DataFrame, seed: int, has_distinct_ids: bool) -> DataFrame:
-    """Add a seeded hash that differs between rows, so that no id or text can crowd a bucket."""
-    if has_distinct_ids:
-        return records.withColumn("draw", F.xxhash64(F.lit(seed), "record.doc_id"))
-    copies = records.groupBy("record").count().select("record", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-    return copies.select("record", F.xxhash64(F.lit(seed), F.to_json("record"), "copy").alias("draw"))
+def _with_draws(records: DataFrame, seed: int) -> DataFrame:
+    """Add a seeded hash that differs between rows, so that no id or text can crowd a bucket.
+
+    A row's draw depends on no rows but those with its id. Only these are compared, and their copies numbered.
+    """
+    keyed = records.withColumn("key", F.xxhash64(F.lit(seed), "record.doc_id"))
+    shared = broadcast_if_few(stage(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-ids"))
+    alone = keyed.join(shared, "key", "anti").select("record", F.col("key").alias("draw"))
+    counted = keyed.join(shared, "key", "semi").groupBy("record").count()
+    copies = counted.select("record", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+    return alone.union(copies.select("record", F.xxhash64(F.lit(seed), F.to_json("record"), "copy")))
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -39,11 +46,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows, ids, text_bytes = docs.agg(
-        F.count("*"), F.count_distinct("doc_id"), F.zeroifnull(F.sum(F.octet_length("text")))
-    ).first()
+    rows, text_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     buckets = max(shards, math.ceil((text_bytes + rows * _ROW_BYTES) / bucket_bytes))
-    drawn = _with_draws(docs.drop("shard", "slot").select(F.struct("*").alias("record")), seed, ids == rows)
+    drawn = _with_draws(docs.drop("shard", "slot").select(F.struct("*").alias("record")), seed)
     scattered = drawn.select(
         F.pmod("draw", buckets).cast("int").alias("bucket"), F.struct("draw", "record").alias("entry")
     )

@@ -1,12 +1,15 @@
 """The shuffle loses nothing, fills shards evenly, mixes well and can be repeated."""
 
+import random
 import re
+import struct
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -68,3 +71,30 @@ def test_the_shards_of_the_stored_documents_hold_each_once(spark, stored_dir):
     expected = [(doc_id, len(content) + 8, crc32(content), "rows", None) for doc_id, content in contents.items()]
     assert tuples(listed, "doc_id", "size", "text_crc32", "law", "grown_shard") == in_order(expected)
     assert_even_and_gapless(tuples(listed, "shard", "slot"), 24)
+
+
+def fisher_yates(rows, seed):
+    """The textbook shuffle, by the Mersenne Twister as Apache Commons Math seeds it and cuts its draws to a range."""
+    twister = np.random.RandomState(list(divmod(seed, 1 << 32)))
+    for last in reversed(range(1, len(rows))):
+        bits, count = int.from_bytes(twister.bytes(4), "little") >> 1, last + 1
+        other = bits * count >> 31 if count.bit_count() == 1 else bits % count
+        rows[last], rows[other] = rows[other], rows[last]
+    return rows
+
+
+def test_the_order_is_that_of_a_plain_scatter_and_shuffle_and_a_repeated_id_stirs_only_its_buckets(spark):
+    def draw(doc_id):
+        salt = xxhash.xxh64_intdigest(struct.pack("<i", seed), 42)
+        return int.from_bytes(xxhash.xxh64_digest(struct.pack("<q", doc_id), salt), signed=True)
+
+    def order(rows):
+        placed = sharding.shuffle_into_shards(documents(spark, rows), buckets, seed).collect()
+        return [row.doc_id for row in sorted(placed, key=lambda row: (row.shard, row.slot)) if row.doc_id is not None]
+
+    seed, buckets, rows = 5, 6, [(doc_id, "text") for doc_id in range(200)]
+    scattered = [sorted((n for n, _ in rows if draw(n) % buckets == bucket), key=draw) for bucket in range(buckets)]
+    expected = [fisher_yates(ids, random.Random(seed).getrandbits(62) + n) for n, ids in enumerate(scattered)]
+    assert order(rows) == sum(expected, [])
+    stirred = order([*rows, (None, "twice"), (None, "twice")])
+    assert sum([n for n in stirred if n in ids] == ids for ids in expected) >= buckets - 2
