@@ -6,6 +6,8 @@ error may lie, so all such pairs are certain to share an index key. Most pairs a
 texts with a Jaccard similarity of exactly 0.8 fail to in under one case in a million.
 """
 
+import math
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,11 @@ CHUNKS = 20
 CHUNK_SYMBOLS = 8
 GUARANTEED_DISTANCE = 2 * CHUNKS - 1
 
+# The chance that two texts of just the least similarity have signatures further apart than ``distance_bound``.
+MISS_RATE = 1e-9
+
+_PARITY_BITS_PER_SHINGLE = 2
+
 
 class Shingles(NamedTuple):
     """The distinct shingles of each text. ``sets`` numbers them exactly; ``columns`` has their words in turn."""
@@ -76,6 +83,32 @@ def shingle_hashes(width: int) -> Column:
     return map_texts(lambda: hash_lists, "array<long>")
 
 
+def parity_maps(shingles: Shingles) -> Lists:
+    """Per text, a bitmap in a power of two of 64-bit words, of which each of its shingles flips one bit.
+
+    The shingles that two texts share flip the same bits. So their maps never differ in more bits than their sets differ
+    in shingles, which rules out a link for certain at about a twentieth of the size of the texts.
+    """
+    sizes = shingles.sets.lengths
+    words = 1 << np.ceil(np.log2(np.maximum(sizes * _PARITY_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
+    maps = Lists.of_lengths(np.zeros(words.sum(), np.int64), words)
+    owners, hashes = shingles.sets.owners(), shingles.hashes()
+    places = maps.bounds[owners] + (hashes >> 6).astype(np.int64) % words[owners]
+    np.bitwise_xor.at(maps.values, places, (np.uint64(1) << (hashes & 63)).view(np.int64))
+    return maps
+
+
+def parity_map(width: int) -> Column:
+    """A text's entry in ``parity_maps``."""
+    return map_texts(lambda: lambda texts: parity_maps(shingle(texts, width)).to_arrow(), "array<long>")
+
+
+def folded(maps: Lists, rows: np.ndarray, words: int) -> np.ndarray:
+    """Some maps of equal size as they would be with fewer words, a row for each word."""
+    places = maps.bounds[rows] + np.arange(maps.bounds[rows[0] + 1] - maps.bounds[rows[0]])[:, None]
+    return np.bitwise_xor.reduce(maps.values[places].reshape(-1, words, len(rows))).view(np.uint64)
+
+
 def index_keys(signatures: DataFrame) -> DataFrame:
     """``node`` and ``index_key`` for each chunk of a ``signature`` with each of its symbols blanked out in turn."""
     chunks = signatures.selectExpr("node", "posexplode(signature) AS (chunk_no, chunk)")
@@ -87,3 +120,15 @@ def shares_index_key(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each row of ``others``, whether one of its chunks is within one symbol of the signature's."""
     differs = ((others ^ signature).view(np.uint8) != 0).view(np.uint64)
     return (differs & (differs - np.uint64(1)) == 0).any(axis=1)
+
+
+def distances(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each row of ``others``, the number of symbols in which it differs from the signature."""
+    return np.count_nonzero((others ^ signature).view(np.uint8), axis=1)
+
+
+def distance_bound(similarity: float) -> int:
+    """The distance that the signatures of so similar texts exceed with a chance below ``MISS_RATE``."""
+    symbols = CHUNKS * CHUNK_SYMBOLS
+    chances = [math.comb(symbols, n) * similarity**n * (1 - similarity) ** (symbols - n) for n in range(symbols + 1)]
+    return max(GUARANTEED_DISTANCE, symbols - sum(tail < MISS_RATE for tail in accumulate(chances)))

@@ -7,11 +7,14 @@ Pairs are never listed, since a group of copies may hold a third of the corpus.
 2. A task confirms the candidates in an area on their full shingle sets, and reports only links that join components.
 3. An area too large for a task is dealt into blocks, twice over, which is enough to connect any dense group in it. Its
    most central node joins every block, for copies that are close to their original but not to each other.
-4. If such an area still has several components, the nodes that could belong to another one are compared block by block
-   with all the rest. So no candidate pair goes unexamined, however the nodes were dealt.
+4. If such an area still has several components, the nodes that could belong to another one are screened against all
+   the rest, by their signatures and parity maps alone. Texts are fetched only for the pairs that pass. So no candidate
+   pair goes unexamined, however the nodes were dealt, and texts that merely share a template never meet again.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.llm import minhash
-from tendermill.llm.corpus import document_key, filter_by_key, keyed_records, readable_text
+from tendermill.llm.corpus import document_key, filter_by_key, keyed_records, portions, readable_text
 from tendermill.llm.words import Lists, is_repeated
 from tendermill.operators.components import connected_components
 from tendermill.operators.joins import lookup, with_group_totals
@@ -29,6 +32,9 @@ from tendermill.workspace import stage
 
 # What a text weighs in a block beside its bytes. It bounds the number of short texts that a task compares.
 _TEXT_WEIGHT = 2000
+# The sketches of so many blocks are a shelf, and a task screens one shelf against another.
+_SHELF_BLOCKS = 8
+_PAIRS_AT_ONCE = 1 << 17
 
 
 class LinkRules(NamedTuple):
@@ -64,20 +70,29 @@ def _areas(nodes: DataFrame) -> DataFrame:
     return lookup(meetings, homes, "pivot").groupBy("area", "node").agg(F.sum("size").alias("centrality"))
 
 
+def _signatures(nodes: pa.Table) -> np.ndarray:
+    return nodes["signature"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+
+
+def _are_close(signatures: np.ndarray, others: np.ndarray, bound: int) -> np.ndarray:
+    return minhash.shares_index_key(signatures, others) & (minhash.distances(signatures, others) <= bound)
+
+
 def _spanning_links(members: DataFrame, blocks: Column, rules: LinkRules) -> DataFrame:
     """Send members to the listed blocks of their area, and return enough links ``a, b`` to join all that belongs."""
+    bound = minhash.distance_bound(rules.min_similarity)
 
     def link_block(block: pa.Table) -> pa.Table:
         # A retried task must report the same links, since parts of two different forests need not span anything.
         block = block.sort_by([("centrality", "descending"), ("node", "ascending")])
         sets = minhash.shingle(block["text"].combine_chunks(), rules.shingle_words).sets
         set_table, sizes, shareable = sets.to_arrow(), sets.lengths, sets.totals(is_repeated(sets.values))
-        signatures = block["signature"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+        signatures = _signatures(block)
         components, is_held, links = block["component"].to_numpy().copy(), np.zeros(len(sets.values), bool), []
         for own in range(len(block) - 1):
             others = own + 1 + np.flatnonzero(components[own + 1 :] != components[own])
             others = others[rules.is_reached(np.minimum(shareable[own], shareable[others]), sizes[own] + sizes[others])]
-            others = others[minhash.shares_index_key(signatures[own], signatures[others])]
+            others = others[_are_close(signatures[own], signatures[others], bound)]
             if not len(others):
                 continue
             own_set, other_sets = set_table[own].values.to_numpy(), Lists.of_arrow(set_table.take(others))
@@ -106,8 +121,56 @@ def _undecided(members: DataFrame, rules: LinkRules) -> DataFrame:
     return sized.where(rules.is_reached(shareable, F.col("n_shingles") + F.col("smallest"))).select(members.columns)
 
 
+def _parity_survivors(
+    nodes: pa.Table, lefts: np.ndarray, rights: np.ndarray, rules: LinkRules
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a left and a right row that neither their sizes nor their parity maps rule out."""
+    maps, sizes = Lists.of_arrow(nodes["parity"].combine_chunks()), nodes["n_shingles"].to_numpy()
+    widths = maps.lengths
+    for left_width, right_width in product(np.unique(widths[lefts]), np.unique(widths[rights])):
+        some, others = lefts[widths[lefts] == left_width], rights[widths[rights] == right_width]
+        own_words, other_words = (minhash.folded(maps, rows, min(left_width, right_width)) for rows in (some, others))
+        for part in portions(np.full(len(some), len(others)), _PAIRS_AT_ONCE):
+            own_sizes = sizes[some[part], None]
+            apart = np.zeros((len(own_sizes), len(others)), np.int32)
+            for own, other in zip(own_words[:, part], other_words):
+                apart += np.bitwise_count(own[:, None] ^ other)
+            together, smaller = own_sizes + sizes[others], np.minimum(own_sizes, sizes[others])
+            left, right = np.nonzero(rules.is_reached(np.minimum((together - apart) >> 1, smaller), together))
+            yield some[part][left], others[right]
+
+
+def _meetings(sketches: DataFrame, rules: LinkRules) -> DataFrame:
+    """Per ``area`` and ``node``, its ``meetings``: the pairs of blocks in which sketches leave it a partner."""
+    bound = minhash.distance_bound(rules.min_similarity)
+
+    def screen(key: tuple, nodes: pa.Table) -> pa.Table:
+        area, low, high = (part.as_py() for part in key)
+        blocks, components, signatures = nodes["block"].to_numpy(), nodes["component"].to_numpy(), _signatures(nodes)
+        partners, numbers = np.unique(blocks, return_inverse=True)
+        meets = np.zeros((len(nodes), len(partners)), bool)
+        shelves = (np.flatnonzero(blocks // _SHELF_BLOCKS == shelf) for shelf in (low, high))
+        for a, b in _parity_survivors(nodes, *shelves, rules):
+            is_news = (components[a] != components[b]) & ~(meets[a, numbers[b]] & meets[b, numbers[a]])
+            a, b = a[is_news], b[is_news]
+            is_close = _are_close(signatures[a], signatures[b], bound)
+            meets[a[is_close], numbers[b[is_close]]] = meets[b[is_close], numbers[a[is_close]]] = True
+        rows, columns = np.nonzero(meets)
+        ends = np.sort([blocks[rows], partners[columns]], axis=0)
+        return pa.table([np.full(len(rows), area), nodes["node"].take(rows), *ends], ["area", "node", "low", "high"])
+
+    own = f"block div {_SHELF_BLOCKS}"
+    dealt = sketches.selectExpr("* EXCEPT (last)", f"explode(sequence(0, last div {_SHELF_BLOCKS})) AS shelf")
+    paired = dealt.selectExpr("* EXCEPT (shelf)", f"least({own}, shelf) AS low", f"greatest({own}, shelf) AS high")
+    # Screening is much work on little input, so its tasks must not be merged on account of their size.
+    tasks, shelves = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("area", "low", "high")
+    groups = paired.repartition(tasks, *shelves).groupBy(*shelves)
+    met = groups.applyInArrow(screen, "area long, node long, low long, high long")
+    return met.groupBy("area", "node").agg(F.collect_list(F.struct("low", "high")).alias("meetings"))
+
+
 def _remaining_links(members: DataFrame, rules: LinkRules) -> DataFrame:
-    """Links from all pairs of an area's blocks, but for pairs that lie wholly within its heaviest component."""
+    """Links between the components of an area. Its heaviest one has the last blocks, which need not meet each other."""
     weights = members.groupBy("area", "component").agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("area").agg(
         F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
@@ -116,10 +179,15 @@ def _remaining_links(members: DataFrame, rules: LinkRules) -> DataFrame:
     )
     draw, outer = F.xxhash64("node"), F.col("outer_blocks")
     is_inner = F.col("component") == F.col("heaviest")
-    own = F.when(is_inner, outer + F.pmod(draw, "inner_blocks")).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + F.col("inner_blocks")) - 1)
-    pairs = F.transform(partners, lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
-    return _spanning_links(lookup(members, layouts.where(outer > 0), "area"), pairs, rules)
+    places = named(
+        block=F.when(is_inner, outer + F.pmod(draw, "inner_blocks")).otherwise(F.pmod(draw, outer)),
+        last=F.when(is_inner, outer).otherwise(outer + F.col("inner_blocks")) - 1,
+        parity=minhash.parity_map(rules.shingle_words),
+    )
+    placed = lookup(members, layouts.where(outer > 0), "area")
+    sketches = placed.select("area", "node", "component", "n_shingles", "signature", *places)
+    met = members.join(stage(_meetings(sketches, rules), "meetings"), ["area", "node"])
+    return _spanning_links(met, F.col("meetings"), rules)
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:

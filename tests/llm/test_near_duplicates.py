@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,40 @@ def test_copies_that_only_resemble_their_original_are_linked_without_comparing_a
     assert tuples(groups.groupBy("component_id").count(), "*") == [(0, 3000)]
 
 
+def filled_templates(count):
+    """One text of 400 words, in which each copy swaps 20 for their one alternative. A few share some swaps."""
+    draw, rows = random.Random(1), []
+    for doc_id in range(count):
+        if doc_id % 50 != 1:
+            swapped = draw.sample(range(400), 20)
+        swapped[doc_id % 3 + 6 :] = draw.sample(range(400), 14 - doc_id % 3)
+        rows.append((doc_id, " ".join(f"{'b' if place in swapped else 'a'}{place}" for place in range(400))))
+    return rows
+
+
+def test_texts_that_merely_share_a_template_are_told_apart_by_their_sketches(spark, monkeypatch):
+    dealt, spanning_links = [], near_duplicates._spanning_links
+
+    def counting(members, blocks, rules):
+        dealt.append(members.agg(F.sum(F.size(blocks))).first()[0])
+        return spanning_links(members, blocks, rules)
+
+    monkeypatch.setattr(near_duplicates, "_spanning_links", counting)
+    rows = filled_templates(600)
+    groups = tuples(near_duplicate_groups(documents(spark, rows), LinkRules(2, 0.8, block_bytes=60_000)), "*")
+    assert groups == by_comparing_all_pairs(rows, 2) and not all(kept for *_, kept in groups)
+    assert 0 < dealt[-1] < len(rows) / 4
+
+
+def test_parity_maps_of_any_size_never_differ_more_than_their_sets():
+    texts = [" ".join(prose(1, 900)[start:stop]) for start in (0, 7, 60) for stop in (61, 70, 130, 300, 500, 900)]
+    shingles = minhash.shingle(pa.array(texts), 2)
+    maps, sets = minhash.parity_maps(shingles), list(map(set, shingles.sets.to_arrow().to_pylist()))
+    for pair in combinations(range(len(texts)), 2):
+        first, second = (minhash.folded(maps, np.array([row]), maps.lengths[list(pair)].min()) for row in pair)
+        assert 0 < np.bitwise_count(first ^ second).sum() <= len(sets[pair[0]] ^ sets[pair[1]])
+
+
 def test_odd_rows(spark):
     more = [(9, text_of("very long", 119_000)), (10, text_of("no id", 59)), (8, text_of("tied id", 59)), (11, "")]
     docs = odd_documents(spark, more)
