@@ -1,51 +1,70 @@
 """Conversations in reply order, rebuilt from the passages that messages quote, in built-in functions only.
 
-A quoted line starts with one ``>`` per level of nesting. Quotes get wrapped anew on their way, so a passage is
-matched by a hash of just its letters and digits in lower case. They also get trimmed, so in conversations where that
-leaves a quote untraced, passages are matched by the hashes of their sentences and of their lines as well.
+A quoted line starts with one ``>`` per level of nesting, outside any code fence. Quotes get wrapped anew on their way,
+so a passage is matched by a hash of just its letters and digits in lower case. They also get trimmed, so in
+conversations where that leaves a quote untraced, passages are matched by the hashes of their sentences and of their
+lines as well. Only conversations that quote are parsed, only hashes are joined, and the texts are shuffled once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup, lookup_null_safe
-from tendermill.operators.ordered import max_of, ordered
+from tendermill.operators.joins import broadcast_if_few, lookup, lookup_null_safe, sifted
+from tendermill.operators.ordered import max_of, ordered, sum_of
 from tendermill.operators.shaping import named, stack
 from tendermill.workspace import stage
 
 MIN_MATCHED_SHARE = 0.5
 MESSAGE_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
-_MARKER = r"^[ \t>]*"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
-# The line with which mail programs introduce a quote, in English, German, French and Spanish.
-_ATTRIBUTION = r"(?md)^(?=[^:\n]*+:).{0,200}(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?: *\n(?=\n?[ \t]*>)"
+# A conversation up to this weight is put in order as one array. The limit chooses how, never which order results.
+ARRAY_BYTES = 4 << 20
+
+# What a message weighs beside its text. It bounds the length of such an array.
+_MESSAGE_WEIGHT = 16 << 10
+_MARK = r"[ \t]*+>"
+_FENCED = r"[ \t]*+(?<fence>```(?!.*`)|~~~).*\n(?:(?![ \t]*+\k<fence>).*\n)*+(?:.*\n)?"
+# A run of lines on one level. Beyond the fourth, their marks must also be spaced alike.
+_PASSAGE = "(?d)" + "|".join(
+    [
+        rf"(?:{_FENCED}|(?!{_MARK}).*\n)++",
+        *[rf"(?:(?:{_MARK}){{{level}}}(?!{_MARK}).*\n)++" for level in range(1, 5)],
+        rf"(?<marks>(?:{_MARK})++).*\n(?:\k<marks>(?!{_MARK}).*\n)*+",
+    ]
+)
+# The line with which mail programs introduce a quote, in English, German, French and Spanish, at a passage's end.
+_ATTRIBUTION = r"(?md)^(?=.*: *+\n[ \t>\n]*+\z).*(?:wrote|writes|schrieb.*|a écrit|escribió) ?: *+\n[ \t>\n]*+\z"
 _SENTENCE_ENDS = ".!?。！？"
 
 
 def _messages(conversations: DataFrame) -> DataFrame:
-    """Rows with a ``message`` key that sorts a conversation by turn, and a ``body`` without attribution lines."""
+    """Rows with a ``message`` key that sorts a conversation by turn."""
     content = F.xxhash64("role", F.isnull("role"), "text")
     key = F.struct("conv_id", F.isnull("turn").alias("lacks_turn"), "turn", content.alias("content"))
-    unix_lines = F.regexp_replace("text", r"\r\n?", "\n")
-    has_quotes = F.col("text").contains(">") & unix_lines.rlike(_QUOTED_LINE)
-    body = F.when(has_quotes, F.regexp_replace(unix_lines, _ATTRIBUTION, "")).otherwise(F.col("text"))
-    return conversations.select("role", *named(message=key, body=F.coalesce(body, F.lit(""))))
+    return conversations.select("conv_id", "role", *named(message=key, text=F.coalesce("text", F.lit(""))))
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """Each run of lines on one quote ``level``, as ``plain`` letters and digits with the line and sentence ends."""
+def _may_quote() -> Column:
+    return F.col("text").contains(">") & F.col("text").rlike(rf"(?:\A|[\r\n]){_MARK}")
 
-    def with_tidy_marker(line: Column) -> Column:
-        marker = F.translate(F.regexp_extract(line, _MARKER, 0), " \t", "")
-        return F.concat(marker, F.lit(" "), F.regexp_replace(line, _MARKER, ""))
 
-    tidy = F.array_join(F.transform(F.split("body", "\n"), with_tidy_marker), "\n")
-    runs = F.regexp_extract_all(tidy, F.lit(r"(?md)^(>*) .*(?:\n\1 .*)*+"), 0)
-    plain = F.lower(F.regexp_replace("passage", rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", ""))
-    return messages.select("message", F.posexplode(runs).alias("passage_no", "passage")).select(
-        "message", "passage_no", *named(level=F.instr("passage", " ") - 1, plain=plain)
-    )
+def _split_passages() -> Column:
+    text = F.col("text")
+    lines = F.concat(F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text), F.lit("\n"))
+    return F.when(text.contains(">"), F.regexp_extract_all(lines, F.lit(_PASSAGE), 0)).otherwise(F.array(lines))
+
+
+def _without_attribution(passage: Column) -> Column:
+    may_have_one = F.rtrim(passage, F.lit(" \t>\n")).endswith(":")
+    return F.when(may_have_one, F.regexp_replace(passage, _ATTRIBUTION, "")).otherwise(passage)
+
+
+def _passages(messages: DataFrame, kept: str) -> DataFrame:
+    """Each run of lines on one quote ``level``, as ``plain`` letters and digits with the ``kept`` characters."""
+    level = F.regexp_count(F.regexp_extract("passage", r"\A[ \t>]*", 0), F.lit(">"))
+    plain = F.lower(F.regexp_replace(_without_attribution(F.col("passage")), rf"[^a-z\p{{L}}\p{{N}}{kept}]+", ""))
+    split = messages.select("conv_id", "message", F.posexplode(_split_passages()).alias("passage_no", "passage"))
+    return split.select("conv_id", "message", "passage_no", *named(level=level, plain=plain))
 
 
 def _letters(plain: Column | str) -> Column:
@@ -60,34 +79,62 @@ def _with_sources(fingerprints: DataFrame) -> DataFrame:
 
 
 def _traced_whole(messages: DataFrame) -> DataFrame:
-    """Every quoted passage, with a ``source`` if it is the whole of a passage there."""
-    fingerprint = F.xxhash64(_letters("plain")).alias("fingerprint")
-    hashed = stage(_passages(messages).select("message.conv_id", "message", "level", fingerprint), "passages")
-    return stage(_with_sources(hashed.where("fingerprint != xxhash64('')")), "quotes")
+    """Every quoted passage, with a ``source`` if it is the whole of a passage there, and whether it ``is_blank``."""
+    hashed = stage(_passages(messages, "").withColumn("fingerprint", F.xxhash64("plain")).drop("plain"), "passages")
+    judged = hashed.withColumn("is_blank", F.expr("fingerprint = xxhash64('')"))
+    return stage(_with_sources(judged.where("level > 0 OR NOT is_blank")).drop("fingerprint"), "quotes")
 
 
 def _traced_in_parts(messages: DataFrame) -> DataFrame:
     """The quoted passages of which a ``source`` wrote enough sentences (``cut`` 0) or lines (``cut`` 1)."""
     cuts = F.array(F.split("plain", f"[{_SENTENCE_ENDS}]|\n\n"), F.split("plain", "\n"))
-    sized = _passages(messages).withColumn("size", F.length(_letters("plain")))
+    sized = _passages(messages, f"\n{_SENTENCE_ENDS}").withColumn("size", F.length(_letters("plain")))
     parts = sized.select("*", F.posexplode(cuts).alias("cut", "parts")).select(
         "*", F.explode(F.array_remove(F.transform("parts", _letters), "")).alias("part")
     )
     passage = ("message", "passage_no", "level", "size", "cut")
-    hashed = parts.select("message.conv_id", *passage, *named(fingerprint=F.xxhash64("part"), letters=F.length("part")))
+    hashed = parts.select("conv_id", *passage, *named(fingerprint=F.xxhash64("part"), letters=F.length("part")))
     matches = _with_sources(hashed).groupBy(*passage, "source").agg(F.sum("letters").alias("matched"))
     return matches.where(F.col("matched") >= MIN_MATCHED_SHARE * F.col("size"))
 
 
-def _parents(messages: DataFrame) -> DataFrame:
-    """For each ``message`` with a traced quote, its ``parent``: the latest source on the outermost level."""
+def _links(messages: DataFrame) -> DataFrame:
+    """For each ``message`` that quotes: its ``parent``, the passages that are ``dropped`` and the number ``untraced``.
+
+    The parent is the latest source on the outermost level. Blank quotes go along with the traced ones.
+    """
     quotes = _traced_whole(messages)
-    trimming = quotes.where("source IS NULL").select("conv_id").distinct()
-    if not trimming.isEmpty():
-        concerned = lookup_null_safe(messages.select("message.conv_id", "*"), trimming, ["conv_id"], "left_semi")
-        quotes = stack([quotes, _traced_in_parts(concerned)])
-    parent = F.max(F.struct(-F.col("level"), "source"))["source"]
-    return quotes.where("source IS NOT NULL").groupBy("message").agg(parent.alias("parent"))
+    untraced = quotes.where("source IS NULL AND NOT is_blank")
+    if not untraced.isEmpty():
+        in_parts = _traced_in_parts(sifted(messages, untraced, ["conv_id"])).where("source IS NOT NULL")
+        quotes = stack([quotes, in_parts.join(untraced, ["message", "passage_no"], "left_semi")])
+    figures = [
+        "max(struct(-level, source)) FILTER (WHERE source IS NOT NULL).source AS parent",
+        "collect_set(passage_no) FILTER (WHERE source IS NOT NULL OR is_blank) AS settled",
+        "count(is_blank) AS quotes",
+    ]
+    outcome = "nvl2(parent, settled, NULL) AS dropped", "quotes - size(settled) AS untraced"
+    links = quotes.groupBy("message").agg(*map(F.expr, figures))
+    return links.selectExpr("message.conv_id", "message", "parent", *outcome)
+
+
+def _threads_in_arrays(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Messages with their link, ``depth`` and ``position``, from sorting a conversation by the paths to them."""
+    entry, link = F.struct("message", "role", "text"), F.struct("message", "parent", "dropped", "untraced")
+    rows = stack([messages.select("conv_id", entry.alias("entry")), links.select("conv_id", link.alias("link"))])
+    gathered = rows.repartition("conv_id").groupBy("conv_id").agg(
+        *named(entries=F.sort_array(F.collect_set("entry")), links=F.collect_list("link"))
+    )
+    aligned = gathered.selectExpr("*", "entries.message AS keys", "links.message AS quoting").withColumn(
+        "links", F.expr("transform(keys, key -> get(links, int(array_position(quoting, key)) - 1))")
+    )
+    # A parent comes before its replies, so its path is known when theirs are made.
+    paths = """aggregate(links, CAST(array() AS array<array<int>>), (paths, link) -> array_append(paths, array_append(
+        coalesce(get(paths, int(array_position(keys, link.parent)) - 1), array()), size(paths))))"""
+    walked = aligned.selectExpr("conv_id", "entries", "links", f"posexplode(sort_array({paths})) AS (position, path)")
+    own = [f"{name}[element_at(path, -1)] AS {name}" for name in ("entries", "links")]
+    placed = walked.selectExpr("conv_id", *own, "size(path) - 1L AS depth", "bigint(position) AS position")
+    return placed.select("conv_id", "entries.*", "links.parent", "links.dropped", "links.untraced", "depth", "position")
 
 
 def _tour(tree: DataFrame) -> DataFrame:
@@ -133,27 +180,55 @@ def _walk_order(tree: DataFrame) -> DataFrame:
     return entries.selectExpr("step.message", "entered - 1 AS position", "depth - 1 AS depth")
 
 
-def thread_messages(conversations: DataFrame) -> DataFrame:
+def _threads_in_slices(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Like ``_threads_in_arrays``, for conversations that no task should hold."""
+    keys = messages.select("conv_id", "message").distinct()
+    linked = stage(keys.join(links.drop("conv_id"), "message", "left"), "reply-links")
+    siblings = ordered(linked, ["conv_id", "parent"], ["message"])
+    if linked.where("parent IS NOT NULL").isEmpty():
+        placed = siblings.with_preceding(position=sum_of(F.lit(1))).rows.withColumn("depth", F.lit(0))
+    else:
+        placed = linked.join(_walk_order(siblings.with_preceding(elder=max_of("message")).rows), "message")
+    return messages.drop("conv_id").dropDuplicates(["message"]).join(placed, "message")
+
+
+def _own_text() -> Column:
+    """A message's text without its dropped passages and the lines that introduce them."""
+
+    def own(passage: Column, number: Column) -> Column:
+        shown = F.when(F.array_contains("dropped", number + 1), _without_attribution(passage)).otherwise(passage)
+        return F.when(~F.array_contains("dropped", number), shown)
+
+    rest = F.btrim(F.array_join(F.transform(_split_passages(), own), ""), F.lit(" \t\n"))
+    return F.when(F.isnull("dropped"), F.col("text")).otherwise(rest)
+
+
+def thread_messages(conversations: DataFrame, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """Link the messages (``conv_id``, ``turn``, ``role``, ``text``) of each conversation by their quotes.
 
     A quoted passage is traced to the earlier message of its conversation that was the first to write at least half of
-    it. Returns the four columns, with quotes and their attribution lines gone from ``text``, and ``reply_to`` (a turn,
-    or null if no quote was traced), ``depth`` in the reply tree, and ``position`` from 0 in an order in which every
-    message is directly followed by its replies and theirs. Messages of the same standing keep the order of their turns.
+    it. Returns the four columns, with the traced passages and their attribution lines gone from ``text``. Any other
+    line that starts with ``>`` stays, and ``untraced`` counts such passages. It adds ``reply_to`` (a turn, or null if
+    no quote was traced), ``depth`` in the reply tree, and ``position`` from 0 in an order in which every message is
+    directly followed by its replies and theirs. Messages of the same standing keep the order of their turns.
 
     A null text becomes empty, as does one that is all quotes, and texts of any length are read in full. Rows with a
     null ``conv_id`` form one conversation. Repeated rows count once. Null turns come last, and tied turns are ordered
     by a hash of their content. Other columns are dropped, and an empty table gives no rows.
     """
-    messages = _messages(conversations)
-    linked = messages.select("message.conv_id", "message").distinct().join(_parents(messages), "message", "left")
-    siblings = ordered(stage(linked, "reply-links"), ["conv_id", "parent"], ["message"])
-    tree = siblings.with_preceding(elder=max_of("message")).rows
-    placed = messages.distinct().join(siblings.rows, "message").join(_walk_order(tree), "message")
-
-    body = F.col("body")
-    own_text = F.when(body.rlike(_QUOTED_LINE), F.btrim(F.regexp_replace(body, _QUOTED_LINE, ""), F.lit(" \t\n")))
-    columns = named(text=own_text.otherwise(body), reply_to=F.col("parent.turn"))
+    messages, weight = _messages(conversations), F.sum(F.octet_length("text") + _MESSAGE_WEIGHT)
+    kinds = messages.groupBy("conv_id").agg(*named(quotes=F.bool_or(_may_quote()), is_large=weight > array_bytes))
+    notable = stage(kinds.where("quotes OR is_large"), "conversations")
+    links = _links(sifted(messages, notable.where("quotes"), ["conv_id"]))
+
+    large = notable.where("is_large").select(F.xxhash64("conv_id").alias("large"))
+    if large.isEmpty():
+        placed = _threads_in_arrays(messages, links)
+    else:
+        large, is_large = broadcast_if_few(large), F.xxhash64("conv_id") == F.col("large")
+        usual, others = ([rows.join(large, is_large, how) for rows in (messages, links)] for how in ("anti", "semi"))
+        placed = stack([_threads_in_arrays(*usual), _threads_in_slices(*others)])
+    columns = named(text=_own_text(), reply_to=F.col("parent.turn"), untraced=F.zeroifnull("untraced"))
     return placed.select("conv_id", "message.turn", "role", *columns, "depth", "position")
 
 
@@ -161,15 +236,17 @@ def format_conversations(threaded: DataFrame, part_messages: int = 64, template:
     """Threaded messages as chat transcripts: ``conv_id``, ``part``, its ``turns``, their ``replies_to`` and ``text``.
 
     ``template`` takes a message's role, ``unknown`` for null, and its text. A conversation goes on in a further part
-    after every ``part_messages`` messages.
+    after every ``part_messages`` messages, and ``untraced`` sums the quotes that stay in a part. Every row is one
+    message, also a repeated one. Other columns are ignored, and an empty table gives no rows.
     """
     formatted = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("text")
     messages = F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", formatted))).alias("messages")
-    parts = threaded.groupBy("conv_id", F.expr(f"position div {part_messages}").alias("part")).agg(messages)
-    return parts.selectExpr(
+    parts = threaded.groupBy("conv_id", F.expr(f"position div {part_messages}").alias("part"))
+    return parts.agg(messages, F.sum("untraced").alias("untraced")).selectExpr(
         "conv_id",
         "part",
         "messages.turn AS turns",
         "messages.reply_to AS replies_to",
         "array_join(messages.text, '') AS text",
+        "untraced",
     )

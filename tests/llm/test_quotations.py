@@ -3,11 +3,13 @@
 import random
 import re
 import textwrap
+from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from tendermill.llm import queries
-from tendermill.llm.quotations import format_conversations, thread_messages
+from tendermill.llm.quotations import ARRAY_BYTES, format_conversations, thread_messages
 from tests.comparing import executed_plan
 from tests.llm.made_up import in_order, stored_rows, text_of, tuples
 
@@ -39,14 +41,15 @@ def test_nested_partial_and_rewrapped_quotes_lead_to_their_sources(spark):
         (0, None, 0, texts[0]),
         (2, 0, 1, "Lower the rack."),
         (3, 2, 2, "That worked."),
-        (6, 0, 1, "A gas one."),
+        (6, 0, 1, "> Somebody else said this in private.\nA gas one."),
         (1, None, 0, texts[1]),
         (4, 1, 1, "Got it.\nNo idea."),
-        (5, None, 0, "Well put, and 2 > 1."),
-        (7, None, 0, ""),
+        (5, None, 0, texts[5]),
+        (7, None, 0, texts[7]),
         (8, None, 0, texts[8]),
-        (9, None, 0, "Wrong thread."),
+        (9, None, 0, "> Lower the rack.\nWrong thread."),
     ]
+    assert [row.turn for row in in_reply_order if row.untraced] == [6, 5, 7, 9]
     parts = format_conversations(threaded, part_messages=2, template="%s: %s;")
     assert tuples(parts.where("conv_id = 1 AND part = 1"), "turns", "replies_to", "text") == [
         ([3, 6], [2, 0], "user: That worked.;user: A gas one.;")
@@ -54,7 +57,66 @@ def test_nested_partial_and_rewrapped_quotes_lead_to_their_sources(spark):
     assert not re.search("Python|Arrow|Pandas", executed_plan(parts))
 
 
-def test_a_chain_a_star_and_random_trees_are_walked_depth_first(spark):
+def test_code_and_lines_that_quote_nobody_stay(spark):
+    answer = "Try:\n```python\n>>> 1 + 1\n```\n>= 5 is fine\n\n> Note: back up first\n"
+    introduced = f"{'A very long name ' * 30}wrote:\n> 1 + 1\n>\n{answer}"
+    rows = [(1, turn, "user", text) for turn, text in enumerate(["1 + 1", answer, introduced])]
+    threaded = tuples(thread_messages(conversations(spark, rows)), "turn", "reply_to", "untraced", "text")
+    assert threaded == [(0, None, 0, "1 + 1"), (1, None, 2, answer), (2, 0, 2, answer.strip())]
+
+
+def plain_threads(texts):
+    """Turn, parent, depth, untraced quotes and text in reply order, for quotes that are whole passages or nobody's."""
+    writers, messages = {}, []
+    for turn, text in enumerate(texts):
+        sources, kept, untraced = [], [], 0
+        for level, lines in groupby(text.split("\n"), lambda line: re.match("[ >]*", line)[0].count(">")):
+            passage = "\n".join(lines)
+            letters = "".join(filter(str.isalnum, passage.lower()))
+            if level and writers.get(letters, turn) < turn:
+                sources.append((-level, writers[letters]))
+            else:
+                kept.append(passage)
+                untraced += level > 0
+            if not level:
+                writers.setdefault(letters, turn)
+        messages.append((max(sources)[1] if sources else None, untraced, "\n".join(kept).strip() if sources else text))
+
+    def walk(parent, depth):
+        for turn, (other, *rest) in enumerate(messages):
+            if other == parent:
+                yield turn, parent, depth, *rest
+                yield from walk(turn, depth + 1)
+
+    return walk(None, 0)
+
+
+def test_parsing_linking_and_order_agree_with_plain_python(spark):
+    draw = random.Random(2)
+
+    def passage(level):
+        lines = textwrap.wrap(draw.choice((str, str.upper))(text_of(draw.randrange(8), 24)), draw.randint(60, 200))
+        return "\n".join(draw.choice((">", "> ", " >")) * level + line for line in lines)
+
+    def message():
+        return "\n".join(passage(level) for level, _ in groupby(draw.choices((0, 0, 1, 1, 2, 3), k=draw.randint(1, 5))))
+
+    threads = [[message() for _ in range(draw.randint(1, 12))] for _ in range(60)]
+    rows = [(n, turn, "user", text) for n, texts in enumerate(threads) for turn, text in enumerate(texts)]
+    expected = [(n, place, *step) for n, texts in enumerate(threads) for place, step in enumerate(plain_threads(texts))]
+    threaded = thread_messages(conversations(spark, rows))
+    columns = "conv_id", "position", "turn", "reply_to", "depth", "untraced", "text"
+    assert tuples(threaded, *columns) == in_order(expected)
+
+
+def test_a_huge_conversation_without_quotes_is_numbered_by_turn(spark):
+    columns = "if(id % 3 = 0, 0, id) AS conv_id", "-id AS turn", "'user' AS role", "'hi' AS text"
+    rows = spark.range(30_000).selectExpr(*columns)
+    assert thread_messages(rows).where("position = if(conv_id = 0, 9999 + turn / 3, 0) AND depth = 0").count() == 30_000
+
+
+@pytest.mark.parametrize("array_bytes", [ARRAY_BYTES, 200_000])
+def test_a_chain_a_star_and_random_trees_are_walked_depth_first(spark, array_bytes):
     draw = random.Random(1)
     trees = [[None, *range(60)], [None] + [0] * 60, [None]]
     trees += [[draw.choice([None, *range(turn)]) for turn in range(size)] for size in (5, 17, 40)]
@@ -70,7 +132,7 @@ def test_a_chain_a_star_and_random_trees_are_walked_depth_first(spark):
 
     rows = [(n, turn, "user", text(turn, parent)) for n, tree in enumerate(trees) for turn, parent in enumerate(tree)]
     expected = [(*step, position) for n in range(len(trees)) for position, step in enumerate(walk(n, None, 0))]
-    threaded = thread_messages(conversations(spark, rows))
+    threaded = thread_messages(conversations(spark, rows), array_bytes)
     assert tuples(threaded, "conv_id", "turn", "reply_to", "depth", "position") == in_order(expected)
 
 
