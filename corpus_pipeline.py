@@ -7,6 +7,7 @@ together, so a null or tied id drags no other row along. Only near-duplicate rem
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +69,25 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def main() -> None:
-    """Run the pipeline from the command line or through spark-submit."""
+def write_sequences(spark: SparkSession, output_dir: str) -> None:
+    """Add the table ``sequences`` to the folder of a finished run, with the token ids that its packing planned."""
+    docs, plan = (spark.read.parquet(table_path(output_dir, name)) for name, _ in STAGES[-2:])
+    layout = read_vocabulary(WORD_BPE), queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT_ID
+    packing.fill_sequences(plan, docs, *layout).write.parquet(table_path(output_dir, "sequences"), compression="zstd")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or through spark-submit, which must be given a key for the pseudonyms."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--input", required=True, help="the folder that holds documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="a new folder for the result of every stage")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.input, arguments.output)
+    parser.add_argument("--sequences", action="store_true", help="also write the token ids of every sequence")
+    arguments, spark = parser.parse_args(argv), build_session()
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None):
+        raise SystemExit(f"set {queries.PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, arguments.input, arguments.output)
+    if arguments.sequences:
+        write_sequences(spark, arguments.output)
 
 
 if __name__ == "__main__":
