@@ -102,7 +102,11 @@ def plan_sequences(
 
 
 def fill_sequences(plan: DataFrame, docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
-    """The sequences of a plan for the same arguments: ``sequence_id``, ``input_ids`` and its pieces' ``offsets``."""
+    """The sequences of a plan for the same arguments: ``sequence_id``, ``input_ids`` and its pieces' ``offsets``.
+
+    Every piece of the plan is filled, also those of repeated rows and of null ids, and a null or empty text is just
+    ``end_id``. Other columns of ``docs`` are ignored, whatever their names, and an empty plan gives no rows.
+    """
     pieces = _cut_pieces(docs, vocabulary, capacity, end_id, with_ids=True).drop("start").dropDuplicates(_PIECE_KEY)
     placed = lookup_null_safe(plan, pieces, _PIECE_KEY, "inner")
     in_order = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tendermill.llm import queries
 from tendermill.workspace import stage
 from tests.llm.made_up import documents, in_order, odd_documents, text_of, tuples
 
@@ -50,3 +51,15 @@ def test_each_stage_removes_or_changes_its_own_cases_among_odd_rows(spark, side_
 def test_the_whole_run_from_stored_documents(spark, side_tables, rows, packed):
     documents(spark, rows).write.parquet(f"{side_tables}/documents.parquet")
     assert tuples(corpus_pipeline.run(spark, side_tables), "doc_id", "length") == packed
+
+
+def test_the_command_line_needs_a_key_and_can_write_the_token_ids(spark, side_tables, monkeypatch, library_ids):
+    documents(spark, [(1, "Some text")]).write.parquet(f"{side_tables}/documents.parquet")
+    session, arguments = spark.newSession(), ["--input", side_tables, "--output", f"{side_tables}/out", "--sequences"]
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: session)
+    with pytest.raises(SystemExit, match=queries.PSEUDONYM_KEY_SETTING):
+        corpus_pipeline.main(arguments)
+    session.conf.set(queries.PSEUDONYM_KEY_SETTING, "a key made up for the test")
+    corpus_pipeline.main(arguments)
+    written = spark.read.parquet(f"{side_tables}/out/sequences.parquet")
+    assert tuples(written, "input_ids") == [([*library_ids("Some text"), queries.END_OF_DOCUMENT_ID],)]

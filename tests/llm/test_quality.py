@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter
 
 import pytest
@@ -69,6 +70,37 @@ def test_bands_are_fitted_per_script_and_a_flood_of_junk_does_not_move_them(spar
     assert tuples(quality.judge_quality(mislabelled, [pieces]).where("NOT kept"), "doc_id") == [(30,)]
 
 
+def plain_band(values, rules, measure):
+    def band(some):
+        median = statistics.median_low(some)
+        reach = max(rules.spread * statistics.median_low(abs(one - median) for one in some), rules.least_reach[measure])
+        return median - reach, median + reach
+
+    low, high = band(values)
+    return band([value for value in values if low <= value <= high])
+
+
+def test_bands_and_verdicts_equal_those_of_plain_medians(spark):
+    draw, rules = random.Random(1), quality.QualityRules()
+    rows = [
+        {"doc_id": n, "language": f"lang{n % 2}", "base_failed": n % 9 == 0, **dict.fromkeys(quality.COUNTS, n)}
+        | {name: round(draw.gauss(n % 2, 0.5) * draw.choice((1, 1, 1, 4)), 3) for name in quality.MEASURES}
+        | {"signature": [draw.getrandbits(31) for _ in range(32)]}
+        for n in range(400)
+    ]
+    expected = []
+    for own in (rows[::2], rows[1::2]):
+        passing = [row for row in own if not row["base_failed"]]
+        bands = {name: plain_band([row[name] for row in passing], rules, name) for name in quality.MEASURES}
+        for row in own:
+            outside = [name for name, (low, high) in bands.items() if not low <= row[name] <= high]
+            expected.append((row["doc_id"], outside, not (outside or row["base_failed"])))
+    measured = spark.createDataFrame(rows)
+    judged = quality.apply_bands(measured, quality.fit_bands(measured, rules))
+    assert tuples(judged, "doc_id", "outside_bands", "kept") == in_order(expected)
+    assert 100 < sum(kept for *_, kept in expected) < 300
+
+
 def junk_words(seed, length):
     # Made up: prose with a run of symbols after every word.
     draw = random.Random(str(seed))
