@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup_null_safe
+from tendermill.operators.joins import lookup_null_safe, sifted
 from tendermill.operators.ordered import ordered, sum_of
 from tendermill.operators.shaping import named
 
@@ -50,10 +50,22 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, keys, F.first, rows.columns, {})
 
 
+def _stored_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct stored keys that may be among the incoming ones. The others never leave the scan."""
+    return sifted(stored.select(*keys), incoming, keys).distinct()
+
+
 def _unless_stored(firsts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """With one row per key on both sides no key can crowd, so a plain join will do."""
     key = F.struct(*keys).alias("_key")
-    return firsts.select("*", key).join(stored.select(key).distinct(), "_key", "left_anti").drop("_key")
+    known = _stored_keys(stored, firsts, keys).select(key)
+    return firsts.select("*", key).join(known, "_key", "left_anti").drop("_key")
+
+
+def with_is_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_stored``: whether a stored row has the same key."""
+    known = _stored_keys(stored, incoming, keys).withColumn("is_stored", F.lit(True))
+    return lookup_null_safe(incoming, known, keys, "left").fillna(False, ["is_stored"])
 
 
 def new_records(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -73,8 +85,12 @@ def with_merge_action(
     return lookup_null_safe(incoming, unknown, keys, "left").withColumn("action", action).drop("_first")
 
 
-def with_seq_after(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number rows along their unique ``order``, without gaps and going on from the highest stored ``seq``."""
-    first_seq = stored.agg(F.zeroifnull(F.max("seq")) + 1).scalar()
+def with_seq_from(rows: DataFrame, first_seq: Column | int, order: Sequence[str]) -> DataFrame:
+    """Number rows along their unique ``order``, without gaps."""
     numbered = ordered(rows, [], order).with_preceding(seq=sum_of(F.lit(1))).rows
     return numbered.withColumn("seq", first_seq + F.col("seq"))
+
+
+def with_seq_after(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like ``with_seq_from``, going on from the highest stored ``seq``."""
+    return with_seq_from(rows, stored.agg(F.zeroifnull(F.max("seq")) + 1).scalar(), order)

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +11,13 @@ CATALOGUE_ROW_LIMIT = 10_000
 BROADCAST_KEY_LIMIT = 250_000
 BLOCK_ROWS = 256
 
+# The sieve has at most this many words of 64 bits. Up to 16 million keys, it lets under 4% of the other rows through.
+SIEVE_WORDS = 1 << 21
+_SIEVE_SHIFTS = (32, 40, 48, 56)
+
+# ``lookup`` or ``DataFrame.join``: a function of two tables, their key and the kind of join.
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join rows, which may crowd on one key, to a table that has few rows per key.
@@ -32,6 +39,21 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
     return lookup(rows.withColumn("_key", key), keyed_table, "_key", how).drop("_key")
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key ``wanted`` has, with null equal to null, and a few others; the rows are not shuffled.
+
+    Put before an exact join, it makes that join's shuffle follow the wanted keys instead of the whole table. The sieve
+    is a Bloom filter with all bits of a key in one word. Only the words in use are broadcast, so it is tiny for a few
+    keys and never has more than ``SIEVE_WORDS`` rows. Spark's own run-time filters do not apply to anti-joins.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in _SIEVE_SHIFTS))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def pair_up(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Inner equi-join of two tables that may both crowd on one key.
 

@@ -3,9 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -41,27 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    earlier = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Keep rows as a Parquet table in the shared folder, and let Spark free the shuffles that led to them.
+    """Keep rows as a Parquet table in the shared folder.
 
-    Unlike a checkpoint, the table is read column by column and the planner knows its true size.
+    Unlike a checkpoint, the table is read column by column and the planner knows its true size. From the first call
+    on, the session frees the shuffle files of each query as it ends.
     """
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, purpose)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path, compression="zstd")
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
