@@ -205,8 +205,10 @@ EXTRACTED_DATASETS = (LISTINGS, RESULTS, MEASURED_EVALUATIONS)
 RECURRING_TABLES = {LISTINGS: "recurring_listings", EVALUATIONS: "recurring_evaluations"}
 
 _SELLER_ROW = struct(capture_id=LONG, row_pos=INT, bid_id=TEXT, seller_name=TEXT)
+_FILE = struct(file_id=LONG, written_at=TIME, dataset=TEXT, file_format=TEXT, body=TEXT)
 
-# The input tables. The first column of each gives its order of arrival.
+# The input tables. The first column of each gives its order of arrival. ``records_before`` is optional: it is
+# set on the several rows in which a very large JSON file is stored.
 TABLES = {
     **{dataset.name: dataset.stored for dataset in DATASETS},
     **{name: dataset.stored for dataset, name in RECURRING_TABLES.items()},
@@ -214,7 +216,7 @@ TABLES = {
     "technical_rows": struct(_SELLER_ROW, participated_on=TEXT, mse_mii_status=TEXT, tech_status=TEXT),
     "financial_rows": struct(_SELLER_ROW, offered_item=TEXT, price_text=TEXT, rank_text=TEXT),
     "portal_pages": struct(page_id=LONG, run_id=LONG, captured_at=TIME, page_kind=TEXT, url=TEXT, html=TEXT),
-    "export_files": struct(file_id=LONG, written_at=TIME, dataset=TEXT, file_format=TEXT, body=TEXT),
+    "export_files": struct(_FILE, records_before=INT),
     "header_synonyms": struct(synonym_id=LONG, panel=TEXT, field_order=INT, field_name=TEXT, fragment=TEXT),
     "page_selectors": struct(
         selector_id=LONG,

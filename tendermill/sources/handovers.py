@@ -3,20 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.operators.shaping import named
-from tendermill.schemas import DATASETS
+from tendermill.operators.joins import lookup
+from tendermill.operators.ordered import ordered, sum_of
+from tendermill.operators.shaping import conform, named, stack
+from tendermill.schemas import DATASETS, TABLES
+from tendermill.sources.large_json import split_json_files
 
+WHOLE_FILE_BYTES = 16 << 20
 
-def read_handed_over_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file below the folder whose name contains that of a dataset, oldest file first."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{json,csv}")
+
+def read_handed_over_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The non-empty files below the folder whose name contains that of a dataset, numbered from the oldest.
+
+    A file is one row. But a JSON array above ``whole_file_bytes`` is several rows under one ``file_id``, each with a
+    smaller array and the number of ``records_before`` it, so no later job has to hold it either.
+    """
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{json,csv}")
     name = F.substring_index("path", "/", -1)
     dataset = F.regexp_substr(name, F.lit("|".join(dataset.name for dataset in DATASETS)))
+    files, is_large = found.where(dataset.isNotNull()), name.endswith(".json") & (F.col("length") > whole_file_bytes)
     columns = named(
-        file_id=F.monotonically_increasing_id(),
         written_at=F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
         dataset=dataset,
         file_format=F.substring_index(name, ".", -1),
-        body=F.make_valid_utf8(F.col("content").cast("string")),
     )
-    return files.where(dataset.isNotNull()).orderBy("modificationTime", "path").select(*columns)
+    oldest_first = ordered(files.select("path", *columns), [], ["written_at", "path"])
+    bodies = [files.where(~is_large).selectExpr("path", "make_valid_utf8(string(content)) AS body")]
+    if not files.where(is_large).isEmpty():
+        bodies.append(split_json_files(spark, folder, whole_file_bytes))
+    numbered = oldest_first.with_preceding(file_id=sum_of(F.lit(1))).rows
+    return conform(lookup(stack(bodies), numbered, "path"), TABLES["export_files"])

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, MapType
 
+from tendermill.operators.shaping import conform
 from tendermill.schemas import INT, LONG, TEXT, TIME, struct
 from tendermill.sources.documents import read_documents, ship_with_tasks
 from tendermill.sources.tables import spread
@@ -108,12 +109,24 @@ def _split(body: str | None) -> tuple[str, list[tuple]]:
         return "malformed", []
 
 
+def outline(body: str) -> tuple[str, int]:
+    """A file's state, and the number of elements or members on its top level."""
+    try:
+        try:
+            value = _parse(body)
+        except RecursionError:
+            value = _parse(_with_deep_values_quoted(body))
+    except ValueError:
+        return "malformed", 0
+    return "ok" if isinstance(value, list) else "not_array", len(value) if isinstance(value, (list, dict)) else 0
+
+
 def _read_files(files: Iterator[tuple]) -> Iterator[tuple]:
-    for *file, body in files:
+    for *file, records_before, body in files:
         state, elements = _split(body)
         if not elements:
             yield *file, state, None, None, None, None
-        for record_no, element in enumerate(elements, 1):
+        for record_no, element in enumerate(elements, (records_before or 0) + 1):
             yield *file, state, record_no, *element
 
 
@@ -122,7 +135,7 @@ def json_elements(files: DataFrame) -> DataFrame:
 
     ``file_state`` is ok, missing, malformed or not_array. An object has its top-level ``fields``, each with its JSON
     ``kind`` and ``text``, and for an array the ``entries`` with their own text and fields. Any other element has just
-    a ``kind`` and ``text``.
+    a ``kind`` and ``text``. The parts of a very large file number their records on from ``records_before``.
     """
-    bodies = spread(files.where("file_format = 'json'").select(*_FILE.names, "body"))
-    return read_documents(bodies, _read_files, _ELEMENT)
+    bodies = conform(files.where("file_format = 'json'"), struct(_FILE, records_before=INT, body=TEXT))
+    return read_documents(spread(bodies), _read_files, _ELEMENT)

@@ -152,7 +152,7 @@ def test_handed_over_files_are_numbered_from_oldest_to_newest(spark, tmp_path):
     for name, modified in ages.items():
         (tmp_path / name).write_text("é")
         os.utime(tmp_path / name, (modified, modified))
-    files = read_handed_over_files(spark, str(tmp_path)).orderBy("file_id").drop("file_id")
+    files = read_handed_over_files(spark, str(tmp_path)).orderBy("file_id").drop("file_id", "records_before")
     assert [tuple(file) for file in files.collect()] == [
         (datetime(1970, 1, 1, 0, 1), "vendor_evaluations", "json", "é"),
         (datetime(1970, 1, 1, 0, 2), "bid_listings", "csv", "é"),
