@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins need not sort the buckets of the cleaned tables again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every start of a stream would compile all its generated code again.
     "spark.sql.artifact.isolation.enabled": "false",

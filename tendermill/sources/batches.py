@@ -5,7 +5,7 @@ running it again changes nothing. Readers pass over a folder that has no success
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tendermill.operators.dedup import first_per_key
 from tendermill.operators.shaping import conform, stack
 from tendermill.schemas import FLAG, LONG, struct
 from tendermill.sources import folders
+from tendermill.sources.logged import LOG_FOLDER
 from tendermill.sources.tables import read_parquet, table_path
 
 logger = logging.getLogger(__name__)
@@ -53,7 +54,8 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows in place of whatever an earlier attempt left, and return them as stored."""
-        if folders.exists(self.spark, f"{self._folder(batch_id + 1)}/_SUCCESS"):
+        foreign = f"{self._folder(batch_id + 1)}/_SUCCESS", f"{self.path}/{LOG_FOLDER}"
+        if any(folders.exists(self.spark, path) for path in foreign):
             raise ValueError(f"{self.path} is past batch {batch_id}; it belongs to another job or a lost checkpoint")
         logger.info("writing %s", self._folder(batch_id))
         writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -92,9 +94,13 @@ class KeyedTable:
         newest = first_per_key(changes.withColumn("age", F.negative("changed_in")), self.keys, ["age"])
         return newest.where("NOT is_removed")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._changes_since_snapshot(None)).select(*self.schema.names)
+    def next_batch(self) -> int:
+        """The id of the first batch that has not finished."""
+        return max(self._changes.batch_ids(), default=-1) + 1
+
+    def read(self, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that ``choose`` keeps by their key before anything is shuffled."""
+        return self._current(choose(self._changes_since_snapshot(None))).select(*self.schema.names)
 
     def write(self, batch_id: int, rows: DataFrame, remove_if: Column | None = None) -> None:
         """Insert or replace ``rows`` by key; for those that meet ``remove_if``, remove the key instead."""

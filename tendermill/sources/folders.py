@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,14 +16,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """The numbers of the subfolders called ``name=NUMBER``, in order; none if the folder is missing."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as the catalogue needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    parts = [entry.getPath().getName().partition("=") for entry in entries]
+    return [entry.getPath().getName() for entry in entries]
+
+
+def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers of the subfolders called ``name=NUMBER``, in order; none if the folder is missing."""
+    parts = [entry.partition("=") for entry in names(spark, folder)]
     return sorted(int(number) for prefix, _, number in parts if prefix == name)
 
 
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
+    """Write a small file and any missing folders above it. Without ``overwrite``, one that exists is an error."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, overwrite)) as file:
+        file.write(text.encode())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, folder)

@@ -11,7 +11,7 @@ from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tendermill.operators.dedup import drop_copies
 from tendermill.schemas import FLAG, INT, LONG, TEXT, TEXTS, TIME, struct
@@ -193,6 +193,12 @@ def pages_of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
     return spread(pages.where(F.col("page_kind").isin(*kinds)))
 
 
+def parsed_schema(*parts: PagePart) -> StructType:
+    """The columns of a page of which these parts were read."""
+    captured = struct(page_id=LONG, run_id=LONG, captured_at=TIME, page_kind=TEXT)
+    return struct(captured, **{part.name: part.kind for part in parts})
+
+
 def read_parts(pages: DataFrame, *parts: PagePart) -> DataFrame:
     """Pages, also of a stream, with a column for each part in place of the markup. Some copies may remain."""
     readers = [part.read for part in parts]
@@ -205,9 +211,7 @@ def read_parts(pages: DataFrame, *parts: PagePart) -> DataFrame:
                 root = parse(html)
                 yield page_id, *capture, *[reader(root) for reader in readers]
 
-    captured = struct(page_id=LONG, run_id=LONG, captured_at=TIME, page_kind=TEXT)
-    schema = struct(captured, **{part.name: part.kind for part in parts})
-    return read_documents(pages.select(*captured.names, "html"), read, schema)
+    return read_documents(pages.select(*parsed_schema().names, "html"), read, parsed_schema(*parts))
 
 
 def parse_pages(pages: DataFrame, *parts: PagePart) -> DataFrame:

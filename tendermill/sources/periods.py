@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendermill.schemas import DAY, LONG, struct
+from tendermill.operators.joins import sifted
+from tendermill.schemas import DAY, INT, LONG, struct
 from tendermill.sources import folders
 from tendermill.sources.tables import empty_table, replace_partitions, table_path
 
+BID_BUCKETS = 1024
+
 
 def period_of(moment: Column, days: int) -> Column:
     """The first day of the stretch of ``days`` in which a moment lies."""
@@ -22,16 +25,36 @@ def listed_periods(rows: DataFrame, periods: Column) -> list[str]:
     return [period for (period,) in rows.select(F.explode(periods.cast("array<string>"))).distinct().collect()]
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("bid_id"), BID_BUCKETS).cast("int")
+
+
 class PeriodTable:
-    """Rows in ``period=DAY/batch=N`` folders. A replayed batch has the same rows, and so replaces its own folders."""
+    """Rows of bids in ``period=DAY/batch=N`` folders, ordered inside each file by a ``bucket`` that hashes the bid.
+
+    A replayed batch has the same rows, and so replaces its own folders.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, table_path(folder, name), struct(schema, period=DAY, batch=LONG)
+        self.spark, self.path = spark, table_path(folder, name)
+        self.schema = struct(schema, bucket=INT, period=DAY, batch=LONG)
 
     def write(self, batch_id: int, rows: DataFrame, period: Column) -> None:
         """Store a batch's rows, each in its period."""
-        placed = rows.withColumns({"period": period, "batch": F.lit(batch_id)})
-        replace_partitions(placed, self.schema, self.path, "period", "batch")
+        placed = rows.withColumns({"bucket": _bucket(), "period": period, "batch": F.lit(batch_id)})
+        replace_partitions(placed, self.schema, self.path, "period", "batch", sort_by=["bucket"])
+
+    def read_bids(self, bids: DataFrame, periods: Column, before: int) -> DataFrame:
+        """What earlier batches stored for some bids in the ``periods`` listed for them, with a few rows of others.
+
+        The scan skips the Parquet pages that hold none of these bids' buckets.
+        """
+        places = bids.select(F.explode(periods.cast("array<string>")).alias("period"), _bucket().alias("bucket"))
+        days, buckets = places.agg(F.collect_set("period"), F.collect_set("bucket")).first()
+        rows = self.read(days).where(F.col("batch") < before)
+        if len(buckets) <= BID_BUCKETS // 2:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        return sifted(rows, bids, ["bid_id"])
 
     def read(self, periods: Iterable[str]) -> DataFrame:
         """The rows of some periods. The folders of the others are not even listed."""

@@ -50,10 +50,13 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
-def replace_partitions(rows: DataFrame, schema: StructType, path: str, *partition_by: str) -> None:
+def replace_partitions(
+    rows: DataFrame, schema: StructType, path: str, *partition_by: str, sort_by: Sequence[str] = ()
+) -> None:
     """Replace those partitions of a stored table for which there are rows, and leave the others untouched."""
     logger.info("updating %s", path)
-    writer = conform(rows, schema).hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    placed = conform(rows, schema).hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    writer = placed.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
