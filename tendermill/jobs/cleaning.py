@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.operators import quality
+from tendermill.operators.normalize import clean, normalize
 from tendermill.operators.shaping import stack
-from tendermill.schemas import Dataset
+from tendermill.schemas import ARRIVAL, Dataset, struct
 from tendermill.settings import DEFAULTS, Settings
+from tendermill.sources.buckets import BidTable, crowded_bids, read_bucketed, write_bucketed
 from tendermill.sources.flat_files import FORMATS, write_flat, write_flat_unless_empty
 from tendermill.workspace import materialize, materialize_all, run_together
 
@@ -42,6 +44,20 @@ def time_stamp(moment: datetime | None) -> str:
     return (moment or datetime.now(UTC).replace(tzinfo=None)).isoformat(timespec="seconds")
 
 
+def store_normalized(raw: DataFrame, dataset: Dataset, folder: str, settings: Settings = DEFAULTS) -> None:
+    """Store the normalized rows with their place and time of arrival, in a bucket per shuffle partition."""
+    buckets = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Only evaluations have more than one row per bid.
+    crowded = crowded_bids(clean(raw, dataset, ["bid_id"]), buckets) if len(dataset.key) > 1 else []
+    rows = normalize(raw, dataset, [*dataset.cleaned.names, "scraped_at"], amount_places=settings.amount_places)
+    write_bucketed(rows, folder, dataset.cleaned_name, buckets, crowded)
+
+
+def read_normalized(spark: SparkSession, folder: str, dataset: Dataset) -> BidTable:
+    """What ``store_normalized`` stored."""
+    return read_bucketed(spark, struct(ARRIVAL, dataset.cleaned), folder, dataset.cleaned_name)
+
+
 def write_cleaned(normalized: DataFrame, dataset: Dataset, folder: str, formats: Sequence[str] = FORMATS) -> None:
     """Write the cleaned columns of materialized rows in their fixed order; an empty table gives no files."""
     rows = normalized.select(*dataset.cleaned.names)

@@ -9,7 +9,7 @@ from tendermill.functions.dates import is_unreadable_date
 from tendermill.functions.numbers import total
 from tendermill.functions.text import strip
 from tendermill.operators.dedup import first_per_key
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import Join, lookup
 from tendermill.operators.normalize import clean, kept_columns
 from tendermill.operators.shaping import labels, named, side_by_side, stack
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS, Dataset
@@ -80,15 +80,15 @@ def profile(tallied: DataFrame, dataset: Dataset) -> DataFrame:
     return counted.withColumn("table_is_valid", F.col("output_rows") > 0)
 
 
-def orphan_evaluations(evaluations: DataFrame, results: DataFrame) -> DataFrame:
+def orphan_evaluations(evaluations: DataFrame, results: DataFrame, join: Join = lookup) -> DataFrame:
     """Evaluations whose bid has no result; those without a bid id always count."""
-    return lookup(evaluations, results.select("bid_id"), "bid_id", "left_anti").select(*evaluations.columns)
+    return join(evaluations, results.select("bid_id"), "bid_id", "left_anti").select(*evaluations.columns)
 
 
-def inconsistent_winners(evaluations: DataFrame, results: DataFrame) -> DataFrame:
+def inconsistent_winners(evaluations: DataFrame, results: DataFrame, join: Join = lookup) -> DataFrame:
     """Awarded evaluations, with ``winner_name``, whose bid's result names somebody else."""
     winners = results.where("winner_name IS NOT NULL").select("bid_id", "winner_name")
-    awards = lookup(evaluations.where("awarded_flag"), winners, "bid_id")
+    awards = join(evaluations.where("awarded_flag"), winners, "bid_id", "inner")
     return awards.where("vendor_name IS DISTINCT FROM winner_name")
 
 
@@ -100,9 +100,9 @@ def misstated_awards(evaluations: DataFrame, results: DataFrame) -> DataFrame:
     return misstated.withColumn("difference", F.expr("awarded_value - quoted_price"))
 
 
-def listings_without_results(listings: DataFrame, results: DataFrame) -> DataFrame:
+def listings_without_results(listings: DataFrame, results: DataFrame, join: Join = DataFrame.join) -> DataFrame:
     """Listings with a bid id that no result has."""
-    return listings.where("bid_id IS NOT NULL").join(results.select("bid_id"), "bid_id", "left_anti")
+    return join(listings.where("bid_id IS NOT NULL"), results.select("bid_id"), "bid_id", "left_anti")
 
 
 def integrity_findings(listings: DataFrame, results: DataFrame, evaluations: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import total
-from tendermill.jobs.cleaning import write_cleaned
+from tendermill.jobs.cleaning import store_normalized, write_cleaned
 from tendermill.operators import validate
 from tendermill.operators.normalize import curate, normalize
 from tendermill.operators.pricing import FLAG_INPUTS, bid_flags
 from tendermill.operators.shaping import named, stack, with_doubles
 from tendermill.plans.inputs import curated
-from tendermill.schemas import DATASETS, EVALUATIONS, LISTINGS, RESULTS, Dataset
+from tendermill.schemas import DATASETS, EVALUATIONS, LISTINGS, LONG, RESULTS, Dataset, struct
 from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.flat_files import FORMATS, read_flat
-from tendermill.sources.tables import read_table, write_table
+from tendermill.sources.tables import read_parquet, read_table, table_path, write_table
 from tendermill.workspace import materialize, new_folder, run_together
 
 # The free-text column of each dataset whose length shows whether an export lost characters.
@@ -25,8 +25,10 @@ _WITNESS_TEXT = {LISTINGS: "item_category", RESULTS: "winner_name", EVALUATIONS:
 def _store_normalized(
     spark: SparkSession, data_dir: str, output_dir: str | None, dataset: Dataset, settings: Settings
 ) -> DataFrame:
-    rows = normalize(read_table(spark, data_dir, dataset.name), dataset, amount_places=settings.amount_places)
-    return with_doubles(write_table(rows, output_dir or new_folder(spark, "cleaned"), dataset.cleaned_name))
+    folder = output_dir or new_folder(spark, "cleaned")
+    store_normalized(read_table(spark, data_dir, dataset.name), dataset, folder, settings)
+    stored = read_parquet(spark, struct(struct(seq=LONG), dataset.cleaned), table_path(folder, dataset.cleaned_name))
+    return with_doubles(stored)
 
 
 def normalize_listings(

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermill.jobs.cleaning import read_normalized
 from tendermill.operators.normalize import clean, curate, curate_bids, kept_columns, normalize
 from tendermill.operators.shaping import stack
-from tendermill.schemas import LONG, RECURRING_TABLES, Dataset, struct
-from tendermill.sources.tables import has_table, read_parquet, read_table, read_table_if_present, table_path
+from tendermill.schemas import RECURRING_TABLES, Dataset
+from tendermill.sources.buckets import BidTable
+from tendermill.sources.tables import has_table, read_table, read_table_if_present
 
 
 def cleaned(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
@@ -14,15 +16,20 @@ def cleaned(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str)
     return clean(read_table(spark, data_dir, dataset.name), dataset, columns)
 
 
-def normalized(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
+def normalized_table(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> BidTable:
     """The first cleaned row of every record key.
 
-    A folder without the raw table may hold those rows ready, as the ``normalize_*`` plans store them.
+    A folder without the raw table may hold those rows ready and in buckets, as the ``normalize_*`` plans store them.
     """
     if not has_table(spark, data_dir, dataset.name) and has_table(spark, data_dir, dataset.cleaned_name):
-        stored = read_parquet(spark, struct(dataset.cleaned, seq=LONG), table_path(data_dir, dataset.cleaned_name))
-        return stored.select(*kept_columns(dataset, columns, ["seq"]))
-    return normalize(read_table(spark, data_dir, dataset.name), dataset, columns)
+        kept = kept_columns(dataset, columns, ["seq"])
+        return read_normalized(spark, data_dir, dataset).transform(lambda rows: rows.select(*kept))
+    return BidTable(loose=normalize(read_table(spark, data_dir, dataset.name), dataset, columns))
+
+
+def normalized(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
+    """All rows of ``normalized_table``."""
+    return normalized_table(spark, data_dir, dataset, *columns).rows
 
 
 def curated(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendermill.jobs.cleaning import RawTable, write_quality_report
 from tendermill.operators import quality
 from tendermill.operators.shaping import stack, with_doubles
-from tendermill.plans.inputs import cleaned, curated, normalized
+from tendermill.plans.inputs import cleaned, curated, normalized_table
 from tendermill.schemas import DATASETS, EVALUATIONS, LISTINGS, RESULTS
 from tendermill.sources.tables import read_table
 from tendermill.workspace import materialize_all, new_folder
@@ -42,16 +42,16 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluations that cannot be tied to a result, because it is missing or they have no bid id."""
-    evaluations = normalized(spark, data_dir, EVALUATIONS, "quoted_price")
-    return with_doubles(quality.orphan_evaluations(evaluations, normalized(spark, data_dir, RESULTS)))
+    evaluations = normalized_table(spark, data_dir, EVALUATIONS, "quoted_price")
+    return with_doubles(evaluations.joined(quality.orphan_evaluations, normalized_table(spark, data_dir, RESULTS)))
 
 
 def inconsistent_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Awarded vendors that are not the winner named in their bid's result."""
-    return quality.inconsistent_winners(
-        normalized(spark, data_dir, EVALUATIONS, "awarded_flag"),
-        normalized(spark, data_dir, RESULTS, "winner_name"),
-    ).select("seq", "bid_id", "vendor_name", "winner_name")
+    evaluations = normalized_table(spark, data_dir, EVALUATIONS, "awarded_flag")
+    results = normalized_table(spark, data_dir, RESULTS, "winner_name")
+    disputed = evaluations.joined(quality.inconsistent_winners, results)
+    return disputed.select("seq", "bid_id", "vendor_name", "winner_name")
 
 
 def award_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def award_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed bids that have no result yet: the work list of the next crawl."""
-    listings = normalized(spark, data_dir, LISTINGS, "bid_status", "end_date", "bid_link")
-    return quality.listings_without_results(listings, normalized(spark, data_dir, RESULTS)).drop("seq")
+    listings = normalized_table(spark, data_dir, LISTINGS, "bid_status", "end_date", "bid_link")
+    return listings.joined(quality.listings_without_results, normalized_table(spark, data_dir, RESULTS)).drop("seq")
 
 
 def conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
