@@ -1,4 +1,4 @@
-"""The reporting stage: cleaned CSV tables become the master report and five reports for dashboards."""
+"""The reporting stage: cleaned CSV tables become a release of reports, with the dashboard row and the findings."""
 
 from datetime import datetime
 from functools import partial
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.jobs.cleaning import time_stamp
+from tendermill.operators.briefings import dashboard_rows, finding_rows
 from tendermill.operators.normalize import curate
 from tendermill.operators.pricing import FLAG_INPUTS, with_bid_flags, with_flag_count
 from tendermill.operators.reports import master_report
@@ -22,6 +23,7 @@ from tendermill.schemas import (
 )
 from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.flat_files import read_flat, write_flat
+from tendermill.sources.releases import new_release
 from tendermill.workspace import materialize, materialize_all, run_together
 
 REPORT_NAMES = {
@@ -98,20 +100,25 @@ def publish(
     generated_at: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Write the master report, and each of five sections as JSON and CSV; return the report's figures."""
+    """Publish a release, and return the report's figures.
+
+    It holds the master report, each of five sections as JSON and CSV, and the dashboard row and the executive findings,
+    which are read off the report. Readers get the release only once the written master report has passed its check.
+    """
     spark, stamp = listings.sparkSession, time_stamp(generated_at)
     in_order = ("section", "metric", "rank", "label")
     figures = master_report(listings, results, measured, settings)
     report = materialize(figures.hint("rebalance").sortWithinPartitions(*in_order))
     written = stack([report, _notes(report)]).withColumn("generated_at", F.lit(stamp))
 
-    writes = [partial(write_flat, written, folder, MASTER_REPORT, "json")]
+    whole = {MASTER_REPORT: written, "dashboard": dashboard_rows(report), "executive_findings": finding_rows(report)}
+    outputs = [(rows.withColumn("generated_at", F.lit(stamp)), name, "json") for name, rows in whole.items()]
     for section, name in REPORT_NAMES.items():
         rows = written.where(F.col("section") == section)
-        writes.append(partial(write_flat, rows, folder, name, "json"))
-        writes.append(partial(write_flat, _csv_form(section, rows), folder, name, "csv"))
-    run_together(spark, writes)
-    check_report(read_flat(spark, written.schema, folder, MASTER_REPORT, "json"), stamp)
+        outputs += [(rows, name, "json"), (_csv_form(section, rows), name, "csv")]
+    with new_release(spark, folder) as release:
+        run_together(spark, [partial(write_flat, rows, release, name, kind) for rows, name, kind in outputs])
+        check_report(read_flat(spark, written.schema, release, MASTER_REPORT, "json"), stamp)
     return report
 
 

@@ -114,14 +114,14 @@ def vendor_section(measured: DataFrame) -> DataFrame:
     return _section(leaders.where("value > 0"), as_metrics(measured.where("awarded_flag").agg(mean_award)))
 
 
-def _finalists() -> Column:
+def finalists() -> Column:
     """Aggregate: the named vendors that reach a bid's price round, whatever they quote; null if no row does."""
     return F.sum(F.when(F.col("financially_qualified"), F.isnotnull("vendor_name").cast("int")))
 
 
 def competition_figures(evaluations: DataFrame) -> DataFrame:
     """One row with the mean, highest and lowest number of finalists per bid."""
-    per_bid = evaluations.where("bid_id IS NOT NULL").groupBy("bid_id").agg(_finalists().alias("vendors"))
+    per_bid = evaluations.where("bid_id IS NOT NULL").groupBy("bid_id").agg(finalists().alias("vendors"))
     return per_bid.agg(
         rounded_mean(F.col("vendors")).alias("avg_competition_per_bid"),
         F.max("vendors").alias("max_competition_per_bid"),
@@ -182,16 +182,20 @@ def flags_per_bid(measured: DataFrame) -> DataFrame:
     return bids.agg(*[F.bool_or(flag).alias(flag) for flag in ANOMALY_FLAGS.names])
 
 
+def risk_level(raised: Column, risk_limits: Sequence[int]) -> Column:
+    """The risk that a number of raised flags stands for."""
+    medium, high = risk_limits
+    return F.when(raised > high, "HIGH").when(raised > medium, "MEDIUM").otherwise("LOW")
+
+
 def anomaly_figures(
     bids: DataFrame, by: Sequence[str] = (), risk_limits: Sequence[int] = DEFAULTS.risk_limits, **extra: Column
 ) -> DataFrame:
     """Bids per flag, their sum and the risk level, from one row per bid; overall or per ``by`` group."""
     counters = {counter: F.count_if(flag) for counter, flag in FLAG_COUNTERS.items()}
     raised = F.expr(" + ".join(FLAG_COUNTERS))
-    medium, high = risk_limits
-    level = F.when(raised > high, "HIGH").when(raised > medium, "MEDIUM").otherwise("LOW")
     counted = bids.groupBy(*by).agg(*named(**counters, **extra))
-    return counted.withColumns({"total_anomaly_flags": raised, "anomaly_risk_level": level})
+    return counted.withColumns({"total_anomaly_flags": raised, "anomaly_risk_level": risk_level(raised, risk_limits)})
 
 
 def category_section(listings: DataFrame) -> DataFrame:
@@ -243,26 +247,30 @@ def dashboard(listings: DataFrame, evaluations: DataFrame, settings: Settings =
     )
 
 
-def _verdicts(evaluations: DataFrame, settings: Settings) -> DataFrame:
-    """Competition, pricing and risk, from one pass over the bids. A missing figure takes the unfavourable verdict."""
-    weight = F.lit(1) if settings.spread_per_bid else F.col("participant_count")
-    mean_spread = F.zeroifnull(rounded_ratio(F.sum(F.col("price_spread_pct") * weight), F.sum(weight)))
-    bids = bid_flags(evaluations, settings.limits, finalists=_finalists())
-    figures = side_by_side(
-        anomaly_figures(bids, (), settings.risk_limits, rivals=rounded_mean(F.col("finalists")), spread=mean_spread),
-        evaluations.agg(F.count(priced_quote()).alias("quotes")),
-    )
+def verdicts(rivals: Column, spread: Column, flags: Column, level: Column) -> Column:
+    """The findings on competition, pricing and risk, as an array. A missing figure takes the unfavourable verdict."""
 
     def judged(finding: str, value: Column, verdict: Column) -> Column:
         return F.struct(*named(finding=F.lit(finding), rank=F.lit(1), value=value.cast("double"), verdict=verdict))
 
-    rivals, spread = F.col("rivals"), F.when(F.col("quotes") > 0, F.col("spread"))
-    verdicts = F.array(
+    return F.array(
         judged("competition", rivals, F.when(rivals >= HEALTHY_COMPETITION, "healthy").otherwise("low")),
         judged("pricing", spread, F.when(spread < COMPETITIVE_SPREAD_PCT, "competitive").otherwise("abnormal")),
-        judged("risk", F.col("total_anomaly_flags"), F.col("anomaly_risk_level")),
+        judged("risk", flags, level),
+    )
+
+
+def _verdict_rows(evaluations: DataFrame, settings: Settings) -> DataFrame:
+    """The ``verdicts``, from one pass over the bids."""
+    weight = F.lit(1) if settings.spread_per_bid else F.col("participant_count")
+    mean_spread = F.zeroifnull(rounded_ratio(F.sum(F.col("price_spread_pct") * weight), F.sum(weight)))
+    bids = bid_flags(evaluations, settings.limits, finalists=finalists())
+    figures = side_by_side(
+        anomaly_figures(bids, (), settings.risk_limits, rivals=rounded_mean(F.col("finalists")), spread=mean_spread),
+        evaluations.agg(F.count(priced_quote()).alias("quotes")),
     )
-    return figures.select(F.inline(verdicts))
+    judged = "rivals", "if(quotes > 0, spread, NULL)", "total_anomaly_flags", "anomaly_risk_level"
+    return figures.select(F.inline(verdicts(*map(F.expr, judged))))
 
 
 def executive_findings(listings: DataFrame, evaluations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -273,4 +281,4 @@ def executive_findings(listings: DataFrame, evaluations: DataFrame, settings: Se
     leaders = stack([vendors.where("value > 0"), ministry]).selectExpr(
         "metric AS finding", "rank", "label AS subject", "double(value) AS value"
     )
-    return stack([leaders, _verdicts(evaluations, settings)])
+    return stack([leaders, _verdict_rows(evaluations, settings)])
