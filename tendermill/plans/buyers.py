@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.operators import buyers, markets
+from tendermill.operators import buyers, comparables, contracts, markets
 from tendermill.operators.buyers import BUYER_PATH, OFFICE
 from tendermill.operators.pricing import FLAG_INPUTS, PRICE_INPUTS, bid_flags, bid_prices, named_quotes
 from tendermill.operators.shaping import with_doubles
@@ -87,3 +87,17 @@ def competition_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bids ask for each single item, and which other item they most often ask for too."""
     return markets.item_demand(markets.item_sets(read_table(spark, data_dir, LISTINGS.name)))
+
+
+def committed_spend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ministry and month, what its running contracts commit and which of them come up for renewal."""
+    columns = ("ministry", "end_date", "contract_duration", "winner_name", "awarded_value")
+    return with_doubles(contracts.spend_calendar(curated_bids(spark, data_dir, RESULTS, *columns)))
+
+
+def comparable_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every bid without a known award, five earlier awards for the most similar goods, with their unit prices."""
+    return comparables.comparable_awards(
+        curated_bids(spark, data_dir, LISTINGS, "item_category", "quantity", "end_date"),
+        curated_bids(spark, data_dir, RESULTS, "winner_name", "awarded_value"),
+    )

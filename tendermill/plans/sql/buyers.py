@@ -125,3 +125,38 @@ ITEM_DEMAND = statement(f"""
         coalesce(together, 0) AS companion_bids
     FROM (SELECT *, count(*) OVER (PARTITION BY seq) AS n FROM entries) LEFT JOIN companions USING (item_name)
     GROUP BY ALL""")
+
+
+def _units(unit: str) -> str:
+    return f"coalesce(list_sum(regexp_extract_all(lower(contract_duration), '([0-9]+) {unit}', 1)::INT[]), 0)::INT"
+
+
+COMMITTED_SPEND_CALENDAR = statement(f"""
+    WITH terms AS (
+        SELECT bid_id, coalesce(ministry, '(none)') AS ministry, awarded_value, end_date::DATE AS first_day,
+            (first_day + to_months(12 * {_units("year")} + {_units("month")}))::DATE + {_units("day")} AS expiry
+        FROM awards
+        WHERE regexp_full_match(lower(contract_duration) || ' ', '([0-9]{{1,3}} (year|month|day)s? )+')),
+    months AS (
+        SELECT bid_id, ministry, awarded_value, date_trunc('month', day)::DATE AS month,
+            count(*) / (min(expiry) - min(first_day)) AS share, max(day)::DATE + 1 = min(expiry) AS ends
+        FROM (SELECT *, unnest(range(first_day, expiry, INTERVAL 1 DAY)) AS day FROM terms) GROUP BY 1, 2, 3, 4)
+    SELECT ministry, month, count(*) AS running_contracts, fsum(awarded_value * share) AS committed_value,
+        count(*) FILTER (ends) AS ending_contracts,
+        coalesce(sum(awarded_value) FILTER (ends), 0)::DOUBLE AS ending_value
+    FROM months GROUP BY 1, 2""")
+
+COMPARABLE_AWARDS = statement(r"""
+    WITH worded AS MATERIALIZED (
+        SELECT bid_id, listings.end_date, quantity, awarded_value,
+            list_distinct(regexp_extract_all(lower(item_category), '[\pL\pM\p{Nd}]+')) AS words
+        FROM listings LEFT JOIN awards USING (bid_id) WHERE bid_id IS NOT NULL AND len(words) > 0),
+    pairs AS (
+        SELECT a.bid_id, b.bid_id AS comparable_bid_id, b.end_date, b.awarded_value::DOUBLE / b.quantity AS unit_price,
+            len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words)) AS similarity
+        FROM (FROM worded WHERE awarded_value IS NULL) a
+        JOIN (FROM worded WHERE awarded_value > 0 AND quantity > 0) b ON b.end_date < a.end_date)
+    SELECT bid_id, comparable_bid_id,
+        row_number() OVER (PARTITION BY bid_id ORDER BY similarity DESC, end_date DESC, comparable_bid_id)::INT AS rank,
+        similarity, unit_price
+    FROM pairs WHERE similarity >= 0.5 QUALIFY rank <= 5""")

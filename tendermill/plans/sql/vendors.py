@@ -1,6 +1,6 @@
 """Questions about vendors in SQL."""
 
-from tendermill.plans.sql.shared import clean, mean, percent, statement, with_recurring
+from tendermill.plans.sql.shared import clean, date, mean, percent, statement, unmarked, with_recurring
 
 TECHNICAL_REJECTION_RATES = statement(f"""
     WITH entries AS (
@@ -174,3 +174,20 @@ VENDOR_IDENTITY_CLUSTERS = statement("""
         count(DISTINCT vendor_id) OVER cluster AS cluster_vendor_ids
     FROM cleaned_profiles JOIN (SELECT seq, min(origin) AS cluster_id FROM reached GROUP BY seq) USING (seq)
     WINDOW cluster AS (PARTITION BY cluster_id)""")
+
+SYNCHRONIZED_SUBMISSIONS = statement(f"""
+    WITH entries AS (
+        SELECT {clean("bid_id")} AS bid, {clean("seller_name")} AS name, {date("participated_on")} AS entered
+        FROM (
+            SELECT bid_id, seller_name, participated_on FROM technical_rows
+            UNION ALL BY NAME SELECT bid_id, unnest(technical_sellers, recursive := true) FROM bid_results)
+        WHERE regexp_matches(participated_on, '[0-9]:[0-9]')),
+    times AS MATERIALIZED (
+        SELECT {unmarked("bid")} AS bid_id, lower({unmarked("name")}) AS vendor, min(entered) AS entered
+        FROM entries WHERE entered IS NOT NULL GROUP BY 1, 2)
+    SELECT vendor_a, vendor_b, count(*) FILTER (gap <= 300) AS close_bids, count(*) AS shared_bids,
+        min(gap) AS min_gap_seconds
+    FROM (
+        SELECT a.vendor AS vendor_a, b.vendor AS vendor_b, abs(date_diff('second', a.entered, b.entered)) AS gap
+        FROM times a JOIN times b ON a.bid_id = b.bid_id AND a.vendor < b.vendor)
+    GROUP BY 1, 2 HAVING close_bids >= 2""")

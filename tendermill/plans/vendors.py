@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.operators import collusion, identity, vendors
+from tendermill.operators import collusion, identity, submissions, vendors
 from tendermill.operators.dominance import dominance_scores
 from tendermill.operators.pricing import PRICE_INPUTS, named_quotes
 from tendermill.operators.shaping import with_doubles
@@ -87,3 +87,9 @@ def merged_vendor_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every registration, the group of registrations it is chained to by ids and contact addresses."""
     return identity.registration_clusters(_profiles(spark, data_dir))
+
+
+def synchronized_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vendors that entered two or more bids within five minutes of each other."""
+    tables = (read_table(spark, data_dir, name) for name in ("technical_rows", RESULTS.name))
+    return submissions.synchronized_pairs(submissions.submission_times(*tables))
