@@ -37,9 +37,10 @@ def _first_rows(rows: DataFrame, size: int, *order: str) -> DataFrame:
     return rows.withColumn("rank", rank).where(F.col("rank") <= size)
 
 
-def _markets(dealings: DataFrame, buyers: DataFrame, buyer_count: int) -> DataFrame:
+def _markets(dealings: DataFrame, buyers: DataFrame, buyer_count: int, per_buyer: int | None) -> DataFrame:
     typical = dealings.withColumn("typicality", F.col("entries") * F.log(buyer_count / F.col("reach")))
-    own = _first_rows(typical, MARKETS_PER_BUYER, "typicality", "reach").selectExpr("buyer", "vendor_name AS market")
+    chosen = typical if per_buyer is None else _first_rows(typical, per_buyer, "typicality", "reach")
+    own = chosen.selectExpr("buyer", "vendor_name AS market")
     return materialize(stack([own.join(buyers, "buyer"), buyers.withColumn("market", F.lit(_ALL_BUYERS))]))
 
 
@@ -53,11 +54,16 @@ def _rankings(dealings: DataFrame, markets: DataFrame, buyer_count: int) -> Data
 
 
 def suggest_vendors(
-    results: DataFrame, evaluations: DataFrame, size: int = SUGGESTIONS, cutoff: date = TRAINING_CUTOFF
+    results: DataFrame,
+    evaluations: DataFrame,
+    size: int = SUGGESTIONS,
+    cutoff: date = TRAINING_CUTOFF,
+    markets_per_buyer: int | None = MARKETS_PER_BUYER,
 ) -> DataFrame:
     """Per buyer, the best new vendors by the bids before ``cutoff``, and whether each ``entered_later`` after all.
 
-    Scores come from the markets of the buyer's ``MARKETS_PER_BUYER`` most typical vendors, and from that of all buyers.
+    Scores come from the markets of the buyer's ``markets_per_buyer`` most typical vendors, or of all its vendors for
+    None, and from the market of all buyers.
     """
     bids = results.dropna(subset=[*OFFICE, "end_date"]).select("bid_id", F.struct(*OFFICE).alias("buyer"), "end_date")
     entered = lookup(evaluations.where("vendor_name IS NOT NULL"), bids, "bid_id").groupBy("buyer", "vendor_name")
@@ -66,7 +72,7 @@ def suggest_vendors(
     dealings = materialize(with_group_totals(history.where("entries > 0"), ["vendor_name"], reach=F.count("*")))
     buyers = dealings.groupBy("buyer").agg(F.count("*").alias("known"))
     buyer_count = max(buyers.count(), 1)
-    markets = _markets(dealings, buyers, buyer_count)
+    markets = _markets(dealings, buyers, buyer_count, markets_per_buyer)
 
     # A buyer's best new vendors in a market stand no lower there than its known vendors can push them.
     wanted = markets.select("buyer", "market", F.expr(f"explode(sequence(0, known + {size - 1})) AS place"))

@@ -38,6 +38,8 @@ DETAILS_HEADING = "1. BID DETAILS -"
 # Shorter table rows are notices, not sellers.
 MIN_SELLER_CELLS = 4
 
+_HEADER_COLUMNS = ("page_id", "panel", "pos + 1 AS column_no", "col AS header", "fields[pos] AS field_name")
+
 
 def _fact(name: str) -> Column:
     values = F.expr(f"filter(labelled, fact -> contains(fact.label, '{FACT_LABELS[name]}')).value")
@@ -136,9 +138,15 @@ def _mapped_tables(detail_pages: DataFrame, synonyms: DataFrame, *carried: Colum
 def header_fields(detail_pages: DataFrame, synonyms: DataFrame) -> DataFrame:
     """One row per table header with the field it stands for, or null if no synonym is left that fits."""
     headers = _mapped_tables(detail_pages, synonyms).select("page_id", "panel", "fields", F.posexplode("headers"))
+    return headers.selectExpr(*_HEADER_COLUMNS)
+
+
+def table_columns(detail_pages: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """The rows of ``header_fields`` that have non-empty ``cells`` below them, with those and their page's time."""
+    headers = _mapped_tables(detail_pages, synonyms, "captured_at").select("*", F.posexplode("headers"))
     return headers.selectExpr(
-        "page_id", "panel", "pos + 1 AS column_no", "col AS header", "fields[pos] AS field_name"
-    )
+        *_HEADER_COLUMNS, "captured_at", "filter(transform(rows, row -> get(row, pos)), cell -> cell != '') AS cells"
+    ).where("size(cells) > 0")
 
 
 def seller_rows(

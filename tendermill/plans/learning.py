@@ -1,15 +1,19 @@
 """Models over the stored tables. Forecasts learn from bids that closed before July 2025 and score the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tendermill.models import families, forecasts, outliers, segments, suggestions
+from tendermill.models import column_fields, families, forecasts, outliers, segments, suggestions
+from tendermill.models.training import TRAINING_CUTOFF
 from tendermill.operators.buyers import OFFICE
+from tendermill.operators.details import table_columns
 from tendermill.operators.pricing import PRICE_INPUTS
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans.inputs import curated, curated_bids
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
 from tendermill.sources.flat_files import write_flat
-from tendermill.sources.tables import write_table
+from tendermill.sources.pages import PANELS, pages_of_kind, parse_pages
+from tendermill.sources.tables import read_table, write_table
 from tendermill.workspace import materialize, new_folder
 
 _LISTING_FACTS = ("item_category", "items_count", "ministry", "department", "quantity", "start_date", "end_date")
@@ -78,3 +82,15 @@ def suggest_new_vendors(spark: SparkSession, data_dir: str, output_dir: str | No
     stored = write_table(suggested, folder, "suggested_vendors")
     write_flat(suggestions.hit_rate(stored), folder, "quality", "json")
     return stored
+
+
+def infer_column_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The field of each table column on the newer pages as its cells suggest it, whatever its header says."""
+    folder = output_dir or new_folder(spark, "column-model")
+    pages = parse_pages(pages_of_kind(read_table(spark, data_dir, "portal_pages"), "detail"), PANELS)
+    is_example = F.isnotnull("field_name") & (F.to_date("captured_at") < TRAINING_CUTOFF)
+    columns = materialize(table_columns(pages, read_table(spark, data_dir, "header_synonyms")))
+    model = write_table(column_fields.fit_field_model(columns.where(is_example)), folder, "model")
+    predictions = materialize(column_fields.predict_fields(columns.where(~is_example).drop("captured_at"), model))
+    write_flat(column_fields.field_quality(predictions), folder, "quality", "json")
+    return predictions
