@@ -1,20 +1,24 @@
-"""The command line: list and run plans, publish from cleaned tables, report several portals or import files."""
+"""The command line: list and run plans, publish from cleaned tables, report portals, repair a store, import files."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
+from tendermill.jobs.briefings import publish_briefings
 from tendermill.jobs.portals import Portal, report_portals
 from tendermill.jobs.publishing import publish_cleaned
+from tendermill.jobs.reprocessing import EvaluationArchive
 from tendermill.plans import TOPICS, all_plans, plans_of
 from tendermill.session import build_session
 from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.handovers import read_handed_over_files
-from tendermill.sources.tables import table_path, write_table
+from tendermill.sources.releases import current_release
+from tendermill.sources.tables import read_table, table_path, write_table
+from tendermill.streaming.steps import Standing
 
 
 def _json(argument: str) -> dict | list:
@@ -41,16 +45,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder for the result and whatever else the plan writes")
     run.add_argument("--follow", action="store_true", help="let a streaming plan take in its tables' new files")
+    run.add_argument("--every", type=float, metavar="SECONDS", help="with --follow, keep looking for files this often")
     publish = commands.add_parser("publish", help="publish all reports from a folder of cleaned CSV tables")
-    publish.add_argument("--input", required=True, help="the folder of cleaned tables, which is only read")
-    publish.add_argument("--output", required=True, help="the folder for the reports")
+    brief = commands.add_parser("brief", help="publish weekly briefings from the tables of the normalize_* plans")
+    for command in (publish, brief):
+        command.add_argument("--input", required=True, help="the folder of cleaned tables, which is only read")
+        command.add_argument("--output", required=True, help="the folder that gets a new release")
+    current = commands.add_parser("current", help="print the path of the release that is in force")
+    current.add_argument("folder", help="a folder of published reports or briefings")
+    repair = commands.add_parser("repair", help="read archived pages anew and repair the stored vendor rows")
+    repair.add_argument("--input", required=True, help="the folder with portal_pages and the new header_synonyms")
+    repair.add_argument("--output", required=True, help="the folder of the store")
     portals = commands.add_parser("portals", help="ingest, clean and report several portals, each by its own rules")
     portals.add_argument("portals", type=_portals, help="a JSON list of name, input and settings, or a file with it")
     portals.add_argument("--output", required=True, help="the folder that gets a subfolder per portal")
     files = commands.add_parser("import-files", help="store a folder of JSON and CSV files as export_files")
     files.add_argument("--input", required=True, help="the folder that holds the files")
     files.add_argument("--output", required=True, help="a folder of tables that has no export_files yet")
-    for command in (run, publish):
+    for command in (run, publish, brief, repair):
         command.add_argument("--settings", type=_settings, default=DEFAULTS, help="a JSON object, or a file with it")
     for command in (run, publish, portals):
         command.add_argument("--generated-at", type=datetime.fromisoformat, help="the time stamp of written reports")
@@ -70,6 +82,12 @@ def _run_plan(arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in offered.items() if name in inspect.signature(plan).parameters}
     if arguments.follow and not (arguments.output and "follow" in options):
         raise SystemExit("--follow needs a streaming plan, and --output for its checkpoint")
+    if arguments.every is not None:
+        if not arguments.follow:
+            raise SystemExit("--every needs --follow")
+        with Standing(timedelta(seconds=arguments.every)) as standing:
+            plan(build_session(arguments.master), arguments.input, **options | {"follow": standing})
+            return standing.wait()
     result = plan(build_session(arguments.master), arguments.input, **options)
     if arguments.output:
         result = write_table(result, f"{arguments.output}/results", arguments.plan)
@@ -88,6 +106,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.command == "publish":
         spark = build_session(arguments.master)
         publish_cleaned(spark, arguments.input, arguments.output, arguments.generated_at, arguments.settings).show()
+    elif arguments.command == "brief":
+        publish_briefings(build_session(arguments.master), arguments.input, arguments.output, arguments.settings).show()
+    elif arguments.command == "current":
+        print(current_release(build_session(arguments.master), arguments.folder))
+    elif arguments.command == "repair":
+        spark = build_session(arguments.master)
+        pages, synonyms = (read_table(spark, arguments.input, name) for name in ("portal_pages", "header_synonyms"))
+        changes = EvaluationArchive(spark, arguments.output, arguments.settings).repair(pages, synonyms)
+        changes.groupBy("action").count().show()
     elif arguments.command == "portals":
         spark = build_session(arguments.master)
         report_portals(spark, arguments.portals, arguments.output, arguments.generated_at).show(vertical=True)

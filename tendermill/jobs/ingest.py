@@ -3,7 +3,7 @@
 Both merges are insert-only. Stored rows win, then the first new record of each key; keys compare as raw text.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tendermill.operators import records
 from tendermill.operators.cards import CARD_ORDER, card_listings, cardless_pages, with_detail_pages
+from tendermill.operators.crawl_health import RUN_FIGURES, run_metrics
 from tendermill.operators.dedup import new_records, with_merge_action, with_seq_after
 from tendermill.operators.details import page_evaluations, page_results
+from tendermill.operators.joins import sifted
 from tendermill.operators.shaping import stack
 from tendermill.schemas import (
     DATASETS,
     EXTRACTED_DATASETS,
+    FLAG,
     INT,
     LISTINGS,
     LONG,
@@ -31,20 +34,22 @@ from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.batches import AppendTable
 from tendermill.sources.json_files import json_elements
 from tendermill.sources.pages import DETAIL_PARTS, cards_part, pages_of_kind, parse_pages
-from tendermill.workspace import materialize, run_together
+from tendermill.sources.tables import empty_table
+from tendermill.workspace import materialize, materialize_all, run_together
 
 PAGE_ROW = struct(page_id=LONG, row_no=INT)
+QUARANTINED = struct(struct(dataset=TEXT), PAGE_ROW, errors=TEXTS, record=TEXT)
 
 _PAGES = "portal_pages"
-_QUARANTINED = struct(struct(dataset=TEXT), PAGE_ROW, errors=TEXTS, record=TEXT)
-_AWAITED_LINK = struct(result_url=TEXT, page_id=LONG)
+_LINK = ("result_url", "page_id")
+_LINK_CHANGE = struct(result_url=TEXT, page_id=LONG, is_resolved=FLAG)
 
 
 class RawStore:
-    """The three raw tables of a folder, with their quarantine and the record of finished batches.
+    """The three raw tables of a folder, with their quarantine, each batch's run figures and the record of batches.
 
-    A batch counts once its ``progress`` is written, which comes last and lists the result links whose detail
-    page is still awaited. Until then the next attempt takes the same batch id and replaces what was written.
+    A batch counts once its ``progress`` is written, which comes last and lists the result links that it began or
+    ceased to await. Until then the next attempt takes the same batch id and replaces what was written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -53,42 +58,47 @@ class RawStore:
             dataset.name: AppendTable(spark, folder, dataset.name, struct(dataset.stored, PAGE_ROW))
             for dataset in EXTRACTED_DATASETS
         }
-        self.quarantine = AppendTable(spark, folder, "quarantine", _QUARANTINED)
-        self.progress = AppendTable(spark, folder, "progress", _AWAITED_LINK)
+        self.quarantine = AppendTable(spark, folder, "quarantine", QUARANTINED)
+        self.run_figures = AppendTable(spark, folder, "run_figures", RUN_FIGURES)
+        self.progress = AppendTable(spark, folder, "progress", _LINK_CHANGE)
 
     def next_batch(self) -> int:
         """The id of the first batch that has not finished."""
         return max(self.progress.batch_ids(), default=-1) + 1
 
-    def awaited_links(self, batch_id: int) -> DataFrame:
-        """The result links that had no detail page when the batch began."""
-        return self.progress.read_batches(range(batch_id)[-1:])
+    def awaited_links(self, batch_id: int, captured: DataFrame) -> DataFrame:
+        """The links that had no detail page when the batch began, as far as its ``captured`` ones may concern them."""
+        changes = sifted(self.progress.read(before=batch_id), captured, ["result_url"])
+        return changes.groupBy(*_LINK).agg(F.count_if("is_resolved").alias("ends")).where("ends = 0").drop("ends")
+
+    def finish(self, batch_id: int, link_changes: DataFrame | None = None) -> None:
+        """Let a batch count."""
+        self.progress.write(batch_id, empty_table(self.spark, _LINK_CHANGE) if link_changes is None else link_changes)
 
     def seed(self, stored: Iterable[DataFrame]) -> None:
         """Start a new store from unchanged copies of the three tables; one that has begun is left alone."""
         if self.next_batch() == 0:
             copies = zip(self.tables.values(), stored, strict=True)
             run_together(self.spark, [partial(table.write, 0, rows) for table, rows in copies])
-            self.progress.write(0, self.awaited_links(0))
+            self.finish(0)
 
     def append(self, batch_id: int, name: str, rows: DataFrame, order: Sequence[str] = tuple(PAGE_ROW.names)) -> None:
         """Add new records to one of the tables, with a ``seq`` that goes on along their order."""
         table = self.tables[name]
         table.write(batch_id, with_seq_after(rows, table.read_latest(before=batch_id), order))
 
-    def page_records(self, batch_id: int | None = None) -> DataFrame:
-        """One row per record, of all batches or of one that read pages: its table, origin, key and amount."""
-        details = {
-            LISTINGS.name: (),
-            RESULTS.name: ("winner_name AS vendor_name", "double(awarded_value) AS amount"),
-            MEASURED_EVALUATIONS.name: ("vendor_name", "double(quoted_price) AS amount"),
-        }
-        return stack(
-            table.read_batches(table.batch_ids() if batch_id is None else [batch_id]).selectExpr(
-                f"'{name}' AS dataset", *PAGE_ROW.names, "bid_id", *details[name]
-            )
-            for name, table in self.tables.items()
-        )
+
+def page_records(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per record of the three tables, given by name: its table, origin, key and amount."""
+    details = {
+        LISTINGS.name: (),
+        RESULTS.name: ("winner_name AS vendor_name", "double(awarded_value) AS amount"),
+        MEASURED_EVALUATIONS.name: ("vendor_name", "double(quoted_price) AS amount"),
+    }
+    return stack(
+        rows.selectExpr(f"'{name}' AS dataset", *PAGE_ROW.names, "bid_id", *details[name])
+        for name, rows in tables.items()
+    )
 
 
 def new_cards(listing_pages: DataFrame, known_listings: DataFrame) -> DataFrame:
@@ -102,47 +112,30 @@ def linked_detail_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
     return parse_pages(pages_of_kind(pages, "detail").join(wanted, "page_id", "left_semi"), *DETAIL_PARTS)
 
 
-def _quarantined(rows: DataFrame, dataset: str) -> DataFrame:
+def quarantined(rows: DataFrame, dataset: str) -> DataFrame:
+    """Rows with ``errors`` in the form of the quarantine."""
     record = "to_json(struct(* EXCEPT (errors))) AS record"
     return rows.selectExpr(f"'{dataset}' AS dataset", *PAGE_ROW.names, "errors", record)
 
 
+def quarantined_pages(listing_pages: DataFrame) -> DataFrame:
+    """The listing pages without cards, in the form of the quarantine."""
+    return quarantined(cardless_pages(listing_pages).withColumn("row_no", F.lit(0)), _PAGES)
+
+
 def listing_records(cards: DataFrame) -> DataFrame:
     """Cards with all fields of a raw listing. They never show a bid's value."""
     fields = {"bid_number": F.col("bid_id"), "bid_value": F.lit("0.0"), "quantity": F.col("quantity").cast("string")}
     return cards.withColumns(fields | {"row_no": F.col("card_no"), "scraped_at": F.col("captured_at")})
 
 
-def record_cards(
-    store: RawStore,
-    batch_id: int,
-    cards: DataFrame,
-    cardless: DataFrame,
-    pages: DataFrame,
-    synonyms: DataFrame,
-    settings: Settings,
-    keepers: Mapping[Dataset, Callable[[DataFrame], object]],
-) -> None:
-    """Finish a batch, given its new cards and new cardless pages.
-
-    The cards become listings. Their links, and those still awaited, are followed into ``pages``. The valid results and
-    evaluations found there go to ``keepers``, and the others to the quarantine.
-    """
-    open_links = stack([cards.select(*_AWAITED_LINK.names).dropna(), store.awaited_links(batch_id)])
-    links = with_detail_pages(open_links, pages)
-    details = materialize(linked_detail_pages(pages, links))
+def detail_records(detail_pages: DataFrame, synonyms: DataFrame, settings: Settings) -> dict[Dataset, DataFrame]:
+    """The results and the evaluations of parsed detail pages, valid or not, with all fields of their raw tables."""
     found = {
-        RESULTS: page_results(details, settings).withColumn("row_no", F.lit(1)),
-        MEASURED_EVALUATIONS: materialize(page_evaluations(details, synonyms, settings)),
+        RESULTS: page_results(detail_pages, settings).withColumn("row_no", F.lit(1)),
+        MEASURED_EVALUATIONS: page_evaluations(detail_pages, synonyms, settings),
     }
-    rejected = [_quarantined(cardless.withColumn("row_no", F.lit(0)), _PAGES)]
-    writes = [partial(store.append, batch_id, LISTINGS.name, listing_records(cards))]
-    for dataset, judged in found.items():
-        rejected.append(_quarantined(judged.where("NOT is_valid"), dataset.name))
-        valid = judged.where("is_valid").withColumnRenamed("captured_at", "scraped_at")
-        writes.append(partial(keepers[dataset], valid))
-    run_together(store.spark, [*writes, partial(store.quarantine.write, batch_id, stack(rejected))])
-    store.progress.write(batch_id, links.where("link_state = 'not_captured'"))
+    return {dataset: rows.withColumnRenamed("captured_at", "scraped_at") for dataset, rows in found.items()}
 
 
 def ingest_pages(
@@ -150,19 +143,35 @@ def ingest_pages(
 ) -> None:
     """Add a listing for every new card, and the valid result and evaluations of its detail page.
 
-    The detail page may come in this batch or in any later one.
+    The detail page may come in this batch or in any later one. The figures of the crawl runs on these pages are stored
+    with the batch, from what it has parsed anyway.
     """
 
     def keep_new(dataset: Dataset, rows: DataFrame) -> None:
         stored = store.tables[dataset.name].read(before=batch_id)
-        store.append(batch_id, dataset.name, new_records(rows, stored, dataset.key, PAGE_ROW.names))
+        store.append(batch_id, dataset.name, new_records(rows.where("is_valid"), stored, dataset.key, PAGE_ROW.names))
 
     listing_pages = materialize(parse_pages(pages_of_kind(pages, "listing"), cards_part(settings.origin)))
     cards = materialize(new_cards(listing_pages, store.tables[LISTINGS.name].read(before=batch_id)))
-    known_failures = store.quarantine.read(before=batch_id).where(F.col("dataset") == _PAGES)
-    cardless = cardless_pages(listing_pages).join(known_failures, "page_id", "left_anti")
-    keepers = {dataset: partial(keep_new, dataset) for dataset in (RESULTS, MEASURED_EVALUATIONS)}
-    record_cards(store, batch_id, cards, cardless, pages, synonyms, settings, keepers)
+    awaited = store.awaited_links(batch_id, pages.where("page_kind = 'detail'").selectExpr("url AS result_url"))
+    links = with_detail_pages(stack([cards.select(*_LINK, "run_id"), awaited]), pages)
+    is_own, is_resolved = F.isnotnull("run_id"), F.isnotnull("detail_page_id")
+
+    found = detail_records(materialize(linked_detail_pages(pages, links)), synonyms, settings)
+    found = dict(zip(found, materialize_all(found.values())))
+    known_failures = store.quarantine.read(before=batch_id).where(F.col("dataset") == _PAGES).select("page_id")
+    rejected = [quarantined(rows.where("NOT is_valid"), dataset.name) for dataset, rows in found.items()]
+    rejected.append(quarantined_pages(listing_pages).join(known_failures, "page_id", "left_anti"))
+    figures = run_metrics(listing_pages, links.where(is_own), found[MEASURED_EVALUATIONS])
+    writes = [
+        partial(store.append, batch_id, LISTINGS.name, listing_records(cards)),
+        *[partial(keep_new, dataset, rows) for dataset, rows in found.items()],
+        partial(store.quarantine.write, batch_id, stack(rejected)),
+        partial(store.run_figures.write, batch_id, figures),
+    ]
+    run_together(store.spark, writes)
+    changes = links.where(F.isnotnull("result_url") & (is_own != is_resolved))
+    store.finish(batch_id, changes.withColumn("is_resolved", is_resolved))
 
 
 def merge_files(store: RawStore, batch_id: int, files: DataFrame) -> DataFrame:
@@ -179,5 +188,5 @@ def merge_files(store: RawStore, batch_id: int, files: DataFrame) -> DataFrame:
         return decided.select(*records.POSITION, "dataset", *dataset.key, "action")
 
     actions = stack(run_together(store.spark, [partial(merge, dataset) for dataset in DATASETS]))
-    store.progress.write(batch_id, store.awaited_links(batch_id))
+    store.finish(batch_id)
     return actions.select(*records.POSITION, "dataset", "bid_id", "vendor_name", "action")

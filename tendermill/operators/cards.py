@@ -20,10 +20,11 @@ def _less_label(place: str, label: str) -> Column:
     return strip(without(F.col(place), label))
 
 
-def card_listings(listing_pages: DataFrame) -> DataFrame:
-    """One raw listing per card, with its page's run and time and its ``result_url``, if any."""
-    cards = listing_pages.select("page_id", "run_id", "captured_at", F.posexplode("cards")).selectExpr(
-        "page_id", "pos + 1 AS card_no", "run_id", "captured_at", "col.*"
+def card_listings(listing_pages: DataFrame, *carried: str) -> DataFrame:
+    """One raw listing per card, with its ``result_url``, if any, and its page's run, time and ``carried`` columns."""
+    of_page = ("run_id", "captured_at", *carried)
+    cards = listing_pages.select("page_id", *of_page, F.posexplode("cards")).selectExpr(
+        "page_id", "pos + 1 AS card_no", *of_page, "col.*"
     )
     tooltip = F.nullif("items_tooltip", F.lit(""))
     category = strip(_first_present(tooltip, "items_anchor", _less_label("items_line", "Items:")))
@@ -41,7 +42,7 @@ def card_listings(listing_pages: DataFrame) -> DataFrame:
         end_date=_first_present("end_date"),
         bid_status=_first_present(_less_label("status_line", "Status:"), "status_badge"),
     )
-    return cards.select(*CARD_ORDER, *listing, "result_url", "run_id", "captured_at")
+    return cards.select(*CARD_ORDER, *listing, "result_url", *of_page)
 
 
 def cardless_pages(listing_pages: DataFrame) -> DataFrame:

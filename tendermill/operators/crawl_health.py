@@ -7,39 +7,70 @@ from tendermill.functions.dates import month_of
 from tendermill.functions.numbers import percent, rounded_ratio, total
 from tendermill.operators.joins import broadcast_catalogue, lookup
 from tendermill.operators.pricing import with_flag_count
-from tendermill.operators.shaping import named, stack
+from tendermill.operators.shaping import conform, named, stack
+from tendermill.schemas import LONG, PERCENT, TEXT, struct
 
 SAMPLE_COUNT = 5
 SAMPLE_LENGTH = 50
 
 _TARGET = ("page_kind", "target_name")
+_RUN = struct(run_id=LONG, listing_pages=LONG, new_bids=LONG)
+_GAINS = struct(vendor_rows=LONG, malformed_rows=LONG, anomaly_flags=LONG)
 
+RUN_TALLIES = struct(_RUN, struct(cards=LONG, failures=LONG), _GAINS)
+RUN_FIGURES = struct(_RUN, struct(duplicates_skipped=LONG, failures=LONG), _GAINS, success_pct=PERCENT)
+LEDGER = struct(run_id=LONG, dataset=TEXT, fate=TEXT, record_count=LONG, page_count=LONG)
 
-def run_metrics(listing_pages: DataFrame, new_cards: DataFrame, evaluations: DataFrame) -> DataFrame:
-    """Per crawl run: pages, new and skipped cards, failures, and what the new cards' detail pages gave."""
+
+def summed_tallies(*tallies: DataFrame) -> DataFrame:
+    """One row of ``RUN_TALLIES`` per run. Tallies add up, so each batch of an ingest can store its own."""
+    counts = conform(stack(tallies), RUN_TALLIES)
+    return counts.groupBy("run_id").agg(*[total(name).alias(name) for name in counts.columns[1:]])
+
+
+def listing_tallies(listing_pages: DataFrame, new_cards: DataFrame) -> DataFrame:
+    """What listing pages add to their runs. A new card's link is a failure until ``detail_tallies`` takes that back."""
+    from_pages = listing_pages.selectExpr(
+        "run_id", "1 AS listing_pages", "size(cards) AS cards", "int(size(cards) = 0) AS failures"
+    )
+    from_cards = new_cards.selectExpr("run_id", "1 AS new_bids", "int(result_url IS NOT NULL) AS failures")
+    return stack([from_pages, from_cards])
+
+
+def detail_tallies(links: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """What detail pages add to the runs that led to them; ``links`` has each run's ``new_cards`` for a page."""
     per_page = with_flag_count(evaluations).groupBy(F.col("page_id").alias("detail_page_id"))
     yields = per_page.agg(
         F.count_if("is_valid").alias("vendor_rows"),
         F.count_if(~F.col("is_valid")).alias("malformed_rows"),
         F.max("flag_count").alias("anomaly_flags"),
     )
-    gains = ("vendor_rows", "malformed_rows", "anomaly_flags")
-    from_cards = lookup(new_cards, yields, "detail_page_id", "left").selectExpr(
-        "run_id", "1 AS new_bids", "int(link_state = 'not_captured') AS failures", *gains
-    )
-    from_pages = listing_pages.selectExpr(
-        "run_id", "1 AS listing_pages", "size(cards) AS cards", "int(size(cards) = 0) AS failures"
-    )
-    counts = stack([from_pages, from_cards])
-    runs = counts.groupBy("run_id").agg(*[total(name).alias(name) for name in counts.columns[1:]])
+    followed = lookup(links.where("detail_page_id IS NOT NULL AND new_cards > 0"), yields, "detail_page_id", "left")
+    return followed.selectExpr("run_id", "-new_cards AS failures", *[f"new_cards * {n} AS {n}" for n in _GAINS.names])
+
+
+def run_figures(*tallies: DataFrame) -> DataFrame:
+    """Per crawl run: pages, new and skipped cards, failures, and what the new cards' detail pages gave."""
     success = rounded_ratio(F.col("new_bids"), F.expr("new_bids + failures"), factor=100)
-    return runs.select(
+    return summed_tallies(*tallies).select(
         "run_id", "listing_pages", "new_bids", F.expr("cards - new_bids AS duplicates_skipped"), "failures",
-        *gains,
+        *_GAINS.names,
         F.coalesce(success, F.lit(100)).alias("success_pct"),
     )
 
 
+def run_metrics(listing_pages: DataFrame, new_cards: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """``run_figures`` in one go, from new cards that have their ``detail_page_id``."""
+    links = new_cards.withColumn("new_cards", F.lit(1))
+    return run_figures(listing_tallies(listing_pages, new_cards), detail_tallies(links, evaluations))
+
+
+def ledger_entries(records: DataFrame, dataset: str) -> DataFrame:
+    """``LEDGER`` rows for records that have their ``fate``. Entries for different pages add up."""
+    fates = records.groupBy("run_id", F.lit(dataset).alias("dataset"), "fate")
+    return fates.agg(*named(record_count=F.count("*"), page_count=F.count_distinct("page_id")))
+
+
 def links_to_recrawl(cards: DataFrame, pages: DataFrame, results: DataFrame) -> DataFrame:
     """The result links of which no capture, earlier or later than their cards, has given a valid result."""
     addresses = pages.where("page_kind = 'detail'").selectExpr("page_id", "url AS result_url").distinct()

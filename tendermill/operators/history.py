@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.operators.joins import lookup
 from tendermill.operators.ordered import with_run_numbers
-from tendermill.operators.shaping import named
+from tendermill.operators.shaping import named, stack
 
 STATE_COLUMNS = ("bid_status", "quantity", "end_date")
 
@@ -35,3 +36,19 @@ def bid_versions(sightings: DataFrame) -> DataFrame:
         "own.sightings",
         f"array_compact(array({', '.join(changes)})) AS changed_fields",
     )
+
+
+def continue_versions(open_versions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Like ``bid_versions``, for sightings that all come after those behind their bid's open version, if it has one.
+
+    The open version stands in for the bid's past. It is returned again, extended or closed, and earlier ones are not.
+    """
+    past = open_versions.select("bid_id", F.col("valid_from").alias("scraped_at"), *STATE_COLUMNS)
+    before = open_versions.select("bid_id", F.struct("version_no", "sightings", "changed_fields").alias("open"))
+    resumed = "version_no = 1 AND open IS NOT NULL"
+    changes = {
+        "version_no": F.expr("version_no + zeroifnull(open.version_no - 1)"),
+        "sightings": F.expr(f"if({resumed}, sightings + open.sightings - 1, sightings)"),
+        "changed_fields": F.expr(f"if({resumed}, open.changed_fields, changed_fields)"),
+    }
+    return lookup(bid_versions(stack([past, sightings])), before, "bid_id", "left").withColumns(changes).drop("open")

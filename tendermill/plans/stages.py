@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.jobs.cleaning import RawTable, clean_tables
-from tendermill.jobs.ingest import RawStore, ingest_pages, merge_files
+from tendermill.jobs.briefings import publish_briefings
+from tendermill.jobs.cleaning import RawTable, clean_tables, store_normalized
+from tendermill.jobs.ingest import RawStore, ingest_pages, merge_files, page_records
 from tendermill.jobs.portals import report_portal
 from tendermill.jobs.publishing import publish_cleaned
 from tendermill.jobs.register import source_records, write_register
+from tendermill.jobs.reprocessing import EvaluationArchive, SynonymChange
 from tendermill.jobs.warehouse import MEASURES, load_warehouse
 from tendermill.operators import quality, records
 from tendermill.operators.buyers import BUYER_PATH
@@ -22,8 +24,22 @@ from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.flat_files import write_empty_flat, write_flat
 from tendermill.sources.json_files import json_elements
 from tendermill.sources.tables import read_table, read_table_if_present
+from tendermill.streaming.backfill import replay
+from tendermill.streaming.ingest import PageIngest
 from tendermill.workspace import materialize, new_folder, run_together
 
+# The fragment "name" also takes "item name" for the seller, and four headers of newer layouts have no synonym.
+REVISED_SYNONYMS = SynonymChange(
+    withdrawn=("name",),
+    added=(
+        ("technical", "seller_name", "party"),
+        ("financial", "seller_name", "party"),
+        ("technical", "tech_status", "verdict"),
+        ("financial", "quoted_price", "cost"),
+        ("financial", "rank", "place"),
+    ),
+)
+
 
 def _copy_of_stored_tables(spark: SparkSession, data_dir: str, output_dir: str | None) -> RawStore:
     store = RawStore(spark, output_dir or new_folder(spark, "raw"))
@@ -39,7 +55,19 @@ def ingest_captured_pages(
     store = _copy_of_stored_tables(spark, data_dir, output_dir)
     batch_id = store.next_batch()
     ingest_pages(store, batch_id, pages, synonyms, settings)
-    return store.page_records(batch_id)
+    return page_records({name: table.read_batches([batch_id]) for name, table in store.tables.items()})
+
+
+def reconcile_ingest_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Ingest the pages in batches into a copy of the raw tables, and account for every record by run and fate."""
+    pages, synonyms = (read_table(spark, data_dir, name) for name in ("portal_pages", "header_synonyms"))
+    stored = {dataset.name: read_table_if_present(spark, data_dir, dataset.name) for dataset in DATASETS}
+    ingest = PageIngest(synonyms, output_dir or new_folder(spark, "reconciled"), settings, stored)
+    replay(lambda feed, output_dir: ingest.take_in(feed), [pages], ingest.folder)
+    ingest.check_growth()
+    return ingest.ledger()
 
 
 def append_new_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,6 +131,35 @@ def publish_from_cleaned_folder(
     return publish_cleaned(spark, f"{folder}/cleaned", f"{folder}/reports", generated_at, settings)
 
 
+def publish_weekly_briefings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the cleaned tables, publish a dashboard row and findings as of every week, and return the findings."""
+    folder = output_dir or new_folder(spark, "briefings")
+    raw = {dataset: read_table_if_present(spark, data_dir, dataset.name) for dataset in (LISTINGS, EVALUATIONS)}
+    store = partial(store_normalized, folder=f"{folder}/cleaned", settings=settings)
+    run_together(spark, [partial(store, rows, dataset) for dataset, rows in raw.items()])
+    return publish_briefings(spark, f"{folder}/cleaned", f"{folder}/briefings", settings)
+
+
+def reprocess_archived_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    change: SynonymChange = REVISED_SYNONYMS,
+) -> DataFrame:
+    """Store the vendor rows of all pages, repair them after a change of the header synonyms, and return the changes."""
+    pages, synonyms = (read_table(spark, data_dir, name) for name in ("portal_pages", "header_synonyms"))
+    archive = EvaluationArchive(spark, output_dir or new_folder(spark, "archive"), settings)
+    archive.build(pages, synonyms)
+    return archive.repair(pages, change.applied_to(synonyms)).selectExpr(
+        *("page_id", "vendor_name", "action", "changed_fields"),
+        *[f"double({side}.quoted_price) AS {side}_price" for side in ("old", "new")],
+        *[f"{side}.vendor_rank AS {side}_rank" for side in ("old", "new")],
+    )
+
+
 def pages_to_reports(
     spark: SparkSession,
     data_dir: str,

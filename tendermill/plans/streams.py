@@ -1,7 +1,8 @@
 """The streaming jobs over a folder of tables.
 
 A plan replays its tables in batches, in their order of arrival. With ``follow`` it copies nothing and takes each table
-as a folder that keeps receiving files. Either way it carries on from its checkpoint in ``output_dir`` when run again.
+as a folder that keeps receiving files: ``True`` takes in what has arrived and stops, and a ``Standing`` keeps the job
+running, while the plan returns at once. Either way it carries on from its checkpoint in ``output_dir`` when run again.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,11 +16,14 @@ from tendermill.operators.shaping import with_doubles
 from tendermill.schemas import TABLES, struct
 from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.tables import read_table, table_path
-from tendermill.streaming import bids, first_wins, monitors
+from tendermill.streaming import bids, first_wins, ingest, monitors
 from tendermill.streaming.backfill import replay
 from tendermill.streaming.feeds import Feed
+from tendermill.streaming.steps import Standing, drain
 from tendermill.workspace import new_folder
 
+Follow = bool | Standing
+
 _BID = ("seq", "bid_id")
 _SIGHTING = ("seq", "scraped_at", "bid_id")
 _ENTRY = (*_SIGHTING, "vendor_name", "quoted_price")
@@ -30,7 +34,7 @@ def _run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    follow: bool,
+    follow: Follow,
     **tables: Sequence[str],
 ) -> DataFrame:
     """Run a job on the given columns of some tables."""
@@ -38,8 +42,9 @@ def _run(
     if not follow:
         stored = [read_table(spark, data_dir, table).select(*columns) for table, columns in tables.items()]
         return with_doubles(replay(job, stored, folder))
+    run = follow if isinstance(follow, Standing) else drain
     feeds = [
-        Feed(spark, table_path(data_dir, table), struct([TABLES[table][name] for name in columns]))
+        Feed(spark, table_path(data_dir, table), struct([TABLES[table][name] for name in columns]), run=run)
         for table, columns in tables.items()
     ]
     return with_doubles(job(*feeds, output_dir=folder))
@@ -49,12 +54,12 @@ def stream_ingest_pages(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    follow: bool = False,
+    follow: Follow = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Build the three raw tables from a stream of pages, in which a detail page may trail its card by far."""
     synonyms = read_table(spark, data_dir, "header_synonyms")
-    job = partial(first_wins.ingest_page_stream, synonyms=synonyms, settings=settings)
+    job = partial(ingest.ingest_page_stream, synonyms=synonyms, settings=settings)
     return _run(job, spark, data_dir, output_dir, follow, portal_pages=TABLES["portal_pages"].names)
 
 
@@ -62,7 +67,7 @@ def stream_normalize_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    follow: bool = False,
+    follow: Follow = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Build the three cleaned tables from a stream of JSON files, reading each file once."""
@@ -71,7 +76,7 @@ def stream_normalize_files(
 
 
 def stream_dedup_bids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: Follow = False
 ) -> DataFrame:
     """The first sighting of every bid in the listing stream; a bid is never emitted again."""
     columns = (*_SIGHTING, "bid_status", "quantity")
@@ -82,7 +87,7 @@ def stream_bid_anomalies(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    follow: bool = False,
+    follow: Follow = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The bids that are flagged once all evaluations have streamed in; earlier flags may have been withdrawn."""
@@ -91,7 +96,7 @@ def stream_bid_anomalies(
 
 
 def stream_vendor_standings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: Follow = False
 ) -> DataFrame:
     """Running totals of entries, wins and awarded value per vendor, to which a repeated row adds nothing."""
     columns = (*_ENTRY, "awarded_flag")
@@ -99,14 +104,14 @@ def stream_vendor_standings(
 
 
 def stream_daily_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: Follow = False
 ) -> DataFrame:
     """Per day of scraping: rows in the evaluation stream, and those without key, with a bad price or late."""
     return _run(monitors.track_daily_quality, spark, data_dir, output_dir, follow, vendor_evaluations=_ENTRY)
 
 
 def stream_match_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: Follow = False
 ) -> DataFrame:
     """For every listing sighting, the results seen from an hour before to a day after it, and the wait."""
     tables = {"bid_listings": _SIGHTING, "bid_results": _SIGHTING}
@@ -114,21 +119,21 @@ def stream_match_results(
 
 
 def upsert_latest_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: Follow = False
 ) -> DataFrame:
     """The current state of every bid, merged batch by batch so that the newest version wins."""
     return _run(bids.upsert_listings, spark, data_dir, output_dir, follow, bid_listings=(*_SIGHTING, *STATE_COLUMNS))
 
 
 def bid_change_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: Follow = False
 ) -> DataFrame:
     """Every version of each bid with its period of validity, to trace moved deadlines and cancellations."""
     return _run(bids.track_bid_history, spark, data_dir, output_dir, follow, bid_listings=(*_SIGHTING, *STATE_COLUMNS))
 
 
 def refresh_monthly_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: Follow = False
 ) -> DataFrame:
     """Bids, results, value and winners per month and ministry, kept current as both tables arrive."""
     tables = {"bid_listings": (*_BID, "department", "end_date"), "bid_results": (*_BID, "winner_name", "awarded_value")}

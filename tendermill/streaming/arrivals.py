@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.shaping import named, stack
-from tendermill.streaming.feeds import drain
+from tendermill.sources.logged import of_kind
+from tendermill.streaming.steps import Step
 from tendermill.workspace import materialize
 
 
@@ -25,10 +26,8 @@ def _tagged(kind: str, stream: Keyed) -> DataFrame:
     return stream.rows.select(*named(key=key, position=position), F.struct("*").alias(kind))
 
 
-def drain_first_arrivals(
-    streams: Mapping[str, Keyed], output_dir: str, process: Callable[..., object], step: str = "arrivals"
-) -> None:
-    """Call ``process`` with each batch's id and, under each stream's name, the first rows of its keys that are new.
+def first_arrivals(streams: Mapping[str, Keyed], process: Callable[..., object]) -> Step:
+    """A step that calls ``process`` with each batch's id and, under each stream's name, the first rows of new keys.
 
     The state store holds just a count per key, so a key is new if the batch has as many rows of it as there ever were.
     Unlike ``dropDuplicates``, that keeps the first row rather than any, and a crowded key shrinks before the shuffle.
@@ -40,6 +39,18 @@ def drain_first_arrivals(
         first, is_new = F.min_by(F.struct(*streams), "position"), F.count("position") == F.max("count")
         new = batch.groupBy("key").agg(*named(first=first, is_new=is_new)).where("is_new").select("first.*")
         new = materialize(new) if len(streams) > 1 else new
-        process(batch_id, **{kind: new.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in streams})
+        process(batch_id, **{kind: of_kind(new, kind) for kind in streams})
 
-    drain(stack([rows, rows.groupBy("key").count()]), output_dir, process_new, step)
+    return Step(stack([rows, rows.groupBy("key").count()]), process_new, "arrivals")
+
+
+def first_positions(streams: Mapping[str, Keyed]) -> DataFrame:
+    """A stream with the ``kind`` and lowest ``position`` of each key, in the batch that brings the key's first rows.
+
+    It serves steps that want the repeats too, and mark the first rows by position, on which no key can crowd. In a
+    stream the current time is that of the batch, also when it is replayed, so a key is new while it has only one time.
+    """
+    keys = stack(_tagged(kind, one).selectExpr("key", "position", f"'{kind}' AS kind") for kind, one in streams.items())
+    figures = named(position=F.min("position"), is_new=F.min("arrived") == F.max("arrived"))
+    seen = keys.withColumn("arrived", F.current_timestamp()).groupBy("kind", "key").agg(*figures)
+    return seen.where("is_new").select("kind", "position")

@@ -1,13 +1,14 @@
 """Tables about bids that are revised as listings and results arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.buyers import closing_months, monthly_report
 from tendermill.operators.dedup import first_per_key
-from tendermill.operators.history import STATE_COLUMNS, bid_versions
+from tendermill.operators.history import STATE_COLUMNS, continue_versions
 from tendermill.operators.joins import lookup
 from tendermill.operators.matching import RESULT_LEAD, RESULT_WAIT, match_results
 from tendermill.operators.normalize import clean, curate_bids
@@ -30,8 +31,9 @@ from tendermill.sources import folders
 from tendermill.sources.batches import KeyedTable
 from tendermill.sources.periods import PeriodTable, listed_periods, period_of
 from tendermill.sources.tables import read_parquet, replace_partitions, table_path
-from tendermill.streaming.feeds import Feed, drain
-from tendermill.workspace import materialize
+from tendermill.streaming.feeds import Feed
+from tendermill.streaming.steps import Step
+from tendermill.workspace import materialize, run_together
 
 # Sightings are stored in stretches of this many days. A busy feed does well with 1, but it cannot change later.
 PERIOD_DAYS = 14
@@ -43,6 +45,7 @@ _VERSION = struct(
     struct(bid_id=TEXT, version_no=INT, bid_status=TEXT, quantity=LONG, end_date=TIME),
     struct(valid_from=TIME, valid_to=TIME, sightings=LONG, changed_fields=TEXTS),
 )
+_POSITION = struct(scraped_at=TIME, seq=LONG)
 _MATCH = struct(listing_seq=LONG, bid_id=TEXT, match_count=LONG, result_seq=LONG, wait_seconds=DOUBLE)
 _MONTHLY_REPORT = struct(
     month=DAY, ministry=TEXT, bid_count=LONG, result_count=LONG, total_value=MONEY_TOTAL, winner_count=LONG
@@ -60,29 +63,57 @@ def upsert_listings(listings: Feed, output_dir: str) -> DataFrame:
     # Null sorts first inside a struct, which makes a version without a time the oldest.
     newest = named(version=F.max(F.struct("scraped_at", "seq", *STATE_COLUMNS)), first_seen=F.min("scraped_at"))
     bids = _sightings(listings, LISTINGS, "scraped_at", *STATE_COLUMNS).groupBy("bid_id").agg(*newest)
-    drain(bids.select("*", "version.*"), output_dir, lambda rows, batch_id: table.write(batch_id, rows))
+    listings.run(Step(bids.select("*", "version.*"), lambda rows, batch_id: table.write(batch_id, rows)), output_dir)
     return table.read()
 
 
+def _periods_seen(sightings: DataFrame, period: Column) -> DataFrame:
+    """A stream with two kinds of rows for each bid of a batch: one with all its ``periods``, and one per new one."""
+    keyed = sightings.select("bid_id", *named(seen_in=period, arrived=F.current_timestamp()))
+    keyed = keyed.withColumn("new_period", F.explode(F.array("seen_in", F.lit(None))))
+    figures = named(periods=F.collect_set("seen_in"), is_new=F.min("arrived") == F.max("arrived"))
+    return keyed.groupBy("bid_id", "new_period").agg(*figures).where("new_period IS NULL OR is_new").drop("is_new")
+
+
 def track_bid_history(listings: Feed, output_dir: str, period_days: int = PERIOD_DAYS) -> DataFrame:
-    """Keep ``bid_history`` current: the bids that a batch touches get their versions anew from all their sightings.
+    """Keep ``bid_history`` current, at a cost that does not grow with the age of a bid.
 
-    The state store knows in which periods each bid was seen, and only those are read. A further sighting never lowers
-    a bid's number of versions, so none has to be removed.
+    Each batch stores the open version of its bids. Sightings that come after all earlier ones just extend that version
+    or follow it. Only a bid with a late sighting gets all its versions anew, from its own bucket of the periods in
+    which it was seen; the state store knows those. A further sighting never lowers a bid's number of versions, so
+    none has to be removed.
     """
+    spark, position = listings.spark, F.struct("scraped_at", "seq")
     stream = _sightings(listings, LISTINGS, "scraped_at", *STATE_COLUMNS).where("scraped_at IS NOT NULL")
-    sightings = PeriodTable(listings.spark, output_dir, "sightings", stream.schema)
-    history = KeyedTable(listings.spark, output_dir, "bid_history", _VERSION, "bid_id", "version_no")
+    sightings = PeriodTable(spark, output_dir, "sightings", stream.schema)
+    open_versions = PeriodTable(spark, output_dir, "open_versions", struct(_VERSION, last=_POSITION))
+    history = KeyedTable(spark, output_dir, "bid_history", _VERSION, "bid_id", "version_no")
     period = period_of(F.col("scraped_at"), period_days)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        touched = batch.where("periods IS NOT NULL")
-        sightings.write(batch_id, batch.where("periods IS NULL"), period)
-        stored = sightings.read(listed_periods(touched, F.col("periods")))
-        history.write(batch_id, bid_versions(lookup(stored, touched.select("bid_id"), "bid_id", "left_semi")))
+        arrived, own = batch.where("periods IS NULL").select(stream.columns), F.when(F.isnull("periods"), position)
+        periods = F.array_except(F.max(F.expr("if(new_period IS NULL, periods, NULL)")), F.collect_list("new_period"))
+        bids = materialize(batch.groupBy("bid_id").agg(*named(first=F.min(own), last=F.max(own), periods=periods)))
+
+        stored = open_versions.read_bids(bids, F.array_compact(F.array(F.array_max("periods"))), before=batch_id)
+        newest = stored.groupBy("bid_id").agg(F.max_by(F.struct(*_VERSION.names, "last"), "batch").alias("open"))
+        bids = materialize(bids.join(newest, "bid_id", "left"))
+        late = bids.where("first < open.last")
+        earlier = lookup(sightings.read_bids(late, F.col("periods"), before=batch_id), late, "bid_id", "left_semi")
+        continued = bids.where("first >= open.last").select("open.*")
+        versions = materialize(continue_versions(continued, stack([arrived, earlier])))
+
+        reached = bids.select("bid_id", F.greatest("last", "open.last").alias("last"))
+        still_open = versions.where("valid_to IS NULL").join(reached, "bid_id")
+        writes = [
+            partial(sightings.write, batch_id, arrived, period),
+            partial(open_versions.write, batch_id, still_open, period_of(F.col("last.scraped_at"), period_days)),
+            partial(history.write, batch_id, versions),
+        ]
+        run_together(spark, writes)
 
-    drain(stack([stream, stream.groupBy("bid_id").agg(F.collect_set(period).alias("periods"))]), output_dir, process)
+    listings.run(Step(stack([stream, _periods_seen(stream, period)]), process), output_dir)
     return history.read()
 
 
@@ -115,7 +146,7 @@ def track_result_matches(listings: Feed, results: Feed, output_dir: str, period_
         ]
         matches.write(batch_id, match_results(stack(rows).select(stream.columns)))
 
-    drain(stream, output_dir, process)
+    listings.run(Step(stream, process), output_dir)
     return matches.read()
 
 
@@ -144,5 +175,5 @@ def track_monthly_report(listings: Feed, results: Feed, output_dir: str) -> Data
         replace_partitions(report, _MONTHLY_REPORT, report_path, "month")
 
     folders.make_folder(spark, report_path)
-    drain(stream, output_dir, process)
+    listings.run(Step(stream, process), output_dir)
     return read_parquet(spark, _MONTHLY_REPORT, report_path)

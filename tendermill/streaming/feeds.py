@@ -1,31 +1,22 @@
-"""File streams of the input tables, and running them to their current end."""
+"""File streams of the input tables."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tendermill.sources import folders
-from tendermill.sources.batches import AppendTable
-
-_STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tendermill.streaming.steps import Runner, drain
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder that receives the Parquet files of one table, older rows in older files."""
+    """A folder that receives the Parquet files of one table, older rows in older files, and how jobs ``run`` on it."""
 
     spark: SparkSession
     folder: str
     schema: StructType
     files_per_batch: int | None = 1000
+    run: Runner = drain
 
     def stream(self) -> DataFrame:
         """The rows of all files, present and future, at most ``files_per_batch`` at a time."""
@@ -33,31 +24,3 @@ class Feed:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder, recursiveFileLookup=True)
-
-
-def follow(table: AppendTable) -> DataFrame:
-    """What one step of a job appends, as a stream for the next. Start it only once that step has been drained.
-
-    No batch of the table can then be replayed any more, so no file is read that might still be replaced.
-    """
-    folders.make_folder(table.spark, table.path)
-    return Feed(table.spark, table.path, table.schema, files_per_batch=None).stream()
-
-
-def drain(stream: DataFrame, output_dir: str, process: Callable[[DataFrame, int], object], step: str = "main") -> None:
-    """Pass ``process`` every batch that has arrived since the step's checkpoint in ``output_dir``, then stop.
-
-    A batch is checkpointed only after ``process`` returns, so it may be passed again under the same id.
-    Unless the session chose a state store, state is kept in RocksDB, where it can outgrow executor memory.
-    """
-    settings = stream.sparkSession.conf
-    unset = [name for name in _STATE_STORE_SETTINGS if settings.get(name, None) is None]
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/_checkpoint/{step}")
-    for name in unset:
-        settings.set(name, _STATE_STORE_SETTINGS[name])
-    try:
-        query = writer.foreachBatch(process).trigger(availableNow=True).start()
-    finally:
-        for name in unset:
-            settings.unset(name)
-    query.awaitTermination()

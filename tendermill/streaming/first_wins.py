@@ -5,18 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.jobs.ingest import PAGE_ROW, RawStore, record_cards
 from tendermill.operators import records
-from tendermill.operators.cards import CARD_ORDER, card_listings, cardless_pages
 from tendermill.operators.normalize import clean
 from tendermill.operators.shaping import stack
-from tendermill.schemas import DATASETS, INT, LISTINGS, LONG, MEASURED_EVALUATIONS, RESULTS, TEXT, Dataset, struct
+from tendermill.schemas import DATASETS, INT, LISTINGS, LONG, TEXT, Dataset, struct
 from tendermill.settings import DEFAULTS, Settings
-from tendermill.sources.batches import AppendTable
 from tendermill.sources.json_files import json_elements
-from tendermill.sources.pages import cards_part, pages_of_kind, read_parts
-from tendermill.streaming.arrivals import Keyed, drain_first_arrivals
-from tendermill.streaming.feeds import Feed, follow
+from tendermill.sources.logged import LoggedTable
+from tendermill.streaming.arrivals import Keyed, first_arrivals
+from tendermill.streaming.feeds import Feed
 from tendermill.workspace import run_together
 
 _FILE_POSITION = struct(file_id=LONG, record_no=INT)
@@ -25,50 +22,19 @@ _REJECTED = struct(_FILE_POSITION, dataset=TEXT, reason=TEXT, text=TEXT)
 
 def emit_bids_once(listings: Feed, output_dir: str) -> DataFrame:
     """Append the first listing of every raw bid id to ``first_listings``, and return that table."""
-    table = AppendTable(listings.spark, output_dir, "first_listings", listings.schema)
-    drain_first_arrivals({"rows": Keyed(listings.stream(), LISTINGS.key)}, output_dir, table.write)
+    table = LoggedTable(listings.spark, output_dir, "first_listings", listings.schema)
+    listings.run(first_arrivals({"rows": Keyed(listings.stream(), LISTINGS.key)}, table.write), output_dir)
     return table.read()
 
 
-def ingest_page_stream(pages: Feed, synonyms: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Feed the three raw tables from captured pages, and return a row for every stored record.
-
-    A first step stores the new cards and reads their detail pages. A second keeps what is new among those readings.
-    """
-    spark, store = pages.spark, RawStore(pages.spark, output_dir)
-    readings = {
-        dataset: AppendTable(spark, output_dir, f"read_{dataset.name}", store.tables[dataset.name].schema)
-        for dataset in (RESULTS, MEASURED_EVALUATIONS)
-    }
-
-    def read_details(batch_id: int, cards: DataFrame, cardless: DataFrame, captures: DataFrame) -> None:
-        keepers = {dataset: partial(table.write, batch_id) for dataset, table in readings.items()}
-        record_cards(store, batch_id, cards, cardless, captures, synonyms, settings, keepers)
-
-    def keep_new(batch_id: int, **found: DataFrame) -> None:
-        run_together(spark, [partial(store.append, batch_id, name, rows) for name, rows in found.items()])
-
-    stream = pages.stream()
-    listing_pages = read_parts(pages_of_kind(stream, "listing"), cards_part(settings.origin))
-    arrivals = {
-        "cards": Keyed(card_listings(listing_pages), LISTINGS.key, CARD_ORDER),
-        "cardless": Keyed(cardless_pages(listing_pages), ["page_id"], ["page_id"]),
-        "captures": Keyed(pages_of_kind(stream, "detail"), ["page_id"], ["page_id"]),
-    }
-    drain_first_arrivals(arrivals, output_dir, read_details)
-    read = {dataset.name: Keyed(follow(table), dataset.key, PAGE_ROW.names) for dataset, table in readings.items()}
-    drain_first_arrivals(read, output_dir, keep_new, "records")
-    return store.page_records()
-
-
 def normalize_file_stream(files: Feed, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Feed the three cleaned tables from delivered JSON files, and return a row for every stored record."""
     spark, stream = files.spark, files.stream()
     tables = {
-        dataset.name: AppendTable(spark, output_dir, dataset.cleaned_name, struct(_FILE_POSITION, dataset.cleaned))
+        dataset.name: LoggedTable(spark, output_dir, dataset.cleaned_name, struct(_FILE_POSITION, dataset.cleaned))
         for dataset in DATASETS
     }
-    tables["rejects"] = AppendTable(spark, output_dir, "quarantined_records", _REJECTED)
+    tables["rejects"] = LoggedTable(spark, output_dir, "quarantined_records", _REJECTED)
 
     def cleaned(dataset: Dataset) -> Keyed:
         raw = records.raw_records(json_elements(stream.where(F.col("dataset") == dataset.name)), dataset)
@@ -80,7 +46,7 @@ def normalize_file_stream(files: Feed, output_dir: str, settings: Settings = DEF
 
     arrivals = {dataset.name: cleaned(dataset) for dataset in DATASETS}
     arrivals["rejects"] = Keyed(records.rejects(json_elements(stream)), records.POSITION, records.POSITION)
-    drain_first_arrivals(arrivals, output_dir, append)
+    files.run(first_arrivals(arrivals, append), output_dir)
     stored = stack(
         tables[dataset.name].read().selectExpr("*", f"'{dataset.name}' AS dataset", f"{dataset.amount} AS amount")
         for dataset in DATASETS

@@ -22,8 +22,10 @@ from tendermill.operators.shaping import named, stack
 from tendermill.schemas import ANOMALY_FLAGS, DAY, EVALUATIONS, FLAG, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, struct
 from tendermill.settings import DEFAULTS, Settings
 from tendermill.sources.batches import AppendTable, KeyedTable
-from tendermill.streaming.arrivals import Keyed, drain_first_arrivals
-from tendermill.streaming.feeds import Feed, drain, follow
+from tendermill.sources.logged import LoggedTable
+from tendermill.streaming.arrivals import Keyed, first_arrivals
+from tendermill.streaming.feeds import Feed
+from tendermill.streaming.steps import Runner, Step
 
 # A row is late if it was scraped more than this before one that arrived ahead of it.
 LATE_AFTER = timedelta(hours=24)
@@ -46,22 +48,22 @@ _DAILY_QUALITY = struct(struct(scrape_day=DAY), _DAILY_COUNTS, last_seen=TIME)
 def _curated_stream(evaluations: Feed, output_dir: str, *columns: str) -> DataFrame:
     """Append the first row of each bid and vendor that has arrived to ``first_entries``, and follow that table."""
     cleaned = clean(evaluations.stream(), EVALUATIONS, ["seq", *EVALUATIONS.key, *columns])
-    entries = AppendTable(evaluations.spark, output_dir, "first_entries", cleaned.schema)
-    drain_first_arrivals({"rows": Keyed(cleaned, EVALUATIONS.key)}, output_dir, entries.write)
-    return curate(follow(entries))
+    entries = LoggedTable(evaluations.spark, output_dir, "first_entries", cleaned.schema)
+    evaluations.run(first_arrivals({"rows": Keyed(cleaned, EVALUATIONS.key)}, entries.write), output_dir)
+    return curate(entries.follow())
 
 
-def _tally_stream(entries: DataFrame, output_dir: str) -> DataFrame:
+def _tally_stream(entries: DataFrame, output_dir: str, run: Runner) -> DataFrame:
     """Per batch and bid, the price tallies of its new entries, and whether one repeats a price of any batch."""
-    tallies = AppendTable(entries.sparkSession, output_dir, "bid_tallies", _BID_TALLY)
+    tallies = LoggedTable(entries.sparkSession, output_dir, "bid_tallies", _BID_TALLY)
     figures = named(**price_tallies(), has_winning_rank=has_winning_rank(), has_tie=F.count_if(F.col("count") > 1) > 0)
     price_counts = entries.where(is_priced()).groupBy("bid_id", F.col("quoted_price").alias("price")).count()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tallies.write(batch_id, batch.groupBy("bid_id").agg(*figures))
 
-    drain(stack([entries, price_counts]), output_dir, process, "prices")
-    return follow(tallies)
+    run(Step(stack([entries, price_counts]), process, "prices"), output_dir)
+    return tallies.follow()
 
 
 def track_flagged_bids(evaluations: Feed, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,9 +75,11 @@ def track_flagged_bids(evaluations: Feed, output_dir: str, settings: Settings =
     entries = _curated_stream(evaluations, output_dir, *FLAG_INPUTS).where("bid_id IS NOT NULL")
     sums = [F.sum(name).alias(name) for name in ("vendor_count", "quote_total")]
     highs = [F.max(name).alias(name) for name in ("max_quote", "has_winning_rank", "has_tie")]
-    bids = _tally_stream(entries, output_dir).groupBy("bid_id").agg(*sums, *highs, *named(min_quote=F.min("min_quote")))
+    tallies = _tally_stream(entries, output_dir, evaluations.run)
+    bids = tallies.groupBy("bid_id").agg(*sums, *highs, *named(min_quote=F.min("min_quote")))
     judged = with_flag_count(with_anomaly_flags(with_price_measures(bids), settings.limits))
-    drain(judged, output_dir, lambda rows, batch_id: flagged.write(batch_id, rows, F.col("flag_count") == 0))
+    is_clear = F.col("flag_count") == 0
+    evaluations.run(Step(judged, lambda rows, batch_id: flagged.write(batch_id, rows, is_clear)), output_dir)
     return flagged.read()
 
 
@@ -85,7 +89,7 @@ def track_vendor_standings(evaluations: Feed, output_dir: str) -> DataFrame:
     entries = _curated_stream(evaluations, output_dir, "scraped_at", "quoted_price", "awarded_flag")
     awarded_total = total(F.when(F.col("awarded_flag"), F.col("quoted_price")))
     totals = vendor_totals(entries, awarded_total=awarded_total, last_seen=F.max("scraped_at"))
-    drain(totals, output_dir, lambda rows, batch_id: standings.write(batch_id, rows))
+    evaluations.run(Step(totals, lambda rows, batch_id: standings.write(batch_id, rows)), output_dir)
     return standings.read()
 
 
@@ -111,5 +115,5 @@ def track_daily_quality(evaluations: Feed, output_dir: str, late_after: timedelt
         totals = named(**{name: total(name) for name in _DAILY_COUNTS.names}, last_seen=F.max("last_seen"))
         days.write(batch_id, stack([rows.withColumns(counts), earlier]).groupBy("scrape_day").agg(*totals))
 
-    drain(checked, output_dir, process)
+    evaluations.run(Step(checked, process), output_dir)
     return days.read_batches(days.batch_ids()[-1:]).drop("last_seen")
