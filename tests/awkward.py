@@ -72,6 +72,14 @@ LISTING_PAGE_PARTS = (
 )
 FACTS = """<p><strong>Bid Status:</strong> <i>now</i> <span>Bid Award</span></p>
     <p><strong>Office</strong><span></span></p>"""
+DURATIONS = (
+    "1 Year", "2 YEARS 1 month 3 Days", "1 month 1 months", "31 day", "1 day", "0 days", "1000 days", "1 week", "1year",
+    "1.5 years", "１２  Months\nfixed", "N/A", None,
+)
+ENTRY_TIMES = (
+    "9-3-2025 23:58", "2025-3-10 0:3:0", "10-3-2025 12:03:01 am", "2025-03-10T00:00:00", "10-03-2025", "9-3-2025 2:30",
+    "9-3-2025 3:30", "32-3-2025 0:00", None,
+)
 TECHNICAL_HEADERS = ("S.No. Seller Date MSE Status", "# VENDOR EMD-Status Notes Result")
 FINANCIAL_HEADERS = (*["S.No. Seller Item Price Rank"] * 3, "Item-Name Seller-Name L1-Price Rank", "")
 
@@ -287,11 +295,23 @@ def export_files(draw):
     return [dict(zip(TABLES["export_files"].names, (3 * place, START, *file))) for place, file in enumerate(files)]
 
 
+def with_timing(draw, tables):
+    """The tables with contract durations, and with times of entry that lie around five minutes apart."""
+    for row in tables["bid_results"]:
+        row["contract_duration"] = draw.choice(DURATIONS)
+    listed = [seller for row in tables["bid_results"] for seller in row["technical_sellers"] or () if seller]
+    for entry in listed:
+        entry["participated_on"] = draw.choice(ENTRY_TIMES)
+    for row in tables["technical_rows"]:
+        row["participated_on"] = ENTRY_TIMES[row["row_pos"] % len(ENTRY_TIMES)]
+    return tables
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for all input tables."""
     draw = Values(seed)
     cartel_listings = [{"bid_id": entry["bid_id"], "end_date": "1-1-2025"} for entry in cartel()]
-    return {
+    tables = {
         "bid_listings": arrivals(draw, [listing(draw) for _ in range(240)] + cartel_listings[:15]),
         "bid_results": arrivals(draw, [result(draw) for _ in range(240)]),
         "vendor_evaluations": arrivals(draw, [evaluation(draw) for _ in range(900)] + cartel()[:15]),
@@ -305,3 +325,4 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "header_synonyms": synonyms(),
         "page_selectors": [dict(zip(TABLES["page_selectors"].names, (n, *row))) for n, row in enumerate(SELECTORS)],
     }
+    return with_timing(draw, tables)

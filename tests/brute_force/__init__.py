@@ -1,6 +1,6 @@
 """Row-by-row Python versions of the plans that SQL cannot state. They share no logic with the library."""
 
-from tests.brute_force import files, ingest, pages, registers
+from tests.brute_force import briefings, files, ingest, pages, registers
 
 BRUTE_FORCE = {
     "extract_listings": pages.extract_listings,
@@ -18,6 +18,9 @@ BRUTE_FORCE = {
     "ingest_run_metrics": ingest.ingest_run_metrics,
     "ingest_captured_pages": ingest.ingest_captured_pages,
     "stream_ingest_pages": ingest.stream_ingest_pages,
+    "reconcile_ingest_runs": ingest.reconcile_ingest_runs,
+    "reprocess_archived_pages": ingest.reprocess_archived_pages,
+    "publish_weekly_briefings": briefings.publish_weekly_briefings,
     "pages_to_reports": ingest.pages_to_reports,
     "read_raw_json_files": files.read_raw_json_files,
     "load_evaluation_records": files.load_evaluation_records,

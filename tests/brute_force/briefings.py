@@ -1,0 +1,69 @@
+"""Weekly briefings, each worked out from nothing over the rows that it covers."""
+
+from collections import Counter
+from datetime import timedelta
+from fractions import Fraction
+from functools import cache
+
+from tendermill.plans.sql.shared import statement
+from tests.brute_force.values import grouped, half_up, with_floats
+from tests.comparing import sql_rows
+
+
+def week_of(row):
+    return row["scraped_at"] and row["scraped_at"].date() - timedelta(row["scraped_at"].weekday())
+
+
+def leaders(finding, labels, size):
+    ranked = sorted(Counter(filter(None, labels)).items(), key=lambda entry: (-entry[1], entry[0]))
+    return [(finding, rank, label, float(count), None) for rank, (label, count) in enumerate(ranked[:size], 1)]
+
+
+@cache
+def spread_of(lowest, highest):
+    return half_up(100 * Fraction(highest - lowest) / Fraction(lowest))
+
+
+def verdicts(entries):
+    flags, quotes, spreads, rows_in_bids, finalists = 0, 0, 0, 0, []
+    for bid_id, rows in grouped(entries, "bid_id").items():
+        final = [row for row in rows if row["financially_qualified"]]
+        prices = [row["quoted_price"] for row in final if (row["quoted_price"] or 0) > 0]
+        quotes += len(prices)
+        if bid_id is None:
+            continue
+        spread = spread_of(min(prices), max(prices)) if prices else 0
+        lacks_winner = bool(prices) and all(row["vendor_rank"] != "L1" for row in rows)
+        has_tie = len(set(prices)) < len(prices)
+        flags += sum((len(prices) == 1, len(prices) in (1, 2), has_tie, lacks_winner, spread > 100))
+        spreads, rows_in_bids = spreads + spread * len(rows), rows_in_bids + len(rows)
+        finalists += [sum(row["vendor_name"] is not None for row in final)] if final else []
+    rivals = half_up(Fraction(sum(finalists), len(finalists))) if finalists else None
+    spread = half_up(Fraction(spreads, rows_in_bids or 1)) if quotes else None
+    return [
+        ("competition", 1, None, rivals, "healthy" if finalists and rivals >= 3 else "low"),
+        ("pricing", 1, None, spread, "competitive" if quotes and spread < 50 else "abnormal"),
+        ("risk", 1, None, float(flags), "HIGH" if flags > 5 else "MEDIUM" if flags > 1 else "LOW"),
+    ]
+
+
+def publish_weekly_briefings(data_dir):
+    tables = [sql_rows(statement(f"FROM {name}"), data_dir)[1] for name in ("listings", "evaluations")]
+    dated = [[(week_of(row), row) for row in rows] for rows in tables]
+    published, previous = [], {}
+    for week in sorted({week for rows in dated for week, _ in rows} - {None}):
+        listings, entries = ([row for seen, row in rows if seen is None or seen <= week] for rows in dated)
+        names = [row["vendor_name"] for row in entries]
+        findings = [
+            *leaders("top_winner", [row["vendor_name"] for row in entries if row["awarded_flag"]], 5),
+            *leaders("top_participant", names, 5),
+            *leaders("top_ministry", [row["ministry"] for row in listings], 1),
+            *verdicts(entries),
+        ]
+        totals = {"week": week, "total_bids_analyzed": len(listings), "total_unique_vendors": len(set(names) - {None})}
+        columns = ("finding", "rank", "subject", "value", "verdict", "previous_rank", "previous_value")
+        published += [
+            totals | dict(zip(columns, (*row, *previous.get((row[0], row[2]), (None, None))))) for row in findings
+        ]
+        previous = {(finding, subject): (rank, value) for finding, rank, subject, value, _ in findings}
+    return with_floats(published)

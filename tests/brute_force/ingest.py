@@ -1,12 +1,15 @@
 """Ingest as a loop over cards."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from operator import itemgetter
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from tendermill.schemas import ANOMALY_FLAGS, DATASETS
 from tests.brute_force.pages import evaluations, extract_results, linked_cards, page_metadata
 from tests.brute_force.values import clean, firsts, grouped, half_up, table, unmarked, with_floats
+from tests.made_up import write_tables
 
 KEYS = {dataset.name: itemgetter(*dataset.key) for dataset in DATASETS}
 
@@ -70,6 +73,59 @@ def ingest_run_metrics(data_dir):
     return with_floats(rows)
 
 
+def reconcile_ingest_runs(data_dir):
+    added, cards = ingested(data_dir, into_stored=True), linked_cards(data_dir)
+    linked, visited = ({card["detail_page_id"] for card in some} for some in (cards, added["bid_listings"]))
+    runs, ledger = {page["page_id"]: page["run_id"] for page in table(data_dir, "portal_pages")}, defaultdict(list)
+    for name, records in zip(KEYS, (cards, extract_results(data_dir), evaluations(data_dir))):
+        stored, kept = set(map(KEYS[name], table(data_dir, name))), set(map(id, added[name]))
+        for record in records:
+            applies = {
+                "unlinked": records is not cards and record["page_id"] not in linked,
+                "skipped": records is not cards and record["page_id"] not in visited,
+                "invalid": records is not cards and not record["is_valid"],
+                "already_stored": KEYS[name](record) in stored,
+                "added": id(record) in kept,
+                "repeat": True,
+            }
+            ledger[runs[record["page_id"]], name, next(filter(applies.get, applies))].append(record["page_id"])
+    columns = ("run_id", "dataset", "fate", "record_count", "page_count")
+    return [dict(zip(columns, (*key, len(pages), len(set(pages))))) for key, pages in ledger.items()]
+
+
+def archived_rows(data_dir):
+    key = itemgetter("page_id", "vendor_name")
+    kept = firsts([row for row in evaluations(data_dir) if row["is_valid"]], key)
+    return {key(row): {name: row[name] for name in row.keys() - {"row_no", "is_valid"}} for row in kept}
+
+
+def reprocess_archived_pages(data_dir):
+    added = ["technical seller_name party", "financial seller_name party", "technical tech_status verdict"]
+    added += ["financial quoted_price cost", "financial rank place"]
+    synonyms = [row for row in table(data_dir, "header_synonyms") if row["fragment"] != "name"] + [
+        dict(zip(("panel", "field_name", "fragment"), words.split()), synonym_id=place, field_order=place)
+        for place, words in enumerate(added, 10_000)
+    ]
+    with TemporaryDirectory() as folder:
+        revised = write_tables(Path(folder), portal_pages=table(data_dir, "portal_pages"), header_synonyms=synonyms)
+        before, after = archived_rows(data_dir), archived_rows(revised)
+    versions = [(key, before.get(key, {}), after.get(key, {})) for key in before | after]
+    return with_floats(
+        {
+            "page_id": page_id,
+            "vendor_name": vendor_name,
+            "action": "changed" if old and new else "removed" if old else "added",
+            "changed_fields": sorted(name for name in old.keys() & new.keys() if old[name] != new[name]),
+            "old_price": old.get("quoted_price"),
+            "new_price": new.get("quoted_price"),
+            "old_rank": old.get("vendor_rank"),
+            "new_rank": new.get("vendor_rank"),
+        }
+        for (page_id, vendor_name), old, new in versions
+        if old != new
+    )
+
+
 def pages_to_reports(data_dir):
     def curated(name, rows):
         keys = ("bid_id", "vendor_name")

@@ -21,6 +21,27 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def shown(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a small result, sorted."""
+    return sorted(map(tuple, rows.select(*columns).collect()))
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """What all shuffles of a small result wrote, by the metrics of its plan."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan of a small result, as adaptive execution left it after a run."""
     result.collect()

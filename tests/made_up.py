@@ -8,9 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pytest import MonkeyPatch
 
 from tendermill.schemas import TABLES
 from tendermill.sources.batches import AppendTable
+from tendermill.sources.logged import LoggedTable
+from tendermill.streaming.feeds import Feed
+from tendermill.streaming.steps import Runner, drain
 from tendermill.workspace import shared_folder
 
 START = datetime(2024, 3, 9, 20)
@@ -34,21 +38,40 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), TABLES[table])
 
 
-def failing_write(name: str, batch_id: int, completes: bool) -> Callable:
-    """A stand-in for ``AppendTable.write`` that stops the job at one batch of one table, before or after writing.
+def stop_at_write(patch: MonkeyPatch, name: str, batch_id: int, completes: bool) -> None:
+    """Make a job stop at one batch of one table, before or after writing it.
 
     Tables in the shared folder belong to plans that run beside the test, and are spared.
     """
-    write = AppendTable.write
 
-    def stopping_write(table: AppendTable, current_id: int, rows: DataFrame) -> DataFrame:
-        if (Path(table.path).stem, current_id) != (name, batch_id) or table.path.startswith(shared_folder(table.spark)):
-            return write(table, current_id, rows)
-        if completes:
-            write(table, current_id, rows)
-        raise OSError("stopped for the test")
+    def stopping(write: Callable) -> Callable:
+        def stopping_write(table: AppendTable | LoggedTable, current_id: int, rows: DataFrame) -> DataFrame | None:
+            is_spared = table.path.startswith(shared_folder(table.spark))
+            if (Path(table.path).stem, current_id) != (name, batch_id) or is_spared:
+                return write(table, current_id, rows)
+            if completes:
+                write(table, current_id, rows)
+            raise OSError("stopped for the test")
 
-    return stopping_write
+        return stopping_write
+
+    for kind in (AppendTable, LoggedTable):
+        patch.setattr(kind, "write", stopping(kind.write))
+
+
+class Inbox:
+    """A feed to which a test delivers rows, one file at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str, run: Runner = drain):
+        self.folder = folder / table
+        self.folder.mkdir()
+        self.feed = Feed(spark, str(self.folder), TABLES[table], run=run)
+
+    def deliver(self, *rows: dict) -> Feed:
+        unfinished = self.folder / f"_{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(self.feed.schema)), unfinished)
+        unfinished.rename(self.folder / unfinished.name[1:])
+        return self.feed
 
 
 def card(number: int) -> str:

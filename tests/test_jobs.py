@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,12 +12,14 @@ from pyspark.errors import AnalysisException
 from tendermill import cli
 from tendermill.jobs.publishing import NO_DATA_NOTE, REPORT_NAMES, check_report, publish_cleaned
 from tendermill.jobs.warehouse import check_star
+from tendermill.operators.shaping import with_doubles
 from tendermill.plans import cleaning, competition, deliveries, pages, quality, stages
 from tendermill.plans.reports import vendor_win_rates
-from tendermill.sources.batches import AppendTable
+from tendermill.sources.releases import current_release
 from tendermill.sources.tables import read_table
+from tests.brute_force.ingest import ingest_run_metrics
 from tests.comparing import assert_same_rows, executed_plan, rows_of
-from tests.made_up import bid_id, card, failing_write, outcome, page, seller_table, synonyms, write_tables
+from tests.made_up import bid_id, card, outcome, page, seller_table, stop_at_write, synonyms, write_tables
 
 NOON = datetime(2025, 1, 2, 12)
 CRAWL = [
@@ -36,6 +39,10 @@ def csv_rows(folder):
     return [row for part in sorted(folder.glob("part-*")) for row in csv.DictReader(part.open(newline=""))]
 
 
+def released(spark, folder):
+    return Path(current_release(spark, str(folder)))
+
+
 def stored(spark, path, *columns):
     return sorted(map(tuple, spark.read.parquet(str(path)).select(*columns).collect()))
 
@@ -49,7 +56,7 @@ def crawl_dir(tmp_path):
 def test_ingest_survives_a_stop_and_later_completes_a_bid(spark, crawl_dir, tmp_path, monkeypatch):
     out = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(AppendTable, "write", failing_write("bid_results", batch_id=1, completes=False))
+        stop_at_write(patch, "bid_results", batch_id=1, completes=False)
         stages.ingest_captured_pages(spark, crawl_dir, str(out))
 
     added = stages.ingest_captured_pages(spark, crawl_dir, str(out))
@@ -59,10 +66,13 @@ def test_ingest_survives_a_stop_and_later_completes_a_bid(spark, crawl_dir, tmp_
         ("vendor_evaluations", 4, 1, 1250),
         ("vendor_evaluations", 5, 1, 100),
     ]
+    figures = spark.read.parquet(str(out / "run_figures.parquet" / "batch=1"))
+    assert_same_rows(with_doubles(figures), ingest_run_metrics(crawl_dir))
 
     late_page = page(6, outcome(4, ("Late", "7", "L1")), result_of=4)
     longer_crawl = write_tables(tmp_path / "later", portal_pages=[*CRAWL, late_page], header_synonyms=synonyms())
     assert [row.page_id for row in stages.ingest_captured_pages(spark, longer_crawl, str(out)).collect()] == [6, 6]
+    assert stored(spark, out / "progress.parquet", "batch", "page_id", "is_resolved") == [(1, 1, False), (2, 1, True)]
 
     listings = rows_of(read_table(spark, str(out), "bid_listings").orderBy("seq"))
     assert listings[:2] == rows_of(read_table(spark, crawl_dir, "bid_listings").orderBy("seq"))
@@ -85,7 +95,8 @@ def test_the_end_to_end_job_writes_every_stage_and_repeats_itself(spark, crawl_d
     out, runs = tmp_path / "out", []
     for _ in range(2):
         headlines = rows_of(stages.pages_to_reports(spark, crawl_dir, str(out), NOON))
-        runs.append((headlines, {folder.stem: sorted(map(str, json_rows(folder))) for folder in out.glob("*/*.json")}))
+        written = [*out.glob("cleaned/*.json"), *released(spark, out / "reports").glob("*.json")]
+        runs.append((headlines, {folder.stem: sorted(map(str, json_rows(folder))) for folder in written}))
     assert runs[0] == runs[1]
     assert (headlines[0]["total_bids_analyzed"], headlines[0]["top_winner"]) == (4, "Acme")
     assert {*REPORT_NAMES.values(), "cleaned_bid_results", "data_quality_report"} < set(runs[0][1])
@@ -158,15 +169,16 @@ def test_published_files_hold_the_returned_figures_until_a_rerun_replaces_them(s
     listing = {"seq": 1, "bid_id": "B", "item_category": "Bolt"}
     evaluations = [quote | {"financially_qualified": True}]
     data_dir = write_tables(tmp_path / "in", bid_listings=[listing], vendor_evaluations=evaluations)
-    reports = tmp_path / "out" / "reports"
 
     returned = stages.publish_reports(spark, data_dir, str(tmp_path / "out"), NOON).where("section != 'summary'")
+    reports = released(spark, tmp_path / "out" / "reports")
     written = [row for name in REPORT_NAMES.values() for row in json_rows(reports / f"{name}.json")]
     assert_same_rows(returned, [{name: row[name] for name in returned.columns} for row in written])
     anomalies = {row["anomaly_type"]: row["count"] for row in csv_rows(reports / "anomaly_report.csv")}
     assert (len(anomalies), anomalies["total_anomaly_flags"], anomalies["anomaly_risk_level"]) == (7, "2", "MEDIUM")
 
     stages.publish_reports(spark, str(tmp_path / "no tables here"), str(tmp_path / "out"), NOON)
+    reports = released(spark, tmp_path / "out" / "reports")
     notes = {row["section"] for row in json_rows(reports / "master_report.json") if row["metric"] == "note"}
     assert notes == set(REPORT_NAMES)
     assert [row["value_text"] for row in csv_rows(reports / "pricing_report.csv")] == [NO_DATA_NOTE]
@@ -179,7 +191,7 @@ def test_reports_come_from_a_cleaned_folder_alone_and_leave_it_unchanged(spark,
     stages.normalize_raw_files(spark, files_dir, str(tmp_path / "cleaned"))
     before = contents()
     cli.main(["publish", "--input", str(tmp_path / "cleaned"), "--output", str(tmp_path / "reports")])
-    report = json_rows(tmp_path / "reports" / "master_report.json")
+    report = json_rows(released(spark, tmp_path / "reports") / "master_report.json")
     figures = {row["metric"]: row["value"] for row in report if row["section"] == "summary"}
     assert (figures["total_bids_analyzed"], figures["total_results_available"]) == (3, 1)
     assert {"vendor", "pricing", "anomalies"} <= {row["section"] for row in report if row["metric"] == "note"}
@@ -218,7 +230,7 @@ def test_a_portal_is_read_and_judged_by_its_own_settings(spark, tmp_path, capsys
     cli.main(["portals", json.dumps(portals), "--output", str(out)])
 
     def figures(portal):
-        report = json_rows(out / portal / "reports" / "master_report.json")
+        report = json_rows(released(spark, out / portal / "reports") / "master_report.json")
         found = {row["metric"]: row["value_text"] or row["value"] for row in report}
         metrics = ("total_results_available", "total_anomaly_flags", "anomaly_risk_level", "avg_price_spread_pct")
         return [found.get(metric) for metric in metrics]

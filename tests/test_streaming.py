@@ -15,26 +15,12 @@ from tendermill.plans import plans_of, streams
 from tendermill.plans.sql import all_statements
 from tendermill.plans.sql.streams import STREAM_DAILY_QUALITY
 from tendermill.schemas import DATASETS, TABLES
-from tendermill.sources.batches import AppendTable
 from tendermill.streaming import bids, first_wins, monitors
-from tendermill.streaming.feeds import Feed
+from tendermill.streaming.ingest import ingest_page_stream
+from tendermill.streaming.steps import Standing
 from tests.brute_force import BRUTE_FORCE
-from tests.comparing import assert_same_rows, sql_rows
-from tests.made_up import START, bid_id, card, failing_write, frame, outcome, page, synonyms, write_tables
-
-
-class Inbox:
-    """A feed to which a test delivers rows, one file at a time."""
-
-    def __init__(self, spark, folder, table):
-        self.folder = folder / table
-        self.folder.mkdir()
-        self.feed = Feed(spark, str(self.folder), TABLES[table])
-
-    def deliver(self, *rows):
-        name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(self.feed.schema)), self.folder / name)
-        return self.feed
+from tests.comparing import assert_same_rows, shown, sql_rows
+from tests.made_up import START, Inbox, bid_id, card, frame, outcome, page, stop_at_write, synonyms, write_tables
 
 
 def quote(seq, vendor, price, **more):
@@ -42,10 +28,6 @@ def quote(seq, vendor, price, **more):
     return entry | {"financially_qualified": True} | more
 
 
-def shown(rows, *columns):
-    return sorted(map(tuple, rows.select(*columns).collect()))
-
-
 def test_a_bid_is_emitted_once_as_its_lowest_seq_whatever_the_order_in_its_batch(spark, tmp_path):
     inbox, out = Inbox(spark, tmp_path, "bid_listings"), str(tmp_path / "out")
     first_wins.emit_bids_once(inbox.deliver({"seq": 3, "bid_id": "A"}, {"seq": 1, "bid_id": "A"}, {"seq": 2}), out)
@@ -71,7 +53,7 @@ def test_a_batch_that_was_written_but_not_checkpointed_counts_once(spark, tmp_pa
     monitors.track_vendor_standings(inbox.deliver(quote(1, "A", 100, awarded_flag=True)), out)
     inbox.deliver(quote(2, "A", 999, awarded_flag=True), quote(3, "A", 50, awarded_flag=True, bid_id="other"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(AppendTable, "write", failing_write("vendor_standings", batch_id=1, completes=True))
+        stop_at_write(patch, "vendor_standings", batch_id=1, completes=True)
         monitors.track_vendor_standings(inbox.feed, out)
     standings = monitors.track_vendor_standings(inbox.feed, out)
     assert shown(standings, "vendor_name", "participations", "wins", "awarded_total") == [("A", 2, 2, 150)]
@@ -81,13 +63,13 @@ def test_a_detail_page_counts_batches_after_its_card_even_across_a_half_written_
     inbox = Inbox(spark, tmp_path, "portal_pages")
 
     def ingest():
-        return first_wins.ingest_page_stream(inbox.feed, frame(spark, "header_synonyms", synonyms()), str(tmp_path))
+        return ingest_page_stream(inbox.feed, frame(spark, "header_synonyms", synonyms()), str(tmp_path))
 
     inbox.deliver(page(1, outcome(1, ("Too early", "1", "L1")), result_of=1), page(2, card(1)), page(3, ""))
     ingest()
     inbox.deliver(page(3, ""), page(4, card(1)), page(5, outcome(1, ("Acme", "5", "L1")), result_of=1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(AppendTable, "write", failing_write("vendor_evaluations", batch_id=1, completes=False))
+        stop_at_write(patch, "vendor_evaluations", batch_id=2, completes=False)
         ingest()
     inbox.deliver(page(6, outcome(1, ("Changed", "9", "L1")), result_of=1))
     assert shown(ingest(), "dataset", "page_id", "vendor_name") == [
@@ -107,7 +89,7 @@ def test_later_files_add_only_new_keys_and_a_replay_doubles_nothing(spark, tmp_p
     first_wins.normalize_file_stream(inbox.deliver(listings_file(1, '[{"bid_id": "A"}]')), str(tmp_path))
     inbox.deliver(listings_file(2, '[{"bid_id": " A "}, null, {"bid_id": "B"}]'), listings_file(3, None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(AppendTable, "write", failing_write("cleaned_bid_listings", batch_id=1, completes=True))
+        stop_at_write(patch, "cleaned_bid_listings", batch_id=1, completes=True)
         first_wins.normalize_file_stream(inbox.feed, str(tmp_path))
     stored = first_wins.normalize_file_stream(inbox.feed, str(tmp_path))
     assert shown(stored, "file_id", "bid_id") == [(1, "A"), (2, "B")]
@@ -147,7 +129,7 @@ def test_a_late_sighting_splits_a_version_even_across_a_replay(spark, tmp_path,
 
     bids.track_bid_history(inbox.deliver(seen(1, 0, "5"), seen(2, 200, "5.0")), out)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(AppendTable, "write", failing_write("bid_history", batch_id=1, completes=False))
+        stop_at_write(patch, "bid_history", batch_id=1, completes=False)
         bids.track_bid_history(inbox.deliver(seen(3, 100, None)), out)
     history = bids.track_bid_history(inbox.feed, out)
     assert shown(history, "version_no", "quantity", "valid_to", "sightings", "changed_fields") == [
@@ -157,6 +139,38 @@ def test_a_late_sighting_splits_a_version_even_across_a_replay(spark, tmp_path,
     ]
 
 
+def test_a_long_lived_bid_is_extended_without_reading_its_past(spark, tmp_path):
+    inbox, out = Inbox(spark, tmp_path, "bid_listings"), tmp_path / "out"
+
+    def seen(days, quantity):
+        return {"seq": days, "bid_id": "B", "scraped_at": START + timedelta(days), "quantity": str(quantity)}
+
+    bids.track_bid_history(inbox.deliver(*[seen(days, days // 300) for days in range(0, 700, 50)]), str(out))
+    early = {path: path.read_bytes() for path in out.rglob("part-*.parquet")}
+    bids.track_bid_history(inbox.deliver(seen(700, 2)), str(out))
+    # Garbled for the test: whatever read one of these files would fail.
+    for path, content in early.items():
+        path.write_bytes(bytes(len(content)))
+    history = bids.track_bid_history(inbox.deliver(seen(701, 2), seen(800, 9)), str(out))
+    for path, content in early.items():
+        path.write_bytes(content)
+    assert shown(history, "version_no", "quantity", "valid_from", "sightings", "changed_fields") == [
+        (1, 0, START, 6, []),
+        (2, 1, START + timedelta(300), 6, ["quantity"]),
+        (3, 2, START + timedelta(600), 4, ["quantity"]),
+        (4, 9, START + timedelta(800), 1, ["quantity"]),
+    ]
+
+
+def test_a_standing_job_raises_the_error_of_any_of_its_steps(spark, tmp_path, monkeypatch):
+    stop_at_write(monkeypatch, "vendor_standings", batch_id=0, completes=False)
+    with Standing(timedelta(seconds=0.2)) as standing, pytest.raises(StreamingQueryException, match="stopped"):
+        inbox = Inbox(spark, tmp_path, "vendor_evaluations", standing)
+        monitors.track_vendor_standings(inbox.deliver(quote(1, "A", 100)), str(tmp_path))
+        standing.wait()
+    assert [query.isActive for query in standing.queries] == [False, False]
+
+
 def test_a_late_result_rewrites_only_the_month_of_its_listing(spark, tmp_path):
     listings, results = Inbox(spark, tmp_path, "bid_listings"), Inbox(spark, tmp_path, "bid_results")
 
@@ -217,7 +231,7 @@ def test_a_small_batch_after_two_years_reads_none_of_the_early_files(spark, tmp_
 
 def test_a_stopped_backfill_carries_on_in_the_same_folder(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(AppendTable, "write", failing_write("daily_quality", batch_id=0, completes=True))
+        stop_at_write(patch, "daily_quality", batch_id=0, completes=True)
         streams.stream_daily_quality(spark, awkward_dir, str(tmp_path))
     resumed = streams.stream_daily_quality(spark, awkward_dir, str(tmp_path))
     assert_same_rows(resumed, sql_rows(STREAM_DAILY_QUALITY, awkward_dir)[1])
