@@ -1,33 +1,36 @@
 """Earlier awards for similar goods, as a benchmark for the price of a bid that has not been awarded.
 
-The search is exact, and never pairs bids with bids. Those with the same words are one class. Classes meet through
-prefix filtering (Bayardo, Ma and Srikant, 2007): two sets that are similar enough share one of their rarest words. A
-bid then takes just the latest few awards of each similar class. The similarity asked for falls in steps, and a bid
-leaves once it has enough awards, so the more crowded a category is, the sooner its bids are out of the search.
+Bids with the same words are one class. Categories draw on few words, so even their rarest ones are too common to join
+on. Instead the classes are sorted in several random orders, in each of which similar sets tend to stand close together
+(Bawa, Condie and Ganesan's LSH forest), and a class is compared with its few neighbours in each. A bid then takes just
+the latest few awards of each similar class. So the work grows in proportion to the bids, however alike they are.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.operators.buyers import awards
-from tendermill.operators.joins import lookup, pair_up, with_group_totals
+from tendermill.operators.joins import lookup, pair_up
 from tendermill.operators.ordered import ordered, sum_of
 from tendermill.operators.shaping import named, stack
 from tendermill.workspace import materialize
 
+MIN_SIMILARITY = 0.5
+
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
 class Search(NamedTuple):
-    """How many awards a bid gets, and the falling similarities in percent at which they are sought.
+    """How many awards a bid gets, in how many orders they are sought, and among how many classes on either side.
 
-    The last is the least that counts. The others only choose how the awards are found, never which.
+    More orders or neighbours miss fewer awards, at a cost in proportion.
     """
 
     size: int = 5
-    steps: tuple[int, ...] = (100, 75, 50)
+    orders: int = 32
+    neighbours: int = 4
 
 
 def _bids(listings: DataFrame, results: DataFrame) -> DataFrame:
@@ -46,37 +49,37 @@ def _bids(listings: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _classes(bids: DataFrame) -> DataFrame:
-    """Each class with its ``words`` from the rarest to the commonest, and the end of its ``first_award``, if any."""
-    first_award = F.min(F.when(F.isnotnull("unit_price"), F.col("end_date"))).alias("first_award")
-    held = bids.groupBy("class", "words").agg(first_award).selectExpr("class", "first_award", "explode(words) AS word")
-    counted = with_group_totals(held, ["word"], holders=F.count("*")).groupBy("class", "first_award")
-    return counted.agg(F.expr("sort_array(collect_list(struct(holders, word))).word AS words"))
-
-
-def _similar_classes(asking: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """For each ``class`` of the asking bids, the ``other`` classes that reach a similarity and have an early award."""
-    asked = classes.join(asking.groupBy("class").agg(F.max("end_date").alias("last_end")), "class")
-    if percent == 100:
-        answered = asked.where("first_award < last_end")
-        return answered.selectExpr("class", "class AS other", "first_award", "1D AS similarity")
-
-    def prefixes(rows: DataFrame, side: str, moment: str) -> DataFrame:
-        prefix = f"slice(words, 1, int(size(words) * {100 - percent} div 100) + 1)"
-        placed = rows.selectExpr("class", moment, "size(words) AS size", f"posexplode({prefix}) AS (pos, word)")
-        return placed.selectExpr("word", f"struct(class, {moment}, size, size - pos AS room) AS {side}")
-
-    def reaches(shared: Column, sizes: Column) -> Column:
-        return shared * (100 + percent) >= sizes * percent
-
-    answering = classes.where("first_award IS NOT NULL")
-    met = pair_up(prefixes(asked, "a", "last_end"), prefixes(answering, "b", "first_award"), "word")
-    has_room = reaches(F.least("a.room", "b.room"), F.expr("a.size + b.size"))
-    hopeful = met.where("b.first_award < a.last_end").where(has_room)
-    pairs = lookup(hopeful.selectExpr("a.class", "b.class AS other").distinct(), classes.drop("first_award"), "class")
-    worded = lookup(pairs, answering.selectExpr("class AS other", "first_award", "words AS other_words"), "other")
-    shared, sizes = F.size(F.array_intersect("words", "other_words")), F.size("words") + F.size("other_words")
-    similarity = (shared / (sizes - shared)).alias("similarity")
-    return worded.where(reaches(shared, sizes)).select("class", "other", "first_award", similarity)
+    """Each class with its ``words``, and when its ``first_award`` and its ``last_asker`` closed, if it has any."""
+    figures = named(
+        first_award=F.min(F.when(F.isnotnull("unit_price"), F.col("end_date"))),
+        last_asker=F.max(F.when(F.isnull("unit_price"), F.col("end_date"))),
+    )
+    return bids.groupBy("class", "words").agg(*figures)
+
+
+def _neighbours(classes: DataFrame, search: Search) -> DataFrame:
+    """For each ``class`` that asks, the ``other`` classes with an earlier award that stand next to it in some order."""
+    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = classes.repartition(tasks, "class").selectExpr("*", f"explode(sequence(1, {search.orders})) AS draw")
+    keyed = dealt.selectExpr("* EXCEPT (words)", "sort_array(transform(words, word -> hash(draw, word))) AS key")
+    scan = ordered(materialize(keyed), ["draw"], ["key", "class"])
+    placed = scan.with_preceding(place=sum_of(F.isnotnull("first_award").cast("int"))).rows
+
+    around = f"explode(sequence(place - {search.neighbours}, place + {search.neighbours})) AS place"
+    asking = placed.where("last_asker IS NOT NULL").selectExpr("class", "last_asker", "draw", around)
+    answering = placed.where("first_award IS NOT NULL").selectExpr("class AS other", "first_award", "draw", "place")
+    met = lookup(asking, answering, ["draw", "place"])
+    return met.where("first_award < last_asker").select("class", "other").distinct()
+
+
+def _similar_classes(classes: DataFrame, search: Search) -> DataFrame:
+    """The neighbours that are similar enough, with their exact ``similarity`` and the other's ``first_award``."""
+    others = classes.selectExpr("class AS other", "first_award", "words AS other_words")
+    worded = lookup(lookup(_neighbours(classes, search), classes.select("class", "words"), "class"), others, "other")
+    shared = F.size(F.array_intersect("words", "other_words"))
+    similarity = shared / (F.size("words") + F.size("other_words") - shared)
+    measured = worded.select("class", "other", "first_award", similarity.alias("similarity"))
+    return measured.where(F.col("similarity") >= MIN_SIMILARITY)
 
 
 def _latest_awards(asking: DataFrame, similar: DataFrame, awarded: DataFrame, size: int) -> DataFrame:
@@ -103,19 +106,11 @@ def comparable_awards(listings: DataFrame, results: DataFrame, search: Search =
     """For each listed bid without an award, the awards that closed before it for the most similar category.
 
     Similarity is the share of common words among those of either category. Among equals the latest award comes first,
-    and then the lowest id.
+    and then the lowest id. Every similarity is exact, and an award for the very same words is never missed. Any other
+    may be, about one in a hundred by default, and then the next best takes its place.
     """
     bids = materialize(_bids(listings, results))
-    classes = materialize(_classes(bids))
+    similar = materialize(_similar_classes(materialize(_classes(bids)), search))
     asking = bids.where("unit_price IS NULL").select("bid_id", "end_date", "class")
     awarded = bids.dropna().selectExpr("class AS other", "end_date", "bid_id AS comparable_bid_id", "unit_price")
-    answers = []
-    for percent in search.steps:
-        similar = materialize(_similar_classes(asking, classes, percent))
-        found = _latest_awards(asking, similar, awarded, search.size)
-        if percent != search.steps[-1]:
-            found = materialize(found)
-            served = found.where(F.col("rank") == search.size).select("bid_id")
-            found, asking = found.join(served, "bid_id", "semi"), materialize(asking.join(served, "bid_id", "anti"))
-        answers.append(found)
-    return stack(answers)
+    return _latest_awards(asking, similar, awarded, search.size)

@@ -146,7 +146,8 @@ COMMITTED_SPEND_CALENDAR = statement(f"""
         coalesce(sum(awarded_value) FILTER (ends), 0)::DOUBLE AS ending_value
     FROM months GROUP BY 1, 2""")
 
-COMPARABLE_AWARDS = statement(r"""
+# The plan may miss a few of these rows, so it is held to a recall instead of being compared row by row.
+EXACT_COMPARABLE_AWARDS = statement(r"""
     WITH worded AS MATERIALIZED (
         SELECT bid_id, listings.end_date, quantity, awarded_value,
             list_distinct(regexp_extract_all(lower(item_category), '[\pL\pM\p{Nd}]+')) AS words

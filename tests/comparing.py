@@ -1,6 +1,7 @@
 """Looking at results, and comparing those whose rows come in any order."""
 
 import io
+import json
 import math
 import tomllib
 from collections.abc import Iterable
@@ -8,11 +9,14 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tendermill.schemas import TABLES
+from tendermill.sources.releases import current_release
 
+# The fixtures of the three kinds of input on which plans are run.
+FOLDERS = ("awkward_dir", "stored_dir", "empty_dir")
 SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 
 
@@ -21,6 +25,16 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def json_rows(folder: Path) -> list[dict]:
+    """The records in a folder of JSON part files."""
+    return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.open()]
+
+
+def released(spark: SparkSession, folder: Path) -> Path:
+    """The release that is in force in a folder."""
+    return Path(current_release(spark, str(folder)))
+
+
 def shown(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a small result, sorted."""
     return sorted(map(tuple, rows.select(*columns).collect()))

@@ -4,7 +4,6 @@ import csv
 import json
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,10 +14,9 @@ from tendermill.jobs.warehouse import check_star
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans import cleaning, competition, deliveries, pages, quality, stages
 from tendermill.plans.reports import vendor_win_rates
-from tendermill.sources.releases import current_release
 from tendermill.sources.tables import read_table
 from tests.brute_force.ingest import ingest_run_metrics
-from tests.comparing import assert_same_rows, executed_plan, rows_of
+from tests.comparing import assert_same_rows, executed_plan, json_rows, released, rows_of
 from tests.made_up import bid_id, card, outcome, page, seller_table, stop_at_write, synonyms, write_tables
 
 NOON = datetime(2025, 1, 2, 12)
@@ -31,18 +29,10 @@ CRAWL = [
 ]
 
 
-def json_rows(folder):
-    return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.open()]
-
-
 def csv_rows(folder):
     return [row for part in sorted(folder.glob("part-*")) for row in csv.DictReader(part.open(newline=""))]
 
 
-def released(spark, folder):
-    return Path(current_release(spark, str(folder)))
-
-
 def stored(spark, path, *columns):
     return sorted(map(tuple, spark.read.parquet(str(path)).select(*columns).collect()))
 

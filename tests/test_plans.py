@@ -5,11 +5,10 @@ import pytest
 from tendermill.plans import all_plans, plans_of
 from tendermill.plans.sql import all_statements
 from tests.brute_force import BRUTE_FORCE
-from tests.comparing import assert_promised_shape, assert_same_rows, sql_rows
+from tests.comparing import FOLDERS, assert_promised_shape, assert_same_rows, sql_rows
 
 PLANS = all_plans()
 STATEMENTS = all_statements()
-FOLDERS = ("awkward_dir", "stored_dir", "empty_dir")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -35,5 +34,5 @@ def test_plan_has_the_promised_columns_and_key(outcomes, name, folder):
 
 
 def test_only_estimates_and_models_lack_an_exact_twin():
-    inexact = {*plans_of("estimates"), *plans_of("learning"), "competition_price_effect"}
+    inexact = {*plans_of("estimates"), *plans_of("learning"), "competition_price_effect", "comparable_awards"}
     assert set(PLANS) - set(STATEMENTS) - set(BRUTE_FORCE) == inexact

@@ -13,9 +13,10 @@ from tendermill.plans.sql.reports import DASHBOARD_KPIS, EXECUTIVE_FINDINGS
 from tendermill.sources.releases import current_release, new_release
 from tests.brute_force.ingest import archived_rows
 from tests.brute_force.values import only, with_floats
-from tests.comparing import assert_same_rows, rows_of, shown, sql_rows
+from tests.comparing import assert_same_rows, json_rows, released, rows_of, shown, sql_rows
 from tests.made_up import frame, outcome, page, seller_table, stop_at_write, synonyms, write_tables
-from tests.test_jobs import NOON, json_rows, released
+
+NOON = datetime(2025, 1, 2, 12)
 
 
 def test_a_release_is_in_force_only_once_its_run_has_ended(spark, tmp_path, capsys):

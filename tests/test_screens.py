@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from tendermill.operators.comparables import comparable_awards
 from tendermill.operators.contracts import spend_calendar
 from tendermill.operators.submissions import synchronized_pairs
 from tendermill.plans.learning import infer_column_fields
+from tendermill.plans.sql.buyers import EXACT_COMPARABLE_AWARDS
 from tests.brute_force.pages import body_rows, map_table_headers, pages_of
-from tests.comparing import assert_same_rows, rows_of, shown
-from tests.test_jobs import json_rows
+from tests.brute_force.values import grouped
+from tests.comparing import FOLDERS, assert_same_rows, json_rows, rows_of, shown, sql_rows
 
 # Pairing up a group of this size would give billions of rows, and the test would not end.
 HUGE = 100_000
@@ -54,6 +56,19 @@ def test_the_bids_of_a_crowded_category_take_just_their_latest_awards(spark):
     assert count == 5 * HUGE // 2 - 15
 
 
+@pytest.mark.parametrize(("name", "folder"), [("comparable_awards", folder) for folder in FOLDERS])
+def test_nearly_all_of_the_best_comparable_awards_are_found(request, outcomes, name, folder):
+    data_dir, found = request.getfixturevalue(folder), outcomes[name, folder].result()[1]
+    unlimited = EXACT_COMPARABLE_AWARDS.replace("QUALIFY rank <= 5", "")
+    candidates = {(row["bid_id"], row["comparable_bid_id"]): row for row in sql_rows(unlimited, data_dir)[1]}
+    for rows in grouped(found, "bid_id").values():
+        exact = sorted((candidates[row["bid_id"], row["comparable_bid_id"]] for row in rows), key=itemgetter("rank"))
+        assert_same_rows(rows, [row | {"rank": rank} for rank, row in enumerate(exact[:5], 1)])
+    reached = {(row["bid_id"], row["rank"]): row["similarity"] for row in found}
+    best = [row for row in candidates.values() if row["rank"] <= 5]
+    assert sum(reached.get((row["bid_id"], row["rank"])) == row["similarity"] for row in best) >= 0.98 * len(best)
+
+
 def test_columns_get_their_field_from_their_cells(spark, stored_dir, tmp_path):
     found = rows_of(infer_column_fields(spark, stored_dir, str(tmp_path)))
     pages = {page["page_id"]: page for page in pages_of(stored_dir, "detail")}
