@@ -154,8 +154,8 @@ def ingest_pages(
     listing_pages = materialize(parse_pages(pages_of_kind(pages, "listing"), cards_part(settings.origin)))
     cards = materialize(new_cards(listing_pages, store.tables[LISTINGS.name].read(before=batch_id)))
     awaited = store.awaited_links(batch_id, pages.where("page_kind = 'detail'").selectExpr("url AS result_url"))
-    links = with_detail_pages(stack([cards.select(*_LINK, "run_id"), awaited]), pages)
-    is_own, is_resolved = F.isnotnull("run_id"), F.isnotnull("detail_page_id")
+    links = with_detail_pages(stack([cards.selectExpr(*_LINK, "run_id", "true AS is_own"), awaited]), pages)
+    is_own, is_resolved = F.isnotnull("is_own"), F.isnotnull("detail_page_id")
 
     found = detail_records(materialize(linked_detail_pages(pages, links)), synonyms, settings)
     found = dict(zip(found, materialize_all(found.values())))

@@ -45,6 +45,15 @@ def card_listings(listing_pages: DataFrame, *carried: str) -> DataFrame:
     return cards.select(*CARD_ORDER, *listing, "result_url", *of_page)
 
 
+def card_ids(pages: DataFrame, cards: Column) -> DataFrame:
+    """Just the ``page_id``, ``card_no`` and ``bid_id`` of ``card_listings``.
+
+    The outer explode keeps Spark from filtering the pages beforehand, so other readers can share the work behind them.
+    """
+    placed = pages.select("page_id", F.posexplode_outer(cards["bid_id"])).where("pos IS NOT NULL")
+    return placed.select("page_id", *named(card_no=F.col("pos") + 1, bid_id=_first_present("col")))
+
+
 def cardless_pages(listing_pages: DataFrame) -> DataFrame:
     """Listing pages that show no card in any known layout, which means that their capture failed."""
     failed = listing_pages.where("size(cards) = 0")

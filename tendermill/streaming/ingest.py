@@ -28,7 +28,7 @@ from tendermill.jobs.ingest import (
     quarantined_pages,
 )
 from tendermill.operators import crawl_health
-from tendermill.operators.cards import CARD_ORDER, card_listings
+from tendermill.operators.cards import CARD_ORDER, card_ids, card_listings
 from tendermill.operators.crawl_health import LEDGER, RUN_TALLIES, ledger_entries
 from tendermill.operators.dedup import with_is_stored, with_seq_from
 from tendermill.operators.shaping import named, stack
@@ -40,7 +40,7 @@ from tendermill.sources.tables import empty_table
 from tendermill.streaming import links
 from tendermill.streaming.arrivals import Keyed, first_positions
 from tendermill.streaming.feeds import Feed
-from tendermill.streaming.steps import Step
+from tendermill.streaming.steps import Step, checkpoint_path
 from tendermill.workspace import materialize, materialize_all, run_together
 
 # Every batch has this many values of ``seq`` to itself, so it need not look up where the one before it stopped.
@@ -107,8 +107,7 @@ class PageIngest:
         # Both readers of the listing pages take them whole from one shuffle, which Spark runs once, parse included.
         whole = parsed.select(F.when(F.isnotnull("page_id"), F.struct("*")).alias("listing"))
         listing = whole.repartition("listing.page_id").selectExpr("listing", "listing.page_id")
-        pages = listing.select("listing", "listing.*")
-        cards = card_listings(pages.withColumn("cards", F.when(F.isnotnull("listing"), F.col("cards"))))
+        cards = card_ids(listing, F.when(F.isnotnull("listing"), F.col("listing.cards")))
 
         details = read_parts(pages_of_kind(stream, "detail"), *DETAIL_PARTS)
         details = details.observe("detail", F.count("*").alias("detail_pages"))
@@ -202,6 +201,10 @@ class PageIngest:
         """The health figures of every crawl run so far. A link that still waits counts as a failure."""
         return crawl_health.run_figures(self._tallies.read())
 
+    def waiting_links(self) -> DataFrame:
+        """The result links whose detail page has not come yet, as of the last batch: a work list for the crawler."""
+        return links.waiting_links(self.spark, checkpoint_path(self.folder, "links"))
+
     def check_growth(self) -> None:
         """Refuse a store, once its steps have caught up, in which a table did not grow by just its added records."""
         added = self._entries.read().where("fate = 'added'").selectExpr("dataset", "-record_count AS rows")

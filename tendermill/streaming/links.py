@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
@@ -72,3 +72,9 @@ def late_links(links: DataFrame, captures: DataFrame) -> DataFrame:
         _follow_link, _FOLLOWED, _WAITING, "update", GroupStateTimeout.NoTimeout
     )
     return followed.observe("resolved", F.count("*").alias("links_resolved_late"))
+
+
+def waiting_links(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """From the state of ``late_links``: each ``result_url``, the page ``since`` which it waits, and its new cards."""
+    state = spark.read.load(checkpoint, "statestore").select("key.result_url", "value.groupState.*")
+    return state.selectExpr("result_url", "since", "aggregate(new_cards, 0L, (sum, cards) -> sum + cards) AS new_cards")

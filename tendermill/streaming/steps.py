@@ -38,6 +38,11 @@ class Step(NamedTuple):
 Runner = Callable[[Step, str], None]
 
 
+def checkpoint_path(output_dir: str, step: str) -> str:
+    """Where a step keeps its progress and its state."""
+    return f"{output_dir}/_checkpoint/{step}"
+
+
 def _start(step: Step, output_dir: str, **trigger: object) -> tuple[StreamingQuery, BatchLog]:
     """Unless the session chose a state store, state is kept in RocksDB, where it can outgrow executor memory."""
     spark = step.stream.sparkSession
@@ -57,7 +62,7 @@ def _start(step: Step, output_dir: str, **trigger: object) -> tuple[StreamingQue
             settings.set(_ADAPTIVE, of_stream)
 
     writer = step.stream.writeStream.queryName(log.query_name).outputMode("update").trigger(**trigger)
-    writer = writer.option("checkpointLocation", f"{output_dir}/_checkpoint/{step.name}").foreachBatch(process)
+    writer = writer.option("checkpointLocation", checkpoint_path(output_dir, step.name)).foreachBatch(process)
     spark.streams.addListener(log)
     try:
         return writer.start(), log

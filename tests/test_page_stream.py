@@ -40,6 +40,8 @@ def test_standing_steps_touch_only_the_links_that_a_batch_adds_or_resolves(spark
     assert shown(read_table(spark, str(out), "bid_results"), "winner_name") == [("Acme",)]
     assert shown(ingest.run_figures(), "run_id", "failures", "vendor_rows") == [(1, WAITING_LINKS - 1, 1), (2, 1, 0)]
     assert sum(pq.read_metadata(path).num_rows for path in set(out.rglob("part-*.parquet")) - earlier_files) < 25
+    waiting = {int(url.rpartition("/")[2]) for (url,) in shown(ingest.waiting_links(), "result_url")}
+    assert waiting == set(bids) - {7} | {-1}
 
     log = read_batch_log(spark, str(out))
     touched = ("state_rows_updated", "state_rows_removed", "counts.links_left_waiting", "counts.links_resolved_late")
