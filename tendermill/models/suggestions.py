@@ -29,6 +29,7 @@ SHARE_PRIOR = 5
 
 # No vendor has this name.
 _ALL_BUYERS = ""
+_PLACES_AT_ONCE = 4096
 
 
 def _first_rows(rows: DataFrame, size: int, *order: str) -> DataFrame:
@@ -53,6 +54,17 @@ def _rankings(dealings: DataFrame, markets: DataFrame, buyer_count: int) -> Data
     return ordered(scored, ["market"], [F.desc("score"), "vendor_name"]).with_preceding(place=sum_of(F.lit(1))).rows
 
 
+def _wanted_places(markets: DataFrame, size: int) -> DataFrame:
+    """A buyer's best new vendors in a market stand no lower there than its known vendors can push them.
+
+    The places are listed in stretches that any task may take, since one buyer may know most vendors.
+    """
+    last, tasks = f"known + {size - 1}", int(markets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = markets.selectExpr("*", f"explode(sequence(0, {last}, {_PLACES_AT_ONCE})) AS first")
+    places = f"explode(sequence(first, least(first + {_PLACES_AT_ONCE - 1}, {last}))) AS place"
+    return stretches.repartition(tasks, "buyer", "market", "first").selectExpr("buyer", "market", places)
+
+
 def suggest_vendors(
     results: DataFrame,
     evaluations: DataFrame,
@@ -74,9 +86,7 @@ def suggest_vendors(
     buyer_count = max(buyers.count(), 1)
     markets = _markets(dealings, buyers, buyer_count, markets_per_buyer)
 
-    # A buyer's best new vendors in a market stand no lower there than its known vendors can push them.
-    wanted = markets.select("buyer", "market", F.expr(f"explode(sequence(0, known + {size - 1})) AS place"))
-    offered = lookup(wanted, _rankings(dealings, markets, buyer_count), ["market", "place"])
+    offered = lookup(_wanted_places(markets, size), _rankings(dealings, markets, buyer_count), ["market", "place"])
     best = offered.groupBy("buyer", "vendor_name").agg(F.max("score").alias("score"))
     new = best.join(history, ["buyer", "vendor_name"], "left").where("zeroifnull(entries) = 0")
     return _first_rows(new, size, "score").selectExpr(
