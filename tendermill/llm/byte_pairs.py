@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.llm.corpus import SLICE_BYTES, gathered, portions, readable_text, slices
@@ -201,6 +201,21 @@ def _encode_block(block: list[pa.Array], split: Callable[[str], list[str]], merg
         yield Lists.of_lengths(part.indices.to_numpy(), lengths).expand(word_ids).to_arrow()
 
 
+def _from_ids(
+    finish: Callable[[pa.ListArray], pa.Array], result_type: str, merges: Merges, pattern: str, replay_bytes: int
+) -> Column:
+    """One value per text, which ``finish`` makes from the ids of a slice of texts."""
+    split = _splitter(pattern)
+
+    def replay_merges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in gathered((texts[part] for texts in batches for part in slices(texts)), replay_bytes):
+            yield from map(finish, _encode_block(block, split, merges))
+            pa.default_memory_pool().release_unused()
+
+    # Marked as changeable, the encoding is not run again for every Python function that reads its result.
+    return F.arrow_udf(replay_merges, result_type).asNondeterministic()(readable_text())
+
+
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, pattern: str = RANK_FILE_PATTERN, replay_bytes: int = REPLAY_BYTES
 ) -> DataFrame:
@@ -212,16 +227,8 @@ def encode(
     encoded in full. Null ids and repeated rows pass through, a column named ``ids`` is replaced, and an empty table
     stays empty.
     """
-    merges, split = _merges_of(vocabulary), _splitter(pattern)
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in gathered((texts[part] for texts in batches for part in slices(texts)), replay_bytes):
-            yield from _encode_block(block, split, merges)
-            pa.default_memory_pool().release_unused()
-
-    # Marked as changeable, the encoding is not run again for every Python function that reads the ids.
-    return docs.withColumn("ids", token_ids.asNondeterministic()(readable_text()))
+    ids = _from_ids(lambda lists: lists, "array<int>", _merges_of(vocabulary), pattern, replay_bytes)
+    return docs.withColumn("ids", ids)
 
 
 def _decode_slice(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
@@ -248,3 +255,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.concat_arrays([_decode_slice(lists[part], spellings) for part in parts])
 
     return rows.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = RANK_FILE_PATTERN, replay_bytes: int = REPLAY_BYTES
+) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, to prove that a corpus loses nothing on its way into a token file.
+
+    Adds the struct ``tokens``, or replaces it. It has the ``packed_ids``, as little-endian unsigned 32-bit numbers, and
+    the bytes that are ``decoded`` from them. Odd rows give what those two functions say.
+    """
+    merges = _merges_of(vocabulary)
+
+    def pack_and_decode(lists: pa.ListArray) -> pa.Array:
+        ids, bounds = Lists.of_arrow(lists)
+        packed = as_binary(Lists(ids.astype("<u4").view(np.uint8), 4 * bounds))
+        return pa.StructArray.from_arrays([packed, _decode_slice(lists, merges.spellings)], ["packed_ids", "decoded"])
+
+    tokens = _from_ids(pack_and_decode, "packed_ids binary, decoded binary", merges, pattern, replay_bytes)
+    return docs.withColumn("tokens", tokens)

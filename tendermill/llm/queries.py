@@ -1,10 +1,7 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of Parquet tables."""
 
-import hashlib
 import logging
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +21,7 @@ from tendermill.llm import (
     toxicity,
 )
 from tendermill.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BPE, PIECE_BPE, WORD_BPE, read_vocabulary
-from tendermill.llm.words import WHITESPACE, Lists
+from tendermill.llm.words import WHITESPACE
 from tendermill.operators.shaping import named
 from tendermill.sources.tables import spread, table_path
 from tendermill.workspace import new_folder
@@ -167,16 +164,13 @@ def loop_summaries(docs: DataFrame) -> DataFrame:
 
 def byte_pair_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        ids, bounds = Lists.of_arrow(lists)
-        return pa.array(hashlib.sha256(ids[start:stop].astype("<u4")).hexdigest() for start, stop in pairwise(bounds))
-
-    vocabulary = read_vocabulary(BYTE_BPE, tokenizer_dir)
-    rows = byte_pairs.decode(byte_pairs.encode(_documents(spark, data_dir), vocabulary), vocabulary)
-    digests = named(ids_sha256=ids_digest("ids"), decoded_sha256=F.sha2("decoded", 256))
-    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
+    rows = byte_pairs.round_trip(_documents(spark, data_dir), read_vocabulary(BYTE_BPE, tokenizer_dir))
+    return rows.selectExpr(
+        "doc_id",
+        "length(tokens.packed_ids) div 4 AS n_tokens",
+        "sha2(tokens.packed_ids, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
+    )
 
 
 def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from tendermill.llm.byte_pairs import Merges, decode, encode, encode_words
+from tendermill.llm.byte_pairs import Merges, decode, encode, encode_words, round_trip
 from tendermill.llm.queries import byte_pair_round_trips
 from tendermill.llm.vocabularies import BYTE_BPE, MULTILINGUAL_BPE, RANK_FILE_PATTERN, parse_ranks, read_vocabulary
 from tests.comparing import executed_plan
@@ -66,7 +66,7 @@ def test_round_trips_of_the_stored_documents(spark, stored_dir, byte_bpe):
         expected.append((row["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     found = byte_pair_round_trips(spark, stored_dir)
     assert tuples(found, *found.columns) == in_order(expected)
-    assert executed_plan(found).split("Initial Plan")[0].count("token_ids(") == 1
+    assert executed_plan(found).split("Initial Plan")[0].count("replay_merges(") == 1
 
 
 def test_odd_rows(spark, byte_bpe):
@@ -75,6 +75,8 @@ def test_odd_rows(spark, byte_bpe):
     assert found.columns == docs.columns
     expected = [(doc_id, text, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in ODD_ROWS]
     assert tuples(found, "doc_id", "text", "ids", "decoded") == in_order(expected)
+    packed = [(doc_id, struct.pack(f"<{len(ids)}I", *ids), content) for doc_id, _, ids, content in expected]
+    assert tuples(round_trip(docs, byte_bpe), "doc_id", "tokens.*") == in_order(packed)
     assert tuples(encode(documents(spark, [(1, None)]), byte_bpe), "ids") == [([],)]
     assert decode(encode(docs.limit(0), byte_bpe), byte_bpe).count() == 0
 
