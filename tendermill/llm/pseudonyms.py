@@ -53,8 +53,9 @@ IBAN_COUNTRIES = {
 CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d"
 
 _DIGITS = "0123456789"
-_IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 _KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|[sr]k_live_)"
+# What follows a word such as "token:" in ordinary text: a small number, or a word without digits and symbols.
+_PROSE = re.compile(r"\d{1,3}|[^\d!@#$%^&*]{1,15}")
 _PIECE_CHARACTERS = 512
 _OCTETS = {len(str(low)): [str(n) for n in range(low, high)] for low, high in ((0, 10), (10, 100), (100, 256))}
 _MONTH_NAME = "|".join([*MONTHS, *(month[:3] for month in MONTHS)])
@@ -144,8 +145,7 @@ def _assigned_secret(cycle: KeyedCycle, found: re.Match) -> str | None:
     """A key prefix and the marks at the end are left out, so that a value gets one pseudonym wherever it stands."""
     value, prefix = found["value"], _key_prefix(found["value"])
     end = next((place for place in range(len(value), len(prefix), -1) if value[place - 1].isalnum()), 0)
-    is_no_word = found.groupdict().get("quote") or re.search(r"[\d!@#$%^&*]", value[:end]) or prefix
-    if len(value) < 8 or not end or not is_no_word:
+    if not end or not (found.groupdict().get("quote") or prefix) and _PROSE.fullmatch(value[:end]):
         return None
     return prefix + _secret(cycle, value[len(prefix) : end]) + value[end:]
 
@@ -243,7 +243,7 @@ class _Format(NamedTuple):
 
 
 def _number(value: str, lead: str = "", joiners: str = "./-") -> re.Pattern:
-    """A pattern for a value that is not just a part of a longer word or number; a time of day may follow it."""
+    """A pattern for a value that is no part of a word, nor of a number that ``joiners`` tie; a time may follow it."""
     before, after = rf"(?=[\d+(])(?<![^\W_])(?<!\d[{joiners}])", rf"(?:(?=T\d\d)|(?![^\W_]|[{joiners}]\d))"
     return re.compile(f"{before}{lead}(?P<value>{value}){after}", re.A)
 
@@ -258,8 +258,8 @@ def _iban_pattern(countries: str, shortest: int, longest: int, letters: str) ->
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_SECRET_NAME = r"(?i:token|passw(?:or)?d|secret|(?:api|access|secret)[_-]?key)"
-_ASSIGNED = rf"""{_SECRET_NAME}["']? ?[=:] ?"""
+_SECRET_NAME = r"(?i:token|passw(?:or)?d|pwd|secret|(?:api|access|secret)[_-]?key)"
+_ASSIGNED = rf"""{_SECRET_NAME}["']?[ \t]*[=:][ \t]*"""
 _SCHEME = r"""(?i:\bbearer|authorization["']?: ?["']?(?:basic|token)) """
 _QUOTED_VALUE = r"""(?P<quote>["'])(?P<value>(?:\\.|(?!(?P=quote)).)++)(?P=quote)"""
 # A bare value runs to white space or a quote, unless a closing tag, a further parameter or a next secret comes first.
@@ -292,12 +292,15 @@ _FORMATS = (
     _Format("card", _number(_CARD, joiners=".-"), _card),
     _Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     _Format("ip", re.compile(_IP_ADDRESS, re.A), _ip),
-    _Format("date", _number(rf"{_YEAR}(?P<mark>[/-]){_MONTH}(?P=mark){_DAY}"), _date),
-    _Format("date", _number(rf"{_MONTH}(?P<either_order>/){_DAY}/{_YEAR}"), _date),
-    _Format("date", _number(rf"{_DAY}(?P<either_order>[.-]){_MONTH}(?P=either_order){_YEAR}"), _date),
+    *[_Format("date", _number(f"{_YEAR}{mark}{_MONTH}{mark}{_DAY}", joiners=mark), _date) for mark in "-/"],
+    _Format("date", _number(f"{_MONTH}(?P<either_order>/){_DAY}/{_YEAR}", joiners="/"), _date),
+    *[
+        _Format("date", _number(f"{_DAY}(?P<either_order>[{mark}]){_MONTH}[{mark}]{_YEAR}", joiners=mark), _date)
+        for mark in ".-"
+    ],
     _Format("date", _number(rf"{_DAY} (?P<month>{_MONTH_NAME})\.? {_YEAR}"), _date),
     _Format("date", re.compile(rf"\b(?P<value>(?P<month>{_MONTH_NAME})\.? {_DAY},? {_YEAR})\b", re.A), _date),
-    _Format("phone", _number(_NATIONAL_PHONE, lead=r"(?:\+?1[ .-]?)?"), _phone),
+    _Format("phone", _number(_NATIONAL_PHONE, lead=r"(?:\+?1[ .-]?)?", joiners=".-"), _phone),
     _Format("phone", _number(r"\d{10}", lead=r"\+1[ .-]?"), _phone),
     _Format("phone", _number(_PHONE_ABROAD, lead=rf"\+(?>{CALLING_CODE})[ .-]?(?:\(0\) ?)?+"), _phone),
 )
@@ -342,7 +345,7 @@ def _moved(key: bytes, step: int) -> dict[str, Column]:
 
     def rewrite_all(texts: pa.Array) -> pa.Array:
         rows = [None] * len(texts)
-        for index in np.flatnonzero(pc.match_substring_regex(texts, rf"[0-9@]|\b{_KEY_PREFIX}|{_ASSIGNED}")):
+        for index in np.flatnonzero(pc.match_substring_regex(texts, rf"[0-9@]|\b{_KEY_PREFIX}|{_ASSIGNED}|{_SCHEME}")):
             rows[index] = _rewrite(cycle, texts[index].as_py())
         return pa.array([row or {} for row in rows], row_type)
 
@@ -364,9 +367,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     codes, mail hosts, key prefixes, separators and letter case stay. Dates with slashes are read month first and those
     with dots or hyphens day first, unless that is impossible. Names and street addresses are not recognized.
 
-    A secret is a value of 16 or more characters after a known key prefix, or one of 8 or more that follows ``Bearer``
-    or is assigned to a name such as ``token``. The latter must be quoted or hold a digit or symbol, which tells it from
-    prose. It is replaced to its closing quote, or else to white space or the next parameter, however long it is.
+    A secret is a value of 16 or more characters after a known key prefix, or one that follows ``Bearer`` or is assigned
+    to a name such as ``token``, unless that is an unquoted ordinary word or small number. It is replaced to its closing
+    quote, or else to white space or the next parameter, however long it is.
 
     Rows are treated one by one and in full, so null ids and repeated rows pass through. A text without such values,
     also a null or empty one, is returned as it is, with counts of 0. A column named ``replaced`` is replaced, and an
