@@ -52,7 +52,7 @@ def test_nested_partial_and_rewrapped_quotes_lead_to_their_sources(spark):
     assert [row.turn for row in in_reply_order if row.untraced] == [6, 5, 7, 9]
     parts = format_conversations(threaded, part_messages=2, template="%s: %s;")
     assert tuples(parts.where("conv_id = 1 AND part = 1"), "turns", "replies_to", "text") == [
-        ([3, 6], [2, 0], "user: That worked.;user: A gas one.;")
+        ([3, 6], [2, 0], "user: That worked.;user: > Somebody else said this in private.\nA gas one.;")
     ]
     assert not re.search("Python|Arrow|Pandas", executed_plan(parts))
 

@@ -74,9 +74,9 @@ def test_the_shards_of_the_stored_documents_hold_each_once(spark, stored_dir):
 
 
 def fisher_yates(rows, seed):
-    """The textbook shuffle, by the Mersenne Twister as Apache Commons Math seeds it and cuts its draws to a range."""
+    """The inside-out shuffle, by the Mersenne Twister as Apache Commons Math seeds it and cuts its draws to a range."""
     twister = np.random.RandomState(list(divmod(seed, 1 << 32)))
-    for last in reversed(range(1, len(rows))):
+    for last in range(len(rows)):
         bits, count = int.from_bytes(twister.bytes(4), "little") >> 1, last + 1
         other = bits * count >> 31 if count.bit_count() == 1 else bits % count
         rows[last], rows[other] = rows[other], rows[last]
