@@ -2,8 +2,10 @@
 
 import json
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +21,7 @@ from tendermill.streaming import bids, first_wins, monitors
 from tendermill.streaming.ingest import ingest_page_stream
 from tendermill.streaming.steps import Standing
 from tests.brute_force import BRUTE_FORCE
-from tests.comparing import assert_same_rows, shown, sql_rows
+from tests.comparing import assert_same_rows, rows_of, shown, sql_rows
 from tests.made_up import START, Inbox, bid_id, card, frame, outcome, page, stop_at_write, synonyms, write_tables
 
 
@@ -202,9 +204,9 @@ def tables_of_bids(numbers, days):
     return tables
 
 
-@pytest.mark.parametrize("name", plans_of("streams"))
-def test_a_small_batch_after_two_years_reads_none_of_the_early_files(spark, tmp_path, name):
-    inbox, out, delivered = tmp_path / "in", tmp_path / "out", defaultdict(list)
+def run_with_early_files_garbled(spark, home, name):
+    """A stream's rows after three deliveries, and a folder with all that was delivered."""
+    inbox, out, delivered = home / "in", home / "out", defaultdict(list)
 
     def take_in(number, **tables):
         for table, rows in tables.items():
@@ -222,10 +224,24 @@ def test_a_small_batch_after_two_years_reads_none_of_the_early_files(spark, tmp_
     result = take_in(2, **tables_of_bids([20, 21], [701, 701]))
     for path, content in early.items():
         path.write_bytes(content)
+    assert early
+    return rows_of(result), write_tables(home / "whole", **delivered)
+
+
+@pytest.fixture(scope="module")
+def garbled_runs(request, spark, tmp_path_factory):
+    """The future runs of the selected streams. One leaves most cores idle, so several run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if "garbled_runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        run = partial(pool.submit, run_with_early_files_garbled, spark)
+        yield {name: run(tmp_path_factory.mktemp(name), name) for name in names}
 
-    whole = write_tables(tmp_path / "whole", **delivered)
+
+@pytest.mark.parametrize("name", plans_of("streams"))
+def test_a_small_batch_after_two_years_reads_none_of_the_early_files(garbled_runs, name):
+    result, whole = garbled_runs[name].result()
     expected = BRUTE_FORCE[name](whole) if name in BRUTE_FORCE else sql_rows(all_statements()[name], whole)[1]
-    assert early and expected
+    assert expected
     assert_same_rows(result, expected)
 
 
