@@ -25,7 +25,7 @@ GUARANTEED_DISTANCE = 2 * CHUNKS - 1
 # The chance that two texts of just the least similarity have signatures further apart than ``distance_bound``.
 MISS_RATE = 1e-9
 
-_PARITY_BITS_PER_SHINGLE = 2
+_PARITY_BITS_PER_SHINGLE = 4
 
 
 class Shingles(NamedTuple):
@@ -87,7 +87,7 @@ def parity_maps(shingles: Shingles) -> Lists:
     """Per text, a bitmap in a power of two of 64-bit words, of which each of its shingles flips one bit.
 
     The shingles that two texts share flip the same bits. So their maps never differ in more bits than their sets differ
-    in shingles, which rules out a link for certain at about a twentieth of the size of the texts.
+    in shingles, which rules out a link for certain at about a tenth of the size of the texts.
     """
     sizes = shingles.sets.lengths
     words = 1 << np.ceil(np.log2(np.maximum(sizes * _PARITY_BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
