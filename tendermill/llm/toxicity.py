@@ -27,7 +27,8 @@ MAX_GRADES = 100
 # With grades 0 and 1, this takes a missed toxic text to cost three times as much as a clean one that is lost.
 TOXIC_FROM = 0.25
 
-WINDOW_TERMS = 512
+# Shorter windows find more insults in long texts, and reject more clean ones.
+WINDOW_TERMS = 384
 
 _BLOCK_ROWS = 1000
 

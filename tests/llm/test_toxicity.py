@@ -118,7 +118,7 @@ def test_scores_agree_with_a_plain_featurizer_on_whole_texts_and_windows(spark):
     features = np.arange(0, 1 << FEATURE_BITS, 16)
     weights = np.random.default_rng(1).random(len(features))
     model = ToxicityModel(features, weights, np.array([1, 2, 5]), np.array([0.5, 1.5]))
-    texts = [prose(length, length) for length in (0, 1, 40, 511, 512, 513, 768, 769, 3000)]
+    texts = [prose(length, length) for length in (0, 1, 40, 383, 384, 385, 576, 577, 3000)]
     texts += [["ba"] * before + prose(1, 300) + ["ba"] * 1000 for before in (0, 700)]
     scored = with_severity(documents(spark, enumerate(map(" ".join, texts))), model).orderBy("doc_id").collect()
     assert [row.expected_severity for row in scored] == pytest.approx([plain_severity(one, model) for one in texts])
