@@ -12,7 +12,8 @@ from tendermill.operators.joins import catalogue_rows, sifted
 from tendermill.operators.shaping import conform
 from tendermill.schemas import LONG, MEASURED_EVALUATIONS, TABLES, TEXT, TEXTS, struct
 from tendermill.settings import DEFAULTS, Settings
-from tendermill.sources.batches import AppendTable, KeyedTable
+from tendermill.sources.batches import AppendTable
+from tendermill.sources.logged import KeyedTable
 from tendermill.sources.pages import DETAIL_PARTS, pages_of_kind, parse_pages
 from tendermill.workspace import materialize
 

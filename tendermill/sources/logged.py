@@ -6,27 +6,43 @@ lets one streaming query follow what another is still writing.
 """
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tendermill.operators.dedup import first_per_key
 from tendermill.operators.shaping import conform, stack
-from tendermill.schemas import struct
+from tendermill.schemas import FLAG, LONG, struct
 from tendermill.sources import folders
 from tendermill.sources.tables import read_parquet, table_path
 
 logger = logging.getLogger(__name__)
 
 LOG_FOLDER = "_spark_metadata"
+FIRST_SNAPSHOT = 16
+
+
+@contextmanager
+def _as_active(spark: SparkSession) -> Iterator[None]:
+    """The sink plans with the thread's active session, which a streaming query would have set."""
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    earlier = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(earlier.get() if earlier.isDefined() else None)
 
 
 class LoggedTable:
     """A table to which batches, numbered from 0 without gaps, each add rows exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType, *partition_by: str):
         self.spark, self.path, self.schema = spark, table_path(folder, name), schema
-        self._written = None
+        self._partition_by, self._written = list(partition_by), None
 
     def _sink(self):
         """The sink behind ``writeStream.format("parquet")``.
@@ -35,7 +51,8 @@ class LoggedTable:
         without a watermark that tell a key's first row from its repeats.
         """
         execution, scala = self.spark._jvm.org.apache.spark.sql.execution, self.spark._jvm.PythonUtils
-        layout = execution.datasources.parquet.ParquetFileFormat(), scala.toSeq([]), scala.toScalaMap({})
+        parquet = execution.datasources.parquet.ParquetFileFormat()
+        layout = parquet, scala.toSeq(self._partition_by), scala.toScalaMap({})
         return execution.streaming.sinks.FileStreamSink(self.spark._jsparkSession, self.path, *layout)
 
     def next_batch(self) -> int:
@@ -53,7 +70,8 @@ class LoggedTable:
             rows.write.save(format="noop", mode="overwrite")
         else:
             logger.info("writing batch %d of %s", batch_id, self.path)
-            self._sink().addBatch(batch_id, conform(rows, self.schema)._jdf)
+            with _as_active(rows.sparkSession):
+                self._sink().addBatch(batch_id, conform(rows, self.schema)._jdf)
         self._written = batch_id
 
     def read(self) -> DataFrame:
@@ -67,6 +85,55 @@ class LoggedTable:
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
 
+class KeyedTable:
+    """A table with one current row per key, of which a batch writes only the rows that it changes.
+
+    From ``first_snapshot`` on, a batch whose number is a power of two writes the whole table and opens a new partition.
+    So readers skip half the batches or more, and all snapshots together cost no more than twice what the changes do.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: StructType,
+        *keys: str,
+        first_snapshot: int = FIRST_SNAPSHOT,
+    ):
+        self.schema, self.keys, self.first_snapshot = schema, keys, first_snapshot
+        changes = struct(schema, changed_in=LONG, is_removed=FLAG, snapshot=LONG)
+        self._changes = LoggedTable(spark, folder, name, changes, "snapshot")
+
+    def _last_snapshot(self, batch_id: int) -> int:
+        power_of_two = 1 << max(batch_id, 0).bit_length() >> 1
+        return power_of_two if power_of_two >= self.first_snapshot else 0
+
+    def _changes_before(self, batch_id: int) -> DataFrame:
+        return self._changes.read().where(F.col("snapshot") == self._last_snapshot(batch_id - 1))
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        newest = first_per_key(changes.withColumn("age", F.negative("changed_in")), self.keys, ["age"])
+        return newest.where("NOT is_removed")
+
+    def next_batch(self) -> int:
+        """The id of the first batch that has not been committed."""
+        return self._changes.next_batch()
+
+    def read(self, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that ``choose`` keeps by their key before anything is shuffled."""
+        return self._current(choose(self._changes_before(self.next_batch()))).select(*self.schema.names)
+
+    def write(self, batch_id: int, rows: DataFrame, remove_if: Column | None = None) -> None:
+        """Insert or replace ``rows`` by key; for those that meet ``remove_if``, remove the key instead."""
+        is_removed, snapshot = F.lit(False) if remove_if is None else remove_if, self._last_snapshot(batch_id)
+        marked = rows.withColumns({"changed_in": F.lit(batch_id), "is_removed": is_removed})
+        changes = conform(marked, self._changes.schema)
+        if 0 < batch_id == snapshot:
+            changes = self._current(stack([changes, self._changes_before(batch_id)]))
+        self._changes.write(batch_id, changes.withColumn("snapshot", F.lit(snapshot)))
+
+
 class Relay(LoggedTable):
     """Several kinds of rows that one step of a job hands to the next together, each kind in a struct column."""
 

@@ -28,7 +28,7 @@ from tendermill.schemas import (
     struct,
 )
 from tendermill.sources import folders
-from tendermill.sources.batches import KeyedTable
+from tendermill.sources.logged import KeyedTable
 from tendermill.sources.periods import PeriodTable, listed_periods, period_of
 from tendermill.sources.tables import read_parquet, replace_partitions, table_path
 from tendermill.streaming.feeds import Feed

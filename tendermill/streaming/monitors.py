@@ -21,8 +21,8 @@ from tendermill.operators.reports import vendor_totals
 from tendermill.operators.shaping import named, stack
 from tendermill.schemas import ANOMALY_FLAGS, DAY, EVALUATIONS, FLAG, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, struct
 from tendermill.settings import DEFAULTS, Settings
-from tendermill.sources.batches import AppendTable, KeyedTable
-from tendermill.sources.logged import LoggedTable
+from tendermill.sources.batches import AppendTable
+from tendermill.sources.logged import KeyedTable, LoggedTable
 from tendermill.streaming.arrivals import Keyed, first_arrivals
 from tendermill.streaming.feeds import Feed
 from tendermill.streaming.steps import Runner, Step

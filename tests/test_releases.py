@@ -104,4 +104,4 @@ def test_a_repair_adds_changes_and_removes_rows_at_once_and_only_once(spark, tmp
         (1, "bolt", "removed", 5, None),
         (2, "Acme", "changed", 0, 8),
     ]
-    assert len(list(tmp_path.glob("page_evaluations.parquet/batch=*"))) == 3
+    assert len(list(tmp_path.glob("page_evaluations.parquet/_spark_metadata/[0-9]"))) == 3

@@ -12,10 +12,11 @@ from tendermill.operators import records
 from tendermill.operators.joins import catalogue_rows
 from tendermill.operators.shaping import conform
 from tendermill.schemas import LISTINGS, LONG, MONEY, RESULTS, TEXT, TIME, struct
-from tendermill.sources.batches import AppendTable, KeyedTable
+from tendermill.sources.batches import AppendTable
 from tendermill.sources.flat_files import FORMATS, read_flat, write_flat, write_flat_unless_empty
 from tendermill.sources.handovers import read_handed_over_files
 from tendermill.sources.json_files import json_elements
+from tendermill.sources.logged import KeyedTable
 from tendermill.workspace import new_folder, run_together, shared_folder
 from tests.made_up import frame
 
@@ -90,7 +91,10 @@ def test_a_keyed_table_follows_changes_and_removals_across_snapshots(spark, tmp_
         table.write(batch_id, pairs(spark, **changes), remove_if=F.col("value") == 0)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert contents(table.read()) == sorted(expected.items())
-    assert all("batch=2" in file or "batch=3" in file for file in table.read().inputFiles())
+    superseded = list(tmp_path.glob("state.parquet/snapshot=0/part-*"))
+    for path in superseded:
+        path.write_text("garbled for the test")
+    assert superseded and contents(table.read()) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("file_format", FORMATS)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tendermill import cli
 from tendermill.plans import plans_of, streams
 from tendermill.plans.sql import all_statements
 from tendermill.plans.sql.streams import STREAM_DAILY_QUALITY
@@ -173,6 +174,25 @@ def test_a_standing_job_raises_the_error_of_any_of_its_steps(spark, tmp_path, mo
     assert [query.isActive for query in standing.queries] == [False, False]
 
 
+def test_the_command_line_keeps_a_stream_running(spark, tmp_path, monkeypatch):
+    inbox, wait = Inbox(spark, tmp_path, "bid_listings"), Standing.wait
+    (tmp_path / "bid_listings.parquet").symlink_to(inbox.folder)
+
+    def deliver_and_stop(standing):
+        for seq, name in enumerate("ABA"):
+            inbox.deliver({"seq": seq, "bid_id": name})
+            standing.catch_up()
+        standing.queries[0].stop()
+        wait(standing)
+
+    monkeypatch.setattr(Standing, "wait", deliver_and_stop)
+    arguments = ["run", "stream_dedup_bids", "--input", str(tmp_path), "--output", str(tmp_path), "--every", "0.1"]
+    with pytest.raises(SystemExit, match="needs --follow"):
+        cli.main(arguments)
+    cli.main([*arguments, "--follow"])
+    assert shown(spark.read.parquet(str(tmp_path / "first_listings.parquet")), "seq", "bid_id") == [(0, "A"), (1, "B")]
+
+
 def test_a_late_result_rewrites_only_the_month_of_its_listing(spark, tmp_path):
     listings, results = Inbox(spark, tmp_path, "bid_listings"), Inbox(spark, tmp_path, "bid_results")
 
