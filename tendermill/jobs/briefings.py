@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tendermill.jobs.cleaning import read_normalized
 from tendermill.operators import briefings
-from tendermill.operators.normalize import curate
 from tendermill.operators.shaping import stack
 from tendermill.schemas import EVALUATIONS, LISTINGS
 from tendermill.settings import DEFAULTS, Settings
@@ -34,7 +33,7 @@ def publish_briefings(
     spark: SparkSession, cleaned_dir: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish all editions as one release, and return its findings beside each week's numbers of bids and vendors."""
-    listings, evaluations = (curate(read_normalized(spark, cleaned_dir, one).rows) for one in (LISTINGS, EVALUATIONS))
+    listings, evaluations = (read_normalized(spark, cleaned_dir, dataset).rows for dataset in (LISTINGS, EVALUATIONS))
     weeks = briefings.edition_weeks(listings, evaluations)
     report = materialize(briefings.weekly_reports(listings, evaluations, weeks, settings))
     outputs = {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.numbers import rounded_ratio, total
 from tendermill.operators import pricing
+from tendermill.operators.normalize import curate, curate_bids
 from tendermill.operators.reports import TOP_FINDINGS, TOP_LABELS, category_label, finalists, risk_level, verdicts
 from tendermill.operators.shaping import named, stack
 from tendermill.settings import DEFAULTS, Settings
@@ -84,7 +85,7 @@ def _bid_changes(evaluations: DataFrame, settings: Settings) -> DataFrame:
         has_winning_rank=pricing.has_winning_rank(),
         **pricing.price_tallies(),
     )
-    prices = evaluations.where("bid_id IS NOT NULL").groupBy("bid_id", price, "edition").agg(*tallies)
+    prices = evaluations.groupBy("bid_id", price, "edition").agg(*tallies)
     tied = prices.withColumn("has_tie", F.sum("vendor_count").over(_so_far("bid_id", "price")) > 1)
 
     merges = dict.fromkeys(("rows", "finalists", "vendor_count", "quote_total"), F.sum)
@@ -134,13 +135,14 @@ def weekly_reports(
 ) -> DataFrame:
     """For every ``week`` of ``edition_weeks``, the report rows that a briefing needs, over the rows scraped by then.
 
-    Rows without a ``scraped_at`` are in every edition.
+    It takes normalized rows, so that bids stored in buckets need no shuffle. Those without a time are in every edition.
     """
 
     def in_editions(rows: DataFrame) -> DataFrame:
         return rows.withColumn("week", _week()).join(F.broadcast(weeks), "week", "left").fillna(1, ["edition"])
 
-    listings, evaluations = in_editions(listings), in_editions(evaluations)
+    bid_changes = _bid_changes(in_editions(curate_bids(evaluations)), settings)
+    listings, evaluations = in_editions(curate(listings)), in_editions(curate(evaluations))
     counts = _label_counts(listings, evaluations)
     newcomers = counts.where(F.col("metric") == _LISTS["top_participants"]).where("value = count")
     changes = stack(
@@ -150,7 +152,7 @@ def weekly_reports(
                 "edition", "quotes", "1 AS total_vendor_evaluation_rows", "int(awarded_flag) AS total_awarded_contracts"
             ),
             newcomers.selectExpr("edition", "1 AS total_unique_vendors"),
-            _bid_changes(evaluations, settings),
+            bid_changes,
         ]
     )
     weekly = changes.groupBy("edition").agg(*[total(name).alias(name) for name in changes.columns[1:]])

@@ -19,14 +19,14 @@ def _outcomes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def ministry_risk_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Anomaly counts and risk level per ministry and month, with a flagged share that compares across sizes."""
     listings = curated_bids(spark, data_dir, LISTINGS, "ministry", "end_date")
-    bids = bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
+    bids = bid_flags(curated_bids(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
     return with_doubles(buyers.risk_scorecard(listings, bids, settings.risk_limits))
 
 
 def short_notice_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each department gives vendors under five days to quote, and how many quotes that costs it."""
     listings = curated_bids(spark, data_dir, LISTINGS, "ministry", "department", "start_date", "end_date")
-    bids = bid_prices(curated(spark, data_dir, EVALUATIONS, *PRICE_INPUTS))
+    bids = bid_prices(curated_bids(spark, data_dir, EVALUATIONS, *PRICE_INPUTS))
     return with_doubles(buyers.notice_effects(listings, bids))
 
 
@@ -81,7 +81,7 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def competition_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What thin competition costs: the change in the lowest unit price of a category when the quotes double."""
     listings = curated_bids(spark, data_dir, LISTINGS, "ministry", "item_category", "quantity")
-    return markets.price_effects(listings, bid_prices(curated(spark, data_dir, EVALUATIONS, *PRICE_INPUTS)))
+    return markets.price_effects(listings, bid_prices(curated_bids(spark, data_dir, EVALUATIONS, *PRICE_INPUTS)))
 
 
 def item_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,18 +36,18 @@ def pick_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bid: the two lowest prices and their gap, and the mean, range and spread of its quotes."""
-    return with_doubles(pricing.bid_pricing(curated(spark, data_dir, EVALUATIONS, *PRICE_INPUTS)))
+    return with_doubles(pricing.bid_pricing(curated_bids(spark, data_dir, EVALUATIONS, *PRICE_INPUTS)))
 
 
 def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluation with its bid's price measures and its own distance from the lowest quote."""
-    measured = pricing.with_bid_prices(curated_bids(spark, data_dir, EVALUATIONS, *PRICE_INPUTS))
+    measured = pricing.with_bid_prices(curated(spark, data_dir, EVALUATIONS, *PRICE_INPUTS))
     return with_doubles(measured.select("seq", "bid_id", "vendor_name", "quoted_price", *PRICE_MEASURES.names))
 
 
 def bid_anomaly_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per bid: whether it had one or few quotes, equal quotes, no L1 label or a spread above 100 percent."""
-    bids = pricing.bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
+    bids = pricing.bid_flags(curated_bids(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
     return bids.select("bid_id", "vendor_count", *ANOMALY_FLAGS.names, "flag_count")
 
 
@@ -64,7 +64,7 @@ def awarded_bid_facts(
     facts = buyers.bid_facts(
         curated_bids(spark, data_dir, LISTINGS, *described),
         curated_bids(spark, data_dir, RESULTS, "organisation", "winner_name", "awarded_value"),
-        pricing.bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits),
+        pricing.bid_flags(curated_bids(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits),
     )
     # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
     by_month = facts.hint("rebalance", "end_month")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendermill.operators import reports
 from tendermill.operators.pricing import FLAG_INPUTS, bid_flags, with_bid_flags, with_bid_prices
 from tendermill.operators.shaping import with_doubles
-from tendermill.plans.inputs import curated
+from tendermill.plans.inputs import curated, curated_bids
 from tendermill.schemas import EVALUATIONS, LISTINGS, RESULTS
 from tendermill.settings import DEFAULTS, Settings
 
@@ -52,7 +52,7 @@ def pricing_report(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def anomaly_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with the number of bids under each anomaly flag and the resulting risk level."""
-    bids = bid_flags(curated(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
+    bids = bid_flags(curated_bids(spark, data_dir, EVALUATIONS, *FLAG_INPUTS), settings.limits)
     return reports.anomaly_figures(bids, risk_limits=settings.risk_limits)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tendermill.operators import joins
 from tendermill.operators.dedup import new_records, with_merge_action
 from tendermill.operators.quality import orphan_evaluations
-from tendermill.plans import cleaning, quality
+from tendermill.plans import cleaning, competition, quality
 from tendermill.plans.sql import all_statements
 from tendermill.schemas import LONG, TEXT, struct
 from tendermill.sources.batches import AppendTable
@@ -59,7 +59,7 @@ def test_an_overfull_sieve_lets_more_through_and_loses_nothing(spark, monkeypatc
     assert set(range(1024)) < passed and len(passed) < 1024 + 0.04 * 50_000
 
 
-def test_the_cross_checks_join_stored_cleaned_tables_without_an_exchange(spark, awkward_dir, tmp_path):
+def test_stored_cleaned_tables_are_joined_and_grouped_by_bid_without_an_exchange(spark, awkward_dir, tmp_path):
     for store in (cleaning.normalize_listings, cleaning.normalize_results, cleaning.normalize_evaluations):
         store(spark, awkward_dir, str(tmp_path))
     later = spark.newSession()
@@ -70,6 +70,10 @@ def test_the_cross_checks_join_stored_cleaned_tables_without_an_exchange(spark,
         assert_same_rows(found, sql_rows(all_statements()[check.__name__], awkward_dir)[1])
         plan = executed_plan(found)
         assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
+    for measure in (competition.bid_pricing, competition.bid_anomaly_flags):
+        found = measure(later, str(tmp_path))
+        assert_same_rows(found, sql_rows(all_statements()[measure.__name__], awkward_dir)[1])
+        assert "Exchange" not in executed_plan(found)
 
 
 def test_crowded_bids_stay_out_of_the_buckets(spark, tmp_path):
