@@ -207,6 +207,7 @@ def test_price_effects_equal_a_regression_with_a_column_per_category(spark, requ
 
 @pytest.mark.parametrize("plan", plans_of("learning").values())
 def test_models_give_complete_rows_for_awkward_input_and_none_for_none(spark, awkward_dir, empty_dir, plan):
-    scored = plan(spark, awkward_dir).toPandas()
+    # The field that a header gave is no output of a model, and is null where no synonym fits.
+    scored = plan(spark, awkward_dir).drop("field_name").toPandas()
     assert len(scored) > 0 and scored.notna().all(axis=None)
     assert plan(spark, empty_dir).collect() == []
