@@ -132,8 +132,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as a chat transcript in reply order, without the passages that its messages quote."""
-    return quotations.format_conversations(quotations.thread_messages(read_input(spark, data_dir, "conversations")))
+    """Every conversation as a chat transcript in reply order, without the passages that it quotes from itself."""
+    return quotations.transcripts(read_input(spark, data_dir, "conversations"))
 
 
 def word_pair_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

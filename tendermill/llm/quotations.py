@@ -15,6 +15,7 @@ from tendermill.operators.shaping import named, stack
 from tendermill.workspace import stage
 
 MIN_MATCHED_SHARE = 0.5
+PART_MESSAGES = 64
 MESSAGE_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
 # A conversation up to this weight is put in order as one array. The limit chooses how, never which order results.
@@ -203,6 +204,24 @@ def _own_text() -> Column:
     return F.when(F.isnull("dropped"), F.col("text")).otherwise(rest)
 
 
+def _threads(conversations: DataFrame, array_bytes: int) -> list[DataFrame]:
+    """The rows of ``thread_messages``: those of usual conversations, which lie together, and any of large ones."""
+    messages, weight = _messages(conversations), F.sum(F.octet_length("text") + _MESSAGE_WEIGHT)
+    kinds = messages.groupBy("conv_id").agg(*named(quotes=F.bool_or(_may_quote()), is_large=weight > array_bytes))
+    notable = stage(kinds.where("quotes OR is_large"), "conversations")
+    links = _links(sifted(messages, notable.where("quotes"), ["conv_id"]))
+
+    large = notable.where("is_large").select(F.xxhash64("conv_id").alias("large"))
+    if large.isEmpty():
+        placed = [_threads_in_arrays(messages, links)]
+    else:
+        large, is_large = broadcast_if_few(large), F.xxhash64("conv_id") == F.col("large")
+        usual, others = ([rows.join(large, is_large, how) for rows in (messages, links)] for how in ("anti", "semi"))
+        placed = [_threads_in_arrays(*usual), _threads_in_slices(*others)]
+    columns = named(text=_own_text(), reply_to=F.col("parent.turn"), untraced=F.zeroifnull("untraced"))
+    return [rows.select("conv_id", "message.turn", "role", *columns, "depth", "position") for rows in placed]
+
+
 def thread_messages(conversations: DataFrame, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """Link the messages (``conv_id``, ``turn``, ``role``, ``text``) of each conversation by their quotes.
 
@@ -216,23 +235,12 @@ def thread_messages(conversations: DataFrame, array_bytes: int = ARRAY_BYTES) ->
     null ``conv_id`` form one conversation. Repeated rows count once. Null turns come last, and tied turns are ordered
     by a hash of their content. Other columns are dropped, and an empty table gives no rows.
     """
-    messages, weight = _messages(conversations), F.sum(F.octet_length("text") + _MESSAGE_WEIGHT)
-    kinds = messages.groupBy("conv_id").agg(*named(quotes=F.bool_or(_may_quote()), is_large=weight > array_bytes))
-    notable = stage(kinds.where("quotes OR is_large"), "conversations")
-    links = _links(sifted(messages, notable.where("quotes"), ["conv_id"]))
+    return stack(_threads(conversations, array_bytes))
 
-    large = notable.where("is_large").select(F.xxhash64("conv_id").alias("large"))
-    if large.isEmpty():
-        placed = _threads_in_arrays(messages, links)
-    else:
-        large, is_large = broadcast_if_few(large), F.xxhash64("conv_id") == F.col("large")
-        usual, others = ([rows.join(large, is_large, how) for rows in (messages, links)] for how in ("anti", "semi"))
-        placed = stack([_threads_in_arrays(*usual), _threads_in_slices(*others)])
-    columns = named(text=_own_text(), reply_to=F.col("parent.turn"), untraced=F.zeroifnull("untraced"))
-    return placed.select("conv_id", "message.turn", "role", *columns, "depth", "position")
 
-
-def format_conversations(threaded: DataFrame, part_messages: int = 64, template: str = MESSAGE_TEMPLATE) -> DataFrame:
+def format_conversations(
+    threaded: DataFrame, part_messages: int = PART_MESSAGES, template: str = MESSAGE_TEMPLATE
+) -> DataFrame:
     """Threaded messages as chat transcripts: ``conv_id``, ``part``, its ``turns``, their ``replies_to`` and ``text``.
 
     ``template`` takes a message's role, ``unknown`` for null, and its text. A conversation goes on in a further part
@@ -250,3 +258,10 @@ def format_conversations(threaded: DataFrame, part_messages: int = 64, template:
         "array_join(messages.text, '') AS text",
         "untraced",
     )
+
+
+def transcripts(
+    conversations: DataFrame, part_messages: int = PART_MESSAGES, template: str = MESSAGE_TEMPLATE
+) -> DataFrame:
+    """``thread_messages`` and then ``format_conversations``, with no second shuffle but for large conversations."""
+    return stack(format_conversations(rows, part_messages, template) for rows in _threads(conversations, ARRAY_BYTES))
