@@ -9,7 +9,7 @@ from tendermill.operators.shaping import conform, named, stack
 from tendermill.schemas import DATASETS, TABLES
 from tendermill.sources.large_json import split_json_files
 
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 1 << 20
 
 
 def read_handed_over_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -18,18 +18,23 @@ def read_handed_over_files(spark: SparkSession, folder: str, whole_file_bytes: i
     A file is one row. But a JSON array above ``whole_file_bytes`` is several rows under one ``file_id``, each with a
     smaller array and the number of ``records_before`` it, so no later job has to hold it either.
     """
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{json,csv}")
+
+    def found(pattern: str) -> DataFrame:
+        return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
     name = F.substring_index("path", "/", -1)
     dataset = F.regexp_substr(name, F.lit("|".join(dataset.name for dataset in DATASETS)))
-    files, is_large = found.where(dataset.isNotNull()), name.endswith(".json") & (F.col("length") > whole_file_bytes)
+    files, is_large = found("*.{json,csv}").where(dataset.isNotNull()), F.col("length") > whole_file_bytes
     columns = named(
         written_at=F.convert_timezone(None, F.lit("UTC"), "modificationTime"),
         dataset=dataset,
         file_format=F.substring_index(name, ".", -1),
     )
     oldest_first = ordered(files.select("path", *columns), [], ["written_at", "path"])
-    bodies = [files.where(~is_large).selectExpr("path", "make_valid_utf8(string(content)) AS body")]
-    if not files.where(is_large).isEmpty():
+    # Only a condition on nothing but the length is applied before a file is loaded.
+    whole = stack([found("*.json").where(~is_large), found("*.csv")])
+    bodies = [whole.selectExpr("path", "make_valid_utf8(string(content)) AS body")]
+    if not found("*.json").where(is_large).isEmpty():
         bodies.append(split_json_files(spark, folder, whole_file_bytes))
     numbered = oldest_first.with_preceding(file_id=sum_of(F.lit(1))).rows
-    return conform(lookup(stack(bodies), numbered, "path"), TABLES["export_files"])
+    return conform(lookup(stack(bodies).hint("merge"), numbered, "path"), TABLES["export_files"])

@@ -27,6 +27,9 @@ from tendermill.workspace import stage
 
 ship_with_tasks(__name__)
 
+# Spark reads thousands of Parquet rows at once, so chunks, and the parts made of them, are kept small.
+CHUNK_BYTES = 16 << 10
+
 _PLACE = ("block", "number")
 # How a chunk changes the depth, and the offset of its first comma at each depth relative to its start.
 _READING = struct(deepens=LONG, commas=MapType(LONG, INT))
@@ -52,7 +55,7 @@ def _describe(content: bytes) -> dict[str, object]:
     return dict(content=content, size=len(content), lead=lead, quotes=int(is_quote.sum()), readings=readings)
 
 
-def _chunks(pieces: DataFrame, chunk_bytes: int) -> DataFrame:
+def _chunks(pieces: DataFrame) -> DataFrame:
     """Runs of the pieces between a file's commas. All but the file's first chunk begin with their comma."""
     schema = to_arrow_schema(_CHUNK)
 
@@ -60,15 +63,16 @@ def _chunks(pieces: DataFrame, chunk_bytes: int) -> DataFrame:
         previous, number = None, 0
         for batch in batches:
             files, blocks, values = batch.columns
-            runs = np.cumsum(pc.binary_length(values).to_numpy() + 1) // chunk_bytes
+            runs = np.cumsum(pc.binary_length(values).to_numpy() + 1) // CHUNK_BYTES
             marks = np.stack([files.to_numpy(), blocks.to_numpy(), runs])
-            starts = np.flatnonzero(np.diff(marks, prepend=-1).any(axis=0))
+            starts, chunks = np.flatnonzero(np.diff(marks, prepend=-1).any(axis=0)), []
+            texts = values.to_numpy(zero_copy_only=False)
             for start, stop in pairwise([*starts, len(batch)]):
                 file, block = marks[:2, start].tolist()
                 previous, number = (file, block), number + 1 if previous == (file, block) else 0
-                content = b",".join(([b""] if block or number else []) + values[start:stop].to_pylist())
-                place = {"file": file, "block": block, "number": number}
-                yield pa.RecordBatch.from_pylist([place | _describe(content)], schema)
+                content = b",".join(([b""] if block or number else []) + texts[start:stop].tolist())
+                chunks.append({"file": file, "block": block, "number": number} | _describe(content))
+            yield pa.RecordBatch.from_pylist(chunks, schema)
 
     return stage(pieces.mapInArrow(join_pieces, _CHUNK), "json-chunks")
 
@@ -86,6 +90,11 @@ def _cuts(chunks: DataFrame) -> DataFrame:
     return scanned.rows.select("file", *_PLACE, "part", cut.alias("cut"))
 
 
+def _joined_by_shuffle(texts: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """JSON compresses so well that Spark, going by the size of its files, might broadcast it."""
+    return texts.hint("merge").join(other, list(keys))
+
+
 def _parts(chunks: DataFrame) -> DataFrame:
     """Each part as a JSON value of its own, with its ``state`` and number of ``elements``."""
     first_lead = F.min(F.when(F.isnotnull("lead"), F.struct(*_PLACE, "lead")))["lead"]
@@ -94,7 +103,8 @@ def _parts(chunks: DataFrame) -> DataFrame:
     halves = """stack(2,
         part, if(cut IS NULL, content, substring(content, 1, cut)), part + 1, substring(content, cut + 2)
     ) AS (part, content)"""
-    cut = chunks.join(cuts, ["file", *_PLACE]).selectExpr("file", *_PLACE, "is_object", "last_part", halves).dropna()
+    placed = _joined_by_shuffle(chunks, cuts, "file", *_PLACE)
+    cut = placed.selectExpr("file", *_PLACE, "is_object", "last_part", halves).dropna()
     joined = "array_join(sort_array(collect_list(struct(block, number, string(content) AS text))).text, '') AS text"
     body = """if(part = 0, '', if(is_object, '{', '[')) || make_valid_utf8(text)
         || if(part = last_part, '', if(is_object, '}', ']')) AS body"""
@@ -102,16 +112,16 @@ def _parts(chunks: DataFrame) -> DataFrame:
     return stage(read_documents(parts, lambda rows: ((*row, *outline(row[2])) for row in rows), _PART), "json-parts")
 
 
-def split_json_files(spark: SparkSession, folder: str, min_bytes: int, chunk_bytes: int = 1 << 20) -> DataFrame:
+def split_json_files(spark: SparkSession, folder: str, min_bytes: int) -> DataFrame:
     """The ``path``, ``records_before`` and ``body`` of the parts of every JSON file above ``min_bytes`` in a folder.
 
     A file that is no valid array gives one row, with a short body that has the same fault. A task holds no more than a
-    few chunks and the largest element.
+    batch of chunks and the largest element.
     """
     lines = spark.read.text(folder, lineSep=",", recursiveFileLookup=True, pathGlobFilter="*.json")
     large = lines.where(F.col("_metadata.file_size") > min_bytes)
     place = "xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start"
-    chunks = _chunks(large.selectExpr(*place, "binary(value)"), chunk_bytes)
+    chunks = _chunks(large.selectExpr(*place, "binary(value)"))
     parts = _parts(chunks)
 
     listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
@@ -125,5 +135,5 @@ def split_json_files(spark: SparkSession, folder: str, min_bytes: int, chunk_byt
     counts = ordered(parts.select("file", "part", "elements"), ["file"], ["part"])
     numbered = counts.with_preceding(records_before=sum_of("elements")).rows
     judged = lookup(numbered, files.selectExpr("file", "path", stand_in), "file").where("stand_in IS NULL OR part = 0")
-    kept = parts.select("file", "part", "body").join(judged, ["file", "part"])
+    kept = _joined_by_shuffle(parts.select("file", "part", "body"), judged, "file", "part")
     return kept.selectExpr("path", "int(records_before) AS records_before", "coalesce(stand_in, body) AS body")

@@ -48,7 +48,7 @@ def test_files_cut_anywhere_read_as_they_do_whole(spark, tmp_path, configure):
 def test_no_row_holds_more_than_a_small_part_of_a_large_file(spark, tmp_path):
     count = 200_000
     (tmp_path / "bid_listings.json").write_text(json.dumps([{"bid_id": n, "items": ["a,b"]} for n in range(count)]))
-    parts = read_handed_over_files(spark, str(tmp_path), whole_file_bytes=1 << 20)
-    assert parts.agg(F.count_distinct("file_id"), F.max(F.length("body")) < 1 << 19).first() == (1, True)
+    parts = read_handed_over_files(spark, str(tmp_path))
+    assert parts.agg(F.count_distinct("file_id"), F.max(F.length("body")) < 1 << 16).first() == (1, True)
     in_place = F.count_if(F.expr("record_no = int(fields.bid_id.text) + 1")).alias("in_place")
     assert_same_rows(json_elements(parts).agg(F.count("*").alias("all"), in_place), [{"all": count, "in_place": count}])
