@@ -49,7 +49,9 @@ def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     hashed = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in _SIEVE_SHIFTS))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    # Equal numbers of different widths have different hashes.
+    alike = wanted.select([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    sieve = alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(sieve), passes, "left_semi")
 

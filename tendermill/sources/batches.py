@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tendermill.operators.shaping import conform
 from tendermill.sources import folders
 from tendermill.sources.logged import LOG_FOLDER
-from tendermill.sources.tables import read_parquet, table_path
+from tendermill.sources.tables import is_finished, marking_writer, read_parquet, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ class AppendTable:
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in order, optionally only those before a given one."""
         found = folders.numbered(self.spark, self.path, "batch")
-        if found and not folders.exists(self.spark, f"{self._folder(found[-1])}/_SUCCESS"):
+        if found and not is_finished(self.spark, self._folder(found[-1])):
             found.pop()
         return [batch_id for batch_id in found if before is None or batch_id < before]
 
@@ -49,10 +49,9 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows in place of whatever an earlier attempt left, and return them as stored."""
-        foreign = f"{self._folder(batch_id + 1)}/_SUCCESS", f"{self.path}/{LOG_FOLDER}"
-        if any(folders.exists(self.spark, path) for path in foreign):
+        is_logged = folders.exists(self.spark, f"{self.path}/{LOG_FOLDER}")
+        if is_logged or is_finished(self.spark, self._folder(batch_id + 1)):
             raise ValueError(f"{self.path} is past batch {batch_id}; it belongs to another job or a lost checkpoint")
         logger.info("writing %s", self._folder(batch_id))
-        writer = conform(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch_id), mode="overwrite")
+        marking_writer(conform(rows, self.schema)).parquet(self._folder(batch_id), mode="overwrite")
         return self.read_batches([batch_id])

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tendermill.operators.joins import lookup, sifted
 from tendermill.operators.shaping import stack
 from tendermill.sources import folders
-from tendermill.sources.tables import read_parquet, table_path, write_table
+from tendermill.sources.tables import holds_data, is_finished, marking_writer, read_parquet, table_path, write_table
 from tendermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -78,15 +78,20 @@ def _borrowed_name(spark: SparkSession) -> Iterator[str]:
 
 
 def write_bucketed(rows: DataFrame, folder: str, name: str, buckets: int, crowded: list[str | None]) -> None:
-    """Store rows as the table ``name``, replacing its last version. Tables to be joined need equal ``buckets``."""
+    """Store rows as the table ``name``. Tables to be joined need equal ``buckets``.
+
+    A last version is replaced only once all rows have been computed, so it outlives their failure and may be their
+    source. If the writing itself is cut short, ``read_bucketed`` refuses the table until it has been written again.
+    """
     spark, path = rows.sparkSession, table_path(folder, name)
     logger.info("writing %s", path)
     known = [bid_id for bid_id in crowded if bid_id is not None]
     is_crowded = F.when(F.isnull("bid_id"), None in crowded).otherwise(F.col("bid_id").isin(known))
-    rows, is_crowded = (materialize(rows), is_crowded) if crowded else (rows, F.lit(False))
     if crowded or folders.exists(spark, path):
+        rows = materialize(rows)
         write_table(rows.where(is_crowded).withColumn("buckets", F.lit(0)), folder, name, partition_by=["buckets"])
-    writer = rows.where(~is_crowded).repartition(buckets, "bid_id").write.bucketBy(buckets, "bid_id").sortBy("bid_id")
+        rows = rows.where(~is_crowded)
+    writer = marking_writer(rows.repartition(buckets, "bid_id")).bucketBy(buckets, "bid_id").sortBy("bid_id")
     with _borrowed_name(spark) as table:
         writer.saveAsTable(table, "parquet", path=folders.qualified(spark, f"{path}/buckets={buckets}"))
 
@@ -95,9 +100,9 @@ def read_bucketed(spark: SparkSession, schema: StructType, folder: str, name: st
     """What ``write_bucketed`` wrote, in any session. A plain Parquet table is all loose."""
     path = folders.qualified(spark, table_path(folder, name))
     counts = folders.numbered(spark, path, "buckets")
-    if not counts:
+    if not counts and holds_data(spark, path):
         return BidTable(loose=read_parquet(spark, schema, path))
-    if not counts[-1] or folders.exists(spark, f"{path}/buckets={counts[-1]}/_temporary"):
+    if not any(counts) or not is_finished(spark, f"{path}/buckets={counts[-1]}"):
         raise ValueError(f"{path} has not been written to its end")
     layout = f"USING parquet CLUSTERED BY (bid_id) SORTED BY (bid_id) INTO {counts[-1]} BUCKETS OPTIONS (path :path)"
     with _borrowed_name(spark) as table:

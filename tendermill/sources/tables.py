@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,21 @@ def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> Data
     return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else empty_table(spark, TABLES[name])
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that ends by leaving a success marker, also where the cluster is set to leave none."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a ``marking_writer`` has written a folder to its end."""
+    return folders.exists(spark, f"{path}/_SUCCESS")
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path has any entry that readers do not pass over."""
+    return any(not entry.startswith(("_", ".")) for entry in folders.names(spark, path))
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as the table ``name``, replacing its last version, and return the stored table."""
     path = table_path(folder, name)

@@ -59,6 +59,13 @@ def test_an_overfull_sieve_lets_more_through_and_loses_nothing(spark, monkeypatc
     assert set(range(1024)) < passed and len(passed) < 1024 + 0.04 * 50_000
 
 
+@pytest.mark.parametrize(("stored_type", "wanted_type"), [("long", "int"), ("int", "long")])
+def test_the_sieve_finds_keys_whose_numbers_differ_in_width(spark, stored_type, wanted_type):
+    stored = spark.range(100).select(F.col("id").cast(stored_type))
+    wanted = spark.range(7, 1 << 41, 1 << 40).select(F.col("id").try_cast(wanted_type))
+    assert shown(joins.sifted(stored, wanted, ["id"]), "id") == [(7,)]
+
+
 def test_stored_cleaned_tables_are_joined_and_grouped_by_bid_without_an_exchange(spark, awkward_dir, tmp_path):
     for store in (cleaning.normalize_listings, cleaning.normalize_results, cleaning.normalize_evaluations):
         store(spark, awkward_dir, str(tmp_path))
@@ -90,3 +97,33 @@ def test_crowded_bids_stay_out_of_the_buckets(spark, tmp_path):
     assert_same_rows(orphans, rows_of(orphan_evaluations(entries, results)))
     files = spark.read.parquet(str(tmp_path / "entries.parquet")).groupBy(F.col("_metadata.file_path")).count()
     assert files.agg(F.sum("count"), F.max("count") < 5000).first() == (30_000, True)
+
+
+def test_rows_that_fail_leave_the_last_bucketed_table_and_never_an_empty_one(spark, tmp_path):
+    bids = spark.range(3).selectExpr("string(id) AS bid_id")
+    failing = spark.range(3).selectExpr("if(id = 2, raise_error('unreadable row'), string(id)) AS bid_id")
+    write_bucketed(bids, str(tmp_path), "earlier", 4, [])
+    for name in ("earlier", "first"):
+        with pytest.raises(Exception, match="unreadable row"):
+            write_bucketed(failing, str(tmp_path), name, 4, [])
+    assert shown(read_bucketed(spark, bids.schema, str(tmp_path), "earlier").rows, "bid_id") == shown(bids, "bid_id")
+    with pytest.raises(ValueError, match="not been written to its end"):
+        read_bucketed(spark, bids.schema, str(tmp_path), "first")
+
+
+@pytest.mark.parametrize("left", ["", "buckets=0", "buckets=4", "buckets=4/_temporary"])
+def test_what_a_stopped_write_left_of_a_bucketed_table_is_refused(spark, tmp_path, left):
+    (tmp_path / "bids.parquet" / left).mkdir(parents=True)
+    (tmp_path / "bids.parquet" / "_SUCCESS").touch()
+    with pytest.raises(ValueError, match="not been written to its end"):
+        read_bucketed(spark, struct(bid_id=TEXT), str(tmp_path), "bids")
+
+
+@pytest.mark.parametrize("count", [0, 50])
+def test_a_plain_table_can_be_put_into_buckets_and_into_other_buckets_where_it_lies(spark, tmp_path, count):
+    bids = spark.range(count).selectExpr("string(id) AS bid_id")
+    bids.write.parquet(str(tmp_path / "bids.parquet"))
+    for buckets in (4, 6):
+        stored = read_bucketed(spark, bids.schema, str(tmp_path), "bids")
+        write_bucketed(stored.rows, str(tmp_path), "bids", buckets, [])
+    assert shown(read_bucketed(spark, bids.schema, str(tmp_path), "bids").bucketed, "bid_id") == shown(bids, "bid_id")
