@@ -12,6 +12,8 @@ logger = logging.getLogger(__name__)
 
 FORMATS = ("csv", "json")
 
+# What a failed write leaves in a table's folder, and where Spark keeps the files of one that has not ended.
+_FAILED_MARKER, _WORKING_FOLDER = "_FAILED", "_temporary"
 _ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 # Quotes are doubled and backslashes are ordinary, as spreadsheets expect.
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -32,7 +34,12 @@ def write_flat(rows: DataFrame, folder: str, name: str, file_format: str) -> Non
     path = flat_path(folder, name, file_format)
     logger.info("writing %s", path)
     writer = rows.write.options(timestampNTZFormat=_ISO_SECONDS, **_WRITE_OPTIONS[file_format])
-    writer.save(path, format=file_format, mode="overwrite")
+    try:
+        writer.save(path, format=file_format, mode="overwrite")
+    except Exception:
+        # Spark leaves an empty folder, which would read as a table without rows.
+        folders.write_text(rows.sparkSession, f"{path}/{_FAILED_MARKER}", "")
+        raise
 
 
 def write_empty_flat(spark: SparkSession, folder: str, name: str, file_format: str) -> None:
@@ -54,11 +61,13 @@ def write_flat_unless_empty(rows: DataFrame, folder: str, name: str, file_format
 
 
 def read_flat(spark: SparkSession, schema: StructType, folder: str, name: str, file_format: str) -> DataFrame:
-    """Read what ``write_flat`` wrote; a missing table is empty.
+    """Read what ``write_flat`` wrote. A missing table is empty, but one whose writing was cut short is refused.
 
     CSV is read line by line so that large files can be split, which suits cleaned text: it has no line feeds.
     """
     path = flat_path(folder, name, file_format)
     if not folders.exists(spark, path):
         return empty_table(spark, schema)
+    if any(folders.exists(spark, f"{path}/{trace}") for trace in (_FAILED_MARKER, _WORKING_FOLDER)):
+        raise ValueError(f"{path} has not been written to its end")
     return spark.read.load(path, file_format, schema, mode="FAILFAST", **_READ_OPTIONS[file_format])

@@ -10,6 +10,8 @@ from tendermill.jobs.reprocessing import EvaluationArchive
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans import stages
 from tendermill.plans.sql.reports import DASHBOARD_KPIS, EXECUTIVE_FINDINGS
+from tendermill.schemas import LISTINGS
+from tendermill.sources.flat_files import read_flat, write_empty_flat, write_flat
 from tendermill.sources.releases import current_release, new_release
 from tests.brute_force.ingest import archived_rows
 from tests.brute_force.values import only, with_floats
@@ -49,6 +51,32 @@ def test_reports_come_with_dashboard_and_findings_and_outlast_a_failed_run(spark
     assert contents() == before
 
 
+def test_a_cleaned_table_whose_writing_failed_is_not_published_as_an_empty_one(spark, tmp_path):
+    failing = spark.range(3).selectExpr("if(id = 2, raise_error('unreadable row'), string(id)) AS bid_id")
+    with pytest.raises(Exception, match="unreadable row"):
+        write_flat(failing, str(tmp_path), LISTINGS.cleaned_name, "csv")
+    with pytest.raises(ValueError, match="not been written to its end"):
+        publishing.publish_cleaned(spark, str(tmp_path), str(tmp_path / "reports"))
+    assert not (tmp_path / "reports").exists()
+
+
+def test_emptied_and_hand_made_tables_are_read_but_not_one_that_is_still_being_written(spark, tmp_path):
+    bids = spark.range(1).selectExpr("'A' AS bid_id")
+
+    def stored(name):
+        return shown(read_flat(spark, bids.schema, str(tmp_path), name, "csv"), "bid_id")
+
+    write_flat(bids, str(tmp_path), "emptied", "csv")
+    write_empty_flat(spark, str(tmp_path), "emptied", "csv")
+    (tmp_path / "folder.csv").mkdir()
+    for path in ("file.csv", "folder.csv/bids.csv"):
+        (tmp_path / path).write_text("bid_id\nA\n")
+    assert (stored("emptied"), stored("file"), stored("folder")) == ([], [("A",)], [("A",)])
+    (tmp_path / "folder.csv" / "_temporary").mkdir()
+    with pytest.raises(ValueError, match="not been written to its end"):
+        stored("folder")
+
+
 def test_the_last_edition_has_the_dashboard_of_all_rows(spark, awkward_dir, tmp_path):
     def published(name):
         return json_rows(released(spark, tmp_path / "briefings") / f"{name}.json")
