@@ -10,10 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tendermill.models import families, forecasts
+from tendermill.models import families, forecasts, suggestions
 from tendermill.plans import buyers, learning, plans_of
 from tendermill.plans.sql.shared import statement
-from tests.comparing import assert_same_rows, rows_of, sql_rows
+from tests.comparing import assert_same_rows, rows_of, shown, sql_rows
 from tests.made_up import write_tables
 
 
@@ -184,6 +184,16 @@ def test_suggested_vendors_are_new_and_come_more_often_than_the_busiest_would(sp
     assert reported_quality(tmp_path)["entered_later_share"] == pytest.approx(len(later & suggested.keys()) / len(rows))
 
 
+@pytest.mark.parametrize(("markets", "share"), [(1, 1 / 8), (None, 1 / 7)])
+def test_a_buyer_can_be_put_in_the_markets_of_all_its_vendors(spark, markets, share):
+    dealings = [("north", "Regular"), ("north", "Passing"), ("south", "Passing"), ("south", "New"), ("west", "Other")]
+    entries = spark.createDataFrame(dealings, "bid_id string, vendor_name string")
+    buyer = "'Works' AS organisation", "bid_id AS office"
+    results = entries.selectExpr("bid_id", *buyer, "TIMESTAMP_NTZ '2024-05-01' AS end_date").distinct()
+    suggested = suggestions.suggest_vendors(results, entries, size=1, markets_per_buyer=markets)
+    assert shown(suggested.where("office = 'north'"), "vendor_name", "score") == [("New", pytest.approx(share, 1e-4))]
+
+
 @pytest.mark.parametrize("folder", ["stored_dir", "awkward_dir", "empty_dir"])
 def test_price_effects_equal_a_regression_with_a_column_per_category(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
