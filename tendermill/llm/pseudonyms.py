@@ -11,7 +11,8 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,13 @@ from tendermill.llm.feistel import KeyedCycle
 KINDS = ("secret", "email", "iban", "card", "ssn", "ip", "date", "phone")
 
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
-MONTHS = "January February March April May June July August September October November December".split()
+
+# The names of the months.
+ENGLISH_MONTHS = "January February March April May June July August September October November December"
+SHORT_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
+GERMAN_MONTHS = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+SPANISH_MONTHS = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
 
 # The length of an international bank account number, and the countries whose numbers have it.
 IBAN_COUNTRIES = {
@@ -57,8 +64,10 @@ _KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|[sr]k_live_)"
 # What follows a word such as "token:" in ordinary text: a small number, or a word without digits and symbols.
 _PROSE = re.compile(r"\d{1,3}|[^\d!@#$%^&*]{1,15}")
 _PIECE_CHARACTERS = 512
+# The spaces and hyphens with which typesetting keeps a number on one line, and the plain ones that they stand for.
+_TYPESET_MARKS = dict.fromkeys("\u00a0\u2007\u2009\u202f", " ") | dict.fromkeys("\u2010\u2011\u2012", "-")
+_NORTH_AMERICAN = r"[2-9]\d\d[2-9]\d{6}"
 _OCTETS = {len(str(low)): [str(n) for n in range(low, high)] for low, high in ((0, 10), (10, 100), (100, 256))}
-_MONTH_NAME = "|".join([*MONTHS, *(month[:3] for month in MONTHS)])
 
 
 def _peers(character: str) -> str:
@@ -107,7 +116,8 @@ def passes_mod_97(iban: str) -> bool:
 
 
 def _is_issuable_ssn(number: str) -> bool:
-    area, group, serial = map(int, number.split("-"))
+    digits = re.sub(r"\D", "", number)
+    area, group, serial = int(digits[:3]), int(digits[3:5]), int(digits[5:])
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
@@ -192,22 +202,35 @@ def _ipv6(cycle: KeyedCycle, found: re.Match) -> str | None:
     return _substitute(cycle, "ip", re.findall(r":0*[^:]?|.", f":{found['value']}"), choices_for)[1:]
 
 
-def _is_north_american(number: str) -> bool:
-    return bool(re.fullmatch(r"[2-9]\d\d[2-9]\d{6}", re.sub(r"\D", "", number)))
+def _dialling(number: str) -> tuple[bool, bool]:
+    """Whether North America can dial a number, and whether it starts with a zero, which would read as a prefix."""
+    digits = re.sub(r"\D", "", number)
+    return bool(re.fullmatch(_NORTH_AMERICAN, digits)), digits.startswith("0")
 
 
 def _phone(cycle: KeyedCycle, found: re.Match) -> str | None:
-    can_be_dialled = _is_north_american(found["value"])
-    return _substitute(cycle, "phone", found["value"], is_valid=lambda new: _is_north_american(new) == can_be_dialled)
+    dialling = _dialling(found["value"])
+    return _substitute(cycle, "phone", found["value"], is_valid=lambda other: _dialling(other) == dialling)
+
+
+def _ordinal_ending(day: int, like: str) -> str:
+    """What follows a day's number, in the language and case of another day's ending. French marks only the first."""
+    if like.lower() == "er":
+        return like if day == 1 else ""
+    ending = "th" if 11 <= day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+    return ending.upper() if like.isupper() else ending
+
 
+def _date(cycle: KeyedCycle, found: re.Match, month_lists: Sequence[list[str]] = ()) -> str | None:
+    """Move the day, whatever its format. A day above 12 stays above 12, so that day and month cannot change roles.
 
-def _date(cycle: KeyedCycle, found: re.Match) -> str | None:
-    """Move the day, whatever its format. A day above 12 stays above 12, so that day and month cannot change roles."""
-    day, month, abbreviations = "day", "month", [name[:3] for name in MONTHS]
+    A month's name is replaced from the first of ``month_lists`` that has it.
+    """
+    day, month = "day", "month"
     if found.groupdict().get("either_order") and int(found[month]) > 12:
         day, month = month, day
-    is_named = not found[month].isdigit()
-    month_number = abbreviations.index(found[month][:3]) + 1 if is_named else int(found[month])
+    names = next((names for names in month_lists if found[month] in names), None)
+    month_number = names.index(found[month]) + 1 if names else int(found[month])
     try:
         stated = date(int(found["year"]), month_number, int(found[day]))
     except ValueError:
@@ -219,15 +242,17 @@ def _date(cycle: KeyedCycle, found: re.Match) -> str | None:
         return (date.fromordinal(days[index]).day > 12) == (stated.day > 12)
 
     moved = date.fromordinal(days[cycle.move("date", days.index(stated.toordinal()), len(days), reads_alike)])
-    if is_named:
-        names = MONTHS if found[month] in MONTHS else abbreviations
+    if names:
         fields = {month: names[moved.month - 1], day: str(moved.day).zfill(2 if found[day][0] == "0" else 1)}
     else:
         width = min(len(found[day]), len(found[month]))
         fields = {month: str(moved.month).zfill(width), day: str(moved.day).zfill(width)}
     fields["year"] = str(moved.year)
-    in_order = iter(sorted(fields, key=found.start))
-    return re.sub(r"\w+", lambda _: fields[next(in_order)], found["value"])
+    if ending := found.groupdict().get("ending"):
+        fields["ending"] = _ordinal_ending(moved.day, ending)
+    offset = found.start("value")
+    edits = [(found.start(name) - offset, found.end(name) - offset, new) for name, new in fields.items()]
+    return _edited(found["value"], edits)
 
 
 class _Format(NamedTuple):
@@ -242,10 +267,23 @@ class _Format(NamedTuple):
     ends_anywhere: bool = False
 
 
-def _number(value: str, lead: str = "", joiners: str = "./-") -> re.Pattern:
-    """A pattern for a value that is no part of a word, nor of a number that ``joiners`` tie; a time may follow it."""
-    before, after = rf"(?=[\d+(])(?<![^\W_])(?<!\d[{joiners}])", rf"(?:(?=T\d\d)|(?![^\W_]|[{joiners}]\d))"
-    return re.compile(f"{before}{lead}(?P<value>{value}){after}", re.A)
+def _number(value: str, lead: str = "", joiners: str = "./-", labels: str = "") -> re.Pattern:
+    """A pattern for a value that is no part of a word, nor of a number that ``joiners`` tie.
+
+    A time or an extension may follow it. With ``labels``, it must stand behind one of these words, because its digits
+    alone could be any number.
+    """
+    label = rf"""(?i:(?<![a-z])(?:{labels})(?:[ _]?(?:number|no))?)[ \t.:=#"']{{1,5}}+""" if labels else ""
+    before, after = rf"(?=[\d+(])(?<![^\W_])(?<!\d[{joiners}])", rf"(?:(?=T\d\d|x\d)|(?![^\W_]|[{joiners}]\d))"
+    return re.compile(f"{label}{before}{lead}(?P<value>{value}){after}", re.A)
+
+
+def _named_date(before: str, after: str, *months: str) -> _Format:
+    """Dates with a name from one of the lists of ``months`` between two patterns, in title, lower or upper case."""
+    lists = [case(names).split() for names in months for case in (str.title, str.lower, str.upper)]
+    value = f"{before}(?P<month>{'|'.join(dict.fromkeys(chain(*lists)))}){after}"
+    pattern = _number(value) if before else re.compile(rf"\b(?=[A-Za-z]++\.? \d)(?P<value>{value})\b", re.A)
+    return _Format("date", pattern, partial(_date, month_lists=lists))
 
 
 def _dotted(lead: str, character: str) -> re.Pattern:
@@ -258,12 +296,16 @@ def _iban_pattern(countries: str, shortest: int, longest: int, letters: str) ->
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_SECRET_NAME = r"(?i:token|passw(?:or)?d|pwd|secret|(?:api|access|secret)[_-]?key)"
-_ASSIGNED = rf"""{_SECRET_NAME}["']?[ \t]*[=:][ \t]*"""
+_ORDINAL_DAY = rf"{_DAY}(?P<ending>(?i:st|nd|rd|th))?"
+_IN_ENGLISH = ENGLISH_MONTHS, SHORT_MONTHS, SHORT_MONTHS.replace("Sep", "Sept")
+_SECRET_NAME = r"(?i:token|pass(?:word|wd|phrase)|pwd|secret|(?:api|access|secret|private)[_-]?key)"
+_ASSIGNED = rf"""(?:{_SECRET_NAME}["']?[ \t]*(?:=>|[:=]?=|:)|--{_SECRET_NAME}[ \t])[ \t]*"""
 _SCHEME = r"""(?i:\bbearer|authorization["']?: ?["']?(?:basic|token)) """
 _QUOTED_VALUE = r"""(?P<quote>["'])(?P<value>(?:\\.|(?!(?P=quote)).)++)(?P=quote)"""
 # A bare value runs to white space or a quote, unless a closing tag, a further parameter or a next secret comes first.
 _BARE_VALUE = rf"""(?P<value>(?:[\w-]++|(?!</|[&;,?]\w++=)[^\s"'](?![\w-]*?{_ASSIGNED}))++)"""
+# The marks around the password in a URL bound it as quotes do.
+_URL_PASSWORD = r"://[^\s:/@]*+(?P<quote>:)(?P<value>[^\s/?\"]+)@"
 _MAIL_MARKS = ".%+'’&#$~-"
 _EMAIL = rf"(?<![\w{_MAIL_MARKS}])[{_MAIL_MARKS}]*+(?P<value>\w[\w{_MAIL_MARKS}]*+)@(?P<host>(?:[\w-]++\.)+\w{{2,}})"
 _LISTED_IBAN = "|".join(
@@ -278,14 +320,22 @@ _IPV6_ADDRESS = r"(?i)(?<![^\W_])(?P<value>[\da-f]{4}(?:::?[\da-f]{1,4}){1,7})(?
 # With spaces alone between them, only the groups of a number that North America can dial are taken for one.
 _NATIONAL_PHONE = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[.-]\d{4}|[2-9]\d\d[ .-][2-9]\d\d \d{4}"
 _PHONE_ABROAD = r"\d{7,14}|\(?\d(?:\)?[ .-]?\(?\d){6,13}"
+_COUNTRY, _SKIPPED_ZERO = f"(?>{CALLING_CODE})", r"(?:\(0\) ?)?+"
+_ZERO_PREFIX = rf"(?:00{_COUNTRY}[ .-]?{_SKIPPED_ZERO}|\(?0)(?=[1-9])"
+# Words that announce a phone number, in English, German, French and Spanish.
+_PHONE_LABELS = "tel|(?:tele|cell)?phone|mobile?|fax|call|telefon|tél|téléphone|teléfono|móvil"
 
 # In order of precedence, where matches overlap.
 _FORMATS = (
+    _Format("secret", re.compile(_URL_PASSWORD), _assigned_secret),
     _Format("secret", _dotted(_SCHEME, r"[\w/+~-]"), _assigned_secret),
     _Format("secret", re.compile(_ASSIGNED + _QUOTED_VALUE), _assigned_secret),
     _Format("secret", re.compile(rf"""{_ASSIGNED}["']?{_BARE_VALUE}"""), _assigned_secret),
     _Format("secret", _dotted(rf"\b{_KEY_PREFIX}", r"[\w-]"), _prefixed_secret),
     _Format("email", re.compile(_EMAIL), _email),
+    _Format("phone", _number(_NORTH_AMERICAN, lead="1?", labels=_PHONE_LABELS), _phone),
+    _Format("phone", _number(rf"\d{{2,4}}/\d{{5,8}}|{_PHONE_ABROAD}", lead=_ZERO_PREFIX, labels=_PHONE_LABELS), _phone),
+    _Format("ssn", _number(r"\d{9}", labels="ssn|social[ _]security"), _ssn),
     _Format("iban", re.compile(_IBAN.format(_LISTED_IBAN), re.A), _iban),
     _Format("iban", re.compile(_IBAN.format(_ANY_IBAN), re.A), _iban, ends_anywhere=True),
     _Format("ip", re.compile(_IPV6_ADDRESS, re.A), _ipv6),
@@ -293,16 +343,23 @@ _FORMATS = (
     _Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     _Format("ip", re.compile(_IP_ADDRESS, re.A), _ip),
     *[_Format("date", _number(f"{_YEAR}{mark}{_MONTH}{mark}{_DAY}", joiners=mark), _date) for mark in "-/"],
+    _Format("date", _number(rf"{_YEAR}(?=\.\d\d\.\d\d)\.{_MONTH}\.{_DAY}", joiners="."), _date),
     _Format("date", _number(f"{_MONTH}(?P<either_order>/){_DAY}/{_YEAR}", joiners="/"), _date),
     *[
         _Format("date", _number(f"{_DAY}(?P<either_order>[{mark}]){_MONTH}[{mark}]{_YEAR}", joiners=mark), _date)
         for mark in ".-"
     ],
-    _Format("date", _number(rf"{_DAY} (?P<month>{_MONTH_NAME})\.? {_YEAR}"), _date),
-    _Format("date", re.compile(rf"\b(?P<value>(?P<month>{_MONTH_NAME})\.? {_DAY},? {_YEAR})\b", re.A), _date),
-    _Format("phone", _number(_NATIONAL_PHONE, lead=r"(?:\+?1[ .-]?)?", joiners=".-"), _phone),
+    _named_date(f"{_ORDINAL_DAY} (?i:of )?", rf"\.?,? {_YEAR}", *_IN_ENGLISH),
+    _named_date("", rf"\.? {_ORDINAL_DAY},? {_YEAR}", *_IN_ENGLISH),
+    _named_date(f"{_DAY}[/-]", f"[/-]{_YEAR}", SHORT_MONTHS),
+    _named_date(rf"{_DAY}\. ", f" {_YEAR}", GERMAN_MONTHS),
+    _named_date(f"{_DAY}(?P<ending>(?i:er))? ", f" {_YEAR}", FRENCH_MONTHS),
+    _named_date(f"{_DAY} (?i:de) ", f" (?i:del?) {_YEAR}", SPANISH_MONTHS),
+    _Format("phone", _number(_NATIONAL_PHONE, lead=r"(?:(?:\+|00)?1[ .-]?)?", joiners=".-"), _phone),
     _Format("phone", _number(r"\d{10}", lead=r"\+1[ .-]?"), _phone),
-    _Format("phone", _number(_PHONE_ABROAD, lead=rf"\+(?>{CALLING_CODE})[ .-]?(?:\(0\) ?)?+"), _phone),
+    _Format("phone", _number(_PHONE_ABROAD, lead=rf"\+{_COUNTRY}\)?[ .-]?{_SKIPPED_ZERO}"), _phone),
+    _Format("phone", _number(_PHONE_ABROAD, lead=rf"(?<!\d )(?!{_CARD})00{_COUNTRY}[ .-]{_SKIPPED_ZERO}"), _phone),
+    _Format("ssn", _number(r"\d{3} \d\d \d{4}"), _ssn),
 )
 
 
@@ -318,9 +375,20 @@ def _less_last_word(found: re.Match) -> re.Match | None:
     return found.re.match(found.string, found.start(), max(found.string.rfind(" ", *found.span()), 0))
 
 
+def _with_plain_marks(text: str) -> str:
+    for typeset, plain in _TYPESET_MARKS.items():
+        text = text.replace(typeset, plain)
+    return text
+
+
+def _with_marks_of(value: str, pseudonym: str) -> str:
+    marks = (character for character in value if character in " -" or character in _TYPESET_MARKS)
+    return re.sub("[ -]", lambda _: next(marks), pseudonym)
+
+
 def _rewrite(cycle: KeyedCycle, text: str) -> dict | None:
     """The text with its values replaced, and how many there were of each kind; None if it has none."""
-    unclaimed, edits, counts = text, [], Counter()
+    unclaimed, edits, counts = _with_plain_marks(text), [], Counter()
     for kind, pattern, replace, ends_anywhere in _FORMATS:
         searched, blanks = 0, []
         while found := pattern.search(unclaimed, searched):
@@ -330,7 +398,8 @@ def _rewrite(cycle: KeyedCycle, text: str) -> dict | None:
             # A valid value may begin inside a match that is not.
             searched = found.end() if pseudonym else found.start() + 1
             if pseudonym:
-                edits.append((*found.span("value"), pseudonym))
+                start, stop = found.span("value")
+                edits.append((start, stop, _with_marks_of(text[start:stop], pseudonym)))
                 blanks.append((*found.span(), "\n" * len(found[0])))
                 counts[kind] += 1
         unclaimed = _edited(unclaimed, blanks)
@@ -365,11 +434,13 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     Card numbers must pass Luhn's check, bank accounts their mod-97 check, social security numbers and IP addresses
     their ranges, and dates the calendar between ``FIRST_DATE`` and ``LAST_DATE``; anything else is left alone. Country
     codes, mail hosts, key prefixes, separators and letter case stay. Dates with slashes are read month first and those
-    with dots or hyphens day first, unless that is impossible. Names and street addresses are not recognized.
+    with dots or hyphens day first, unless that is impossible. Months may be named in English, German, French or
+    Spanish. A social security number without separators counts only behind a label such as ``SSN``, and so does a
+    national phone number without them or with a leading zero. Names and street addresses are not recognized.
 
     A secret is a value of 16 or more characters after a known key prefix, or one that follows ``Bearer`` or is assigned
     to a name such as ``token``, unless that is an unquoted ordinary word or small number. It is replaced to its closing
-    quote, or else to white space or the next parameter, however long it is.
+    quote, or else to white space or the next parameter, however long it is. The password in a URL is one too.
 
     Rows are treated one by one and in full, so null ids and repeated rows pass through. A text without such values,
     also a null or empty one, is returned as it is, with counts of 0. A column named ``replaced`` is replaced, and an
