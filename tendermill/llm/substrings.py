@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tendermill.llm.corpus import document_key, map_texts, readable_text, slices
@@ -40,6 +40,8 @@ from tendermill.workspace import stage
 # The text whose hashes meet in one bucket. With its million or so words, four bytes give a false hit in 1 of 3,000.
 BUCKET_TEXT_BYTES = 8 << 20
 MAX_FAN_OUT = 4096
+# After a shuffle, a task takes in the hashes or the text of about so many buckets at most.
+BUCKETS_PER_TASK = 8
 
 # The columns that travel beside those of the documents, under names that no table has.
 _KEY, _HITS, _UNCONFIRMED = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "hits", "unconfirmed"))
@@ -109,6 +111,13 @@ def _mail_of(rows: pa.RecordBatch, windows_of: _WindowSource, repeated: bool) ->
     return _Mail(hashes[is_open], places(is_open), hashes[is_probe], places(is_settled))
 
 
+def _in_bounded_tasks(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Rows about to be grouped or joined by a key, in more partitions than the session's if the corpus needs them."""
+    tasks = math.ceil(buckets / BUCKETS_PER_TASK)
+    are_too_few = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) < tasks
+    return rows.repartition(tasks, key) if are_too_few else rows
+
+
 def _match_windows(
     rows: DataFrame, windows_of: _WindowSource, hash_bytes: int, buckets: int, repeated: bool
 ) -> DataFrame:
@@ -133,11 +142,14 @@ def _match_windows(
         found = np.concatenate([mail.places[occurs_again == repeated], mail.settled])
         return pa.table({name: found[name].copy() for name in _PLACE.names})
 
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        return _in_bounded_tasks(packets, "bucket", buckets).groupBy("bucket")
+
     # A retried task must cut the same slices, or a bucket could miss what its first attempt sent to another.
     packets = rows.sortWithinPartitions("key").mapInArrow(send, _PACKETS)
     if lanes > 1:
-        packets = packets.groupBy("bucket").applyInArrow(forward, _PACKETS)
-    answers = packets.groupBy("bucket").applyInArrow(answer, "id_hash long, text_hash long, word int")
+        packets = by_bucket(packets).applyInArrow(forward, _PACKETS)
+    answers = by_bucket(packets).applyInArrow(answer, "id_hash long, text_hash long, word int")
     return answers.groupBy(F.struct("id_hash", "text_hash").alias("key")).agg(F.collect_set("word").alias("words"))
 
 
@@ -210,7 +222,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, bucket_text_bytes:
 
     texts = docs.select(document_key(), readable_text().alias("text"))
     hits = stage(_match_windows(texts, blocks_and_probes, 8, buckets, repeated=True), "anchor-hits")
-    anchored = docs.withColumn(_KEY, document_key()).join(hits.toDF(_KEY, _HITS), _KEY, "left")
+    # In the type that it has when stored, the key needs no cast in the join, which would shuffle the texts again.
+    keyed = docs.withColumn(_KEY, document_key().cast(hits.schema["key"].dataType))
+    anchored = _in_bounded_tasks(keyed, _KEY, buckets).join(hits.toDF(_KEY, _HITS), _KEY, "left")
 
     # With the id among its columns, this branch shares its shuffle of the texts with the final one. Nearly all
     # extensions of a hit are confirmed, so only the others are reported back.

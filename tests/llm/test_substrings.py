@@ -74,6 +74,17 @@ def test_the_texts_are_shuffled_only_once(spark, configure, tmp_path):
     assert re.search(r"ReusedExchange \[doc_id#\w+, text#", executed_plan(cleaned))
 
 
+@pytest.mark.parametrize("tasks", [5, 10])
+def test_tasks_grow_with_the_text_and_it_is_still_shuffled_once(spark, configure, tmp_path, tasks):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(number, f"{number:02} a b c {number:02}") for number in range(tasks * substrings.BUCKETS_PER_TASK)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents"))
+    stored = spark.read.parquet(str(tmp_path / "documents"))
+    plan = executed_plan(remove_repeated_passages(stored, 3, bucket_text_bytes=len(rows[0][1])))
+    assert set(re.findall(r"hashpartitioning\((?:bucket|key_|cast).*?, (\d+)\)", plan)) == {str(tasks)}
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, []), 35).collect() == []
 
