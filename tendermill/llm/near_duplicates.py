@@ -10,6 +10,8 @@ Pairs are never listed, since a group of copies may hold a third of the corpus.
 4. If such an area still has several components, the nodes that could belong to another one are screened against all
    the rest, by their signatures and parity maps alone. Texts are fetched only for the pairs that pass. So no candidate
    pair goes unexamined, however the nodes were dealt, and texts that merely share a template never meet again.
+
+Every table on the way grows with the corpus, mostly far beyond the size of its files, so none is broadcast.
 """
 
 from collections.abc import Iterator
@@ -26,7 +28,7 @@ from tendermill.llm import minhash
 from tendermill.llm.corpus import document_key, filter_by_key, keyed_records, portions, readable_text
 from tendermill.llm.words import Lists, is_repeated
 from tendermill.operators.components import connected_components
-from tendermill.operators.joins import lookup, with_group_totals
+from tendermill.operators.joins import lookup, never_broadcast, with_group_totals
 from tendermill.operators.shaping import named, stack
 from tendermill.workspace import stage
 
@@ -64,10 +66,11 @@ def _areas(nodes: DataFrame) -> DataFrame:
     buckets = keys.groupBy("index_key").agg(*named(pivot=F.min("node"), size=F.count("*"))).where("size > 1")
     # Like the hash that ``lookup`` adds, the flipped key lets Spark split a crowded bucket, but it widens no row.
     flipped = F.bitwise_not("index_key").alias("bucket")
-    met = keys.select(flipped, "node").join(buckets.select(flipped, "pivot", "size"), "bucket")
+    met = keys.select(flipped, "node").join(never_broadcast(buckets.select(flipped, "pivot", "size")), "bucket")
     meetings = stage(met.groupBy("node", "pivot").agg(F.sum("size").alias("size")), "pivots")
     homes = meetings.groupBy("node").agg(F.min("pivot").alias("area")).withColumnRenamed("node", "pivot")
-    return lookup(meetings, homes, "pivot").groupBy("area", "node").agg(F.sum("size").alias("centrality"))
+    pooled = lookup(meetings, never_broadcast(homes), "pivot")
+    return pooled.groupBy("area", "node").agg(F.sum("size").alias("centrality"))
 
 
 def _signatures(nodes: pa.Table) -> np.ndarray:
@@ -114,10 +117,10 @@ def _undecided(members: DataFrame, rules: LinkRules) -> DataFrame:
     held = stage(members.select("area", "component", hashes).distinct(), "held-shingles")
     holders = held.groupBy("area", "shingle").agg(*named(component=F.min("component"), holders=F.count("*")))
     signed = stack([held.withColumn("sign", F.lit(1)), holders.where("holders = 1").withColumn("sign", F.lit(-1))])
-    counts = signed.groupBy("area", "component").agg(F.sum("sign").alias("common"))
+    counts = never_broadcast(signed.groupBy("area", "component").agg(F.sum("sign").alias("common")))
     counted, shareable = lookup(members, counts, ["area", "component"]), F.least("n_shingles", "common")
     hopeful = stage(counted.where(rules.is_reached(shareable, F.col("n_shingles") + shareable)), "undecided")
-    sized = with_group_totals(hopeful, ["area"], smallest=F.min("n_shingles"))
+    sized = with_group_totals(never_broadcast(hopeful), ["area"], smallest=F.min("n_shingles"))
     return sized.where(rules.is_reached(shareable, F.col("n_shingles") + F.col("smallest"))).select(members.columns)
 
 
@@ -184,15 +187,16 @@ def _remaining_links(members: DataFrame, rules: LinkRules) -> DataFrame:
         last=F.when(is_inner, outer).otherwise(outer + F.col("inner_blocks")) - 1,
         parity=minhash.parity_map(rules.shingle_words),
     )
-    placed = lookup(members, layouts.where(outer > 0), "area")
+    placed = lookup(members, never_broadcast(layouts.where(outer > 0)), "area")
     sketches = placed.select("area", "node", "component", "n_shingles", "signature", *places)
-    met = members.join(stage(_meetings(sketches, rules), "meetings"), ["area", "node"])
+    met = members.join(never_broadcast(stage(_meetings(sketches, rules), "meetings")), ["area", "node"])
     return _spanning_links(met, F.col("meetings"), rules)
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """Rows with each ``component`` replaced by the larger one that it has become a node of, if any."""
-    joined = lookup(rows, merges.selectExpr("node AS component", "component AS larger"), "component", "left")
+    larger = never_broadcast(merges.selectExpr("node AS component", "component AS larger"))
+    joined = lookup(rows, larger, "component", "left")
     return joined.withColumn("component", F.coalesce("larger", "component")).drop("larger")
 
 
@@ -200,8 +204,9 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, rules: LinkRules) -> DataFr
     """The nodes, which start as a ``component`` each, with the components that their links make."""
     texts = docs.select(_digest(), readable_text().alias("text")).dropDuplicates(["digest"])
     block_count, hub = F.ceil(F.sum("weight") / rules.block_bytes), F.max(F.struct("centrality", "node"))["node"]
-    members = with_group_totals(lookup(_areas(nodes), nodes, "node"), ["area"], blocks=block_count, hub=hub)
-    members = stage(members.join(texts, "digest").drop("digest"), "areas")
+    members = lookup(_areas(nodes), never_broadcast(nodes), "node")
+    members = with_group_totals(never_broadcast(members), ["area"], blocks=block_count, hub=hub)
+    members = stage(members.join(never_broadcast(texts), "digest").drop("digest"), "areas")
 
     deals = F.expr("sequence(0, if(blocks > 1, 1, 0))")
     drawn = F.transform(deals, lambda deal: deal * F.col("blocks") + F.pmod(F.xxhash64("node", deal), "blocks"))
@@ -211,7 +216,8 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, rules: LinkRules) -> DataFr
     if crowded.isEmpty():
         return nodes
 
-    judged = with_group_totals(_merged(crowded, merges), ["area"], is_mixed=F.min("component") != F.max("component"))
+    is_mixed = F.min("component") != F.max("component")
+    judged = with_group_totals(never_broadcast(_merged(crowded, merges)), ["area"], is_mixed=is_mixed)
     undecided = _undecided(stage(judged.where("is_mixed"), "mixed-areas"), rules)
     return _merged(nodes, connected_components(_remaining_links(undecided, rules)))
 
@@ -227,10 +233,10 @@ def _judged_rows(docs: DataFrame, rules: LinkRules) -> DataFrame:
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
     components = _linked_nodes(docs, nodes.withColumn("component", F.col("node")), rules).select("digest", "component")
-    grouped = lookup(rows.select("doc_id", "key", "digest", "n_shingles"), components, "digest", "left")
+    grouped = lookup(rows.select("doc_id", "key", "digest", "n_shingles"), never_broadcast(components), "digest", "left")
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key")
     leader = F.coalesce("leader", precedence)
-    return with_group_totals(grouped, ["component"], leader=F.min(precedence)).select(
+    return with_group_totals(never_broadcast(grouped), ["component"], leader=F.min(precedence)).select(
         "key", "doc_id", "n_shingles", *named(component_id=leader["doc_id"], kept=leader["key"] == F.col("key"))
     )
 

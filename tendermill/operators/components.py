@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import lookup, never_broadcast
 from tendermill.schemas import LONG, struct
 from tendermill.workspace import materialize
 
@@ -62,13 +62,14 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
         stars = materialize(_local_stars(edges.select("a", "b").distinct().hint("rebalance", "a"), seed, edges_at_once))
         homes = stars.groupBy("node").agg(F.min(F.struct("draw", "centre"))["centre"].alias("component"))
         levels.append(homes)
-        ties = lookup(stars, homes, "node").where("centre != component")
+        ties = lookup(stars, never_broadcast(homes), "node").where("centre != component")
         edges = materialize(ties.selectExpr("component AS a", "centre AS b"))
         if edges.isEmpty():
             break
 
     labels = levels.pop()
     for level in reversed(levels):
-        merged = lookup(level, labels.selectExpr("node AS component", "component AS above"), "component", "left")
+        above = never_broadcast(labels.selectExpr("node AS component", "component AS above"))
+        merged = lookup(level, above, "component", "left")
         labels = materialize(merged.selectExpr("node", "coalesce(above, component) AS component"))
     return labels
