@@ -29,3 +29,9 @@ def test_dropping_near_duplicates_broadcasts_none_of_its_working_tables(near_cop
 def test_a_long_list_of_keys_is_not_broadcast_even_if_it_looks_small(spark):
     left = spark.range(20).join(broadcast_if_few(spark.range(10), limit=9), "id", "anti")
     assert "Broadcast" not in executed_plan(left)
+
+
+def test_groups_are_joined_back_to_their_documents_by_shuffle(near_copies):
+    groups = near_duplicates.near_duplicate_groups(near_copies, near_duplicates.LinkRules(shingle_words=2))
+    assert "Broadcast" not in executed_plan(groups)
+    assert {row.component_id for row in groups.collect()} == {0}
