@@ -5,9 +5,11 @@ meet somewhere if each sets its k - 1 largest aside, and what was set aside is l
 
 A *crowd*, a very large group, is never paired up. Members that are in just the same crowds form a class, and classes
 meet under each set of k of their crowds, where all that meet do share k. Only a class in so many crowds that its sets
-cannot be listed meets the other classes of each crowd.
+cannot be listed, a *busy* one, meets the other classes of each crowd. Two busy classes add up their crowds where they
+meet, so what has to be looked up for a pair never grows with the number of crowds.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -21,6 +23,8 @@ from tendermill.workspace import materialize
 
 # A class in more crowds than this has too many sets of them to list.
 _LISTED_CROWDS = 8
+# Busy classes are dealt into at least this many blocks, so that the pairs of blocks spread evenly over a few tasks too.
+_MIN_BLOCKS = 8
 
 PairMeasure = Callable[[Column, Column], Column]
 
@@ -40,7 +44,8 @@ class Overlaps(NamedTuple):
 
     ``pairs`` (``member_a``, ``member_b``, ``shared_crowds`` and the measures) are those with a common group that is no
     crowd. ``classes`` gives the members of k or more crowds their ``leader`` and number of ``twins``. ``class_pairs``
-    are the leaders with k common crowds, each also with itself, measured over those crowds alone.
+    are the leaders with k common crowds, each also with itself, measured over those crowds alone. Where such a pair
+    ``is_busy``, its measures hold for all members of the two classes.
     """
 
     pairs: DataFrame
@@ -74,7 +79,7 @@ def _entries(memberships: DataFrame, min_shared: int, sizes: GroupSizes) -> Data
     rank = F.shiftleft(F.count("*"), 24) + F.pmod(F.xxhash64("group"), F.lit(1 << 24))
     kinds = named(is_large=F.count("*") > sizes.small, is_crowd=F.count("*") > max(sizes))
     groups = memberships.groupBy("group").agg(*named(size=F.count("*"), rank=rank), *kinds)
-    entry = F.struct(*[name for name in memberships.columns if name != "group"]).alias("entry")
+    entry = F.struct(*memberships.drop("group", "member").columns or [F.lit(True)]).alias("entry")
     ranked = materialize(lookup(memberships.select("group", "member", entry), groups.where("size > 1"), "group"))
 
     # The limit on the row number is applied before the shuffle, so a busy member sends k rows per task.
@@ -87,42 +92,86 @@ def _entries(memberships: DataFrame, min_shared: int, sizes: GroupSizes) -> Data
     )
     members = stack([largest, ranked.where("is_crowd").select("member", "is_crowd")]).groupBy("member").agg(*figures)
     entries = lookup(ranked, members.where("cut IS NOT NULL"), "member")
-    return materialize(entries.withColumn("is_aside", F.expr("is_crowd OR is_large AND rank > cut")))
+    is_aside = F.expr("is_crowd OR is_large AND rank > cut")
+    is_busy = F.col("crowds") > max(_LISTED_CROWDS, min_shared - 1)
+    return materialize(entries.withColumns({"is_aside": is_aside, "is_busy": is_busy}))
 
 
 def _side(entries: DataFrame, name: str, *carried: str) -> DataFrame:
     return entries.selectExpr("group", f"member AS member_{name}", f"entry AS {name}", *carried)
 
 
+def _sums(measures: Mapping[str, PairMeasure]) -> list[Column]:
+    return [F.sum(measure(F.col("a"), F.col("b"))).alias(name) for name, measure in measures.items()]
+
+
 def _pairs_that_meet(entries: DataFrame, min_shared: int, measures: Mapping[str, PairMeasure]) -> DataFrame:
-    """Of two members that meet, ``a`` has the lower cut: whatever else they share, it has set aside."""
+    """Of two members that meet, ``a`` has set aside whatever else they share. It is busy only if both are."""
     # The join multiplies its rows, so its tasks must not be merged on account of their small input.
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    present, a, b = entries.where("NOT is_aside").repartition(tasks, "group"), F.col("a"), F.col("b")
-    candidates = (
-        _side(present, "a", "cut AS cut_a", "spare")
-        .join(_side(present, "b", "cut AS cut_b"), "group")
-        .where("cut_a < cut_b OR (cut_a = cut_b AND member_a < member_b)")
+    present = entries.where("NOT is_aside").repartition(tasks, "group")
+    return (
+        _side(present, "a", "cut AS cut_a", "is_busy AS busy_a", "spare")
+        .join(_side(present, "b", "cut AS cut_b", "is_busy AS busy_b"), "group")
+        .where("if(busy_a = busy_b, cut_a < cut_b OR (cut_a = cut_b AND member_a < member_b), busy_b)")
         .groupBy("member_a", "member_b", "spare")
-        .agg(*[F.sum(measure(a, b)).alias(name) for name, measure in measures.items()])
+        .agg(*_sums(measures), F.lit(0).alias("shared_crowds"))
         .where(F.col("shared") + F.col("spare") >= min_shared)
+        .drop("spare")
     )
-    with_aside = lookup(candidates, _side(entries.where("is_aside"), "a"), "member_a", "left")
+
+
+def _busy_meetings(leading: DataFrame, measures: Mapping[str, PairMeasure]) -> DataFrame:
+    """Busy leaders, measured over their common crowds up to the cut of ``a``, which is the lower one.
+
+    Those with equal cuts are listed in both orders, of which one ``is_mirror``. A task gets all that two blocks of
+    leaders have in any crowd, so it finishes their sums itself and no meeting is ever shuffled.
+    """
+    tasks, cell = int(leading.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("block_a", "block_b")
+    block = F.pmod(F.xxhash64("member"), F.lit(max(math.isqrt(tasks), _MIN_BLOCKS)))
+    present = leading.where("is_busy AND rank <= cut")
+    parts = present.groupBy("group", block).agg(F.collect_list(F.struct("cut", "member", "entry")))
+    left, right = (parts.toDF("group", f"block_{side}", f"part_{side}") for side in "ab")
+    met = left.join(right, "group").drop("group").repartition(tasks, *cell)
+    for side in "ab":
+        met = met.selectExpr(f"* EXCEPT (part_{side})", f"inline(part_{side}) AS (cut_{side}, member_{side}, {side})")
+    pairs = met.where("cut_a <= cut_b").groupBy(*cell, "member_a", "member_b", F.expr("cut_a = cut_b AS is_tie"))
+    return pairs.agg(*_sums(measures)).selectExpr(
+        "member_a", "member_b", *measures, "shared AS shared_crowds", "is_tie AND member_a > member_b AS is_mirror"
+    )
+
+
+def _with_meetings(pairs: DataFrame, classes: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Add to the measures of two members what the leaders of their classes found in ``_busy_meetings``."""
+    sums = pairs.drop("member_a", "member_b").columns
+    for side in "ab":
+        leaders = classes.selectExpr(f"member AS member_{side}", f"leader AS leader_{side}")
+        pairs = lookup(pairs, leaders, f"member_{side}", "left")
+        pairs = pairs.withColumn(f"leader_{side}", F.coalesce(f"leader_{side}", f"member_{side}"))
+    met = meetings.select(*named(leader_a=F.col("member_a"), leader_b=F.col("member_b"), met=F.struct(*sums)))
+    added = {name: F.col(name) + F.zeroifnull(f"met.{name}") for name in sums}
+    return lookup(pairs, met, ["leader_a", "leader_b"], "left").select("member_a", "member_b", *named(**added))
+
+
+def _completed(pairs: DataFrame, entries: DataFrame, min_shared: int, measures: Mapping[str, PairMeasure]) -> DataFrame:
+    """Add the few groups that ``a`` has set aside and that no meeting has counted, and keep the pairs that share k."""
+    uncounted, a, b = entries.where("is_aside AND (NOT is_busy OR rank > cut)"), F.col("a"), F.col("b")
+    with_aside = lookup(pairs, _side(uncounted, "a"), "member_a", "left")
     probed = lookup(with_aside, _side(entries.where("is_large"), "b", "is_crowd"), ["group", "member_b"], "left")
     sums = {name: F.first(name) + total(F.when(b.isNotNull(), measure(a, b))) for name, measure in measures.items()}
-    pairs = probed.groupBy("member_a", "member_b").agg(*named(**sums, shared_crowds=F.count_if("is_crowd")))
-    return pairs.where(F.col("shared") >= min_shared)
+    sums["shared_crowds"] = F.first("shared_crowds") + F.count_if("is_crowd")
+    return probed.groupBy("member_a", "member_b").agg(*named(**sums)).where(F.col("shared") >= min_shared)
 
 
 def _class_candidates(leading: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of leaders that may share k crowds, the one in fewer crowds first."""
-    is_listed, member = F.col("crowds") <= _LISTED_CROWDS, F.struct("crowds", "member").alias("side")
+    """Pairs of leaders that may share k crowds and are not both busy, the one in fewer crowds first."""
+    is_listed, member = ~F.col("is_busy"), F.struct("crowds", "member").alias("side")
     lists = leading.where(is_listed).groupBy(member).agg(F.expr("sort_array(collect_list(xxhash64(group))) AS hashes"))
     choices = f"filter(sequence(1, shiftleft(1, size(hashes)) - 1), bits -> bit_count(bits) = {min_shared})"
     chosen = "xxhash64(filter(hashes, (crowd, place) -> getbit(bits, place) = 1))"
     sets = lists.selectExpr("side", f"explode(transform({choices}, bits -> {chosen})) AS venue")
-    singles = leading.where("rank <= cut").select(member, F.xxhash64("group").alias("venue"), "crowds")
-    visitors, hosts = (stack([sets, rows.drop("crowds")]) for rows in (singles.where(~is_listed), singles))
+    singles = leading.where("rank <= cut").select(member, F.xxhash64("group").alias("venue"), "is_busy")
+    visitors, hosts = (stack([sets, singles.where(kind).drop("is_busy")]) for kind in (~is_listed, is_listed))
     met = pair_up(visitors.withColumnRenamed("side", "a"), hosts.withColumnRenamed("side", "b"), "venue")
     return met.selectExpr("least(a, b).member AS member_a", "greatest(a, b).member AS member_b").distinct()
 
@@ -130,7 +179,7 @@ def _class_candidates(leading: DataFrame, min_shared: int) -> DataFrame:
 def _over_crowds(pairs: DataFrame, crowd_entries: DataFrame, measures: Mapping[str, PairMeasure]) -> DataFrame:
     of_a = lookup(pairs, _side(crowd_entries, "a"), "member_a")
     shared = lookup(of_a, _side(crowd_entries, "b"), ["group", "member_b"]).groupBy("member_a", "member_b")
-    return shared.agg(*[F.sum(measure(F.col("a"), F.col("b"))).alias(name) for name, measure in measures.items()])
+    return shared.agg(*_sums(measures))
 
 
 def _with_count(measures: Mapping[str, PairMeasure] | None) -> dict[str, PairMeasure]:
@@ -146,19 +195,28 @@ def find_overlaps(
     """All members with at least ``min_shared`` groups in common; a pair is listed once, in either order.
 
     ``memberships`` has one row per non-null ``group`` and ``member``. Pairs count their ``shared`` groups and sum each
-    of ``measures`` over them; a measure receives the two members' rows as structs.
+    of ``measures`` over them; a measure receives the other columns of the two members' rows as structs.
     """
     measures, entries = _with_count(measures), _entries(memberships, min_shared, sizes)
     pairs = _pairs_that_meet(entries, min_shared, measures)
     crowded = entries.where(F.col("is_crowd") & (F.col("crowds") >= min_shared))
     if crowded.isEmpty():
         # Tables that the optimizer knows to be empty cost their readers nothing.
-        nobody = crowded.limit(0)
-        return Overlaps(pairs, twin_classes(nobody), pairs.drop("shared_crowds").limit(0), nobody)
-    classes = materialize(twin_classes(crowded))
+        pairs, nobody = _completed(pairs, entries, min_shared, measures), crowded.limit(0)
+        no_pairs = pairs.drop("shared_crowds").withColumn("is_busy", F.lit(False)).limit(0)
+        return Overlaps(pairs, twin_classes(nobody), no_pairs, nobody)
+    # Busy twins must also agree in all that is measured, since their leader is measured in their place.
+    likeness = F.struct("group", F.when(F.col("is_busy"), F.to_json("entry")))
+    classes = materialize(twin_classes(crowded.withColumn("group", likeness)))
     leading = materialize(lookup(crowded, classes.where("member = leader"), "member", "left_semi"))
     class_pairs = _over_crowds(_class_candidates(leading, min_shared), leading, measures)
-    return Overlaps(pairs, classes, materialize(class_pairs.where(F.col("shared") >= min_shared)), crowded)
+    class_pairs = class_pairs.where(F.col("shared") >= min_shared).withColumn("is_busy", F.lit(False))
+    if not leading.where("is_busy").isEmpty():
+        meetings = materialize(_busy_meetings(leading, measures))
+        pairs = _with_meetings(pairs, classes, meetings)
+        busy_pairs = _completed(meetings.where("NOT is_mirror"), leading, min_shared, measures)
+        class_pairs = stack([class_pairs, busy_pairs.drop("shared_crowds").withColumn("is_busy", F.lit(True))])
+    return Overlaps(_completed(pairs, entries, min_shared, measures), classes, materialize(class_pairs), crowded)
 
 
 def frequent_pairs(
@@ -169,12 +227,16 @@ def frequent_pairs(
 ) -> DataFrame:
     """The result of ``find_overlaps`` spelled out as one row per pair ``member_a, member_b``."""
     pairs, classes, class_pairs, crowd_entries = find_overlaps(memberships, min_shared, measures, sizes)
-    expanded = class_pairs.selectExpr("member_a AS leader_a", "member_b AS leader_b")
+    expanded = class_pairs.withColumnsRenamed({"member_a": "leader_a", "member_b": "leader_b"})
     for side in ("a", "b"):
         members = classes.selectExpr(f"leader AS leader_{side}", f"member AS member_{side}")
         expanded = pair_up(expanded, members, f"leader_{side}")
-    distinct = expanded.where("leader_a != leader_b OR member_a < member_b")
-    found = stack([pairs.drop("shared_crowds"), _over_crowds(distinct, crowd_entries, _with_count(measures))])
+    distinct = expanded.where("leader_a != leader_b OR member_a < member_b").drop("leader_a", "leader_b")
+    if not class_pairs.isEmpty():
+        distinct = materialize(distinct)
+    unmeasured = distinct.where("NOT is_busy").select("member_a", "member_b")
+    measured = distinct.where("is_busy").drop("is_busy"), _over_crowds(unmeasured, crowd_entries, _with_count(measures))
+    found = stack([pairs.drop("shared_crowds"), *measured])
     # A pair that also meets outside the crowds is found twice, and there with its full count.
     ends = F.least("member_a", "member_b"), F.greatest("member_a", "member_b")
     return found.groupBy(*ends).agg(F.max_by(F.struct(*found.columns), "shared").alias("pair")).select("pair.*")

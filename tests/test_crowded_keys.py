@@ -79,6 +79,43 @@ def test_frequent_pairs_equal_those_found_by_pairing_everybody(spark, min_shared
     assert found == sorted((*pair, shared) for pair, shared in expected.items() if shared >= min_shared)
 
 
+@pytest.mark.parametrize("min_shared", [1, 3, 10])
+def test_members_of_many_crowds_are_measured_as_by_pairing_everybody(spark, min_shared):
+    draw, rows, expected = random.Random(min_shared), [], {}
+    for group in range(70):
+        # Members 2n and 2n + 1 are in the same crowds, from hardly any to most. Some also have the same values there.
+        crowd = [2 * n + twin for n in range(20) if draw.random() < n / 22 for twin in (0, 1)]
+        members = crowd if group < 24 else sorted(draw.sample(range(40), draw.randint(2, 6)))
+        values = {member: group + member // 2 if member // 2 % 2 else draw.randrange(9) for member in members}
+        rows += [(group, *entry) for entry in values.items()]
+        for a, b in combinations(members, 2):
+            shared, of_a, of_b = expected.get((a, b), (0, 0, 0))
+            expected[a, b] = shared + 1, of_a + values[a], of_b + values[b]
+    memberships = spark.createDataFrame(rows, "group int, member int, value int")
+    measures = {"of_a": lambda a, b: a["value"], "of_b": lambda a, b: b["value"]}
+    pairs = frequent_pairs(memberships, min_shared, measures, GroupSizes(3, 6)).collect()
+    found = sorted((a, b, shared, x, y) if a < b else (b, a, shared, y, x) for a, b, shared, x, y in pairs)
+    assert found == sorted((*pair, *sums) for pair, sums in expected.items() if sums[0] >= min_shared)
+
+
+def test_items_in_many_long_lists_are_not_looked_up_per_pair_and_list(spark, monkeypatch):
+    session, draw, looked_up = spark.newSession(), random.Random(1), []
+
+    def counting(rows, *others):
+        if rows.sparkSession is session:
+            looked_up.append(rows.count())
+        return lookup(rows, *others)
+
+    monkeypatch.setattr("tendermill.operators.pairs.lookup", counting)
+    sets = [(n, 1 + n % 3, sorted(draw.sample(range(160), 130 if n < 30 else 4))) for n in range(200)]
+    demand = markets.item_demand(session.createDataFrame(sets, "set_id long, bids long, items array<int>")).collect()
+    assert len(demand) == 160 and max(looked_up) < 160**2
+    for row in demand:
+        together = Counter(item for _, bids, items in sets if row.item_name in items for item in items * bids)
+        assert row.bid_count == together.pop(row.item_name)
+        assert (-row.companion_bids, row.top_companion) == min((-bids, item) for item, bids in together.items())
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, configure):
     configure({"spark.sql.shuffle.partitions": 2, "spark.sql.execution.arrow.maxRecordsPerBatch": 100})
     edges = [(node, node + 1) for node in range(400)] + [(1000, 1000 + leaf) for leaf in range(400)] + [(2000, 2000)]
