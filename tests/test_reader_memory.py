@@ -59,3 +59,9 @@ def test_readers_get_small_arrow_batches_unless_the_session_chose_their_size(spa
 
 def test_detail_pages_are_read_a_few_at_a_time(run_task):
     assert_pages_are_not_held(run_task, outcome(1, (LONG_TEXT, "5", "L1")), *pages.DETAIL_PARTS)
+
+
+def test_json_files_are_read_a_few_at_a_time(run_task):
+    rows = [(number, "bid_listings", START, None, f'[{{"bid_id": "{LONG_TEXT}"}}]') for number in range(DOCUMENTS)]
+    count, peak = run_task(json_elements, "export_files", rows)
+    assert count == DOCUMENTS and peak < DOCUMENTS * len(LONG_TEXT) / 2
