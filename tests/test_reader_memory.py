@@ -65,3 +65,7 @@ def test_json_files_are_read_a_few_at_a_time(run_task):
     rows = [(number, "bid_listings", START, None, f'[{{"bid_id": "{LONG_TEXT}"}}]') for number in range(DOCUMENTS)]
     count, peak = run_task(json_elements, "export_files", rows)
     assert count == DOCUMENTS and peak < DOCUMENTS * len(LONG_TEXT) / 2
+
+
+def test_listing_pages_are_read_a_few_at_a_time(run_task):
+    assert_pages_are_not_held(run_task, card(1) + LONG_TEXT, pages.cards_part("https://bids.portal.example"))
