@@ -194,6 +194,25 @@ def test_a_buyer_can_be_put_in_the_markets_of_all_its_vendors(spark, markets, sh
     assert shown(suggested.where("office = 'north'"), "vendor_name", "score") == [("New", pytest.approx(share, 1e-4))]
 
 
+def test_only_large_markets_are_ranked_across_tasks_and_the_suggestions_are_the_same(spark, monkeypatch):
+    session, ordered, ranked = spark.newSession(), suggestions.ordered, []
+
+    def watching(rows, *others):
+        if rows.sparkSession is session:
+            ranked.append(rows.select("market").distinct().count())
+        return ordered(rows, *others)
+
+    monkeypatch.setattr(suggestions, "ordered", watching)
+    entries = session.range(900).selectExpr("string(id % 60) AS bid_id", "'é' || pmod(hash(id), 150) AS vendor_name")
+    buyer = "'Works' AS organisation", "bid_id AS office"
+    results = entries.selectExpr("bid_id", *buyer, "TIMESTAMP_NTZ '2024-05-01' AS end_date").distinct()
+    usual = sorted(suggestions.suggest_vendors(results, entries).collect())
+    assert ranked == [0] and len(usual) == 600
+    for small_market in (100, 0):
+        assert sorted(suggestions.suggest_vendors(results, entries, small_market=small_market).collect()) == usual
+    assert 0 < ranked[1] < ranked[2]
+
+
 @pytest.mark.parametrize("folder", ["stored_dir", "awkward_dir", "empty_dir"])
 def test_price_effects_equal_a_regression_with_a_column_per_category(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
