@@ -54,6 +54,12 @@ def card_ids(pages: DataFrame, cards: Column) -> DataFrame:
     return placed.select("page_id", *named(card_no=F.col("pos") + 1, bid_id=_first_present("col")))
 
 
+def card_links(pages: DataFrame, cards: Column) -> DataFrame:
+    """Like ``card_ids``, with the ``result_url`` of the cards that have one."""
+    placed = pages.select("page_id", F.posexplode_outer(cards["result_url"])).where("col IS NOT NULL")
+    return placed.selectExpr("page_id", "pos + 1 AS card_no", "col AS result_url")
+
+
 def cardless_pages(listing_pages: DataFrame) -> DataFrame:
     """Listing pages that show no card in any known layout, which means that their capture failed."""
     failed = listing_pages.where("size(cards) = 0")

@@ -14,6 +14,8 @@ from tendermill.workspace import run_together
 
 MIN_BATCHES = 3
 SCAN_TASKS_PER_BATCH = 10_000
+# A delivery holds only some of the table's files. Small row groups let all cores share in reading them.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 def _stage(table: DataFrame, folder: str, batches: int) -> Feed:
@@ -24,7 +26,8 @@ def _stage(table: DataFrame, folder: str, batches: int) -> Feed:
         order = table.columns[0]
         cuts = table.approxQuantile(order, [number / batches for number in range(1, batches)], 0.1 / batches)
         delivery = sum(((F.col(order) > math.floor(cut)).cast("int") for cut in cuts), F.lit(0))
-        table.withColumn("delivery", delivery).write.parquet(folder, mode="overwrite", partitionBy="delivery")
+        writer = table.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(folder, mode="overwrite", partitionBy="delivery")
         folders.make_folder(feed.spark, feed.folder)
     return feed
 

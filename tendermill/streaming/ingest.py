@@ -2,7 +2,7 @@
 
 Three steps each keep one kind of state, and hand their rows on through committed files:
 
-1. ``pages`` parses every page once. It knows the pages and bids seen so far, and stores the new listings.
+1. ``pages`` parses every page once. It knows the pages, bids and links seen so far, and stores the new listings.
 2. ``links`` knows the result links that still wait. It reads the detail pages and sets the invalid records apart.
 3. ``records`` knows the keys of results and evaluations, and stores the new ones.
 
@@ -28,12 +28,13 @@ from tendermill.jobs.ingest import (
     quarantined_pages,
 )
 from tendermill.operators import crawl_health
-from tendermill.operators.cards import CARD_ORDER, card_ids, card_listings
+from tendermill.operators.cards import CARD_ORDER, card_ids, card_links, card_listings
 from tendermill.operators.crawl_health import LEDGER, RUN_TALLIES, ledger_entries
 from tendermill.operators.dedup import with_is_stored, with_seq_from
 from tendermill.operators.shaping import named, stack
 from tendermill.schemas import EXTRACTED_DATASETS, LISTINGS, LONG, MEASURED_EVALUATIONS, RESULTS, Dataset, struct
 from tendermill.settings import DEFAULTS, Settings
+from tendermill.sources import folders
 from tendermill.sources.logged import LoggedTable, Relay, as_kind, of_kind
 from tendermill.sources.pages import DETAIL_PARTS, cards_part, pages_of_kind, parsed_schema, read_parts
 from tendermill.sources.tables import empty_table
@@ -52,6 +53,11 @@ def _added_if(is_first: Column) -> Column:
     return F.when(is_first, "added").otherwise("repeat")
 
 
+def _link_mark(card_no: Column) -> Column:
+    """The number that stands for the link of a card, or with 0 for a page's own address. No card has it."""
+    return -1 - card_no
+
+
 class PageIngest:
     """The three raw tables of a folder as a stream of pages grows them, with their quarantine and accounts.
 
@@ -81,6 +87,7 @@ class PageIngest:
         )
         candidates = {one.name: struct(self.tables[one.name].schema, run_id=LONG) for one in _ON_DETAIL_PAGES}
         self._readings = relay("readings", **candidates, entry=LEDGER)
+        self._knows_all_links = checkpoint_path(folder, "pages-with-links")
 
         stored = stored or {}
         self._stored = {name: empty_table(self.spark, one.schema) for name, one in self.tables.items()} | stored
@@ -90,6 +97,9 @@ class PageIngest:
         """Run the three steps on a feed of pages in ``page_id`` order, from where they last stopped."""
         unseeded = [name for name, table in self.tables.items() if table.next_batch() == 0]
         run_together(self.spark, [partial(self.tables[name].write, 0, self._stored[name]) for name in unseeded])
+        # A checkpoint that has not noted links from its start would take those that already wait for new ones.
+        if not folders.exists(self.spark, checkpoint_path(self.folder, "pages")):
+            folders.make_folder(self.spark, self._knows_all_links)
         pages.run(Step(self._parsed_pages(pages.stream()), self._list_bids, "pages"), self.folder)
 
         sightings = self._sightings.follow()
@@ -101,19 +111,25 @@ class PageIngest:
         pages.run(Step(stack([readings, first_positions(keyed)]), self._keep_new, "records"), self.folder)
 
     def _parsed_pages(self, stream: DataFrame) -> DataFrame:
-        """By ``page_id``: a parsed ``listing`` or ``detail``, a ``url``, or a new ``card_no``, 0 for a new page."""
+        """By ``page_id``: a parsed ``listing`` or ``detail``, a ``url``, or a new ``card_no``, 0 for a new page.
+
+        The first mention of a new link comes as a ``card_no`` too, which is its ``_link_mark``.
+        """
         parsed = read_parts(pages_of_kind(stream, "listing"), cards_part(self._settings.origin))
         parsed = parsed.observe("listing", *named(listing_pages=F.count("*"), cards=F.sum(F.size("cards"))))
         # Both readers of the listing pages take them whole from one shuffle, which Spark runs once, parse included.
         whole = parsed.select(F.when(F.isnotnull("page_id"), F.struct("*")).alias("listing"))
         listing = whole.repartition("listing.page_id").selectExpr("listing", "listing.page_id")
-        cards = card_ids(listing, F.when(F.isnotnull("listing"), F.col("listing.cards")))
+        on_page = F.when(F.isnotnull("listing"), F.col("listing.cards"))
+        addresses = pages_of_kind(stream, "detail").selectExpr("page_id", "0 AS card_no", "url AS result_url")
+        cards, mentions = card_ids(listing, on_page), stack([card_links(listing, on_page), addresses])
 
         details = read_parts(pages_of_kind(stream, "detail"), *DETAIL_PARTS)
         details = details.observe("detail", F.count("*").alias("detail_pages"))
         keyed = {
             "page": Keyed(stream.selectExpr("page_id", "0 AS card_no"), ["page_id"], CARD_ORDER),
             "card": Keyed(cards, LISTINGS.key, CARD_ORDER),
+            "link": Keyed(mentions.withColumn("card_no", _link_mark(F.col("card_no"))), ["result_url"], CARD_ORDER),
         }
         parts = [
             listing,
@@ -128,6 +144,14 @@ class PageIngest:
         added = with_seq_from(fated.where("fate = 'added'"), first_seq, PAGE_ROW.names)
         self.tables[dataset.name].write(batch_id + 1, added)
 
+    def _awaitable(self, captures: DataFrame, pages: DataFrame, cards: DataFrame) -> DataFrame:
+        """The ``CAPTURE`` rows whose link an earlier batch named. Nothing can be waiting in the state for the rest."""
+        if not folders.exists(self.spark, self._knows_all_links):
+            return captures
+        addresses = pages.where(F.array_contains("firsts", _link_mark(F.lit(0)))).selectExpr("url AS result_url")
+        new_links = stack([addresses, cards.where("has_new_link").select("result_url")])
+        return captures.join(new_links, "result_url", "left_anti")
+
     def _list_bids(self, batch: DataFrame, batch_id: int) -> None:
         found = {part: F.first(part, ignorenulls=True) for part in ("listing", "detail", "url")}
         merged = batch.groupBy("page_id").agg(*named(**found, firsts=F.collect_list("card_no")))
@@ -138,6 +162,7 @@ class PageIngest:
         unless_stored = _added_if(F.array_contains("firsts", F.col("card_no")))
         fate = F.when(F.col("is_stored"), "already_stored").otherwise(unless_stored)
         cards = with_is_stored(cards, self._stored[LISTINGS.name], LISTINGS.key).withColumn("fate", fate)
+        cards = cards.withColumn("has_new_link", F.array_contains("firsts", _link_mark(F.col("card_no"))))
         cards = materialize(cards.withColumn("is_new", F.col("fate") == "added").drop("firsts"))
 
         def hand_on() -> None:
@@ -145,7 +170,7 @@ class PageIngest:
                 batch_id,
                 detail=of_kind(pages, "detail"),
                 link=links.links_within(cards, captures),
-                capture=links.first_captures(captures),
+                capture=self._awaitable(links.first_captures(captures), pages, cards),
                 rejected=quarantined_pages(listing_pages),
                 tally=crawl_health.summed_tallies(crawl_health.listing_tallies(listing_pages, cards.where("is_new"))),
                 entry=ledger_entries(cards, LISTINGS.name),

@@ -1,6 +1,7 @@
 """The stream of pages: links that wait in state, steps that stand, and accounts that add up."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tendermill.operators.shaping import with_doubles
 from tendermill.plans import stages
 from tendermill.schemas import DATASETS
+from tendermill.sources.logged import of_kind
 from tendermill.sources.tables import read_table
 from tendermill.streaming.ingest import PageIngest
 from tendermill.streaming.progress import read_batch_log
-from tendermill.streaming.steps import Standing
+from tendermill.streaming.steps import Standing, checkpoint_path
 from tests.brute_force import ingest as plain
 from tests.comparing import assert_same_rows, rows_of, shown
 from tests.made_up import Inbox, card, frame, outcome, page, stop_at_write, synonyms
@@ -50,6 +52,22 @@ def test_standing_steps_touch_only_the_links_that_a_batch_adds_or_resolves(spark
     assert parsed == [(1, 1, 1), (500, WAITING_LINKS, 0)]
 
 
+@pytest.mark.parametrize(("knows_all_links", "passed_on"), [(True, [5, 8]), (False, [1, 3, 5, 6, 7, 8])])
+def test_only_captures_of_links_from_earlier_batches_reach_the_state(spark, tmp_path, knows_all_links, passed_on):
+    def result(page_id, number):
+        return page(page_id, outcome(number, (f"Firm {number}", "5", "L1")), result_of=number)
+
+    out, inbox = str(tmp_path / "out"), Inbox(spark, tmp_path, "portal_pages")
+    if not knows_all_links:
+        Path(checkpoint_path(out, "pages")).mkdir(parents=True)
+    ingest = PageIngest(frame(spark, "header_synonyms", synonyms()), out)
+    ingest.take_in(inbox.deliver(result(1, 3), page(2, card(1) + card(2) + card(3)), result(3, 1)))
+    ingest.take_in(inbox.deliver(page(4, card(4)), result(5, 2), result(6, 4), result(7, 5), result(8, 3)))
+    assert shown(read_table(spark, out, "bid_results"), "winner_name") == [(f"Firm {n}",) for n in range(1, 5)]
+    captures = of_kind(spark.read.parquet(f"{out}/sightings.parquet"), "capture")
+    assert shown(captures, "page_id") == [(page_id,) for page_id in passed_on]
+
+
 def test_the_accounts_survive_a_stop_in_every_step(spark, awkward_dir, tmp_path, monkeypatch):
     for table, batch_id, completes in (("sightings", 0, True), ("readings", 1, False), ("ledger", 2, True)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
