@@ -69,3 +69,7 @@ def test_json_files_are_read_a_few_at_a_time(run_task):
 
 def test_listing_pages_are_read_a_few_at_a_time(run_task):
     assert_pages_are_not_held(run_task, card(1) + LONG_TEXT, pages.cards_part("https://bids.portal.example"))
+
+
+def test_audited_pages_are_read_a_few_at_a_time(run_task):
+    assert_pages_are_not_held(run_task, card(1) + LONG_TEXT, pages.attributes_part([("div", "class", "card")], 50))
